@@ -9,10 +9,9 @@ CLOCK_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 def timestamp_ms(timestamp: str) -> Column:
     """A zoneless timestamp as UTC epoch milliseconds, rounded down."""
-    midnight = f"cast(date({timestamp}) as timestamp_ntz)"
-    return F.expr(
-        f"unix_date(date({timestamp})) * {DAY_MS}L + ({timestamp} - {midnight}) div interval '0.001' second"
-    )
+    # Counting from the year 1 keeps the dividend positive, so that `div` rounds down.
+    since_year_one = f"({timestamp} - timestamp_ntz'0001-01-01') div interval '0.001' second"
+    return F.expr(f"{since_year_one} + unix_date(date'0001-01-01') * {DAY_MS}L")
 
 
 def day_and_time_ms(day: str, time: str) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.operators.entities import Entities
-from flowledger.operators.joins import lookup, stack
+from flowledger.operators.joins import broadcast_if_small, lookup, stack
+from flowledger.sources.scratch import measured_checkpoint
 
 TRANSACTION_KEY = ("txn_id", "txn_stream")
 FLOW_GRAIN = ("focal_group_id", "focal_company_id", "counterpart_id", "counterpart_is_group", "direction", "month")
@@ -35,12 +36,18 @@ def with_transaction_key(facts: DataFrame) -> DataFrame:
     )
 
 
+def with_id_hash(facts: DataFrame, key: str = "fact_id") -> DataFrame:
+    """Ids share long prefixes, so sorting is much cheaper with their hash in front."""
+    return facts if "id_hash" in facts.columns else facts.selectExpr("*", f"xxhash64({key}) as id_hash")
+
+
 def with_fee_revenue(transactions: DataFrame, fees: DataFrame) -> DataFrame:
     """Add `gbp_fee_revenue`. Fees are summed first, so a bulk payment joins as one row."""
-    charges = fees.selectExpr("link_id as fact_id", f"{_LINKED_STREAM} as stream", "gbp_amount")
-    totals = charges.groupBy("fact_id", "stream").agg(F.expr("sum(gbp_amount) as _fees"))
-    joined = transactions.join(totals, ["fact_id", "stream"], "left")
-    return joined.selectExpr("* except (_fees)", "coalesce(_fees, 0.0D) as gbp_fee_revenue")
+    key = ["id_hash", "fact_id", "stream"]
+    charges = with_id_hash(fees.selectExpr("link_id as fact_id", f"{_LINKED_STREAM} as stream", "gbp_amount"))
+    totals = charges.groupBy(*key).agg(F.expr("sum(gbp_amount) as _fees"))
+    joined = with_id_hash(transactions).join(totals.hint("merge"), key, "left")
+    return joined.selectExpr("* except (id_hash, _fees)", "coalesce(_fees, 0.0D) as gbp_fee_revenue")
 
 
 def place(rows: DataFrame, entities: Entities) -> DataFrame:
@@ -73,9 +80,7 @@ def sum_to_flows(movements: DataFrame, entities: Entities) -> DataFrame:
     directed = movements.selectExpr(
         "*", "if(stream = 'deposit', 'inflow', 'outflow') as direction", "trunc(fact_date, 'month') as month"
     )
-    # Summing per company and counterparty first leaves the joins far fewer rows, and cooler keys.
-    pairs = sum_measures(directed, ["dc_id", "counterparty_id", "direction", "month"])
-    return sum_measures(place(pairs, entities).where("reason is null"), FLOW_GRAIN)
+    return sum_measures(place(directed, entities).where("reason is null"), FLOW_GRAIN)
 
 
 def with_provenance(flows: DataFrame) -> DataFrame:
@@ -98,12 +103,27 @@ def money_flows(transactions: DataFrame, fees: DataFrame, entities: Entities) ->
 
 
 def unmatched_facts(transactions: DataFrame, fees: DataFrame, entities: Entities) -> DataFrame:
-    """The facts that reach no flow, each with its own `month` and the first `reason` that applies."""
-    placed = place(transactions, entities)
-    fates = placed.selectExpr("fact_id as link_id", "stream as _linked_stream", "reason is null as _placed")
-    charges = fees.selectExpr("*", f"{_LINKED_STREAM} as _linked_stream")
-    judged_fees = lookup(charges, fates, ["link_id", "_linked_stream"]).selectExpr(
-        "*", "decode(_placed, true, null, false, 'transaction_unmatched', 'no_transaction') as reason"
+    """The facts that reach no flow, each with its own `month` and the first `reason` that applies.
+
+    Links are judged once each, however many fees hang on them, and only the broken ones are
+    joined back to the fees.
+    """
+    key = list(TRANSACTION_KEY)
+    facts = ["stream", "fact_id", "gbp_amount", "trunc(fact_date, 'month') as month"]
+    charges = fees.selectExpr(*facts, "link_id as txn_id", f"{_LINKED_STREAM} as txn_stream")
+    own_key = ["fact_id as txn_id", "stream as txn_stream"]
+    unplaced = place(transactions, entities).where("reason is not null").selectExpr(*facts, "reason", *own_key)
+    # An anti join could be pushed below the `distinct`, where it would meet every fee of a bulk payment.
+    linked = charges.select(*key).distinct().join(transactions.selectExpr(*own_key, "true as found"), key, "left")
+    broken, figures = measured_checkpoint(stack([unplaced, linked.where("found is null").select(*key)]))
+
+    links = broken.selectExpr(
+        "txn_id as _id",
+        "txn_stream as _stream",
+        "if(reason is null, 'no_transaction', 'transaction_unmatched') as reason",
+    )
+    same_link = F.expr("txn_id <=> _id and txn_stream <=> _stream")
+    stranded_fees = charges.join(broadcast_if_small(links, figures["rows"]), same_link)
+    return stack([broken.where("reason is not null"), stranded_fees]).select(
+        "stream", "fact_id", "gbp_amount", "reason", "month"
     )
-    columns = ["stream", "fact_id", "gbp_amount", "reason", "trunc(fact_date, 'month') as month"]
-    return stack(facts.where("reason is not null").selectExpr(*columns) for facts in (placed, judged_fees))

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def fits_broadcast(at_most_rows: int) -> bool:
+    return at_most_rows <= BROADCAST_ROW_LIMIT
+
+
 def broadcast_if_small(frame: DataFrame, at_most_rows: int) -> DataFrame:
     """Broadcast a join side whose measured size allows it; join a larger one by sort-merge."""
-    return frame.hint("broadcast" if at_most_rows <= BROADCAST_ROW_LIMIT else "merge")
+    return frame.hint("broadcast" if fits_broadcast(at_most_rows) else "merge")
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

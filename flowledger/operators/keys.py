@@ -4,6 +4,9 @@ Rows equal in every column are copies and count once. A key is sound if it is no
 all its rows are copies of one row: that is, if its least and its greatest row are equal.
 Those are partial aggregates, so a key that owns a third of a table reaches the shuffle as
 one row per task.
+
+Most keys occur once. Shuffling 8-byte hashes finds those that may not, and as long as
+they are few enough to broadcast, all other rows pass without being shuffled at all.
 """
 
 from __future__ import annotations
@@ -15,62 +18,95 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.operators.joins import broadcast_if_small
-from flowledger.sources.scratch import spooled
+from flowledger.operators.joins import fits_broadcast, lookup, stack
+from flowledger.sources.scratch import measured_checkpoint, spooled
 
 
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return [column for column in rows.columns if column not in keys]
 
 
+def _filled(keys: Sequence[str]) -> str:
+    return " and ".join(f"{key} is not null" for key in keys)
+
+
 def _one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     row = f"struct({', '.join(_other_columns(rows, keys))})"
-    filled = " and ".join(f"{key} is not null" for key in keys)
     extremes = rows.groupBy(*keys).agg(
         F.expr(f"min({row}) as _least"), F.expr(f"max({row}) as _greatest"), F.expr("count(*) as copies")
     )
-    return extremes.selectExpr(*keys, "_least.*", "copies", f"{filled} and _least = _greatest as _sound")
+    return extremes.selectExpr(*keys, "_least.*", "copies", f"{_filled(keys)} and _least = _greatest as _sound")
+
+
+def _screen(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame]:
+    """The rows whose key is certainly filled and unique, and the suspects. With too many, all are suspects."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    doubtful, figures = measured_checkpoint(
+        rows.groupBy(F.expr(f"{key_hash} as _doubtful"))
+        .agg(F.expr(f"sum(if({_filled(keys)}, 1, 2)) as _weight"))
+        .where("_weight > 1")
+    )
+    if not fits_broadcast(figures["rows"]):
+        return None, rows
+    doubtful, is_doubtful = F.broadcast(doubtful), F.expr(f"{key_hash} = _doubtful")
+    return rows.join(doubtful, is_doubtful, "left_anti"), rows.join(doubtful, is_doubtful, "left_semi")
 
 
 def sound_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The one row of every sound key."""
+    """The one row of every sound key, by a single aggregation."""
     return _one_row_per_key(rows, keys).where("_sound").drop("copies", "_sound")
 
 
+def _versions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.expr("count(*) as copies"))
+
+
+def _repeats(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = F.expr("sum(copies) as row_count"), F.expr("count(*) as version_count")
+    return versions.groupBy(*keys).agg(*counts).where("row_count > 1")
+
+
 @dataclass(frozen=True)
 class KeySplit:
     """The distinct rows of a table, each with its number of `copies`, split by their key."""
 
     sound: DataFrame
     unsound: DataFrame
-    repeated_keys: int
+    # The rows of either part that came more than once, and how many copies that makes too many.
+    copied: DataFrame
+    surplus_copies: int
+    # The keys that are on two or more rows.
+    repeated: DataFrame
 
 
 @contextmanager
 def split_by_key(rows: DataFrame, keys: Sequence[str]) -> Iterator[KeySplit]:
-    """Split rows for the length of a block. Only the rows of unsound keys are fetched twice."""
-    counts = {"unsound": "count_if(not _sound)", "repeated": "count_if(copies > 1)"}
-    with spooled(_one_row_per_key(rows, keys), **counts) as (per_key, figures):
-        suspects = per_key.where("not _sound").selectExpr(*(f"{key} as _suspect_{key}" for key in keys))
-        same_key = F.expr(" and ".join(f"{key} <=> _suspect_{key}" for key in keys))
-        clashing = rows.join(broadcast_if_small(suspects, figures["unsound"]), same_key, "left_semi")
+    """Split rows for the length of a block."""
+    unique, suspects = _screen(rows, keys)
+    per_key = _one_row_per_key(suspects, keys)
+    unsound_keys = per_key.where("not _sound").selectExpr(f"struct({', '.join(keys)}) as _key")
+    unsound = lookup(suspects.selectExpr("*", f"struct({', '.join(keys)}) as _key"), unsound_keys, ["_key"], "left_semi")
+    judged = stack([per_key.where("_sound"), _versions(unsound.drop("_key")).selectExpr("*", "false as _sound")])
+    with spooled(judged, surplus="coalesce(sum(copies - 1), 0)") as (versions, figures):
+        cleared = versions.where("_sound").drop("_sound")
         yield KeySplit(
-            sound=per_key.where("_sound").drop("_sound"),
-            unsound=clashing.groupBy(*rows.columns).agg(F.expr("count(*) as copies")),
-            repeated_keys=figures["repeated"],
+            sound=cleared if unique is None else stack([unique.selectExpr("*", "1L as copies"), cleared]),
+            unsound=versions.where("not _sound").drop("_sound"),
+            copied=versions.where("copies > 1").drop("_sound"),
+            surplus_copies=figures["surplus"],
+            repeated=_repeats(versions, keys),
         )
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys on two or more rows, null included, with their `row_count` and `version_count`."""
-    versions = rows.groupBy(*rows.columns).agg(F.expr("count(*) as copies"))
-    counted = versions.groupBy(*keys).agg(F.expr("sum(copies) as row_count"), F.expr("count(*) as version_count"))
-    return counted.where("row_count > 1")
+    _, suspects = _screen(rows, keys)
+    return _repeats(_versions(suspects), keys)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of each key's rows, the last by `order`, which must tell them apart."""
-    position = f"struct({', '.join(order)})"
+    """Of each key's rows, the last by `order`, which must tell them apart unless they are copies."""
+    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     # One aggregate per column rather than one over a struct, so that unused columns are pruned.
     winners = (F.expr(f"max_by({column}, {position}) as {column}") for column in _other_columns(rows, keys))
     return rows.groupBy(*keys).agg(*winners)

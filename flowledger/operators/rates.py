@@ -13,7 +13,7 @@ from flowledger.operators.asof import START_DAY, TimeGrid, asof_join, index_poin
 from flowledger.operators.joins import broadcast_if_small
 from flowledger.settings import BASE_CURRENCY
 from flowledger.sources.documents import RATES, leaf, parse_documents
-from flowledger.sources.scratch import checkpoint
+from flowledger.sources.scratch import measured_checkpoint
 
 EXPORT_ORDER = ("doc_id", "point_no")
 NO_RATE_POINT = "fx_no_rate_point"
@@ -74,23 +74,22 @@ def exported_points(documents: DataFrame) -> DataFrame:
     """
     order = leaf("body", "meta.tuple.fieldOrder", "array<string>")
     fields = {"rate_id": "rateId", "valid_from_ms": "validFromEpochMs", "valid_till_ms": "validTillEpochMs"}
-    places = ", ".join(
-        f"int(array_position({order}, '{field}') - 1) as {column}"
+    places = (
+        f"int(array_position({order}, '{field}') - 1) as {column}_at"
         for column, field in (fields | {"rate": "rateStr"}).items()
     )
     tuples = (
         parse_documents(documents, RATES)
-        .selectExpr("doc_id", "body", f"struct({places}) as place")
-        .selectExpr("doc_id", "place", f"explode({RATES.series('array<string>')}) as (currency, series)")
-        .selectExpr("doc_id", "place", "currency", "posexplode(series.points) as (position, point)")
+        .selectExpr("doc_id", "body", *places)
+        .selectExpr("* except (body)", f"explode({RATES.series('array<string>')}) as (currency, series)")
+        .selectExpr("* except (series)", "posexplode(series.points) as (position, point)")
     )
-    points = tuples.select(
-        "currency",
-        *(F.expr(f"try_cast(get(point, place.{column}) as bigint) as {column}") for column in fields),
-        read_rate("get(point, place.rate)").alias("rate"),
-        "doc_id",
-        F.expr("position + 1L as point_no"),
+    values = F.struct(
+        *(F.expr(f"try_cast(get(point, {column}_at) as bigint) as {column}") for column in fields),
+        read_rate("get(point, rate_at)").alias("rate"),
     )
+    # As a generator, the reading is done once; a filter on `reason` would be pushed down and repeat it.
+    points = tuples.select("currency", F.inline(F.array(values)), "doc_id", F.expr("position + 1L as point_no"))
     return points.selectExpr("*", f"{POINT_FAULT} as reason")
 
 
@@ -120,6 +119,8 @@ class RateBook:
     index: DataFrame
     grid: TimeGrid
     extent: RateExtent
+    # The currencies that have a series; known once the book is loaded.
+    currencies: tuple[str, ...] | None = None
 
     @classmethod
     def of(cls, points: DataFrame, extent: RateExtent, tie_break: Sequence[str] = EXPORT_ORDER) -> RateBook:
@@ -132,7 +133,10 @@ class RateBook:
 
     def loaded(self) -> RateBook:
         """The same book with its index computed once, for use by several jobs."""
-        return replace(self, index=checkpoint(self.index))
+        if self.currencies is not None:
+            return self
+        index, figures = measured_checkpoint(self.index, currencies="collect_set(rate_currency)")
+        return replace(self, index=index, currencies=tuple(sorted(figures["currencies"])))
 
     def with_rate(self, facts: DataFrame, currency: str) -> DataFrame:
         """Add `fx_rate_id`, `fx_rate` and `fx_valid_from_ms` as of each fact's `fx_instant_ms`.
@@ -152,14 +156,13 @@ class RateBook:
 
     def with_rate_or_reason(self, facts: DataFrame, currency: str) -> DataFrame:
         """`with_rate`, and for each fact without a rate the first `fx_quarantine_reason` that applies."""
-        known = broadcast_if_small(self.index.selectExpr("rate_currency as _known").distinct(), self.extent.currencies)
-        rated = self.with_rate(facts, currency).join(known, F.expr(f"{currency} = _known"), "left")
-        return rated.selectExpr(
-            "* except (_known)",
-            f"""case when fx_rate is not null then null
-                     when {currency} is null then 'fx_missing_currency'
-                     when fx_instant_ms is null then 'fx_missing_instant'
-                     when _known is null then 'fx_unknown_currency'
-                     when {self.extent.coverage.excludes("fx_instant_ms")} then 'fx_out_of_coverage'
-                     else '{NO_RATE_POINT}' end as fx_quarantine_reason""",
+        book = self.loaded()
+        reason = (
+            F.when(F.expr("fx_rate is not null"), None)
+            .when(F.isnull(currency), "fx_missing_currency")
+            .when(F.isnull("fx_instant_ms"), "fx_missing_instant")
+            .when(~F.col(currency).isin(*book.currencies), "fx_unknown_currency")
+            .when(F.expr(book.extent.coverage.excludes("fx_instant_ms")), "fx_out_of_coverage")
+            .otherwise(NO_RATE_POINT)
         )
+        return book.with_rate(facts, currency).withColumn("fx_quarantine_reason", reason)

@@ -12,7 +12,7 @@ from flowledger.operators.facts import Stream
 from flowledger.plans.accounting import StageReport, reconcile
 from flowledger.session import side_by_side
 from flowledger.settings import Period, Settings
-from flowledger.sources.tables import SCHEMAS, require_columns
+from flowledger.sources.tables import as_declared, require_columns
 from flowledger.sources.warehouse import Warehouse
 
 MONTH_SLICE = ["month_slice"]
@@ -42,7 +42,9 @@ def land_months(warehouse: Warehouse, stream: Stream, source: DataFrame, setting
     return StageReport(f"bronze.raw.{stream.name}", rows_in, landed["rows"], set_aside["rows"]).verified()
 
 
-def replace_month(warehouse: Warehouse, stream: Stream, month: date, delivery: DataFrame, settings: Settings) -> None:
+def replace_month(
+    warehouse: Warehouse, stream: Stream, month: date, delivery: DataFrame, settings: Settings
+) -> StageReport:
     """Overwrite one landed month with a corrected delivery. No other month's files are touched."""
     table, label = f"raw.{stream.name}", f"{month:%Y-%m}"
     inside, outside = _split_by_period(delivery, stream, Period.of_months(month, month))
@@ -51,21 +53,20 @@ def replace_month(warehouse: Warehouse, stream: Stream, month: date, delivery: D
     aligned = landed.unionByName(inside, allowMissingColumns=True)
     if changed := set(landed.dtypes) - set(aligned.dtypes):
         raise ContractError(f"restated {stream.source} change the type of {sorted(changed)}")
-    side_by_side(
+    rows_in, replaced, set_aside = side_by_side(
         warehouse.spark,
         [
+            delivery.count,
             lambda: warehouse.replace_slices(table, aligned, MONTH_SLICE, [label]),
             lambda: warehouse.write(f"{table}_restated_{month:%Y_%m}_out_of_month", outside),
         ],
     )
+    return StageReport(f"bronze.{table}.{label}", rows_in, replaced["rows"], set_aside["rows"]).verified()
 
 
 def write_live(warehouse: Warehouse, table: str, source: str, rows: DataFrame) -> None:
     """Write the declared columns of `source`, found by name, as one live table."""
-    schema = SCHEMAS[source]
-    declared = require_columns(rows, schema, source).selectExpr(
-        *(f"cast({column} as {data_type}) as {column}" for column, data_type in schema.items())
-    )
+    declared = as_declared(rows, source)
     rows_in, written = side_by_side(warehouse.spark, [rows.count, lambda: warehouse.write(table, declared)])
     reconcile(table, written, {"rows": rows_in})
 

@@ -19,11 +19,9 @@ from flowledger.operators.rates import RateBook
 from flowledger.plans import bronze, gold, silver
 from flowledger.plans.accounting import StageReport, append_reports
 from flowledger.plans.drop import SHEETS, Drop
-from flowledger.session import in_job_group
+from flowledger.session import in_job_group, shared_property
 from flowledger.settings import Settings, first_of_month
 from flowledger.sources.documents import COMPANIES, ENTITY_EXPORTS, EXPORTS, GROUPS, RATES, EntityExport
-from flowledger.sources.files import Location
-from flowledger.sources.tables import table_path
 from flowledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,8 +45,6 @@ class DerivedSteps:
     def __init__(self, warehouse: Warehouse, settings: Settings):
         self.warehouse = warehouse
         self.settings = settings
-        self._book: RateBook | None = None
-        self._book_lock = threading.Lock()
 
     def in_order(self) -> list[Step]:
         warehouse = self.warehouse
@@ -72,17 +68,16 @@ class DerivedSteps:
             Step(gold.EDGE_TABLE, mart, partial(gold.write_edges, warehouse, self.settings)),
         ]
 
+    @shared_property
     def rate_book(self) -> RateBook:
-        with self._book_lock:
-            self._book = self._book or silver.load_rate_book(self.warehouse)
-        return self._book
+        return silver.load_rate_book(self.warehouse)
 
     def match(self, stream: Stream) -> StageReport:
-        return silver.write_matches(self.warehouse, stream, self.warehouse.read(stream.live_table), self.rate_book())
+        return silver.write_matches(self.warehouse, stream, self.warehouse.read(stream.live_table), self.rate_book)
 
     def price(self, stream: Stream) -> StageReport:
         live = self.warehouse.read(stream.live_table)
-        return silver.write_priced_facts(self.warehouse, stream, live, self.rate_book(), self.settings)
+        return silver.write_priced_facts(self.warehouse, stream, live, lambda: self.rate_book, self.settings)
 
     def widen(self, export: EntityExport) -> None:
         silver.write_wide_dimension(self.warehouse, export, self.warehouse.read(f"core.{export.dimension}"))
@@ -183,12 +178,9 @@ def build_warehouse(drop: Drop, warehouse: Warehouse, resume: bool = False) -> s
     files and the settings are the same and their table is still whole.
     """
     steps = _landing_steps(drop, warehouse) + DerivedSteps(warehouse, drop.settings).in_order()
-    paths = (table_path(drop.source_dir, name) for name in (*SHEETS, *(export.table for export in EXPORTS)))
-    inputs = {"settings": repr(drop.settings)} | {path: Location(drop.spark, path).version() for path in paths}
-
     warehouse.create_layers()
-    progress = BuildProgress(warehouse)
-    reusable = resume and progress.inputs == inputs
+    progress, inputs = BuildProgress(warehouse), drop.fingerprint()
+    reusable = resume and inputs is not None and progress.inputs == inputs
     progress.inputs = inputs
     lost = {step.table for step in steps if not (reusable and warehouse.has(step.table))}
     return _run(warehouse, progress.reopen(steps, lost), progress)
@@ -205,11 +197,12 @@ def restate_month(
     month, table = first_of_month(month), f"raw.{stream.name}"
     if not settings.period.start <= month < settings.period.end:
         raise ValueError(f"{month:%Y-%m} lies outside the period")
-    if not warehouse.has(table):
-        raise UnfinishedTableError(f"{table} must be landed before a month of it can be restated")
     replace = partial(bronze.replace_month, warehouse, stream, month, delivery, settings)
     steps = [Step(table, (), replace), *DerivedSteps(warehouse, settings).in_order()]
     progress = BuildProgress(warehouse)
+    landed_earlier = {need for step in steps for need in step.needs} - {step.table for step in steps}
+    if not warehouse.has(table) or landed_earlier - set(progress.finished):
+        raise UnfinishedTableError("a build must have landed all sources before a month can be restated")
     # The warehouse no longer mirrors the drop, so a later build must not resume from it.
     progress.inputs = None
     return _run(warehouse, progress.reopen(steps, {table}), progress)

@@ -7,7 +7,7 @@ to what a query uses. It suits a question asked once. For many questions, build
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,28 +16,50 @@ from flowledger.operators.entities import Entities, current_records
 from flowledger.operators.facts import FEES, TRANSACTION_STREAMS, Stream
 from flowledger.operators.joins import stack
 from flowledger.operators.keys import sound_rows
-from flowledger.session import side_by_side
+from flowledger.session import shared_property, side_by_side
 from flowledger.settings import Settings
-from flowledger.sources.documents import COMPANIES, GROUPS, RATES, EntityExport, read_records
+from flowledger.sources.documents import COMPANIES, EXPORTS, GROUPS, RATES, EntityExport, read_records
+from flowledger.sources.files import Location
 from flowledger.sources.scratch import spool
-from flowledger.sources.tables import read_declared, read_delivered
+from flowledger.sources.tables import SCHEMAS, as_declared, read_declared, read_delivered, require_columns, table_path
 
 SHEETS = ("deposits", "withdrawals", "fees", "counterparties")
 
 
 class Drop:
-    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = Settings()):
+    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = Settings(), **amended: DataFrame):
+        """`amended` frames stand in for the stored tables of the same name."""
         self.spark = spark
         self.source_dir = str(source_dir)
         self.settings = settings
+        self._amended = amended
+        self._checked: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
+        """A table's declared columns. Stops if a sheet lacks one, which would otherwise read as null."""
+        if name in self._amended:
+            return as_declared(self._amended[name], name)
+        if name in SHEETS and name not in self._checked:
+            self.delivered([name])
         return read_declared(self.spark, self.source_dir, name)
 
     def delivered(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Tables exactly as delivered. Stops if one lacks a declared column."""
-        readers = (partial(read_delivered, self.spark, self.source_dir, name) for name in names)
-        return dict(zip(names, side_by_side(self.spark, readers)))
+        tables = dict(zip(names, side_by_side(self.spark, (partial(self._delivered, name) for name in names))))
+        self._checked.update(names)
+        return tables
+
+    def _delivered(self, name: str) -> DataFrame:
+        if name in self._amended:
+            return require_columns(self._amended[name], SCHEMAS[name], name)
+        return read_delivered(self.spark, self.source_dir, name)
+
+    def fingerprint(self) -> dict | None:
+        """What identifies these very files and settings; None if frames stand in for files."""
+        if self._amended:
+            return None
+        paths = (table_path(self.source_dir, name) for name in (*SHEETS, *(export.table for export in EXPORTS)))
+        return {"settings": repr(self.settings)} | {path: Location(self.spark, path).version() for path in paths}
 
     def live(self, stream: Stream) -> DataFrame:
         """The transactions dated in the period, or all fees."""
@@ -50,52 +72,94 @@ class Drop:
     def dimension(self, export: EntityExport) -> DataFrame:
         return current_records(self.records(export), export)
 
-    @cached_property
+    @shared_property
     def rate_points(self) -> DataFrame:
         return rates.usable_points(rates.exported_points(self.table(RATES.table)))
 
-    @cached_property
+    @shared_property
     def rate_extent(self) -> rates.RateExtent:
         return rates.measure_exports(self.table(RATES.table))
 
-    @cached_property
+    @shared_property
     def rate_book(self) -> rates.RateBook:
-        return rates.RateBook.of(self.rate_points, self.rate_extent)
+        return rates.RateBook.of(*side_by_side(self.spark, [lambda: self.rate_points, lambda: self.rate_extent]))
+
+    @shared_property
+    def loaded_rate_book(self) -> rates.RateBook:
+        return self.rate_book.loaded()
 
     def _promoted(self, streams: tuple[Stream, ...]) -> DataFrame:
         layout = streams[0].layout
-        rows = sound_rows(stack(stream.tag(self.live(stream)) for stream in streams), [layout.key, "stream"])
-        return layout.conform(facts.promote(rows, layout, self.rate_book))
 
-    @cached_property
+        def sound() -> DataFrame:
+            live = flows.with_id_hash(stack(one.tag(self.live(one)) for one in streams), layout.key)
+            # These are the keys on which fees are attached, so that join needs no further shuffle or sort.
+            return sound_rows(live, ["id_hash", layout.key, "stream"])
+
+        book, rows = side_by_side(self.spark, [lambda: self.rate_book, sound])
+        return layout.conform(facts.promote(rows, layout, book))
+
+    @shared_property
     def transactions(self) -> DataFrame:
         """The promoted deposits and withdrawals."""
         return self._promoted(TRANSACTION_STREAMS)
 
-    @cached_property
+    @shared_property
     def fees(self) -> DataFrame:
         """The promoted fees."""
         return self._promoted((FEES,))
 
-    @cached_property
+    def promoted(self) -> list[DataFrame]:
+        """The promoted transactions and the promoted fees."""
+        return side_by_side(self.spark, [lambda: self.transactions, lambda: self.fees])
+
+    @shared_property
     def entities(self) -> Entities:
         counterparties = sound_rows(self.table("counterparties"), ["cp_id"])
         return Entities.resolve(self.dimension(GROUPS), self.dimension(COMPANIES), counterparties)
 
-    @cached_property
+    @shared_property
+    def spooled_entities(self) -> Entities:
+        return Entities.from_table(spool(self.entities.as_table()))
+
+    def network_inputs(self) -> tuple[DataFrame, DataFrame, Entities]:
+        """The promoted transactions, the promoted fees and the entities."""
+        entities, promoted = side_by_side(self.spark, [lambda: self.entities, self.promoted])
+        return *promoted, entities
+
+    def spooled_network_inputs(self) -> tuple[DataFrame, DataFrame, Entities]:
+        """`network_inputs` computed once, for jobs that read them repeatedly."""
+        shared = ("stream", "fact_id", "fact_date", "gbp_amount")
+        transactions, fees, entities = side_by_side(
+            self.spark,
+            [
+                lambda: spool(self.transactions.select(*shared, "dc_id", "counterparty_id")),
+                lambda: spool(self.fees.select(*shared, "link_id", "fee_type")),
+                lambda: self.spooled_entities,
+            ],
+        )
+        return transactions, fees, entities
+
+    @shared_property
     def flows(self) -> DataFrame:
-        return flows.money_flows(self.transactions, self.fees, self.entities)
+        return flows.money_flows(*self.network_inputs())
 
-    @cached_property
+    @shared_property
     def edges(self) -> DataFrame:
         return network.edges_of(self.flows, self.entities)
 
-    @cached_property
+    @property
     def network_view(self) -> network.Network:
         """For reports that read the edges once and only look nodes up: `nodes` lists idle entities too."""
-        return network.Network(network.possible_nodes(self.entities), self.edges)
+        return network.Network(edges=self.edges, nodes=network.possible_nodes(self.entities))
 
     def spooled_network(self, *edge_columns: str) -> network.Network:
         """For reports that read the network repeatedly: its true nodes, and some edge columns computed once."""
-        edges = spool(self.edges.select("focal_group_id", "counterpart_id", *edge_columns))
-        return network.Network(spool(network.nodes_of(edges, self.entities)), edges)
+        edges, entities = side_by_side(
+            self.spark,
+            [
+                lambda: spool(self.edges.select("focal_group_id", "counterpart_id", *edge_columns)),
+                lambda: self.spooled_entities,
+            ],
+        )
+        return network.Network(network.nodes_of(edges, entities), edges)

@@ -1,13 +1,25 @@
-"""Load a folder of CSV extracts into typed tables."""
+"""Load a folder of CSV extracts into typed tables, or a folder of all source files into a drop."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowledger.errors import ContractError
 from flowledger.session import side_by_side
 from flowledger.settings import Settings
-from flowledger.sources.extracts import ExtractTable, check_headers, read_extract_files, read_records
+from flowledger.sources.documents import EXPORTS, read_document_files
+from flowledger.sources.extracts import (
+    EXTRACTS,
+    SOURCE_OF_SHEET,
+    ExtractTable,
+    check_headers,
+    read_extract_files,
+    read_records,
+)
+from flowledger.sources.tables import as_declared, table_path
 from flowledger.sources.warehouse import Warehouse
 
 
@@ -46,3 +58,23 @@ def load_extracts(warehouse: Warehouse, folder: str, extract: ExtractTable, sett
         ],
     )
     return table
+
+
+def load_sheets(warehouse: Warehouse, folder: str, settings: Settings = Settings()) -> dict[str, DataFrame]:
+    """Load all four sheets' files, and return their rows by source table, in that table's declared schema."""
+    loads = (partial(load_extracts, warehouse, folder, extract, settings) for extract in EXTRACTS)
+    return {
+        SOURCE_OF_SHEET[sheet]: as_declared(warehouse.read(table).where(F.col("sheet") == sheet), SOURCE_OF_SHEET[sheet])
+        for extract, table in zip(EXTRACTS, side_by_side(warehouse.spark, loads))
+        for sheet in extract.sheets
+    }
+
+
+def assemble_drop(spark: SparkSession, folder: str, source_dir: str, settings: Settings = Settings()) -> None:
+    """Turn a folder of CSV sheets and JSON exports into the source tables of a new drop.
+
+    What could not be loaded is kept, with reasons, under `_load` in the drop.
+    """
+    tables = load_sheets(Warehouse(spark, f"{source_dir}/_load"), folder, settings)
+    tables |= {export.table: read_document_files(spark, folder, export) for export in EXPORTS}
+    side_by_side(spark, (partial(rows.write.parquet, table_path(source_dir, name)) for name, rows in tables.items()))

@@ -48,20 +48,19 @@ def write_entities(
         sources = {"group": groups, "company": companies, "counterparty": counterparties}
         kinds = {kind: f"count_if(entity_kind = '{kind}')" for kind in sources}
         source_rows = stack(rows.selectExpr(f"'{kind}' as entity_kind") for kind, rows in sources.items())
-        read, copies, written, set_aside = side_by_side(
+        read, written, set_aside = side_by_side(
             warehouse.spark,
             [
                 lambda: measure(source_rows, **kinds),
-                lambda: measure(stack([keys.sound, keys.unsound]), dropped="coalesce(sum(copies - 1), 0)"),
                 lambda: warehouse.write(ENTITY_TABLE, entities, **kinds),
                 lambda: warehouse.write("data_mart.unusable_counterparty", unusable),
             ],
         )
     usable = {kind: read[kind] for kind in sources}
-    usable["counterparty"] -= set_aside["rows"] + copies["dropped"]
+    usable["counterparty"] -= set_aside["rows"] + keys.surplus_copies
     reconcile(ENTITY_TABLE, written, usable)
     return StageReport(
-        f"gold.{ENTITY_TABLE}", read["rows"], written["rows"], set_aside["rows"], copies["dropped"]
+        f"gold.{ENTITY_TABLE}", read["rows"], written["rows"], set_aside["rows"], keys.surplus_copies
     ).verified()
 
 

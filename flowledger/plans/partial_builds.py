@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from flowledger.operators.facts import STREAMS
+from flowledger.operators.facts import STREAMS, Stream
+from flowledger.operators.rates import RateBook
 from flowledger.plans import gold, silver
 from flowledger.plans.drop import Drop
 from flowledger.session import side_by_side
 from flowledger.sources.documents import RATES
-from flowledger.sources.scratch import spool
 from flowledger.sources.warehouse import Warehouse
 
 
@@ -25,24 +25,20 @@ def entity_table(drop: Drop, warehouse: Warehouse) -> Warehouse:
 
 def shape_layer(drop: Drop, warehouse: Warehouse) -> Warehouse:
     """The promoted and the quarantined facts of all three streams."""
-    book = drop.rate_book.loaded()
-    write = partial(silver.write_priced_facts, warehouse, book=book, settings=drop.settings)
-    side_by_side(drop.spark, (partial(write, stream, drop.live(stream)) for stream in STREAMS))
+
+    def book() -> RateBook:
+        return drop.loaded_rate_book
+
+    def price(stream: Stream) -> None:
+        silver.write_priced_facts(warehouse, stream, drop.live(stream), book, drop.settings)
+
+    side_by_side(drop.spark, [book, *(partial(price, stream) for stream in STREAMS)])
     return warehouse
 
 
-def data_mart(drop: Drop, warehouse: Warehouse) -> Warehouse:
-    """The entities, the money flows and the unmatched facts, reconciled with the promoted facts."""
-    shared = ("stream", "fact_id", "fact_date", "gbp_amount")
-    transactions, fees, _ = side_by_side(
-        drop.spark,
-        [
-            partial(spool, drop.transactions.select(*shared, "dc_id", "counterparty_id")),
-            partial(spool, drop.fees.select(*shared, "link_id", "fee_type")),
-            partial(entity_table, drop, warehouse),
-        ],
-    )
-    gold.write_flows(warehouse, transactions, fees, gold.read_entities(warehouse), drop.settings)
+def reconciled_flows(drop: Drop, warehouse: Warehouse) -> Warehouse:
+    """The money flows and the unmatched facts, reconciled with the promoted facts."""
+    gold.write_flows(warehouse, *drop.spooled_network_inputs(), drop.settings)
     return warehouse
 
 
@@ -51,7 +47,7 @@ def flow_tables(drop: Drop, warehouse: Warehouse) -> Warehouse:
     side_by_side(
         drop.spark,
         [
-            partial(warehouse.write, gold.FLOW_TABLE, drop.flows, gold.MONTH),
+            lambda: warehouse.write(gold.FLOW_TABLE, drop.flows, gold.MONTH),
             partial(entity_table, drop, warehouse),
         ],
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flowledger.errors import ContractError
 from flowledger.operators import attributes, rates
@@ -27,6 +28,7 @@ CURRENCY_COUNT = "size(collect_set(currency))"
 # Priced and quarantined facts are stored in lots: one per build or feed batch. Facts that fell
 # into a gap in the rates get a lot of their own, so a late rate rewrites nothing else.
 LOT = ["lot"]
+BUILD_LOT = "build"
 GAP_LOT_SUFFIX = "-gap"
 
 
@@ -118,40 +120,47 @@ def judge_facts(keys: KeySplit, stream: Stream, book: RateBook) -> DataFrame:
     return stack([appraise(keys.sound, stream.layout, book), untrusted])
 
 
-def in_lot(judged: DataFrame, lot: str) -> DataFrame:
-    return judged.selectExpr("*", f"if(quarantine_reason = '{NO_RATE_POINT}', '{lot}{GAP_LOT_SUFFIX}', '{lot}') as lot")
+def _lot(name: str | None) -> Column:
+    return F.col("lot") if name is None else F.lit(name)
 
 
-def promoted_rows(judged: DataFrame, stream: Stream) -> DataFrame:
-    return judged.where("quarantine_reason is null").select(*stream.layout.columns, *PRICE_COLUMNS, *LOT)
+def promoted_rows(judged: DataFrame, stream: Stream, lot: str | None = None) -> DataFrame:
+    """The priced rows as they are stored: in the given lot, or else in their own."""
+    priced = judged.where("quarantine_reason is null")
+    return priced.select(*stream.layout.columns, *PRICE_COLUMNS, _lot(lot).alias("lot"))
 
 
-def quarantined_rows(judged: DataFrame, stream: Stream) -> DataFrame:
-    return judged.where("quarantine_reason is not null").select(*stream.layout.columns, "quarantine_reason", *LOT)
+def quarantined_rows(judged: DataFrame, stream: Stream, lot: str | None = None) -> DataFrame:
+    """The other rows as they are stored, without any price: in the given lot or its gap lot, or else in their own."""
+    gap_lot = _lot(lot and lot + GAP_LOT_SUFFIX)
+    lots = F.when(F.expr(f"quarantine_reason = '{NO_RATE_POINT}'"), gap_lot).otherwise(_lot(lot))
+    unpriced = judged.where("quarantine_reason is not null")
+    return unpriced.select(*stream.layout.columns, "quarantine_reason", lots.alias("lot"))
 
 
 def write_priced_facts(
-    warehouse: Warehouse, stream: Stream, live: DataFrame, book: RateBook, settings: Settings
+    warehouse: Warehouse, stream: Stream, live: DataFrame, load_book: Callable[[], RateBook], settings: Settings
 ) -> StageReport:
-    """Write a stream's promoted facts, its quarantined facts, and a tally of the copies dropped."""
-    with split_by_key(live, [stream.layout.key]) as keys:
-        settings.stop_if_strict(keys.repeated_keys, f"duplicate keys in stream {stream.name}")
-        judged = in_lot(judge_facts(keys, stream, book), "build")
-        copied = stack([keys.sound, keys.unsound]).where("copies > 1")
-        dropped = copied.selectExpr(stream.layout.key, "copies - 1 as dropped_copies")
-        rows_in, promoted, quarantined, copies = side_by_side(
+    """Write a stream's promoted facts, its quarantined facts, and a tally of the copies dropped.
+
+    The keys are validated first. The rates are asked for only then, so they can load meanwhile.
+    """
+    key = stream.layout.key
+    with split_by_key(live, [key]) as keys:
+        settings.stop_if_strict(keys.repeated, f"duplicate keys in stream {stream.name}")
+        judged = judge_facts(keys, stream, load_book())
+        dropped = keys.copied.selectExpr(key, "copies - 1 as dropped_copies")
+        promoted, quarantined, rows_in, _ = side_by_side(
             warehouse.spark,
             [
+                lambda: warehouse.write(stream.promoted_table, promoted_rows(judged, stream, BUILD_LOT), LOT),
+                lambda: warehouse.write(stream.quarantine_table, quarantined_rows(judged, stream, BUILD_LOT), LOT),
                 live.count,
-                lambda: warehouse.write(stream.promoted_table, promoted_rows(judged, stream), LOT),
-                lambda: warehouse.write(stream.quarantine_table, quarantined_rows(judged, stream), LOT),
-                lambda: warehouse.write(
-                    f"{stream.promoted_table}_dropped", dropped, total="coalesce(sum(dropped_copies), 0)"
-                ),
+                lambda: warehouse.write(f"{stream.promoted_table}_dropped", dropped),
             ],
         )
     return StageReport(
-        f"silver.{stream.promoted_table}", rows_in, promoted["rows"], quarantined["rows"], copies["total"]
+        f"silver.{stream.promoted_table}", rows_in, promoted["rows"], quarantined["rows"], keys.surplus_copies
     ).verified()
 
 

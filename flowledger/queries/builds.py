@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from flowledger.errors import PlannedStop
 from flowledger.operators.facts import DEPOSITS, FEES
-from flowledger.operators.flows import MEASURES, sum_measures
+from flowledger.operators.flows import MEASURES, money_flows, sum_measures
+from flowledger.operators.joins import stack
 from flowledger.operators.network import describe
 from flowledger.plans import gold
 from flowledger.plans.accounting import read_reports
 from flowledger.plans.build import build_warehouse, restate_month
 from flowledger.plans.drop import Drop
-from flowledger.reports import audits
-from flowledger.settings import Settings
+from flowledger.reports import audits, rollups
+from flowledger.session import side_by_side
+from flowledger.settings import Period, Settings
 from flowledger.sources.tables import read_delivered
 from flowledger.sources.warehouse import Warehouse
 
@@ -88,6 +90,19 @@ def month_restatement(
     return warehouse.read(gold.FLOW_TABLE).drop("source")
 
 
+def restatement_preview(
+    spark: SparkSession, source_dir: str, settings: Settings = Settings(), month: date | str = "2025-09"
+) -> DataFrame:
+    """The flows that `month_restatement` would add, remove or change, to be approved before it is applied."""
+    drop = Drop(spark, source_dir, settings)
+    in_month = Period.of_months(month, month).contains(DEPOSITS.layout.date).eqNullSafe(True)
+    deposits = stack([drop.table(DEPOSITS.source).where(~in_month), drop.table("restated_deposits").where(in_month)])
+    (transactions, fees, entities), restated = side_by_side(
+        spark, [drop.spooled_network_inputs, lambda: Drop(spark, source_dir, settings, deposits=deposits).transactions]
+    )
+    return rollups.changed_flows(*(money_flows(version, fees, entities) for version in (transactions, restated)))
+
+
 def stage_reports(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:

@@ -86,16 +86,16 @@ def stream_price_facts(
 
 
 class InterruptedPricing(payments.Pricing):
-    """For recovery drills: fails once, after a batch is written but before it is recorded as done."""
+    """For recovery drills: fails after a batch is written but before it is recorded as done."""
 
-    def __init__(self, warehouse: Warehouse, stop_in_batch: int):
+    def __init__(self, warehouse: Warehouse, stop_in_batch: int | None):
         super().__init__(warehouse)
         self.stop_in_batch = stop_in_batch
         self.stopped = False
 
     def handle(self, batch: Batch) -> None:
         super().handle(batch)
-        if batch.number == self.stop_in_batch and not self.stopped:
+        if batch.number == self.stop_in_batch:
             self.stopped = True
             raise PlannedStop(f"stopped before recording batch {batch.number}")
 
@@ -111,8 +111,7 @@ def stream_restart_ledger(
     except StreamingQueryException:
         if not job.stopped:
             raise
-    job.start(replay.stream).awaitTermination()
-    play_to_end(job, replay.stream, [replay])
+    play_to_end(InterruptedPricing(job.warehouse, stop_in_batch=None), replay.stream, [replay])
     return payments.read_ledger(job.warehouse)
 
 

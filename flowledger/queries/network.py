@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.operators import attributes, flows
+from flowledger.operators.joins import stack
 from flowledger.operators.network import with_source_as_text
 from flowledger.plans import gold, partial_builds
 from flowledger.plans.drop import Drop
+from flowledger.plans.extract_load import load_sheets
 from flowledger.reports import audits, connections, rollups
+from flowledger.session import scratch_path
 from flowledger.settings import Settings
 from flowledger.sources.documents import GROUPS
+from flowledger.sources.extracts import unpack_extracts
 from flowledger.sources.warehouse import Warehouse
 
 
@@ -18,14 +22,22 @@ def mart_money_flow(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Directed monthly flows between each company and its counterparts, with fee revenue and provenance."""
-    warehouse = partial_builds.data_mart(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
+    warehouse = partial_builds.reconciled_flows(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
     return with_source_as_text(warehouse.read(gold.FLOW_TABLE))
 
 
 def mart_unmatched_facts(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The priced transactions and fees that have no place in the network, and the broken link behind each."""
-    drop = Drop(spark, source_dir, settings)
-    return flows.unmatched_facts(drop.transactions, drop.fees, drop.entities).drop("month")
+    return flows.unmatched_facts(*Drop(spark, source_dir, settings).spooled_network_inputs()).drop("month")
+
+
+def flows_with_extracts(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """The money flows once the further rows that came as CSV extracts are added to the four sheets."""
+    drop, folder = Drop(spark, source_dir), scratch_path(spark, "extracts")
+    unpack_extracts(drop.table("sheet_extracts"), folder)
+    further = load_sheets(Warehouse(spark), folder, settings)
+    sheets = {name: stack([drop.table(name), rows]) for name, rows in further.items()}
+    return with_source_as_text(Drop(spark, source_dir, settings, **sheets).flows)
 
 
 def curated_node(
@@ -58,7 +70,7 @@ def network_census(spark: SparkSession, source_dir: str, settings: Settings = Se
     """Entities, nodes and edges counted by kind and shape, with the groups that each touches."""
     drop = Drop(spark, source_dir, settings)
     network = drop.spooled_network("direction", "counterpart_is_group")
-    return rollups.census(drop.entities.as_table(), network)
+    return rollups.census(drop.spooled_entities.as_table(), network)
 
 
 def hierarchy_period_rollup(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:

@@ -26,10 +26,9 @@ def core_fx_match(
 ) -> DataFrame:
     """For every live fact, the GBP rate in force at its instant, or the reason there is none."""
     drop, warehouse = Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir)
-    book = drop.rate_book.loaded()
 
     def match(stream: Stream) -> DataFrame:
-        silver.write_matches(warehouse, stream, drop.live(stream), book)
+        silver.write_matches(warehouse, stream, drop.live(stream), drop.loaded_rate_book)
         return stream.tag(warehouse.read(f"core.{stream.name}_fx").withColumnRenamed(stream.layout.key, "fact_id"))
 
     return stack(side_by_side(spark, (partial(match, stream) for stream in STREAMS)))
@@ -65,19 +64,19 @@ def shape_quarantine(
 def quarantine_ledger(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
     """All live facts by outcome. Stops unless each stream's outcomes add up to its live rows."""
     drop = Drop(spark, source_dir, settings)
-    book = drop.rate_book.loaded()
 
     def ledger(stream: Stream) -> DataFrame:
         live = drop.live(stream)
         with split_by_key(live, [stream.layout.key]) as keys:
-            outcomes = pricing.outcome_ledger(stream.tag(silver.judge_facts(keys, stream, book)))
+            outcomes = pricing.outcome_ledger(stream.tag(silver.judge_facts(keys, stream, drop.loaded_rate_book)))
             live_rows, (outcomes, figures) = side_by_side(
                 spark, [live.count, lambda: measured_checkpoint(outcomes, live_rows="coalesce(sum(row_count), 0)")]
             )
         reconcile(f"ledger of stream {stream.name}", figures, {"live_rows": live_rows})
         return outcomes
 
-    return stack(side_by_side(spark, (partial(ledger, stream) for stream in STREAMS)))
+    _, *ledgers = side_by_side(spark, [lambda: drop.loaded_rate_book, *(partial(ledger, stream) for stream in STREAMS)])
+    return stack(ledgers)
 
 
 def fee_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,18 +88,17 @@ def fx_lineage(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Trace the stored GBP figures back to the rate points that priced them."""
-    drop = Drop(spark, source_dir, settings)
-    warehouse = partial_builds.shape_layer(drop, Warehouse(spark, warehouse_dir))
-    return pricing.rate_lineage(silver.read_promoted(warehouse, STREAMS), drop.rate_points)
+    drop, warehouse = Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir)
+    writers = (partial_builds.shape_layer, partial_builds.rate_table)
+    side_by_side(spark, (partial(write, drop, warehouse) for write in writers))
+    return pricing.rate_lineage(silver.read_promoted(warehouse, STREAMS), warehouse.read(silver.RATE_TABLE))
 
 
 def gbp_quantiles_approx(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The typical and the extreme GBP size of deposits, withdrawals and fees in each month."""
-    drop = Drop(spark, source_dir, settings)
-    return pricing.size_quantiles(stack([drop.transactions, drop.fees]))
+    return pricing.size_quantiles(stack(Drop(spark, source_dir, settings).promoted()))
 
 
 def fee_tariff_fit(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each payment scheme's effective flat fee and percentage, tested on the period's last month."""
-    drop = Drop(spark, source_dir, settings)
-    return pricing.fit_tariffs(drop.transactions, drop.fees, test_from=settings.period.last_month)
+    return pricing.fit_tariffs(*Drop(spark, source_dir, settings).promoted(), test_from=settings.period.last_month)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import zip_longest
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -265,7 +263,7 @@ def profile_findings(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def column_order() -> dict:
         deposits, withdrawals = drop.delivered([DEPOSITS.source, WITHDRAWALS.source]).values()
-        return {"column_order": sum(a != b for a, b in zip_longest(deposits.columns, withdrawals.columns))}
+        return {"column_order": len(columns.order_differences(deposits, withdrawals))}
 
     def fact_links(*_) -> DataFrame:
         return columns.link_resolution({name: link for name, link in _links(drop).items() if "transaction" in name})

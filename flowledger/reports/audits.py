@@ -119,12 +119,12 @@ def network_integrity(network: Network, settings: Settings = Settings()) -> Data
         F.expr("count(*) as node_rows"), F.expr("every(node_shape <=> 'circle') as is_circle")
     )
     grains = edges.groupBy("focal_group_id", "focal_company_id", "counterpart_id", "direction", "month").count()
-    companies = sum_measures(edges, ["focal_group_id", "focal_company_id"])
+    companies = sum_measures(edges.where("focal_company_id is not null"), ["focal_group_id", "focal_company_id"])
     endpoints = edges.selectExpr("explode(array(source_node_id, target_node_id)) as node_id").distinct()
     rolled_up = sum_measures(companies, ["focal_group_id"]).selectExpr(
         "focal_group_id as group_id", "gbp_volume as company_volume", "txn_count as company_txns"
     )
-    groups = sum_measures(edges, ["focal_group_id"]).join(rolled_up, F.expr("focal_group_id <=> group_id"))
+    groups = sum_measures(edges, ["focal_group_id"]).join(rolled_up, F.expr("focal_group_id = group_id"), "left")
     lossless = sums_agree("company_volume", "gbp_volume", DRILL_TOLERANCE) & F.expr("company_txns = txn_count")
     runs_right = """
         decode(direction, 'inflow', source_node_id = counterpart_id and target_node_id = focal_group_id,

@@ -6,6 +6,7 @@ Each takes frames by name and reads every frame once.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,12 @@ SKETCH_PRECISION = 14
 Tables = Mapping[str, DataFrame]
 
 
+def order_differences(first: DataFrame, second: DataFrame) -> list[tuple[int, str | None, str | None]]:
+    """The positions at which a union by position would mix two columns up, with both names."""
+    pairs = enumerate(zip_longest(first.columns, second.columns))
+    return [(position, one, other) for position, (one, other) in pairs if one != other]
+
+
 def _column_catalogue(tables: Tables) -> DataFrame:
     """The columns of all tables, numbered in order."""
     columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]

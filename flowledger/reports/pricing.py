@@ -52,23 +52,19 @@ def rate_lineage(promoted: DataFrame, points: DataFrame) -> DataFrame:
     Stops if a fact's stored rate id and start name no point of the rate table.
     """
     point = ["currency", "rate_id", "valid_from_ms"]
-    # Facts with the same match and instant fare alike, so they are checked as one row.
-    matches = (
-        promoted.where(f"currency != '{BASE_CURRENCY}'")
-        .groupBy(F.expr("currency as fx_currency"), "fx_rate_id", "fx_valid_from_ms", "fx_rate", "fx_instant_ms")
-        .agg(F.expr("count(*) as facts"), F.expr("sum(gbp_amount) as gbp_amount"))
-    )
+    known, listed = measured_checkpoint(latest_per_key(points, point, EXPORT_ORDER).select(*point, "valid_till_ms", "rate"))
+    matches = promoted.where(f"currency != '{BASE_CURRENCY}'").withColumnRenamed("currency", "fx_currency")
     names_point = F.expr(" and ".join(f"fx_{column} <=> {column}" for column in point))
     disagrees = "fx_rate != rate or fx_instant_ms < valid_from_ms or fx_instant_ms >= valid_till_ms"
     lineage, figures = measured_checkpoint(
-        matches.join(latest_per_key(points, point, EXPORT_ORDER), names_point, "left")
+        matches.join(broadcast_if_small(known, listed["rows"]), names_point, "left")
         .groupBy(*point, "valid_till_ms", "rate")
         .agg(
-            F.expr("sum(facts) as fact_count"),
+            F.expr("count(*) as fact_count"),
             F.expr("sum(gbp_amount) as gbp_amount"),
             F.expr("min(fx_instant_ms) as first_instant_ms"),
             F.expr("max(fx_instant_ms) as last_instant_ms"),
-            F.expr(f"sum(if({disagrees}, facts, 0)) as violations"),
+            F.expr(f"count_if({disagrees}) as violations"),
         ),
         facts_naming_no_point="coalesce(sum(if(rate is null, fact_count, 0)), 0)",
     )

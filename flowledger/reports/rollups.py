@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.functions.instants import month_label
-from flowledger.functions.money import largest_first
-from flowledger.operators.flows import MEASURES, sum_measures
+from flowledger.functions.money import largest_first, sums_agree
+from flowledger.operators.flows import FLOW_GRAIN, MEASURES, sum_measures
 from flowledger.operators.joins import lookup, stack
 from flowledger.operators.network import ENDPOINTS, Network, describe
 from flowledger.plans.accounting import reconcile
@@ -148,6 +148,21 @@ def relationship_changes(edges: DataFrame, period: Period) -> DataFrame:
     return active.selectExpr(*RELATIONSHIP, this_and_next).where("status is not null").where(period.contains("month"))
 
 
+def changed_flows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The flows that differ between two versions of the network, with their measures in both."""
+    sides = {"before": before, "after": after}
+    renamed = stack(
+        flows.selectExpr(*FLOW_GRAIN, *(f"{name} as {name}_{side}" for name in MEASURES)) for side, flows in sides.items()
+    )
+    both = renamed.groupBy(*FLOW_GRAIN).agg(
+        *(F.expr(f"coalesce(max({name}_{side}), 0) as {name}_{side}") for name in MEASURES for side in sides)
+    )
+    same_volume, same_fees = (sums_agree(f"{name}_after", f"{name}_before") for name in ("gbp_volume", "gbp_fee_revenue"))
+    return both.where(~(same_volume & same_fees & F.expr("txn_count_after = txn_count_before"))).selectExpr(
+        "*", "case when txn_count_before = 0 then 'added' when txn_count_after = 0 then 'removed' else 'changed' end as change"
+    )
+
+
 def by_segment(edges: DataFrame, wide_groups: DataFrame) -> DataFrame:
     """Monthly totals by the focal group's commercial tier and risk level.
 

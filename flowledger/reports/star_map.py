@@ -17,7 +17,7 @@ from flowledger.operators.ranking import rank, top_per_group
 from flowledger.reports.drill import company_totals, largest_companies
 from flowledger.session import side_by_side
 from flowledger.settings import first_of_month
-from flowledger.sources.scratch import checkpoint
+from flowledger.sources.scratch import checkpoint, measured_checkpoint
 
 COUNTERPART_CAP = 12
 COMPANIES_SHOWN = 5
@@ -70,7 +70,17 @@ def node_summaries(counterparts: DataFrame, network: Network) -> DataFrame:
     totals = sum_measures(touched, ["focal_group_id", "node_id"], *by_direction)
     companies = network.edges.groupBy("focal_group_id").agg(F.expr("count(distinct focal_company_id) as company_count"))
     counted = totals.join(companies.selectExpr("*", "focal_group_id as node_id"), ["focal_group_id", "node_id"], "left")
-    return describe(counted, network.nodes, "node_id", name="name", node_shape="node_shape").selectExpr(
+    return _as_map_nodes(describe(counted, network.nodes, "node_id", name="name", node_shape="node_shape"))
+
+
+def _idle_focal_node(node: DataFrame) -> DataFrame:
+    """A group without flows in the slice is drawn alone."""
+    money = (f"0.0D as {name}" for name in ("gbp_inflow", "gbp_outflow", "gbp_fee_revenue"))
+    return _as_map_nodes(node.selectExpr("*", "node_id as focal_group_id", *money, "0L as txn_count", "0L as company_count"))
+
+
+def _as_map_nodes(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr(
         "focal_group_id",
         "node_id",
         "coalesce(nullif(name, ''), node_id) as label",
@@ -129,11 +139,15 @@ class StarMap:
         if focal_group_id is None:
             focal_group_id = most_connected_group(edges, cap)
         own = edges.where(F.col("focal_group_id") == focal_group_id)
-        counterparts, companies = side_by_side(
+        (counterparts, figures), companies = side_by_side(
             edges.sparkSession,
-            [lambda: checkpoint(leading_counterparts(own, cap=cap)), lambda: checkpoint(company_totals(own))],
+            [lambda: measured_checkpoint(leading_counterparts(own, cap=cap)), lambda: checkpoint(company_totals(own))],
         )
-        return cls(node_summaries(counterparts, Network(network.nodes, own)), labelled(arrows(counterparts)), companies)
+        if figures["rows"]:
+            nodes = node_summaries(counterparts, Network(network.nodes, own))
+        else:
+            nodes = _idle_focal_node(network.nodes.where(F.col("node_id") == focal_group_id))
+        return cls(nodes, labelled(arrows(counterparts)), companies)
 
     def drill_level(self, shown: int = COMPANIES_SHOWN) -> DataFrame:
         """The largest companies, and one '+K more' row that sums the others."""

@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,10 +20,12 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A build or a micro-batch compiles a few hundred stages; keep them all for the next one.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A build or a micro-batch generates a few hundred classes. Keep them all, for every later plan.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -63,3 +66,13 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         running = [pool.submit(in_job_group(spark, job)) for job in jobs]
     return [job.result() for job in running]
+
+
+class shared_property(cached_property):
+    """A cached property that jobs running side by side compute only once."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 # Column -> (path within a record, type).
 COMPANY_SCHEMA = {
@@ -126,6 +125,14 @@ ENTITY_EXPORTS = (COMPANIES, GROUPS)
 EXPORTS = (COMPANIES, GROUPS, RATES)
 
 
+def read_document_files(spark: SparkSession, folder: str, export: Export) -> DataFrame:
+    """A folder's files `<source>-<doc_id>.json`, such as `groups-7.json`; a higher id is a later export."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"{export.source}-*.json").load(folder)
+    return files.selectExpr(
+        r"bigint(regexp_extract(path, r'-(\d+)\.json$', 1)) as doc_id", "string(content) as doc_text"
+    )
+
+
 def parse_documents(documents: DataFrame, export: Export) -> DataFrame:
     """`doc_id`, `status`, `missing_keys` and, for accepted documents only, the variant `body`."""
     # The parser stops after the first value. Closing the text in a list exposes trailing junk.

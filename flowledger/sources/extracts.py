@@ -8,7 +8,9 @@ So each file is read whole, in its own task, and cut into records and fields by
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from flowledger.functions.parsing import plain_id, read_amount, read_date
@@ -98,6 +100,8 @@ FEE_EXTRACT = ExtractTable(
     "fee", ("Fees",), FEE_HEADINGS, {"link_id": "id", "fee_date": "date", "fee_amount_ccy": "amount"}
 )
 COUNTERPARTY_EXTRACT = ExtractTable("counterparty", ("Counterparty",), COUNTERPARTY_HEADINGS, {})
+EXTRACTS = (TRANSACTION_EXTRACT, FEE_EXTRACT, COUNTERPARTY_EXTRACT)
+SOURCE_OF_SHEET = {"Deposit": "deposits", "Withdrawals": "withdrawals", "Fees": "fees", "Counterparty": "counterparties"}
 
 
 def unpack_extracts(extracts: DataFrame, folder: str) -> None:
@@ -105,21 +109,20 @@ def unpack_extracts(extracts: DataFrame, folder: str) -> None:
 
     Each task writes its own rows. Names are fixed by the rows, so a retried task does no harm.
     """
+    target = Location(extracts.sparkSession, folder)
+    target.make_folder()
+    uri = target.qualified().replace("s3a://", "s3://", 1).removeprefix("file:")
 
     def save(batches):
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
-
-        files, root = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+        files, root = FileSystem.from_uri(uri)
         for batch in batches:
             for extract in batch.to_pylist():
                 name = f"{quote(extract['sheet'], safe='')}-{extract['file_id']}.csv"
                 with files.open_output_stream(f"{root}/{name}") as stream:
-                    stream.write(extract["csv_text"].encode())
+                    # Spark skips files of zero bytes, and an empty extract must be seen to be rejected.
+                    stream.write(extract["csv_text"].encode() or b"\n")
             yield batch.select(["file_id"])
 
-    Location(extracts.sparkSession, folder).make_folder()
     extracts.mapInArrow(save, "file_id bigint").write.format("noop").mode("append").save()
 
 

@@ -21,6 +21,10 @@ class Location:
     def _hadoop(self, name: str):
         return getattr(self.spark.sparkContext._jvm, f"org.apache.hadoop.fs.{name}")
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

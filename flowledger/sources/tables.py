@@ -91,6 +91,13 @@ def require_columns(frame: DataFrame, expected: Iterable[str], source: str) -> D
     return frame
 
 
+def as_declared(frame: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a source, found by name, in their declared order and types."""
+    schema = SCHEMAS[name]
+    casts = (f"cast({column} as {data_type}) as {column}" for column, data_type in schema.items())
+    return require_columns(frame, schema, name).selectExpr(*casts)
+
+
 def read_declared(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A table's declared columns in their declared order. Runs no job to discover a schema."""
     return spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(source_dir, name))

@@ -44,6 +44,24 @@ class Warehouse:
         found = (f"{layer}.{name}" for layer in LAYERS for name in Location(self.spark, self.path(layer)).folders())
         return [table for table in found if self.has(table)]
 
+    def register_tables(self) -> list[str]:
+        """Enter the tables, as they are now, in the session's catalog: `select * from curated.edge`."""
+        catalog, tables = self.spark.catalog, self.tables()
+        # The catalog would resolve a relative path against its own folder.
+        absolute = Warehouse(self.spark, Location(self.spark, self.root).qualified())
+        for layer in LAYERS:
+            self.spark.sql(f"create database if not exists {layer} location '{absolute.root}/_catalog/{layer}'")
+        for table in tables:
+            # Dropping an external table only forgets it. Any other of that name makes `create` fail.
+            if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
+                self.spark.sql(f"drop table {table}")
+            slice_by = ", ".join(self.receipt(table)["slice_by"])
+            layout = f"({self.read(table).schema.toDDL()}) using parquet {slice_by and f'partitioned by ({slice_by})'}"
+            self.spark.sql(f"create table {table} {layout} location '{absolute.path(table)}'")
+            if slice_by:
+                catalog.recoverPartitions(table)
+        return tables
+
     def _receipt_file(self, table: str) -> Location:
         return Location(self.spark, f"{self.path(table)}/_receipt.json")
 
@@ -85,13 +103,14 @@ class Warehouse:
         Other slices are not touched. A named slice for which the frame has no rows is emptied.
         """
         column, *nested = slice_by
-        self._note(table, frame, slice_by, version, pending=list(slices))
+        left_pending = sorted(set(self.receipt(table).get("pending", ())) - set(slices))
+        self._note(table, frame, slice_by, version, pending=[*left_pending, *slices])
         figures = _overwrite(frame, self.path(table), slice_by, "dynamic", {"slices": f"collect_set(string({column}))"})
         for emptied in set(slices) - set(figures["slices"]):
             folder = Location(self.spark, f"{self.path(table)}/{column}={emptied}")
             if folder.exists():
                 _overwrite(frame.drop(column).limit(0), folder.path, nested, "static", {})
-        self._note(table, frame, slice_by, version)
+        self._note(table, frame, slice_by, version, pending=left_pending)
         return figures
 
     def append(self, table: str, frame: DataFrame) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowledger.plans.accounting import measure
 from flowledger.plans.build import BuildProgress
 from flowledger.plans.silver import GAP_LOT_SUFFIX, LOT
+from flowledger.session import side_by_side
 from flowledger.sources.scratch import Figures
 from flowledger.sources.warehouse import Warehouse
 
@@ -66,7 +67,7 @@ class Batch:
 
     @property
     def lot(self) -> str:
-        return f"batch-{self.number}"
+        return f"{self.job}-{self.number}"
 
     @property
     def lots(self) -> list[str]:
@@ -127,11 +128,20 @@ class FeedJob:
         journal.claimed_message_id = None
         journal.save()
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Consume a stream: continuously with a batch `every` interval, or else up to its present end."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, meanwhile: Callable[[], None] = lambda: None
+    ) -> StreamingQuery:
+        """Consume a stream: continuously with a batch `every` interval, or else up to its present end.
+
+        `meanwhile` runs beside each batch, a time in which the stream does not look for input.
+        """
+
+        def on_batch(messages: DataFrame, number: int) -> None:
+            side_by_side(self.warehouse.spark, [lambda: self.apply(messages, number), meanwhile])
+
         progress = self.warehouse.progress(f"{self.name}-{self.journal().generation}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", progress.path)
+        writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress.path)
         return writer.trigger(**trigger).start()
 
     def catch_up(self, log: DataFrame, up_to: int | None = None) -> bool:

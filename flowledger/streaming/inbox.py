@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,30 +38,36 @@ class Replay:
         self._cuts = cut_points(self._log, parts)
         self._inbox = Location(spark, scratch_path(spark, feed))
         self._inbox.make_folder()
-        self._delivered = 0
+        self.delivered = 0
         self.stream = read_inbox(spark, self._inbox.path, feed)
 
-    @property
-    def finished(self) -> bool:
-        return self._delivered > len(self._cuts)
-
     def deliver(self) -> None:
-        """Put the next stretch into the inbox."""
-        part, stretch = self._delivered, self._log
+        """Put the next stretch, if any is left, into the inbox."""
+        part, stretch = self.delivered, self._log
+        if part > len(self._cuts):
+            return
         if part > 0:
             stretch = stretch.where(f"message_id > {self._cuts[part - 1]}")
         if part < len(self._cuts):
             stretch = stretch.where(f"message_id <= {self._cuts[part]}")
         stretch.write.parquet(f"{self._inbox.path}/delivery-{part}")
-        self._delivered += 1
+        self.delivered += 1
 
 
-def play_to_end(job: FeedJob, stream: DataFrame, replays: Iterable[Replay]) -> None:
-    """Deliver the remaining stretches in turn, and let the job consume each before the next.
+def play_to_end(job: FeedJob, stream: DataFrame, replays: Sequence[Replay]) -> None:
+    """Run the job until it has consumed the replays, a stretch per batch.
 
-    Taking turns keeps the log's order without relying on file times, which object stores blur.
+    Each stretch is delivered while the one before is being handled. So the stream only ever
+    sees whole stretches, in log order, without relying on file times or on atomic renames.
     """
-    replays = list(replays)
-    while pending := [replay for replay in replays if not replay.finished]:
-        side_by_side(job.warehouse.spark, (replay.deliver for replay in pending))
-        job.start(stream).awaitTermination()
+
+    def deliver() -> None:
+        side_by_side(job.warehouse.spark, (replay.deliver for replay in replays))
+
+    if not any(replay.delivered for replay in replays):
+        deliver()
+    query = job.start(stream, every="0 seconds", meanwhile=deliver)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

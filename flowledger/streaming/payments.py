@@ -11,7 +11,7 @@ from flowledger.functions.instants import month_label
 from flowledger.operators.facts import FEED, STREAMS, appraise
 from flowledger.operators.joins import broadcast_if_small, stack
 from flowledger.operators.keys import latest_per_key
-from flowledger.plans.silver import in_lot, promoted_rows, quarantined_rows
+from flowledger.plans.silver import promoted_rows, quarantined_rows
 from flowledger.session import side_by_side
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.batches import Batch, FeedJob
@@ -70,7 +70,7 @@ class Intake(FeedJob):
     name = "payments"
 
     def handle(self, batch: Batch) -> None:
-        facts, _ = batch.stage("new_facts", lambda: self.prepare(batch, self._new_facts(batch)))
+        facts, _ = batch.stage("new_facts", lambda: self.prepare(self._new_facts(batch)))
         side_by_side(self.warehouse.spark, self.writes(batch, facts))
 
     def _new_facts(self, batch: Batch) -> DataFrame:
@@ -84,7 +84,7 @@ class Intake(FeedJob):
         fresh = _unseen(batch.messages.where(IS_VALID), seen, NATURAL_KEY, batch)
         return latest_per_key(fresh, NATURAL_KEY, ["~message_id"])
 
-    def prepare(self, batch: Batch, facts: DataFrame) -> DataFrame:
+    def prepare(self, facts: DataFrame) -> DataFrame:
         """What is worked out once for the batch's new facts, before anything is written."""
         return facts
 
@@ -110,8 +110,8 @@ class Pricing(Intake):
         super().__init__(warehouse)
         self.rates = CurrentRates(warehouse)
 
-    def prepare(self, batch: Batch, facts: DataFrame) -> DataFrame:
-        return in_lot(appraise(facts, FEED.layout, self.rates.book()), batch.lot)
+    def prepare(self, facts: DataFrame) -> DataFrame:
+        return appraise(facts, FEED.layout, self.rates.book())
 
     def writes(self, batch: Batch, facts: DataFrame) -> list[Callable[[], None]]:
         outcomes = stack(
@@ -125,8 +125,8 @@ class Pricing(Intake):
         )
         return [
             *super().writes(batch, facts),
-            lambda: batch.append(FEED.promoted_table, promoted_rows(facts, FEED)),
-            lambda: batch.append(FEED.quarantine_table, quarantined_rows(facts, FEED)),
+            lambda: batch.append(FEED.promoted_table, promoted_rows(facts, FEED, batch.lot)),
+            lambda: batch.append(FEED.quarantine_table, quarantined_rows(facts, FEED, batch.lot)),
             lambda: batch.append(LEDGER_TABLE, entries),
         ]
 
