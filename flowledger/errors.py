@@ -18,4 +18,4 @@ class UnfinishedTableError(RuntimeError):
 
 
 class PlannedStop(RuntimeError):
-    """A recovery drill interrupted a job on purpose."""
+    """A job was interrupted on purpose, to rehearse its recovery."""

@@ -16,14 +16,10 @@ def timestamp_ms(timestamp: str) -> Column:
 
 def day_and_time_ms(day: str, time: str) -> Column:
     """A day plus a time written HH:MM:SS[.fraction]; null for any other time."""
-    return F.expr(rf"""
-        case when {time} rlike r'^{CLOCK_PATTERN}(?:\.\d+)?\z' then
-            unix_date(date({day})) * {DAY_MS}L
-            + int(substr({time}, 1, 2)) * 3600000
-            + int(substr({time}, 4, 2)) * 60000
-            + int(substr({time}, 7, 2)) * 1000
-            + int(rpad(substr({time}, 10, 3), 3, '0'))
-        end""")
+    is_readable = F.col(time).rlike(rf"^{CLOCK_PATTERN}(?:\.\d+)?\z")
+    midnight = F.expr(f"unix_date(date({day})) * {DAY_MS}L")
+    since_midnight = timestamp_ms(f"try_cast('1970-01-01 ' || {time} as timestamp_ntz)")
+    return F.when(is_readable, midnight + since_midnight)
 
 
 def utc_date(epoch_ms: str) -> Column:

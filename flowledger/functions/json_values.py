@@ -1,32 +1,38 @@
 """The kind and the canonical text of JSON values held as variants."""
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Any other first character starts a number.
+_KIND_BY_FIRST_CHARACTER = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
 # A string, a number, or any single other character of compact JSON.
 _TOKEN_PATTERN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*|.'
-_MAX_DOUBLE_DECIMALS = 340
+# Enough optional decimals for the smallest double.
+_PLAIN_NUMBER_FORMAT = "0." + "#" * 340
 
 
-def json_kind(value: str) -> Column:
+def json_kind(value: Column) -> Column:
     """'string', 'number', 'boolean', 'array', 'object' or 'null'; an absent value is 'null'."""
-    return F.expr(f"""
-        decode(left(coalesce(to_json({value}), 'null'), 1),
-               '"', 'string', '[', 'array', '{{', 'object', 't', 'boolean', 'f', 'boolean', 'n', 'null',
-               'number')""")
+    kinds = F.create_map(*map(F.lit, chain(*_KIND_BY_FIRST_CHARACTER.items())))
+    first_character = F.coalesce(F.to_json(value), F.lit("null")).substr(1, 1)
+    return F.coalesce(F.try_element_at(kinds, first_character), F.lit("number"))
+
+
+def _plain_if_number(token: Column) -> Column:
+    # Adding zero drops the sign of -0.0.
+    plain = F.call_function("format_number", token.cast("double") + 0, F.lit(_PLAIN_NUMBER_FORMAT))
+    return F.when(token.rlike(r"^-?\d+\.(?:0$|\d+E)"), plain).otherwise(token)
 
 
-def json_text(value: str) -> Column:
+def json_text(value: Column) -> Column:
     """A string's own text; for other values, compact JSON with sorted keys and plain numbers.
 
     Variants print that way already, but for numbers that arrived with an exponent.
     """
-    printed = f"to_json({value})"
-    plain_number = f"format_number(double(token) + 0, concat('0.', repeat('#', {_MAX_DOUBLE_DECIMALS})))"
-    return F.expr(rf"""
-        case when startswith({printed}, '"') or not {printed} rlike r'\dE|\.0\b' then string({value})
-        else array_join(
-            transform(regexp_extract_all({printed}, r'{_TOKEN_PATTERN}', 0),
-                      token -> if(token rlike r'^-?\d+\.(?:0$|\d+E)', {plain_number}, token)),
-            '')
-        end""")
+    printed = F.to_json(value)
+    may_hold_exponent = printed.rlike(r'(?s)^(?!").*(?:\dE|\.0\b)')
+    tokens = F.regexp_extract_all(printed, F.lit(_TOKEN_PATTERN), 0)
+    rewritten = F.array_join(F.transform(tokens, _plain_if_number), "")
+    return F.when(may_hold_exponent, rewritten).otherwise(value.cast("string"))

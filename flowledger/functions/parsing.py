@@ -1,49 +1,46 @@
 """Strict readers for values that arrive as text. Whatever they cannot read becomes null."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flowledger.functions.instants import CLOCK_PATTERN
 
-NUMBER_PATTERN = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
-def _finite_number(text: str, pattern: str) -> Column:
-    number = f"try_cast(nullif(regexp_extract({text}, r'{pattern}', 1), '') as double)"
-    # An overflowing exponent reads as infinity, and infinity times zero is NaN.
-    return F.expr(f"nanvl({number} + {number} * 0, null)")
+def _finite_number(text: Column, pattern: str) -> Column:
+    number = F.regexp_extract(text, pattern, 1).try_cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
-def read_amount(text: str) -> Column:
+def read_amount(text: Column) -> Column:
     """A decimal number with optional sign and exponent; '1,250.00' and ' 5' are unreadable."""
     return _finite_number(text, rf"^({NUMBER_PATTERN})\z")
 
 
-def read_rate(text: str) -> Column:
+def read_rate(text: Column) -> Column:
     """An exchange rate, which suppliers may pad with white space and wrap in double quotes."""
-    return _finite_number(text, rf'^\p{{IsWhite_Space}}*"*\s*({NUMBER_PATTERN})\s*"*\p{{IsWhite_Space}}*\z')
+    return _finite_number(text, rf'^\p{{IsWhite_Space}}*+"*+\s*+({NUMBER_PATTERN})\s*+"*+\p{{IsWhite_Space}}*+\z')
 
 
-def read_date(text: str) -> Column:
+def read_date(text: Column) -> Column:
     """A real date written YYYY-MM-DD, optionally followed by a time of day."""
-    return F.expr(rf"""
-        case when {text} rlike r'^(?!0000)\d{{4}}-\d\d-\d\d(?: {CLOCK_PATTERN})?\z'
-        then try_cast(left({text}, 10) as date) end""")
+    looks_right = text.rlike(rf"^(?!0000)\d{{4}}-\d\d-\d\d(?: {CLOCK_PATTERN})?\z")
+    return F.when(looks_right, text.substr(1, 10).try_cast("date"))
 
 
-def plain_id(text: str) -> Column:
+def plain_id(text: Column) -> Column:
     """Undo a spreadsheet's saving of an id as a number: '120.0' and '1.2E2' become '120'.
 
     Ids such as '007', '120.5' and 'CP12' stay as written. No float is involved, so long
     ids keep every digit.
     """
-    mantissa = f"substring_index(upper({text}), 'E', 1)"
-    exponent = f"coalesce(try_cast(split_part(upper({text}), 'E', 2) as int), 0)"
-    significant_digits = f"length(rtrim('0', replace({mantissa}, '.')))"
-    digits_before_point = f"length(substring_index({mantissa}, '.', 1)) + bigint({exponent})"
-    return F.expr(rf"""
-        coalesce(
-            case when {text} rlike r'^(?=\d*[.eE]){NUMBER_PATTERN}\z'
-                  and {significant_digits} <= {digits_before_point}
-            then string(try_cast({text} as decimal(38, 0))) end,
-            {text})""")
+    has_point_or_exponent = text.rlike(rf"^(?=\d*[.eE]){NUMBER_PATTERN}\z")
+    mantissa = F.substring_index(F.upper(text), "E", 1)
+    exponent = F.coalesce(F.regexp_substr(text, F.lit("(?<=[eE]).+")).try_cast("int"), F.lit(0))
+    significant_digits = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
+    digits_before_point = F.length(F.substring_index(mantissa, ".", 1)) + exponent.cast("bigint")
+    is_whole = significant_digits <= digits_before_point
+    return F.coalesce(F.when(has_point_or_exponent & is_whole, text.try_cast("decimal(38, 0)").cast("string")), text)

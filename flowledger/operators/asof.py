@@ -2,8 +2,9 @@
 
 Only the latest point that starts at or before an instant may match it, and only while the
 instant precedes that point's end. Ending each point where the next one starts turns that
-rule into disjoint intervals. Listing each interval under the cells of a time grid that it
-touches turns the search into an equi-join with a few candidates per row.
+rule into disjoint intervals. Each series then gets a time grid with about one cell per point.
+Listing every interval under the cells that it touches turns the search into an equi-join,
+with about two candidates per row in dense and in sparse series alike.
 
 Points carry `valid_from_ms` (inclusive) and `valid_till_ms` (exclusive).
 """
@@ -13,37 +14,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowledger.functions.instants import DAY_MS
+from flowledger.operators.joins import broadcast_if_small, footprint, lookup
+from flowledger.sources.scratch import measured_checkpoint
 
 START_DAY = f"valid_from_ms div {DAY_MS}"
+# Up to this many points, one task may sort a whole series.
+WHOLE_SERIES_POINT_LIMIT = 1_000_000
+# A grid lies between 1970 and 2100 and its cells last a day at most, so that one stray start cannot spoil it.
 YEAR_2100_MS = 4_102_444_800_000
 
-
-@dataclass(frozen=True)
-class TimeGrid:
-    """Equal cells of time. Earlier and later instants share the first and the last cell,
-    so an open-ended interval is listed a bounded number of times."""
-
-    first_ms: int
-    last_ms: int
-    cell_ms: int
-
-    @classmethod
-    def spanning(cls, from_ms: int | None, till_ms: int | None, cells: int) -> TimeGrid:
-        """About `cells` cells over a span, more if a cell would be longer than a day."""
-        first = min(max(from_ms or 0, 0), YEAR_2100_MS)
-        last = max(first, YEAR_2100_MS if till_ms is None else min(till_ms, YEAR_2100_MS))
-        return cls(first, last, min((last - first) // max(cells, 1) + 1, DAY_MS))
-
-    @property
-    def cells(self) -> int:
-        return self.last_ms // self.cell_ms - self.first_ms // self.cell_ms + 1
-
-    def cell_of(self, instant: str) -> str:
-        return f"least(greatest({instant}, {self.first_ms}L), {self.last_ms}L) div {self.cell_ms}"
+_GRID = ("_first_ms", "_last_ms", "_cell_ms")
 
 
 def with_next(
@@ -57,7 +41,7 @@ def with_next(
     point = F.struct(*order, *carry)
     if block is None:
         return points.withColumn("next", F.lead(point).over(Window.partitionBy(series).orderBy(*order)))
-    blocks = points.selectExpr("*", f"{block} as _block")
+    blocks = points.withColumn("_block", F.expr(block))
     heads = blocks.groupBy(series, "_block").agg(F.min(point).alias("_head"))
     next_heads = heads.withColumn("_head", F.lead("_head").over(Window.partitionBy(series).orderBy("_block")))
     within_block = F.lead(point).over(Window.partitionBy(series, "_block").orderBy(*order))
@@ -65,29 +49,58 @@ def with_next(
     return joined.withColumn("next", F.coalesce(within_block, "_head")).drop("_block", "_head")
 
 
-def index_points(
-    points: DataFrame, series: str, tie_break: Sequence[str], grid: TimeGrid, block: str | None = START_DAY
-) -> DataFrame:
-    """List each point under every `cell` in which it is in force, which it is before `until_ms`.
-
-    Of points with equal starts, the last by `tie_break` is in force. A point that is never
-    in force is listed once, without a cell. A series of n points gives at most n + `grid.cells` rows.
-    """
-    followed = with_next(points, series, ["valid_from_ms", *tie_break], block=block)
-    cells = f"sequence({grid.cell_of('valid_from_ms')}, {grid.cell_of('until_ms - 1')})"
-    return (
-        followed.selectExpr("*", "least(valid_till_ms, next.valid_from_ms) as until_ms")
-        .selectExpr("*", f"explode_outer(if(valid_from_ms < until_ms, {cells}, null)) as cell")
-        .drop("next")
+def _time_grids(points: DataFrame) -> DataFrame:
+    """For each series, equal cells from its first start to its last."""
+    start = F.least(F.greatest("valid_from_ms", F.lit(0)), F.lit(YEAR_2100_MS))
+    spans = points.groupBy("_series").agg(
+        F.min(start).alias("_first_ms"), F.max(start).alias("_last_ms"), F.expr("count(*) as _points")
     )
+    return spans.selectExpr("*", f"least((_last_ms - _first_ms) div _points + 1, {DAY_MS}) as _cell_ms")
 
 
-def asof_join(
-    rows: DataFrame, index: DataFrame, row_series: str, index_series: str, instant: str, grid: TimeGrid
-) -> DataFrame:
-    """Every row once, with the columns of the indexed point in force at its instant, or nulls."""
-    in_force = F.expr(
-        f"{row_series} = {index_series} and {grid.cell_of(instant)} = cell"
-        f" and valid_from_ms <= {instant} and {instant} < until_ms"
-    )
-    return rows.join(index, in_force, "left").drop(index_series, "cell", "until_ms")
+def _cell_of(instant: str) -> Column:
+    """Instants beyond a grid share its outer cells, so an open-ended interval is listed a bounded number of times."""
+    return F.expr(f"least(greatest({instant}, _first_ms), _last_ms) div _cell_ms")
+
+
+@dataclass(frozen=True)
+class Timelines:
+    """Series of points, indexed once for any number of point-in-time joins."""
+
+    grids: DataFrame
+    grids_size: int
+    intervals: DataFrame
+    intervals_size: int
+
+    @classmethod
+    def index(cls, points: DataFrame, series: str, values: Sequence[str], tie_break: Sequence[str]) -> Timelines:
+        """Index points, keeping the `values` columns. Of equal starts, the last by `tie_break` is in force."""
+        points = points.withColumnRenamed(series, "_series")
+        grids, extent = measured_checkpoint(_time_grids(points), size=footprint("_series"), longest="max(_points)")
+        grids = grids.select("_series", *_GRID)
+
+        block = START_DAY if (extent["longest"] or 0) > WHOLE_SERIES_POINT_LIMIT else None
+        followed = with_next(points, "_series", ["valid_from_ms", *tie_break], block=block)
+        in_force = followed.selectExpr("*", "least(valid_till_ms, next.valid_from_ms) as _until_ms")
+        cells = F.sequence(_cell_of("valid_from_ms"), _cell_of("_until_ms - 1"))
+        intervals = lookup(in_force.where("valid_from_ms < _until_ms"), grids, ["_series"], extent["size"]).select(
+            F.col("_series").alias("_owner"), F.explode(cells).alias("_cell"), "valid_from_ms", "_until_ms", *values
+        )
+        intervals, listed = measured_checkpoint(intervals, size=footprint("_owner"))
+        return cls(grids, extent["size"], intervals, listed["size"])
+
+    def join(self, rows: DataFrame, series: str, instant: str) -> DataFrame:
+        """Every row once, with the `valid_from_ms` and the values of the point in force at its instant, or nulls.
+
+        `has_series` tells whether the row's series has any point at all. While the index is
+        small, rows are matched where they lie. Beyond that the join shuffles by series and
+        time cell, which spreads even the commonest series.
+        """
+        located = lookup(rows.withColumn("_series", F.col(series)), self.grids, ["_series"], self.grids_size)
+        same_cell = F.expr("_series = _owner") & (_cell_of(instant) == F.col("_cell"))
+        in_force = F.expr(f"valid_from_ms <= {instant} and {instant} < _until_ms")
+        return (
+            located.join(broadcast_if_small(self.intervals, self.intervals_size), same_cell & in_force, "left")
+            .withColumn("has_series", F.isnotnull("_cell_ms"))
+            .drop("_series", *_GRID, "_owner", "_cell", "_until_ms")
+        )

@@ -1,56 +1,70 @@
-"""Entity attributes, whose values may be scalars, objects or arrays, even under one name."""
+"""Entity attributes, whose values may be scalars, objects or arrays, even under one name.
+
+An object fills the column attr_NAME_KEY for each of its keys, one level deep; any other
+value fills attr_NAME. Where several attributes fill one column, the last in the list wins.
+An entity's attributes all come from one record, so they are resolved in place, with no shuffle.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.errors import ContractError
 from flowledger.functions.json_values import json_kind, json_text
 
-# Beyond this, the names are data rather than a schema, and `attribute_cells` is the table to use.
+ATTRIBUTES_TYPE = "array<struct<name: string, value: variant, valueType: string>>"
+# Beyond this, the names are data rather than a schema, and `list_cells` gives the table to use.
 MAX_ATTRIBUTE_COLUMNS = 5000
 
 
-def named_attributes(entities: DataFrame, *keep: str) -> DataFrame:
-    """One row per named element of `attributes_json`: position, name, value and valueType."""
-    elements = (
-        "try_variant_get(parse_json(attributes_json), '$',"
-        " 'array<struct<name: string, value: variant, valueType: string>>')"
-    )
-    listed = entities.selectExpr(*keep, f"posexplode({elements}) as (position, attribute)")
-    return listed.selectExpr(*keep, "position", "attribute.*").where("name is not null")
-
-
-def attribute_cells(entities: DataFrame, key: str) -> DataFrame:
-    """One row per entity and `column_name`, with the `value_kind` and `value_text` that fill it.
-
-    An object fills attr_NAME_KEY for each of its keys, one level deep; any other value fills
-    attr_NAME. Where several attributes fill one column, the last in the list wins.
-    """
-    cells = """
-        coalesce(
-            transform(map_entries(try_cast(value as map<string, variant>)),
-                      part -> named_struct('column_name', concat('attr_', name, '_', part.key), 'cell', part.value)),
-            array(named_struct('column_name', concat('attr_', name), 'cell', value)))"""
-    filled = named_attributes(entities, key).selectExpr(key, "position", f"inline({cells})")
-    content = F.struct("position", json_kind("cell").alias("value_kind"), json_text("cell").alias("value_text"))
-    return (
-        filled.select(key, "column_name", content.alias("content"))
-        .groupBy(key, "column_name")
-        .agg(F.expr("max(content) as content"))
-        .select(key, "column_name", "content.value_kind", "content.value_text")
-    )
-
-
-def attribute_columns(cells: DataFrame) -> list[str]:
-    """The column names that the cells fill."""
-    found = cells.select("column_name").distinct().take(MAX_ATTRIBUTE_COLUMNS + 1)
+def named_attributes() -> Column:
+    """The elements of `attributes_json` that have a name: name, value and valueType."""
+    listed = F.parse_json("attributes_json").try_cast(ATTRIBUTES_TYPE)
+    return F.filter(listed, lambda attribute: attribute["name"].isNotNull())
+
+
+def _cells_filled_by(attribute: Column, position: Column) -> Column:
+    def cell(value: Column, *name: Column) -> Column:
+        return F.struct(
+            F.concat_ws("_", F.lit("attr"), *name).alias("column_name"),
+            position.alias("position"),
+            json_kind(value).alias("value_kind"),
+            json_text(value).alias("value_text"),
+        )
+
+    name, value = attribute["name"], attribute["value"]
+    members = F.map_entries(value.try_cast("map<string, variant>"))
+    if_object = F.transform(members, lambda member: cell(member["value"], name, member["key"]))
+    return F.coalesce(if_object, F.array(cell(value, name)))
+
+
+def with_cells(entities: DataFrame) -> DataFrame:
+    """Replace `attributes_json` by `cells`: all that the attributes fill, ordered by column and list position."""
+    cells = F.flatten(F.transform(named_attributes(), _cells_filled_by))
+    return entities.withColumn("cells", F.sort_array(cells)).drop("attributes_json")
+
+
+def _winning_cells() -> Column:
+    def is_last_of_its_column(cell: Column, index: Column) -> Column:
+        return ~cell["column_name"].eqNullSafe(F.get("cells", index + 1)["column_name"])
+
+    return F.filter("cells", is_last_of_its_column)
+
+
+def list_cells(entities: DataFrame, key: str) -> DataFrame:
+    """For entities `with_cells`, one row per filled `column_name`, with its `value_kind` and `value_text`."""
+    return entities.select(key, F.inline(_winning_cells())).drop("position")
+
+
+def filled_columns(entities: DataFrame) -> list[str]:
+    """The column names that entities `with_cells` fill."""
+    found = entities.select(F.explode("cells.column_name").alias("name")).distinct().take(MAX_ATTRIBUTE_COLUMNS + 1)
     if len(found) > MAX_ATTRIBUTE_COLUMNS:
         raise ContractError(f"attributes have over {MAX_ATTRIBUTE_COLUMNS} names, too many for a wide table")
-    return sorted(row.column_name for row in found)
+    return sorted(row.name for row in found)
 
 
 def _headings(names: Iterable[str]) -> dict[str, str]:
@@ -66,11 +80,8 @@ def _headings(names: Iterable[str]) -> dict[str, str]:
     return headings
 
 
-def widen(entities: DataFrame, cells: DataFrame, key: str, names: Iterable[str]) -> DataFrame:
-    """Every entity once, with a text column for each of `names` in place of `attributes_json`."""
-    # One entity's cells all come from one record, so the list is no larger than that record.
-    per_entity = cells.groupBy(key).agg(
-        F.expr("map_from_entries(collect_list(struct(column_name, value_text))) as _cells")
-    )
-    columns = (F.try_element_at("_cells", F.lit(name)).alias(heading) for name, heading in _headings(names).items())
-    return entities.join(per_entity, key, "left").select("*", *columns).drop("attributes_json", "_cells")
+def widen(entities: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Give entities `with_cells` a text column for each of `names` instead; null where it is not filled."""
+    entries = F.transform(_winning_cells(), lambda cell: F.struct(cell["column_name"], cell["value_text"]))
+    columns = (F.try_element_at("cells", F.lit(name)).alias(heading) for name, heading in _headings(names).items())
+    return entities.withColumn("cells", F.map_from_entries(entries)).select("*", *columns).drop("cells")

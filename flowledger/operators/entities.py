@@ -6,11 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from flowledger.operators.joins import lookup, stack
+from flowledger.operators.joins import footprint, lookup, stack
 from flowledger.operators.keys import latest_per_key
 from flowledger.sources.documents import EntityExport
+from flowledger.sources.scratch import Figures
 
 RECORD_ORDER = ["doc_id", "record_no"]
+ENTITY_KINDS = ("group", "company", "counterparty")
+# Taken while the dimension is stored: the size of each kind's keys.
+ENTITY_SIZES = {
+    f"{kind}_size": footprint("entity_id", "coalesce(group_id, entity_id)", where=f"entity_kind = '{kind}'")
+    for kind in ENTITY_KINDS
+}
 
 
 def _latest_records(records: DataFrame, export: EntityExport) -> DataFrame:
@@ -22,68 +29,66 @@ def current_records(records: DataFrame, export: EntityExport) -> DataFrame:
     return _latest_records(records, export).drop(*RECORD_ORDER)
 
 
-def superseded_records(records: DataFrame, export: EntityExport) -> DataFrame:
-    """The records whose id was exported again later."""
-    current = _latest_records(records, export).select(*RECORD_ORDER)
-    return records.where(f"{export.key} is not null").join(current, RECORD_ORDER, "left_anti")
+def unused_records(records: DataFrame, export: EntityExport) -> DataFrame:
+    """The records that are not current, with the `reason` 'missing_id' or 'superseded'."""
+    unused = records.join(_latest_records(records, export).select(*RECORD_ORDER), RECORD_ORDER, "left_anti")
+    return unused.selectExpr("*", f"if({export.key} is null, 'missing_id', 'superseded') as reason")
 
 
-def with_group_clash(counterparties: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add `is_group_id`. Such a counterparty is unusable: its node would merge with the group's."""
-    taken = groups.selectExpr("group_id as cp_id", "true as _taken")
-    return lookup(counterparties, taken, ["cp_id"]).selectExpr("* except (_taken)", "_taken <=> true as is_group_id")
+def split_off_group_ids(counterparties: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counterparties with an id of their own, and those with a group's, whose node would merge with it."""
+    taken = groups.selectExpr("group_id as cp_id")
+    return counterparties.join(taken, "cp_id", "left_anti"), counterparties.join(taken, "cp_id", "left_semi")
 
 
-def _entity_rows(rows: DataFrame, kind: str, key: str, name: str, group: str, shape: str, source: str) -> DataFrame:
-    return rows.selectExpr(
-        f"{key} as entity_id",
-        f"'{kind}' as entity_kind",
-        f"{name} as name",
-        f"{group} as group_id",
-        f"{shape} <=> 'diamond' as is_standalone",
-        f"string({shape}) as node_shape",
-        f"{source} as source",
+def resolve_entities(groups: DataFrame, companies: DataFrame, counterparties: DataFrame) -> DataFrame:
+    """One row per group, company and counterparty, each given with one row per id.
+
+    A counterparty belongs to its own group, else to its company's, and is otherwise standalone.
+    `source` names the files that an entity's keys point into, whether or not they resolve.
+    """
+    group_rows = groups.selectExpr(
+        "group_id as entity_id",
+        "'group' as entity_kind",
+        "display_name as name",
+        "group_id",
+        "array('groups.json') as source",
+    )
+    company_rows = companies.selectExpr(
+        "dc_id as entity_id",
+        "'company' as entity_kind",
+        "legal_name as name",
+        "parent_group_id as group_id",
+        "array('companies.json') as source",
+    )
+    counterparty_rows = lookup(counterparties, companies.select("dc_id", "parent_group_id"), ["dc_id"]).selectExpr(
+        "cp_id as entity_id",
+        "'counterparty' as entity_kind",
+        "cp_name as name",
+        "coalesce(group_id, parent_group_id) as group_id",
+        """case when group_id is not null then array('counterparty', 'groups.json')
+                when dc_id is not null then array('counterparty', 'companies.json')
+                else array('counterparty') end as source""",
+    )
+    is_standalone = "entity_kind = 'counterparty' and group_id is null"
+    return stack([group_rows, company_rows, counterparty_rows]).selectExpr(
+        "* except (source)",
+        f"{is_standalone} as is_standalone",
+        f"case when entity_kind = 'group' then 'circle' when {is_standalone} then 'diamond' end as node_shape",
+        "source",
     )
 
 
 @dataclass(frozen=True)
 class Entities:
-    """The entity dimension, one frame per kind, each with one row per `entity_id`."""
-
-    groups: DataFrame
-    companies: DataFrame
-    counterparties: DataFrame
-
-    @classmethod
-    def resolve(cls, groups: DataFrame, companies: DataFrame, counterparties: DataFrame) -> Entities:
-        """Tie each counterparty to its own group, else to its company's, else leave it standalone.
-
-        `source` names the files that its keys point into, whether or not they resolve.
-        """
-        usable = with_group_clash(counterparties, groups).where("not is_group_id")
-        linked = lookup(usable, companies.select("dc_id", "parent_group_id"), ["dc_id"])
-        resolved = "coalesce(group_id, parent_group_id)"
-        return cls(
-            _entity_rows(groups, "group", "group_id", "display_name", "group_id", "'circle'", "array('groups.json')"),
-            _entity_rows(
-                companies, "company", "dc_id", "legal_name", "parent_group_id", "null", "array('companies.json')"
-            ),
-            _entity_rows(
-                linked,
-                "counterparty",
-                "cp_id",
-                "cp_name",
-                resolved,
-                shape=f"if({resolved} is null, 'diamond', null)",
-                source="""case when group_id is not null then array('counterparty', 'groups.json')
-                               when dc_id is not null then array('counterparty', 'companies.json')
-                               else array('counterparty') end""",
-            ),
-        )
-
-    @classmethod
-    def from_table(cls, entity: DataFrame) -> Entities:
-        return cls(*(entity.where(f"entity_kind = '{kind}'") for kind in ("group", "company", "counterparty")))
-
-    def as_table(self) -> DataFrame:
-        return stack([self.groups, self.companies, self.counterparties])
+    """The stored entity dimension, with the `ENTITY_SIZES` that were taken of it."""
+
+    table: DataFrame
+    figures: Figures
+
+    def of_kind(self, kind: str) -> DataFrame:
+        """The groups, the companies or the counterparties: one row per `entity_id`."""
+        return self.table.where(f"entity_kind = '{kind}'")
+
+    def size(self, kind: str) -> int | None:
+        return self.figures.get(f"{kind}_size")

@@ -9,17 +9,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flowledger.functions.instants import day_and_time_ms, timestamp_ms
 from flowledger.operators.rates import RateBook
 from flowledger.sources.tables import FEE_SCHEMA, PAYMENT_FEED_SCHEMA, TRANSACTION_SCHEMA
 
 # Rate ids need not be unique, so the start of the point is kept as well.
-PRICE_COLUMNS = ("fx_rate_id", "fx_rate", "fx_valid_from_ms", "gbp_amount")
+RATE_COLUMNS = ("fx_rate_id", "fx_rate", "fx_valid_from_ms")
+PRICE_COLUMNS = (*RATE_COLUMNS, "gbp_amount")
 
 
 @dataclass(frozen=True)
 class FactLayout:
+    """A fact table's columns, and which of them hold the id, date, currency, amount and time of day."""
+
     columns: tuple[str, ...]
     key: str
     date: str
@@ -58,10 +62,22 @@ class Stream:
     layout: FactLayout
     kind_column: str | None = None
 
+    @property
+    def raw_table(self) -> str:
+        return f"raw.{self.name}"
+
+    @property
+    def out_of_period_table(self) -> str:
+        return f"raw.{self.name}_out_of_period"
+
     @property
     def live_table(self) -> str:
         return f"live.{self.name}"
 
+    @property
+    def match_table(self) -> str:
+        return f"core.{self.name}_fx"
+
     @property
     def promoted_table(self) -> str:
         return f"shape.{self.name}"
@@ -70,11 +86,16 @@ class Stream:
     def quarantine_table(self) -> str:
         return f"shape.{self.name}_quarantine"
 
+    @property
+    def dropped_table(self) -> str:
+        return f"shape.{self.name}_dropped"
+
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add `stream`: 'deposit', 'withdrawal' or 'fee'."""
         return rows.selectExpr(f"{self.kind_column or repr(self.name)} as stream", "*")
 
     def conform(self, rows: DataFrame) -> DataFrame:
+        """Tag and rename the rows, so that they can be stacked with those of other streams."""
         return self.layout.conform(self.tag(rows))
 
 
@@ -88,21 +109,22 @@ STREAMS = (DEPOSITS, WITHDRAWALS, FEES)
 
 def match_rates(rows: DataFrame, layout: FactLayout, book: RateBook) -> DataFrame:
     """Every row with its instant, and either the rate in force or the reason there is none."""
-    return book.with_rate_or_reason(rows.withColumn("fx_instant_ms", layout.instant()), layout.currency)
+    return book.match(rows.withColumn("fx_instant_ms", layout.instant()), layout.currency)
 
 
 def appraise(rows: DataFrame, layout: FactLayout, book: RateBook) -> DataFrame:
-    """Every row with either the price columns or a `quarantine_reason`, never both."""
-    rate_columns = PRICE_COLUMNS[:-1]
-    return match_rates(rows, layout, book).selectExpr(
-        f"* except ({', '.join(rate_columns)}, fx_quarantine_reason)",
-        *(f"if({layout.amount} is null, null, {column}) as {column}" for column in rate_columns),
-        f"{layout.amount} * fx_rate as gbp_amount",
-        f"coalesce(fx_quarantine_reason, if({layout.amount} is null, 'amount_missing', null)) as quarantine_reason",
-    )
+    """Every row with either the price columns or a `quarantine_reason`, never both.
+
+    A missing rate is reported before a missing amount. Zero and negative amounts are priced.
+    """
+    amount = F.col(layout.amount)
+    outcome = {column: F.when(amount.isNotNull(), F.col(column)) for column in RATE_COLUMNS} | {
+        "gbp_amount": amount * F.col("fx_rate"),
+        "quarantine_reason": F.coalesce("fx_quarantine_reason", F.when(amount.isNull(), "amount_missing")),
+    }
+    return match_rates(rows, layout, book).withColumns(outcome).drop("fx_quarantine_reason")
 
 
 def promote(rows: DataFrame, layout: FactLayout, book: RateBook) -> DataFrame:
-    """The rows that `appraise` prices, without working out why the others fail."""
-    rated = book.with_rate(rows.withColumn("fx_instant_ms", layout.instant()), layout.currency)
-    return rated.selectExpr("*", f"{layout.amount} * fx_rate as gbp_amount").where("gbp_amount is not null")
+    """Only the rows that `appraise` prices."""
+    return appraise(rows, layout, book).where("gbp_amount is not null").drop("quarantine_reason")

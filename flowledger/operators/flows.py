@@ -1,30 +1,33 @@
 """From priced facts to directed monthly money flows.
 
 Facts come conformed and tagged with their `stream`. Deposits and withdrawals may share an
-id, so a transaction is always named by its stream and its id together.
+id, so a transaction is always named by its stream and its id together. A deposit is an
+inflow to the company's group and a withdrawal an outflow. A fee counts in the flow and the
+month of its transaction, whatever its own date.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.operators.entities import Entities
-from flowledger.operators.joins import broadcast_if_small, lookup, stack
+from flowledger.operators.joins import footprint, lookup, stack
 from flowledger.sources.scratch import measured_checkpoint
 
 TRANSACTION_KEY = ("txn_id", "txn_stream")
 FLOW_GRAIN = ("focal_group_id", "focal_company_id", "counterpart_id", "counterpart_is_group", "direction", "month")
 MEASURES = ("gbp_volume", "txn_count", "gbp_fee_revenue")
 
-_LINKED_STREAM = "decode(fee_type, 'Deposit', 'deposit', 'Withdrawal', 'withdrawal')"
+_LINKED_STREAM = "case fee_type when 'Deposit' then 'deposit' when 'Withdrawal' then 'withdrawal' end"
 
 
-def sum_measures(rows: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+def sum_measures(rows: DataFrame, by: Sequence[str | Column], *more: Column) -> DataFrame:
     """Volume, count and fee revenue per group, and any further aggregates."""
-    return rows.groupBy(*by).agg(*(F.expr(f"sum({measure}) as {measure}") for measure in MEASURES), *more)
+    return rows.groupBy(*by).agg(*(F.sum(measure).alias(measure) for measure in MEASURES), *more)
 
 
 def with_transaction_key(facts: DataFrame) -> DataFrame:
@@ -36,38 +39,48 @@ def with_transaction_key(facts: DataFrame) -> DataFrame:
     )
 
 
-def with_id_hash(facts: DataFrame, key: str = "fact_id") -> DataFrame:
-    """Ids share long prefixes, so sorting is much cheaper with their hash in front."""
-    return facts if "id_hash" in facts.columns else facts.selectExpr("*", f"xxhash64({key}) as id_hash")
+def with_fee_revenue(
+    transactions: DataFrame, fees: DataFrame, how: str = "left", within: Sequence[str] = ()
+) -> DataFrame:
+    """Add `gbp_fee_revenue`. Fees are summed first, so a bulk payment joins as one row.
 
-
-def with_fee_revenue(transactions: DataFrame, fees: DataFrame) -> DataFrame:
-    """Add `gbp_fee_revenue`. Fees are summed first, so a bulk payment joins as one row."""
-    key = ["id_hash", "fact_id", "stream"]
-    charges = with_id_hash(fees.selectExpr("link_id as fact_id", f"{_LINKED_STREAM} as stream", "gbp_amount"))
-    totals = charges.groupBy(*key).agg(F.expr("sum(gbp_amount) as _fees"))
-    joined = with_id_hash(transactions).join(totals.hint("merge"), key, "left")
-    return joined.selectExpr("* except (id_hash, _fees)", "coalesce(_fees, 0.0D) as gbp_fee_revenue")
+    A 'full' join also gives a row, without an amount, for each link that names no transaction.
+    """
+    # Ids share long prefixes, so sorting is much cheaper with their hash in front.
+    key, id_hash = ["_id_hash", "fact_id", "stream", *within], F.xxhash64("fact_id")
+    charges = fees.selectExpr("link_id as fact_id", f"{_LINKED_STREAM} as stream", *within, "gbp_amount")
+    totals = charges.withColumn("_id_hash", id_hash).groupBy(*key).agg(F.expr("sum(gbp_amount) as _fees"))
+    joined = transactions.withColumn("_id_hash", id_hash).join(totals.hint("merge"), key, how)
+    return joined.selectExpr("* except (_id_hash, _fees)", "coalesce(_fees, 0.0D) as gbp_fee_revenue")
 
 
-def place(rows: DataFrame, entities: Entities) -> DataFrame:
-    """Resolve `dc_id` and `counterparty_id` to the two ends of a flow.
+def place(transactions: DataFrame, entities: Entities) -> DataFrame:
+    """Give each transaction the grain of its flow, and its `gbp_volume` and `txn_count`.
 
-    `reason` names the first broken link, and is null for a row that has its place.
+    `reason` names the first broken link, and is null for a transaction that has its place.
     """
-    groups = entities.groups.selectExpr("group_id", "true as group_known")
-    companies = lookup(entities.companies, groups, ["group_id"]).selectExpr(
-        "entity_id as dc_id", "group_id as focal_group_id", "group_known <=> true as _focal_placed"
+
+    def with_known_group(kind: str) -> DataFrame:
+        groups = entities.of_kind("group").selectExpr("group_id", "true as group_known")
+        return lookup(entities.of_kind(kind), groups, ["group_id"], entities.size("group"))
+
+    companies = with_known_group("company").selectExpr(
+        "entity_id as dc_id", "group_id as focal_group_id", "group_known is not null as _focal_placed"
     )
-    counterparties = lookup(entities.counterparties, groups, ["group_id"]).selectExpr(
+    counterparties = with_known_group("counterparty").selectExpr(
         "entity_id as counterparty_id",
         "coalesce(group_id, entity_id) as counterpart_id",
         "not is_standalone as counterpart_is_group",
-        "is_standalone or group_known <=> true as _counterpart_placed",
+        "is_standalone or group_known is not null as _counterpart_placed",
     )
-    return lookup(lookup(rows, companies, ["dc_id"]), counterparties, ["counterparty_id"]).selectExpr(
+    with_company = lookup(transactions, companies, ["dc_id"], entities.size("company"))
+    return lookup(with_company, counterparties, ["counterparty_id"], entities.size("counterparty")).selectExpr(
         "* except (_focal_placed, _counterpart_placed)",
         "dc_id as focal_company_id",
+        "if(stream = 'deposit', 'inflow', 'outflow') as direction",
+        "trunc(fact_date, 'month') as month",
+        "gbp_amount as gbp_volume",
+        "1L as txn_count",
         """case when _focal_placed is null then 'unknown_company'
                 when not _focal_placed then 'unknown_focal_group'
                 when _counterpart_placed is null then 'unknown_counterparty'
@@ -75,14 +88,6 @@ def place(rows: DataFrame, entities: Entities) -> DataFrame:
     )
 
 
-def sum_to_flows(movements: DataFrame, entities: Entities) -> DataFrame:
-    """Sum transaction-level measures to the flow grain, leaving out rows that have no place."""
-    directed = movements.selectExpr(
-        "*", "if(stream = 'deposit', 'inflow', 'outflow') as direction", "trunc(fact_date, 'month') as month"
-    )
-    return sum_measures(place(directed, entities).where("reason is null"), FLOW_GRAIN)
-
-
 def with_provenance(flows: DataFrame) -> DataFrame:
     """Add `source`, the sorted list of the sources that a flow draws on."""
     return flows.selectExpr(
@@ -97,33 +102,47 @@ def with_provenance(flows: DataFrame) -> DataFrame:
 
 
 def money_flows(transactions: DataFrame, fees: DataFrame, entities: Entities) -> DataFrame:
-    """One row per company, counterpart, direction and month. A fee counts in its transaction's month."""
-    movements = with_fee_revenue(transactions, fees).selectExpr("*", "gbp_amount as gbp_volume", "1L as txn_count")
-    return with_provenance(sum_to_flows(movements, entities))
+    """One row per company, counterpart, direction and month. Facts without a place are left out."""
+    placed = place(with_fee_revenue(transactions, fees), entities).where("reason is null")
+    return with_provenance(sum_measures(placed, FLOW_GRAIN))
 
 
-def unmatched_facts(transactions: DataFrame, fees: DataFrame, entities: Entities) -> DataFrame:
-    """The facts that reach no flow, each with its own `month` and the first `reason` that applies.
+@dataclass(frozen=True)
+class Attribution:
+    """Where every promoted fact went: into one of the `flows`, or to the `unmatched` with a `reason`."""
 
-    Links are judged once each, however many fees hang on them, and only the broken ones are
-    joined back to the fees.
+    flows: DataFrame
+    unmatched: DataFrame
+
+
+def attribute_facts(
+    transactions: DataFrame, fees: DataFrame, entities: Entities, within: Sequence[str] = ()
+) -> Attribution:
+    """The `money_flows`, without provenance, and from the same pass the facts that reach none.
+
+    Each link is judged once, however many fees hang on it, and only the broken links are
+    joined back to the fees. Facts that differ in the `within` columns are kept apart, which
+    lets one pass serve several versions of the same facts.
     """
-    key = list(TRANSACTION_KEY)
-    facts = ["stream", "fact_id", "gbp_amount", "trunc(fact_date, 'month') as month"]
-    charges = fees.selectExpr(*facts, "link_id as txn_id", f"{_LINKED_STREAM} as txn_stream")
-    own_key = ["fact_id as txn_id", "stream as txn_stream"]
-    unplaced = place(transactions, entities).where("reason is not null").selectExpr(*facts, "reason", *own_key)
-    # An anti join could be pushed below the `distinct`, where it would meet every fee of a bulk payment.
-    linked = charges.select(*key).distinct().join(transactions.selectExpr(*own_key, "true as found"), key, "left")
-    broken, figures = measured_checkpoint(stack([unplaced, linked.where("found is null").select(*key)]))
-
-    links = broken.selectExpr(
-        "txn_id as _id",
-        "txn_stream as _stream",
-        "if(reason is null, 'no_transaction', 'transaction_unmatched') as reason",
+    placed = place(with_fee_revenue(transactions, fees, "full", within), entities)
+    # Null where a transaction has its place, so that those sum to flows while each broken link keeps its row.
+    link = F.when(F.isnotnull("reason"), F.struct("stream", "fact_id")).alias("link")
+    totals, broken = measured_checkpoint(
+        sum_measures(placed, [*FLOW_GRAIN, *within, "reason", link]),
+        size=footprint("link.fact_id", "reason", where="reason is not null"),
+    )
+
+    unplaced = totals.where("reason is not null and gbp_volume is not null").selectExpr(
+        "link.*", "gbp_volume as gbp_amount", "reason", "month", *within
+    )
+    broken_links = totals.where("reason is not null").selectExpr(
+        "link", *within, "if(gbp_volume is null, 'no_transaction', 'transaction_unmatched') as reason"
+    )
+    charges = fees.selectExpr(
+        "*", f"struct({_LINKED_STREAM} as stream, link_id as fact_id) as link", "trunc(fact_date, 'month') as month"
     )
-    same_link = F.expr("txn_id <=> _id and txn_stream <=> _stream")
-    stranded_fees = charges.join(broadcast_if_small(links, figures["rows"]), same_link)
-    return stack([broken.where("reason is not null"), stranded_fees]).select(
-        "stream", "fact_id", "gbp_amount", "reason", "month"
+    stranded_fees = lookup(charges, broken_links, ["link", *within], broken["size"], "inner")
+    return Attribution(
+        flows=totals.where("reason is null").select(*FLOW_GRAIN, *MEASURES, *within),
+        unmatched=stack([unplaced, stranded_fees.select(*unplaced.columns)]),
     )

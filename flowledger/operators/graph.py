@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.operators.joins import broadcast_if_small, lookup, stack
+from flowledger.operators.joins import footprint, lookup, stack
 from flowledger.sources.scratch import checkpoint, measured_checkpoint
 
 LEVELS_PER_CHECKPOINT = 8
@@ -63,23 +63,22 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def shortest_hops(start: DataFrame, links: DataFrame) -> DataFrame:
     """Every node reachable from the `start` nodes, with the fewest `hops` and the least
     `via_node_id` one hop nearer. While the frontier is small, the links are never shuffled."""
-    frontier, figures = measured_checkpoint(start.selectExpr("node_id", "string(null) as via_node_id"))
-    levels, reached = [frontier.selectExpr("*", "0 as hops")], figures["rows"]
+    size = footprint("node_id")
+    frontier, figures = measured_checkpoint(start.selectExpr("node_id", "string(null) as via_node_id"), size=size)
+    levels, visited_size = [frontier.selectExpr("*", "0 as hops")], figures["size"]
     for hops in count(1):
         if not figures["rows"]:
             break
         if len(levels) > LEVELS_PER_CHECKPOINT:
             levels = [checkpoint(stack(levels).hint("rebalance"))]
-        sources = broadcast_if_small(frontier.selectExpr("node_id as source_node_id"), figures["rows"])
-        visited = broadcast_if_small(stack(levels).selectExpr("node_id as target_node_id"), reached)
-        frontier, figures = measured_checkpoint(
-            links.join(sources, "source_node_id", "left_semi")
-            .join(visited, "target_node_id", "left_anti")
-            .groupBy(F.expr("target_node_id as node_id"))
-            .agg(F.expr("min(source_node_id) as via_node_id"))
-        )
+        sources = frontier.selectExpr("node_id as source_node_id")
+        visited = stack(levels).selectExpr("node_id as target_node_id")
+        outgoing = lookup(links, sources, ["source_node_id"], figures["size"], "left_semi")
+        onward = lookup(outgoing, visited, ["target_node_id"], visited_size, "left_anti")
+        reached = onward.groupBy(F.expr("target_node_id as node_id")).agg(F.expr("min(source_node_id) as via_node_id"))
+        frontier, figures = measured_checkpoint(reached, size=size)
         levels.append(frontier.selectExpr("*", f"{hops} as hops"))
-        reached += figures["rows"]
+        visited_size += figures["size"]
     return stack(levels)
 
 
@@ -89,8 +88,9 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     Scores add up to 1. Whatever is not passed along a link, by damping or because a node
     has no link, is therefore one number, which all nodes share evenly.
     """
-    received, figures = measured_checkpoint(nodes.selectExpr("node_id as source_node_id", "0.0D as received"))
-    node_count = figures["rows"]
+    received = nodes.selectExpr("node_id as source_node_id", "0.0D as received")
+    received, figures = measured_checkpoint(received, size=footprint("source_node_id"))
+    node_count, scores_size = figures["rows"], figures["size"]
     outgoing = links.groupBy("source_node_id").agg(F.expr("sum(weight) as outgoing"))
     shares = lookup(links, outgoing, ["source_node_id"]).selectExpr(
         "source_node_id", "target_node_id", f"{damping}D * weight / outgoing as share"
@@ -103,7 +103,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     for _ in range(iterations if node_count else 0):
         scores = received.selectExpr("source_node_id", f"received + {(1 - passed) / node_count!r}D as score")
         received, figures = measured_checkpoint(
-            shares.join(broadcast_if_small(scores, node_count), "source_node_id")
+            lookup(shares, scores, ["source_node_id"], scores_size, "inner")
             .groupBy(F.expr("target_node_id as source_node_id"))
             .agg(F.expr("sum(score * share) as received")),
             passed="sum(received)",

@@ -1,4 +1,8 @@
-"""Joins that hold up when one key owns much of a table."""
+"""Joins that hold up when one key owns much of a table, and that broadcast only what was measured.
+
+A `size` is an upper bound on a join side in bytes. It comes from the `footprint` aggregate,
+taken while the side was written or checkpointed.
+"""
 
 from __future__ import annotations
 
@@ -8,30 +12,58 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# For narrow rows of keys and numbers, this is a hash table of some 200 MB.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 * 2**20
+# What a narrow row takes in a join's hash table, not counting its text.
+ROW_BYTES = 100
+
+
+def footprint(*text_columns: str, where: str = "true") -> str:
+    """An SQL aggregate: the `size` of narrow rows that hold these text columns."""
+    text_bytes = (f"coalesce(octet_length({column}), 0)" for column in text_columns)
+    return f"coalesce(sum(if({where}, {' + '.join([f'{ROW_BYTES}L', *text_bytes])}, 0)), 0)"
 
 
-def fits_broadcast(at_most_rows: int) -> bool:
-    return at_most_rows <= BROADCAST_ROW_LIMIT
+def fits_broadcast(size: int) -> bool:
+    """Whether every executor can be asked to hold this many bytes."""
+    return size <= BROADCAST_BYTE_LIMIT
 
 
-def broadcast_if_small(frame: DataFrame, at_most_rows: int) -> DataFrame:
-    """Broadcast a join side whose measured size allows it; join a larger one by sort-merge."""
-    return frame.hint("broadcast" if fits_broadcast(at_most_rows) else "merge")
+def broadcast_if_small(frame: DataFrame, size: int) -> DataFrame:
+    """Broadcast a join side whose size allows it; join a larger one by sort-merge."""
+    return frame.hint("broadcast" if fits_broadcast(size) else "merge")
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], size: int | None = None, how: str = "left"
+) -> DataFrame:
     """Join rows, whose keys may be hot or null, to a dimension with one row per key.
 
-    Adaptive execution broadcasts the dimension if it measures small, and otherwise splits
-    the hot partitions. It splits only a join that shuffles both sides itself and whose
-    partitioning no later step relies on. Joining on a hash of the keys as well makes both
-    true, even between two aggregations on the same keys.
+    A dimension whose `size` allows it is broadcast; without a size, Spark's own statistics
+    decide. A larger one is shuffled, and adaptive execution splits the hot partitions. It
+    splits only a join that shuffles both sides itself and whose partitioning no later step
+    relies on. Joining on a hash of the keys as well makes both true, even between two
+    aggregations on the same keys.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) as _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(dimension.selectExpr("*", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    if size is not None and fits_broadcast(size):
+        return rows.join(F.broadcast(dimension), list(keys), how)
+    rows, dimension = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, dimension))
+    dimension = dimension if size is None else dimension.hint("merge")
+    return rows.join(dimension, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def having_key(rows: DataFrame, listed: DataFrame, size: int) -> DataFrame:
+    """The rows whose key is listed. `listed` has the key's columns only, and may repeat a key."""
+    return lookup(rows, _ready_to_join(listed, size), listed.columns, size, "left_semi")
+
+
+def lacking_key(rows: DataFrame, listed: DataFrame, size: int) -> DataFrame:
+    """The rows that `having_key` leaves out."""
+    return lookup(rows, _ready_to_join(listed, size), listed.columns, size, "left_anti")
+
+
+def _ready_to_join(listed: DataFrame, size: int) -> DataFrame:
+    """Repeats do no harm in a broadcast, but a shuffle would send them all to one task."""
+    return listed if fits_broadcast(size) else listed.distinct()
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

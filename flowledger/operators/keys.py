@@ -1,112 +1,105 @@
 """Business keys that should be unique and are not.
 
 Rows equal in every column are copies and count once. A key is sound if it is not null and
-all its rows are copies of one row: that is, if its least and its greatest row are equal.
-Those are partial aggregates, so a key that owns a third of a table reaches the shuffle as
-one row per task.
+all its rows are copies of one row.
 
-Most keys occur once. Shuffling 8-byte hashes finds those that may not, and as long as
-they are few enough to broadcast, all other rows pass without being shuffled at all.
+Most keys occur once, so a table is first screened by shuffling 8-byte hashes of its keys.
+Hashes only route rows; copies and clashes are always decided on the values themselves.
+
+* While the doubtful hashes are few enough to broadcast, all other rows pass unshuffled.
+* Doubtful rows, or else all rows, are shuffled once, by key.
+* The rows of a hot key are never brought together. They are counted by partial aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowledger.operators.joins import fits_broadcast, lookup, stack
-from flowledger.sources.scratch import measured_checkpoint, spooled
+from flowledger.operators.joins import broadcast_if_small, fits_broadcast, footprint, lookup, stack
+from flowledger.sources.scratch import measured_checkpoint
 
+HOT_KEY_ROWS = 100_000
 
-def _other_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [column for column in rows.columns if column not in keys]
 
+@dataclass(frozen=True)
+class KeySplit:
+    """The distinct rows of a table, each with its number of `copies`, split by whether their key is sound."""
 
-def _filled(keys: Sequence[str]) -> str:
-    return " and ".join(f"{key} is not null" for key in keys)
+    sound: DataFrame
+    unsound: DataFrame
+    # The rows of either part that came more than once, and how many copies that makes too many.
+    copied: DataFrame
+    surplus_copies: int
+    # The keys on two or more rows, null included, with their `row_count` and `version_count`.
+    repeated: DataFrame
 
 
-def _one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    row = f"struct({', '.join(_other_columns(rows, keys))})"
-    extremes = rows.groupBy(*keys).agg(
-        F.expr(f"min({row}) as _least"), F.expr(f"max({row}) as _greatest"), F.expr("count(*) as copies")
+def split_by_key(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
+    """Count copies once, and tell the rows with a sound key from those with a null or clashing one."""
+    is_hot = f"_rows > {HOT_KEY_ROWS}"
+    doubtful, sizes = measured_checkpoint(_doubtful_hashes(rows, keys), all=footprint(), hot=footprint(where=is_hot))
+
+    suspects, cleared, counted = rows, [], []
+    if fits_broadcast(sizes["all"]):
+        suspects, unique = _divide(rows, keys, doubtful, sizes["all"])
+        cleared.append(unique.selectExpr("*", "1L as copies"))
+    if sizes["hot"]:
+        hot, suspects = _divide(suspects, keys, doubtful.where(is_hot), sizes["hot"])
+        counted.append(_count_apart(hot, keys))
+    counted.append(_count_together(suspects, keys))
+
+    is_sound = _is_filled(keys) & F.expr("copies = _key_rows")
+    versions, figures = measured_checkpoint(stack(counted), surplus="coalesce(sum(copies - 1), 0)")
+    per_key = versions.where("_key_rows > 1").groupBy(*keys)
+    return KeySplit(
+        sound=stack([*cleared, versions.where(is_sound).drop("_key_rows")]),
+        unsound=versions.where(~is_sound).drop("_key_rows"),
+        copied=versions.where("copies > 1").drop("_key_rows"),
+        surplus_copies=figures["surplus"],
+        repeated=per_key.agg(F.expr("sum(copies) as row_count"), F.expr("count(*) as version_count")),
     )
-    return extremes.selectExpr(*keys, "_least.*", "copies", f"{_filled(keys)} and _least = _greatest as _sound")
 
 
-def _screen(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame]:
-    """The rows whose key is certainly filled and unique, and the suspects. With too many, all are suspects."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    doubtful, figures = measured_checkpoint(
-        rows.groupBy(F.expr(f"{key_hash} as _doubtful"))
-        .agg(F.expr(f"sum(if({_filled(keys)}, 1, 2)) as _weight"))
-        .where("_weight > 1")
-    )
-    if not fits_broadcast(figures["rows"]):
-        return None, rows
-    doubtful, is_doubtful = F.broadcast(doubtful), F.expr(f"{key_hash} = _doubtful")
-    return rows.join(doubtful, is_doubtful, "left_anti"), rows.join(doubtful, is_doubtful, "left_semi")
-
+def _is_filled(keys: Sequence[str]) -> Column:
+    return F.expr(" and ".join(f"{key} is not null" for key in keys))
 
-def sound_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The one row of every sound key, by a single aggregation."""
-    return _one_row_per_key(rows, keys).where("_sound").drop("copies", "_sound")
 
+def _doubtful_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `_hash` of every key that may be repeated. A null key counts twice, so that even one is listed."""
+    weight = F.when(_is_filled(keys), 1).otherwise(2)
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(F.sum(weight).alias("_rows")).where("_rows > 1")
 
-def _versions(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.expr("count(*) as copies"))
 
+def _divide(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key has one of the hashes, and the others."""
+    hashes, is_listed = broadcast_if_small(hashes, size), F.xxhash64(*keys) == F.col("_hash")
+    return rows.join(hashes, is_listed, "left_semi"), rows.join(hashes, is_listed, "left_anti")
 
-def _repeats(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = F.expr("sum(copies) as row_count"), F.expr("count(*) as version_count")
-    return versions.groupBy(*keys).agg(*counts).where("row_count > 1")
 
-
-@dataclass(frozen=True)
-class KeySplit:
-    """The distinct rows of a table, each with its number of `copies`, split by their key."""
-
-    sound: DataFrame
-    unsound: DataFrame
-    # The rows of either part that came more than once, and how many copies that makes too many.
-    copied: DataFrame
-    surplus_copies: int
-    # The keys that are on two or more rows.
-    repeated: DataFrame
+def _with_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.expr("count(*) as copies"))
 
 
-@contextmanager
-def split_by_key(rows: DataFrame, keys: Sequence[str]) -> Iterator[KeySplit]:
-    """Split rows for the length of a block."""
-    unique, suspects = _screen(rows, keys)
-    per_key = _one_row_per_key(suspects, keys)
-    unsound_keys = per_key.where("not _sound").selectExpr(f"struct({', '.join(keys)}) as _key")
-    unsound = lookup(suspects.selectExpr("*", f"struct({', '.join(keys)}) as _key"), unsound_keys, ["_key"], "left_semi")
-    judged = stack([per_key.where("_sound"), _versions(unsound.drop("_key")).selectExpr("*", "false as _sound")])
-    with spooled(judged, surplus="coalesce(sum(copies - 1), 0)") as (versions, figures):
-        cleared = versions.where("_sound").drop("_sound")
-        yield KeySplit(
-            sound=cleared if unique is None else stack([unique.selectExpr("*", "1L as copies"), cleared]),
-            unsound=versions.where("not _sound").drop("_sound"),
-            copied=versions.where("copies > 1").drop("_sound"),
-            surplus_copies=figures["surplus"],
-            repeated=_repeats(versions, keys),
-        )
+def _count_together(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct rows with their `copies` and `_key_rows`, in a single shuffle."""
+    versions = _with_copies(rows.repartition(*keys))
+    return versions.withColumn("_key_rows", F.sum("copies").over(Window.partitionBy(*keys)))
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys on two or more rows, null included, with their `row_count` and `version_count`."""
-    _, suspects = _screen(rows, keys)
-    return _repeats(_versions(suspects), keys)
+def _count_apart(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same for hot keys: copies merge before the shuffle, and differing rows spread over all tasks."""
+    # Wrapped in a struct, a null key joins like any other.
+    versions = _with_copies(rows).withColumn("_key", F.struct(*keys))
+    totals = versions.groupBy("_key").agg(F.expr("sum(copies) as _key_rows"))
+    return lookup(versions, totals, ["_key"]).drop("_key")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of each key's rows, the last by `order`, which must tell them apart unless they are copies."""
-    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     # One aggregate per column rather than one over a struct, so that unused columns are pruned.
-    winners = (F.expr(f"max_by({column}, {position}) as {column}") for column in _other_columns(rows, keys))
+    winners = (F.max_by(column, F.struct(*order)).alias(column) for column in rows.columns if column not in keys)
     return rows.groupBy(*keys).agg(*winners)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowledger.operators.entities import Entities
 from flowledger.operators.flows import MEASURES
-from flowledger.operators.joins import lookup, stack
+from flowledger.operators.joins import lookup
 
 # Money runs from the counterpart to the focal group for an inflow, and back for an outflow.
 ENDPOINTS = (
@@ -20,26 +20,28 @@ ENDPOINTS = (
 
 @dataclass(frozen=True)
 class Network:
+    """Nodes and directed edges, with the columns of the curated layer."""
+
     nodes: DataFrame
     edges: DataFrame
 
 
 def possible_nodes(entities: Entities) -> DataFrame:
     """Every entity that would be a node if it had a flow."""
-    return stack([entities.groups, entities.counterparties.where("is_standalone")]).selectExpr(
+    return entities.table.where("node_shape is not null").selectExpr(
         "entity_id as node_id", "name", "entity_kind as node_kind", "node_shape", "is_standalone", "group_id", "source"
     )
 
 
 def nodes_of(flows: DataFrame, entities: Entities) -> DataFrame:
-    """One row per end of a flow."""
+    """One row per distinct end of a flow; without a `node_shape` if no entity has that id."""
     ends = flows.selectExpr("explode(array(focal_group_id, counterpart_id)) as node_id").distinct()
     return ends.join(possible_nodes(entities), "node_id", "left")
 
 
 def edges_of(flows: DataFrame, entities: Entities) -> DataFrame:
     """One directed edge per flow, labelled with its company and year for drilling and slicing."""
-    names = entities.companies.selectExpr("entity_id as focal_company_id", "name as focal_company_name")
+    names = entities.of_kind("company").selectExpr("entity_id as focal_company_id", "name as focal_company_name")
     return lookup(flows, names, ["focal_company_id"]).selectExpr(
         *ENDPOINTS,
         "direction",

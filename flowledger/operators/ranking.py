@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowledger.operators.joins import broadcast_if_small
+from flowledger.operators.joins import footprint, lookup
 from flowledger.sources.scratch import checkpoint, measured_checkpoint
 
 # Up to this limit Spark keeps only each task's leaders of a group before it shuffles.
@@ -67,11 +67,11 @@ def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     groups, figures = measured_checkpoint(
         rows.groupBy(*by).agg(
             F.count(value).alias("value_count"), F.max(value).alias("maximum"), F.expr(bracket).alias("_bracket")
-        )
+        ),
+        size=footprint(*by),
     )
     tallies = (
-        rows.where(f"{value} is not null")
-        .join(broadcast_if_small(groups, figures["rows"]), list(by))
+        lookup(rows.where(f"{value} is not null"), groups, by, figures["size"], "inner")
         .groupBy(*by, "value_count", F.expr(f"least(greatest({value}, _bracket[0]), _bracket[1]) as _value"))
         .agg(F.expr("count(*) as _times"))
     )

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.functions.parsing import read_rate
-from flowledger.operators.asof import START_DAY, TimeGrid, asof_join, index_points
-from flowledger.operators.joins import broadcast_if_small
+from flowledger.operators.asof import Timelines
 from flowledger.settings import BASE_CURRENCY
-from flowledger.sources.documents import RATES, leaf, parse_documents
-from flowledger.sources.scratch import measured_checkpoint
+from flowledger.sources.documents import RATES, document_field, parse_documents
 
 EXPORT_ORDER = ("doc_id", "point_no")
 NO_RATE_POINT = "fx_no_rate_point"
-# Up to this many points in all, one task may sort a whole currency.
-WHOLE_SERIES_POINT_LIMIT = 1_000_000
 
+# Column -> the name of its field in a document's `fieldOrder`.
+TUPLE_FIELDS = {
+    "rate_id": "rateId",
+    "valid_from_ms": "validFromEpochMs",
+    "valid_till_ms": "validTillEpochMs",
+    "rate": "rateStr",
+}
 POINT_FAULT = """
     case when currency is null then 'missing_currency'
          when valid_from_ms is null or valid_till_ms is null then 'missing_bound'
@@ -33,38 +36,28 @@ class Coverage:
     from_ms: int | None = None
     till_ms: int | None = None
 
-    def too_early(self, instant: str) -> str:
-        return "false" if self.from_ms is None else f"{instant} < {self.from_ms}L"
+    def too_early(self, instant: str) -> Column:
+        return F.lit(False) if self.from_ms is None else F.col(instant) < self.from_ms
 
-    def too_late(self, instant: str) -> str:
-        return "false" if self.till_ms is None else f"{instant} >= {self.till_ms}L"
+    def too_late(self, instant: str) -> Column:
+        return F.lit(False) if self.till_ms is None else F.col(instant) >= self.till_ms
 
-    def excludes(self, instant: str) -> str:
-        return f"({self.too_early(instant)} or {self.too_late(instant)})"
-
-
-@dataclass(frozen=True)
-class RateExtent:
-    """The coverage of a set of rates, and upper bounds on its points and currencies."""
-
-    coverage: Coverage
-    points: int
-    currencies: int
+    def excludes(self, instant: str) -> Column:
+        return self.too_early(instant) | self.too_late(instant)
 
 
 def export_extent(documents: DataFrame) -> DataFrame:
-    """One row: what the accepted documents declare as coverage, and their `points` and `series`."""
-    return parse_documents(documents, RATES).selectExpr(
-        f"min({leaf('body', 'meta.coverage.fromEpochMs', 'bigint')}) as from_ms",
-        f"max({leaf('body', 'meta.coverage.tillEpochMs', 'bigint')}) as till_ms",
-        f"coalesce(sum({RATES.actual_count()}), 0) as points",
-        f"coalesce(sum(array_size(map_keys({leaf('body', 'rates.series', 'map<string, variant>')}))), 0) as series",
+    """One row: the coverage that the accepted documents declare, and how many `points` they hold."""
+    return parse_documents(documents, RATES).agg(
+        F.min(document_field("meta.coverage.fromEpochMs", "bigint")).alias("from_ms"),
+        F.max(document_field("meta.coverage.tillEpochMs", "bigint")).alias("till_ms"),
+        F.coalesce(F.sum(RATES.actual_count()), F.lit(0)).alias("points"),
     )
 
 
-def measure_exports(documents: DataFrame) -> RateExtent:
-    extent = export_extent(documents).first()
-    return RateExtent(Coverage(extent.from_ms, extent.till_ms), extent.points, extent.series)
+def declared_coverage(documents: DataFrame) -> Coverage:
+    """From the earliest start to the latest end that an accepted document declares."""
+    return Coverage(*export_extent(documents).select("from_ms", "till_ms").first())
 
 
 def exported_points(documents: DataFrame) -> DataFrame:
@@ -72,25 +65,23 @@ def exported_points(documents: DataFrame) -> DataFrame:
 
     `reason` says why a point is unusable, and is null for the rest.
     """
-    order = leaf("body", "meta.tuple.fieldOrder", "array<string>")
-    fields = {"rate_id": "rateId", "valid_from_ms": "validFromEpochMs", "valid_till_ms": "validTillEpochMs"}
-    places = (
-        f"int(array_position({order}, '{field}') - 1) as {column}_at"
-        for column, field in (fields | {"rate": "rateStr"}).items()
-    )
+    order = document_field("meta.tuple.fieldOrder", "array<string>")
+    places = ((F.array_position(order, field) - 1).cast("int").alias(column) for column, field in TUPLE_FIELDS.items())
     tuples = (
         parse_documents(documents, RATES)
-        .selectExpr("doc_id", "body", *places)
-        .selectExpr("* except (body)", f"explode({RATES.series('array<string>')}) as (currency, series)")
-        .selectExpr("* except (series)", "posexplode(series.points) as (position, point)")
-    )
-    values = F.struct(
-        *(F.expr(f"try_cast(get(point, {column}_at) as bigint) as {column}") for column in fields),
-        read_rate("get(point, rate_at)").alias("rate"),
+        .withColumn("place", F.struct(*places))
+        .select("doc_id", "place", F.explode(RATES.series("array<array<string>>")).alias("currency", "series"))
+        .select("doc_id", "place", "currency", F.posexplode("series.points").alias("position", "point"))
     )
+
+    def read(column: str) -> Column:
+        text = F.get("point", F.col("place")[column])
+        return (read_rate(text) if column == "rate" else text.try_cast("bigint")).alias(column)
+
     # As a generator, the reading is done once; a filter on `reason` would be pushed down and repeat it.
-    points = tuples.select("currency", F.inline(F.array(values)), "doc_id", F.expr("position + 1L as point_no"))
-    return points.selectExpr("*", f"{POINT_FAULT} as reason")
+    values = F.inline(F.array(F.struct(*map(read, TUPLE_FIELDS))))
+    points = tuples.select("currency", values, "doc_id", F.expr("position + 1L as point_no"))
+    return points.withColumn("reason", F.expr(POINT_FAULT))
 
 
 def usable_points(points: DataFrame) -> DataFrame:
@@ -109,60 +100,38 @@ def usable_points(points: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RateBook:
-    """Rates indexed for point-in-time lookups.
-
-    The extent bounds the size of the index. While that bound allows, the index is broadcast
-    and facts are priced where they lie. Beyond it the join shuffles by currency and time
-    cell, which spreads even the commonest currency.
-    """
+    """All currencies' rates, loaded once and then used for any number of fact tables or batches."""
 
-    index: DataFrame
-    grid: TimeGrid
-    extent: RateExtent
-    # The currencies that have a series; known once the book is loaded.
-    currencies: tuple[str, ...] | None = None
+    timelines: Timelines
+    coverage: Coverage
 
     @classmethod
-    def of(cls, points: DataFrame, extent: RateExtent, tie_break: Sequence[str] = EXPORT_ORDER) -> RateBook:
-        coverage = extent.coverage
-        grid = TimeGrid.spanning(coverage.from_ms, coverage.till_ms, extent.points // max(extent.currencies, 1))
-        block = None if extent.points <= WHOLE_SERIES_POINT_LIMIT else START_DAY
-        index = index_points(points, "currency", tie_break, grid, block)
-        columns = ["currency as rate_currency", "cell", "valid_from_ms", "until_ms", "rate_id", "rate"]
-        return cls(index.selectExpr(*columns), grid, extent)
-
-    def loaded(self) -> RateBook:
-        """The same book with its index computed once, for use by several jobs."""
-        if self.currencies is not None:
-            return self
-        index, figures = measured_checkpoint(self.index, currencies="collect_set(rate_currency)")
-        return replace(self, index=index, currencies=tuple(sorted(figures["currencies"])))
-
-    def with_rate(self, facts: DataFrame, currency: str) -> DataFrame:
-        """Add `fx_rate_id`, `fx_rate` and `fx_valid_from_ms` as of each fact's `fx_instant_ms`.
-
-        All are null where no rate applies. The base currency has rate 1 and no point.
-        """
-        index = broadcast_if_small(self.index, self.extent.points + self.extent.currencies * self.grid.cells)
-        joined = asof_join(facts, index, currency, "rate_currency", "fx_instant_ms", self.grid)
-        is_base = f"{currency} = '{BASE_CURRENCY}' and fx_instant_ms is not null"
-        by_point = f"{currency} != '{BASE_CURRENCY}' and not {self.extent.coverage.excludes('fx_instant_ms')}"
-        return joined.selectExpr(
-            "* except (valid_from_ms, rate_id, rate)",
-            f"if({by_point}, rate_id, null) as fx_rate_id",
-            f"case when {is_base} then 1.0D when {by_point} then rate end as fx_rate",
-            f"if({by_point}, valid_from_ms, null) as fx_valid_from_ms",
-        )
+    def load(cls, points: DataFrame, coverage: Coverage, tie_break: Sequence[str] = EXPORT_ORDER) -> RateBook:
+        """Index usable points. Of points that start together, the last by `tie_break` counts."""
+        return cls(Timelines.index(points, "currency", ["rate_id", "rate"], tie_break), coverage)
 
-    def with_rate_or_reason(self, facts: DataFrame, currency: str) -> DataFrame:
-        """`with_rate`, and for each fact without a rate the first `fx_quarantine_reason` that applies."""
-        book = self.loaded()
+    def match(self, facts: DataFrame, currency: str) -> DataFrame:
+        """Give each fact the rate in force at its `fx_instant_ms`, or else the first reason why there is none.
+
+        Adds `fx_rate_id`, `fx_rate`, `fx_valid_from_ms` and `fx_quarantine_reason`. The base
+        currency has rate 1 and no point, at any known instant.
+        """
+        is_base = F.col(currency) == BASE_CURRENCY
+        uncovered = self.coverage.excludes("fx_instant_ms")
+        by_point = ~is_base & ~uncovered
         reason = (
-            F.when(F.expr("fx_rate is not null"), None)
-            .when(F.isnull(currency), "fx_missing_currency")
+            F.when(F.isnull(currency), "fx_missing_currency")
             .when(F.isnull("fx_instant_ms"), "fx_missing_instant")
-            .when(~F.col(currency).isin(*book.currencies), "fx_unknown_currency")
-            .when(F.expr(book.extent.coverage.excludes("fx_instant_ms")), "fx_out_of_coverage")
-            .otherwise(NO_RATE_POINT)
+            .when(is_base, None)
+            .when(~F.col("has_series"), "fx_unknown_currency")
+            .when(uncovered, "fx_out_of_coverage")
+            .when(F.isnull("rate"), NO_RATE_POINT)
         )
-        return book.with_rate(facts, currency).withColumn("fx_quarantine_reason", reason)
+        match = {
+            "fx_rate_id": F.when(by_point, F.col("rate_id")),
+            "fx_rate": F.when(is_base & F.isnotnull("fx_instant_ms"), 1.0).when(by_point, F.col("rate")),
+            "fx_valid_from_ms": F.when(by_point, F.col("valid_from_ms")),
+            "fx_quarantine_reason": reason,
+        }
+        joined = self.timelines.join(facts, currency, "fx_instant_ms")
+        return joined.withColumns(match).drop("has_series", "valid_from_ms", "rate_id", "rate")

@@ -22,6 +22,8 @@ _AUDIT_SCHEMA = (
 
 @dataclass(frozen=True)
 class StageReport:
+    """What a stage did with its rows: passed on, set aside with a reason, or dropped as a repeat."""
+
     stage: str
     rows_in: int
     rows_out: int
@@ -33,6 +35,7 @@ class StageReport:
         return self.rows_in == self.rows_out + self.quarantined + self.dropped
 
     def verified(self) -> StageReport:
+        """The report itself. Stops the job if a row was lost or invented."""
         if not self.conserved:
             raise ReconciliationError(f"rows do not add up: {self}")
         return self
@@ -45,16 +48,12 @@ def reconcile(subject: str, actual: Mapping[str, float], expected: Mapping[str,
             raise ReconciliationError(f"{subject}: {name} is {actual[name]}, but should be {wanted}")
 
 
-def measure(frame: DataFrame, **measures: str) -> dict:
-    """The `rows` of a frame and the given aggregates over it."""
-    aggregates = (f"{sql} as `{name}`" for name, sql in {"rows": "count(*)", **measures}.items())
-    return frame.selectExpr(*aggregates).first().asDict()
-
-
 def append_reports(warehouse: Warehouse, run_id: str, reports: Iterable[StageReport]) -> None:
+    """File a run's reports in the audit table, which keeps those of all earlier runs."""
     rows = [(run_id, *astuple(report), report.conserved) for report in reports]
     warehouse.append(AUDIT_TABLE, small_frame(warehouse.spark, rows, _AUDIT_SCHEMA))
 
 
 def read_reports(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """One run's reports, from the audit table."""
     return warehouse.read(AUDIT_TABLE).where(F.col("run_id") == run_id).drop("run_id")

@@ -15,6 +15,7 @@ from flowledger.settings import Period, Settings
 from flowledger.sources.tables import as_declared, require_columns
 from flowledger.sources.warehouse import Warehouse
 
+COUNTERPARTY_TABLE = "live.counterparty"
 MONTH_SLICE = ["month_slice"]
 
 
@@ -33,20 +34,18 @@ def land_months(warehouse: Warehouse, stream: Stream, source: DataFrame, setting
     settings.stop_if_strict(outside, f"{stream.source} lie outside the period")
     rows_in, landed, set_aside = side_by_side(
         warehouse.spark,
-        [
-            source.count,
-            lambda: warehouse.write(f"raw.{stream.name}", inside, MONTH_SLICE),
-            lambda: warehouse.write(f"raw.{stream.name}_out_of_period", outside),
-        ],
+        source.count,
+        lambda: warehouse.write(stream.raw_table, inside, MONTH_SLICE),
+        lambda: warehouse.write(stream.out_of_period_table, outside),
     )
-    return StageReport(f"bronze.raw.{stream.name}", rows_in, landed["rows"], set_aside["rows"]).verified()
+    return StageReport(f"bronze.{stream.raw_table}", rows_in, landed["rows"], set_aside["rows"]).verified()
 
 
 def replace_month(
     warehouse: Warehouse, stream: Stream, month: date, delivery: DataFrame, settings: Settings
 ) -> StageReport:
     """Overwrite one landed month with a corrected delivery. No other month's files are touched."""
-    table, label = f"raw.{stream.name}", f"{month:%Y-%m}"
+    table, label = stream.raw_table, f"{month:%Y-%m}"
     inside, outside = _split_by_period(delivery, stream, Period.of_months(month, month))
     settings.stop_if_strict(outside, f"restated {stream.source} lie outside {label}")
     landed = warehouse.read(table, without=[label]).limit(0)
@@ -55,21 +54,20 @@ def replace_month(
         raise ContractError(f"restated {stream.source} change the type of {sorted(changed)}")
     rows_in, replaced, set_aside = side_by_side(
         warehouse.spark,
-        [
-            delivery.count,
-            lambda: warehouse.replace_slices(table, aligned, MONTH_SLICE, [label]),
-            lambda: warehouse.write(f"{table}_restated_{month:%Y_%m}_out_of_month", outside),
-        ],
+        delivery.count,
+        lambda: warehouse.replace_slices(table, aligned, MONTH_SLICE, [label]),
+        lambda: warehouse.write(f"{table}_restated_{month:%Y_%m}_out_of_month", outside),
     )
     return StageReport(f"bronze.{table}.{label}", rows_in, replaced["rows"], set_aside["rows"]).verified()
 
 
 def write_live(warehouse: Warehouse, table: str, source: str, rows: DataFrame) -> None:
-    """Write the declared columns of `source`, found by name, as one live table."""
+    """Write the declared columns of `source`, found by name, as one live table. Stops if a row is lost."""
     declared = as_declared(rows, source)
-    rows_in, written = side_by_side(warehouse.spark, [rows.count, lambda: warehouse.write(table, declared)])
+    rows_in, written = side_by_side(warehouse.spark, rows.count, lambda: warehouse.write(table, declared))
     reconcile(table, written, {"rows": rows_in})
 
 
 def consolidate_months(warehouse: Warehouse, stream: Stream) -> None:
-    write_live(warehouse, stream.live_table, stream.source, warehouse.read(f"raw.{stream.name}"))
+    """Write a transaction stream's landed months as its one live table."""
+    write_live(warehouse, stream.live_table, stream.source, warehouse.read(stream.raw_table))

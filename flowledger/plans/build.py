@@ -26,7 +26,6 @@ from flowledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-COUNTERPARTY_TABLE = "live.counterparty"
 PROGRESS_FILE = "build.json"
 
 
@@ -47,22 +46,23 @@ class DerivedSteps:
         self.settings = settings
 
     def in_order(self) -> list[Step]:
+        """Each step comes after those whose tables it needs."""
         warehouse = self.warehouse
-        dimensions = tuple(f"core.{export.dimension}" for export in ENTITY_EXPORTS)
+        dimensions = tuple(export.core_table for export in ENTITY_EXPORTS)
         mart = (gold.ENTITY_TABLE, gold.FLOW_TABLE)
         steps = [
-            Step(stream.live_table, (f"raw.{stream.name}",), partial(bronze.consolidate_months, warehouse, stream))
+            Step(stream.live_table, (stream.raw_table,), partial(bronze.consolidate_months, warehouse, stream))
             for stream in TRANSACTION_STREAMS
         ]
         for stream in STREAMS:
             facts_and_rates = (stream.live_table, silver.RATE_TABLE)
-            steps.append(Step(f"core.{stream.name}_fx", facts_and_rates, partial(self.match, stream)))
+            steps.append(Step(stream.match_table, facts_and_rates, partial(self.match, stream)))
             steps.append(Step(stream.promoted_table, facts_and_rates, partial(self.price, stream)))
         for export, dimension in zip(ENTITY_EXPORTS, dimensions):
-            steps.append(Step(f"shape.{export.dimension}", (dimension,), partial(self.widen, export)))
+            steps.append(Step(export.wide_table, (dimension,), partial(self.widen, export)))
         return [
             *steps,
-            Step(gold.ENTITY_TABLE, (*dimensions, COUNTERPARTY_TABLE), self.entities),
+            Step(gold.ENTITY_TABLE, (*dimensions, bronze.COUNTERPARTY_TABLE), self.entities),
             Step(gold.FLOW_TABLE, (gold.ENTITY_TABLE, *(stream.promoted_table for stream in STREAMS)), self.flows),
             Step(gold.NODE_TABLE, mart, partial(gold.write_nodes, warehouse)),
             Step(gold.EDGE_TABLE, mart, partial(gold.write_edges, warehouse, self.settings)),
@@ -80,10 +80,10 @@ class DerivedSteps:
         return silver.write_priced_facts(self.warehouse, stream, live, lambda: self.rate_book, self.settings)
 
     def widen(self, export: EntityExport) -> None:
-        silver.write_wide_dimension(self.warehouse, export, self.warehouse.read(f"core.{export.dimension}"))
+        silver.write_wide_dimension(self.warehouse, export, self.warehouse.read(export.core_table))
 
     def entities(self) -> StageReport:
-        inputs = (f"core.{GROUPS.dimension}", f"core.{COMPANIES.dimension}", COUNTERPARTY_TABLE)
+        inputs = (GROUPS.core_table, COMPANIES.core_table, bronze.COUNTERPARTY_TABLE)
         return gold.write_entities(self.warehouse, *map(self.warehouse.read, inputs), self.settings)
 
     def flows(self) -> StageReport:
@@ -102,11 +102,11 @@ def _landing_steps(drop: Drop, warehouse: Warehouse) -> list[Step]:
 
     writers = {silver.RATE_TABLE: partial(silver.write_rates, warehouse, documents[RATES.table], settings)}
     for stream in TRANSACTION_STREAMS:
-        writers[f"raw.{stream.name}"] = partial(bronze.land_months, warehouse, stream, sheets[stream.source], settings)
-    for table, source in ((FEES.live_table, FEES.source), (COUNTERPARTY_TABLE, "counterparties")):
+        writers[stream.raw_table] = partial(bronze.land_months, warehouse, stream, sheets[stream.source], settings)
+    for table, source in ((FEES.live_table, FEES.source), (bronze.COUNTERPARTY_TABLE, "counterparties")):
         writers[table] = partial(bronze.write_live, warehouse, table, source, sheets[source])
     for export in ENTITY_EXPORTS:
-        writers[f"core.{export.dimension}"] = partial(
+        writers[export.core_table] = partial(
             silver.write_dimension, warehouse, export, documents[export.table], settings
         )
     return [Step(table, (), write) for table, write in writers.items()]
@@ -142,12 +142,14 @@ class BuildProgress:
         return [step for step in steps if step.table in stale]
 
     def finish(self, table: str, report: StageReport | None) -> None:
+        """Record that a step wrote its tables and passed its checks."""
         with self._lock:
             self.finished[table] = report and astuple(report)
             self._save()
         log.info("wrote %s %s", table, report or "")
 
     def reports(self) -> list[StageReport]:
+        """The reports of all finished steps, whichever run finished them."""
         return [StageReport(*report) for report in self.finished.values() if report]
 
 
@@ -194,7 +196,7 @@ def restate_month(
     The stream's other months are judged again too, because a restated id may clash with theirs.
     A restatement that stops midway is completed by running it again.
     """
-    month, table = first_of_month(month), f"raw.{stream.name}"
+    month, table = first_of_month(month), stream.raw_table
     if not settings.period.start <= month < settings.period.end:
         raise ValueError(f"{month:%Y-%m} lies outside the period")
     replace = partial(bronze.replace_month, warehouse, stream, month, delivery, settings)

@@ -1,102 +1,115 @@
-"""A delivery of source tables, and everything that follows from it, as lazy DataFrames.
+"""A drop is one delivery of the source tables. This module derives the network from it directly.
 
-This is the warehouse without the writing: the same operators in one plan, which Spark prunes
-to what a query uses. It suits a question asked once. For many questions, build a warehouse.
+It is the warehouse without the layers: the same operators, with rates, entities and key
+checks computed once, and the facts in one plan that Spark prunes to what a query uses.
+That suits a question asked once. For many questions, build a warehouse and report from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.operators import facts, flows, network, rates
-from flowledger.operators.entities import Entities, current_records
+from flowledger.operators.entities import (
+    ENTITY_SIZES,
+    Entities,
+    current_records,
+    resolve_entities,
+    split_off_group_ids,
+)
 from flowledger.operators.facts import FEES, TRANSACTION_STREAMS, Stream
 from flowledger.operators.joins import stack
-from flowledger.operators.keys import sound_rows
-from flowledger.session import shared_property, side_by_side
+from flowledger.operators.keys import split_by_key
+from flowledger.session import for_each, shared_property, side_by_side
 from flowledger.settings import Settings
-from flowledger.sources.documents import COMPANIES, EXPORTS, GROUPS, RATES, EntityExport, read_records
+from flowledger.sources.documents import COMPANIES, EXPORTS, GROUPS, RATES, EntityExport, records_of, unpick_pages
 from flowledger.sources.files import Location
-from flowledger.sources.scratch import spool
-from flowledger.sources.tables import SCHEMAS, as_declared, read_declared, read_delivered, require_columns, table_path
+from flowledger.sources.scratch import checkpoint, observed, small_frame, spool
+from flowledger.sources.tables import (
+    SCHEMAS,
+    as_declared,
+    ddl,
+    read_declared,
+    read_delivered,
+    require_columns,
+    table_path,
+)
 
 SHEETS = ("deposits", "withdrawals", "fees", "counterparties")
 
 
 class Drop:
+    """The Parquet tables in `source_dir`. `amended` frames stand in for the tables of the same name."""
+
     def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = Settings(), **amended: DataFrame):
-        """`amended` frames stand in for the stored tables of the same name."""
         self.spark = spark
         self.source_dir = str(source_dir)
         self.settings = settings
-        self._amended = amended
-        self._checked: set[str] = set()
+        self._is_amended = bool(amended)
+        self._opened = {name: require_columns(rows, SCHEMAS[name], name) for name, rows in amended.items()}
 
-    def table(self, name: str) -> DataFrame:
-        """A table's declared columns. Stops if a sheet lacks one, which would otherwise read as null."""
-        if name in self._amended:
-            return as_declared(self._amended[name], name)
-        if name in SHEETS and name not in self._checked:
-            self.delivered([name])
-        return read_declared(self.spark, self.source_dir, name)
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = read_delivered(self.spark, self.source_dir, name)
+        return self._opened[name]
 
     def delivered(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Tables exactly as delivered. Stops if one lacks a declared column."""
-        tables = dict(zip(names, side_by_side(self.spark, (partial(self._delivered, name) for name in names))))
-        self._checked.update(names)
-        return tables
+        return dict(zip(names, for_each(self.spark, self._open, names)))
 
-    def _delivered(self, name: str) -> DataFrame:
-        if name in self._amended:
-            return require_columns(self._amended[name], SCHEMAS[name], name)
-        return read_delivered(self.spark, self.source_dir, name)
+    def table(self, name: str) -> DataFrame:
+        """A table's declared columns. Stops if a sheet lacks one, which would otherwise read as null."""
+        if name in SHEETS or name in self._opened:
+            return as_declared(self._open(name), name)
+        return read_declared(self.spark, self.source_dir, name)
 
     def fingerprint(self) -> dict | None:
         """What identifies these very files and settings; None if frames stand in for files."""
-        if self._amended:
+        if self._is_amended:
             return None
         paths = (table_path(self.source_dir, name) for name in (*SHEETS, *(export.table for export in EXPORTS)))
         return {"settings": repr(self.settings)} | {path: Location(self.spark, path).version() for path in paths}
 
+    def without_fees(self) -> Drop:
+        """The drop less its largest table, for reports that never look at fee revenue."""
+        no_fees = small_frame(self.spark, [], ddl(SCHEMAS[FEES.source]))
+        return Drop(self.spark, self.source_dir, self.settings, **self._opened | {FEES.source: no_fees})
+
     def live(self, stream: Stream) -> DataFrame:
         """The transactions dated in the period, or all fees."""
         rows = self.table(stream.source)
         return rows if stream is FEES else rows.where(self.settings.period.contains(stream.layout.date))
 
     def records(self, export: EntityExport) -> DataFrame:
-        return read_records(self.table(export.table), export)
+        """Every company or group record of the accepted pages, superseded ones and those without id included."""
+        return records_of(unpick_pages(self.table(export.table), export))
 
     def dimension(self, export: EntityExport) -> DataFrame:
+        """One flat row per company or group."""
         return current_records(self.records(export), export)
 
-    @shared_property
     def rate_points(self) -> DataFrame:
+        """The usable points of the accepted rate documents."""
         return rates.usable_points(rates.exported_points(self.table(RATES.table)))
 
-    @shared_property
-    def rate_extent(self) -> rates.RateExtent:
-        return rates.measure_exports(self.table(RATES.table))
+    def rate_coverage(self) -> rates.Coverage:
+        return rates.declared_coverage(self.table(RATES.table))
 
     @shared_property
     def rate_book(self) -> rates.RateBook:
-        return rates.RateBook.of(*side_by_side(self.spark, [lambda: self.rate_points, lambda: self.rate_extent]))
+        points, coverage = side_by_side(self.spark, lambda: checkpoint(self.rate_points()), self.rate_coverage)
+        return rates.RateBook.load(points, coverage)
 
-    @shared_property
-    def loaded_rate_book(self) -> rates.RateBook:
-        return self.rate_book.loaded()
-
-    def _promoted(self, streams: tuple[Stream, ...]) -> DataFrame:
+    def _promoted(self, streams: Sequence[Stream]) -> DataFrame:
         layout = streams[0].layout
 
-        def sound() -> DataFrame:
-            live = flows.with_id_hash(stack(one.tag(self.live(one)) for one in streams), layout.key)
-            # These are the keys on which fees are attached, so that join needs no further shuffle or sort.
-            return sound_rows(live, ["id_hash", layout.key, "stream"])
+        def sound_rows() -> DataFrame:
+            live = stack(stream.tag(self.live(stream)) for stream in streams)
+            return split_by_key(live, [layout.key, "stream"]).sound
 
-        book, rows = side_by_side(self.spark, [lambda: self.rate_book, sound])
+        rows, book = side_by_side(self.spark, sound_rows, lambda: self.rate_book)
         return layout.conform(facts.promote(rows, layout, book))
 
     @shared_property
@@ -107,59 +120,50 @@ class Drop:
     @shared_property
     def fees(self) -> DataFrame:
         """The promoted fees."""
-        return self._promoted((FEES,))
+        return self._promoted([FEES])
 
     def promoted(self) -> list[DataFrame]:
         """The promoted transactions and the promoted fees."""
-        return side_by_side(self.spark, [lambda: self.transactions, lambda: self.fees])
+        return side_by_side(self.spark, lambda: self.transactions, lambda: self.fees)
 
-    @shared_property
-    def entities(self) -> Entities:
-        counterparties = sound_rows(self.table("counterparties"), ["cp_id"])
-        return Entities.resolve(self.dimension(GROUPS), self.dimension(COMPANIES), counterparties)
+    def groups_and_companies(self) -> list[DataFrame]:
+        """Their keys and names, unpicked once."""
+        return side_by_side(
+            self.spark,
+            lambda: spool(self.dimension(GROUPS).select(GROUPS.key, GROUPS.name)),
+            lambda: spool(self.dimension(COMPANIES).select(COMPANIES.key, COMPANIES.name, "parent_group_id")),
+        )
+
+    def entity_rows(self) -> DataFrame:
+        """The entity dimension, yet to be stored."""
+        (groups, companies), keys = side_by_side(
+            self.spark, self.groups_and_companies, lambda: split_by_key(self.table("counterparties"), ["cp_id"])
+        )
+        usable, _ = split_off_group_ids(keys.sound, groups)
+        return resolve_entities(groups, companies, usable)
 
     @shared_property
-    def spooled_entities(self) -> Entities:
-        return Entities.from_table(spool(self.entities.as_table()))
+    def entities(self) -> Entities:
+        rows, sizes = observed(self.entity_rows(), **ENTITY_SIZES)
+        return Entities(spool(rows), sizes())
 
-    def network_inputs(self) -> tuple[DataFrame, DataFrame, Entities]:
+    def network_inputs(self) -> list:
         """The promoted transactions, the promoted fees and the entities."""
-        entities, promoted = side_by_side(self.spark, [lambda: self.entities, self.promoted])
-        return *promoted, entities
+        return side_by_side(self.spark, lambda: self.transactions, lambda: self.fees, lambda: self.entities)
 
-    def spooled_network_inputs(self) -> tuple[DataFrame, DataFrame, Entities]:
-        """`network_inputs` computed once, for jobs that read them repeatedly."""
-        shared = ("stream", "fact_id", "fact_date", "gbp_amount")
-        transactions, fees, entities = side_by_side(
-            self.spark,
-            [
-                lambda: spool(self.transactions.select(*shared, "dc_id", "counterparty_id")),
-                lambda: spool(self.fees.select(*shared, "link_id", "fee_type")),
-                lambda: self.spooled_entities,
-            ],
-        )
-        return transactions, fees, entities
-
-    @shared_property
     def flows(self) -> DataFrame:
+        """The rows of the money-flow table."""
         return flows.money_flows(*self.network_inputs())
 
-    @shared_property
     def edges(self) -> DataFrame:
-        return network.edges_of(self.flows, self.entities)
+        """The rows of the edge table."""
+        return network.edges_of(self.flows(), self.entities)
 
-    @property
     def network_view(self) -> network.Network:
         """For reports that read the edges once and only look nodes up: `nodes` lists idle entities too."""
-        return network.Network(edges=self.edges, nodes=network.possible_nodes(self.entities))
+        return network.Network(edges=self.edges(), nodes=network.possible_nodes(self.entities))
 
     def spooled_network(self, *edge_columns: str) -> network.Network:
         """For reports that read the network repeatedly: its true nodes, and some edge columns computed once."""
-        edges, entities = side_by_side(
-            self.spark,
-            [
-                lambda: spool(self.edges.select("focal_group_id", "counterpart_id", *edge_columns)),
-                lambda: self.spooled_entities,
-            ],
-        )
-        return network.Network(network.nodes_of(edges, entities), edges)
+        edges = spool(self.edges().select("focal_group_id", "counterpart_id", *edge_columns))
+        return network.Network(network.nodes_of(edges, self.entities), edges)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowledger.errors import ContractError
-from flowledger.session import side_by_side
+from flowledger.session import for_each, side_by_side
 from flowledger.settings import Settings
 from flowledger.sources.documents import EXPORTS, read_document_files
 from flowledger.sources.extracts import (
@@ -24,14 +22,15 @@ from flowledger.sources.warehouse import Warehouse
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
+    """The files that cannot be loaded, with the `reason` and their missing and extra columns."""
     reason = "if(missing_columns = '', 'repeated_column_or_unknown_sheet', 'missing_columns')"
     # A filter would be pushed below the header's parsing and repeat it; a generator is not.
-    return check_headers(files).selectExpr(
-        "file_id", "sheet", "missing_columns", "extra_columns", f"explode(if(accepted, null, array({reason}))) as reason"
-    )
+    if_rejected = f"explode(if(accepted, null, array({reason}))) as reason"
+    return check_headers(files).selectExpr("file_id", "sheet", "missing_columns", "extra_columns", if_rejected)
 
 
 def stop_on_rejected_files(files: DataFrame, settings: Settings) -> None:
+    """Stop a strict run on the first file that cannot be loaded, naming its sheet and what it lacks."""
     if settings.strict and (file := rejected_files(files).orderBy("file_id").first()):
         fault = f"is missing expected columns: {file.missing_columns}" if file.missing_columns else file.reason
         raise ContractError(f"file {file.file_id} of sheet {file.sheet} {fault}")
@@ -51,23 +50,22 @@ def load_extracts(warehouse: Warehouse, folder: str, extract: ExtractTable, sett
     rows = records.where("reason is null").select("file_id", "sheet", *extract.headings.values())
     side_by_side(
         warehouse.spark,
-        [
-            lambda: warehouse.write(table, rows),
-            lambda: warehouse.write(f"{table}_rejected_record", malformed),
-            lambda: warehouse.write(f"{table}_rejected_file", rejected_files(files)),
-        ],
+        lambda: warehouse.write(table, rows),
+        lambda: warehouse.write(f"{table}_rejected_record", malformed),
+        lambda: warehouse.write(f"{table}_rejected_file", rejected_files(files)),
     )
     return table
 
 
 def load_sheets(warehouse: Warehouse, folder: str, settings: Settings = Settings()) -> dict[str, DataFrame]:
     """Load all four sheets' files, and return their rows by source table, in that table's declared schema."""
-    loads = (partial(load_extracts, warehouse, folder, extract, settings) for extract in EXTRACTS)
-    return {
-        SOURCE_OF_SHEET[sheet]: as_declared(warehouse.read(table).where(F.col("sheet") == sheet), SOURCE_OF_SHEET[sheet])
-        for extract, table in zip(EXTRACTS, side_by_side(warehouse.spark, loads))
-        for sheet in extract.sheets
-    }
+    tables = for_each(warehouse.spark, lambda extract: load_extracts(warehouse, folder, extract, settings), EXTRACTS)
+    sources = {}
+    for extract, table in zip(EXTRACTS, tables):
+        for sheet in extract.sheets:
+            source = SOURCE_OF_SHEET[sheet]
+            sources[source] = as_declared(warehouse.read(table).where(F.col("sheet") == sheet), source)
+    return sources
 
 
 def assemble_drop(spark: SparkSession, folder: str, source_dir: str, settings: Settings = Settings()) -> None:
@@ -77,4 +75,4 @@ def assemble_drop(spark: SparkSession, folder: str, source_dir: str, settings: S
     """
     tables = load_sheets(Warehouse(spark, f"{source_dir}/_load"), folder, settings)
     tables |= {export.table: read_document_files(spark, folder, export) for export in EXPORTS}
-    side_by_side(spark, (partial(rows.write.parquet, table_path(source_dir, name)) for name, rows in tables.items()))
+    for_each(spark, lambda name: tables[name].write.parquet(table_path(source_dir, name)), tables)

@@ -7,18 +7,20 @@ import logging
 from pyspark.sql import DataFrame
 
 from flowledger.operators import flows, network
-from flowledger.operators.entities import Entities, with_group_clash
+from flowledger.operators.entities import ENTITY_KINDS, ENTITY_SIZES, Entities, resolve_entities, split_off_group_ids
 from flowledger.operators.joins import stack
 from flowledger.operators.keys import split_by_key
 from flowledger.operators.network import Network
-from flowledger.plans.accounting import StageReport, measure, reconcile
+from flowledger.plans.accounting import StageReport, reconcile
 from flowledger.session import side_by_side
 from flowledger.settings import Settings
+from flowledger.sources.scratch import Figures, measure, observed
 from flowledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 ENTITY_TABLE = "data_mart.entity"
+UNUSABLE_TABLE = "data_mart.unusable_counterparty"
 FLOW_TABLE = "data_mart.money_flow"
 UNMATCHED_TABLE = "data_mart.unmatched_fact"
 NODE_TABLE = "curated.node"
@@ -37,56 +39,59 @@ FACT_TOTALS = {
 def write_entities(
     warehouse: Warehouse, groups: DataFrame, companies: DataFrame, counterparties: DataFrame, settings: Settings
 ) -> StageReport:
-    """Write the entity dimension, and beside it the counterparty rows whose id cannot be used."""
-    with split_by_key(counterparties, ["cp_id"]) as keys:
-        group_ids = with_group_clash(keys.sound, groups).where("is_group_id").drop("is_group_id")
-        unusable = stack(
-            [keys.unsound.selectExpr("*", "'bad_key' as reason"), group_ids.selectExpr("*", "'id_of_a_group' as reason")]
-        )
-        settings.stop_if_strict(unusable, "counterparty rows have a missing or repeated id, or a group's")
-        entities = Entities.resolve(groups, companies, keys.sound).as_table()
-        sources = {"group": groups, "company": companies, "counterparty": counterparties}
-        kinds = {kind: f"count_if(entity_kind = '{kind}')" for kind in sources}
-        source_rows = stack(rows.selectExpr(f"'{kind}' as entity_kind") for kind, rows in sources.items())
-        read, written, set_aside = side_by_side(
-            warehouse.spark,
-            [
-                lambda: measure(source_rows, **kinds),
-                lambda: warehouse.write(ENTITY_TABLE, entities, **kinds),
-                lambda: warehouse.write("data_mart.unusable_counterparty", unusable),
-            ],
-        )
-    usable = {kind: read[kind] for kind in sources}
-    usable["counterparty"] -= set_aside["rows"] + keys.surplus_copies
-    reconcile(ENTITY_TABLE, written, usable)
+    """Write the entity dimension, and beside it the counterparty rows whose id cannot be used.
+
+    Stops unless each kind has exactly as many entities as usable source rows.
+    """
+    keys = split_by_key(counterparties, ["cp_id"])
+    usable, with_group_id = split_off_group_ids(keys.sound, groups)
+    faults = {"bad_key": keys.unsound, "id_of_a_group": with_group_id}
+    unusable = stack(rows.selectExpr("*", f"'{reason}' as reason") for reason, rows in faults.items())
+    settings.stop_if_strict(unusable, "counterparty rows have a missing or repeated id, or a group's")
+
+    sources = zip(ENTITY_KINDS, (groups, companies, counterparties))
+    source_rows = stack(rows.selectExpr(f"'{kind}' as entity_kind") for kind, rows in sources)
+    per_kind = {kind: f"count_if(entity_kind = '{kind}')" for kind in ENTITY_KINDS}
+    read, written, set_aside = side_by_side(
+        warehouse.spark,
+        lambda: measure(source_rows, **per_kind),
+        lambda: warehouse.write(ENTITY_TABLE, resolve_entities(groups, companies, usable), **per_kind, **ENTITY_SIZES),
+        lambda: warehouse.write(UNUSABLE_TABLE, unusable),
+    )
+    expected = {kind: read[kind] for kind in ENTITY_KINDS}
+    expected["counterparty"] -= set_aside["rows"] + keys.surplus_copies
+    reconcile(ENTITY_TABLE, written, expected)
     return StageReport(
         f"gold.{ENTITY_TABLE}", read["rows"], written["rows"], set_aside["rows"], keys.surplus_copies
     ).verified()
 
 
 def read_entities(warehouse: Warehouse) -> Entities:
-    return Entities.from_table(warehouse.read(ENTITY_TABLE))
+    """The stored entity dimension, with the sizes that decide how it is joined."""
+    return Entities(warehouse.read(ENTITY_TABLE), warehouse.figures(ENTITY_TABLE))
 
 
 def write_flows(
     warehouse: Warehouse, transactions: DataFrame, fees: DataFrame, entities: Entities, settings: Settings
 ) -> StageReport:
     """Write the money flows and the facts that reach none; together they must equal what was promoted."""
-    unmatched = flows.unmatched_facts(transactions, fees, entities)
-    settings.stop_if_strict(unmatched, "promoted facts have no place in the network")
-    promoted, placed, set_aside = side_by_side(
+    attribution, promoted = side_by_side(
+        warehouse.spark,
+        lambda: flows.attribute_facts(transactions, fees, entities),
+        lambda: measure(stack([transactions, fees]), **FACT_TOTALS),
+    )
+    settings.stop_if_strict(attribution.unmatched, "promoted facts have no place in the network")
+    placed, set_aside = side_by_side(
         warehouse.spark,
-        [
-            lambda: measure(stack([transactions, fees]), **FACT_TOTALS),
-            lambda: warehouse.write(FLOW_TABLE, flows.money_flows(transactions, fees, entities), MONTH, **FLOW_TOTALS),
-            lambda: warehouse.write(UNMATCHED_TABLE, unmatched, MONTH, **FACT_TOTALS),
-        ],
+        lambda: warehouse.write(FLOW_TABLE, flows.with_provenance(attribution.flows), MONTH, **FLOW_TOTALS),
+        lambda: warehouse.write(UNMATCHED_TABLE, attribution.unmatched, MONTH, **FACT_TOTALS),
     )
     reconcile_flows(promoted, placed, set_aside)
     return StageReport(f"gold.{FLOW_TABLE}", promoted["txn_count"], placed["txn_count"], set_aside["txn_count"])
 
 
-def reconcile_flows(promoted: dict, placed: dict, unmatched: dict) -> None:
+def reconcile_flows(promoted: Figures, placed: Figures, unmatched: Figures) -> None:
+    """Stop unless the placed and the unmatched count, volume and fees add up to the promoted ones."""
     accounted = {name: placed[name] + unmatched[name] for name in flows.MEASURES}
     reconcile(f"{FLOW_TABLE} and {UNMATCHED_TABLE}", accounted, {name: promoted[name] for name in flows.MEASURES})
 
@@ -94,9 +99,10 @@ def reconcile_flows(promoted: dict, placed: dict, unmatched: dict) -> None:
 def write_nodes(warehouse: Warehouse) -> None:
     """Publish the nodes from the data_mart alone. Every end of a flow must be exactly one node."""
     nodes = network.nodes_of(warehouse.read(FLOW_TABLE), read_entities(warehouse))
-    written = warehouse.write(NODE_TABLE, nodes, ends_without_node="count_if(node_shape is null)")
-    ends = measure(warehouse.read(NODE_TABLE).select("node_id").distinct())
-    reconcile(NODE_TABLE, written, {"ends_without_node": 0, **ends})
+    faults = {"ends_without_node": "count_if(node_shape is null)", "nodes_sharing_an_id": "count_if(namesakes > 1)"}
+    nodes, found = observed(nodes.selectExpr("*", "count(*) over (partition by node_id) as namesakes"), **faults)
+    warehouse.write(NODE_TABLE, nodes.drop("namesakes"))
+    reconcile(NODE_TABLE, found(), dict.fromkeys(faults, 0))
 
 
 def write_edges(warehouse: Warehouse, settings: Settings) -> None:
@@ -107,10 +113,8 @@ def write_edges(warehouse: Warehouse, settings: Settings) -> None:
     unnamed = "count_if(focal_company_name is null)"
     expected, written = side_by_side(
         warehouse.spark,
-        [
-            lambda: measure(money_flows, **FLOW_TOTALS),
-            lambda: warehouse.write(EDGE_TABLE, edges, MONTH, unnamed=unnamed, **FLOW_TOTALS),
-        ],
+        lambda: measure(money_flows, **FLOW_TOTALS),
+        lambda: warehouse.write(EDGE_TABLE, edges, MONTH, unnamed=unnamed, **FLOW_TOTALS),
     )
     reconcile(EDGE_TABLE, written, expected)
     if written["unnamed"]:
@@ -118,4 +122,5 @@ def write_edges(warehouse: Warehouse, settings: Settings) -> None:
 
 
 def read_network(warehouse: Warehouse) -> Network:
+    """The published nodes and edges."""
     return Network(warehouse.read(NODE_TABLE), warehouse.read(EDGE_TABLE))

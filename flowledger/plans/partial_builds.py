@@ -1,60 +1,52 @@
-"""Write only some layers of a warehouse, deriving their inputs straight from the drop."""
+"""Write only some tables of a warehouse, deriving their inputs straight from the drop.
 
-from __future__ import annotations
+A feed job, for instance, needs the rates and the entities but no landed months. Strict mode
+applies to the tables that are written, not to the skipped layers before them.
+"""
 
-from functools import partial
+from __future__ import annotations
 
+from flowledger.operators.entities import ENTITY_SIZES
 from flowledger.operators.facts import STREAMS, Stream
-from flowledger.operators.rates import RateBook
+from flowledger.operators.flows import money_flows
 from flowledger.plans import gold, silver
 from flowledger.plans.drop import Drop
-from flowledger.session import side_by_side
+from flowledger.session import for_each, side_by_side
 from flowledger.sources.documents import RATES
 from flowledger.sources.warehouse import Warehouse
 
 
 def rate_table(drop: Drop, warehouse: Warehouse) -> Warehouse:
+    """The exported rate points and their coverage."""
     silver.write_rates(warehouse, drop.table(RATES.table), drop.settings)
     return warehouse
 
 
 def entity_table(drop: Drop, warehouse: Warehouse) -> Warehouse:
-    warehouse.write(gold.ENTITY_TABLE, drop.entities.as_table())
+    """The entity dimension."""
+    warehouse.write(gold.ENTITY_TABLE, drop.entity_rows(), **ENTITY_SIZES)
     return warehouse
 
 
 def shape_layer(drop: Drop, warehouse: Warehouse) -> Warehouse:
     """The promoted and the quarantined facts of all three streams."""
 
-    def book() -> RateBook:
-        return drop.loaded_rate_book
-
     def price(stream: Stream) -> None:
-        silver.write_priced_facts(warehouse, stream, drop.live(stream), book, drop.settings)
-
-    side_by_side(drop.spark, [book, *(partial(price, stream) for stream in STREAMS)])
-    return warehouse
-
+        silver.write_priced_facts(warehouse, stream, drop.live(stream), lambda: drop.rate_book, drop.settings)
 
-def reconciled_flows(drop: Drop, warehouse: Warehouse) -> Warehouse:
-    """The money flows and the unmatched facts, reconciled with the promoted facts."""
-    gold.write_flows(warehouse, *drop.spooled_network_inputs(), drop.settings)
+    for_each(drop.spark, price, STREAMS)
     return warehouse
 
 
 def flow_tables(drop: Drop, warehouse: Warehouse) -> Warehouse:
     """Just the two data_mart tables from which the network is published."""
-    side_by_side(
-        drop.spark,
-        [
-            lambda: warehouse.write(gold.FLOW_TABLE, drop.flows, gold.MONTH),
-            partial(entity_table, drop, warehouse),
-        ],
-    )
+    (transactions, fees), _ = side_by_side(drop.spark, drop.promoted, lambda: entity_table(drop, warehouse))
+    warehouse.write(gold.FLOW_TABLE, money_flows(transactions, fees, gold.read_entities(warehouse)), gold.MONTH)
     return warehouse
 
 
 def curated_layer(drop: Drop, warehouse: Warehouse) -> Warehouse:
+    """The published nodes and edges, and the `flow_tables` behind them."""
     flow_tables(drop, warehouse)
-    side_by_side(drop.spark, [partial(gold.write_nodes, warehouse), partial(gold.write_edges, warehouse, drop.settings)])
+    side_by_side(drop.spark, lambda: gold.write_nodes(warehouse), lambda: gold.write_edges(warehouse, drop.settings))
     return warehouse

@@ -4,26 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.errors import ContractError
 from flowledger.operators import attributes, rates
-from flowledger.operators.entities import current_records, superseded_records
+from flowledger.operators.entities import current_records, unused_records
 from flowledger.operators.facts import PRICE_COLUMNS, Stream, appraise, match_rates
 from flowledger.operators.joins import stack
 from flowledger.operators.keys import KeySplit, split_by_key
-from flowledger.operators.rates import NO_RATE_POINT, Coverage, RateBook, RateExtent
+from flowledger.operators.rates import NO_RATE_POINT, Coverage, RateBook
 from flowledger.plans.accounting import StageReport, reconcile
 from flowledger.session import side_by_side
 from flowledger.settings import Settings
-from flowledger.sources.documents import RATES, EntityExport, Export, read_records, rejected_documents
-from flowledger.sources.scratch import spooled
+from flowledger.sources.documents import (
+    RATES,
+    EntityExport,
+    Export,
+    parse_documents,
+    records_of,
+    rejected_documents,
+    unpick_pages,
+)
+from flowledger.sources.scratch import checkpoint, measured_checkpoint
 from flowledger.sources.warehouse import Warehouse
 
 RATE_TABLE = "core.exchange_rate"
 COVERAGE_TABLE = "core.rate_coverage"
-CURRENCY_COUNT = "size(collect_set(currency))"
 
 # Priced and quarantined facts are stored in lots: one per build or feed batch. Facts that fell
 # into a gap in the rates get a lot of their own, so a late rate rewrites nothing else.
@@ -33,7 +40,10 @@ GAP_LOT_SUFFIX = "-gap"
 
 
 def stop_on_rejected_documents(documents: DataFrame, export: Export, settings: Settings) -> None:
-    if settings.strict and (rejected := rejected_documents(documents, export).orderBy("doc_id").first()):
+    """Stop a strict run on the first document that cannot be loaded, saying what it lacks."""
+    if not settings.strict:
+        return
+    if rejected := rejected_documents(parse_documents(documents, export)).orderBy("doc_id").first():
         lack = "is not one JSON object" if rejected.reason == "not_json" else f"lacks {rejected.missing_keys}"
         raise ContractError(f"document {rejected.doc_id} of {export.table} {lack}")
 
@@ -41,51 +51,48 @@ def stop_on_rejected_documents(documents: DataFrame, export: Export, settings: S
 def write_dimension(
     warehouse: Warehouse, export: EntityExport, documents: DataFrame, settings: Settings
 ) -> StageReport:
-    """Write one flat row per company or group, and beside it all that was not used."""
-    table = f"core.{export.dimension}"
+    """Write one flat row per company or group, and beside it the documents and records that were not used."""
+    table = export.core_table
     stop_on_rejected_documents(documents, export, settings)
-    with spooled(read_records(documents, export)) as (records, read):
-        without_id = records.where(f"{export.key} is null").selectExpr("*", "'missing_id' as reason")
-        settings.stop_if_strict(without_id, f"records of {export.table} have no id")
-        unused = stack([without_id, superseded_records(records, export).selectExpr("*", "'superseded' as reason")])
-        reasons = {reason: f"count_if(reason = '{reason}')" for reason in ("missing_id", "superseded")}
-        written, set_aside, _ = side_by_side(
-            warehouse.spark,
-            [
-                lambda: warehouse.write(table, current_records(records, export)),
-                lambda: warehouse.write(f"{table}_set_aside", unused, **reasons),
-                lambda: warehouse.write(f"{table}_rejected_document", rejected_documents(documents, export)),
-            ],
-        )
+    unpicked, read = measured_checkpoint(unpick_pages(documents, export), records="count(record_no)")
+    records = records_of(unpicked)
+    settings.stop_if_strict(records.where(F.isnull(export.key)), f"records of {export.table} have no id")
+    reasons = {reason: f"count_if(reason = '{reason}')" for reason in ("missing_id", "superseded")}
+    written, set_aside, _ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.write(table, current_records(records, export)),
+        lambda: warehouse.write(f"{table}_set_aside", unused_records(records, export), **reasons),
+        lambda: warehouse.write(f"{table}_rejected_document", rejected_documents(unpicked)),
+    )
     return StageReport(
-        f"silver.{table}", read["rows"], written["rows"], set_aside["missing_id"], set_aside["superseded"]
+        f"silver.{table}", read["records"], written["rows"], set_aside["missing_id"], set_aside["superseded"]
     ).verified()
 
 
 def write_wide_dimension(warehouse: Warehouse, export: EntityExport, dimension: DataFrame) -> None:
     """Write companies or groups with one column for every attribute name found among them."""
-    table = f"shape.{export.dimension}"
-    with spooled(attributes.attribute_cells(dimension, export.key)) as (cells, _):
-        rows_in, names = side_by_side(warehouse.spark, [dimension.count, lambda: attributes.attribute_columns(cells)])
-        written = warehouse.write(table, attributes.widen(dimension, cells, export.key, names))
-    reconcile(table, written, {"rows": rows_in})
+    entities, read = measured_checkpoint(attributes.with_cells(dimension))
+    written = warehouse.write(export.wide_table, attributes.widen(entities, attributes.filled_columns(entities)))
+    reconcile(export.wide_table, written, read)
 
 
 def write_rates(warehouse: Warehouse, documents: DataFrame, settings: Settings) -> StageReport:
-    """Write the rate points and their declared coverage, and beside them all that was not used."""
+    """Write the rate points and their declared coverage, and beside them the documents and points not used."""
     stop_on_rejected_documents(documents, RATES, settings)
-    points = rates.exported_points(documents)
+    extent = {column: f"max({column})" for column in ("from_ms", "till_ms", "points")}
+    rejected = rejected_documents(parse_documents(documents, RATES))
+    points, declared, _ = side_by_side(
+        warehouse.spark,
+        lambda: checkpoint(rates.exported_points(documents)),
+        lambda: warehouse.write(COVERAGE_TABLE, rates.export_extent(documents), **extent),
+        lambda: warehouse.write(f"{RATE_TABLE}_rejected_document", rejected),
+    )
     faulty = points.where("reason is not null")
     settings.stop_if_strict(faulty, "rate points are faulty")
-    extent = {column: f"max({column})" for column in ("from_ms", "till_ms", "points")}
-    declared, written, set_aside, _ = side_by_side(
+    written, set_aside = side_by_side(
         warehouse.spark,
-        [
-            lambda: warehouse.write(COVERAGE_TABLE, rates.export_extent(documents), **extent),
-            lambda: warehouse.write(RATE_TABLE, rates.usable_points(points), currencies=CURRENCY_COUNT),
-            lambda: warehouse.write(f"{RATE_TABLE}_set_aside", faulty),
-            lambda: warehouse.write(f"{RATE_TABLE}_rejected_document", rejected_documents(documents, RATES)),
-        ],
+        lambda: warehouse.write(RATE_TABLE, rates.usable_points(points)),
+        lambda: warehouse.write(f"{RATE_TABLE}_set_aside", faulty),
     )
     return StageReport(f"silver.{RATE_TABLE}", declared["points"], written["rows"], set_aside["rows"]).verified()
 
@@ -93,49 +100,54 @@ def write_rates(warehouse: Warehouse, documents: DataFrame, settings: Settings)
 def load_rate_book(
     warehouse: Warehouse, table: str = RATE_TABLE, tie_break: Sequence[str] = rates.EXPORT_ORDER
 ) -> RateBook:
-    """Index a written rate table once, sized by the figures taken when it was written."""
-    declared, size = (warehouse.receipt(name).get("figures") for name in (COVERAGE_TABLE, table))
-    points = warehouse.read(table)
-    extent = RateExtent(Coverage(declared["from_ms"], declared["till_ms"]), size["rows"], size["currencies"])
-    return RateBook.of(points, extent, tie_break).loaded()
+    """Index a written rate table, with the coverage that the exports declared."""
+    points, declared = warehouse.read(table), warehouse.figures(COVERAGE_TABLE)
+    return RateBook.load(points, Coverage(declared["from_ms"], declared["till_ms"]), tie_break)
 
 
 def write_matches(warehouse: Warehouse, stream: Stream, live: DataFrame, book: RateBook) -> StageReport:
     """Write one row per live fact with its rate, or the reason there is none. Facts stay as they are."""
-    table = f"core.{stream.name}_fx"
     matches = match_rates(live, stream.layout, book).select(
         stream.layout.key, "fx_instant_ms", "fx_rate_id", "fx_rate", "fx_quarantine_reason"
     )
     undecided = "count_if((fx_rate is null) = (fx_quarantine_reason is null))"
     rows_in, written = side_by_side(
-        warehouse.spark, [live.count, lambda: warehouse.write(table, matches, undecided=undecided)]
+        warehouse.spark, live.count, lambda: warehouse.write(stream.match_table, matches, undecided=undecided)
     )
-    reconcile(table, written, {"undecided": 0})
-    return StageReport(f"silver.{table}", rows_in, written["rows"]).verified()
+    reconcile(stream.match_table, written, {"undecided": 0})
+    return StageReport(f"silver.{stream.match_table}", rows_in, written["rows"]).verified()
+
+
+def validate_keys(stream: Stream, live: DataFrame, settings: Settings) -> KeySplit:
+    """Split a stream's live facts by whether their id can be trusted. A strict run stops on a repeated id."""
+    keys = split_by_key(live, [stream.layout.key])
+    settings.stop_if_strict(keys.repeated, f"duplicate keys in stream {stream.name}")
+    return keys
 
 
 def judge_facts(keys: KeySplit, stream: Stream, book: RateBook) -> DataFrame:
-    """Every distinct live row with its `copies`, and either its price or its `quarantine_reason`."""
+    """Every distinct live row with its `copies`, and either its price or its `quarantine_reason`.
+
+    Rates are looked up again rather than joined from the match table, which would shuffle every fact.
+    """
     untrusted = keys.unsound.selectExpr("*", "'bad_key' as quarantine_reason")
     return stack([appraise(keys.sound, stream.layout, book), untrusted])
 
 
-def _lot(name: str | None) -> Column:
-    return F.col("lot") if name is None else F.lit(name)
+def in_lot(judged: DataFrame, lot: str) -> DataFrame:
+    """Assign newly judged facts to a lot, or to its gap lot if they fell into a gap in the rates."""
+    in_gap = F.col("quarantine_reason") == NO_RATE_POINT
+    return judged.withColumn("lot", F.when(in_gap, lot + GAP_LOT_SUFFIX).otherwise(lot))
 
 
-def promoted_rows(judged: DataFrame, stream: Stream, lot: str | None = None) -> DataFrame:
-    """The priced rows as they are stored: in the given lot, or else in their own."""
-    priced = judged.where("quarantine_reason is null")
-    return priced.select(*stream.layout.columns, *PRICE_COLUMNS, _lot(lot).alias("lot"))
+def promoted_rows(judged: DataFrame, stream: Stream) -> DataFrame:
+    """The priced facts, as they are stored."""
+    return judged.where("quarantine_reason is null").select(*stream.layout.columns, *PRICE_COLUMNS, *LOT)
 
 
-def quarantined_rows(judged: DataFrame, stream: Stream, lot: str | None = None) -> DataFrame:
-    """The other rows as they are stored, without any price: in the given lot or its gap lot, or else in their own."""
-    gap_lot = _lot(lot and lot + GAP_LOT_SUFFIX)
-    lots = F.when(F.expr(f"quarantine_reason = '{NO_RATE_POINT}'"), gap_lot).otherwise(_lot(lot))
-    unpriced = judged.where("quarantine_reason is not null")
-    return unpriced.select(*stream.layout.columns, "quarantine_reason", lots.alias("lot"))
+def quarantined_rows(judged: DataFrame, stream: Stream) -> DataFrame:
+    """The other facts, as they are stored: with their reason and without any price."""
+    return judged.where("quarantine_reason is not null").select(*stream.layout.columns, "quarantine_reason", *LOT)
 
 
 def write_priced_facts(
@@ -143,22 +155,20 @@ def write_priced_facts(
 ) -> StageReport:
     """Write a stream's promoted facts, its quarantined facts, and a tally of the copies dropped.
 
-    The keys are validated first. The rates are asked for only then, so they can load meanwhile.
+    The rates load while the keys are validated. Stops unless the three add up to the live rows.
     """
-    key = stream.layout.key
-    with split_by_key(live, [key]) as keys:
-        settings.stop_if_strict(keys.repeated, f"duplicate keys in stream {stream.name}")
-        judged = judge_facts(keys, stream, load_book())
-        dropped = keys.copied.selectExpr(key, "copies - 1 as dropped_copies")
-        promoted, quarantined, rows_in, _ = side_by_side(
-            warehouse.spark,
-            [
-                lambda: warehouse.write(stream.promoted_table, promoted_rows(judged, stream, BUILD_LOT), LOT),
-                lambda: warehouse.write(stream.quarantine_table, quarantined_rows(judged, stream, BUILD_LOT), LOT),
-                live.count,
-                lambda: warehouse.write(f"{stream.promoted_table}_dropped", dropped),
-            ],
-        )
+    keys, book = side_by_side(warehouse.spark, lambda: validate_keys(stream, live, settings), load_book)
+    judged = in_lot(judge_facts(keys, stream, book), BUILD_LOT)
+    # No promoted fact is in a gap. Seeing that their lot is constant spares Spark a sort before the write.
+    priced = promoted_rows(judged, stream).withColumn("lot", F.lit(BUILD_LOT))
+    dropped = keys.copied.selectExpr(stream.layout.key, "copies - 1 as dropped_copies")
+    rows_in, promoted, quarantined, _ = side_by_side(
+        warehouse.spark,
+        live.count,
+        lambda: warehouse.write(stream.promoted_table, priced, LOT),
+        lambda: warehouse.write(stream.quarantine_table, quarantined_rows(judged, stream), LOT),
+        lambda: warehouse.write(stream.dropped_table, dropped),
+    )
     return StageReport(
         f"silver.{stream.promoted_table}", rows_in, promoted["rows"], quarantined["rows"], keys.surplus_copies
     ).verified()
@@ -169,8 +179,10 @@ def _read_conformed(warehouse: Warehouse, stream: Stream, table: str) -> DataFra
 
 
 def read_promoted(warehouse: Warehouse, streams: Iterable[Stream]) -> DataFrame:
+    """The stored promoted facts of the streams, under their shared column names."""
     return stack(_read_conformed(warehouse, stream, stream.promoted_table) for stream in streams)
 
 
 def read_quarantined(warehouse: Warehouse, streams: Iterable[Stream]) -> DataFrame:
+    """The stored quarantined facts of the streams, under their shared column names."""
     return stack(_read_conformed(warehouse, stream, stream.quarantine_table) for stream in streams)

@@ -1,5 +1,9 @@
-"""Ready-made queries. Each takes (spark, source_dir) and returns a DataFrame.
+"""Ready-made queries. Each takes (spark, source_dir), starts from the source tables there and returns a DataFrame.
 
-Those that write do so into a new warehouse in the shared scratch space, unless they are
-given a `warehouse_dir`.
+Queries that write tables take a `warehouse_dir`, and otherwise use a new warehouse in the
+shared scratch space. They return what they read back from it. Their `settings` give the
+period, and strict mode for the tables that they write.
+
+Queries that only report take a `period`. To ask many of them about one drop, build a
+warehouse once and hand its tables to the functions in `flowledger.reports`.
 """

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowledger.errors import PlannedStop
+from flowledger.interruptions import StoppingWarehouse
 from flowledger.operators.facts import DEPOSITS, FEES
 from flowledger.operators.flows import MEASURES, money_flows, sum_measures
 from flowledger.operators.joins import stack
@@ -19,12 +20,14 @@ from flowledger.plans.build import build_warehouse, restate_month
 from flowledger.plans.drop import Drop
 from flowledger.reports import audits, rollups
 from flowledger.session import side_by_side
-from flowledger.settings import Period, Settings
+from flowledger.settings import DEFAULT_PERIOD, Period, Settings
 from flowledger.sources.tables import read_delivered
 from flowledger.sources.warehouse import Warehouse
 
+RESTATED_MONTH = "2025-09"
 
-def built_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None, settings: Settings) -> Warehouse:
+
+def _built_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None, settings: Settings) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
     build_warehouse(Drop(spark, source_dir, settings), warehouse)
     return warehouse
@@ -33,39 +36,24 @@ def built_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | N
 def warehouse_build(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Build all six layers, and return the published edges with both ends named and shaped."""
-    network = gold.read_network(built_warehouse(spark, source_dir, warehouse_dir, settings))
-    with_source = describe(network.edges, network.nodes, "source_node_id", source_name="name", source_shape="node_shape")
-    return describe(with_source, network.nodes, "target_node_id", target_name="name", target_shape="node_shape").select(
-        *(f"{end}_{column}" for end in ("source", "target") for column in ("node_id", "name", "shape")),
-        "focal_group_id",
-        "focal_company_id",
-        "counterpart_id",
-        "direction",
-        "month",
-        *MEASURES,
-    )
-
-
-class StoppingWarehouse(Warehouse):
-    """A warehouse for recovery drills: the job stops when it comes to write one table."""
-
-    def __init__(self, warehouse: Warehouse, stop_at: str):
-        super().__init__(warehouse.spark, warehouse.root)
-        self.stop_at = stop_at
+    """Build all six layers, and return the published network as a graph tool would draw it.
 
-    def write(self, table: str, *arguments, **options):
-        if table == self.stop_at:
-            raise PlannedStop(f"stopped before writing {table}")
-        return super().write(table, *arguments, **options)
+    One row per company, counterpart, direction and month, with the name and shape of both
+    ends. Every source transaction is in one edge, set aside with a reason, or dropped as a copy.
+    """
+    network = gold.read_network(_built_warehouse(spark, source_dir, warehouse_dir, settings))
+    edges = describe(network.edges, network.nodes, "source_node_id", source_name="name", source_shape="node_shape")
+    edges = describe(edges, network.nodes, "target_node_id", target_name="name", target_shape="node_shape")
+    ends = (f"{end}_{column}" for end in ("source", "target") for column in ("node_id", "name", "shape"))
+    return edges.select(*ends, "focal_group_id", "focal_company_id", "counterpart_id", "direction", "month", *MEASURES)
 
 
 def warehouse_restart(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """A recovery drill: stop a build inside the shape layer, resume it, and resume it once more.
+    """Rehearse recovery: stop a build inside the shape layer, resume it, and run it once more when finished.
 
-    Returns the edges summed per group and month, which must equal those of an undisturbed build.
+    Returns the edges summed per focal group and month, which equal those of an undisturbed build.
     """
     drop, warehouse = Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir)
     with suppress(PlannedStop):
@@ -82,31 +70,40 @@ def month_restatement(
     source_dir: str,
     warehouse_dir: str | None = None,
     settings: Settings = Settings(),
-    month: date | str = "2025-09",
+    month: date | str = RESTATED_MONTH,
 ) -> DataFrame:
-    """Build, replace one month of deposits by `restated_deposits`, and return the money flows afterwards."""
-    warehouse = built_warehouse(spark, source_dir, warehouse_dir, settings)
+    """Build, replace one landed month of deposits by `restated_deposits`, and return all money flows afterwards.
+
+    The month's deposits that were not delivered again disappear, and restated rows of other
+    dates are set aside. The flows equal those of a fresh build from the changed deposits.
+    """
+    warehouse = _built_warehouse(spark, source_dir, warehouse_dir, settings)
     restate_month(warehouse, DEPOSITS, month, read_delivered(spark, source_dir, "restated_deposits"), settings)
     return warehouse.read(gold.FLOW_TABLE).drop("source")
 
 
 def restatement_preview(
-    spark: SparkSession, source_dir: str, settings: Settings = Settings(), month: date | str = "2025-09"
+    spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD, month: date | str = RESTATED_MONTH
 ) -> DataFrame:
-    """The flows that `month_restatement` would add, remove or change, to be approved before it is applied."""
-    drop = Drop(spark, source_dir, settings)
+    """Show what `month_restatement` would do, so that it can be approved before it is applied.
+
+    One row per flow that it would add, remove or change, with the measures before and after.
+    """
+    drop = Drop(spark, source_dir, Settings(period))
     in_month = Period.of_months(month, month).contains(DEPOSITS.layout.date).eqNullSafe(True)
     deposits = stack([drop.table(DEPOSITS.source).where(~in_month), drop.table("restated_deposits").where(in_month)])
-    (transactions, fees, entities), restated = side_by_side(
-        spark, [drop.spooled_network_inputs, lambda: Drop(spark, source_dir, settings, deposits=deposits).transactions]
-    )
-    return rollups.changed_flows(*(money_flows(version, fees, entities) for version in (transactions, restated)))
+    amended = Drop(spark, source_dir, drop.settings, deposits=deposits)
+    (transactions, fees, entities), restated = side_by_side(spark, drop.network_inputs, lambda: amended.transactions)
+    return rollups.changed_flows(money_flows(transactions, fees, entities), money_flows(restated, fees, entities))
 
 
 def stage_reports(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Build, and return from the audit table the rows in, out, quarantined and dropped at each stage."""
+    """Build, and return the run's entries in the audit table.
+
+    One row per stage that could lose or multiply rows, with its rows in, out, quarantined and dropped.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     return read_reports(warehouse, run_id=build_warehouse(Drop(spark, source_dir, settings), warehouse))
 
@@ -114,13 +111,16 @@ def stage_reports(
 def conservation_audit(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Build, and prove from the stored layers that no transaction, volume or fee was lost or invented."""
-    warehouse = built_warehouse(spark, source_dir, warehouse_dir, settings)
+    """Build, and prove from the stored tables that no transaction, volume or fee was lost or invented.
+
+    One row per layer, with what it holds and what it set aside. Stops if a layer does not add up.
+    """
+    warehouse = _built_warehouse(spark, source_dir, warehouse_dir, settings)
     return audits.conservation(Drop(spark, source_dir, settings), warehouse)
 
 
 def warehouse_inventory(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Build, and list the main tables found in each layer with their row counts."""
-    return audits.inventory(built_warehouse(spark, source_dir, warehouse_dir, settings))
+    """Build, and list the main tables then found in each layer, with their row counts."""
+    return audits.inventory(_built_warehouse(spark, source_dir, warehouse_dir, settings))

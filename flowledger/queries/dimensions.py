@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowledger.operators.attributes import attribute_cells
+from flowledger.operators.attributes import list_cells, with_cells
 from flowledger.operators.joins import stack
 from flowledger.operators.network import with_source_as_text
-from flowledger.plans import gold, silver
+from flowledger.plans import gold, partial_builds, silver
 from flowledger.plans.drop import Drop
-from flowledger.session import side_by_side
+from flowledger.session import for_each
 from flowledger.settings import Settings
-from flowledger.sources.documents import COMPANIES, ENTITY_EXPORTS, GROUPS, RATES, EntityExport
+from flowledger.sources.documents import COMPANIES, ENTITY_EXPORTS, GROUPS, EntityExport
 from flowledger.sources.tables import read_declared
 from flowledger.sources.warehouse import Warehouse
 
@@ -37,13 +35,17 @@ STANDARD_ATTRIBUTES = (
 
 def _core_dimension(warehouse: Warehouse, source_dir: str, export: EntityExport, settings: Settings) -> DataFrame:
     silver.write_dimension(warehouse, export, read_declared(warehouse.spark, source_dir, export.table), settings)
-    return warehouse.read(f"core.{export.dimension}")
+    return warehouse.read(export.core_table)
 
 
 def core_company(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Unpick the nested company exports into one flat row per company, with its parent group."""
+    """Unpick the nested company exports into one flat row per company, with the key to its parent group.
+
+    Of records with the same id, the one exported last wins whole. Rejected pages, superseded
+    records and records without an id are written aside. The countries are returned joined by '|'.
+    """
     companies = _core_dimension(Warehouse(spark, warehouse_dir), source_dir, COMPANIES, settings)
     return companies.withColumn("countries_of_operation", F.array_join("countries_of_operation", "|"))
 
@@ -51,24 +53,32 @@ def core_company(
 def core_corporate_group(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Unpick the paged group exports into one flat row per group, with its attributes as JSON."""
+    """Unpick the paged group exports into one flat row per group, by the rules of `core_company`.
+
+    Attributes vary in shape, so they are carried forward as JSON.
+    """
     return _core_dimension(Warehouse(spark, warehouse_dir), source_dir, GROUPS, settings)
 
 
 def core_exchange_rate(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Turn the rate documents' positional tuples into a table of validity intervals."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    silver.write_rates(warehouse, read_declared(spark, source_dir, RATES.table), settings)
+    """Turn the rate documents' positional tuples into one row per point: a GBP rate and its validity.
+
+    Points without both bounds or a readable rate are written aside. Repeats and overlaps stay.
+    """
+    warehouse = partial_builds.rate_table(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
     return warehouse.read(silver.RATE_TABLE)
 
 
 def shape_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every attribute cell of every company and group, in long form, for any attribute names."""
+    """Resolve the attributes of all companies and groups in long form, which suits any number of names.
+
+    One row per entity and column that its attributes fill, with the value's JSON kind and its text.
+    """
     drop = Drop(spark, source_dir)
     return stack(
-        attribute_cells(drop.dimension(export), export.key).selectExpr(
+        list_cells(with_cells(drop.dimension(export)), export.key).selectExpr(
             f"'{export.entity_kind}' as entity_kind", f"{export.key} as entity_id", f"* except ({export.key})"
         )
         for export in ENTITY_EXPORTS
@@ -76,12 +86,15 @@ def shape_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shape_entity_columns(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write companies and groups with a column per attribute found, and return the standard attributes."""
+    """Write companies and groups as wide tables, with a queryable column for each attribute found.
+
+    Returns one row per entity of either kind, with the `STANDARD_ATTRIBUTES`.
+    """
     drop, warehouse = Drop(spark, source_dir), Warehouse(spark, warehouse_dir)
 
     def publish(export: EntityExport) -> DataFrame:
         silver.write_wide_dimension(warehouse, export, drop.dimension(export))
-        wide = warehouse.read(f"shape.{export.dimension}")
+        wide = warehouse.read(export.wide_table)
         return wide.selectExpr(
             f"'{export.entity_kind}' as entity_kind",
             f"{export.key} as entity_id",
@@ -89,14 +102,17 @@ def shape_entity_columns(spark: SparkSession, source_dir: str, warehouse_dir: st
             *(name if name in wide.columns else f"string(null) as {name}" for name in STANDARD_ATTRIBUTES),
         )
 
-    return stack(side_by_side(spark, (partial(publish, export) for export in ENTITY_EXPORTS)))
+    return stack(for_each(spark, publish, ENTITY_EXPORTS))
 
 
 def mart_entity(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Groups, companies and counterparties in one dimension, each counterparty tied to a group or standalone."""
+    """Unify groups, companies and counterparties, tying each counterparty to a group or leaving it standalone.
+
+    One row per kind and id. Counterparties whose id is null, clashes or is a group's are written aside.
+    """
     drop, warehouse = Drop(spark, source_dir), Warehouse(spark, warehouse_dir)
-    groups, companies = drop.dimension(GROUPS), drop.dimension(COMPANIES)
+    groups, companies = drop.groups_and_companies()
     gold.write_entities(warehouse, groups, companies, drop.table("counterparties"), settings)
     return with_source_as_text(warehouse.read(gold.ENTITY_TABLE))

@@ -1,39 +1,47 @@
-"""The feed jobs, each run over a recorded feed to its end, with what it stored as the result."""
+"""The feed jobs, each run over a recorded feed to its end, with what it stored as the result.
+
+The feed is played as a stream of `parts` batches, in message order. Unless a query says
+otherwise, neither their number nor a repeated batch changes its result.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowledger.errors import PlannedStop
+from flowledger.interruptions import StoppingJob
 from flowledger.operators.facts import FEED, STREAMS
 from flowledger.operators.joins import stack
 from flowledger.operators.network import with_source_as_text
 from flowledger.plans import gold, partial_builds, silver
 from flowledger.plans.build import build_warehouse
 from flowledger.plans.drop import Drop
-from flowledger.session import side_by_side
+from flowledger.session import for_each, side_by_side
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming import live, month_close, payments, rates
-from flowledger.streaming.batches import Batch, FeedJob
+from flowledger.streaming.batches import FeedJob
 from flowledger.streaming.inbox import REPLAY_PARTS, Replay, cut_points, play_to_end
 
 Preparation = Callable[[Drop, Warehouse], object]
 
 
-def _prepare(warehouse: Warehouse, source_dir: str, feed: str, parts: int, *needs: Preparation) -> Replay:
+def _prepare(job: FeedJob, source_dir: str, feed: str, parts: int, *needs: Preparation) -> Replay:
     """Write the tables that a job needs, and make the recorded feed ready to be played."""
-    drop = Drop(warehouse.spark, source_dir)
-    jobs = [partial(Replay, drop.spark, source_dir, feed, parts), *(partial(need, drop, warehouse) for need in needs)]
-    return side_by_side(drop.spark, jobs)[0]
+    spark = job.warehouse.spark
+    drop = Drop(spark, source_dir)
+    replay, _ = side_by_side(
+        spark,
+        lambda: Replay(spark, source_dir, feed, parts),
+        lambda: for_each(spark, lambda write: write(drop, job.warehouse), needs),
+    )
+    return replay
 
 
 def _run(job: FeedJob, source_dir: str, feed: str, parts: int, *needs: Preparation) -> Warehouse:
-    replay = _prepare(job.warehouse, source_dir, feed, parts, *needs)
+    replay = _prepare(job, source_dir, feed, parts, *needs)
     play_to_end(job, replay.stream, [replay])
     return job.warehouse
 
@@ -41,7 +49,11 @@ def _run(job: FeedJob, source_dir: str, feed: str, parts: int, *needs: Preparati
 def stream_land_monthly(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:
-    """Append each message once to its stream and month of the raw layer, and count what each slice holds."""
+    """Append each message once, unchanged, to its stream and month of the raw layer.
+
+    Returns what each slice holds. No message is too late. Those without an id or of another
+    kind than deposit, withdrawal or fee go to the stream 'rejected'.
+    """
     warehouse = _run(payments.Landing(Warehouse(spark, warehouse_dir)), source_dir, "payment_feed", parts)
     return (
         warehouse.read(payments.LANDED_TABLE)
@@ -57,7 +69,10 @@ def stream_land_monthly(
 def stream_dedup_facts(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:
-    """The append-only table of live facts: the first message for each kind and id."""
+    """Keep an append-only table of live facts that at-least-once delivery cannot double.
+
+    One row per kind and id: its first message. A correction has its own id, and is a new fact.
+    """
     warehouse = _run(payments.Intake(Warehouse(spark, warehouse_dir)), source_dir, "payment_feed", parts)
     return warehouse.read(FEED.live_table).select(
         "fact_kind",
@@ -77,7 +92,10 @@ def stream_dedup_facts(
 def stream_price_facts(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:
-    """Every accepted fact as it was priced on arrival: promoted, or quarantined with a reason."""
+    """Price live facts in GBP as they arrive, by the batch rules.
+
+    One row per accepted fact: promoted with its rate and amount, or quarantined with a reason.
+    """
     job = payments.Pricing(Warehouse(spark, warehouse_dir))
     warehouse = _run(job, source_dir, "payment_feed", parts, partial_builds.rate_table)
     return stack([silver.read_promoted(warehouse, [FEED]), silver.read_quarantined(warehouse, [FEED])]).select(
@@ -85,40 +103,32 @@ def stream_price_facts(
     )
 
 
-class InterruptedPricing(payments.Pricing):
-    """For recovery drills: fails after a batch is written but before it is recorded as done."""
-
-    def __init__(self, warehouse: Warehouse, stop_in_batch: int | None):
-        super().__init__(warehouse)
-        self.stop_in_batch = stop_in_batch
-        self.stopped = False
-
-    def handle(self, batch: Batch) -> None:
-        super().handle(batch)
-        if batch.number == self.stop_in_batch:
-            self.stopped = True
-            raise PlannedStop(f"stopped before recording batch {batch.number}")
-
-
 def stream_restart_ledger(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:
-    """A recovery drill: fail the pricing job midway, restart it, and return its ledger of messages."""
-    job = InterruptedPricing(Warehouse(spark, warehouse_dir), stop_in_batch=(parts - 1) // 2)
-    replay = _prepare(job.warehouse, source_dir, "payment_feed", parts, partial_builds.rate_table)
+    """Rehearse recovery: stop the pricing job between a batch's writes and its record, then restart it.
+
+    Returns its ledger, one row per stream and outcome, in which every message counts exactly once.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    first_run = StoppingJob(payments.Pricing(warehouse), stop_in_batch=(parts - 1) // 2)
+    replay = _prepare(first_run, source_dir, "payment_feed", parts, partial_builds.rate_table)
     try:
-        play_to_end(job, replay.stream, [replay])
+        play_to_end(first_run, replay.stream, [replay])
     except StreamingQueryException:
-        if not job.stopped:
+        if not first_run.has_stopped:
             raise
-    play_to_end(InterruptedPricing(job.warehouse, stop_in_batch=None), replay.stream, [replay])
-    return payments.read_ledger(job.warehouse)
+    play_to_end(payments.Pricing(warehouse), replay.stream, [replay])
+    return payments.read_ledger(warehouse)
 
 
 def stream_late_window(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:
-    """Monthly totals at the close, after a week of revisions, and of the facts that came too late."""
+    """Let late facts and corrections revise a closed month for seven days, and set later ones aside.
+
+    One row per kind and month, with its total at the close, its final total, and what came too late.
+    """
     job = month_close.MonthClose(Warehouse(spark, warehouse_dir))
     return _run(job, source_dir, "payment_feed", parts, partial_builds.rate_table).read(month_close.TOTALS_TABLE)
 
@@ -126,7 +136,11 @@ def stream_late_window(
 def stream_money_flow_upsert(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:
-    """The money flows kept current from the feed alone, whichever of a transaction and its fees comes first."""
+    """Keep the money flows and the published network current from the feed alone, and return the flows.
+
+    Each batch rewrites only the months that it affects. A fee counts in its transaction's
+    flow whichever of the two arrives first.
+    """
     job = live.FlowUpsert(Warehouse(spark, warehouse_dir))
     warehouse = _run(job, source_dir, "payment_feed", parts, partial_builds.rate_table, partial_builds.entity_table)
     return warehouse.read(gold.FLOW_TABLE).drop("source")
@@ -135,16 +149,23 @@ def stream_money_flow_upsert(
 def stream_rate_refresh(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:
-    """The exchange rates after every late and revised point has been upserted."""
+    """Keep the exchange rates current by upserting late and revised points.
+
+    One row per currency and start, from its latest usable message or else from the export.
+    """
     job = rates.RateRefresh(Warehouse(spark, warehouse_dir))
     warehouse = _run(job, source_dir, "rate_feed", parts, partial_builds.rate_table)
-    return warehouse.read(rates.CURRENT_RATE_TABLE).select(*rates.POINT_KEY, "valid_till_ms", "rate_id", "rate", "origin")
+    points = warehouse.read(rates.CURRENT_RATE_TABLE)
+    return points.select(*rates.POINT_KEY, "valid_till_ms", "rate_id", "rate", "origin")
 
 
 def stream_late_rate_reprice(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:
-    """What became of each fact that was quarantined for a gap in the rates, once the late rates are in."""
+    """Release the facts that were quarantined for a gap in the rates, as late points come to cover them.
+
+    One row per such fact, with its outcome and price under the final rates. No other fact is priced again.
+    """
     job = live.LateRateRepricing(Warehouse(spark, warehouse_dir))
     warehouse = _run(job, source_dir, "rate_feed", parts, partial_builds.rate_table, partial_builds.shape_layer)
     stored = stack([silver.read_promoted(warehouse, STREAMS), silver.read_quarantined(warehouse, STREAMS)])
@@ -163,7 +184,11 @@ def stream_late_rate_reprice(
 def incremental_feed_merge(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:
-    """Build a warehouse, merge the feed into it in successive timer runs, and return the money flows."""
+    """Build a warehouse, merge the feed into it in successive timer runs, and return the money flows.
+
+    Each run reads only the messages after the stored position, and inserts only facts whose
+    id the warehouse has not seen. Fees and transactions of either origin find each other.
+    """
     drop, warehouse = Drop(spark, source_dir), Warehouse(spark, warehouse_dir)
     build_warehouse(drop, warehouse)
     job, log = live.FlowUpsert(warehouse), drop.table("payment_feed")
@@ -175,16 +200,18 @@ def incremental_feed_merge(
 def stream_live_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:
-    """Run the warehouse from the payment and rate feeds together, and return the published edges."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    """Run the whole warehouse from the payment and rate feeds together, and return the published edges.
+
+    A fact is priced at the rates known when it arrives, or when a late point fills its gap, so
+    the result depends on how the two feeds interleave. Stops unless the final network and the
+    unmatched facts add up to all promoted facts.
+    """
+    job = live.LiveWarehouse(Warehouse(spark, warehouse_dir))
     payment_replay, rate_replay = side_by_side(
         spark,
-        [
-            partial(_prepare, warehouse, source_dir, "payment_feed", parts, partial_builds.entity_table),
-            partial(_prepare, warehouse, source_dir, "rate_feed", parts, partial_builds.rate_table),
-        ],
+        lambda: _prepare(job, source_dir, "payment_feed", parts, partial_builds.entity_table),
+        lambda: _prepare(job, source_dir, "rate_feed", parts, partial_builds.rate_table),
     )
-    both_feeds = live.combine_feeds(payment_replay.stream, rate_replay.stream)
-    play_to_end(live.LiveWarehouse(warehouse), both_feeds, [payment_replay, rate_replay])
-    live.reconcile_network(warehouse)
-    return with_source_as_text(warehouse.read(gold.EDGE_TABLE))
+    play_to_end(job, live.combine_feeds(payment_replay.stream, rate_replay.stream), [payment_replay, rate_replay])
+    live.reconcile_network(job.warehouse)
+    return with_source_as_text(job.warehouse.read(gold.EDGE_TABLE))

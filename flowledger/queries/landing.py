@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowledger.operators.facts import FEES, TRANSACTION, TRANSACTION_STREAMS, Stream
 from flowledger.operators.joins import stack
 from flowledger.plans import bronze, silver
-from flowledger.plans.build import COUNTERPARTY_TABLE
 from flowledger.plans.drop import SHEETS, Drop
 from flowledger.plans.extract_load import load_extracts, stop_on_rejected_files
-from flowledger.session import scratch_path, side_by_side
+from flowledger.session import for_each, scratch_path, side_by_side
 from flowledger.settings import Settings
 from flowledger.sources import extracts
 from flowledger.sources.documents import EXPORTS, check_documents
@@ -24,17 +21,21 @@ from flowledger.sources.warehouse import Warehouse
 def bronze_raw_monthly(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Land deposits and withdrawals by month, and count what each written slice holds."""
+    """Land deposits and withdrawals unchanged, by month, so that one month can be read or replaced alone.
+
+    Returns the rows and distinct ids of each written slice. Rows without a date or outside
+    the period are written aside, and counted as the slice 'out_of_period'.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     sheets = Drop(spark, source_dir).delivered([stream.source for stream in TRANSACTION_STREAMS])
 
     def land(stream: Stream) -> DataFrame:
         bronze.land_months(warehouse, stream, sheets[stream.source], settings)
-        months = warehouse.read(f"raw.{stream.name}").select("transaction_id", "month_slice")
-        strays = warehouse.read(f"raw.{stream.name}_out_of_period").selectExpr("transaction_id", "'out_of_period'")
+        months = warehouse.read(stream.raw_table).select("transaction_id", "month_slice")
+        strays = warehouse.read(stream.out_of_period_table).selectExpr("transaction_id", "'out_of_period'")
         return stream.tag(months.union(strays))
 
-    landed = stack(side_by_side(spark, (partial(land, stream) for stream in TRANSACTION_STREAMS)))
+    landed = stack(for_each(spark, land, TRANSACTION_STREAMS))
     return landed.groupBy("stream", "month_slice").agg(
         F.expr("count(*) as row_count"), F.expr("count(distinct transaction_id) as distinct_ids")
     )
@@ -43,7 +44,10 @@ def bronze_raw_monthly(
 def bronze_live(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Write the raw and live layers, and return the live transactions."""
+    """Consolidate the landed months into live tables, aligned by column name, and land fees and counterparties.
+
+    Returns every live deposit and withdrawal, repeats included, with its calendar date.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     sheets = Drop(spark, source_dir).delivered(SHEETS)
 
@@ -53,18 +57,20 @@ def bronze_live(
 
     side_by_side(
         spark,
-        [
-            *(partial(land_and_consolidate, stream) for stream in TRANSACTION_STREAMS),
-            lambda: bronze.write_live(warehouse, FEES.live_table, FEES.source, sheets[FEES.source]),
-            lambda: bronze.write_live(warehouse, COUNTERPARTY_TABLE, "counterparties", sheets["counterparties"]),
-        ],
+        lambda: for_each(spark, land_and_consolidate, TRANSACTION_STREAMS),
+        lambda: bronze.write_live(warehouse, FEES.live_table, FEES.source, sheets[FEES.source]),
+        lambda: bronze.write_live(warehouse, bronze.COUNTERPARTY_TABLE, "counterparties", sheets["counterparties"]),
     )
     live = stack(stream.tag(warehouse.read(stream.live_table)) for stream in TRANSACTION_STREAMS)
     return live.withColumn(TRANSACTION.date, F.to_date(TRANSACTION.date))
 
 
 def extract_column_contract(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """The missing, extra and reordered columns of each CSV extract, and whether it can be loaded."""
+    """Detect column drift in the CSV extracts before loading them.
+
+    One row per file, with its missing and extra columns and whether their order is the usual
+    one. A file is accepted if it has each of its sheet's headings exactly once.
+    """
     files = read_declared(spark, source_dir, "sheet_extracts")
     stop_on_rejected_files(files, settings)
     return extracts.check_headers(files)
@@ -83,7 +89,11 @@ def _load_archived(
 def extract_load_transactions(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Load the deposit and withdrawal CSV files, whatever their column order, into one typed table."""
+    """Load the deposit and withdrawal CSV files, whatever their column order, into one typed table.
+
+    Unreadable dates and amounts become null, and ids saved as numbers become plain digits.
+    Rejected files and records of the wrong length are written aside.
+    """
     rows = _load_archived(spark, source_dir, extracts.TRANSACTION_EXTRACT, warehouse_dir, settings)
     return rows.selectExpr(
         "file_id", "if(sheet = 'Deposit', 'deposit', 'withdrawal') as stream", "* except (file_id, sheet)"
@@ -93,19 +103,23 @@ def extract_load_transactions(
 def extract_load_fees(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Load the fee CSV files into a typed table, with real dates and plain link ids."""
+    """Load the fee CSV files into a typed table, with real dates and link ids that match transaction ids."""
     return _load_archived(spark, source_dir, extracts.FEE_EXTRACT, warehouse_dir, settings).drop("sheet")
 
 
 def extract_load_counterparties(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Load the counterparty CSV files wholly as text, so that '007' and line breaks survive."""
+    """Load the counterparty CSV files wholly as text, so that '007' and line breaks in descriptions survive."""
     return _load_archived(spark, source_dir, extracts.COUNTERPARTY_EXTRACT, warehouse_dir, settings).drop("sheet")
 
 
 def document_contract(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Every JSON export's status, and its declared count of records against the real one."""
+    """Check the shape of every JSON export, so that a changed source fails here rather than in the network.
+
+    One row per document, with its status and its declared count of records against the real
+    one. A wrong count is reported, but does not reject the document.
+    """
     checked = []
     for export in EXPORTS:
         documents = read_declared(spark, source_dir, export.table)

@@ -12,7 +12,7 @@ from flowledger.plans.drop import Drop
 from flowledger.plans.extract_load import load_sheets
 from flowledger.reports import audits, connections, rollups
 from flowledger.session import scratch_path
-from flowledger.settings import Settings
+from flowledger.settings import DEFAULT_PERIOD, Period, Settings
 from flowledger.sources.documents import GROUPS
 from flowledger.sources.extracts import unpack_extracts
 from flowledger.sources.warehouse import Warehouse
@@ -21,29 +21,42 @@ from flowledger.sources.warehouse import Warehouse
 def mart_money_flow(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Directed monthly flows between each company and its counterparts, with fee revenue and provenance."""
-    warehouse = partial_builds.reconciled_flows(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
+    """Sum priced transactions and their fees into directed monthly flows, with the sources behind each.
+
+    One row per company, counterpart, direction and month. A counterpart is the counterparty's
+    group, or the counterparty itself if it is standalone. Facts without a place are written
+    aside, and the job stops unless they and the flows add up to all promoted facts.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    gold.write_flows(warehouse, *Drop(spark, source_dir, settings).network_inputs(), settings)
     return with_source_as_text(warehouse.read(gold.FLOW_TABLE))
 
 
-def mart_unmatched_facts(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """The priced transactions and fees that have no place in the network, and the broken link behind each."""
-    return flows.unmatched_facts(*Drop(spark, source_dir, settings).spooled_network_inputs()).drop("month")
+def mart_unmatched_facts(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """List the priced transactions and fees that have no place in the network, so that their links can be mended.
 
+    The reason is the first broken link: company, its group, counterparty, then its group. A
+    fee either names no promoted transaction, or one that is listed here.
+    """
+    return flows.attribute_facts(*Drop(spark, source_dir, Settings(period)).network_inputs()).unmatched.drop("month")
 
-def flows_with_extracts(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """The money flows once the further rows that came as CSV extracts are added to the four sheets."""
+
+def flows_with_extracts(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The rows of `mart_money_flow` once the further rows that came as CSV extracts are added to the four sheets."""
     drop, folder = Drop(spark, source_dir), scratch_path(spark, "extracts")
     unpack_extracts(drop.table("sheet_extracts"), folder)
-    further = load_sheets(Warehouse(spark), folder, settings)
+    further = load_sheets(Warehouse(spark), folder)
     sheets = {name: stack([drop.table(name), rows]) for name, rows in further.items()}
-    return with_source_as_text(Drop(spark, source_dir, settings, **sheets).flows)
+    return with_source_as_text(Drop(spark, source_dir, Settings(period), **sheets).flows())
 
 
 def curated_node(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Publish the nodes: a circle per group and a diamond per standalone counterparty that has a flow."""
+    """Publish the nodes: a circle per group and a diamond per standalone counterparty that has a flow.
+
+    Companies, and counterparties that belong to a group, are drawn as that group.
+    """
     warehouse = partial_builds.flow_tables(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
     gold.write_nodes(warehouse)
     return with_source_as_text(warehouse.read(gold.NODE_TABLE))
@@ -52,7 +65,10 @@ def curated_node(
 def curated_edge(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Publish the directed edges, which slice by month and year and drill between group and company."""
+    """Publish one directed edge per money flow, which slices by month and year and drills down to the company.
+
+    An edge points the way the money moved. A company that deals with its own group gives a loop.
+    """
     warehouse = partial_builds.flow_tables(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
     gold.write_edges(warehouse, settings)
     return with_source_as_text(warehouse.read(gold.EDGE_TABLE))
@@ -61,72 +77,94 @@ def curated_edge(
 def network_integrity_audit(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Publish the network, then check its stored grain, endpoints, direction, hierarchy and labels."""
+    """Publish the network, then check its stored grain, endpoints, direction, hierarchy and labels.
+
+    One row per check, with the items checked and the violations. Strict mode stops on any.
+    """
     warehouse = partial_builds.curated_layer(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
     return audits.network_integrity(gold.read_network(warehouse), settings)
 
 
-def network_census(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Entities, nodes and edges counted by kind and shape, with the groups that each touches."""
-    drop = Drop(spark, source_dir, settings)
+def network_census(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Count entities, nodes and edges by kind and shape, with the distinct groups that each touches."""
+    drop = Drop(spark, source_dir, Settings(period)).without_fees()
     network = drop.spooled_network("direction", "counterpart_is_group")
-    return rollups.census(drop.spooled_entities.as_table(), network)
+    return rollups.census(drop.entities.table, network)
+
 
+def hierarchy_period_rollup(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Total every company, every group and the network, for every month, every year and the whole period.
 
-def hierarchy_period_rollup(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Totals of every company, group and the network, for every month, year and the whole period."""
-    return rollups.hierarchy_by_period(Drop(spark, source_dir, settings).edges)
+    An edge counts for its focal side only. Stops unless all the slicings add up to the same whole.
+    """
+    return rollups.hierarchy_by_period(Drop(spark, source_dir, Settings(period)).edges())
 
 
-def year_rollup(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """The full yearly network at group level."""
-    return rollups.yearly_network(Drop(spark, source_dir, settings).edges)
+def year_rollup(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Roll monthly company edges up to the full yearly network: one row per group, counterpart, direction and year."""
+    return rollups.yearly_network(Drop(spark, source_dir, Settings(period)).edges())
 
 
-def top_money_flows(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """The ten largest monthly flows in the network, with their provenance."""
-    return with_source_as_text(rollups.largest_flows(Drop(spark, source_dir, settings).flows))
+def top_money_flows(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """List the ten largest monthly flows in the whole network, with their provenance."""
+    return with_source_as_text(rollups.largest_flows(Drop(spark, source_dir, Settings(period)).flows()))
 
 
-def group_to_group_flows(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Where client groups pay each other, as booked by the paying side and by the receiving side."""
-    return rollups.between_groups(Drop(spark, source_dir, settings).network_view)
+def group_to_group_flows(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Show where client groups pay each other: one row per payer, receiver and month.
 
+    What the payer booked as sent and what the receiver booked as received stand side by side, unnetted.
+    """
+    return rollups.between_groups(Drop(spark, source_dir, Settings(period)).network_view())
 
-def relationship_fee_revenue(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """The revenue that each relationship earns, and at what rate on the money moved."""
-    return rollups.relationship_revenue(Drop(spark, source_dir, settings).network_view)
 
+def relationship_fee_revenue(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Tell finance what each pair of group and counterpart earns in fees, also in basis points of its volume."""
+    return rollups.relationship_revenue(Drop(spark, source_dir, Settings(period)).network_view())
 
-def relationship_month_change(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Which relationships start, continue, lapse or return, month by month."""
-    return rollups.relationship_changes(Drop(spark, source_dir, settings).edges, settings.period)
 
+def relationship_month_change(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Show month by month which pairs of group and counterpart are new, continuing, returned or lapsed.
 
-def segment_flows(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Monthly volume and fee revenue by the focal group's commercial tier and risk level."""
-    drop = Drop(spark, source_dir, settings)
-    groups = drop.dimension(GROUPS)
-    cells = attributes.attribute_cells(groups, GROUPS.key)
-    return rollups.by_segment(drop.edges, attributes.widen(groups, cells, GROUPS.key, rollups.RISK_ATTRIBUTES))
+    Each row has the month's volume and count beside those of the month before.
+    """
+    return rollups.relationship_changes(Drop(spark, source_dir, Settings(period)).without_fees().flows(), period)
 
 
-def distinct_counterparts_approx(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Estimated distinct counterparts of each group and of the network, by month and by year."""
-    return rollups.distinct_counterparts(Drop(spark, source_dir, settings).edges)
+def segment_flows(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Slice monthly volume and fee revenue, per direction, by the focal group's commercial tier and risk level."""
+    drop = Drop(spark, source_dir, Settings(period))
+    groups = attributes.widen(attributes.with_cells(drop.dimension(GROUPS)), rollups.RISK_ATTRIBUTES)
+    return rollups.by_segment(drop.flows(), groups)
 
 
-def group_clusters(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Clusters of client groups that payments tie together, directly or through other client groups."""
-    drop = Drop(spark, source_dir, settings)
+def distinct_counterparts_approx(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Estimate, to about 1%, the distinct counterparts of each group and of the network, by month and by year."""
+    return rollups.distinct_counterparts(Drop(spark, source_dir, Settings(period)).without_fees().edges())
+
+
+def group_clusters(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Find the clusters of client groups that payments tie together, directly or through other client groups.
+
+    One row per group, with its cluster's least id and size, and its own number of linked groups.
+    """
+    drop = Drop(spark, source_dir, Settings(period)).without_fees()
     return connections.group_clusters(drop.spooled_network(*connections.LINK, "counterpart_is_group"))
 
 
-def downstream_reach(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Every node that the arrows out of the largest client group lead to, by the fewest hops."""
-    return connections.downstream_of(Drop(spark, source_dir, settings).spooled_network(*connections.LINK, "gbp_volume"))
+def downstream_reach(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Follow the arrows out of the largest client group, however far they lead.
+
+    One row per node reached, with the fewest hops and the node through which they pass last.
+    """
+    drop = Drop(spark, source_dir, Settings(period)).without_fees()
+    return connections.downstream_of(drop.spooled_network(*connections.LINK, "gbp_volume"))
+
 
+def node_flow_rank(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Score every node by how much of the network's money leads to it, directly or through others.
 
-def node_flow_rank(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Every node scored by how much of the network's money leads to it, directly or through others."""
-    return connections.flow_rank(Drop(spark, source_dir, settings).spooled_network(*connections.LINK, "gbp_volume"))
+    This is PageRank weighted by GBP volume: 20 iterations with damping 0.85. Scores add up to 1.
+    """
+    drop = Drop(spark, source_dir, Settings(period)).without_fees()
+    return connections.flow_rank(drop.spooled_network(*connections.LINK, "gbp_volume"))

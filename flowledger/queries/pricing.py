@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.operators.facts import STREAMS, Stream
 from flowledger.operators.joins import stack
-from flowledger.operators.keys import repeated_keys, split_by_key
 from flowledger.plans import partial_builds, silver
 from flowledger.plans.accounting import reconcile
 from flowledger.plans.drop import Drop
 from flowledger.reports import pricing
-from flowledger.session import side_by_side
-from flowledger.settings import Settings
+from flowledger.session import for_each, side_by_side
+from flowledger.settings import DEFAULT_PERIOD, Period, Settings
 from flowledger.sources.scratch import measured_checkpoint
 from flowledger.sources.warehouse import Warehouse
 
@@ -24,31 +21,42 @@ FACT_COLUMNS = ("stream", "fact_id", "fact_date", "currency", "amount_ccy")
 def core_fx_match(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """For every live fact, the GBP rate in force at its instant, or the reason there is none."""
+    """Find for every live fact the GBP rate in force at its instant, or the reason there is none.
+
+    One row per fact, repeats included. Matches are stored apart from the facts, so that a
+    wrong choice of rate can be told from wrong arithmetic.
+    """
     drop, warehouse = Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir)
 
     def match(stream: Stream) -> DataFrame:
-        silver.write_matches(warehouse, stream, drop.live(stream), drop.loaded_rate_book)
-        return stream.tag(warehouse.read(f"core.{stream.name}_fx").withColumnRenamed(stream.layout.key, "fact_id"))
+        silver.write_matches(warehouse, stream, drop.live(stream), drop.rate_book)
+        return stream.tag(warehouse.read(stream.match_table).withColumnRenamed(stream.layout.key, "fact_id"))
 
-    return stack(side_by_side(spark, (partial(match, stream) for stream in STREAMS)))
+    return stack(for_each(spark, match, STREAMS))
 
 
 def shape_validate_keys(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """The ids that repeat within a stream, which would inflate volume and fan out fees."""
+    """Find the ids that repeat within a stream, which would inflate volume and fan out fees.
+
+    One row per stream and id, null included. One version means plain copies; more mean a clash.
+    """
     drop = Drop(spark, source_dir, settings)
-    found = []
-    for stream in STREAMS:
-        repeats = repeated_keys(drop.live(stream), [stream.layout.key])
-        settings.stop_if_strict(repeats, f"duplicate keys in stream {stream.name}")
-        found.append(stream.tag(repeats.withColumnRenamed(stream.layout.key, "fact_id")))
-    return stack(found)
+
+    def repeats(stream: Stream) -> DataFrame:
+        keys = silver.validate_keys(stream, drop.live(stream), settings)
+        return stream.tag(keys.repeated.withColumnRenamed(stream.layout.key, "fact_id"))
+
+    return stack(for_each(spark, repeats, STREAMS))
 
 
 def shape_gbp_facts(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Every trustworthy deposit, withdrawal and fee in GBP at its own instant, with the rate used."""
+    """Price every trustworthy deposit, withdrawal and fee in GBP at its own instant, keeping the rate used.
+
+    Exact copies count once. A fact is promoted if its id is its own within its stream, and it
+    has a rate and an amount. All others are written to quarantine.
+    """
     warehouse = partial_builds.shape_layer(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
     return silver.read_promoted(warehouse, STREAMS).select(*FACT_COLUMNS, "fx_rate_id", "fx_rate", "gbp_amount")
 
@@ -56,49 +64,60 @@ def shape_gbp_facts(
 def shape_quarantine(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Every fact that cannot be priced or trusted, with one reason each."""
+    """Keep every fact that cannot be priced or trusted, rather than misprice or drop it.
+
+    Each has the first reason that applies: a bad key, a missing rate, then a missing amount.
+    """
     warehouse = partial_builds.shape_layer(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
     return silver.read_quarantined(warehouse, STREAMS).select(*FACT_COLUMNS, "quarantine_reason")
 
 
-def quarantine_ledger(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """All live facts by outcome. Stops unless each stream's outcomes add up to its live rows."""
-    drop = Drop(spark, source_dir, settings)
+def quarantine_ledger(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Account for all live facts: promoted, dropped as a copy, or quarantined by reason.
+
+    One row per stream and outcome, with its share. Stops unless they add up to the live rows.
+    """
+    drop = Drop(spark, source_dir, Settings(period))
 
     def ledger(stream: Stream) -> DataFrame:
         live = drop.live(stream)
-        with split_by_key(live, [stream.layout.key]) as keys:
-            outcomes = pricing.outcome_ledger(stream.tag(silver.judge_facts(keys, stream, drop.loaded_rate_book)))
-            live_rows, (outcomes, figures) = side_by_side(
-                spark, [live.count, lambda: measured_checkpoint(outcomes, live_rows="coalesce(sum(row_count), 0)")]
-            )
+        live_rows, keys, book = side_by_side(
+            spark, live.count, lambda: silver.validate_keys(stream, live, drop.settings), lambda: drop.rate_book
+        )
+        outcomes = pricing.outcome_ledger(stream.tag(silver.judge_facts(keys, stream, book)))
+        outcomes, figures = measured_checkpoint(outcomes, live_rows="coalesce(sum(row_count), 0)")
         reconcile(f"ledger of stream {stream.name}", figures, {"live_rows": live_rows})
         return outcomes
 
-    _, *ledgers = side_by_side(spark, [lambda: drop.loaded_rate_book, *(partial(ledger, stream) for stream in STREAMS)])
-    return stack(ledgers)
+    return stack(for_each(spark, ledger, STREAMS))
 
 
 def fee_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """GBP fees per linked transaction and stream, so that ids shared by two streams stay apart."""
+    """Total the promoted GBP fees per linked id and fee type, so that ids shared by two streams stay apart."""
     return pricing.fee_totals(Drop(spark, source_dir).fees)
 
 
 def fx_lineage(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Trace the stored GBP figures back to the rate points that priced them."""
+    """Trace the stored GBP figures back to the rate table.
+
+    One row per rate point that priced a fact, with how much rests on it and how many of its
+    facts disagree with its rate or validity. Stops if a stored price names no point.
+    """
     drop, warehouse = Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir)
-    writers = (partial_builds.shape_layer, partial_builds.rate_table)
-    side_by_side(spark, (partial(write, drop, warehouse) for write in writers))
+    for_each(spark, lambda write: write(drop, warehouse), [partial_builds.shape_layer, partial_builds.rate_table])
     return pricing.rate_lineage(silver.read_promoted(warehouse, STREAMS), warehouse.read(silver.RATE_TABLE))
 
 
-def gbp_quantiles_approx(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """The typical and the extreme GBP size of deposits, withdrawals and fees in each month."""
-    return pricing.size_quantiles(stack(Drop(spark, source_dir, settings).promoted()))
+def gbp_quantiles_approx(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Estimate the typical and the extreme GBP size of promoted facts, per stream and month."""
+    return pricing.size_quantiles(stack(Drop(spark, source_dir, Settings(period)).promoted()))
+
 
+def fee_tariff_fit(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Learn the effective flat fee and percentage of each stream and payment scheme.
 
-def fee_tariff_fit(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Each payment scheme's effective flat fee and percentage, tested on the period's last month."""
-    return pricing.fit_tariffs(*Drop(spark, source_dir, settings).promoted(), test_from=settings.period.last_month)
+    The period's last month is held out, and shows how well each tariff predicts fees.
+    """
+    return pricing.fit_tariffs(*Drop(spark, source_dir, Settings(period)).promoted(), test_from=period.last_month)

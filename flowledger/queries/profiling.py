@@ -1,8 +1,14 @@
-"""Profile a drop before building from it. These read the raw sources, repeats included, and write no table."""
+"""Profile a drop before building from it.
+
+These read the raw sources, repeats and stray dates included, and write no table. Values
+compare exactly: case and white space matter, and empty text is not null.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowledger.functions.instants import month_label
@@ -13,65 +19,62 @@ from flowledger.operators.joins import stack
 from flowledger.operators.ranking import exact_medians
 from flowledger.plans.drop import SHEETS, Drop
 from flowledger.reports import columns, rate_series
-from flowledger.session import side_by_side
-from flowledger.settings import BASE_CURRENCY, Settings
+from flowledger.session import for_each, side_by_side
+from flowledger.settings import BASE_CURRENCY, DEFAULT_PERIOD, Period
 from flowledger.sources.documents import COMPANIES, ENTITY_EXPORTS, GROUPS
-from flowledger.sources.scratch import checkpoint, small_frame
+from flowledger.sources.scratch import checkpoint, measure, small_frame
 
 TRANSACTION_CATEGORIES = ("tx_currency", "booking_entity", "scheme", "transaction_type")
 FEE_CATEGORIES = ("fee_currency", "fee_type", "fee_detail")
 COMPANY_CATEGORIES = ("status", "vertical")
 
-FINDING_ACTIONS = {
-    "column_order": "keep",
-    "ids_in_both_streams": "keep",
-    "standalone_counterparties": "keep",
-    "unsorted_rate_series": "keep",
-    "mixed_group_attributes": "keep",
-    "unlinked_fees": "quarantine",
-    "unknown_companies": "quarantine",
-    "unknown_counterparties": "quarantine",
-    "unpriced_currencies": "quarantine",
-    "outside_rate_coverage": "quarantine",
-    "rate_gaps": "quarantine",
-    "doubtful_amounts": "review",
-}
-
 
 def _raw_facts(drop: Drop, stream: Stream) -> DataFrame:
     rows = drop.table(stream.source).withColumn("instant_ms", stream.layout.instant())
     return stream.layout.conform(rows)
 
 
+def _per_fact_table(drop: Drop, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`describe` each of the three fact tables, under its `table_name`."""
+
+    def described(stream: Stream) -> DataFrame:
+        return describe(_raw_facts(drop, stream)).select(F.lit(stream.source).alias("table_name"), "*")
+
+    return stack(for_each(drop.spark, described, STREAMS))
+
+
 def _transaction_column(drop: Drop, column: str) -> DataFrame:
     return stack(drop.table(stream.source).select(column) for stream in TRANSACTION_STREAMS)
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every column of the four sheets: type, filled rows, null share, distinct values and examples."""
+    """Profile every column of the four sheets: type, filled rows, null share, exact distinct values and examples."""
     return columns.profile(Drop(spark, source_dir).delivered(SHEETS))
 
 
 def column_profile_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A cheap profile for very large sheets: exact null counts and estimated distinct counts."""
+    """Profile very large sheets cheaply: each column's exact filled rows, and its distinct values to about 1%."""
     return columns.sketch_profile(Drop(spark, source_dir).delivered(SHEETS))
 
 
 def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The values of each categorical column: the currencies, schemes and odd labels that a build will meet."""
+    """Count the values of each categorical column: the currencies, schemes and odd labels that a build will meet."""
     drop = Drop(spark, source_dir)
-    tables = {stream.source: drop.table(stream.source).select(*TRANSACTION_CATEGORIES) for stream in TRANSACTION_STREAMS}
-    tables[FEES.source] = drop.table(FEES.source).select(*FEE_CATEGORIES)
-    tables[COMPANIES.source] = drop.dimension(COMPANIES).select(*COMPANY_CATEGORIES)
-    return columns.value_counts(tables)
+    return columns.value_counts(
+        {
+            DEPOSITS.source: drop.table(DEPOSITS.source).select(*TRANSACTION_CATEGORIES),
+            WITHDRAWALS.source: drop.table(WITHDRAWALS.source).select(*TRANSACTION_CATEGORIES),
+            FEES.source: drop.table(FEES.source).select(*FEE_CATEGORIES),
+            COMPANIES.source: drop.dimension(COMPANIES).select(*COMPANY_CATEGORIES),
+        }
+    )
 
 
 def amount_sanity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Null, zero and negative amounts, and the extremes, of each fact table."""
-    drop = Drop(spark, source_dir)
-    return stack(
-        _raw_facts(drop, stream).selectExpr(
-            f"'{stream.source}' as table_name",
+    """Flag each fact table's null, zero and negative amounts, and its extremes, before they are summed into edges."""
+
+    def doubts(facts: DataFrame) -> DataFrame:
+        return facts.selectExpr(
             "count(*) as row_count",
             "count_if(amount_ccy is null) as null_count",
             "count_if(amount_ccy = 0) as zero_count",
@@ -79,24 +82,20 @@ def amount_sanity(spark: SparkSession, source_dir: str) -> DataFrame:
             "min(amount_ccy) as min_amount",
             "max(amount_ccy) as max_amount",
         )
-        for stream in STREAMS
-    )
+
+    return _per_fact_table(Drop(spark, source_dir), doubts)
 
 
 def amount_median_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The count, exact median and maximum of unconverted amounts, per fact table and currency."""
-    drop = Drop(spark, source_dir)
-    amounts = stack(
-        _raw_facts(drop, stream).selectExpr(f"'{stream.source}' as table_name", "currency", "amount_ccy")
-        for stream in STREAMS
-    )
+    """Give the count, exact median and maximum of unconverted amounts, per fact table and currency."""
+    amounts = _per_fact_table(Drop(spark, source_dir), lambda facts: facts.select("currency", "amount_ccy"))
     return exact_medians(amounts.where("currency is not null"), ["table_name", "currency"], "amount_ccy").selectExpr(
         "table_name", "currency", "value_count as amount_count", "median as median_amount", "maximum as max_amount"
     )
 
 
 def key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether each source's natural key is really filled and unique."""
+    """Test whether the natural key of each sheet, and of company and group records, is filled and unique."""
     drop = Drop(spark, source_dir)
     keys = {stream.source: drop.table(stream.source).select(stream.layout.key) for stream in STREAMS}
     keys["counterparties"] = drop.table("counterparties").select("cp_id")
@@ -105,7 +104,7 @@ def key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ids_in_both_streams(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ids used by both deposits and withdrawals, which a plain union or fee join would confuse."""
+    """List the ids used by both deposits and withdrawals, which a plain union or fee join would confuse."""
     drop = Drop(spark, source_dir)
     ids = {f"{stream.name}_rows": drop.table(stream.source).select("transaction_id") for stream in TRANSACTION_STREAMS}
     shared = columns.tally_keys(**ids).where("key is not null and deposit_rows > 0 and withdrawal_rows > 0")
@@ -113,7 +112,7 @@ def ids_in_both_streams(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fee_fanout_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many transaction ids carry one fee, two fees, and so on: the fan-out of joining them."""
+    """Show how many transaction ids carry one fee, two fees, and so on, to size the fan-out of joining them."""
     drop = Drop(spark, source_dir)
     per_id = columns.tally_keys(
         fees_per_txn=drop.table(FEES.source).select("link_id"), transactions=_transaction_column(drop, "transaction_id")
@@ -122,34 +121,32 @@ def fee_fanout_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return linked.groupBy("fees_per_txn").agg(F.expr("count(*) as num_transactions"))
 
 
-def date_range_profile(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Whether the facts span the period, and whether their month labels agree with their dates."""
-    drop = Drop(spark, source_dir)
-
-    def dates_of(stream: Stream) -> DataFrame:
-        label = "tx_month" if stream in TRANSACTION_STREAMS else "string(null)"
-        days = _raw_facts(drop, stream).groupBy("fact_date", F.expr(f"{label} as label")).count()
+def date_range_profile(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Check that each fact table spans the period, and that month labels agree with dates. Fees have no label."""
 
-        def rows_where(test, name: str):
-            return F.coalesce(F.sum(F.when(test, F.col("count"))), F.lit(0)).alias(name)
+    def rows_where(test: Column) -> Column:
+        return F.coalesce(F.sum(F.when(test, F.col("count"))), F.lit(0))
 
-        figures = [
-            F.lit(stream.source).alias("table_name"),
-            F.expr("min(fact_date) as first_date"),
-            F.expr("max(fact_date) as last_date"),
-            rows_where(F.isnull("fact_date"), "null_dates"),
-            rows_where(~settings.period.contains("fact_date"), "out_of_period"),
+    def span(facts: DataFrame) -> DataFrame:
+        dates = [
+            F.min("fact_date").alias("first_date"),
+            F.max("fact_date").alias("last_date"),
+            rows_where(F.isnull("fact_date")).alias("null_dates"),
+            rows_where(~period.contains("fact_date")).alias("out_of_period"),
         ]
-        if stream in TRANSACTION_STREAMS:
-            figures.append(F.expr("array_join(array_sort(collect_set(label)), '|') as month_labels"))
-            figures.append(rows_where(month_label("fact_date") != F.col("label"), "mislabelled"))
-        return days.agg(*figures)
+        if "tx_month" not in facts.columns:
+            return facts.groupBy("fact_date").count().agg(*dates)
+        labels = [
+            F.expr("array_join(sort_array(collect_set(tx_month)), '|') as month_labels"),
+            rows_where(month_label("fact_date") != F.col("tx_month")).alias("mislabelled"),
+        ]
+        return facts.groupBy("fact_date", "tx_month").count().agg(*dates, *labels)
 
-    return stack(map(dates_of, STREAMS))
+    return _per_fact_table(Drop(spark, source_dir), span)
 
 
 def counterparty_key_presence(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many counterparties carry a group key, a company key, both or neither."""
+    """Count the counterparties that carry a group key, a company key, both or neither, whether or not it resolves."""
     counterparties = Drop(spark, source_dir).table("counterparties")
     return counterparties.selectExpr(
         "count(*) as row_count",
@@ -161,32 +158,34 @@ def counterparty_key_presence(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def _links(drop: Drop) -> dict[str, tuple[DataFrame, DataFrame]]:
-    companies, counterparties = drop.dimension(COMPANIES), drop.table("counterparties")
-    company_ids, group_ids = (drop.records(export).select(export.key) for export in (COMPANIES, GROUPS))
-    return {
+def link_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure how well each key that points into another source resolves.
+
+    One row per link, with its null, matched and orphan rows and ids. The link from
+    transactions to companies also counts the parent groups that the facts can reach.
+    """
+    drop = Drop(spark, source_dir)
+    (groups, companies), sheets = side_by_side(spark, drop.groups_and_companies, lambda: drop.delivered(SHEETS))
+    counterparties, fees = sheets["counterparties"], sheets[FEES.source]
+    group_ids, company_ids = groups.select("group_id"), companies.select("dc_id")
+    links = {
         "transaction_company": (_transaction_column(drop, "dc_id"), company_ids),
         "transaction_counterparty": (_transaction_column(drop, "counterparty_id"), counterparties.select("cp_id")),
-        "fee_transaction": (drop.table(FEES.source).select("link_id"), _transaction_column(drop, "transaction_id")),
+        "fee_transaction": (fees.select("link_id"), _transaction_column(drop, "transaction_id")),
         "counterparty_group": (counterparties.select("group_id"), group_ids),
         "counterparty_company": (counterparties.select("dc_id"), company_ids),
         "company_group": (companies.select("parent_group_id"), group_ids),
     }
-
-
-def link_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How well each key that points into another source resolves, and how many groups the facts reach."""
-    drop = Drop(spark, source_dir)
-    transacting = drop.dimension(COMPANIES).join(_transaction_column(drop, "dc_id").distinct(), "dc_id")
+    transacting = companies.join(_transaction_column(drop, "dc_id").distinct(), "dc_id")
     reach = transacting.selectExpr(
         "'transaction_company' as link_name", "count(distinct nullif(parent_group_id, '')) as groups_reached"
     )
-    figures = stack([columns.link_resolution(_links(drop)), reach])
+    figures = stack([columns.link_resolution(links), reach])
     return figures.groupBy("link_name").agg(*(F.max(name).alias(name) for name in figures.columns[1:]))
 
 
 def companies_per_group(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The companies under each parent group, flagging parents that the group export lacks."""
+    """Count the companies under each parent group, and flag parents that the group export lacks."""
     drop = Drop(spark, source_dir)
     parents = (
         drop.dimension(COMPANIES)
@@ -200,100 +199,113 @@ def companies_per_group(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def attribute_shape_tally(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The JSON shapes that each attribute takes against its declared type, flagging names with several."""
+    """Tally the JSON shapes that each attribute really takes against its declared type, over all exported records.
+
+    A name `is_mixed` if it takes several shapes other than null, and so will fill several columns.
+    """
     drop = Drop(spark, source_dir)
-    records = stack(
-        drop.records(export).selectExpr(f"'{export.entity_kind}' as entity_kind", "attributes_json")
+    attributes = stack(
+        drop.records(export).select(F.lit(export.entity_kind).alias("entity_kind"), F.inline(named_attributes()))
         for export in ENTITY_EXPORTS
     )
-    tally = (
-        named_attributes(records, "entity_kind")
-        .groupBy(
-            "entity_kind",
-            F.expr("name as attr_name"),
-            F.expr("coalesce(valueType, '(none)') as declared_type"),
-            json_kind("value").alias("json_kind"),
-        )
-        .agg(F.expr("count(*) as attribute_count"))
-    )
+    tally = attributes.groupBy(
+        "entity_kind",
+        F.expr("name as attr_name"),
+        F.expr("coalesce(valueType, '(none)') as declared_type"),
+        json_kind(F.col("value")).alias("json_kind"),
+    ).agg(F.expr("count(*) as attribute_count"))
     kinds_of_name = "collect_set(nullif(json_kind, 'null')) over (partition by entity_kind, attr_name)"
     return tally.selectExpr("*", f"size({kinds_of_name}) > 1 as is_mixed")
 
 
 def rate_series_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each currency's rate series: points, span, range, gaps, overlaps, and whether it arrived sorted."""
-    return rate_series.summary(checkpoint(Drop(spark, source_dir).rate_points))
+    """Summarise each currency's usable rates: points, span, range, gaps, overlaps, and whether they came sorted."""
+    return rate_series.summary(checkpoint(Drop(spark, source_dir).rate_points()))
 
 
 def rate_gaps_and_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every hole and overlap in the rate timelines, for the rate supplier to mend."""
-    return rate_series.gaps_and_overlaps(checkpoint(Drop(spark, source_dir).rate_points))
+    """List each hole and overlap between a rate point and the next, so that the supplier can be asked to mend it."""
+    return rate_series.gaps_and_overlaps(checkpoint(Drop(spark, source_dir).rate_points()))
 
 
 def unpriced_currencies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The currency codes, exactly as written, that facts use but no rate series prices."""
+    """List the currency codes, exactly as written, that facts use but no rate series prices."""
     drop = Drop(spark, source_dir)
     used = {f"{stream.name}_rows": drop.table(stream.source).select(stream.layout.currency) for stream in STREAMS}
-    codes = columns.tally_keys(**used, points=drop.rate_points.select("currency"))
+    codes = columns.tally_keys(**used, points=drop.rate_points().select("currency"))
     return codes.where(f"points = 0 and key != '{BASE_CURRENCY}'").selectExpr("key as currency", *used)
 
 
 def fx_coverage_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether the facts' instants can be read, and lie inside the window that the rates cover."""
+    """Check whether each fact table's instants can be read, and lie inside the window that the rates cover."""
     drop = Drop(spark, source_dir)
-    coverage = drop.rate_extent.coverage
-    window = {"coverage_from_ms": coverage.from_ms, "coverage_till_ms": coverage.till_ms}
-    return stack(
-        _raw_facts(drop, stream).selectExpr(
-            f"'{stream.source}' as table_name",
-            "count(*) as row_count",
-            "count_if(instant_ms is null) as no_instant",
-            f"count_if({coverage.too_early('instant_ms')}) as before_coverage",
-            f"count_if({coverage.too_late('instant_ms')}) as after_coverage",
-            "min(instant_ms) as first_instant_ms",
-            "max(instant_ms) as last_instant_ms",
+    coverage = drop.rate_coverage()
+
+    def against_coverage(facts: DataFrame) -> DataFrame:
+        return facts.agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("instant_ms")).alias("no_instant"),
+            F.count_if(coverage.too_early("instant_ms")).alias("before_coverage"),
+            F.count_if(coverage.too_late("instant_ms")).alias("after_coverage"),
+            F.min("instant_ms").alias("first_instant_ms"),
+            F.max("instant_ms").alias("last_instant_ms"),
+            F.lit(coverage.from_ms).cast("bigint").alias("coverage_from_ms"),
+            F.lit(coverage.till_ms).cast("bigint").alias("coverage_till_ms"),
         )
-        for stream in STREAMS
-    ).withColumns({name: F.lit(bound).cast("bigint") for name, bound in window.items()})
+
+    return _per_fact_table(drop, against_coverage)
+
+
+def _column_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    sheets = Drop(spark, source_dir).delivered([DEPOSITS.source, WITHDRAWALS.source])
+    return columns.order_differences(*sheets.values())
+
+
+# Finding -> the profile that shows it, how much it affects by that profile's rows, and what to do about it.
+FINDINGS = {
+    "column_order": (_column_order, "count(*)", "keep"),
+    "ids_in_both_streams": (ids_in_both_streams, "count(*)", "keep"),
+    "standalone_counterparties": (counterparty_key_presence, "sum(with_neither)", "keep"),
+    "unsorted_rate_series": (rate_series_summary, "count_if(not pre_sorted)", "keep"),
+    "mixed_group_attributes": (
+        attribute_shape_tally,
+        "count(distinct attr_name) filter (where is_mixed and entity_kind = 'group')",
+        "keep",
+    ),
+    "unlinked_fees": (
+        link_integrity,
+        "sum(null_rows + orphan_rows) filter (where link_name = 'fee_transaction')",
+        "quarantine",
+    ),
+    "unknown_companies": (
+        link_integrity,
+        "sum(orphan_ids) filter (where link_name = 'transaction_company')",
+        "quarantine",
+    ),
+    "unknown_counterparties": (
+        link_integrity,
+        "sum(orphan_ids) filter (where link_name = 'transaction_counterparty')",
+        "quarantine",
+    ),
+    "unpriced_currencies": (unpriced_currencies, "count(*)", "quarantine"),
+    "outside_rate_coverage": (
+        fx_coverage_check,
+        "sum(before_coverage + after_coverage) filter (where table_name != 'fees')",
+        "quarantine",
+    ),
+    "rate_gaps": (rate_series_summary, "sum(gaps)", "quarantine"),
+    "doubtful_amounts": (amount_sanity, "sum(null_count + zero_count + negative_count)", "review"),
+}
 
 
 def profile_findings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What the profiles found, how much each finding affects, and whether to keep, quarantine or review."""
-    drop = Drop(spark, source_dir)
+    """Sum up a new drop: each of the `FINDINGS`, how much it affects, and whether to keep, quarantine or review."""
+
+    def findings_of(profile: Callable[[SparkSession, str], DataFrame]) -> list[tuple]:
+        totals = {finding: total for finding, (source, total, _) in FINDINGS.items() if source is profile}
+        affected = measure(profile(spark, source_dir), **totals)
+        return [(finding, affected[finding] or 0, FINDINGS[finding][-1]) for finding in totals]
 
-    def column_order() -> dict:
-        deposits, withdrawals = drop.delivered([DEPOSITS.source, WITHDRAWALS.source]).values()
-        return {"column_order": len(columns.order_differences(deposits, withdrawals))}
-
-    def fact_links(*_) -> DataFrame:
-        return columns.link_resolution({name: link for name, link in _links(drop).items() if "transaction" in name})
-
-    def totals(profile, **findings: str):
-        aggregates = [f"coalesce({total}, 0) as {finding}" for finding, total in findings.items()]
-        return lambda: profile(spark, source_dir).selectExpr(*aggregates).first().asDict()
-
-    measurements = [
-        column_order,
-        totals(ids_in_both_streams, ids_in_both_streams="count(*)"),
-        totals(counterparty_key_presence, standalone_counterparties="sum(with_neither)"),
-        totals(rate_series_summary, unsorted_rate_series="count_if(not pre_sorted)", rate_gaps="sum(gaps)"),
-        totals(
-            attribute_shape_tally,
-            mixed_group_attributes="count(distinct attr_name) filter (where is_mixed and entity_kind = 'group')",
-        ),
-        totals(
-            fact_links,
-            unlinked_fees="sum(null_rows + orphan_rows) filter (where link_name = 'fee_transaction')",
-            unknown_companies="sum(orphan_ids) filter (where link_name = 'transaction_company')",
-            unknown_counterparties="sum(orphan_ids) filter (where link_name = 'transaction_counterparty')",
-        ),
-        totals(unpriced_currencies, unpriced_currencies="count(*)"),
-        totals(
-            fx_coverage_check,
-            outside_rate_coverage="sum(before_coverage + after_coverage) filter (where table_name != 'fees')",
-        ),
-        totals(amount_sanity, doubtful_amounts="sum(null_count + zero_count + negative_count)"),
-    ]
-    affected = {finding: count for found in side_by_side(spark, measurements) for finding, count in found.items()}
-    rows = [(finding, affected[finding], action) for finding, action in FINDING_ACTIONS.items()]
+    profiles = dict.fromkeys(profile for profile, _, _ in FINDINGS.values())
+    rows = [row for found in for_each(spark, findings_of, profiles) for row in found]
     return small_frame(spark, rows, "finding string, affected bigint, action string")

@@ -12,6 +12,7 @@ from importlib.resources import files
 
 
 def has_statement(name: str) -> bool:
+    """Whether the named query is stated here."""
     return files(__name__).joinpath(f"{name}.sql").is_file()
 
 

@@ -1,4 +1,7 @@
-"""What a viewer of the network looks at: star maps, rankings of groups, and the drill."""
+"""What a viewer of the network looks at: star maps, rankings of groups, and the drill.
+
+Volumes are ranked to the penny, largest first, and ties go to the smaller id.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from flowledger.operators.flows import MEASURES
 from flowledger.plans import gold, partial_builds
 from flowledger.plans.drop import Drop
 from flowledger.reports import drill, star_map
-from flowledger.settings import Settings
+from flowledger.settings import DEFAULT_PERIOD, Period, Settings
 from flowledger.sources.warehouse import Warehouse
 
 
@@ -24,67 +27,88 @@ def star_map_export(
     year: int | None = None,
     cap: int | None = star_map.COUNTERPART_CAP,
 ) -> DataFrame:
-    """Publish the network, write one star map's files from it, and list the map's elements."""
+    """Publish the network, and write one star map's nodes and arrows under `export/star_map` for a drawing tool.
+
+    By default it is the map that shows most other groups, over the whole period. Returns one
+    row per element of the picture: nodes, arrows, the five leading companies and '+K more'.
+    """
     warehouse = partial_builds.curated_layer(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
     picture = star_map.StarMap.of(gold.read_network(warehouse), focal_group_id, month, year, cap)
     picture.export(warehouse.path("export.star_map"))
     return picture.elements()
 
 
-def star_map_edges(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Every focal group's labelled arrows to and from its twelve largest counterparts."""
-    counterparts = star_map.leading_counterparts(Drop(spark, source_dir, settings).edges)
+def star_map_edges(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Build every focal group's star map: labelled arrows to and from its twelve largest counterparts.
+
+    Counterparts are ranked by inflow plus outflow, and a kept one keeps both its arrows.
+    """
+    counterparts = star_map.leading_counterparts(Drop(spark, source_dir, Settings(period)).flows())
     return star_map.labelled(star_map.arrows(counterparts))
 
 
 def star_map_monthly(
     spark: SparkSession,
     source_dir: str,
-    settings: Settings = Settings(),
+    period: Period = DEFAULT_PERIOD,
     month: date | str | None = None,
     year: int | None = None,
 ) -> DataFrame:
-    """Every focal group's arrows month by month, with the twelve largest counterparts of each month."""
-    edges = star_map.slice_period(Drop(spark, source_dir, settings).edges, month, year)
+    """Slice every star map by month, choosing the twelve largest counterparts inside each month.
+
+    A `month` or a `year`, but not both, narrows the result.
+    """
+    flows = star_map.slice_period(Drop(spark, source_dir, Settings(period)).flows(), month, year)
     monthly_map = ["focal_group_id", "month"]
-    return star_map.arrows(star_map.leading_counterparts(edges, monthly_map), monthly_map)
+    return star_map.arrows(star_map.leading_counterparts(flows, monthly_map), monthly_map)
+
 
+def star_map_nodes(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Give each node of every star map its role, and its inflow, outflow, count and fees as the focal group sees them.
 
-def star_map_nodes(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Each node of every star map, with its role, inflow, outflow, count and fees."""
-    drop = Drop(spark, source_dir, settings)
+    The focal node also counts its transacting companies, regardless of the counterpart cap.
+    """
+    drop = Drop(spark, source_dir, Settings(period))
     network = drop.spooled_network("focal_company_id", "counterpart_is_group", "direction", *MEASURES)
     return star_map.node_summaries(star_map.leading_counterparts(network.edges), network)
 
 
-def focal_group_ranking(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Client groups ranked by GBP volume and by transacting companies."""
-    return drill.group_ranking(Drop(spark, source_dir, settings).network_view)
+def focal_group_ranking(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Rank all client groups by GBP volume and by transacting companies, to choose which to view or drill."""
+    return drill.group_ranking(Drop(spark, source_dir, Settings(period)).network_view())
 
 
-def group_connected_ranking(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Focal groups ranked by how many other client groups are among their twelve largest counterparts."""
-    return star_map.connected_ranking(star_map.leading_counterparts(Drop(spark, source_dir, settings).edges))
+def group_connected_ranking(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Rank focal groups by how many other client groups are among their twelve largest counterparts."""
+    counterparts = star_map.leading_counterparts(Drop(spark, source_dir, Settings(period)).without_fees().flows())
+    return star_map.connected_ranking(counterparts)
 
 
 def drill_walk(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Publish the network, then walk the group with the most companies down and back up."""
+    """Publish the network, then walk the group with the most companies down the hierarchy and back up.
+
+    One row per step and item: the group's counterparts, its companies, the largest company's
+    counterparts and months, and the group's total beside the sum of its companies.
+    """
     warehouse = partial_builds.curated_layer(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
     return drill.walk(gold.read_network(warehouse))
 
 
-def drill_group_counterparts(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Each group's ten largest directed relationships, with the counterpart's name and shape."""
-    return drill.top_relationships(Drop(spark, source_dir, settings).network_view, "focal_group_id")
+def drill_group_counterparts(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Show each group's ten largest directed relationships, with the counterpart's name and shape.
+
+    Unlike on the star map, a counterpart's inflow and outflow compete separately.
+    """
+    return drill.top_relationships(Drop(spark, source_dir, Settings(period)).network_view(), "focal_group_id")
 
 
-def drill_companies(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Every group's whole flow, attributed to the companies that transacted."""
-    return drill.companies_of_groups(Drop(spark, source_dir, settings).edges)
+def drill_companies(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Attribute every group's whole flow to the companies that transacted, ranked within their group."""
+    return drill.companies_of_groups(Drop(spark, source_dir, Settings(period)).edges())
 
 
-def drill_company_counterparts(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Each company's own ten largest directed relationships."""
-    return drill.top_relationships(Drop(spark, source_dir, settings).network_view, "focal_company_id")
+def drill_company_counterparts(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Show each company's own ten largest directed relationships, the finest level of the drill."""
+    return drill.top_relationships(Drop(spark, source_dir, Settings(period)).network_view(), "focal_company_id")

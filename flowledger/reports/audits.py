@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.errors import DataQualityError, ReconciliationError
 from flowledger.functions.money import sums_agree, totals_agree
-from flowledger.operators.facts import STREAMS, TRANSACTION_STREAMS
+from flowledger.operators.facts import STREAMS, TRANSACTION_STREAMS, Stream
 from flowledger.operators.flows import MEASURES, sum_measures
 from flowledger.operators.joins import lookup, stack
 from flowledger.operators.network import Network
 from flowledger.plans import gold, silver
-from flowledger.plans.accounting import measure
 from flowledger.plans.drop import Drop
 from flowledger.session import side_by_side
 from flowledger.settings import Settings
-from flowledger.sources.scratch import small_frame
+from flowledger.sources.scratch import Figures, measure, small_frame
 from flowledger.sources.warehouse import Warehouse
 
 MAIN_TABLES = {
@@ -38,68 +38,74 @@ MAIN_TABLES = {
     "data_mart": ("entity", "money_flow"),
     "curated": ("node", "edge"),
 }
+# Layer -> the measured side tables that hold what it left out of the layer before.
+SET_ASIDE_ON_ENTRY = {
+    "raw": ["out_of_period"],
+    "live": [],
+    "shape": ["quarantined", "dropped"],
+    "data_mart": ["unmatched"],
+    "curated": [],
+}
+CONSERVATION_SCHEMA = (
+    "layer string, txn_count bigint, txn_removed bigint, gbp_volume double, volume_removed double,"
+    " gbp_fee_revenue double, fees_removed double, conserved boolean"
+)
 DRILL_TOLERANCE = 0.01
 
 
 def inventory(warehouse: Warehouse, side_tables: bool = False) -> DataFrame:
-    """The tables found in each layer, with the rows they hold."""
-    found = [table.split(".") for table in warehouse.tables()]
+    """The main tables found in each layer, or all of them, with the rows they hold."""
+    found = (table.split(".") for table in warehouse.tables())
     listed = [(layer, name) for layer, name in found if side_tables or name in MAIN_TABLES[layer]]
+    # Each table enters with zero rows first, so that an empty one is listed too.
+    entries = [small_frame(warehouse.spark, listed, "layer string, table_name string").selectExpr("*", "0 as rows")]
+    for layer, name in listed:
+        stored = warehouse.read(f"{layer}.{name}")
+        entries.append(stored.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.expr("1 as rows")))
+    tables = stack(entries).groupBy("layer", "table_name").agg(F.expr("sum(rows) as row_count"))
+    return tables.selectExpr("*", "count(*) over (partition by layer) as layer_tables")
 
-    def entry(layer: str, name: str) -> tuple:
-        return layer, name, warehouse.read(f"{layer}.{name}").count(), sum(other == layer for other, _ in listed)
-
-    entries = side_by_side(warehouse.spark, (partial(entry, *table) for table in listed))
-    return small_frame(warehouse.spark, entries, "layer string, table_name string, row_count bigint, layer_tables bigint")
 
+def _layer_totals(drop: Drop, warehouse: Warehouse) -> dict[str, Figures]:
+    """The totals of the source, of each layer and of each side table, all from their own rows."""
 
-def conservation(drop: Drop, warehouse: Warehouse) -> DataFrame:
-    """Follow transactions, volume and fee revenue from the drop through each layer built from it.
-
-    Stops unless each layer, with what it set aside, equals the layer before.
-    """
-
-    def transactions(table: str, count: str = "count(*)"):
-        rows = stack(warehouse.read(table.format(stream.name)) for stream in TRANSACTION_STREAMS)
-        return measure(rows, txn_count=count)
+    def transactions(rows_of: Callable[[Stream], DataFrame], count: str = "count(*)") -> Callable[[], Figures]:
+        return lambda: measure(stack(map(rows_of, TRANSACTION_STREAMS)), txn_count=count)
 
+    read = warehouse.read
     measurements = {
-        "source": lambda: measure(stack(drop.table(s.source) for s in TRANSACTION_STREAMS), txn_count="count(*)"),
-        "raw": lambda: transactions("raw.{}"),
-        "out_of_period": lambda: transactions("raw.{}_out_of_period"),
-        "live": lambda: transactions("live.{}"),
-        "quarantined": lambda: transactions("shape.{}_quarantine"),
-        "dropped": lambda: transactions("shape.{}_dropped", "coalesce(sum(dropped_copies), 0)"),
+        "source": transactions(lambda stream: drop.table(stream.source)),
+        "raw": transactions(lambda stream: read(stream.raw_table)),
+        "out_of_period": transactions(lambda stream: read(stream.out_of_period_table)),
+        "live": transactions(lambda stream: read(stream.live_table)),
+        "quarantined": transactions(lambda stream: read(stream.quarantine_table)),
+        "dropped": transactions(lambda stream: read(stream.dropped_table), "coalesce(sum(dropped_copies), 0)"),
         "shape": lambda: measure(silver.read_promoted(warehouse, STREAMS), **gold.FACT_TOTALS),
-        "unmatched": lambda: measure(warehouse.read(gold.UNMATCHED_TABLE), **gold.FACT_TOTALS),
-        "data_mart": lambda: measure(warehouse.read(gold.FLOW_TABLE), **gold.FLOW_TOTALS),
-        "curated": lambda: measure(warehouse.read(gold.EDGE_TABLE), **gold.FLOW_TOTALS),
-    }
-    totals = dict(zip(measurements, side_by_side(warehouse.spark, measurements.values())))
-    set_aside_on_entry = {
-        "raw": ["out_of_period"],
-        "live": [],
-        "shape": ["quarantined", "dropped"],
-        "data_mart": ["unmatched"],
-        "curated": [],
+        "unmatched": lambda: measure(read(gold.UNMATCHED_TABLE), **gold.FACT_TOTALS),
+        "data_mart": lambda: measure(read(gold.FLOW_TABLE), **gold.FLOW_TOTALS),
+        "curated": lambda: measure(read(gold.EDGE_TABLE), **gold.FLOW_TOTALS),
     }
+    return dict(zip(measurements, side_by_side(warehouse.spark, *measurements.values())))
+
 
+def conservation(drop: Drop, warehouse: Warehouse) -> DataFrame:
+    """Follow transactions, volume and fee revenue from the drop through each layer built from it.
+
+    Stops unless each layer, with what it set aside, equals the layer before. Money is null
+    in the layers that come before pricing.
+    """
+    totals = _layer_totals(drop, warehouse)
     rows, before = [], totals["source"]
-    for layer, side_tables in set_aside_on_entry.items():
+    for layer, side_tables in SET_ASIDE_ON_ENTRY.items():
         kept = {name: totals[layer][name] for name in MEASURES if name in totals[layer]}
         removed = {name: sum(totals[table].get(name, 0) for table in side_tables) for name in kept}
         conserved = all(totals_agree(kept[name] + removed[name], before[name]) for name in kept if name in before)
         if not conserved:
             raise ReconciliationError(f"layer {layer} holds {kept} and removed {removed}, but was given {before}")
-        figures = (part.get(name) for name in ("txn_count", "gbp_volume", "gbp_fee_revenue") for part in (kept, removed))
-        rows.append((layer, *figures, conserved))
+        pairs = ((kept.get(name), removed.get(name)) for name in ("txn_count", "gbp_volume", "gbp_fee_revenue"))
+        rows.append((layer, *chain(*pairs), conserved))
         before = kept
-    return small_frame(
-        warehouse.spark,
-        rows,
-        "layer string, txn_count bigint, txn_removed bigint, gbp_volume double, volume_removed double,"
-        " gbp_fee_revenue double, fees_removed double, conserved boolean",
-    )
+    return small_frame(warehouse.spark, rows, CONSERVATION_SCHEMA)
 
 
 def _checks(items: DataFrame, **violated: str | Column) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.operators.joins import stack
@@ -24,10 +24,11 @@ SKETCH_PRECISION = 14
 Tables = Mapping[str, DataFrame]
 
 
-def order_differences(first: DataFrame, second: DataFrame) -> list[tuple[int, str | None, str | None]]:
+def order_differences(first: DataFrame, second: DataFrame) -> DataFrame:
     """The positions at which a union by position would mix two columns up, with both names."""
     pairs = enumerate(zip_longest(first.columns, second.columns))
-    return [(position, one, other) for position, (one, other) in pairs if one != other]
+    differences = [(position, one, other) for position, (one, other) in pairs if one != other]
+    return small_frame(first.sparkSession, differences, "position int, first_name string, second_name string")
 
 
 def _column_catalogue(tables: Tables) -> DataFrame:
@@ -88,7 +89,7 @@ def profile(tables: Tables) -> DataFrame:
 def sketch_profile(tables: Tables) -> DataFrame:
     """Every column's exact filled rows and estimated distinct count. Only sketches are shuffled."""
 
-    def summary(name: str):
+    def summary(name: str) -> Column:
         # Hashing first lets the sketch take any type, and count empty text as a value.
         hashed = f"if({quoted(name)} is null, null, xxhash64({quoted(name)}))"
         return F.struct(

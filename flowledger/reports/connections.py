@@ -18,7 +18,9 @@ def group_clusters(network: Network) -> DataFrame:
     """Each client group's cluster, named by its least member. Only payments between groups link them."""
     links = checkpoint(graph.undirected(network.edges.where("counterpart_is_group")))
     members = checkpoint(graph.connected_components(network.nodes.where("node_shape = 'circle'"), links))
-    clusters = members.groupBy("component").agg(F.expr("min(node_id) as cluster_id"), F.expr("count(*) as cluster_size"))
+    clusters = members.groupBy("component").agg(
+        F.expr("min(node_id) as cluster_id"), F.expr("count(*) as cluster_size")
+    )
     degrees = links.groupBy(F.expr("source_node_id as node_id")).agg(F.expr("count(*) as degree"))
     return lookup(members.join(degrees, "node_id", "left"), clusters, ["component"]).selectExpr(
         "node_id as group_id", "cluster_id", "cluster_size", "coalesce(degree, 0) as linked_groups"

@@ -11,10 +11,10 @@ from flowledger.operators.flows import MEASURES, sum_measures
 from flowledger.operators.joins import lookup, stack
 from flowledger.operators.network import Network, describe
 from flowledger.operators.ranking import Order, rank, top_per_group
-from flowledger.plans.accounting import measure, reconcile
+from flowledger.plans.accounting import reconcile
 from flowledger.plans.gold import FLOW_TOTALS
 from flowledger.session import side_by_side
-from flowledger.sources.scratch import checkpoint, measured_checkpoint
+from flowledger.sources.scratch import checkpoint, measure, measured_checkpoint
 
 RELATIONSHIPS_SHOWN = 10
 
@@ -53,10 +53,8 @@ def group_ranking(network: Network) -> DataFrame:
     groups = checkpoint(describe(_group_totals(network.edges), network.nodes, "focal_group_id", name="name"))
     by_volume, by_companies = side_by_side(
         groups.sparkSession,
-        [
-            lambda: rank(groups, [], _by_volume("focal_group_id"), "volume_rank"),
-            lambda: rank(groups, [], _by_companies(), "company_rank").select("focal_group_id", "company_rank"),
-        ],
+        lambda: rank(groups, [], _by_volume("focal_group_id"), "volume_rank"),
+        lambda: rank(groups, [], _by_companies(), "company_rank").select("focal_group_id", "company_rank"),
     )
     return by_volume.join(by_companies, "focal_group_id").select(
         "focal_group_id", "name", *MEASURES, "company_count", "volume_rank", "company_rank"
@@ -64,10 +62,12 @@ def group_ranking(network: Network) -> DataFrame:
 
 
 def company_totals(edges: DataFrame) -> DataFrame:
+    """Each company's edges summed over counterparts, months and directions."""
     return sum_measures(edges, ["focal_group_id", "focal_company_id", "focal_company_name"])
 
 
 def largest_companies(companies: DataFrame, limit: int | None) -> DataFrame:
+    """Of `company_totals`, each group's first `limit` by volume, or all, with their `rank_in_group`."""
     return top_per_group(companies, ["focal_group_id"], _by_volume("focal_company_id"), limit, "rank_in_group")
 
 
@@ -100,10 +100,8 @@ def walk(network: Network, focal_group_id: str | None = None) -> DataFrame:
     group_edges = network.edges.where(F.col("focal_group_id") == focal_group_id)
     (companies, rolled_up), group_total = side_by_side(
         group_edges.sparkSession,
-        [
-            lambda: measured_checkpoint(company_totals(group_edges), **FLOW_TOTALS),
-            lambda: measure(group_edges, **FLOW_TOTALS),
-        ],
+        lambda: measured_checkpoint(company_totals(group_edges), **FLOW_TOTALS),
+        lambda: measure(group_edges, **FLOW_TOTALS),
     )
     reconcile(f"companies of group {focal_group_id}", rolled_up, {name: group_total[name] for name in MEASURES})
     company_id = _first(companies, _by_volume("focal_company_id"), "focal_company_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.operators.flows import with_fee_revenue
-from flowledger.operators.joins import broadcast_if_small
+from flowledger.operators.joins import broadcast_if_small, footprint, lookup
 from flowledger.operators.keys import latest_per_key
 from flowledger.operators.rates import EXPORT_ORDER
 from flowledger.plans.accounting import reconcile
@@ -52,12 +52,13 @@ def rate_lineage(promoted: DataFrame, points: DataFrame) -> DataFrame:
     Stops if a fact's stored rate id and start name no point of the rate table.
     """
     point = ["currency", "rate_id", "valid_from_ms"]
-    known, listed = measured_checkpoint(latest_per_key(points, point, EXPORT_ORDER).select(*point, "valid_till_ms", "rate"))
+    known = latest_per_key(points, point, EXPORT_ORDER).select(*point, "valid_till_ms", "rate")
+    known, listed = measured_checkpoint(known, size=footprint("currency"))
     matches = promoted.where(f"currency != '{BASE_CURRENCY}'").withColumnRenamed("currency", "fx_currency")
     names_point = F.expr(" and ".join(f"fx_{column} <=> {column}" for column in point))
     disagrees = "fx_rate != rate or fx_instant_ms < valid_from_ms or fx_instant_ms >= valid_till_ms"
     lineage, figures = measured_checkpoint(
-        matches.join(broadcast_if_small(known, listed["rows"]), names_point, "left")
+        matches.join(broadcast_if_small(known, listed["size"]), names_point, "left")
         .groupBy(*point, "valid_till_ms", "rate")
         .agg(
             F.expr("count(*) as fact_count"),
@@ -112,11 +113,11 @@ def fit_tariffs(transactions: DataFrame, fees: DataFrame, test_from: date) -> Da
             F.expr(f"avg(fee) - {slope} * avg(amount) as flat_fee_gbp"),
             F.expr(f"{slope} as fee_rate"),
             F.expr("avg(fee) as mean_fee"),
-        )
+        ),
+        size=footprint(*tariff),
     )
     errors = (
-        examples.where("held_out")
-        .join(broadcast_if_small(lines, fitted["rows"]), tariff)
+        lookup(examples.where("held_out"), lines, tariff, fitted["size"], "inner")
         .groupBy(*tariff)
         .agg(
             F.expr("count(*) as test_count"),

@@ -30,8 +30,8 @@ def summary(points: DataFrame) -> DataFrame:
         )
     )
     as_delivered = with_next(points, "currency", EXPORT_ORDER, carry=["valid_from_ms"], block="doc_id")
-    order = as_delivered.groupBy("currency").agg(F.expr("count_if(next.valid_from_ms < valid_from_ms) = 0 as pre_sorted"))
-    return timelines.join(order, "currency")
+    never_falls = F.expr("count_if(next.valid_from_ms < valid_from_ms) = 0 as pre_sorted")
+    return timelines.join(as_delivered.groupBy("currency").agg(never_falls), "currency")
 
 
 def gaps_and_overlaps(points: DataFrame) -> DataFrame:

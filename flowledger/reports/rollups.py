@@ -13,7 +13,7 @@ from flowledger.operators.network import ENDPOINTS, Network, describe
 from flowledger.plans.accounting import reconcile
 from flowledger.reports.columns import SKETCH_PRECISION
 from flowledger.settings import Period
-from flowledger.sources.scratch import measured_checkpoint
+from flowledger.sources.scratch import checkpoint
 
 RELATIONSHIP = ("focal_group_id", "counterpart_id")
 RISK_ATTRIBUTES = ("attr_risk_level", "attr_risk_level_band")
@@ -44,37 +44,32 @@ def hierarchy_by_period(edges: DataFrame) -> DataFrame:
 
     Stops unless each of the nine ways to slice the network adds up to the same whole.
     """
-    levels = {"company": "focal_company_id", "group": "focal_group_id", "network": "'all'"}
-    periods = {"month": "month_label", "year": "string(year)", "all": "'all'"}
-
-    def choices(options: dict[str, str], kind: str, value: str) -> str:
-        pairs = ", ".join(f"'{name}', {expression}" for name, expression in options.items())
-        return f"stack({len(options)}, {pairs}) as ({kind}, {value})"
-
     # Each row counts nine times, so the counterparts are summed away first.
-    slices = (
-        sum_measures(edges, ["focal_group_id", "focal_company_id", "month", "year", "direction"])
-        .withColumn("month_label", month_label("month"))
-        .selectExpr("*", choices(levels, "hierarchy_level", "member_id"))
-        .selectExpr("*", choices(periods, "period_kind", "period_label"))
+    monthly = sum_measures(edges, ["focal_group_id", "focal_company_id", "month", "year", "direction"])
+    levels, periods = (["focal_company_id"], ["focal_group_id"], []), (["month"], ["year"], [])
+    slicings = [level + period for level in levels for period in periods]
+    totals = checkpoint(
+        monthly.groupingSets(slicings, "focal_company_id", "focal_group_id", "month", "year").agg(
+            F.grouping_id().alias("slicing"),
+            _one_way("gbp_volume", "inflow", "gbp_inflow"),
+            _one_way("gbp_volume", "outflow", "gbp_outflow"),
+            *(F.sum(name).alias(name) for name in MEASURES),
+        )
     )
-    totals = sum_measures(
-        slices,
-        ["hierarchy_level", "member_id", "period_kind", "period_label"],
-        _one_way("gbp_volume", "inflow", "gbp_inflow"),
-        _one_way("gbp_volume", "outflow", "gbp_outflow"),
+    wholes = sum_measures(totals, ["slicing"]).select(*MEASURES).collect()
+    for whole in wholes[1:]:
+        reconcile("slices of the network", whole.asDict(), wholes[0].asDict())
+
+    level = F.when(F.isnotnull("focal_company_id"), "company").when(F.isnotnull("focal_group_id"), "group")
+    return totals.select(
+        level.otherwise("network").alias("hierarchy_level"),
+        F.coalesce("focal_company_id", "focal_group_id", F.lit("all")).alias("member_id"),
+        F.coalesce(month_label("month"), F.col("year").cast("string"), F.lit("all")).alias("period_label"),
+        "gbp_inflow",
+        "gbp_outflow",
+        *MEASURES,
     )
 
-    def whole(level: str, period: str) -> str:
-        within = f"hierarchy_level = '{level}' and period_kind = '{period}'"
-        return f"struct({', '.join(f'coalesce(sum(if({within}, {name}, 0)), 0) as {name}' for name in MEASURES)})"
-
-    wholes = {f"{level} by {period}": whole(level, period) for level in levels for period in periods}
-    totals, figures = measured_checkpoint(totals, **wholes)
-    for slicing in wholes:
-        reconcile(slicing, figures[slicing], figures["network by all"])
-    return totals.select("hierarchy_level", "member_id", "period_label", "gbp_inflow", "gbp_outflow", *MEASURES)
-
 
 def yearly_network(edges: DataFrame) -> DataFrame:
     """Group-level edges per year, with the number of months and of companies behind each."""
@@ -152,15 +147,19 @@ def changed_flows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The flows that differ between two versions of the network, with their measures in both."""
     sides = {"before": before, "after": after}
     renamed = stack(
-        flows.selectExpr(*FLOW_GRAIN, *(f"{name} as {name}_{side}" for name in MEASURES)) for side, flows in sides.items()
+        flows.selectExpr(*FLOW_GRAIN, *(f"{name} as {name}_{side}" for name in MEASURES))
+        for side, flows in sides.items()
     )
     both = renamed.groupBy(*FLOW_GRAIN).agg(
         *(F.expr(f"coalesce(max({name}_{side}), 0) as {name}_{side}") for name in MEASURES for side in sides)
     )
-    same_volume, same_fees = (sums_agree(f"{name}_after", f"{name}_before") for name in ("gbp_volume", "gbp_fee_revenue"))
-    return both.where(~(same_volume & same_fees & F.expr("txn_count_after = txn_count_before"))).selectExpr(
-        "*", "case when txn_count_before = 0 then 'added' when txn_count_after = 0 then 'removed' else 'changed' end as change"
+    is_unchanged = (
+        sums_agree("gbp_volume_after", "gbp_volume_before")
+        & sums_agree("gbp_fee_revenue_after", "gbp_fee_revenue_before")
+        & F.expr("txn_count_after = txn_count_before")
     )
+    change = "case when txn_count_before = 0 then 'added' when txn_count_after = 0 then 'removed' else 'changed' end"
+    return both.where(~is_unchanged).withColumn("change", F.expr(change))
 
 
 def by_segment(edges: DataFrame, wide_groups: DataFrame) -> DataFrame:
@@ -171,8 +170,10 @@ def by_segment(edges: DataFrame, wide_groups: DataFrame) -> DataFrame:
     risk_columns = [name for name in RISK_ATTRIBUTES if name in wide_groups.columns]
     segments = wide_groups.selectExpr("group_id as focal_group_id", "commercial_tier", *risk_columns)
     groups = lookup(sum_measures(edges, ["focal_group_id", "month", "direction"]), segments, ["focal_group_id"])
-    unknown = F.lit("(none)")
-    labels = {"commercial_tier": F.coalesce("commercial_tier", unknown), "risk_level": F.coalesce(*risk_columns, unknown)}
+    labels = {
+        "commercial_tier": F.coalesce("commercial_tier", F.lit("(none)")),
+        "risk_level": F.coalesce(*risk_columns, F.lit("(none)")),
+    }
     segment = [*labels, "month", "direction"]
     totals = sum_measures(groups.withColumns(labels), segment, F.expr("count(*) as group_count"))
     return totals.select(*segment, "group_count", *MEASURES)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.functions.money import flow_label, largest_first
@@ -35,13 +35,15 @@ def slice_period(edges: DataFrame, month: date | str | None = None, year: int |
     return edges if year is None else edges.where(f"year(month) = {int(year)}")
 
 
-def leading_counterparts(edges: DataFrame, by: Sequence[str] = BY_GROUP, cap: int | None = COUNTERPART_CAP) -> DataFrame:
+def leading_counterparts(
+    edges: DataFrame, by: Sequence[str] = BY_GROUP, cap: int | None = COUNTERPART_CAP
+) -> DataFrame:
     """One row per map and kept counterpart, ranked by inflow plus outflow. A cap of None keeps all.
 
     The measures are given in total, and per direction in the structs `inflow` and `outflow`.
     """
 
-    def one_way(direction: str):
+    def one_way(direction: str) -> Column:
         sums = ", ".join(f"sum({name}) filter (where direction = '{direction}') as {name}" for name in MEASURES)
         return F.expr(f"struct('{direction}' as direction, {sums}) as {direction}")
 
@@ -60,6 +62,7 @@ def arrows(counterparts: DataFrame, by: Sequence[str] = BY_GROUP) -> DataFrame:
 
 
 def labelled(map_arrows: DataFrame) -> DataFrame:
+    """Add the `label` drawn along each arrow: its volume, count and fee revenue."""
     return map_arrows.withColumn("label", flow_label(*MEASURES))
 
 
@@ -76,7 +79,8 @@ def node_summaries(counterparts: DataFrame, network: Network) -> DataFrame:
 def _idle_focal_node(node: DataFrame) -> DataFrame:
     """A group without flows in the slice is drawn alone."""
     money = (f"0.0D as {name}" for name in ("gbp_inflow", "gbp_outflow", "gbp_fee_revenue"))
-    return _as_map_nodes(node.selectExpr("*", "node_id as focal_group_id", *money, "0L as txn_count", "0L as company_count"))
+    counts = (f"0L as {name}" for name in ("txn_count", "company_count"))
+    return _as_map_nodes(node.selectExpr("*", "node_id as focal_group_id", *money, *counts))
 
 
 def _as_map_nodes(nodes: DataFrame) -> DataFrame:
@@ -141,7 +145,8 @@ class StarMap:
         own = edges.where(F.col("focal_group_id") == focal_group_id)
         (counterparts, figures), companies = side_by_side(
             edges.sparkSession,
-            [lambda: measured_checkpoint(leading_counterparts(own, cap=cap)), lambda: checkpoint(company_totals(own))],
+            lambda: measured_checkpoint(leading_counterparts(own, cap=cap)),
+            lambda: checkpoint(company_totals(own)),
         )
         if figures["rows"]:
             nodes = node_summaries(counterparts, Network(network.nodes, own))
@@ -177,10 +182,8 @@ class StarMap:
         """Write the nodes and the arrows as JSON lines, ready for a drawing tool."""
         side_by_side(
             self.nodes.sparkSession,
-            [
-                lambda: self.nodes.write.mode("overwrite").json(f"{folder}/nodes"),
-                lambda: self.arrows.write.mode("overwrite").json(f"{folder}/arrows"),
-            ],
+            lambda: self.nodes.write.mode("overwrite").json(f"{folder}/nodes"),
+            lambda: self.arrows.write.mode("overwrite").json(f"{folder}/arrows"),
         )
 
 

@@ -7,13 +7,14 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
-from typing import TypeVar
+from functools import cached_property, partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -21,7 +22,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build or a micro-batch generates a few hundred classes. Keep them all, for every later plan.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -39,7 +39,10 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
+    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
     context = spark.sparkContext
     with _checkpoint_lock:
         if context.getCheckpointDir() is None:
@@ -55,19 +58,26 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def in_job_group(spark: SparkSession, job: Callable[..., T]) -> Callable[..., T]:
+def in_job_group(spark: SparkSession, job: Callable[..., Result]) -> Callable[..., Result]:
     """Let `job` keep the caller's job group and tags on another thread, so cancelling reaches it."""
     return inheritable_thread_target(spark)(job)
 
 
-def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark jobs together. All have ended by the time a failure is raised."""
-    jobs = list(jobs)
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark jobs together, so that a small one never leaves the cluster idle.
+
+    Returns their results in order. All have ended by the time a failure is raised.
+    """
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         running = [pool.submit(in_job_group(spark, job)) for job in jobs]
     return [job.result() for job in running]
 
 
+def for_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """`side_by_side` for one job over a few items, such as the three fact streams."""
+    return side_by_side(spark, *(partial(job, item) for item in items))
+
+
 class shared_property(cached_property):
     """A cached property that jobs running side by side compute only once."""
 

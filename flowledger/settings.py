@@ -33,6 +33,7 @@ class Period:
 
     @classmethod
     def of_months(cls, first: date | str, last: date | str) -> Period:
+        """The period from the start of month `first` to the end of month `last`."""
         start, final = first_of_month(first), first_of_month(last)
         if final < start:
             raise ValueError(f"the period ends ({final:%Y-%m}) before it starts ({start:%Y-%m})")
@@ -47,14 +48,17 @@ class Period:
         return F.expr(f"{column} >= date'{self.start}' and {column} < date'{self.end}'")
 
 
+DEFAULT_PERIOD = Period.of_months("2025-07", "2025-12")
+
+
 @dataclass(frozen=True)
 class Settings:
     """A lenient run sets faulty rows aside with a reason; a strict run stops on them."""
 
-    period: Period = Period.of_months("2025-07", "2025-12")
+    period: Period = DEFAULT_PERIOD
     strict: bool = False
 
-    def stop_if_strict(self, faults: DataFrame | int, description: str) -> None:
+    def stop_if_strict(self, faults: DataFrame, description: str) -> None:
         """Stop a strict run if there are faults. A lenient run does not even count them."""
-        if self.strict and (count := faults if isinstance(faults, int) else faults.count()):
+        if self.strict and (count := faults.count()):
             raise DataQualityError(f"{count} {description}")

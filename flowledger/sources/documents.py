@@ -1,15 +1,17 @@
 """JSON exports: check each document's shape, then read its records by a declared schema.
 
-A document is parsed once into a variant. Each declared leaf is then an ordinary column,
-so Spark converts only the leaves that a query uses, and one mistyped leaf cannot spoil
-its neighbours.
+A document is parsed once into a variant, and its parts are cast to their declared types
+from there. Unlike a direct typed parse, this tells a broken document from one that only
+lacks a key, and one mistyped leaf cannot spoil its neighbours.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Column -> (path within a record, type).
 COMPANY_SCHEMA = {
@@ -46,14 +48,28 @@ GROUP_SCHEMA = {
     "commercial_tier": ("segmentation.commercialTier", "string"),
 }
 
+# Members of another type read as null, so these fit any list and any object without copying its content.
+_ANY_LIST = "array<boolean>"
+_ANY_OBJECT = "map<string, boolean>"
 
-def leaf(value: str, path: str, data_type: str) -> str:
-    """SQL for the typed leaf of a variant; null if the leaf is absent or of another type."""
-    return f"try_variant_get({value}, '$.{path}', '{data_type}')"
+
+def document_field(path: str, data_type: str) -> Column:
+    """A typed value in the rows of `parse_documents`; null if it is absent or of another type."""
+    return F.try_variant_get("parsed", f"$[0].{path}", data_type)
+
+
+def _struct_type(leaves: dict[str, str]) -> str:
+    """The nested type that has the given type at each dotted path."""
+    sections: dict[str, dict[str, str]] = {}
+    for path, data_type in leaves.items():
+        name, _, rest = path.partition(".")
+        sections.setdefault(name, {})[rest] = data_type
+    fields = (f"{name}: {inner.get('') or _struct_type(inner)}" for name, inner in sections.items())
+    return f"struct<{', '.join(fields)}>"
 
 
 @dataclass(frozen=True)
-class Export:
+class Export(ABC):
     """One kind of JSON export, and where its documents state how much they hold."""
 
     source: str
@@ -61,9 +77,9 @@ class Export:
     required_keys: tuple[str, ...]
     count_path: str
 
-    def actual_count(self) -> str:
-        """SQL that counts the elements really present in `body`."""
-        raise NotImplementedError
+    @abstractmethod
+    def actual_count(self) -> Column:
+        """How many elements a parsed document really holds, faulty ones included."""
 
 
 @dataclass(frozen=True)
@@ -77,22 +93,34 @@ class EntityExport(Export):
     key: str
     name: str
 
-    def records(self) -> str:
-        return leaf("body", self.records_path, "array<variant>")
+    @property
+    def core_table(self) -> str:
+        return f"core.{self.dimension}"
 
-    def actual_count(self) -> str:
-        return f"array_size({self.records()})"
+    @property
+    def wide_table(self) -> str:
+        return f"shape.{self.dimension}"
+
+    def records(self) -> Column:
+        """A parsed page's records, in their declared types. Attributes may take any shape."""
+        record_type = _struct_type(dict(self.schema.values()) | {"attributes": "variant"})
+        return document_field(self.records_path, f"array<{record_type}>")
+
+    def actual_count(self) -> Column:
+        return F.array_size(document_field(self.records_path, _ANY_LIST))
 
 
 @dataclass(frozen=True)
 class RateExport(Export):
     """Documents that map each currency to a list of positional rate tuples."""
 
-    def series(self, point_type: str = "variant") -> str:
-        return leaf("body", "rates.series", f"map<string, struct<points: array<{point_type}>>>")
+    def series(self, points_type: str) -> Column:
+        """A parsed document's `points` by currency, whichever currencies it has."""
+        return document_field("rates.series", f"map<string, struct<points: {points_type}>>")
 
-    def actual_count(self) -> str:
-        return f"aggregate(map_values({self.series()}), 0L, (n, one) -> n + coalesce(array_size(one.points), 0))"
+    def actual_count(self) -> Column:
+        lists = F.map_values(self.series(_ANY_LIST))["points"]
+        return F.array_size(F.flatten(F.array_compact(lists)))
 
 
 COMPANIES = EntityExport(
@@ -134,64 +162,69 @@ def read_document_files(spark: SparkSession, folder: str, export: Export) -> Dat
 
 
 def parse_documents(documents: DataFrame, export: Export) -> DataFrame:
-    """`doc_id`, `status`, `missing_keys` and, for accepted documents only, the variant `body`."""
+    """Each document's `doc_id`, `doc_status` and `missing_keys`. `document_field` reads the accepted ones.
+
+    The status is 'not_json' unless the text is exactly one JSON object, 'missing_keys' if a
+    required top-level key is absent or null, and otherwise 'accepted'.
+    """
+    # A key that comes twice is valid JSON. Without this, Spark would reject the whole document.
+    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Closing the text in a list exposes trailing junk.
-    listed = documents.selectExpr(
-        "doc_id",
-        r"doc_text rlike r'^\s*\{' as is_object",
-        """try_parse_json(concat('[', doc_text, ',"end"]')) as listed""",
-    )
-    whole = listed.selectExpr(
-        "doc_id",
-        """case when is_object and try_variant_get(listed, '$[1]', 'string') = 'end'
-                 and try_variant_get(listed, '$[2]') is null
-           then try_variant_get(listed, '$[0]') end as body""",
-    )
-    lacking = ", ".join(
-        f"if(variant_get(body, '$.{key}') is null or is_variant_null(variant_get(body, '$.{key}')), '{key}', null)"
-        for key in export.required_keys
-    )
-    return whole.selectExpr("doc_id", "body", f"concat_ws(', ', {lacking}) as missing_keys").selectExpr(
-        "doc_id",
-        "case when body is null then 'not_json' when missing_keys = '' then 'accepted' else 'missing_keys' end"
-        " as status",
-        "missing_keys",
-        "if(missing_keys = '', body, null) as body",
+    listed = documents.withColumn("parsed", F.try_parse_json(F.concat(F.lit("["), "doc_text", F.lit(',"end"]'))))
+    is_one_object = F.expr(r"""
+        doc_text rlike r'^\s*\{'
+        and try_variant_get(parsed, '$[1]', 'string') <=> 'end'
+        and try_variant_get(parsed, '$[2]') is null""")
+
+    def if_missing(key: str) -> Column:
+        as_object, as_list, as_scalar = (document_field(key, kind) for kind in (_ANY_OBJECT, _ANY_LIST, "string"))
+        return F.when(as_object.isNull() & as_list.isNull() & as_scalar.isNull(), key)
+
+    status = F.when(~is_one_object, "not_json").when(F.col("missing_keys") != "", "missing_keys").otherwise("accepted")
+    return (
+        listed.withColumn("missing_keys", F.concat_ws(", ", *map(if_missing, export.required_keys)))
+        .withColumn("doc_status", status)
+        .selectExpr("doc_id", "doc_status", "missing_keys", "if(doc_status = 'accepted', parsed, null) as parsed")
     )
 
 
 def check_documents(documents: DataFrame, export: Export) -> DataFrame:
     """Each document's status and, if it is accepted, its declared and actual element count."""
-    return (
-        parse_documents(documents, export)
-        .selectExpr(
-            f"'{export.source}' as source",
-            "doc_id",
-            "status",
-            "missing_keys",
-            f"{leaf('body', export.count_path, 'bigint')} as declared_count",
-            f"if(status = 'accepted', bigint(coalesce({export.actual_count()}, 0)), null) as actual_count",
-        )
-        .selectExpr("*", "if(status = 'accepted', declared_count <=> actual_count, null) as count_matches")
+    actual_count = F.when(F.col("doc_status") == "accepted", F.coalesce(export.actual_count(), F.lit(0)))
+    counted = parse_documents(documents, export).select(
+        F.lit(export.source).alias("source"),
+        "doc_id",
+        F.col("doc_status").alias("status"),
+        "missing_keys",
+        document_field(export.count_path, "bigint").alias("declared_count"),
+        actual_count.cast("bigint").alias("actual_count"),
     )
+    return counted.selectExpr("*", "if(status = 'accepted', declared_count <=> actual_count, null) as count_matches")
 
 
-def rejected_documents(documents: DataFrame, export: Export) -> DataFrame:
-    """The documents that cannot be loaded, with the `reason` and the keys they lack."""
+def rejected_documents(judged: DataFrame) -> DataFrame:
+    """Of parsed or unpicked documents, those that cannot be loaded, with the `reason` and the keys they lack."""
     # A filter would be pushed below the parse and repeat it; a generator is not.
-    return parse_documents(documents, export).selectExpr(
-        "doc_id", "missing_keys", "explode(if(status = 'accepted', null, array(status))) as reason"
+    return judged.selectExpr(
+        "doc_id", "missing_keys", "explode(if(doc_status = 'accepted', null, array(doc_status))) as reason"
     )
 
 
-def read_records(documents: DataFrame, export: EntityExport) -> DataFrame:
-    """One flat row per record of the accepted documents, with its `doc_id` and `record_no`."""
-    records = parse_documents(documents, export).selectExpr(
-        "doc_id", f"posexplode({export.records()}) as (position, record)"
+def unpick_pages(documents: DataFrame, export: EntityExport) -> DataFrame:
+    """One flat row per record, and one without a `record_no` for each page that is rejected or empty."""
+    records = parse_documents(documents, export).select(
+        "doc_id", "doc_status", "missing_keys", F.posexplode_outer(export.records()).alias("position", "record")
     )
     return records.selectExpr(
-        *(f"{leaf('record', path, data_type)} as {column}" for column, (path, data_type) in export.schema.items()),
-        "nullif(to_json(try_variant_get(record, '$.attributes')), 'null') as attributes_json",
+        *(f"record.{path} as {column}" for column, (path, _) in export.schema.items()),
+        "if(is_variant_null(record.attributes), null, to_json(record.attributes)) as attributes_json",
         "doc_id",
         "position + 1 as record_no",
+        "doc_status",
+        "missing_keys",
     )
+
+
+def records_of(unpicked: DataFrame) -> DataFrame:
+    """The records of the accepted pages, each with its `doc_id` and `record_no`."""
+    return unpicked.where("record_no is not null").drop("doc_status", "missing_keys")

@@ -12,6 +12,7 @@ from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowledger.functions.parsing import plain_id, read_amount, read_date
 from flowledger.sources.files import Location
@@ -71,6 +72,7 @@ EXPECTED_HEADINGS = {
 }
 
 _READERS = {"id": plain_id, "date": read_date, "amount": read_amount}
+_FILE_NAME = r"/([^/]+?)-(-?\d+)\.csv$"
 
 # A field is an optional quoted part, then anything up to the next comma or line end.
 # All repeats are possessive, so matching takes linear time and no stack, however long the field.
@@ -101,7 +103,12 @@ FEE_EXTRACT = ExtractTable(
 )
 COUNTERPARTY_EXTRACT = ExtractTable("counterparty", ("Counterparty",), COUNTERPARTY_HEADINGS, {})
 EXTRACTS = (TRANSACTION_EXTRACT, FEE_EXTRACT, COUNTERPARTY_EXTRACT)
-SOURCE_OF_SHEET = {"Deposit": "deposits", "Withdrawals": "withdrawals", "Fees": "fees", "Counterparty": "counterparties"}
+SOURCE_OF_SHEET = {
+    "Deposit": "deposits",
+    "Withdrawals": "withdrawals",
+    "Fees": "fees",
+    "Counterparty": "counterparties",
+}
 
 
 def unpack_extracts(extracts: DataFrame, folder: str) -> None:
@@ -129,39 +136,31 @@ def unpack_extracts(extracts: DataFrame, folder: str) -> None:
 def read_extract_files(spark: SparkSession, folder: str, sheets: tuple[str, ...] = ("*",)) -> DataFrame:
     """The files `<sheet>-<file_id>.csv` of a folder, one row each: file_id, sheet, csv_text."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"{{{','.join(sheets)}}}-*.csv").load(folder)
-    name = r"r'/([^/]+?)-(-?\d+)\.csv$'"
-    return files.selectExpr(
-        f"try_cast(regexp_extract(path, {name}, 2) as bigint) as file_id",
-        f"try_url_decode(regexp_extract(path, {name}, 1)) as sheet",
-        "string(content) as csv_text",
+    return files.select(
+        F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint").alias("file_id"),
+        F.try_url_decode(F.regexp_extract("path", _FILE_NAME, 1)).alias("sheet"),
+        F.col("content").cast("string").alias("csv_text"),
     )
 
 
-def _fields(record: str) -> str:
-    return f"regexp_extract_all(concat({record}, ','), r'{_FIELDS}', 1)"
-
-
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if({field} like '"%"', {inner}, {field})"""
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELDS), 1)
 
 
-def _names(headings: tuple[str, ...]) -> str:
-    return f"array({', '.join(map(repr, headings))})"
+def _unquoted(field: Column) -> Column:
+    inside_quotes = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inside_quotes, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    expected = ", ".join(f"'{sheet}', {_names(headings)}" for sheet, headings in EXPECTED_HEADINGS.items())
-    first_record = f"regexp_extract(csv_text, r'{_RECORDS}', 1)"
-    return files.selectExpr(
-        "*",
-        f"if(csv_text = '', array(), transform({_fields(first_record)}, name -> {_unquoted('name')})) as header",
-        f"decode(sheet, {expected}, array()) as expected",
-    ).selectExpr(
-        "*",
-        "size(expected) > 0 and array_sort(filter(header, name -> array_contains(expected, name)))"
-        " = array_sort(expected) as accepted",
-    )
+    """Add each file's `header`, the headings `expected` of its sheet, and whether it is `accepted`."""
+    first_record = F.regexp_extract("csv_text", _RECORDS, 1)
+    header = F.when(F.col("csv_text") != "", F.transform(_fields(first_record), _unquoted)).otherwise(F.array())
+    by_sheet = (F.when(F.col("sheet") == sheet, F.lit(list(names))) for sheet, names in EXPECTED_HEADINGS.items())
+    recognised = F.filter("header", lambda name: F.array_contains("expected", name))
+    each_once = (F.size("expected") > 0) & (F.sort_array(recognised) == F.sort_array("expected"))
+    described = files.withColumns({"header": header, "expected": F.coalesce(*by_sheet, F.array())})
+    return described.withColumn("accepted", each_once)
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -179,35 +178,24 @@ def check_headers(files: DataFrame) -> DataFrame:
 def read_records(files: DataFrame, table: ExtractTable) -> DataFrame:
     """Every data record of the accepted files: its `record_no`, its text, and its typed columns.
 
-    `reason` is null for a record with as many fields as its header.
+    `reason` is null for a record with as many fields as its header. An empty field is null.
     """
+    places = F.array(*((F.array_position("header", heading) - 1).cast("int") for heading in table.headings))
+    lines = F.when(F.col("accepted"), F.regexp_extract_all("csv_text", F.lit(_RECORDS), 1))
     records = (
         _with_header(files)
-        .selectExpr(
-            "file_id",
-            "sheet",
-            "size(header) as width",
-            f"transform({_names(tuple(table.headings))}, name -> int(array_position(header, name) - 1)) as places",
-            "if(accepted, csv_text, null) as csv_text",
-        )
-        .selectExpr(
-            "* except (csv_text)", f"posexplode(regexp_extract_all(csv_text, r'{_RECORDS}', 1)) as (record_no, record)"
-        )
+        .withColumns({"width": F.size("header"), "places": places})
+        .select("file_id", "sheet", "width", "places", F.posexplode(lines).alias("record_no", "record"))
         .where("record_no > 0")
         # As a generator, the split runs once per record however many filters and columns use it.
-        .selectExpr("*", f"explode(array({_fields('record')})) as fields")
+        .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
     )
-    texts = records.selectExpr(
-        "file_id",
-        "sheet",
-        "record_no",
-        "record",
-        "case when size(fields) < width then 'too_few_fields' when size(fields) > width then 'too_many_fields' end"
-        " as reason",
-        *(
-            f"nullif({_unquoted(f'get(fields, places[{place}])')}, '') as {column}"
-            for place, column in enumerate(table.headings.values())
-        ),
+    texts = (
+        F.nullif(_unquoted(F.get("fields", F.col("places")[place])), F.lit("")).alias(column)
+        for place, column in enumerate(table.headings.values())
     )
-    typed: dict[str, Column] = {column: _READERS[kind](column) for column, kind in table.types.items()}
-    return texts.withColumns(typed)
+    reason = F.expr("""
+        case when size(fields) < width then 'too_few_fields'
+             when size(fields) > width then 'too_many_fields' end as reason""")
+    typed = {column: _READERS[kind](F.col(column)) for column, kind in table.types.items()}
+    return records.select("file_id", "sheet", "record_no", "record", reason, *texts).withColumns(typed)

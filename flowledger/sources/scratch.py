@@ -1,10 +1,13 @@
-"""Intermediate results, kept in the shared checkpoint folder so that they outlive any executor."""
+"""Intermediate results, kept in the shared checkpoint folder so that they outlive any executor.
+
+Where a function takes `measures`, each is a name and an SQL aggregate, such as
+`total="sum(amount)"`. Their values come back as `Figures`, together with the number of `rows`.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -14,20 +17,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowledger.session import checkpoint_folder, scratch_path
-from flowledger.sources.files import Location
 
 Figures = dict[str, Any]
 
 
+def measure(frame: DataFrame, **measures: str) -> Figures:
+    """Take a frame's figures in a pass of their own."""
+    aggregates = (F.expr(sql).alias(name) for name, sql in {"rows": "count(*)", **measures}.items())
+    return frame.agg(*aggregates).first().asDict()
+
+
 def observed(frame: DataFrame, **measures: str) -> tuple[DataFrame, Callable[[], Figures]]:
-    """Measure `rows` and the given aggregates during the frame's next action, at no extra pass.
+    """Take a frame's figures during its next action, at no extra pass; call the second value afterwards.
 
     They are taken in the action's last stage, where a retried task is counted only once.
     """
     observation = Observation()
-    aggregates = ", ".join(f"'{name}', {sql}" for name, sql in {"rows": "count(*)", **measures}.items())
-    figures = F.expr(f"to_json(named_struct({aggregates}), map('ignoreNullFields', 'false')) as figures")
-    return frame.observe(observation, figures), lambda: json.loads(observation.get["figures"])
+    figures = F.struct(*(F.expr(sql).alias(name) for name, sql in {"rows": "count(*)", **measures}.items()))
+    as_json = F.to_json(figures, {"ignoreNullFields": "false"}).alias("figures")
+    return frame.observe(observation, as_json), lambda: json.loads(observation.get["figures"])
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -37,42 +45,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def measured_checkpoint(frame: DataFrame, **measures: str) -> tuple[DataFrame, Figures]:
-    """`checkpoint`, together with the row count and the given aggregates."""
+    """`checkpoint`, together with the frame's figures."""
     frame, figures = observed(frame, **measures)
     return checkpoint(frame), figures()
 
 
-def _write_and_reopen(frame: DataFrame, path: str) -> DataFrame:
+def spool(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: later reads take only their columns, and know its true size."""
+    path = scratch_path(frame.sparkSession, "spool")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def spool(frame: DataFrame) -> DataFrame:
-    """Compute a wide frame once, as Parquet: later reads prune it and know its true size."""
-    return _write_and_reopen(frame, scratch_path(frame.sparkSession, "spool"))
-
-
-class _SpoolFolder(Location):
-    """A newly named scratch folder: the only kind of folder that this library deletes."""
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, scratch_path(spark, "spool"))
-
-    def discard(self) -> None:
-        self._files.delete(self._path, True)
-
-
-@contextmanager
-def spooled(frame: DataFrame, **measures: str) -> Iterator[tuple[DataFrame, Figures]]:
-    """`spool` for the length of a block, with the row count and the given aggregates."""
-    folder = _SpoolFolder(frame.sparkSession)
-    frame, figures = observed(frame, **measures)
-    try:
-        yield _write_and_reopen(frame, folder.path), figures()
-    finally:
-        folder.discard()
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few report rows as a DataFrame. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema)

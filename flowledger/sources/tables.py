@@ -76,10 +76,12 @@ SCHEMAS = {
 
 
 def ddl(schema: dict[str, str]) -> str:
+    """A declared schema in the form that Spark's readers take."""
     return ", ".join(f"{column} {data_type}" for column, data_type in schema.items())
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Where a table is delivered, as one Parquet file or as a folder of them."""
     return f"{source_dir}/{name}.parquet"
 
 

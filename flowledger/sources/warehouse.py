@@ -23,8 +23,9 @@ LAYERS = ("raw", "live", "core", "shape", "data_mart", "curated")
 
 
 class Warehouse:
+    """The tables under `root`; without a root, a new warehouse in the shared scratch space."""
+
     def __init__(self, spark: SparkSession, root: str | None = None):
-        """Without a root, a new warehouse in the shared scratch space."""
         self.spark = spark
         self.root = str(root or scratch_path(spark, "warehouse")).rstrip("/")
 
@@ -36,6 +37,7 @@ class Warehouse:
         return Location(self.spark, f"{self.root}/_progress/{name}")
 
     def create_layers(self) -> None:
+        """Create the folders of the six layers, unless they exist."""
         for layer in LAYERS:
             Location(self.spark, self.path(layer)).make_folder()
 
@@ -69,11 +71,18 @@ class Warehouse:
         """What the last write noted, such as its `version` and its `figures`; empty without one."""
         return self._receipt_file(table).read_json() or {}
 
+    def figures(self, table: str) -> Figures:
+        """The figures that were taken when the whole table was written."""
+        if "figures" not in (receipt := self.receipt(table)):
+            raise UnfinishedTableError(f"{table} has not been written as a whole in {self.root}")
+        return receipt["figures"]
+
     def _note(self, table: str, frame: DataFrame, slice_by: Sequence[str], version: str | None, **notes) -> None:
         layout = {"schema": frame.schema.toNullable().jsonValue(), "slice_by": list(slice_by)}
         self._receipt_file(table).write_json({"version": version or uuid.uuid4().hex, **layout, **notes})
 
     def has(self, table: str) -> bool:
+        """Whether the table has a receipt."""
         return self._receipt_file(table).exists()
 
     def read(self, table: str, without: Collection[str] = ()) -> DataFrame:
@@ -114,11 +123,13 @@ class Warehouse:
         return figures
 
     def append(self, table: str, frame: DataFrame) -> None:
+        """Add rows to a log. Unlike the other writes, repeating it adds them again."""
         frame.write.mode("append").parquet(self.path(table))
         self._note(table, frame, (), None)
 
 
 def quoted(column: str) -> str:
+    """A column name, whatever its characters, as Spark SQL reads it."""
     return "`" + column.replace("`", "``") + "`"
 
 

@@ -9,17 +9,18 @@ After a failure, the last batch runs again over the same messages. Two habits ma
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flowledger.plans.accounting import measure
+from flowledger.operators.joins import footprint
 from flowledger.plans.build import BuildProgress
 from flowledger.plans.silver import GAP_LOT_SUFFIX, LOT
 from flowledger.session import side_by_side
-from flowledger.sources.scratch import Figures
+from flowledger.sources.scratch import Figures, measure
 from flowledger.sources.warehouse import Warehouse
 
 
@@ -61,7 +62,8 @@ class Batch:
     generation: str
     number: int
     messages: DataFrame
-    message_count: int
+    # A bound, in bytes, on any narrow table with at most one row per message.
+    size: int
     # The batch's least message id, if an earlier batch already got that far.
     redelivered_from: int | None
 
@@ -77,13 +79,13 @@ class Batch:
     def version(self) -> str:
         return f"{self.generation}/{self.job}/{self.number}"
 
-    def earlier(self, table: str) -> DataFrame | None:
-        """What earlier batches appended to a table; None if there were none."""
-        if self.number == 0 or not written_by_feed(self.warehouse, table, self.generation):
-            return None
-        return self.warehouse.read(table, without=self.lots)
+    def earlier(self, *tables: str) -> list[DataFrame]:
+        """What earlier batches appended: a frame for each of the tables that they wrote to."""
+        written = (table for table in tables if self.number and written_by_feed(self.warehouse, table, self.generation))
+        return [self.warehouse.read(table, without=self.lots) for table in written]
 
     def append(self, table: str, rows: DataFrame, slice_by: Sequence[str] = ()) -> None:
+        """Add rows as this batch's lots. The first append after a build replaces the table."""
         rows = rows if "lot" in rows.columns else rows.selectExpr("*", f"'{self.lot}' as lot")
         if written_by_feed(self.warehouse, table, self.generation):
             self.warehouse.replace_slices(table, rows, [*LOT, *slice_by], self.lots, self.version)
@@ -95,19 +97,22 @@ class Batch:
         table = f"staging.{self.job}_{name}"
         if self.warehouse.receipt(table).get("version") != self.version:
             self.warehouse.write(table, compute(), version=self.version, **measures)
-        return self.warehouse.read(table), self.warehouse.receipt(table)["figures"]
+        return self.warehouse.read(table), self.warehouse.figures(table)
 
 
-class FeedJob:
+class FeedJob(ABC):
     """Applies batches of messages to a warehouse, from a stream or on a timer."""
 
+    # Jobs that write the same tables share a name, and with it their journal and their lots.
     name: str
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.title = type(self).__name__
 
+    @abstractmethod
     def handle(self, batch: Batch) -> None:
-        raise NotImplementedError
+        """Write what follows from a batch, in such a way that doing so twice changes nothing."""
 
     def journal(self) -> Journal:
         return Journal(self.warehouse, self.name)
@@ -115,14 +120,15 @@ class FeedJob:
     def apply(self, messages: DataFrame, number: int, mode: str = "stream") -> None:
         """Handle a batch and record it as done. A batch that is already recorded is skipped."""
         journal = self.journal()
-        journal.take_over(f"{type(self).__name__} ({mode})")
+        journal.take_over(f"{self.title} ({mode})")
         if number <= journal.finished_batch:
             return
-        span = measure(messages, first="min(message_id)", last="max(message_id)")
+        text_columns = (column for column, data_type in messages.dtypes if data_type == "string")
+        span = measure(messages, first="min(message_id)", last="max(message_id)", size=footprint(*text_columns))
         reached = [last for last in (journal.last_message_id, span["last"]) if last is not None]
         overlaps = len(reached) == 2 and span["first"] <= journal.last_message_id
-        redelivered_from = span["first"] if overlaps else None
-        self.handle(Batch(self.warehouse, self.name, journal.generation, number, messages, span["rows"], redelivered_from))
+        repeats_from = span["first"] if overlaps else None
+        self.handle(Batch(self.warehouse, self.name, journal.generation, number, messages, span["size"], repeats_from))
         journal.finished_batch = number
         journal.last_message_id = max(reached, default=None)
         journal.claimed_message_id = None
@@ -137,7 +143,7 @@ class FeedJob:
         """
 
         def on_batch(messages: DataFrame, number: int) -> None:
-            side_by_side(self.warehouse.spark, [lambda: self.apply(messages, number), meanwhile])
+            side_by_side(self.warehouse.spark, lambda: self.apply(messages, number), meanwhile)
 
         progress = self.warehouse.progress(f"{self.name}-{self.journal().generation}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -151,7 +157,7 @@ class FeedJob:
         repeated over exactly the same messages. Returns whether there were any.
         """
         journal = self.journal()
-        journal.take_over(f"{type(self).__name__} (timer)")
+        journal.take_over(f"{self.title} (timer)")
         unread = log if journal.last_message_id is None else log.where(f"message_id > {journal.last_message_id}")
         if journal.claimed_message_id is None:
             offered = unread if up_to is None else unread.where(f"message_id <= {up_to}")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowledger.session import scratch_path, side_by_side
+from flowledger.session import for_each, scratch_path
 from flowledger.sources.files import Location
 from flowledger.sources.tables import SCHEMAS, ddl, read_declared
 from flowledger.streaming.batches import FeedJob
@@ -31,19 +31,23 @@ def cut_points(log: DataFrame, parts: int) -> list[int]:
 
 
 class Replay:
-    """Plays a recorded feed into an inbox, one stretch of message ids at a time: a backfill."""
+    """A backfill: plays a recorded feed into a new inbox, one stretch of message ids at a time.
+
+    The first stretch is delivered at once. `stream` reads the inbox.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, feed: str, parts: int = REPLAY_PARTS):
         self._log = read_declared(spark, source_dir, feed)
         self._cuts = cut_points(self._log, parts)
         self._inbox = Location(spark, scratch_path(spark, feed))
         self._inbox.make_folder()
-        self.delivered = 0
+        self._delivered = 0
         self.stream = read_inbox(spark, self._inbox.path, feed)
+        self.deliver()
 
     def deliver(self) -> None:
         """Put the next stretch, if any is left, into the inbox."""
-        part, stretch = self.delivered, self._log
+        part, stretch = self._delivered, self._log
         if part > len(self._cuts):
             return
         if part > 0:
@@ -51,7 +55,7 @@ class Replay:
         if part < len(self._cuts):
             stretch = stretch.where(f"message_id <= {self._cuts[part]}")
         stretch.write.parquet(f"{self._inbox.path}/delivery-{part}")
-        self.delivered += 1
+        self._delivered += 1
 
 
 def play_to_end(job: FeedJob, stream: DataFrame, replays: Sequence[Replay]) -> None:
@@ -62,10 +66,8 @@ def play_to_end(job: FeedJob, stream: DataFrame, replays: Sequence[Replay]) -> N
     """
 
     def deliver() -> None:
-        side_by_side(job.warehouse.spark, (replay.deliver for replay in replays))
+        for_each(job.warehouse.spark, Replay.deliver, replays)
 
-    if not any(replay.delivered for replay in replays):
-        deliver()
     query = job.start(stream, every="0 seconds", meanwhile=deliver)
     try:
         query.processAllAvailable()

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from flowledger.operators.facts import FEED
+from flowledger.operators.facts import FEED, Stream
 from flowledger.operators.joins import stack
 from flowledger.plans import gold, silver
-from flowledger.plans.accounting import measure
 from flowledger.session import side_by_side
+from flowledger.sources.scratch import measure
 from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming import upsert
 from flowledger.streaming.batches import Batch
-from flowledger.streaming.payments import Pricing
+from flowledger.streaming.payments import Pricing, accepted
 from flowledger.streaming.rates import CurrentRates, RateRefresh, priced_streams, refresh_rates, reprice_gaps
+from flowledger.streaming.upsert import Changes, upsert_network
 
 
 class LateRateRepricing(RateRefresh):
@@ -29,10 +29,9 @@ class LateRateRepricing(RateRefresh):
     def handle(self, batch: Batch) -> None:
         super().handle(batch)
         streams = priced_streams(self.warehouse)
-        repriced = reprice_gaps(batch, streams, self.rates.book(), unsettled_lots=[])
-        if self.warehouse.has(gold.FLOW_TABLE) and (changed := sum(count for _, count in repriced)):
-            changes = stack(upsert.revisions(facts) for facts, _ in repriced)
-            upsert.upsert_network(batch, changes, 2 * changed, [silver.read_promoted(self.warehouse, streams)])
+        revisions = reprice_gaps(batch, streams, self.rates.book())
+        if revisions and self.warehouse.has(gold.FLOW_TABLE):
+            upsert_network(batch, revisions, [silver.read_promoted(self.warehouse, streams)])
 
 
 class FlowUpsert(Pricing):
@@ -42,35 +41,40 @@ class FlowUpsert(Pricing):
     built flows, and fees and transactions find each other whichever way they came in.
     """
 
-    def writes(self, batch: Batch, facts: DataFrame) -> list[Callable[[], None]]:
-        streams = [stream for stream in priced_streams(self.warehouse) if stream is not FEED or batch.number > 0]
-        repriced = self.reprice(batch, streams)
-        changes = stack([upsert.arrivals(FEED.conform(facts)), *(upsert.revisions(rows) for rows, _ in repriced)])
-        change_count = batch.message_count + 2 * sum(count for _, count in repriced)
-        stored = [stream.conform(self.warehouse.read(stream.promoted_table, without=batch.lots)) for stream in streams]
-        return [*super().writes(batch, facts), lambda: upsert.upsert_network(batch, changes, change_count, stored)]
+    def handle(self, batch: Batch, revisions: Sequence[Changes] = ()) -> None:
+        """Take in the batch's facts. `revisions` to stored facts reach the network in the same step."""
+        messages = self.staged(batch)
+        arrivals = Changes.of(FEED.conform(accepted(messages)), batch.size)
+        # Opened here, before the writes below begin to add to them.
+        stored = [
+            stream.conform(self.warehouse.read(stream.promoted_table, without=batch.lots))
+            for stream in self.streams_before(batch)
+        ]
+        side_by_side(
+            self.warehouse.spark,
+            *self.writes(batch, messages),
+            lambda: upsert_network(batch, [arrivals, *revisions], stored),
+        )
 
-    def reprice(self, batch: Batch, streams: list) -> list[tuple[DataFrame, int]]:
-        """Stored facts keep their price in this job."""
-        return []
+    def streams_before(self, batch: Batch) -> list[Stream]:
+        """The streams that had facts before the batch. What a failed try of the first batch left does not count."""
+        return [stream for stream in priced_streams(self.warehouse) if stream is not FEED or batch.number > 0]
 
 
 class LiveWarehouse(FlowUpsert):
     """The whole warehouse from both feeds, as one query over `combine_feeds`, so that it has one writer.
 
-    At each trigger the rates are refreshed first. New facts are then priced at those rates,
-    facts that waited in a gap are priced again, and the network is updated with both.
+    At each trigger the rates are refreshed first. Facts that waited in a gap are then priced
+    again, new facts are priced at the same rates, and the network is updated with both.
     """
 
-    def handle(self, batch: Batch) -> None:
+    def handle(self, batch: Batch, revisions: Sequence[Changes] = ()) -> None:
         rate_messages = batch.messages.where("rate_message is not null").select("rate_message.*")
-        self._rates_arrived = not rate_messages.isEmpty()
-        if self._rates_arrived:
+        if not rate_messages.isEmpty():
             refresh_rates(batch, rate_messages)
-        super().handle(replace(batch, messages=batch.messages.where("rate_message is null").drop("rate_message")))
-
-    def reprice(self, batch: Batch, streams: list) -> list[tuple[DataFrame, int]]:
-        return reprice_gaps(batch, streams, self.rates.book(), batch.lots) if self._rates_arrived else []
+            revisions = [*revisions, *reprice_gaps(batch, self.streams_before(batch), self.rates.book())]
+        payments = batch.messages.where("rate_message is null").drop("rate_message")
+        super().handle(replace(batch, messages=payments), revisions)
 
 
 def combine_feeds(payments: DataFrame, rates: DataFrame) -> DataFrame:
@@ -80,14 +84,10 @@ def combine_feeds(payments: DataFrame, rates: DataFrame) -> DataFrame:
 
 def reconcile_network(warehouse: Warehouse) -> None:
     """Stop unless the published edges and the unmatched facts add up to all promoted facts."""
-    promoted = silver.read_promoted(warehouse, priced_streams(warehouse))
-    gold.reconcile_flows(
-        *side_by_side(
-            warehouse.spark,
-            [
-                lambda: measure(promoted, **gold.FACT_TOTALS),
-                lambda: measure(warehouse.read(gold.EDGE_TABLE), **gold.FLOW_TOTALS),
-                lambda: measure(warehouse.read(gold.UNMATCHED_TABLE), **gold.FACT_TOTALS),
-            ],
-        )
+    promoted, published, unmatched = side_by_side(
+        warehouse.spark,
+        lambda: measure(silver.read_promoted(warehouse, priced_streams(warehouse)), **gold.FACT_TOTALS),
+        lambda: measure(warehouse.read(gold.EDGE_TABLE), **gold.FLOW_TOTALS),
+        lambda: measure(warehouse.read(gold.UNMATCHED_TABLE), **gold.FACT_TOTALS),
     )
+    gold.reconcile_flows(promoted, published, unmatched)

@@ -11,7 +11,7 @@ from flowledger.operators.facts import FEED
 from flowledger.operators.joins import stack
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.batches import Batch, written_by_feed
-from flowledger.streaming.payments import Pricing
+from flowledger.streaming.payments import Pricing, accepted
 
 TOTALS_TABLE = "data_mart.month_total"
 TOO_LATE_TABLE = "data_mart.too_late_fact"
@@ -40,9 +40,9 @@ class MonthClose(Pricing):
         super().__init__(warehouse)
         self.late_window_days = late_window_days
 
-    def writes(self, batch: Batch, facts: DataFrame) -> list[Callable[[], None]]:
+    def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], None]]:
         days_after_month = "datediff(date(received_at), last_day(date(occurred_at)))"
-        timed = facts.where("quarantine_reason is null").selectExpr(
+        timed = accepted(messages).where("quarantine_reason is null").selectExpr(
             *FEED.layout.columns,
             "gbp_amount",
             f"""case when {days_after_month} <= 0 then 'on_time'
@@ -50,7 +50,7 @@ class MonthClose(Pricing):
                      else 'too_late' end as arrival""",
         )
         return [
-            *super().writes(batch, facts),
+            *super().writes(batch, messages),
             lambda: self._revise_totals(batch, timed),
             lambda: batch.append(TOO_LATE_TABLE, timed.where("arrival = 'too_late'").drop("arrival")),
         ]

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from flowledger.functions.instants import month_label
 from flowledger.operators.facts import FEED, STREAMS, appraise
-from flowledger.operators.joins import broadcast_if_small, stack
-from flowledger.operators.keys import latest_per_key
-from flowledger.plans.silver import promoted_rows, quarantined_rows
+from flowledger.operators.joins import having_key, lacking_key, lookup, stack
+from flowledger.plans.silver import in_lot, promoted_rows, quarantined_rows
 from flowledger.session import side_by_side
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.batches import Batch, FeedJob
@@ -21,29 +20,26 @@ LANDED_TABLE = "raw.feed_message"
 SET_ASIDE_TABLE = "live.feed_message_set_aside"
 LEDGER_TABLE = "audit.feed_ledger"
 
-NATURAL_KEY = ["fact_id", "fact_kind"]
-IS_VALID = f"(fact_id is not null and fact_kind in {tuple(stream.name for stream in STREAMS)}) is true"
+NATURAL_KEY = ("fact_id", "fact_kind")
+IS_VALID = "(fact_id is not null and fact_kind in ('deposit', 'withdrawal', 'fee')) is true"
 
 
-def _unseen(rows: DataFrame, seen: list[DataFrame], keys: list[str], batch: Batch) -> DataFrame:
-    """The batch's rows whose key is not in `seen`.
+def first_deliveries(batch: Batch, *tables: str) -> DataFrame:
+    """Each of the batch's messages once, less any that an earlier batch already put into one of `tables`.
 
-    The batch's keys are sent to the history, which is scanned in place and never shuffled.
+    Message ids rise along the log, so history is read only if the batch overlaps it, and only from there on.
     """
-    if not seen:
-        return rows
-    asked = broadcast_if_small(batch.messages.select(*keys), batch.message_count)
-    known = stack(table.select(*keys) for table in seen).join(asked, keys, "left_semi").distinct()
-    return rows.join(broadcast_if_small(known, batch.message_count), keys, "left_anti")
+    messages = batch.messages.distinct()
+    stored = [] if batch.redelivered_from is None else batch.earlier(*tables)
+    if not stored:
+        return messages
+    overlap = stack(rows.select("message_id") for rows in stored).where(F.col("message_id") >= batch.redelivered_from)
+    return lacking_key(messages, having_key(overlap, batch.messages.select("message_id"), batch.size), batch.size)
 
 
-def first_deliveries(batch: Batch, *tables: str) -> DataFrame:
-    """The batch's messages, less any that an earlier batch already put into one of `tables`."""
-    if batch.redelivered_from is None:
-        return batch.messages
-    stored = (batch.earlier(table) for table in tables)
-    seen = [rows.where(f"message_id >= {batch.redelivered_from}") for rows in stored if rows is not None]
-    return _unseen(batch.messages, seen, ["message_id"], batch)
+def accepted(messages: DataFrame) -> DataFrame:
+    """Of judged messages, those that bring a new fact."""
+    return messages.where("outcome = 'accepted'")
 
 
 class Landing(FeedJob):
@@ -52,12 +48,12 @@ class Landing(FeedJob):
     name = "landing"
 
     def handle(self, batch: Batch) -> None:
-        month = F.coalesce(month_label("occurred_at"), F.lit("undated"))
+        is_valid, month = F.expr(IS_VALID), F.coalesce(month_label("occurred_at"), F.lit("undated"))
         slices = {
-            "stream": F.expr(f"if({IS_VALID}, fact_kind, 'rejected')"),
-            "month_slice": F.when(F.expr(IS_VALID), month).otherwise("all"),
+            "stream": F.when(is_valid, F.col("fact_kind")).otherwise("rejected"),
+            "month_slice": F.when(is_valid, month).otherwise("all"),
         }
-        batch.append(LANDED_TABLE, first_deliveries(batch, LANDED_TABLE).distinct().withColumns(slices), list(slices))
+        batch.append(LANDED_TABLE, first_deliveries(batch, LANDED_TABLE).withColumns(slices), list(slices))
 
 
 class Intake(FeedJob):
@@ -70,35 +66,46 @@ class Intake(FeedJob):
     name = "payments"
 
     def handle(self, batch: Batch) -> None:
-        facts, _ = batch.stage("new_facts", lambda: self.prepare(self._new_facts(batch)))
-        side_by_side(self.warehouse.spark, self.writes(batch, facts))
+        side_by_side(self.warehouse.spark, *self.writes(batch, self.staged(batch)))
+
+    def staged(self, batch: Batch) -> DataFrame:
+        """The judged messages. They are fixed before any table changes, so a repeat judges them alike."""
+        messages, _ = batch.stage("messages", lambda: self.judge(batch))
+        return messages
+
+    def judge(self, batch: Batch) -> DataFrame:
+        """The batch's new messages, each with the `outcome` 'accepted', 'resent' or 'rejected'."""
+        messages = first_deliveries(batch, FEED.live_table, SET_ASIDE_TABLE)
+        firsts = self._first_of_unseen_keys(batch).selectExpr("message_id", "true as is_first")
+        return lookup(messages, firsts, ["message_id"], batch.size).selectExpr(
+            "* except (is_first)",
+            f"case when is_first then 'accepted' when {IS_VALID} then 'resent' else 'rejected' end as outcome",
+        )
 
-    def _new_facts(self, batch: Batch) -> DataFrame:
-        seen = [
-            stream.conform(self.warehouse.read(stream.live_table)).selectExpr("fact_id", "stream as fact_kind")
+    def _first_of_unseen_keys(self, batch: Batch) -> DataFrame:
+        """The batch's keys are sent to the stored ones, which are scanned in place and not shuffled."""
+        claims = batch.messages.where(IS_VALID).selectExpr(*NATURAL_KEY, "message_id", "false as is_stored")
+        if stored := self._stored_keys(batch):
+            taken = having_key(stack(stored), claims.select(*NATURAL_KEY), batch.size)
+            claims = stack([claims, taken.selectExpr("*", "true as is_stored")])
+        per_key = claims.groupBy(*NATURAL_KEY).agg(
+            F.expr("min(message_id) as message_id"), F.expr("any(is_stored) as is_stored")
+        )
+        return per_key.where("not is_stored")
+
+    def _stored_keys(self, batch: Batch) -> list[DataFrame]:
+        built = [
+            stream.conform(self.warehouse.read(stream.live_table)).withColumnRenamed("stream", "fact_kind")
             for stream in STREAMS
             if self.warehouse.has(stream.live_table)
         ]
-        if (inserted := batch.earlier(FEED.live_table)) is not None:
-            seen.append(inserted)
-        fresh = _unseen(batch.messages.where(IS_VALID), seen, NATURAL_KEY, batch)
-        return latest_per_key(fresh, NATURAL_KEY, ["~message_id"])
-
-    def prepare(self, facts: DataFrame) -> DataFrame:
-        """What is worked out once for the batch's new facts, before anything is written."""
-        return facts
-
-    def set_aside(self, batch: Batch, facts: DataFrame) -> DataFrame:
-        """The messages that give no new fact, with the `outcome` 'rejected' or 'resent'."""
-        accepted = broadcast_if_small(facts.select("message_id"), batch.message_count)
-        rest = first_deliveries(batch, FEED.live_table, SET_ASIDE_TABLE).join(accepted, "message_id", "left_anti")
-        return rest.distinct().selectExpr("*", f"if({IS_VALID}, 'resent', 'rejected') as outcome")
-
-    def writes(self, batch: Batch, facts: DataFrame) -> list[Callable[[], None]]:
-        """The batch's writes, which run together. Tables are opened before any of them starts."""
-        set_aside = self.set_aside(batch, facts)
+        return [facts.select(*NATURAL_KEY) for facts in (*built, *batch.earlier(FEED.live_table))]
+
+    def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], None]]:
+        """The writes that follow from the judged messages. They run side by side."""
+        set_aside = messages.where("outcome != 'accepted'").select(*FEED.layout.columns, "outcome")
         return [
-            lambda: batch.append(FEED.live_table, facts.select(*FEED.layout.columns)),
+            lambda: batch.append(FEED.live_table, accepted(messages).select(*FEED.layout.columns)),
             lambda: batch.append(SET_ASIDE_TABLE, set_aside),
         ]
 
@@ -110,31 +117,34 @@ class Pricing(Intake):
         super().__init__(warehouse)
         self.rates = CurrentRates(warehouse)
 
-    def prepare(self, facts: DataFrame) -> DataFrame:
-        return appraise(facts, FEED.layout, self.rates.book())
+    def judge(self, batch: Batch) -> DataFrame:
+        return appraise(super().judge(batch), FEED.layout, self.rates.book())
 
-    def writes(self, batch: Batch, facts: DataFrame) -> list[Callable[[], None]]:
-        outcomes = stack(
-            [
-                facts.selectExpr("fact_kind", "coalesce(quarantine_reason, 'promoted') as outcome", "gbp_amount"),
-                self.set_aside(batch, facts).select("fact_kind", "outcome"),
-            ]
-        )
-        entries = outcomes.groupBy(F.expr("if(outcome = 'rejected', 'unknown', fact_kind) as stream"), "outcome").agg(
-            F.expr("count(*) as message_count"), F.expr("sum(gbp_amount) as gbp_amount")
-        )
+    def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], None]]:
+        facts = in_lot(accepted(messages), batch.lot)
         return [
-            *super().writes(batch, facts),
-            lambda: batch.append(FEED.promoted_table, promoted_rows(facts, FEED, batch.lot)),
-            lambda: batch.append(FEED.quarantine_table, quarantined_rows(facts, FEED, batch.lot)),
-            lambda: batch.append(LEDGER_TABLE, entries),
+            *super().writes(batch, messages),
+            lambda: batch.append(FEED.promoted_table, promoted_rows(facts, FEED)),
+            lambda: batch.append(FEED.quarantine_table, quarantined_rows(facts, FEED)),
+            lambda: batch.append(LEDGER_TABLE, _ledger_entries(messages)),
         ]
 
 
-def read_ledger(warehouse: Warehouse) -> DataFrame:
-    """Messages and promoted GBP per stream and outcome, over all batches."""
-    return (
-        warehouse.read(LEDGER_TABLE)
-        .groupBy("stream", "outcome")
-        .agg(F.expr("sum(message_count) as message_count"), F.expr("sum(gbp_amount) as gbp_amount"))
+def _sum_entries(entries: DataFrame) -> DataFrame:
+    totals = F.expr("sum(message_count) as message_count"), F.expr("sum(gbp_amount) as gbp_amount")
+    return entries.groupBy("stream", "outcome").agg(*totals)
+
+
+def _ledger_entries(messages: DataFrame) -> DataFrame:
+    entries = messages.selectExpr(
+        "if(outcome = 'rejected', 'unknown', fact_kind) as stream",
+        "if(outcome = 'accepted', coalesce(quarantine_reason, 'promoted'), outcome) as outcome",
+        "1L as message_count",
+        "if(outcome = 'accepted', gbp_amount, null) as gbp_amount",
     )
+    return _sum_entries(entries)
+
+
+def read_ledger(warehouse: Warehouse) -> DataFrame:
+    """Messages and promoted GBP per stream and outcome on arrival, over all batches."""
+    return _sum_entries(warehouse.read(LEDGER_TABLE))

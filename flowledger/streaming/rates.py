@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from flowledger.functions.parsing import read_rate
 from flowledger.operators.facts import FEED, PRICE_COLUMNS, STREAMS, Stream, appraise
-from flowledger.operators.joins import stack
+from flowledger.operators.joins import footprint, stack
 from flowledger.operators.rates import EXPORT_ORDER, POINT_FAULT, RateBook
 from flowledger.plans import silver
 from flowledger.plans.accounting import reconcile
-from flowledger.session import side_by_side
+from flowledger.session import for_each, side_by_side
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.batches import Batch, FeedJob, written_by_feed
+from flowledger.streaming.upsert import Changes
 
 CURRENT_RATE_TABLE = "core.current_rate"
 FAULTY_MESSAGE_TABLE = "core.rate_message_set_aside"
@@ -32,6 +34,7 @@ class CurrentRates:
         self._book: RateBook | None = None
 
     def book(self) -> RateBook:
+        """The rates that the rate feed has refreshed, or else the exported ones."""
         refreshed = written_by_feed(self._warehouse, CURRENT_RATE_TABLE)
         table, tie_break = (CURRENT_RATE_TABLE, ()) if refreshed else (silver.RATE_TABLE, EXPORT_ORDER)
         version = self._warehouse.receipt(table).get("version")
@@ -58,7 +61,7 @@ def upsert_points(stored: DataFrame, messages: DataFrame) -> DataFrame:
 def refresh_rates(batch: Batch, messages: DataFrame) -> None:
     """Upsert rate messages into the current rates, which start as the exported ones."""
     warehouse = batch.warehouse
-    judged = messages.withColumn("rate", read_rate("rate_str")).selectExpr("*", f"{POINT_FAULT} as reason")
+    judged = messages.withColumn("rate", read_rate(F.col("rate_str"))).withColumn("reason", F.expr(POINT_FAULT))
 
     def upserted() -> DataFrame:
         if written_by_feed(warehouse, CURRENT_RATE_TABLE, batch.generation):
@@ -69,12 +72,12 @@ def refresh_rates(batch: Batch, messages: DataFrame) -> None:
 
     def publish() -> None:
         points, _ = batch.stage("rates", upserted)
-        warehouse.write(CURRENT_RATE_TABLE, points, version=batch.version, currencies=silver.CURRENCY_COUNT)
+        warehouse.write(CURRENT_RATE_TABLE, points, version=batch.version)
 
     faulty = judged.where("reason is not null").drop("rate").distinct()
-    if (known := batch.earlier(FAULTY_MESSAGE_TABLE)) is not None:
+    for known in batch.earlier(FAULTY_MESSAGE_TABLE):
         faulty = faulty.join(known, "message_id", "left_anti")
-    side_by_side(warehouse.spark, [publish, lambda: batch.append(FAULTY_MESSAGE_TABLE, faulty)])
+    side_by_side(warehouse.spark, publish, lambda: batch.append(FAULTY_MESSAGE_TABLE, faulty))
 
 
 def priced_streams(warehouse: Warehouse) -> list[Stream]:
@@ -83,44 +86,46 @@ def priced_streams(warehouse: Warehouse) -> list[Stream]:
     return [*built, FEED] if written_by_feed(warehouse, FEED.promoted_table) else built
 
 
-def _reprice_stream(batch: Batch, stream: Stream, book: RateBook, unsettled_lots: list[str]) -> tuple[DataFrame, int]:
+def reprice_gaps(batch: Batch, streams: Sequence[Stream], book: RateBook) -> list[Changes]:
+    """Price again the facts that first fell into a gap in the rates, and move each to where it now belongs.
+
+    They stay under watch once released, because a revision may change or withdraw their point.
+    Returns the changes of each stream that has any.
+    """
+    revisions = for_each(batch.warehouse.spark, partial(_reprice_stream, batch, book), streams)
+    return [changes for changes in revisions if changes is not None]
+
+
+def _reprice_stream(batch: Batch, book: RateBook, stream: Stream) -> Changes | None:
     warehouse = batch.warehouse
-    outcome = f"struct({', '.join(PRICE_COLUMNS)}, quarantine_reason)"
+    outcome = F.struct(*PRICE_COLUMNS, "quarantine_reason")
 
     def repriced() -> DataFrame:
         tables = (stream.promoted_table, stream.quarantine_table)
-        waiting = stack(warehouse.read(table, without=unsettled_lots).where(IN_GAP_LOT) for table in tables)
-        rows = waiting.selectExpr(*stream.layout.columns, "lot", f"{outcome} as previous")
-        return appraise(rows, stream.layout, book).selectExpr("*", f"previous != {outcome} as changed")
-
-    staged, figures = batch.stage(
-        f"repriced_{stream.name}", repriced, lots="collect_set(if(changed, lot, null))", changed="count_if(changed)"
+        watched = stack(warehouse.read(table, without=batch.lots).where(IN_GAP_LOT) for table in tables)
+        rows = watched.select(*stream.layout.columns, "lot", outcome.alias("previous"))
+        return appraise(rows, stream.layout, book).withColumn("changed", outcome != F.col("previous"))
+
+    keys = {stream.layout.key, "link_id"}.intersection(stream.layout.columns)
+    staged, changed = batch.stage(
+        f"repriced_{stream.name}",
+        repriced,
+        lots="collect_set(if(changed, lot, null))",
+        size=footprint(*sorted(keys), where="changed"),
     )
-    if lots := figures["lots"]:
-        rows = staged.where(F.col("lot").isin(lots))
-        replace = partial(warehouse.replace_slices, slice_by=silver.LOT, slices=lots, version=batch.version)
-        before, promoted, quarantined = side_by_side(
-            warehouse.spark,
-            [
-                rows.count,
-                lambda: replace(stream.promoted_table, silver.promoted_rows(rows, stream)),
-                lambda: replace(stream.quarantine_table, silver.quarantined_rows(rows, stream)),
-            ],
-        )
-        reconcile(f"repricing {stream.name}", {"rows": promoted["rows"] + quarantined["rows"]}, {"rows": before})
-    return stream.conform(staged.where("changed")), figures["changed"]
-
-
-def reprice_gaps(
-    batch: Batch, streams: list[Stream], book: RateBook, unsettled_lots: list[str]
-) -> list[tuple[DataFrame, int]]:
-    """Price again the facts that first fell into a gap in the rates, and move each to where it now belongs.
-
-    They stay under watch once released, because a revision may change or withdraw their point.
-    Returns, per stream, the facts that changed, with their `previous` outcome, and how many they are.
-    """
-    jobs = (partial(_reprice_stream, batch, stream, book, unsettled_lots) for stream in streams)
-    return side_by_side(batch.warehouse.spark, jobs)
+    if not changed["lots"]:
+        return None
+
+    rows = staged.where(F.col("lot").isin(changed["lots"]))
+    rewrite = partial(warehouse.replace_slices, slice_by=silver.LOT, slices=changed["lots"], version=batch.version)
+    before, promoted, quarantined = side_by_side(
+        warehouse.spark,
+        rows.count,
+        lambda: rewrite(stream.promoted_table, silver.promoted_rows(rows, stream)),
+        lambda: rewrite(stream.quarantine_table, silver.quarantined_rows(rows, stream)),
+    )
+    reconcile(f"repricing {stream.name}", {"rows": promoted["rows"] + quarantined["rows"]}, {"rows": before})
+    return Changes.of(stream.conform(rows), changed["size"], gbp_before="previous.gbp_amount")
 
 
 class RateRefresh(FeedJob):

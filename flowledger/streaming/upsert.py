@@ -1,76 +1,109 @@
 """Bring the stored flows and the published network up to date with a batch of changed facts.
 
-Flows are sums, so a batch only has to add its difference. A fact carries two weights: `was`,
-how often it counted before the batch, and `now`. A stored fact has (1, 1), a new one (0, 1).
-A transaction then adds `now - was` times its amount, and its fees now less its fees before.
-That one rule covers fees that come before their transaction, fees that come after it, and
-facts that a late rate releases, reprices or withdraws.
+Flows are sums, so a batch only has to add its difference. It takes the transactions that it
+touches, with all their fees, and attributes them by the batch rules twice: as they stood
+before, and as they stand now. That one step covers fees that come before their transaction,
+fees that come after it, and facts that a late rate releases, reprices or withdraws.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.operators import flows, network
-from flowledger.operators.entities import Entities
-from flowledger.operators.joins import broadcast_if_small, stack
+from flowledger.operators.joins import footprint, having_key, lacking_key, stack
 from flowledger.plans import gold
 from flowledger.session import side_by_side
+from flowledger.sources.scratch import measured_checkpoint
 from flowledger.streaming.batches import Batch
 
-FACT_COLUMNS = ("stream", "fact_id", "fact_date", "dc_id", "counterparty_id", "fee_type", "link_id")
-_TRANSACTION_KEY = list(flows.TRANSACTION_KEY)
+FACT_KEY = ("stream", "fact_id")
+FACT_COLUMNS = (*FACT_KEY, "fact_date", "dc_id", "counterparty_id", "fee_type", "link_id", "gbp_amount")
 
 
-def _weighted(facts: DataFrame, was: int, now: int, amount: str = "gbp_amount") -> DataFrame:
-    present = set(facts.columns)
-    columns = (name if name in present else f"string(null) as {name}" for name in FACT_COLUMNS)
-    priced = facts.where(f"{amount} is not null")
-    return priced.selectExpr(*columns, f"{amount} as gbp_amount", f"{was}L as was", f"{now}L as now")
+def _compared(facts: DataFrame, gbp_before: str) -> DataFrame:
+    """Conformed facts with their GBP amount before the batch and now. Null means not promoted."""
+    columns = (name if name in facts.columns else f"string(null) as {name}" for name in FACT_COLUMNS)
+    return facts.selectExpr(*columns, f"double({gbp_before}) as gbp_before")
 
 
-def arrivals(facts: DataFrame) -> DataFrame:
-    """The changes made by new facts that are not stored yet."""
-    return _weighted(facts, was=0, now=1)
+@dataclass(frozen=True)
+class Changes:
+    """Facts whose GBP amount a batch changes, and a bound on the size of their keys."""
 
+    facts: DataFrame
+    size: int
 
-def revisions(repriced: DataFrame) -> DataFrame:
-    """The changes made by stored facts that were repriced: before, they had their previous price."""
-    return stack([_weighted(repriced, was=-1, now=0), _weighted(repriced, was=1, now=0, amount="previous.gbp_amount")])
+    @classmethod
+    def of(cls, facts: DataFrame, size: int, gbp_before: str = "null") -> Changes:
+        """From conformed facts: new ones, or stored ones that had the amount `gbp_before`."""
+        return cls(_compared(facts, gbp_before).where("not gbp_amount <=> gbp_before"), size)
 
 
-def related_facts(changes: DataFrame, change_count: int, stored: list[DataFrame]) -> DataFrame:
-    """The changes, and the stored facts of the same transactions. Stored facts are only scanned."""
-    changes = flows.with_transaction_key(changes)
+def related_facts(changes: Sequence[Changes], stored: Sequence[DataFrame]) -> DataFrame:
+    """The changed facts, and the other stored facts of the same transactions. Stored facts are only scanned."""
+    changed = flows.with_transaction_key(stack(part.facts for part in changes))
     if not stored:
-        return changes
-    touched = broadcast_if_small(changes.select(*_TRANSACTION_KEY), change_count)
-    history = flows.with_transaction_key(stack(_weighted(facts, was=1, now=1) for facts in stored))
-    return stack([changes, history.join(touched, _TRANSACTION_KEY, "left_semi")])
-
-
-def flow_differences(related: DataFrame, entities: Entities) -> DataFrame:
-    """What the weighted facts add to each flow's measures."""
-    fees = (
-        related.where("stream = 'fee'")
-        .groupBy(*_TRANSACTION_KEY)
-        .agg(F.expr("sum(was * gbp_amount) as fees_before"), F.expr("sum(now * gbp_amount) as fees_now"))
+        return changed
+    size = sum(part.size for part in changes)
+    history = flows.with_transaction_key(stack(_compared(facts, gbp_before="gbp_amount") for facts in stored))
+    touched = having_key(history, changed.select(*flows.TRANSACTION_KEY), size)
+    return stack([changed, lacking_key(touched, changed.select(*FACT_KEY), size)])
+
+
+def upsert_network(batch: Batch, changes: Sequence[Changes], stored: Sequence[DataFrame]) -> None:
+    """Apply changes to the `stored` promoted facts' flows, rewriting only the months that they affect.
+
+    A fee whose transaction is still to come is held in the unmatched table until it does.
+    """
+    month = "string(trunc(fact_date, 'month'))"
+    related, affected = measured_checkpoint(
+        related_facts(changes, stored).hint("rebalance"),
+        size=footprint("fact_id"),
+        fact_months=f"collect_set({month})",
+        flow_months=f"collect_set(if(stream = 'fee', null, {month}))",
     )
-    transactions = related.where("stream != 'fee'").join(fees, _TRANSACTION_KEY, "left")
-    movements = transactions.selectExpr(
-        "*",
-        "(now - was) * gbp_amount as gbp_volume",
-        "now - was as txn_count",
-        "coalesce(now * fees_now - was * fees_before, 0) as gbp_fee_revenue",
+    both_ways = related.selectExpr(
+        "* except (gbp_before, gbp_amount)", "stack(2, -1, gbp_before, 1, gbp_amount) as (sign, gbp_amount)"
+    ).where("gbp_amount is not null")
+    transactions, fees = both_ways.where("stream != 'fee'"), both_ways.where("stream = 'fee'")
+    attribution = flows.attribute_facts(transactions, fees, gold.read_entities(batch.warehouse), within=["sign"])
+
+    def revised_unmatched(listed: list[DataFrame]) -> DataFrame:
+        untouched = (lacking_key(rows, related.select(*FACT_KEY), affected["size"]) for rows in listed)
+        return stack([attribution.unmatched.where("sign = 1").drop("sign"), *untouched])
+
+    side_by_side(
+        batch.warehouse.spark,
+        lambda: _add_to_flows(batch, attribution.flows, affected["flow_months"]),
+        lambda: _revise_months(batch, gold.UNMATCHED_TABLE, affected["fact_months"], revised_unmatched),
+    )
+
+
+def _add_to_flows(batch: Batch, signed_flows: DataFrame, months: list[str]) -> None:
+    """Add or subtract flows by their `sign`, then publish the edges of their months and the nodes."""
+    warehouse = batch.warehouse
+    differences = signed_flows.withColumns({name: F.col("sign") * F.col(name) for name in flows.MEASURES})
+
+    def revised_flows(stored: list[DataFrame]) -> DataFrame:
+        summed = flows.sum_measures(stack([differences, *stored]), flows.FLOW_GRAIN)
+        return flows.with_provenance(summed.where("txn_count > 0"))
+
+    _revise_months(batch, gold.FLOW_TABLE, months, revised_flows)
+    edges = network.edges_of(_in_months(warehouse.read(gold.FLOW_TABLE), months), gold.read_entities(warehouse))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace_slices(gold.EDGE_TABLE, edges, gold.MONTH, months),
+        lambda: gold.write_nodes(warehouse),
     )
-    return flows.sum_to_flows(movements, entities)
 
 
 def _revise_months(batch: Batch, table: str, months: list[str], revise: Callable[[list[DataFrame]], DataFrame]) -> None:
-    """Replace some months of a table by `revise` of their stored rows (no frame, if it is new)."""
+    """Replace some months of a table by `revise` of their stored rows: one frame, or none if the table is new."""
     warehouse = batch.warehouse
 
     def revised() -> DataFrame:
@@ -81,50 +114,4 @@ def _revise_months(batch: Batch, table: str, months: list[str], revise: Callable
 
 
 def _in_months(rows: DataFrame, months: list[str]) -> DataFrame:
-    return rows.where(F.col("month").isin([F.expr(f"date'{month}'") for month in months]))
-
-
-def upsert_network(batch: Batch, changes: DataFrame, change_count: int, stored: list[DataFrame]) -> None:
-    """Apply at most `change_count` weighted facts, rewriting only the months that they affect.
-
-    A fee whose transaction is still to come is held in the unmatched table until it does.
-    """
-    warehouse = batch.warehouse
-    entities = gold.read_entities(warehouse)
-    month = "trunc(fact_date, 'month')"
-    related, affected = batch.stage(
-        "related_facts",
-        lambda: related_facts(changes, change_count, stored),
-        months=f"collect_set({month})",
-        flow_months=f"collect_set(if(stream = 'fee', null, {month}))",
-    )
-
-    def revised_flows(stored_flows: list[DataFrame]) -> DataFrame:
-        summed = flows.sum_measures(stack([*stored_flows, flow_differences(related, entities)]), flows.FLOW_GRAIN)
-        return flows.with_provenance(summed.where("txn_count > 0"))
-
-    def revised_unmatched(listed: list[DataFrame]) -> DataFrame:
-        judged_again = broadcast_if_small(related.select("stream", "fact_id"), affected["rows"])
-        kept = [rows.join(judged_again, ["stream", "fact_id"], "left_anti") for rows in listed]
-        transactions, fees = (related.where(f"now = 1 and stream {is_fee} 'fee'") for is_fee in ("!=", "="))
-        return stack([*kept, flows.unmatched_facts(transactions, fees, entities)])
-
-    def update_flows_and_publish() -> None:
-        months = affected["flow_months"]
-        _revise_months(batch, gold.FLOW_TABLE, months, revised_flows)
-        edges = network.edges_of(_in_months(warehouse.read(gold.FLOW_TABLE), months), entities)
-        side_by_side(
-            warehouse.spark,
-            [
-                lambda: warehouse.replace_slices(gold.EDGE_TABLE, edges, gold.MONTH, months),
-                lambda: gold.write_nodes(warehouse),
-            ],
-        )
-
-    side_by_side(
-        warehouse.spark,
-        [
-            update_flows_and_publish,
-            lambda: _revise_months(batch, gold.UNMATCHED_TABLE, affected["months"], revised_unmatched),
-        ],
-    )
+    return rows.where(F.col("month").cast("string").isin(months))

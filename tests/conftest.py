@@ -9,7 +9,14 @@ from flowledger.sources.scratch import small_frame
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
+        "spark.ui.showConsoleProgress": "false",
+        # Tables this small never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -55,8 +62,9 @@ def configured(spark):
 @pytest.fixture
 def nothing_fits_a_broadcast(monkeypatch):
     """Sends every size check down the path meant for very large tables."""
-    monkeypatch.setattr("flowledger.operators.joins.BROADCAST_ROW_LIMIT", -1)
-    monkeypatch.setattr("flowledger.operators.rates.WHOLE_SERIES_POINT_LIMIT", -1)
+    monkeypatch.setattr("flowledger.operators.joins.BROADCAST_BYTE_LIMIT", -1)
+    monkeypatch.setattr("flowledger.operators.asof.WHOLE_SERIES_POINT_LIMIT", -1)
+    monkeypatch.setattr("flowledger.operators.keys.HOT_KEY_ROWS", 2)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -49,7 +49,8 @@ def fee(key, link, amount=1.0, kind="Deposit", currency="GBP", day="2025-07-11",
 
 
 def company(key, group, name="A company", **others) -> dict:
-    return {"dcId": key, "registration": {"legalName": name}, "relationships": {"parentGroup": {"value": group}}} | others
+    parent = {"parentGroup": {"value": group}}
+    return {"dcId": key, "registration": {"legalName": name}, "relationships": parent} | others
 
 
 def group(key, name="A group", **others) -> dict:
@@ -66,7 +67,8 @@ def group_page(*records: dict) -> str:
 
 def rate_document(series: dict, coverage=(None, None), field_order=FIELD_ORDER) -> str:
     meta = {"tuple": {"fieldOrder": field_order}, "coverage": dict(zip(("fromEpochMs", "tillEpochMs"), coverage))}
-    return json.dumps({"meta": meta, "rates": {"series": {code: {"points": points} for code, points in series.items()}}})
+    listed = {code: {"points": points} for code, points in series.items()}
+    return json.dumps({"meta": meta, "rates": {"series": listed}})
 
 
 def documents(*texts: str) -> list[dict]:
@@ -140,5 +142,9 @@ CLEAN_FACTS = {
         transaction("T3", 10.0, "EUR", day="2025-09-05", party="P2"),
     ],
     "withdrawals": [transaction("T1", 7.0, company="C2", party="P3")],
-    "fees": [fee("F1", "T1", 2.0), fee("F2", "T1", 5.0, currency="EUR", day="2025-09-02"), fee("F3", "T1", 0.5, "Withdrawal")],
+    "fees": [
+        fee("F1", "T1", 2.0),
+        fee("F2", "T1", 5.0, currency="EUR", day="2025-09-02"),
+        fee("F3", "T1", 0.5, "Withdrawal"),
+    ],
 }

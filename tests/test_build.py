@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowledger.errors import ContractError, DataQualityError, PlannedStop, ReconciliationError, UnfinishedTableError
+from flowledger.interruptions import StoppingWarehouse
 from flowledger.operators import flows
 from flowledger.operators.facts import DEPOSITS, STREAMS
 from flowledger.plans import gold, silver
@@ -35,6 +36,7 @@ from tests.drops import (
 
 JULY, SEPTEMBER = date(2025, 7, 1), date(2025, 9, 1)
 STRICT = Settings(strict=True)
+UNNAMED_COMPANY = company("C1", "G1", name=None)
 CLEAN = DIMENSIONS | CLEAN_FACTS
 DIRT = {
     "deposits": [
@@ -92,7 +94,9 @@ def test_the_network_is_the_one_worked_out_by_hand(built):
             ("G1", "G1", "Two Ltd", JULY, 7.0, 1, 0.5),
         ],
     )
-    assert_same_rows(published.nodes.select("node_id", "node_shape"), [("G1", "circle"), ("G2", "circle"), ("P1", "diamond")])
+    assert_same_rows(
+        published.nodes.select("node_id", "node_shape"), [("G1", "circle"), ("G2", "circle"), ("P1", "diamond")]
+    )
 
 
 def test_every_row_left_out_is_kept_with_its_reason(built):
@@ -116,7 +120,14 @@ def test_every_row_left_out_is_kept_with_its_reason(built):
         ],
     )
     assert_same_rows(warehouse.read("shape.deposit_dropped"), [("T1", 1)])
-    assert_same_rows(warehouse.read("data_mart.unusable_counterparty").select("cp_id", "reason"), [("G1", "id_of_a_group")])
+    assert_same_rows(warehouse.read(gold.UNUSABLE_TABLE).select("cp_id", "reason"), [("G1", "id_of_a_group")])
+
+
+def test_a_build_too_large_to_broadcast_anything_writes_the_same_tables(spark, built, nothing_fits_a_broadcast):
+    warehouse = Warehouse(spark)
+    build_warehouse(built[0], warehouse)
+    for table in built[1].tables():
+        assert_same_rows(warehouse.read(table), built[1].read(table))
 
 
 def test_live_and_quarantined_facts_carry_no_price(built):
@@ -137,7 +148,7 @@ def test_the_curated_layer_needs_only_the_data_mart(spark, built, tmp_path):
 def test_a_stopped_build_resumes_without_redoing_finished_steps(spark, built, tmp_path):
     drop, warehouse = built[0], Warehouse(spark, tmp_path)
     with pytest.raises(PlannedStop):
-        build_warehouse(drop, builds.StoppingWarehouse(warehouse, "shape.fee_quarantine"))
+        build_warehouse(drop, StoppingWarehouse(warehouse, "shape.fee_quarantine"))
     assert not warehouse.has(gold.EDGE_TABLE)
     before = data_files(warehouse)
     build_warehouse(drop, warehouse, resume=True)
@@ -174,7 +185,11 @@ def test_a_restatement_can_be_previewed(spark, built):
         builds.restatement_preview(spark, built[0].source_dir).select(
             "counterpart_id", "month", "gbp_volume_before", "gbp_volume_after", "change"
         ),
-        [("P1", JULY, 120.0, 100.0, "changed"), ("G2", SEPTEMBER, 8.0, 0.0, "removed"), ("P1", SEPTEMBER, 0.0, 9.0, "added")],
+        [
+            ("P1", JULY, 120.0, 100.0, "changed"),
+            ("G2", SEPTEMBER, 8.0, 0.0, "removed"),
+            ("P1", SEPTEMBER, 0.0, 9.0, "added"),
+        ],
     )
 
 
@@ -196,7 +211,7 @@ def test_only_a_landed_month_of_the_period_can_be_restated(spark, built):
         (dimensions.core_exchange_rate, {"rate_exports": documents(rate_document({"EUR": [[]]}))}, "are faulty"),
         (dimensions.mart_entity, {"counterparties": [{"cp_id": "G1"}]}, "1 counterparty rows"),
         (network.mart_money_flow, {"fees": [fee("F", "nothing")]}, "1 promoted facts have no place"),
-        (network.curated_edge, {"company_exports": documents(company_page(company("C1", "G1", None)))}, "no company name"),
+        (network.curated_edge, {"company_exports": documents(company_page(UNNAMED_COMPANY))}, "no company name"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -231,7 +246,7 @@ def test_a_stage_that_loses_rows_stops():
 
 def test_lost_fee_revenue_stops_the_data_mart(spark, built, monkeypatch):
     honest = flows.with_fee_revenue
-    monkeypatch.setattr(flows, "with_fee_revenue", lambda transactions, fees: honest(transactions, fees.limit(0)))
+    monkeypatch.setattr(flows, "with_fee_revenue", lambda rows, fees, *options: honest(rows, fees.limit(0), *options))
     with pytest.raises(ReconciliationError, match="gbp_fee_revenue"):
         network.mart_money_flow(spark, built[0].source_dir)
 
@@ -256,6 +271,7 @@ def test_the_conservation_audit_finds_a_damaged_layer(built, own_copy, table, ke
 def test_lineage_finds_prices_that_the_rate_table_does_not_support(built):
     promoted, points = silver.read_promoted(built[1], STREAMS), built[1].read(silver.RATE_TABLE)
     altered = points.selectExpr("* except (rate)", "if(rate_id = 2, 0.9D, rate) as rate")
-    assert_same_rows(rate_lineage(promoted, altered).select("rate_id", "fact_count", "violations"), [(1, 1, 0), (2, 2, 2)])
+    lineage = rate_lineage(promoted, altered)
+    assert_same_rows(lineage.select("rate_id", "fact_count", "violations"), [(1, 1, 0), (2, 2, 2)])
     with pytest.raises(ReconciliationError, match="facts_naming_no_point is 1"):
         rate_lineage(promoted, points.where("rate_id != 1"))

@@ -72,7 +72,9 @@ def test_corrections_and_feeds_reach_the_network(home, total_volume):
     run("merge", home / "warehouse", log)
     assert total_volume() == 1135
 
-    run("restate", home / "warehouse", "2025-09", deliver("again", "deposits", [transaction("T3", 9.0, day="2025-09-05")]))
+    corrected = deliver("again", "deposits", [transaction("T3", 9.0, day="2025-09-05")])
+    run("restate", home / "warehouse", "2025-09", corrected)
     assert total_volume() == 136
-    run("live", home / "warehouse", log, deliver("rates", "rate_feed", [rate_message(1, "2025-08-01", "2025-09-01", "0.6")]))
+    late_rates = deliver("rates", "rate_feed", [rate_message(1, "2025-08-01", "2025-09-01", "0.6")])
+    run("live", home / "warehouse", log, late_rates)
     assert total_volume() == 1196

@@ -7,16 +7,17 @@ from flowledger.operators import attributes
 from flowledger.plans import silver
 from flowledger.queries import dimensions, landing, sql
 from flowledger.settings import Settings
-from flowledger.sources.documents import COMPANIES, GROUPS, check_documents
+from flowledger.sources.documents import COMPANIES, GROUPS, RATES, check_documents
 from flowledger.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, run_sql
-from tests.drops import company, company_page, documents, write_drop
+from tests.drops import company, company_page, documents, rate_document, write_drop
 
 # Deliberately damaged documents, made up for the test: text -> (status, declared, actual, matches).
 PAGES = {
     '{"metadata": {"total": 2}, "records": [{}, null]}': ("accepted", 2, 2, True),
     '\n {"\\u006detadata": {"total": 3},\n "records": []} \n': ("accepted", 3, 0, False),
     '{"metadata": 0, "records": "none"}': ("accepted", None, 0, False),
+    '{"metadata": {"total": 1, "total": 3}, "records": [7, "x", []]}': ("accepted", 3, 3, True),
     '{"metadata": {}, "records": null}': ("missing_keys", None, None, None),
     '{"Metadata": {}, "records": []}': ("missing_keys", None, None, None),
     "{}": ("missing_keys", None, None, None),
@@ -71,6 +72,22 @@ def test_the_last_record_wins_whole_and_the_rest_are_kept_aside(spark, tmp_path)
     assert_same_rows(warehouse.read("core.company_rejected_document").select("doc_id", "reason"), [(3, "not_json")])
 
 
+def test_a_mistyped_leaf_or_section_spoils_nothing_else(spark, tmp_path):
+    mistyped = company("C1", "G1", "Kept", workforce={"headcount": "many", "headcountBasis": "guess"}, financials=[1])
+    found = dimensions.core_company(spark, write_drop(tmp_path, company_exports=documents(company_page(7, mistyped))))
+    assert_same_rows(
+        found.select("legal_name", "headcount", "headcount_basis", "annual_revenue"), [("Kept", None, "guess", None)]
+    )
+
+
+def test_a_rate_document_of_twenty_megabytes_is_read_whole(frame):
+    points = [[number, 10**12 + number, 10**12 + number + 1, "0." + "5" * 80] for number in range(160_000)]
+    text = rate_document({"EUR": points})
+    assert len(text) > 20_000_000
+    checked = check_documents(frame([(1, text)], "doc_id bigint, doc_text string").repartition(1), RATES)
+    assert_same_rows(checked.select("status", "actual_count"), [("accepted", len(points))])
+
+
 def cells_of(attributes_json: str | None) -> dict[str, tuple]:
     kinds = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
 
@@ -86,8 +103,10 @@ def cells_of(attributes_json: str | None) -> dict[str, tuple]:
     for attribute in json.loads(attributes_json or "[]", parse_float=shortest):
         if attribute and attribute.get("name") is not None:
             column, value = f"attr_{attribute['name']}", attribute.get("value")
-            parts = {f"{column}_{key}": part for key, part in value.items()} if isinstance(value, dict) else {column: value}
-            cells |= {name: cell(part) for name, part in parts.items()}
+            if isinstance(value, dict):
+                cells |= {f"{column}_{key}": cell(part) for key, part in value.items()}
+            else:
+                cells[column] = cell(value)
     return cells
 
 
@@ -112,7 +131,7 @@ def odd_groups(frame):
 def test_odd_attributes_flatten_as_a_dictionary_would(odd_groups):
     rows, groups = odd_groups
     expected = [(key, column, *cell) for key, listed in rows for column, cell in cells_of(listed).items()]
-    assert_same_rows(attributes.attribute_cells(groups, "group_id"), expected)
+    assert_same_rows(attributes.list_cells(attributes.with_cells(groups), "group_id"), expected)
 
 
 def test_the_wide_table_has_a_column_for_every_name(spark, odd_groups):
@@ -121,14 +140,15 @@ def test_the_wide_table_has_a_column_for_every_name(spark, odd_groups):
     silver.write_wide_dimension(warehouse, GROUPS, groups)
     stored = {row.group_id: row.asDict() for row in warehouse.read("shape.corporate_group").collect()}
     for key, listed in rows:
-        filled = {name.rstrip("~"): text for name, text in stored[key].items() if text is not None and name != "group_id"}
+        del stored[key]["group_id"]
+        filled = {name.rstrip("~"): text for name, text in stored[key].items() if text is not None}
         assert filled == {column: text for column, (_, text) in cells_of(listed).items() if text is not None}
 
 
 def test_names_that_are_data_are_refused_as_columns(odd_groups, monkeypatch):
     monkeypatch.setattr(attributes, "MAX_ATTRIBUTE_COLUMNS", 3)
     with pytest.raises(ContractError, match="too many"):
-        attributes.attribute_columns(attributes.attribute_cells(odd_groups[1], "group_id"))
+        attributes.filled_columns(attributes.with_cells(odd_groups[1]))
 
 
 @pytest.fixture(scope="module")
@@ -141,7 +161,9 @@ def exported_entities(medium_tables):
 
 
 def test_attribute_cells_of_the_exports(spark, medium_tables, exported_entities):
-    expected = [(kind, key, column, *cell) for kind, key, _, cells in exported_entities for column, cell in cells.items()]
+    expected = [
+        (kind, key, column, *cell) for kind, key, _, cells in exported_entities for column, cell in cells.items()
+    ]
     assert_same_rows(dimensions.shape_attributes(spark, medium_tables), expected)
 
 

@@ -1,3 +1,5 @@
+"""The damaged and odd CSV files here are made up for the tests."""
+
 import csv
 import io
 import random
@@ -105,15 +107,20 @@ def test_any_text_survives_any_column_order_quoting_and_line_end(spark, tmp_path
     pieces = ["", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "007", "1e5", "#N/A", "é", "😀", "\u2028", "x"]
     headings = list(extracts.COUNTERPARTY_HEADINGS)
 
+    def any_text() -> str:
+        return "".join(chance.choices(pieces, k=chance.randrange(4)))
+
+    def written(field: str) -> str:
+        needs_quotes = chance.random() < 0.3 or re.search('[,"\r\n]', field)
+        return '"' + field.replace('"', '""') + '"' if needs_quotes else field
+
     def line(fields: list[str]) -> str:
-        needs_quotes = (chance.random() < 0.3 or re.search('[,"\r\n]', field) for field in fields)
-        written = ('"' + field.replace('"', '""') + '"' if quote else field for field, quote in zip(fields, needs_quotes))
-        return ",".join(written) + chance.choice(["\n", "\r\n"])
+        return ",".join(map(written, fields)) + chance.choice(["\n", "\r\n"])
 
     files, expected = [], []
     for number in range(12):
         order = chance.sample([*headings, "Note"], len(headings) + 1)
-        rows = [{name: "".join(chance.choices(pieces, k=chance.randrange(4))) for name in order} for _ in range(number * 3)]
+        rows = [{name: any_text() for name in order} for _ in range(number * 3)]
         if number == 5:
             rows[0]["CP business desc"] = 'a "long" text,\n' * 20_000
         text = "".join(map(line, [order, *(list(row.values()) for row in rows)]))
@@ -145,4 +152,5 @@ def test_flows_with_extracts_equal_the_flows_of_the_combined_sheets(spark, small
         for file, row in rows_of(tables["sheet_extracts"], table):
             days = {name: datetime(*day.timetuple()[:3]) for name, day in row.items() if isinstance(day, date)}
             tables[extracts.SOURCE_OF_SHEET[file["sheet"]]].append(row | days)
-    assert_matches_sql(network.flows_with_extracts(spark, small_tables), write_drop(tmp_path, **tables), "mart_money_flow")
+    combined = write_drop(tmp_path, **tables)
+    assert_matches_sql(network.flows_with_extracts(spark, small_tables), combined, "mart_money_flow")

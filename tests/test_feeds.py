@@ -60,7 +60,7 @@ def held_in(warehouse: Warehouse) -> set[str]:
     return {row.fact_id for row in warehouse.read(gold.UNMATCHED_TABLE).collect()}
 
 
-def test_a_message_redelivered_in_a_later_batch_counts_once(warehouse, messages):
+def test_a_message_redelivered_in_a_later_batch_counts_once(warehouse, messages, either_size):
     first = [payment(1, "deposit", "A", 5.0), payment(2, "heartbeat", "A"), payment(3, "deposit", "A", 6.0)]
     second = [*first, payment(4, "deposit", "A", 7.0), *[payment(5, "fee", "A", 1.0, occurred=None)] * 2]
     for job in (payments.Landing(warehouse), payments.Pricing(warehouse)):
@@ -78,7 +78,7 @@ def test_a_message_redelivered_in_a_later_batch_counts_once(warehouse, messages)
     )
 
 
-def test_fees_find_their_transaction_in_either_order_and_other_months_rest(warehouse, messages):
+def test_fees_find_their_transaction_in_either_order_and_other_months_rest(warehouse, messages, either_size):
     job = live.FlowUpsert(warehouse)
     early_fee = payment(2, "fee", "F1", 2.0, link_id="B", occurred="2025-09-01")
     job.apply(messages([payment(1, "deposit", "A", 10.0), early_fee]), 0)
@@ -136,7 +136,8 @@ def test_late_rates_release_revise_and_withdraw_facts_through_any_failure(wareho
     assert_same_rows(flows_of(warehouse), [("P1", JULY, 10.0, 1, 0.0)])
 
     flaky = FlakyWarehouse(warehouse)
-    release = both([payment(6, "fee", "FB2", 5.0, link_id="B", **in_gap)], [rate_message(1, "2025-08-01", "2025-09-01", "0.6")])
+    august_rate = rate_message(1, "2025-08-01", "2025-09-01", "0.6")
+    release = both([payment(6, "fee", "FB2", 5.0, link_id="B", **in_gap)], [august_rate])
     for attempts in count(1):
         try:
             live.LiveWarehouse(flaky).apply(release, 1)
@@ -145,7 +146,8 @@ def test_late_rates_release_revise_and_withdraw_facts_through_any_failure(wareho
             pass
     assert attempts > 8
     assert_same_rows(flows_of(warehouse), [("P1", JULY, 10.0, 1, 6.0), ("G2", AUGUST, 60.0, 1, 5.0)])
-    assert_same_rows(warehouse.read(FEED.quarantine_table).select("fact_id", "quarantine_reason"), [("blank", "amount_missing")])
+    quarantined = warehouse.read(FEED.quarantine_table)
+    assert_same_rows(quarantined.select("fact_id", "quarantine_reason"), [("blank", "amount_missing")])
     assert sum(row.message_count for row in payments.read_ledger(warehouse).collect()) == 6
 
     job.apply(both(rate_rows=[rate_message(2, "2025-08-01", "2025-09-01", "0.7")]), 2)
@@ -160,20 +162,25 @@ def test_late_rates_release_revise_and_withdraw_facts_through_any_failure(wareho
 
 
 def test_the_highest_usable_rate_message_wins(warehouse, messages):
+    def for_july(number: int, rate: str, currency: str = "EUR") -> dict:
+        return rate_message(number, "2025-07-01", "2025-08-01", rate, currency)
+
     job = rates.RateRefresh(warehouse)
-    faulty = rate_message(4, "2025-07-01", "2025-08-01", "n/a")
+    first, faulty = for_july(1, "0.51"), for_july(4, "n/a")
     revised = rate_message(2, "2025-07-01", "2025-07-20", ' "0.52" ')
-    batches = [
-        [rate_message(1, "2025-07-01", "2025-08-01", "0.51"), revised, rate_message(3, "2025-07-01", "2025-08-01", "2", "CHF"), faulty],
-        [rate_message(1, "2025-07-01", "2025-08-01", "0.51"), faulty, rate_message(5, "2025-07-01", "2025-08-01", "3", "CHF")],
-    ]
+    batches = [[first, revised, for_july(3, "2", "CHF"), faulty], [first, faulty, for_july(5, "3", "CHF")]]
     for number, batch in enumerate(batches):
         job.apply(messages(batch, "rate_feed"), number)
     assert_same_rows(
         warehouse.read(rates.CURRENT_RATE_TABLE).select("currency", "valid_till_ms", "rate", "origin"),
-        [("EUR", ms("2025-07-20"), 0.52, "revised"), ("EUR", ms("2026-01-01"), 0.8, "export"), ("CHF", ms("2025-08-01"), 3.0, "added")],
+        [
+            ("EUR", ms("2025-07-20"), 0.52, "revised"),
+            ("EUR", ms("2026-01-01"), 0.8, "export"),
+            ("CHF", ms("2025-08-01"), 3.0, "added"),
+        ],
     )
-    assert_same_rows(warehouse.read(rates.FAULTY_MESSAGE_TABLE).select("message_id", "reason"), [(4, "unreadable_rate")])
+    set_aside = warehouse.read(rates.FAULTY_MESSAGE_TABLE)
+    assert_same_rows(set_aside.select("message_id", "reason"), [(4, "unreadable_rate")])
 
 
 def test_a_running_stream_picks_up_a_changed_rate_table(spark, warehouse, tmp_path):
@@ -182,7 +189,8 @@ def test_a_running_stream_picks_up_a_changed_rate_table(spark, warehouse, tmp_pa
     query = payments.Pricing(warehouse).start(read_inbox(spark, inbox, "payment_feed"), every="0 seconds")
 
     def send(number: int) -> None:
-        pq.write_table(arrow_table("payment_feed", [payment(number, "deposit", f"T{number}", 10.0, "EUR")]), inbox / "_draft")
+        message = payment(number, "deposit", f"T{number}", 10.0, "EUR")
+        pq.write_table(arrow_table("payment_feed", [message]), inbox / "_draft")
         (inbox / "_draft").rename(inbox / f"{number}.parquet")
         query.processAllAvailable()
 
@@ -199,10 +207,11 @@ def test_a_running_stream_picks_up_a_changed_rate_table(spark, warehouse, tmp_pa
 def test_the_late_window_is_half_open(spark, tmp_path):
     arrivals = ["2025-07-31 23:59:59.999999", "2025-08-01", "2025-08-07 23:59:59.999999", "2025-08-08"]
     feed = [
-        payment(number, "deposit", f"T{number}", 10.0**number, received=received, corrects_id="T0" if number > 1 else None)
-        for number, received in enumerate(arrivals)
+        payment(number, "deposit", f"T{number}", 10.0**number, received=received, corrects_id=corrected)
+        for number, (received, corrected) in enumerate(zip(arrivals, [None, None, "T0", "T0"]))
     ]
-    totals = feeds.stream_late_window(spark, write_drop(tmp_path / "in", **DIMENSIONS, payment_feed=feed), tmp_path / "out", 2)
+    sources = write_drop(tmp_path / "in", **DIMENSIONS, payment_feed=feed)
+    totals = feeds.stream_late_window(spark, sources, tmp_path / "out", parts=2)
     assert_same_rows(totals, [("deposit", JULY, 1, 2, 1, 1, 1.0, 111.0, 1000.0)])
     assert_same_rows(Warehouse(spark, tmp_path / "out").read(month_close.TOO_LATE_TABLE).select("fact_id"), [("T3",)])
 
@@ -212,7 +221,8 @@ def test_timer_runs_and_late_rates_continue_a_built_warehouse(spark, messages, t
         "deposits": [transaction("T1", 100.0), transaction("gap", 10.0, "EUR", day="2025-08-15")],
         "fees": [fee("F1", "new", 2.0), fee("F2", "gap", 4.0)],
     }
-    drop, warehouse = Drop(spark, write_drop(tmp_path / "in", **DIMENSIONS, **facts)), Warehouse(spark, tmp_path / "out")
+    drop = Drop(spark, write_drop(tmp_path / "in", **DIMENSIONS, **facts))
+    warehouse = Warehouse(spark, tmp_path / "out")
     build_warehouse(drop, warehouse)
     log = [
         payment(1, "deposit", "gap", 999.0),
@@ -226,7 +236,8 @@ def test_timer_runs_and_late_rates_continue_a_built_warehouse(spark, messages, t
     merged = [("P1", JULY, 100.0, 1, 1.0), ("P1", SEPTEMBER, 30.0, 1, 2.0)]
     assert_same_rows(flows_of(warehouse), merged)
 
-    live.LateRateRepricing(warehouse).apply(messages([rate_message(1, "2025-08-01", "2025-09-01", "0.6")], "rate_feed"), 0)
+    august_rate = rate_message(1, "2025-08-01", "2025-09-01", "0.6")
+    live.LateRateRepricing(warehouse).apply(messages([august_rate], "rate_feed"), 0)
     assert_same_rows(flows_of(warehouse), [*merged, ("P1", AUGUST, 6.0, 1, 4.0)])
     live.reconcile_network(warehouse)
 
@@ -243,7 +254,8 @@ def test_two_different_jobs_cannot_feed_the_same_tables(warehouse, messages):
 
 
 def test_one_batch_gives_what_several_do(spark, small_tables):
-    assert_matches_sql(feeds.stream_money_flow_upsert(spark, small_tables, parts=1), small_tables, "stream_money_flow_upsert")
+    in_one_batch = feeds.stream_money_flow_upsert(spark, small_tables, parts=1)
+    assert_matches_sql(in_one_batch, small_tables, "stream_money_flow_upsert")
 
 
 def test_the_live_network_equals_a_fresh_aggregation_of_its_facts(spark, medium_tables, tmp_path):
@@ -253,6 +265,7 @@ def test_the_live_network_equals_a_fresh_aggregation_of_its_facts(spark, medium_
     assert not promoted.where(rates.IN_GAP_LOT).isEmpty()
     inputs = promoted.where("stream != 'fee'"), promoted.where("stream = 'fee'"), gold.read_entities(warehouse)
     assert_same_rows(warehouse.read(gold.FLOW_TABLE), flows.money_flows(*inputs))
-    assert_same_rows(warehouse.read(gold.UNMATCHED_TABLE), flows.unmatched_facts(*inputs))
-    final_rates = warehouse.read(rates.CURRENT_RATE_TABLE).select(*rates.POINT_KEY, "valid_till_ms", "rate_id", "rate", "origin")
+    assert_same_rows(warehouse.read(gold.UNMATCHED_TABLE), flows.attribute_facts(*inputs).unmatched)
+    points = warehouse.read(rates.CURRENT_RATE_TABLE)
+    final_rates = points.select(*rates.POINT_KEY, "valid_till_ms", "rate_id", "rate", "origin")
     assert_matches_sql(final_rates, medium_tables, "stream_rate_refresh")

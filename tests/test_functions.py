@@ -38,8 +38,9 @@ def test_timestamps_are_utc_and_round_down(check):
 def test_a_time_is_added_to_the_day_alone(check):
     midnight = ms("2025-07-01")
     readable = {"00:00:00": 0, "23:59:59": 86_399_000, "08:09:10.5": 29_350_500, "00:00:01.123999": 1_123}
-    unreadable = ["24:00:00", "10:60:00", "10:00:60", "9:00:00", "10:00", "10:00:00.", "10:00:00\n", " 10:00:00", "", None]
-    cases = {time: midnight + offset for time, offset in readable.items()} | dict.fromkeys(unreadable)
+    readable["00:00:01.1239999999999"] = 1_123
+    unreadable = ["24:00:00", "10:60:00", "10:00:60", "9:00:00", "10:00", "10:00:00.", "10:00:00\n", " 10:00:00", ""]
+    cases = {time: midnight + offset for time, offset in readable.items()} | dict.fromkeys([*unreadable, None])
     check(day_and_time_ms("timestamp_ntz'2025-07-01 17:00:00'", "x"), cases)
 
 
@@ -62,18 +63,18 @@ def test_a_period_holds_whole_months(check):
 def test_amounts_are_plain_decimal_numbers(check):
     readable = {"12": 12.0, "-0.5": -0.5, "+1.25E2": 125.0, ".5": 0.5, "5.": 5.0}
     unreadable = ["1,250.00", " 5", "5d", "0x10", "NaN", "Infinity", "1e999", "#VALUE!", "", None]
-    check(read_amount("x"), readable | dict.fromkeys(unreadable))
+    check(read_amount(F.col("x")), readable | dict.fromkeys(unreadable))
 
 
 def test_rates_may_be_padded_and_quoted(check):
     readable = dict.fromkeys(["0.5", " 0.5\t", '"0.5"', ' "0.5" ', "5e-1"], 0.5)
-    check(read_rate("x"), readable | dict.fromkeys(["n/a", "", '""', "inf", "0,5", None]))
+    check(read_rate(F.col("x")), readable | dict.fromkeys(["n/a", "", '""', "inf", "0,5", None]))
 
 
 def test_dates_must_be_real(check):
     readable = dict.fromkeys(["2024-02-29", "2024-02-29 23:59:59"], date(2024, 2, 29))
     unreadable = ["2025-02-29", "2025-7-1", "01/07/2025", "2025-07-01T00:00:00", "2025-07-01 25:00:00", "0000-01-01"]
-    check(read_date("x"), readable | dict.fromkeys(unreadable))
+    check(read_date(F.col("x")), readable | dict.fromkeys(unreadable))
 
 
 def test_ids_saved_as_numbers_become_digits(check):
@@ -86,7 +87,7 @@ def test_ids_saved_as_numbers_become_digits(check):
         "9007199254740993123.00": "9007199254740993123",
     }
     kept = ["007", "120.5", "1.25E1", "120.00000000000000000001", "CP12", "1E", "1e99999999999", " 120.0", None]
-    check(plain_id("x"), changed | {text: text for text in kept})
+    check(plain_id(F.col("x")), changed | {text: text for text in kept})
 
 
 def test_json_values_have_one_text(check):
@@ -105,7 +106,7 @@ def test_json_values_have_one_text(check):
         '[1, "a b", null]': ("array", '[1,"a b",null]'),
         '{"b": 2e1, "a": {"z": "1E5 \\"2.0\\"", "y": 0.05}}': ("object", '{"a":{"y":0.05,"z":"1E5 \\"2.0\\""},"b":20}'),
     }
-    check(F.struct(json_kind("parse_json(x)"), json_text("parse_json(x)")), cases)
+    check(F.struct(json_kind(F.parse_json("x")), json_text(F.parse_json("x"))), cases)
 
 
 def test_pounds_round_half_to_even(check):

@@ -21,7 +21,8 @@ def hops_from(start: str, links: list[tuple]) -> dict[str, tuple]:
 
 
 def both_ways(links: list[tuple]) -> list[tuple]:
-    return list({pair for source, target, *_ in links if source != target for pair in ((source, target), (target, source))})
+    crossing = {(source, target) for source, target, *_ in links if source != target}
+    return list(crossing | {(target, source) for source, target in crossing})
 
 
 def scores_of(nodes: list[str], links: list[tuple], iterations: int) -> dict[str, float]:
@@ -42,8 +43,8 @@ def tangle():
     """A chain that leads into a hub and a cycle, sparse random links, a self-loop and loners."""
     chance = random.Random(2)
     nodes = [f"n{number:03}" for number in range(160)]
-    pairs = {(number, number + 1) for number in range(10)} | {(10, spoke) for spoke in range(11, 50)} | {(49, 3), (7, 7)}
-    pairs |= {(chance.randrange(45, 150), chance.randrange(45, 150)) for _ in range(80)}
+    pairs = {(number, number + 1) for number in range(10)} | {(10, spoke) for spoke in range(11, 50)}
+    pairs |= {(49, 3), (7, 7)} | {(chance.randrange(45, 150), chance.randrange(45, 150)) for _ in range(80)}
     return nodes, [(nodes[source], nodes[target], chance.uniform(1, 9)) for source, target in sorted(pairs)]
 
 

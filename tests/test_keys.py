@@ -2,8 +2,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from flowledger.operators.keys import latest_per_key, repeated_keys, sound_rows, split_by_key
+from flowledger.operators import keys
+from flowledger.operators.keys import latest_per_key, split_by_key
 from tests.comparing import assert_same_rows
 
 SCHEMA = "id string, a string, b string, amount double"
@@ -26,8 +28,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("rows", CASES.values(), ids=CASES)
-def test_rows_split_as_counting_them_by_hand_does(frame, either_size, rows):
+def assert_split_as_by_hand(frame, rows: list[tuple]) -> None:
     copies = Counter(rows)
     versions, row_counts = Counter(row[0] for row in copies), Counter(row[0] for row in rows)
     sound = {row for row in copies if row[0] is not None and versions[row[0]] == 1}
@@ -35,19 +36,45 @@ def test_rows_split_as_counting_them_by_hand_does(frame, either_size, rows):
 
     table = frame(rows, SCHEMA).repartition(3)
     columns = [*table.columns, "copies"]
-    with split_by_key(table, ["id"]) as split:
-        assert_same_rows(split.sound.select(columns), [(*row, copies[row]) for row in sound])
-        assert_same_rows(split.unsound.select(columns), [(*row, copies[row]) for row in copies.keys() - sound])
-        assert_same_rows(split.repeated, repeats)
-        assert split.surplus_copies == len(rows) - len(copies)
-    assert_same_rows(sound_rows(table, ["id"]), sound)
-    assert_same_rows(repeated_keys(table, ["id"]), repeats)
+    split = split_by_key(table, ["id"])
+    assert_same_rows(split.sound.select(columns), [(*row, copies[row]) for row in sound])
+    assert_same_rows(split.unsound.select(columns), [(*row, copies[row]) for row in copies.keys() - sound])
+    assert_same_rows(split.copied.select(columns), [(*row, count) for row, count in copies.items() if count > 1])
+    assert_same_rows(split.repeated, repeats)
+    assert split.surplus_copies == len(rows) - len(copies)
+
+
+@pytest.mark.parametrize("rows", CASES.values(), ids=CASES)
+def test_rows_split_as_counting_them_by_hand_does(frame, either_size, rows):
+    assert_split_as_by_hand(frame, rows)
+
+
+def test_the_rows_of_a_hot_key_are_never_brought_together(frame, monkeypatch):
+    gathered, count_together = set(), keys._count_together
+
+    def watched(rows, key_columns):
+        gathered.update(row.id for row in rows.collect())
+        return count_together(rows, key_columns)
+
+    monkeypatch.setattr(keys, "HOT_KEY_ROWS", 50)
+    monkeypatch.setattr(keys, "_count_together", watched)
+    hot_null = [(None, None, None, float(number % 7)) for number in range(60)]
+    assert_split_as_by_hand(frame, [*random_rows(), *hot_null])
+    assert gathered and not gathered & {"hot", "clash", None}
+
+
+def test_keys_that_share_a_hash_are_still_told_apart(frame, monkeypatch):
+    true_hash = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: true_hash(*columns) % 5)
+    assert_split_as_by_hand(frame, random_rows())
 
 
 def test_zero_and_negative_zero_are_the_same_amount(frame):
-    assert sound_rows(frame([("k", None, None, 0.0), ("k", None, None, -0.0)], SCHEMA), ["id"]).count() == 1
+    rows = frame([("k", None, None, 0.0), ("k", None, None, -0.0)], SCHEMA)
+    assert split_by_key(rows, ["id"]).sound.count() == 1
 
 
 def test_the_latest_row_wins_whole_even_with_nulls(frame):
-    rows = frame([("k", 1, 9, "old"), ("k", 2, 1, "newer"), ("k", 2, 2, None)], "id string, doc int, place int, a string")
+    versions = [("k", 1, 9, "old"), ("k", 2, 1, "newer"), ("k", 2, 2, None)]
+    rows = frame(versions, "id string, doc int, place int, a string")
     assert_same_rows(latest_per_key(rows, ["id"], ["doc", "place"]), [("k", 2, 2, None)])

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowledger.operators.facts import FEES, match_rates
-from flowledger.operators.joins import lookup
+from flowledger.operators.joins import footprint, lookup
 from flowledger.plans.drop import Drop
-from flowledger.queries import profiling, views
+from flowledger.queries import network, profiling, views
+from flowledger.sources.scratch import measured_checkpoint
 
 
 def plan_of(frame) -> str:
@@ -44,7 +45,23 @@ def test_facts_are_priced_without_a_shuffle(spark, small_tables, configured):
 def test_rates_that_are_too_many_are_joined_by_currency_and_time(spark, small_tables, nothing_fits_a_broadcast):
     drop = Drop(spark, small_tables)
     plan = plan_of(match_rates(drop.live(FEES), FEES.layout, drop.rate_book))
-    assert "Broadcast" not in plan and re.search(r"hashpartitioning\(rate_currency#\d+, cell#", plan)
+    assert "Broadcast" not in plan and re.search(r"hashpartitioning\(_owner#\d+, _cell#", plan)
+
+
+def test_a_side_is_broadcast_by_its_bytes_rather_than_its_rows(spark, monkeypatch):
+    monkeypatch.setattr("flowledger.operators.joins.BROADCAST_BYTE_LIMIT", 10_000)
+
+    def is_broadcast(key_length: int) -> bool:
+        dimension = spark.range(10).selectExpr(f"lpad(id, {key_length}, '0') as key")
+        dimension, figures = measured_checkpoint(dimension, size=footprint("key"))
+        rows = spark.range(100).selectExpr("string(id) as key")
+        return "Broadcast" in plan_of(lookup(rows, dimension, ["key"], figures["size"]))
+
+    assert is_broadcast(key_length=10) and not is_broadcast(key_length=1000)
+
+
+def test_a_report_on_volume_alone_reads_no_fees(spark, small_tables):
+    assert "fee_amount_ccy" not in plan_of(network.relationship_month_change(spark, small_tables))
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configured):

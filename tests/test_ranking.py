@@ -33,7 +33,8 @@ def test_one_ranking_runs_across_all_ranges(frame, scores):
 
 @pytest.mark.parametrize("limit", [3, 1001, None])
 def test_a_hot_group_is_ranked_across_ranges(frame, scores, limit):
-    expected = [row for team in {row[0] for row in scores} for row in numbered([r for r in scores if r[0] == team])[:limit]]
+    teams = [[row for row in scores if row[0] == team] for team in {row[0] for row in scores}]
+    expected = [row for team in teams for row in numbered(team)[:limit]]
     table = frame(scores, "team string, id int, score int")
     assert_same_rows(top_per_group(table, ["team"], [F.desc("score"), "id"], limit, "place"), expected)
 
@@ -56,7 +57,8 @@ def test_medians_are_exact(frame):
     expected = []
     for name, values in groups.items():
         present = [value for value in values if value is not None]
-        expected.append((name, len(present), max(present, default=None), statistics.median(present) if present else None))
+        median = statistics.median(present) if present else None
+        expected.append((name, len(present), max(present, default=None), median))
     table = frame([(name, value) for name, values in groups.items() for value in values], "name string, value double")
     found = exact_medians(table.repartition(7), ["name"], "value").select("name", "value_count", "maximum", "median")
     assert sorted(map(tuple, found.collect())) == sorted(expected)

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from flowledger.operators import rates
+from flowledger.operators.asof import Timelines
 from flowledger.operators.rates import RateBook
 from flowledger.reports import rate_series
 from tests.comparing import assert_same_rows
@@ -21,11 +22,11 @@ def match(frame, either_size):
     """Looks up (currency, instant) pairs, giving (rate id, rate) or the reason for each."""
 
     def run(documents, facts):
-        book = RateBook.of(rates.usable_points(rates.exported_points(documents)), rates.measure_exports(documents))
-        rows = book.with_rate_or_reason(frame(facts, "currency string, fx_instant_ms bigint"), "currency").collect()
+        book = RateBook.load(rates.usable_points(rates.exported_points(documents)), rates.declared_coverage(documents))
+        rows = book.match(frame(facts, "currency string, fx_instant_ms bigint"), "currency").collect()
         assert len(rows) == len(facts)
         assert all((row.fx_rate is None) != (row.fx_quarantine_reason is None) for row in rows)
-        return {(row.currency, row.fx_instant_ms): row.fx_quarantine_reason or (row.fx_rate_id, row.fx_rate) for row in rows}
+        return {row[:2]: row.fx_quarantine_reason or (row.fx_rate_id, row.fx_rate) for row in rows}
 
     return run
 
@@ -101,6 +102,15 @@ def test_random_timelines_match_a_linear_search(exports, match):
     assert found == {fact: search(*fact) for fact in facts}
 
 
+def test_a_dense_series_beside_sparse_ones_keeps_few_candidates_per_cell(frame):
+    dense = [("EUR", minute * 60_000, (minute + 1) * 60_000) for minute in range(3000)]
+    sparse = [(f"X{number}", start, 2**62) for number in range(100) for start in (0, DAY)]
+    points = frame(dense + sparse, "currency string, valid_from_ms bigint, valid_till_ms bigint")
+    intervals = Timelines.index(points, "currency", values=[], tie_break=[]).intervals
+    assert intervals.count() <= 2 * len(dense + sparse)
+    assert intervals.groupBy("_owner", "_cell").count().where("count > 2").isEmpty()
+
+
 def test_gaps_and_overlaps_match_a_sorted_walk(exports):
     series = random_series(random.Random(8))
     expected = []

@@ -55,7 +55,8 @@ def kept(picture: star_map.StarMap) -> list[tuple]:
 
 def test_the_cap_keeps_both_arrows_of_a_counterpart_and_breaks_ties_by_id(network):
     assert kept(star_map.StarMap.of(network, "G1", cap=1)) == [(1, "P1", "inflow"), (1, "P1", "outflow")]
-    assert [row[:2] for row in kept(star_map.StarMap.of(network, "G1", cap=None))[2:]] == [(2, "P2"), (3, "G1"), (4, "P3")]
+    uncapped = kept(star_map.StarMap.of(network, "G1", cap=None))
+    assert [row[:2] for row in uncapped[2:]] == [(2, "P2"), (3, "G1"), (4, "P3")]
 
 
 def test_counterparts_are_ranked_inside_the_slice(network):
@@ -77,7 +78,8 @@ def test_the_drill_level_ignores_the_cap(network, tmp_path):
         [("node", "G1", "First", 100.0, 2), ("node", "P1", "P1", 100.0, 2), ("more", "G1", "+2 more", 2.0, 2)],
     )
     picture.export(tmp_path)
-    written = [json.loads(line) for file in tmp_path.glob("arrows/*.json") for line in file.read_text("utf-8").splitlines()]
+    files = tmp_path.glob("arrows/*.json")
+    written = [json.loads(line) for file in files for line in file.read_text("utf-8").splitlines()]
     assert sorted(arrow["label"] for arrow in written) == ["£40 · 1 txns · £0 fee", "£60 · 1 txns · £0 fee"]
 
 
@@ -92,7 +94,12 @@ def test_a_relationship_lapses_and_returns(network):
     changes = rollups.relationship_changes(network.edges, Settings().period).where("counterpart_id = 'P1'")
     assert_same_rows(
         changes.select("month", "status", "gbp_volume", "previous_volume"),
-        [(JULY, "new", 60.0, 0.0), (AUGUST, "lapsed", 0.0, 60.0), (SEPTEMBER, "returned", 40.0, 0.0), (OCTOBER, "lapsed", 0.0, 40.0)],
+        [
+            (JULY, "new", 60.0, 0.0),
+            (AUGUST, "lapsed", 0.0, 60.0),
+            (SEPTEMBER, "returned", 40.0, 0.0),
+            (OCTOBER, "lapsed", 0.0, 40.0),
+        ],
     )
 
 
@@ -121,8 +128,10 @@ def test_each_kind_of_damage_fails_its_own_check(network, check):
 
 def test_tariffs_are_learnt_without_the_held_out_month(frame):
     examples = [("line", JULY, 100.0, 3.0), ("line", JULY, 300.0, 5.0), ("line", OCTOBER, 500.0, 17.0)]
-    examples += [("flat", JULY, 0.1, 1.0), ("flat", JULY, 0.1, 2.0), ("flat", JULY, -5.0, 99.0), ("late", OCTOBER, 1.0, 1.0)]
-    rows = frame([(str(key), *row) for key, row in enumerate(examples)], "id string, scheme string, fact_date date, x double, y double")
+    examples += [("flat", JULY, 0.1, 1.0), ("flat", JULY, 0.1, 2.0), ("flat", JULY, -5.0, 99.0)]
+    examples += [("late", OCTOBER, 1.0, 1.0)]
+    numbered = [(str(key), *row) for key, row in enumerate(examples)]
+    rows = frame(numbered, "id string, scheme string, fact_date date, x double, y double")
     transactions = rows.selectExpr("id as fact_id", "'deposit' as stream", "scheme", "fact_date", "x as gbp_amount")
     fees = rows.selectExpr("id as link_id", "'Deposit' as fee_type", "y as gbp_amount")
     assert_same_rows(
@@ -132,10 +141,8 @@ def test_tariffs_are_learnt_without_the_held_out_month(frame):
 
 
 def test_a_profile_covers_empty_tables_and_odd_values(frame):
-    tables = {
-        "odd": frame([("", 0.0, None), ("x" * 80, -0.0, None), (None, None, None), ("", 0.0, None)], "a string, b double, c string"),
-        "empty": frame([], "a string"),
-    }
+    odd_rows = [("", 0.0, None), ("x" * 80, -0.0, None), (None, None, None), ("", 0.0, None)]
+    tables = {"odd": frame(odd_rows, "a string, b double, c string"), "empty": frame([], "a string")}
     assert_same_rows(
         columns.profile(tables).drop("data_type"),
         [
@@ -146,7 +153,8 @@ def test_a_profile_covers_empty_tables_and_odd_values(frame):
         ],
     )
     assert_same_rows(
-        columns.sketch_profile(tables), [("odd", "a", 4, 3, 2), ("odd", "b", 4, 3, 1), ("odd", "c", 4, 0, 0), ("empty", "a", 0, 0, 0)]
+        columns.sketch_profile(tables),
+        [("odd", "a", 4, 3, 2), ("odd", "b", 4, 3, 1), ("odd", "c", 4, 0, 0), ("empty", "a", 0, 0, 0)],
     )
 
 
@@ -177,7 +185,8 @@ def test_estimated_quantiles_are_close_in_rank(spark, medium_tables):
     for key, values in amounts.items():
         assert (found[key].fact_count, found[key].max_gbp) == (len(values), values[-1])
         for column, share in QUANTILES.items():
-            below, up_to = (cut(values, found[key][column]) / len(values) for cut in (bisect.bisect_left, bisect.bisect_right))
+            below = bisect.bisect_left(values, found[key][column]) / len(values)
+            up_to = bisect.bisect_right(values, found[key][column]) / len(values)
             assert below < up_to and below - 0.005 <= share <= up_to + 0.005
 
 

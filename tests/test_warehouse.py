@@ -5,7 +5,7 @@ import pytest
 
 from flowledger.errors import UnfinishedTableError
 from flowledger.session import checkpoint_folder, side_by_side
-from flowledger.sources.scratch import spooled
+from flowledger.sources.scratch import spool
 from flowledger.sources.warehouse import LAYERS, Warehouse
 from tests.comparing import assert_same_rows
 
@@ -22,7 +22,8 @@ def warehouse(spark, frame, tmp_path):
 
 @pytest.fixture
 def failing(frame):
-    return frame([("08", 9)], SCHEMA).repartition(2).selectExpr("month", "if(id = 9, raise_error('disk full'), id) as id")
+    rows = frame([("08", 9)], SCHEMA).repartition(2)
+    return rows.selectExpr("month", "if(id = 9, raise_error('disk full'), id) as id")
 
 
 def test_layers_are_created_once(warehouse, tmp_path):
@@ -70,11 +71,11 @@ def test_tables_answer_sql_under_their_names(spark, warehouse, frame):
     assert_same_rows(spark.sql("select month, id from raw.t union all select month, id from curated.empty"), ROWS)
 
 
-def test_a_spool_lies_in_the_checkpoint_folder_and_is_removed_after_use(spark, frame):
-    with spooled(frame(ROWS, SCHEMA)) as (rows, figures):
-        file = Path(rows.inputFiles()[0].removeprefix("file:"))
-        assert file.is_relative_to(checkpoint_folder(spark).removeprefix("file:")) and figures == {"rows": 3}
-    assert not file.exists()
+def test_a_spool_lies_in_the_shared_checkpoint_folder(spark, frame):
+    rows = spool(frame(ROWS, SCHEMA))
+    assert_same_rows(rows, ROWS)
+    file = Path(rows.inputFiles()[0].removeprefix("file:"))
+    assert file.is_relative_to(checkpoint_folder(spark).removeprefix("file:"))
 
 
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
@@ -87,6 +88,6 @@ def test_jobs_side_by_side_keep_their_order_and_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
     try:
-        assert side_by_side(spark, [lambda: 1, lambda: context.getLocalProperty("spark.jobGroup.id")]) == [1, "nightly"]
+        assert side_by_side(spark, lambda: 1, lambda: context.getLocalProperty("spark.jobGroup.id")) == [1, "nightly"]
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
