@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.errors import ContractError, DataQualityError, ReconciliationError, UnfinishedTableError
-from flowledger.operators.facts import FEES, STREAMS, TRANSACTION_STREAMS
+from flowledger.operators.facts import FEES, STREAMS, TRANSACTION_STREAMS, Stream
+from flowledger.operators.network import Network
 from flowledger.plans import gold, silver
 from flowledger.plans.accounting import read_reports
 from flowledger.plans.build import build_warehouse, restate_month
@@ -24,6 +25,7 @@ from flowledger.sources.tables import SCHEMAS, ddl
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming import live
 from flowledger.streaming.inbox import read_inbox
+from flowledger.streaming.rates import priced_streams
 
 PROFILES = {
     "findings": profiling.profile_findings,
@@ -58,10 +60,10 @@ class Run:
         return Drop(self.spark, self.options.sources, self.settings)
 
     @property
-    def network(self):
+    def network(self) -> Network:
         return gold.read_network(self.warehouse)
 
-    def promoted(self, streams) -> DataFrame:
+    def promoted(self, streams: Sequence[Stream]) -> DataFrame:
         return silver.read_promoted(self.warehouse, streams)
 
 
@@ -82,8 +84,11 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "clusters": lambda run: connections.group_clusters(run.network),
     "reach": lambda run: connections.downstream_of(run.network),
     "flow-rank": lambda run: connections.flow_rank(run.network),
-    "sizes": lambda run: pricing.size_quantiles(run.promoted(STREAMS)),
-    "lineage": lambda run: pricing.rate_lineage(run.promoted(STREAMS), run.warehouse.read(silver.RATE_TABLE)),
+    "sizes": lambda run: pricing.size_quantiles(run.promoted(priced_streams(run.warehouse))),
+    # Only the build's own prices rest on the exported rates alone.
+    "lineage": lambda run: pricing.rate_lineage(
+        run.promoted(STREAMS).where(f"lot = '{silver.BUILD_LOT}'"), run.warehouse.read(silver.RATE_TABLE)
+    ),
     "tariffs": lambda run: pricing.fit_tariffs(
         run.promoted(TRANSACTION_STREAMS), run.promoted([FEES]), run.settings.period.last_month
     ),

@@ -120,7 +120,7 @@ def attribute_facts(
 ) -> Attribution:
     """The `money_flows`, without provenance, and from the same pass the facts that reach none.
 
-    Each link is judged once, however many fees hang on it, and only the broken links are
+    Each link is checked once, however many fees hang on it, and only the broken links are
     joined back to the fees. Facts that differ in the `within` columns are kept apart, which
     lets one pass serve several versions of the same facts.
     """

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowledger.operators.joins import broadcast_if_small, fits_broadcast, footprint, lookup, stack
-from flowledger.sources.scratch import measured_checkpoint
+from flowledger.sources.scratch import checkpoint, measured_checkpoint
 
 HOT_KEY_ROWS = 100_000
 
@@ -93,9 +93,10 @@ def _count_together(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _count_apart(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same for hot keys: copies merge before the shuffle, and differing rows spread over all tasks."""
     # Wrapped in a struct, a null key joins like any other.
-    versions = _with_copies(rows).withColumn("_key", F.struct(*keys))
+    versions = checkpoint(_with_copies(rows)).withColumn("_key", F.struct(*keys))
     totals = versions.groupBy("_key").agg(F.expr("sum(copies) as _key_rows"))
-    return lookup(versions, totals, ["_key"]).drop("_key")
+    totals, figures = measured_checkpoint(totals, size=footprint(*(f"_key.{key}" for key in keys)))
+    return lookup(versions, totals, ["_key"], figures["size"]).drop("_key")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -115,7 +115,8 @@ def _landing_steps(drop: Drop, warehouse: Warehouse) -> list[Step]:
 class BuildProgress:
     """The steps that are finished for the given inputs, saved after every change.
 
-    `generation` changes whenever batch steps rewrite the warehouse. Feed jobs then start over.
+    `generation` changes whenever the money flows are to be rebuilt, which takes out all that
+    feed jobs have added to them. Those jobs then start over.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -125,9 +126,10 @@ class BuildProgress:
         self.generation: str = saved.get("generation", "unbuilt")
         self.inputs: dict | None = saved.get("inputs")
         self.finished: dict[str, list | None] = saved.get("finished", {})
+        self.unfinished: list[str] = saved.get("unfinished", [])
 
     def _save(self) -> None:
-        self._file.write_json({"generation": self.generation, "inputs": self.inputs, "finished": self.finished})
+        self._file.write_json({name: value for name, value in vars(self).items() if not name.startswith("_")})
 
     def reopen(self, steps: list[Step], tables: set[str]) -> list[Step]:
         """Mark `tables` and all that depends on them as unfinished; return the steps to run."""
@@ -135,16 +137,18 @@ class BuildProgress:
         for step in steps:
             if step.table not in self.finished or stale.intersection(step.needs):
                 stale.add(step.table)
-        if stale:
+        if gold.FLOW_TABLE in stale:
             self.generation = uuid.uuid4().hex
-            self.finished = {table: report for table, report in self.finished.items() if table not in stale}
-            self._save()
+        self.finished = {table: report for table, report in self.finished.items() if table not in stale}
+        self.unfinished = sorted(stale)
+        self._save()
         return [step for step in steps if step.table in stale]
 
     def finish(self, table: str, report: StageReport | None) -> None:
         """Record that a step wrote its tables and passed its checks."""
         with self._lock:
             self.finished[table] = report and astuple(report)
+            self.unfinished.remove(table)
             self._save()
         log.info("wrote %s %s", table, report or "")
 
@@ -193,7 +197,7 @@ def restate_month(
 ) -> str:
     """Replace one landed month of a transaction stream and rebuild only what depends on that stream.
 
-    The stream's other months are judged again too, because a restated id may clash with theirs.
+    The stream's other months are checked again too, because a restated id may clash with theirs.
     A restatement that stops midway is completed by running it again.
     """
     month, table = first_of_month(month), stream.raw_table

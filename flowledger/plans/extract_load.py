@@ -8,31 +8,19 @@ from pyspark.sql import functions as F
 from flowledger.errors import ContractError
 from flowledger.session import for_each, side_by_side
 from flowledger.settings import Settings
+from flowledger.sources import extracts
 from flowledger.sources.documents import EXPORTS, read_document_files
-from flowledger.sources.extracts import (
-    EXTRACTS,
-    SOURCE_OF_SHEET,
-    ExtractTable,
-    check_headers,
-    read_extract_files,
-    read_records,
-)
+from flowledger.sources.extracts import EXTRACTS, SOURCE_OF_SHEET, ExtractTable
+from flowledger.sources.scratch import checkpoint
 from flowledger.sources.tables import as_declared, table_path
 from flowledger.sources.warehouse import Warehouse
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The files that cannot be loaded, with the `reason` and their missing and extra columns."""
-    reason = "if(missing_columns = '', 'repeated_column_or_unknown_sheet', 'missing_columns')"
-    # A filter would be pushed below the header's parsing and repeat it; a generator is not.
-    if_rejected = f"explode(if(accepted, null, array({reason}))) as reason"
-    return check_headers(files).selectExpr("file_id", "sheet", "missing_columns", "extra_columns", if_rejected)
-
-
 def stop_on_rejected_files(files: DataFrame, settings: Settings) -> None:
     """Stop a strict run on the first file that cannot be loaded, naming its sheet and what it lacks."""
-    if settings.strict and (file := rejected_files(files).orderBy("file_id").first()):
-        fault = f"is missing expected columns: {file.missing_columns}" if file.missing_columns else file.reason
+    if settings.strict and (file := extracts.check_headers(files).where("not accepted").orderBy("file_id").first()):
+        lack = f"is missing expected columns: {file.missing_columns}"
+        fault = lack if file.missing_columns else "repeats a column, or belongs to no known sheet"
         raise ContractError(f"file {file.file_id} of sheet {file.sheet} {fault}")
 
 
@@ -42,9 +30,11 @@ def load_extracts(warehouse: Warehouse, folder: str, extract: ExtractTable, sett
     Rejected files and records of the wrong length are written beside it, each with a reason.
     """
     table = f"raw.{extract.name}_extract"
-    files = read_extract_files(warehouse.spark, folder, extract.sheets)
+    files = extracts.read_extract_files(warehouse.spark, folder, extract.sheets)
     stop_on_rejected_files(files, settings)
-    records = read_records(files, extract)
+    # Files may be tiny or huge. Each is opened once, and their records are spread evenly for the rest.
+    pieces = checkpoint(extracts.cut_files(files, extract).hint("rebalance"))
+    records = extracts.parse_records(pieces, extract)
     malformed = records.where("reason is not null").select("file_id", "sheet", "record_no", "record", "reason")
     settings.stop_if_strict(malformed, "records have too few or too many fields")
     rows = records.where("reason is null").select("file_id", "sheet", *extract.headings.values())
@@ -52,7 +42,7 @@ def load_extracts(warehouse: Warehouse, folder: str, extract: ExtractTable, sett
         warehouse.spark,
         lambda: warehouse.write(table, rows),
         lambda: warehouse.write(f"{table}_rejected_record", malformed),
-        lambda: warehouse.write(f"{table}_rejected_file", rejected_files(files)),
+        lambda: warehouse.write(f"{table}_rejected_file", extracts.rejected_files(pieces)),
     )
     return table
 

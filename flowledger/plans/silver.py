@@ -125,7 +125,7 @@ def validate_keys(stream: Stream, live: DataFrame, settings: Settings) -> KeySpl
     return keys
 
 
-def judge_facts(keys: KeySplit, stream: Stream, book: RateBook) -> DataFrame:
+def classify_facts(keys: KeySplit, stream: Stream, book: RateBook) -> DataFrame:
     """Every distinct live row with its `copies`, and either its price or its `quarantine_reason`.
 
     Rates are looked up again rather than joined from the match table, which would shuffle every fact.
@@ -134,20 +134,20 @@ def judge_facts(keys: KeySplit, stream: Stream, book: RateBook) -> DataFrame:
     return stack([appraise(keys.sound, stream.layout, book), untrusted])
 
 
-def in_lot(judged: DataFrame, lot: str) -> DataFrame:
-    """Assign newly judged facts to a lot, or to its gap lot if they fell into a gap in the rates."""
+def in_lot(classified: DataFrame, lot: str) -> DataFrame:
+    """Assign newly classified facts to a lot, or to its gap lot if they fell into a gap in the rates."""
     in_gap = F.col("quarantine_reason") == NO_RATE_POINT
-    return judged.withColumn("lot", F.when(in_gap, lot + GAP_LOT_SUFFIX).otherwise(lot))
+    return classified.withColumn("lot", F.when(in_gap, lot + GAP_LOT_SUFFIX).otherwise(lot))
 
 
-def promoted_rows(judged: DataFrame, stream: Stream) -> DataFrame:
+def promoted_rows(classified: DataFrame, stream: Stream) -> DataFrame:
     """The priced facts, as they are stored."""
-    return judged.where("quarantine_reason is null").select(*stream.layout.columns, *PRICE_COLUMNS, *LOT)
+    return classified.where("quarantine_reason is null").select(*stream.layout.columns, *PRICE_COLUMNS, *LOT)
 
 
-def quarantined_rows(judged: DataFrame, stream: Stream) -> DataFrame:
+def quarantined_rows(classified: DataFrame, stream: Stream) -> DataFrame:
     """The other facts, as they are stored: with their reason and without any price."""
-    return judged.where("quarantine_reason is not null").select(*stream.layout.columns, "quarantine_reason", *LOT)
+    return classified.where("quarantine_reason is not null").select(*stream.layout.columns, "quarantine_reason", *LOT)
 
 
 def write_priced_facts(
@@ -158,15 +158,15 @@ def write_priced_facts(
     The rates load while the keys are validated. Stops unless the three add up to the live rows.
     """
     keys, book = side_by_side(warehouse.spark, lambda: validate_keys(stream, live, settings), load_book)
-    judged = in_lot(judge_facts(keys, stream, book), BUILD_LOT)
+    classified = in_lot(classify_facts(keys, stream, book), BUILD_LOT)
     # No promoted fact is in a gap. Seeing that their lot is constant spares Spark a sort before the write.
-    priced = promoted_rows(judged, stream).withColumn("lot", F.lit(BUILD_LOT))
+    priced = promoted_rows(classified, stream).withColumn("lot", F.lit(BUILD_LOT))
     dropped = keys.copied.selectExpr(stream.layout.key, "copies - 1 as dropped_copies")
     rows_in, promoted, quarantined, _ = side_by_side(
         warehouse.spark,
         live.count,
         lambda: warehouse.write(stream.promoted_table, priced, LOT),
-        lambda: warehouse.write(stream.quarantine_table, quarantined_rows(judged, stream), LOT),
+        lambda: warehouse.write(stream.quarantine_table, quarantined_rows(classified, stream), LOT),
         lambda: warehouse.write(stream.dropped_table, dropped),
     )
     return StageReport(

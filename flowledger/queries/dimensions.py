@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowledger.operators.attributes import list_cells, with_cells
+from flowledger.operators.attributes import attribute_of, list_cells, with_cells
 from flowledger.operators.joins import stack
 from flowledger.operators.network import with_source_as_text
 from flowledger.plans import gold, partial_builds, silver
@@ -95,11 +95,11 @@ def shape_entity_columns(spark: SparkSession, source_dir: str, warehouse_dir: st
     def publish(export: EntityExport) -> DataFrame:
         silver.write_wide_dimension(warehouse, export, drop.dimension(export))
         wide = warehouse.read(export.wide_table)
-        return wide.selectExpr(
-            f"'{export.entity_kind}' as entity_kind",
-            f"{export.key} as entity_id",
-            f"{export.name} as name",
-            *(name if name in wide.columns else f"string(null) as {name}" for name in STANDARD_ATTRIBUTES),
+        return wide.select(
+            F.lit(export.entity_kind).alias("entity_kind"),
+            F.col(export.key).alias("entity_id"),
+            F.col(export.name).alias("name"),
+            *(attribute_of(wide, name).alias(name) for name in STANDARD_ATTRIBUTES),
         )
 
     return stack(for_each(spark, publish, ENTITY_EXPORTS))

@@ -84,7 +84,7 @@ def quarantine_ledger(spark: SparkSession, source_dir: str, period: Period = DEF
         live_rows, keys, book = side_by_side(
             spark, live.count, lambda: silver.validate_keys(stream, live, drop.settings), lambda: drop.rate_book
         )
-        outcomes = pricing.outcome_ledger(stream.tag(silver.judge_facts(keys, stream, book)))
+        outcomes = pricing.outcome_ledger(stream.tag(silver.classify_facts(keys, stream, book)))
         outcomes, figures = measured_checkpoint(outcomes, live_rows="coalesce(sum(row_count), 0)")
         reconcile(f"ledger of stream {stream.name}", figures, {"live_rows": live_rows})
         return outcomes

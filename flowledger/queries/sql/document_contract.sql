@@ -7,6 +7,6 @@ FROM (
                                                  WHEN 'groups' THEN '$.export.recordCount'
                                                  ELSE '$.meta.rowCount' END)::BIGINT AS declared_count,
            CASE WHEN status = 'accepted' THEN coalesce(elements, 0) END AS actual_count
-    FROM judged_documents
+    FROM classified_documents
     LEFT JOIN (SELECT source, doc_id, count(*) AS elements FROM exported_records GROUP BY ALL
                UNION ALL SELECT 'rates', doc_id, count(*) FROM exported_points GROUP BY ALL) USING (source, doc_id))

@@ -1,5 +1,5 @@
 -- Every tuple of the accepted rate documents, faulty ones included.
--- uses: judged_documents
+-- uses: classified_documents
 SELECT currency, doc_id, point_no::BIGINT AS point_no,
        try_cast(point[list_position(field_order, 'rateId')] AS BIGINT) AS rate_id,
        try_cast(point[list_position(field_order, 'validFromEpochMs')] AS BIGINT) AS valid_from_ms,
@@ -12,4 +12,4 @@ FROM (
         FROM (SELECT doc_id, body ->> '$.meta.tuple.fieldOrder[*]' AS field_order,
                      unnest(json_keys(body, '$.rates.series')) AS currency,
                      unnest(json_extract(body, '$.rates.series.*')) AS series
-              FROM judged_documents WHERE source = 'rates')))
+              FROM classified_documents WHERE source = 'rates')))

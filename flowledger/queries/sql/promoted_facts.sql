@@ -1,3 +1,3 @@
 -- The facts that are trusted and priced.
--- uses: judged_facts
-SELECT * FROM judged_facts WHERE quarantine_reason IS NULL
+-- uses: classified_facts
+SELECT * FROM classified_facts WHERE quarantine_reason IS NULL

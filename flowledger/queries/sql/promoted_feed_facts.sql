@@ -1,3 +1,3 @@
 -- The feed facts that are priced.
--- uses: judged_feed_facts
-SELECT * FROM judged_feed_facts WHERE quarantine_reason IS NULL
+-- uses: classified_feed_facts
+SELECT * FROM classified_feed_facts WHERE quarantine_reason IS NULL

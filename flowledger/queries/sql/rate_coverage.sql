@@ -1,5 +1,5 @@
 -- The window that the accepted rate documents declare.
--- uses: judged_documents
+-- uses: classified_documents
 SELECT min((body ->> '$.meta.coverage.fromEpochMs')::BIGINT) AS from_ms,
        max((body ->> '$.meta.coverage.tillEpochMs')::BIGINT) AS till_ms
-FROM judged_documents WHERE source = 'rates'
+FROM classified_documents WHERE source = 'rates'

@@ -1,4 +1,4 @@
 -- The quarantined facts.
--- uses: judged_facts
+-- uses: classified_facts
 SELECT stream, fact_id, fact_date, currency, amount_ccy, quarantine_reason
-FROM judged_facts WHERE quarantine_reason IS NOT NULL
+FROM classified_facts WHERE quarantine_reason IS NOT NULL

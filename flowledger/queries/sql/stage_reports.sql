@@ -8,7 +8,7 @@ FROM (
                (SELECT count(*) FROM raw_facts f WHERE f.stream = s.stream) AS delivered,
                (SELECT count(*) FROM live_facts f WHERE f.stream = s.stream) AS live,
                (SELECT count(*) FROM matched_facts f WHERE f.stream = s.stream) AS match_rows,
-               (SELECT count(*) FROM judged_facts f WHERE f.stream = s.stream) AS versions,
+               (SELECT count(*) FROM classified_facts f WHERE f.stream = s.stream) AS versions,
                (SELECT count(*) FROM promoted_facts f WHERE f.stream = s.stream) AS promoted
         FROM (VALUES ('deposit'), ('withdrawal'), ('fee')) s(stream))
     SELECT 'bronze.raw.' || stream AS stage, delivered AS rows_in, live AS rows_out, delivered - live AS quarantined,

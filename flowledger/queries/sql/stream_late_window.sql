@@ -1,5 +1,5 @@
 -- Monthly totals by how late each fact arrived.
--- uses: judged_feed_facts
+-- uses: classified_feed_facts
 SELECT fact_kind, month, count(*) FILTER (on_time) AS on_time_count,
        count(*) FILTER (in_window AND NOT on_time) AS revision_count,
        count(corrects_id) FILTER (in_window AND NOT on_time) AS correction_count,
@@ -8,5 +8,5 @@ SELECT fact_kind, month, count(*) FILTER (on_time) AS on_time_count,
        sum(if(in_window, 0, gbp_amount)) AS gbp_too_late
 FROM (SELECT *, date_trunc('month', fact_date)::DATE AS month, received_at < month + INTERVAL 1 MONTH AS on_time,
              received_at < month + INTERVAL 1 MONTH + INTERVAL 7 DAY AS in_window
-      FROM judged_feed_facts WHERE quarantine_reason IS NULL)
+      FROM classified_feed_facts WHERE quarantine_reason IS NULL)
 GROUP BY ALL

@@ -5,7 +5,7 @@ FROM (
     WITH streams AS (
         SELECT stream, coalesce(sum(copies), 0)::BIGINT AS live, count(copies) - count(quarantine_reason) AS promoted,
                count(quarantine_reason) AS quarantined
-        FROM (VALUES ('deposit'), ('withdrawal'), ('fee')) s(stream) LEFT JOIN judged_facts USING (stream) GROUP BY stream)
+        FROM (VALUES ('deposit'), ('withdrawal'), ('fee')) s(stream) LEFT JOIN classified_facts USING (stream) GROUP BY stream)
     SELECT 'raw' AS layer, stream AS table_name, live AS row_count FROM streams WHERE stream <> 'fee'
     UNION ALL SELECT 'live', stream, live FROM streams
     UNION ALL SELECT 'live', 'counterparty', count(*) FROM counterparties

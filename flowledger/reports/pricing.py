@@ -20,11 +20,11 @@ QUANTILES = {"p50_gbp": 0.5, "p90_gbp": 0.9, "p99_gbp": 0.99}
 QUANTILE_ACCURACY = 2000
 
 
-def outcome_ledger(judged: DataFrame) -> DataFrame:
+def outcome_ledger(classified: DataFrame) -> DataFrame:
     """Live rows per stream and outcome: promoted, dropped as a copy, or a quarantine reason."""
     kept_and_dropped = "stack(2, coalesce(quarantine_reason, 'promoted'), 1L, 'dropped_copy', copies - 1)"
     return (
-        judged.selectExpr("stream", f"{kept_and_dropped} as (outcome, live_rows)")
+        classified.selectExpr("stream", f"{kept_and_dropped} as (outcome, live_rows)")
         .groupBy("stream", "outcome")
         .agg(F.expr("sum(live_rows) as row_count"))
         .where("row_count > 0")

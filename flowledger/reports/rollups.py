@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowledger.functions.instants import month_label
 from flowledger.functions.money import largest_first, sums_agree
+from flowledger.operators.attributes import attribute_of
 from flowledger.operators.flows import FLOW_GRAIN, MEASURES, sum_measures
 from flowledger.operators.joins import lookup, stack
 from flowledger.operators.network import ENDPOINTS, Network, describe
@@ -167,15 +168,15 @@ def by_segment(edges: DataFrame, wide_groups: DataFrame) -> DataFrame:
 
     The risk attribute is a plain value on some groups and an object with a band on others.
     """
-    risk_columns = [name for name in RISK_ATTRIBUTES if name in wide_groups.columns]
-    segments = wide_groups.selectExpr("group_id as focal_group_id", "commercial_tier", *risk_columns)
+    unknown = F.lit("(none)")
+    segments = wide_groups.select(
+        F.col("group_id").alias("focal_group_id"),
+        F.coalesce("commercial_tier", unknown).alias("commercial_tier"),
+        F.coalesce(*(attribute_of(wide_groups, name) for name in RISK_ATTRIBUTES), unknown).alias("risk_level"),
+    )
     groups = lookup(sum_measures(edges, ["focal_group_id", "month", "direction"]), segments, ["focal_group_id"])
-    labels = {
-        "commercial_tier": F.coalesce("commercial_tier", F.lit("(none)")),
-        "risk_level": F.coalesce(*risk_columns, F.lit("(none)")),
-    }
-    segment = [*labels, "month", "direction"]
-    totals = sum_measures(groups.withColumns(labels), segment, F.expr("count(*) as group_count"))
+    segment = ["commercial_tier", "risk_level", "month", "direction"]
+    totals = sum_measures(groups, segment, F.expr("count(*) as group_count"))
     return totals.select(*segment, "group_count", *MEASURES)
 
 

@@ -202,10 +202,10 @@ def check_documents(documents: DataFrame, export: Export) -> DataFrame:
     return counted.selectExpr("*", "if(status = 'accepted', declared_count <=> actual_count, null) as count_matches")
 
 
-def rejected_documents(judged: DataFrame) -> DataFrame:
+def rejected_documents(classified: DataFrame) -> DataFrame:
     """Of parsed or unpicked documents, those that cannot be loaded, with the `reason` and the keys they lack."""
     # A filter would be pushed below the parse and repeat it; a generator is not.
-    return judged.selectExpr(
+    return classified.selectExpr(
         "doc_id", "missing_keys", "explode(if(doc_status = 'accepted', null, array(doc_status))) as reason"
     )
 

@@ -2,7 +2,8 @@
 
 Spark's CSV reader applies one column order to all files, cannot tell a short record from
 one with empty fields at an unknown width, and rewrites line breaks inside quoted fields.
-So each file is read whole, in its own task, and cut into records and fields by two patterns.
+So two patterns cut files into records and records into fields. As quoted fields may hold line
+breaks, one task has to cut a whole file; its records can then be parsed anywhere.
 """
 
 from __future__ import annotations
@@ -153,43 +154,58 @@ def _unquoted(field: Column) -> Column:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add each file's `header`, the headings `expected` of its sheet, and whether it is `accepted`."""
+    """Add each file's `header`, the headings `expected` of its sheet, and how the two compare."""
     first_record = F.regexp_extract("csv_text", _RECORDS, 1)
     header = F.when(F.col("csv_text") != "", F.transform(_fields(first_record), _unquoted)).otherwise(F.array())
     by_sheet = (F.when(F.col("sheet") == sheet, F.lit(list(names))) for sheet, names in EXPECTED_HEADINGS.items())
     recognised = F.filter("header", lambda name: F.array_contains("expected", name))
     each_once = (F.size("expected") > 0) & (F.sort_array(recognised) == F.sort_array("expected"))
-    described = files.withColumns({"header": header, "expected": F.coalesce(*by_sheet, F.array())})
-    return described.withColumn("accepted", each_once)
+    verdict = {
+        "missing_columns": F.array_join(F.sort_array(F.array_except("expected", "header")), "|"),
+        "extra_columns": F.array_join(F.sort_array(F.array_except("header", "expected")), "|"),
+        "same_order": F.col("header") == F.col("expected"),
+        "accepted": each_once,
+    }
+    return files.withColumns({"header": header, "expected": F.coalesce(*by_sheet, F.array())}).withColumns(verdict)
 
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Each file's missing and extra columns. It is accepted if every expected heading occurs once."""
-    return _with_header(files).selectExpr(
-        "file_id",
-        "sheet",
-        "array_join(sort_array(array_except(expected, header)), '|') as missing_columns",
-        "array_join(sort_array(array_except(header, expected)), '|') as extra_columns",
-        "header = expected as same_order",
-        "accepted",
-    )
+    return _with_header(files).drop("csv_text", "header", "expected")
 
 
-def read_records(files: DataFrame, table: ExtractTable) -> DataFrame:
-    """Every data record of the accepted files: its `record_no`, its text, and its typed columns.
+def cut_files(files: DataFrame, table: ExtractTable) -> DataFrame:
+    """One row per data record of an accepted file, and one with the `header_fault` of each other file.
 
-    `reason` is null for a record with as many fields as its header. An empty field is null.
+    A record has its `record_no` and its text, its header's `width`, and the `places` of the table's columns.
     """
-    places = F.array(*((F.array_position("header", heading) - 1).cast("int") for heading in table.headings))
-    lines = F.when(F.col("accepted"), F.regexp_extract_all("csv_text", F.lit(_RECORDS), 1))
-    records = (
+    layout = {
+        "width": F.size("header"),
+        "places": F.array(*((F.array_position("header", heading) - 1).cast("int") for heading in table.headings)),
+        "header_fault": F.when(~F.col("accepted"), F.struct("missing_columns", "extra_columns")),
+    }
+    records = F.when(F.col("accepted"), F.regexp_extract_all("csv_text", F.lit(_RECORDS), 1))
+    return (
         _with_header(files)
-        .withColumns({"width": F.size("header"), "places": places})
-        .select("file_id", "sheet", "width", "places", F.posexplode(lines).alias("record_no", "record"))
-        .where("record_no > 0")
-        # As a generator, the split runs once per record however many filters and columns use it.
-        .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+        .withColumns(layout)
+        .select("file_id", "sheet", *layout, F.posexplode_outer(records).alias("record_no", "record"))
+        .where("record_no is distinct from 0")
     )
+
+
+def rejected_files(pieces: DataFrame) -> DataFrame:
+    """From `cut_files`, the files that cannot be loaded, with their missing and extra columns and the `reason`."""
+    reason = "if(header_fault.missing_columns = '', 'repeated_column', 'missing_columns') as reason"
+    return pieces.where("record_no is null").selectExpr("file_id", "sheet", "header_fault.*", reason)
+
+
+def parse_records(pieces: DataFrame, table: ExtractTable) -> DataFrame:
+    """From `cut_files`, the records with their typed columns. An empty field, quoted or not, is null.
+
+    `reason` is null for a record with as many fields as its header.
+    """
+    # As a generator, the split runs once per record however many filters and columns use it.
+    records = pieces.where("record_no is not null").withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
     texts = (
         F.nullif(_unquoted(F.get("fields", F.col("places")[place])), F.lit("")).alias(column)
         for place, column in enumerate(table.headings.values())

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from flowledger.errors import UnfinishedTableError
 from flowledger.operators.joins import footprint
 from flowledger.plans.build import BuildProgress
 from flowledger.plans.silver import GAP_LOT_SUFFIX, LOT
@@ -25,11 +26,14 @@ from flowledger.sources.warehouse import Warehouse
 
 
 class Journal:
-    """How far a job has read its feed. It starts afresh when batch steps rebuild the warehouse."""
+    """How far a job has read its feed. It starts afresh when the money flows have been rebuilt."""
 
     def __init__(self, warehouse: Warehouse, name: str):
+        build = BuildProgress(warehouse)
+        if build.unfinished:
+            raise UnfinishedTableError(f"a build or restatement has yet to write {', '.join(build.unfinished)}")
         self._file = warehouse.progress(f"{name}.json")
-        self.generation = BuildProgress(warehouse).generation
+        self.generation = build.generation
         saved = self._file.read_json() or {}
         saved = saved if saved.get("generation") == self.generation else {}
         self.owner: str | None = saved.get("owner")
@@ -123,6 +127,8 @@ class FeedJob(ABC):
         journal.take_over(f"{self.title} ({mode})")
         if number <= journal.finished_batch:
             return
+        if number > journal.finished_batch + 1:
+            raise UnfinishedTableError(f"the warehouse lacks the batches before {number}; restart the stream")
         text_columns = (column for column, data_type in messages.dtypes if data_type == "string")
         span = measure(messages, first="min(message_id)", last="max(message_id)", size=footprint(*text_columns))
         reached = [last for last in (journal.last_message_id, span["last"]) if last is not None]

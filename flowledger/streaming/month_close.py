@@ -32,7 +32,7 @@ _CONTRIBUTIONS = {
 class MonthClose(Pricing):
     """Also totals the promoted facts by kind and month, and sets aside those that come too late.
 
-    Lateness is judged by each message's own arrival time. A watermark would drop late facts
+    Lateness is decided by each message's own arrival time. A watermark would drop late facts
     unseen, and would make the totals depend on where batches happen to end.
     """
 

@@ -38,7 +38,7 @@ def first_deliveries(batch: Batch, *tables: str) -> DataFrame:
 
 
 def accepted(messages: DataFrame) -> DataFrame:
-    """Of judged messages, those that bring a new fact."""
+    """Of classified messages, those that bring a new fact."""
     return messages.where("outcome = 'accepted'")
 
 
@@ -69,11 +69,11 @@ class Intake(FeedJob):
         side_by_side(self.warehouse.spark, *self.writes(batch, self.staged(batch)))
 
     def staged(self, batch: Batch) -> DataFrame:
-        """The judged messages. They are fixed before any table changes, so a repeat judges them alike."""
-        messages, _ = batch.stage("messages", lambda: self.judge(batch))
+        """The classified messages. They are fixed before any table changes, so a repeat classifies them alike."""
+        messages, _ = batch.stage("messages", lambda: self.classify(batch))
         return messages
 
-    def judge(self, batch: Batch) -> DataFrame:
+    def classify(self, batch: Batch) -> DataFrame:
         """The batch's new messages, each with the `outcome` 'accepted', 'resent' or 'rejected'."""
         messages = first_deliveries(batch, FEED.live_table, SET_ASIDE_TABLE)
         firsts = self._first_of_unseen_keys(batch).selectExpr("message_id", "true as is_first")
@@ -102,7 +102,7 @@ class Intake(FeedJob):
         return [facts.select(*NATURAL_KEY) for facts in (*built, *batch.earlier(FEED.live_table))]
 
     def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], None]]:
-        """The writes that follow from the judged messages. They run side by side."""
+        """The writes that follow from the classified messages. They run side by side."""
         set_aside = messages.where("outcome != 'accepted'").select(*FEED.layout.columns, "outcome")
         return [
             lambda: batch.append(FEED.live_table, accepted(messages).select(*FEED.layout.columns)),
@@ -117,8 +117,8 @@ class Pricing(Intake):
         super().__init__(warehouse)
         self.rates = CurrentRates(warehouse)
 
-    def judge(self, batch: Batch) -> DataFrame:
-        return appraise(super().judge(batch), FEED.layout, self.rates.book())
+    def classify(self, batch: Batch) -> DataFrame:
+        return appraise(super().classify(batch), FEED.layout, self.rates.book())
 
     def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], None]]:
         facts = in_lot(accepted(messages), batch.lot)

@@ -61,20 +61,20 @@ def upsert_points(stored: DataFrame, messages: DataFrame) -> DataFrame:
 def refresh_rates(batch: Batch, messages: DataFrame) -> None:
     """Upsert rate messages into the current rates, which start as the exported ones."""
     warehouse = batch.warehouse
-    judged = messages.withColumn("rate", read_rate(F.col("rate_str"))).withColumn("reason", F.expr(POINT_FAULT))
+    classified = messages.withColumn("rate", read_rate(F.col("rate_str"))).withColumn("reason", F.expr(POINT_FAULT))
 
     def upserted() -> DataFrame:
         if written_by_feed(warehouse, CURRENT_RATE_TABLE, batch.generation):
             stored = warehouse.read(CURRENT_RATE_TABLE)
         else:
             stored = warehouse.read(silver.RATE_TABLE).selectExpr("*", "'export' as origin")
-        return upsert_points(stored, judged.where("reason is null"))
+        return upsert_points(stored, classified.where("reason is null"))
 
     def publish() -> None:
         points, _ = batch.stage("rates", upserted)
         warehouse.write(CURRENT_RATE_TABLE, points, version=batch.version)
 
-    faulty = judged.where("reason is not null").drop("rate").distinct()
+    faulty = classified.where("reason is not null").drop("rate").distinct()
     for known in batch.earlier(FAULTY_MESSAGE_TABLE):
         faulty = faulty.join(known, "message_id", "left_anti")
     side_by_side(warehouse.spark, publish, lambda: batch.append(FAULTY_MESSAGE_TABLE, faulty))

@@ -145,10 +145,17 @@ def test_the_wide_table_has_a_column_for_every_name(spark, odd_groups):
         assert filled == {column: text for column, (_, text) in cells_of(listed).items() if text is not None}
 
 
-def test_names_that_are_data_are_refused_as_columns(odd_groups, monkeypatch):
-    monkeypatch.setattr(attributes, "MAX_ATTRIBUTE_COLUMNS", 3)
-    with pytest.raises(ContractError, match="too many"):
-        attributes.filled_columns(attributes.with_cells(odd_groups[1]))
+def test_names_beyond_the_widest_table_are_kept_in_a_map(spark, odd_groups, monkeypatch):
+    monkeypatch.setattr(attributes, "MAX_ATTRIBUTE_COLUMNS", 2)
+    (rows, groups), warehouse = odd_groups, Warehouse(spark)
+    silver.write_wide_dimension(warehouse, GROUPS, groups)
+    wide = warehouse.read(GROUPS.wide_table)
+    assert wide.columns == ["group_id", "attr_x", "attr_x_label", "more_attributes"]
+    names = sorted({name for _, listed in rows for name in cells_of(listed)})
+    assert_same_rows(
+        wide.select("group_id", *(attributes.attribute_of(wide, name) for name in names)),
+        [(key, *(cells_of(listed).get(name, (None, None))[1] for name in names)) for key, listed in rows],
+    )
 
 
 @pytest.fixture(scope="module")

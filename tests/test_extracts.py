@@ -69,7 +69,7 @@ def stored_rows(source_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(source_dir, name)).to_pylist()
 
 
-def test_headers_are_judged_as_the_csv_module_reads_them(spark, medium_tables, tmp_path):
+def test_headers_are_checked_as_the_csv_module_reads_them(spark, medium_tables, tmp_path):
     odd_files = archive(
         ("Fees", ""),
         ("Fees", FEE_HEADER),

@@ -1,17 +1,18 @@
 import threading
 from datetime import date
+from functools import partial
 from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from flowledger.errors import PlannedStop
+from flowledger.errors import DataQualityError, PlannedStop, UnfinishedTableError
 from flowledger.operators import flows
-from flowledger.operators.facts import FEED
+from flowledger.operators.facts import DEPOSITS, FEED
 from flowledger.operators.flows import MEASURES
 from flowledger.plans import gold, partial_builds, silver
-from flowledger.plans.build import build_warehouse
+from flowledger.plans.build import build_warehouse, restate_month
 from flowledger.plans.drop import Drop
 from flowledger.queries import feeds
 from flowledger.reports.audits import network_integrity
@@ -247,6 +248,30 @@ def test_timer_runs_and_late_rates_continue_a_built_warehouse(spark, messages, t
     assert_same_rows(flows_of(warehouse), merged)
 
 
+def test_repairs_to_a_fed_warehouse_neither_double_nor_skip_the_feed(spark, messages, tmp_path):
+    drop = Drop(spark, write_drop(tmp_path / "in", **DIMENSIONS, deposits=[transaction("T1", 100.0)]))
+    warehouse, log = Warehouse(spark, tmp_path / "out"), messages([payment(1, "deposit", "new", 30.0)])
+    build_warehouse(drop, warehouse)
+    job = live.FlowUpsert(warehouse)
+    assert job.catch_up(log)
+
+    Path(warehouse.path(gold.NODE_TABLE), "_receipt.json").unlink()
+    build_warehouse(drop, warehouse, resume=True)
+    assert not job.catch_up(log)
+
+    wrong_month = partial(restate_month, warehouse, DEPOSITS, "2025-09", drop.table("deposits"))
+    with pytest.raises(DataQualityError):
+        wrong_month(Settings(strict=True))
+    with pytest.raises(UnfinishedTableError, match="has yet to write"):
+        job.catch_up(log)
+
+    wrong_month()
+    with pytest.raises(UnfinishedTableError, match="lacks the batches before 1"):
+        job.apply(log, 1)
+    assert job.catch_up(log)
+    assert_same_rows(flows_of(warehouse), [("P1", JULY, 130.0, 2, 0.0)])
+
+
 def test_two_different_jobs_cannot_feed_the_same_tables(warehouse, messages):
     payments.Intake(warehouse).apply(messages([payment(1, "deposit", "A")]), 0)
     with pytest.raises(ValueError, match="is fed by Intake"):
