@@ -18,14 +18,14 @@ from flowledger.plans.build import build_warehouse, restate_month
 from flowledger.plans.drop import Drop
 from flowledger.plans.extract_load import assemble_drop
 from flowledger.queries import profiling
-from flowledger.reports import audits, connections, drill, pricing, rollups, star_map
+from flowledger.reports import audits, connections, drill, pricing, rate_series, rollups, star_map
 from flowledger.session import build_session
 from flowledger.settings import Period, Settings
 from flowledger.sources.tables import SCHEMAS, ddl
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming import live
 from flowledger.streaming.inbox import read_inbox
-from flowledger.streaming.rates import priced_streams
+from flowledger.streaming.rates import CurrentRates, priced_streams
 
 PROFILES = {
     "findings": profiling.profile_findings,
@@ -66,6 +66,9 @@ class Run:
     def promoted(self, streams: Sequence[Stream]) -> DataFrame:
         return silver.read_promoted(self.warehouse, streams)
 
+    def quarantined(self) -> DataFrame:
+        return silver.read_quarantined(self.warehouse, priced_streams(self.warehouse))
+
 
 REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "inventory": lambda run: audits.inventory(run.warehouse, side_tables=True),
@@ -84,6 +87,8 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "clusters": lambda run: connections.group_clusters(run.network),
     "reach": lambda run: connections.downstream_of(run.network),
     "flow-rank": lambda run: connections.flow_rank(run.network),
+    "quarantine": lambda run: pricing.quarantined_amounts(run.quarantined()),
+    "rate-gaps": lambda run: rate_series.facts_waiting(CurrentRates(run.warehouse).points(), run.quarantined()),
     "sizes": lambda run: pricing.size_quantiles(run.promoted(priced_streams(run.warehouse))),
     # Only the build's own prices rest on the exported rates alone.
     "lineage": lambda run: pricing.rate_lineage(
@@ -155,7 +160,7 @@ def _merge(run: Run) -> None:
 
 def _live(run: Run) -> None:
     """Keep the warehouse current from the inbox folders of the payment and rate feeds."""
-    payments = read_inbox(run.spark, run.options.payments, "payment_feed")
+    payments = read_inbox(run.spark, run.options.payments, "payment_feed", run.options.batch_bytes)
     rates = read_inbox(run.spark, run.options.rates, "rate_feed")
     live.LiveWarehouse(run.warehouse).start(live.combine_feeds(payments, rates), run.options.every).awaitTermination()
 
@@ -196,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge, "warehouse", "log")
     feeds = command("live", _live, "warehouse", "payments", "rates")
     feeds.add_argument("--every", help="such as '5 minutes'; by default, stop at the present end of the feeds")
+    feeds.add_argument("--batch-bytes", type=int, help="work off a backlog of payments in batches of this size")
     return parser
 
 

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 # Float sums depend on the order of their terms, so totals are compared within a tolerance.
 ABSOLUTE_TOLERANCE = 0.001
 RELATIVE_TOLERANCE = 1e-9
+# Terms that cancel, such as a mistyped amount and its reversal, leave noise in proportion to their own size.
+GROSS_TOLERANCE = 1e-12
 
 
-def totals_agree(actual: float, expected: float) -> bool:
-    """Counts must be equal, and sums of money within tolerance."""
+def totals_agree(actual: float, expected: float, gross: float = 0.0) -> bool:
+    """Counts must be equal, and sums of money within tolerance. `gross` is the sum of their terms without signs."""
     if isinstance(expected, int):
         return actual == expected
-    return abs(actual - expected) <= max(ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE * abs(expected))
+    tolerance = max(ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE * abs(expected), GROSS_TOLERANCE * gross)
+    return abs(actual - expected) <= tolerance
 
 
 def sums_agree(actual: str, expected: str, tolerance: float = ABSOLUTE_TOLERANCE) -> Column:

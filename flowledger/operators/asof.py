@@ -24,8 +24,10 @@ from flowledger.sources.scratch import measured_checkpoint
 START_DAY = f"valid_from_ms div {DAY_MS}"
 # Up to this many points, one task may sort a whole series.
 WHOLE_SERIES_POINT_LIMIT = 1_000_000
-# A grid lies between 1970 and 2100 and its cells last a day at most, so that one stray start cannot spoil it.
+# One stray start must not crowd all other points into one cell. So a grid lies between 1970 and 2100,
+# and its cells last a day at most, unless that would take more cells per point than this.
 YEAR_2100_MS = 4_102_444_800_000
+MAX_CELLS_PER_POINT = 64
 
 _GRID = ("_first_ms", "_last_ms", "_cell_ms")
 
@@ -55,7 +57,9 @@ def _time_grids(points: DataFrame) -> DataFrame:
     spans = points.groupBy("_series").agg(
         F.min(start).alias("_first_ms"), F.max(start).alias("_last_ms"), F.expr("count(*) as _points")
     )
-    return spans.selectExpr("*", f"least((_last_ms - _first_ms) div _points + 1, {DAY_MS}) as _cell_ms")
+    spacing = "(_last_ms - _first_ms) div _points"
+    cell_ms = f"greatest(least({spacing}, {DAY_MS}), {spacing} div {MAX_CELLS_PER_POINT}) + 1"
+    return spans.withColumn("_cell_ms", F.expr(cell_ms))
 
 
 def _cell_of(instant: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowledger.operators.joins import footprint, lookup, stack
 from flowledger.sources.scratch import checkpoint, measured_checkpoint
 
+LINK = ("source_node_id", "target_node_id")
 LEVELS_PER_CHECKPOINT = 8
 
 
@@ -24,10 +25,10 @@ def undirected(links: DataFrame) -> DataFrame:
     return crossing.selectExpr(f"{both_ways} as (source_node_id, target_node_id)").distinct()
 
 
-def _follow(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merges: DataFrame, size: int) -> DataFrame:
     """Replace each node in `column` by the one that it was merged into, if any."""
-    joined = lookup(rows, merges.selectExpr(f"node_id as {column}", "component as _into"), [column])
-    return joined.selectExpr(f"* except ({column}, _into)", f"coalesce(_into, {column}) as {column}")
+    joined = lookup(rows, merges.withColumnRenamed("node_id", column), [column], size)
+    return joined.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -37,27 +38,18 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     neighbourhood with the least hash. The hash changes every time, so even a long chain
     shrinks by a constant factor (randomised contraction: Bögeholz, Brand and Todor, 2020).
     """
-    history = []
+    members = nodes.selectExpr("node_id", "node_id as component")
     for iteration in count():
-        links, figures = measured_checkpoint(links)
+        ends = (F.struct(F.xxhash64(end, F.lit(iteration)).alias("hash"), F.col(end).alias("id")) for end in LINK)
+        least = F.min(F.least(*ends))["id"].alias("merged_into")
+        merges = links.groupBy(F.expr("source_node_id as node_id")).agg(least)
+        merges, figures = measured_checkpoint(merges, size=footprint("node_id", "merged_into"))
         if not figures["rows"]:
-            break
-        own, other = (
-            f"named_struct('lot', xxhash64({end}, {iteration}), 'node_id', {end})"
-            for end in ("source_node_id", "target_node_id")
-        )
-        merges = links.groupBy(F.expr("source_node_id as node_id")).agg(
-            F.expr(f"min(least({own}, {other})).node_id as component")
-        )
-        history.append(merges)
-        merged = _follow(_follow(links, merges, "source_node_id"), merges, "target_node_id")
-        links = merged.where("source_node_id != target_node_id").distinct()
-
-    # Composing from the last, smallest merge backwards joins the full node list only once.
-    composed, *earlier = reversed([nodes.selectExpr("node_id", "node_id as component"), *history])
-    for merges in earlier:
-        composed = _follow(merges, composed, "component")
-    return composed
+            return members
+        members = _follow(members, "component", merges, figures["size"])
+        for end in LINK:
+            links = _follow(links, end, merges, figures["size"])
+        links = checkpoint(links.where("source_node_id != target_node_id").distinct())
 
 
 def shortest_hops(start: DataFrame, links: DataFrame) -> DataFrame:

@@ -39,11 +39,17 @@ def nodes_of(flows: DataFrame, entities: Entities) -> DataFrame:
     return ends.join(possible_nodes(entities), "node_id", "left")
 
 
+def directed(flows: DataFrame) -> DataFrame:
+    """Add to each flow the two ends of its edge, and its year."""
+    return flows.selectExpr(*ENDPOINTS, "*", "year(month) as year")
+
+
 def edges_of(flows: DataFrame, entities: Entities) -> DataFrame:
-    """One directed edge per flow, labelled with its company and year for drilling and slicing."""
+    """One directed edge per flow, labelled with the name of its company so that the drill needs no other table."""
     names = entities.of_kind("company").selectExpr("entity_id as focal_company_id", "name as focal_company_name")
-    return lookup(flows, names, ["focal_company_id"]).selectExpr(
-        *ENDPOINTS,
+    return lookup(directed(flows), names, ["focal_company_id"]).select(
+        "source_node_id",
+        "target_node_id",
         "direction",
         "focal_group_id",
         "focal_company_id",
@@ -51,7 +57,7 @@ def edges_of(flows: DataFrame, entities: Entities) -> DataFrame:
         "counterpart_id",
         "counterpart_is_group",
         "month",
-        "year(month) as year",
+        "year",
         *MEASURES,
         "source",
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -106,9 +105,9 @@ class RateBook:
     coverage: Coverage
 
     @classmethod
-    def load(cls, points: DataFrame, coverage: Coverage, tie_break: Sequence[str] = EXPORT_ORDER) -> RateBook:
-        """Index usable points. Of points that start together, the last by `tie_break` counts."""
-        return cls(Timelines.index(points, "currency", ["rate_id", "rate"], tie_break), coverage)
+    def load(cls, points: DataFrame, coverage: Coverage) -> RateBook:
+        """Index usable points. Of points that start together, the one exported last counts."""
+        return cls(Timelines.index(points, "currency", ["rate_id", "rate"], EXPORT_ORDER), coverage)
 
     def match(self, facts: DataFrame, currency: str) -> DataFrame:
         """Give each fact the rate in force at its `fx_instant_ms`, or else the first reason why there is none.

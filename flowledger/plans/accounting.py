@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,24 @@ from pyspark.sql import functions as F
 
 from flowledger.errors import ReconciliationError
 from flowledger.functions.money import totals_agree
-from flowledger.sources.scratch import small_frame
+from flowledger.operators.flows import MEASURES
+from flowledger.sources.scratch import Figures, small_frame
 from flowledger.sources.warehouse import Warehouse
 
+# The same totals, as taken from flows or edges and as taken from facts.
+FLOW_TOTALS = {
+    "gbp_volume": "coalesce(sum(gbp_volume), 0)",
+    "txn_count": "coalesce(sum(txn_count), 0)",
+    "gbp_fee_revenue": "coalesce(sum(gbp_fee_revenue), 0)",
+    "gross": "coalesce(sum(abs(gbp_volume) + abs(gbp_fee_revenue)), 0)",
+}
+FACT_TOTALS = {
+    "gbp_volume": "coalesce(sum(if(stream != 'fee', gbp_amount, null)), 0)",
+    "txn_count": "count_if(stream != 'fee')",
+    "gbp_fee_revenue": "coalesce(sum(if(stream = 'fee', gbp_amount, null)), 0)",
+    "gross": "coalesce(sum(abs(gbp_amount)), 0)",
+}
+
 AUDIT_TABLE = "audit.stage_report"
 _AUDIT_SCHEMA = (
     "run_id string, stage string, rows_in bigint, rows_out bigint, quarantined bigint, dropped bigint,"
@@ -41,13 +56,20 @@ class StageReport:
         return self
 
 
-def reconcile(subject: str, actual: Mapping[str, float], expected: Mapping[str, float]) -> None:
+def reconcile(subject: str, actual: Figures, expected: Figures, gross: float = 0.0) -> None:
     """Stop unless every expected figure is met: counts exactly, money within tolerance."""
     for name, wanted in expected.items():
-        if not totals_agree(actual[name], wanted):
+        if not totals_agree(actual[name], wanted, gross):
             raise ReconciliationError(f"{subject}: {name} is {actual[name]}, but should be {wanted}")
 
 
+def reconcile_measures(subject: str, parts: Sequence[Figures], whole: Figures) -> None:
+    """Stop unless the parts' count, volume and fees add up to the whole's. All are `FLOW_TOTALS` or `FACT_TOTALS`."""
+    actual = {name: sum(part[name] for part in parts) for name in MEASURES}
+    gross = max(figures["gross"] for figures in (*parts, whole))
+    reconcile(subject, actual, {name: whole[name] for name in MEASURES}, gross)
+
+
 def append_reports(warehouse: Warehouse, run_id: str, reports: Iterable[StageReport]) -> None:
     """File a run's reports in the audit table, which keeps those of all earlier runs."""
     rows = [(run_id, *astuple(report), report.conserved) for report in reports]

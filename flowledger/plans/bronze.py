@@ -25,7 +25,7 @@ def _split_by_period(rows: DataFrame, stream: Stream, period: Period) -> tuple[D
     day = stream.layout.date
     inside = rows.where(period.contains(day)).withColumn("month_slice", month_label(day))
     outside = rows.where(~period.contains(day) | rows[day].isNull())
-    return inside, outside.selectExpr("*", f"if({day} is null, 'missing_date', 'out_of_period') as reason")
+    return inside, outside.selectExpr("*", f"if({day} is null, 'missing_date', 'out_of_period') as set_aside_reason")
 
 
 def land_months(warehouse: Warehouse, stream: Stream, source: DataFrame, settings: Settings) -> StageReport:

@@ -156,8 +156,8 @@ class Drop:
         return flows.money_flows(*self.network_inputs())
 
     def edges(self) -> DataFrame:
-        """The rows of the edge table."""
-        return network.edges_of(self.flows(), self.entities)
+        """The rows of the edge table, less the company names, which take a further join."""
+        return network.directed(self.flows())
 
     def network_view(self) -> network.Network:
         """For reports that read the edges once and only look nodes up: `nodes` lists idle entities too."""

@@ -11,10 +11,10 @@ from flowledger.operators.entities import ENTITY_KINDS, ENTITY_SIZES, Entities,
 from flowledger.operators.joins import stack
 from flowledger.operators.keys import split_by_key
 from flowledger.operators.network import Network
-from flowledger.plans.accounting import StageReport, reconcile
+from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, StageReport, reconcile, reconcile_measures
 from flowledger.session import side_by_side
 from flowledger.settings import Settings
-from flowledger.sources.scratch import Figures, measure, observed
+from flowledger.sources.scratch import measure, observed
 from flowledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,14 +27,6 @@ NODE_TABLE = "curated.node"
 EDGE_TABLE = "curated.edge"
 MONTH = ["month"]
 
-# The same three totals, as taken from flows or edges and as taken from facts.
-FLOW_TOTALS = {name: f"coalesce(sum({name}), 0)" for name in flows.MEASURES}
-FACT_TOTALS = {
-    "gbp_volume": "coalesce(sum(if(stream != 'fee', gbp_amount, null)), 0)",
-    "txn_count": "count_if(stream != 'fee')",
-    "gbp_fee_revenue": "coalesce(sum(if(stream = 'fee', gbp_amount, null)), 0)",
-}
-
 
 def write_entities(
     warehouse: Warehouse, groups: DataFrame, companies: DataFrame, counterparties: DataFrame, settings: Settings
@@ -86,16 +78,10 @@ def write_flows(
         lambda: warehouse.write(FLOW_TABLE, flows.with_provenance(attribution.flows), MONTH, **FLOW_TOTALS),
         lambda: warehouse.write(UNMATCHED_TABLE, attribution.unmatched, MONTH, **FACT_TOTALS),
     )
-    reconcile_flows(promoted, placed, set_aside)
+    reconcile_measures(f"{FLOW_TABLE} and {UNMATCHED_TABLE}", [placed, set_aside], promoted)
     return StageReport(f"gold.{FLOW_TABLE}", promoted["txn_count"], placed["txn_count"], set_aside["txn_count"])
 
 
-def reconcile_flows(promoted: Figures, placed: Figures, unmatched: Figures) -> None:
-    """Stop unless the placed and the unmatched count, volume and fees add up to the promoted ones."""
-    accounted = {name: placed[name] + unmatched[name] for name in flows.MEASURES}
-    reconcile(f"{FLOW_TABLE} and {UNMATCHED_TABLE}", accounted, {name: promoted[name] for name in flows.MEASURES})
-
-
 def write_nodes(warehouse: Warehouse) -> None:
     """Publish the nodes from the data_mart alone. Every end of a flow must be exactly one node."""
     nodes = network.nodes_of(warehouse.read(FLOW_TABLE), read_entities(warehouse))
@@ -116,7 +102,8 @@ def write_edges(warehouse: Warehouse, settings: Settings) -> None:
         lambda: measure(money_flows, **FLOW_TOTALS),
         lambda: warehouse.write(EDGE_TABLE, edges, MONTH, unnamed=unnamed, **FLOW_TOTALS),
     )
-    reconcile(EDGE_TABLE, written, expected)
+    reconcile(EDGE_TABLE, written, {"rows": expected["rows"]})
+    reconcile_measures(EDGE_TABLE, [written], expected)
     if written["unnamed"]:
         log.warning("%d edges have no company name", written["unnamed"])
 

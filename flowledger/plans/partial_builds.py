@@ -38,6 +38,12 @@ def shape_layer(drop: Drop, warehouse: Warehouse) -> Warehouse:
     return warehouse
 
 
+def shape_and_rates(drop: Drop, warehouse: Warehouse) -> Warehouse:
+    """The `shape_layer`, and the `rate_table` that priced it."""
+    side_by_side(drop.spark, lambda: shape_layer(drop, warehouse), lambda: rate_table(drop, warehouse))
+    return warehouse
+
+
 def flow_tables(drop: Drop, warehouse: Warehouse) -> Warehouse:
     """Just the two data_mart tables from which the network is published."""
     (transactions, fees), _ = side_by_side(drop.spark, drop.promoted, lambda: entity_table(drop, warehouse))

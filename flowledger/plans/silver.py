@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,12 +97,10 @@ def write_rates(warehouse: Warehouse, documents: DataFrame, settings: Settings)
     return StageReport(f"silver.{RATE_TABLE}", declared["points"], written["rows"], set_aside["rows"]).verified()
 
 
-def load_rate_book(
-    warehouse: Warehouse, table: str = RATE_TABLE, tie_break: Sequence[str] = rates.EXPORT_ORDER
-) -> RateBook:
+def load_rate_book(warehouse: Warehouse, table: str = RATE_TABLE) -> RateBook:
     """Index a written rate table, with the coverage that the exports declared."""
     points, declared = warehouse.read(table), warehouse.figures(COVERAGE_TABLE)
-    return RateBook.load(points, Coverage(declared["from_ms"], declared["till_ms"]), tie_break)
+    return RateBook.load(points, Coverage(declared["from_ms"], declared["till_ms"]))
 
 
 def write_matches(warehouse: Warehouse, stream: Stream, live: DataFrame, book: RateBook) -> StageReport:

@@ -167,7 +167,7 @@ def stream_late_rate_reprice(
     One row per such fact, with its outcome and price under the final rates. No other fact is priced again.
     """
     job = live.LateRateRepricing(Warehouse(spark, warehouse_dir))
-    warehouse = _run(job, source_dir, "rate_feed", parts, partial_builds.rate_table, partial_builds.shape_layer)
+    warehouse = _run(job, source_dir, "rate_feed", parts, partial_builds.shape_and_rates)
     stored = stack([silver.read_promoted(warehouse, STREAMS), silver.read_quarantined(warehouse, STREAMS)])
     return stored.where(rates.IN_GAP_LOT).selectExpr(
         "stream",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.operators import attributes, flows
+from flowledger.operators.graph import LINK
 from flowledger.operators.joins import stack
 from flowledger.operators.network import with_source_as_text
 from flowledger.plans import gold, partial_builds
@@ -149,7 +150,7 @@ def group_clusters(spark: SparkSession, source_dir: str, period: Period = DEFAUL
     One row per group, with its cluster's least id and size, and its own number of linked groups.
     """
     drop = Drop(spark, source_dir, Settings(period)).without_fees()
-    return connections.group_clusters(drop.spooled_network(*connections.LINK, "counterpart_is_group"))
+    return connections.group_clusters(drop.spooled_network(*LINK, "counterpart_is_group"))
 
 
 def downstream_reach(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -158,7 +159,7 @@ def downstream_reach(spark: SparkSession, source_dir: str, period: Period = DEFA
     One row per node reached, with the fewest hops and the node through which they pass last.
     """
     drop = Drop(spark, source_dir, Settings(period)).without_fees()
-    return connections.downstream_of(drop.spooled_network(*connections.LINK, "gbp_volume"))
+    return connections.downstream_of(drop.spooled_network(*LINK, "gbp_volume"))
 
 
 def node_flow_rank(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -167,4 +168,4 @@ def node_flow_rank(spark: SparkSession, source_dir: str, period: Period = DEFAUL
     This is PageRank weighted by GBP volume: 20 iterations with damping 0.85. Scores add up to 1.
     """
     drop = Drop(spark, source_dir, Settings(period)).without_fees()
-    return connections.flow_rank(drop.spooled_network(*connections.LINK, "gbp_volume"))
+    return connections.flow_rank(drop.spooled_network(*LINK, "gbp_volume"))

@@ -9,7 +9,7 @@ from flowledger.operators.joins import stack
 from flowledger.plans import partial_builds, silver
 from flowledger.plans.accounting import reconcile
 from flowledger.plans.drop import Drop
-from flowledger.reports import pricing
+from flowledger.reports import pricing, rate_series
 from flowledger.session import for_each, side_by_side
 from flowledger.settings import DEFAULT_PERIOD, Period, Settings
 from flowledger.sources.scratch import measured_checkpoint
@@ -92,6 +92,28 @@ def quarantine_ledger(spark: SparkSession, source_dir: str, period: Period = DEF
     return stack(for_each(spark, ledger, STREAMS))
 
 
+def quarantine_exposure(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Show how much money each month's figures lack because it sits in quarantine.
+
+    One row per stream, month, reason and currency, with its facts and their sum in that currency.
+    """
+    warehouse = partial_builds.shape_layer(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
+    return pricing.quarantined_amounts(silver.read_quarantined(warehouse, STREAMS))
+
+
+def rate_gap_impact(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Show which gaps in the rates hold facts back, so that the supplier can be asked for those first.
+
+    One row per currency and gap with any quarantined fact, with their number and their sum in that currency.
+    """
+    warehouse = partial_builds.shape_and_rates(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
+    return rate_series.facts_waiting(warehouse.read(silver.RATE_TABLE), silver.read_quarantined(warehouse, STREAMS))
+
+
 def fee_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total the promoted GBP fees per linked id and fee type, so that ids shared by two streams stay apart."""
     return pricing.fee_totals(Drop(spark, source_dir).fees)
@@ -105,8 +127,7 @@ def fx_lineage(
     One row per rate point that priced a fact, with how much rests on it and how many of its
     facts disagree with its rate or validity. Stops if a stored price names no point.
     """
-    drop, warehouse = Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir)
-    for_each(spark, lambda write: write(drop, warehouse), [partial_builds.shape_layer, partial_builds.rate_table])
+    warehouse = partial_builds.shape_and_rates(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
     return pricing.rate_lineage(silver.read_promoted(warehouse, STREAMS), warehouse.read(silver.RATE_TABLE))
 
 

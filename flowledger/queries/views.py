@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.operators.flows import MEASURES
+from flowledger.operators.network import edges_of
 from flowledger.plans import gold, partial_builds
 from flowledger.plans.drop import Drop
 from flowledger.reports import drill, star_map
@@ -106,7 +107,8 @@ def drill_group_counterparts(spark: SparkSession, source_dir: str, period: Perio
 
 def drill_companies(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Attribute every group's whole flow to the companies that transacted, ranked within their group."""
-    return drill.companies_of_groups(Drop(spark, source_dir, Settings(period)).edges())
+    drop = Drop(spark, source_dir, Settings(period))
+    return drill.companies_of_groups(edges_of(drop.flows(), drop.entities))
 
 
 def drill_company_counterparts(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

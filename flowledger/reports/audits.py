@@ -15,6 +15,7 @@ from flowledger.operators.flows import MEASURES, sum_measures
 from flowledger.operators.joins import lookup, stack
 from flowledger.operators.network import Network
 from flowledger.plans import gold, silver
+from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS
 from flowledger.plans.drop import Drop
 from flowledger.session import side_by_side
 from flowledger.settings import Settings
@@ -80,10 +81,10 @@ def _layer_totals(drop: Drop, warehouse: Warehouse) -> dict[str, Figures]:
         "live": transactions(lambda stream: read(stream.live_table)),
         "quarantined": transactions(lambda stream: read(stream.quarantine_table)),
         "dropped": transactions(lambda stream: read(stream.dropped_table), "coalesce(sum(dropped_copies), 0)"),
-        "shape": lambda: measure(silver.read_promoted(warehouse, STREAMS), **gold.FACT_TOTALS),
-        "unmatched": lambda: measure(read(gold.UNMATCHED_TABLE), **gold.FACT_TOTALS),
-        "data_mart": lambda: measure(read(gold.FLOW_TABLE), **gold.FLOW_TOTALS),
-        "curated": lambda: measure(read(gold.EDGE_TABLE), **gold.FLOW_TOTALS),
+        "shape": lambda: measure(silver.read_promoted(warehouse, STREAMS), **FACT_TOTALS),
+        "unmatched": lambda: measure(read(gold.UNMATCHED_TABLE), **FACT_TOTALS),
+        "data_mart": lambda: measure(read(gold.FLOW_TABLE), **FLOW_TOTALS),
+        "curated": lambda: measure(read(gold.EDGE_TABLE), **FLOW_TOTALS),
     }
     return dict(zip(measurements, side_by_side(warehouse.spark, *measurements.values())))
 

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.operators import graph
+from flowledger.operators.graph import LINK
 from flowledger.operators.joins import lookup
 from flowledger.operators.network import Network, describe
 from flowledger.reports.drill import largest_group
 from flowledger.sources.scratch import checkpoint
 
-LINK = ("source_node_id", "target_node_id")
-
 
 def group_clusters(network: Network) -> DataFrame:
     """Each client group's cluster, named by its least member. Only payments between groups link them."""

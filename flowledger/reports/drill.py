@@ -11,8 +11,7 @@ from flowledger.operators.flows import MEASURES, sum_measures
 from flowledger.operators.joins import lookup, stack
 from flowledger.operators.network import Network, describe
 from flowledger.operators.ranking import Order, rank, top_per_group
-from flowledger.plans.accounting import reconcile
-from flowledger.plans.gold import FLOW_TOTALS
+from flowledger.plans.accounting import FLOW_TOTALS, reconcile_measures
 from flowledger.session import side_by_side
 from flowledger.sources.scratch import checkpoint, measure, measured_checkpoint
 
@@ -103,7 +102,7 @@ def walk(network: Network, focal_group_id: str | None = None) -> DataFrame:
         lambda: measured_checkpoint(company_totals(group_edges), **FLOW_TOTALS),
         lambda: measure(group_edges, **FLOW_TOTALS),
     )
-    reconcile(f"companies of group {focal_group_id}", rolled_up, {name: group_total[name] for name in MEASURES})
+    reconcile_measures(f"companies of group {focal_group_id}", [rolled_up], group_total)
     company_id = _first(companies, _by_volume("focal_company_id"), "focal_company_id")
     company_edges = group_edges.where(F.col("focal_company_id") == company_id)
 

@@ -1,4 +1,4 @@
-"""Reports on priced facts: outcomes, fee totals, rate lineage, typical sizes and effective tariffs."""
+"""Reports on priced facts: outcomes, quarantine, fee totals, rate lineage, typical sizes and effective tariffs."""
 
 from __future__ import annotations
 
@@ -32,6 +32,14 @@ def outcome_ledger(classified: DataFrame) -> DataFrame:
     )
 
 
+def quarantined_amounts(quarantined: DataFrame) -> DataFrame:
+    """Quarantined facts and their amounts per stream, month, reason and currency. They have no GBP value to sum."""
+    month = F.expr("trunc(fact_date, 'month') as month")
+    return quarantined.groupBy("stream", month, "quarantine_reason", "currency").agg(
+        F.expr("count(*) as fact_count"), F.expr("sum(amount_ccy) as amount_ccy")
+    )
+
+
 def fee_totals(fees: DataFrame) -> DataFrame:
     """GBP fees per linked id and fee type, whether or not such a transaction exists."""
     return (

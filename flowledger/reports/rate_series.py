@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.functions.instants import utc_date
-from flowledger.operators.asof import START_DAY, with_next
-from flowledger.operators.rates import EXPORT_ORDER
+from flowledger.operators.asof import START_DAY, Timelines, with_next
+from flowledger.operators.rates import EXPORT_ORDER, NO_RATE_POINT
+from flowledger.sources.scratch import checkpoint
+
+NEVER_MS = 2**63 - 1
 
 
 def _with_next_in_time(points: DataFrame) -> DataFrame:
@@ -34,6 +37,28 @@ def summary(points: DataFrame) -> DataFrame:
     return timelines.join(as_delivered.groupBy("currency").agg(never_falls), "currency")
 
 
+def facts_waiting(points: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Each stretch without a rate in which facts are quarantined, with their number and amount.
+
+    A stretch runs from the end of the last point to start before it (`from_ms`) to the start of
+    the next (`till_ms`). Before a currency's first point both are null; after its last, `till_ms` is.
+    """
+    # Given no end, each point is found for every instant up to the next start.
+    stretches = _with_next_in_time(points).selectExpr(
+        "* except (valid_till_ms)",
+        "greatest(valid_from_ms, valid_till_ms) as from_ms",
+        "next.valid_from_ms as till_ms",
+        f"{NEVER_MS}L as valid_till_ms",
+    )
+    timelines = Timelines.index(checkpoint(stretches), "currency", ["from_ms", "till_ms"], EXPORT_ORDER)
+    waiting = quarantined.where(F.col("quarantine_reason") == NO_RATE_POINT)
+    return (
+        timelines.join(waiting, "currency", "fx_instant_ms")
+        .groupBy("currency", "from_ms", "till_ms")
+        .agg(F.expr("count(*) as fact_count"), F.expr("sum(amount_ccy) as amount_ccy"))
+    )
+
+
 def gaps_and_overlaps(points: DataFrame) -> DataFrame:
     """Each point that does not end exactly where the next one of its currency starts."""
     return (

@@ -11,7 +11,7 @@ from flowledger.operators.attributes import attribute_of
 from flowledger.operators.flows import FLOW_GRAIN, MEASURES, sum_measures
 from flowledger.operators.joins import lookup, stack
 from flowledger.operators.network import ENDPOINTS, Network, describe
-from flowledger.plans.accounting import reconcile
+from flowledger.plans.accounting import FLOW_TOTALS, reconcile_measures
 from flowledger.reports.columns import SKETCH_PRECISION
 from flowledger.settings import Period
 from flowledger.sources.scratch import checkpoint
@@ -57,9 +57,9 @@ def hierarchy_by_period(edges: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in MEASURES),
         )
     )
-    wholes = sum_measures(totals, ["slicing"]).select(*MEASURES).collect()
+    wholes = totals.groupBy("slicing").agg(*(F.expr(sql).alias(name) for name, sql in FLOW_TOTALS.items())).collect()
     for whole in wholes[1:]:
-        reconcile("slices of the network", whole.asDict(), wholes[0].asDict())
+        reconcile_measures("slices of the network", [whole.asDict()], wholes[0].asDict())
 
     level = F.when(F.isnotnull("focal_company_id"), "company").when(F.isnotnull("focal_group_id"), "group")
     return totals.select(

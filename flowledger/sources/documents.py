@@ -161,6 +161,12 @@ def read_document_files(spark: SparkSession, folder: str, export: Export) -> Dat
     )
 
 
+def _spread(documents: DataFrame) -> DataFrame:
+    """JSON compresses so well that a scan may have far fewer tasks than parsing it deserves."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
+
+
 def parse_documents(documents: DataFrame, export: Export) -> DataFrame:
     """Each document's `doc_id`, `doc_status` and `missing_keys`. `document_field` reads the accepted ones.
 
@@ -170,7 +176,7 @@ def parse_documents(documents: DataFrame, export: Export) -> DataFrame:
     # A key that comes twice is valid JSON. Without this, Spark would reject the whole document.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Closing the text in a list exposes trailing junk.
-    listed = documents.withColumn("parsed", F.try_parse_json(F.concat(F.lit("["), "doc_text", F.lit(',"end"]'))))
+    parsed = F.try_parse_json(F.concat(F.lit("["), "doc_text", F.lit(',"end"]')))
     is_one_object = F.expr(r"""
         doc_text rlike r'^\s*\{'
         and try_variant_get(parsed, '$[1]', 'string') <=> 'end'
@@ -182,7 +188,9 @@ def parse_documents(documents: DataFrame, export: Export) -> DataFrame:
 
     status = F.when(~is_one_object, "not_json").when(F.col("missing_keys") != "", "missing_keys").otherwise("accepted")
     return (
-        listed.withColumn("missing_keys", F.concat_ws(", ", *map(if_missing, export.required_keys)))
+        _spread(documents)
+        .withColumn("parsed", parsed)
+        .withColumn("missing_keys", F.concat_ws(", ", *map(if_missing, export.required_keys)))
         .withColumn("doc_status", status)
         .selectExpr("doc_id", "doc_status", "missing_keys", "if(doc_status = 'accepted', parsed, null) as parsed")
     )

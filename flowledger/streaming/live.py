@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from flowledger.operators.facts import FEED, Stream
 from flowledger.operators.joins import stack
 from flowledger.plans import gold, silver
+from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, reconcile_measures
 from flowledger.session import side_by_side
 from flowledger.sources.scratch import measure
 from flowledger.sources.warehouse import Warehouse
@@ -86,8 +87,8 @@ def reconcile_network(warehouse: Warehouse) -> None:
     """Stop unless the published edges and the unmatched facts add up to all promoted facts."""
     promoted, published, unmatched = side_by_side(
         warehouse.spark,
-        lambda: measure(silver.read_promoted(warehouse, priced_streams(warehouse)), **gold.FACT_TOTALS),
-        lambda: measure(warehouse.read(gold.EDGE_TABLE), **gold.FLOW_TOTALS),
-        lambda: measure(warehouse.read(gold.UNMATCHED_TABLE), **gold.FACT_TOTALS),
+        lambda: measure(silver.read_promoted(warehouse, priced_streams(warehouse)), **FACT_TOTALS),
+        lambda: measure(warehouse.read(gold.EDGE_TABLE), **FLOW_TOTALS),
+        lambda: measure(warehouse.read(gold.UNMATCHED_TABLE), **FACT_TOTALS),
     )
-    gold.reconcile_flows(promoted, published, unmatched)
+    reconcile_measures(f"{gold.EDGE_TABLE} and {gold.UNMATCHED_TABLE}", [published, unmatched], promoted)

@@ -26,20 +26,25 @@ IN_GAP_LOT = f"lot like '%{silver.GAP_LOT_SUFFIX}'"
 
 
 class CurrentRates:
-    """The warehouse's rates as a book, indexed again only after their table has changed."""
+    """A warehouse's rates: those that the rate feed has refreshed, or else the exported ones."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._version: str | None = None
         self._book: RateBook | None = None
 
+    def _table(self) -> str:
+        return CURRENT_RATE_TABLE if written_by_feed(self._warehouse, CURRENT_RATE_TABLE) else silver.RATE_TABLE
+
+    def points(self) -> DataFrame:
+        return self._warehouse.read(self._table())
+
     def book(self) -> RateBook:
-        """The rates that the rate feed has refreshed, or else the exported ones."""
-        refreshed = written_by_feed(self._warehouse, CURRENT_RATE_TABLE)
-        table, tie_break = (CURRENT_RATE_TABLE, ()) if refreshed else (silver.RATE_TABLE, EXPORT_ORDER)
+        """The rates as a book, indexed again only after their table has changed."""
+        table = self._table()
         version = self._warehouse.receipt(table).get("version")
         if self._book is None or version != self._version:
-            self._book, self._version = silver.load_rate_book(self._warehouse, table, tie_break), version
+            self._book, self._version = silver.load_rate_book(self._warehouse, table), version
         return self._book
 
 

@@ -102,7 +102,7 @@ def test_the_network_is_the_one_worked_out_by_hand(built):
 def test_every_row_left_out_is_kept_with_its_reason(built):
     warehouse = built[1]
     assert_same_rows(
-        warehouse.read("raw.deposit_out_of_period").select("transaction_id", "reason"),
+        warehouse.read("raw.deposit_out_of_period").select("transaction_id", "set_aside_reason"),
         [("early", "out_of_period"), ("undated", "missing_date")],
     )
     assert_same_rows(
@@ -244,6 +244,13 @@ def test_a_stage_that_loses_rows_stops():
         StageReport("stage", 100, 90).verified()
 
 
+def test_a_huge_amount_and_its_reversal_do_not_stop_the_data_mart(spark, tmp_path):
+    small = [transaction(f"T{number}", 0.01, party="P2") for number in range(100)]
+    deposits = [transaction("slip", 1e15), *small, transaction("reversal", -1e15)]
+    found = network.mart_money_flow(spark, write_drop(tmp_path, **DIMENSIONS, deposits=deposits))
+    assert_same_rows(found.select("counterpart_id", "gbp_volume"), [("P1", 0.0), ("P2", 1.0)])
+
+
 def test_lost_fee_revenue_stops_the_data_mart(spark, built, monkeypatch):
     honest = flows.with_fee_revenue
     monkeypatch.setattr(flows, "with_fee_revenue", lambda rows, fees, *options: honest(rows, fees.limit(0), *options))

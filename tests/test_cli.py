@@ -8,8 +8,12 @@ import pytest
 from flowledger import cli
 from flowledger.sources.documents import EXPORTS
 from flowledger.sources.extracts import EXTRACTS, SOURCE_OF_SHEET
+from tests.comparing import assert_same_rows
 from tests.drops import CLEAN_FACTS, DIMENSIONS, arrow_table, payment, rate_message, transaction
 
+# The clean drop has nothing in quarantine, so these are run once a feed has added to it.
+QUARANTINE_REPORTS = ("quarantine", "rate-gaps")
+
 
 def run(*arguments) -> None:
     assert cli.main([str(argument) for argument in arguments]) == 0
@@ -41,7 +45,7 @@ def total_volume(home, capsys):
     return query
 
 
-@pytest.mark.parametrize("name", sorted(set(cli.REPORTS) - {"flow-rank"}))
+@pytest.mark.parametrize("name", sorted(set(cli.REPORTS) - {"flow-rank", *QUARANTINE_REPORTS}))
 def test_every_report_runs_on_the_stored_tables(spark, home, tmp_path, name):
     run("report", home / "warehouse", name, "--output", tmp_path / "result")
     assert not spark.read.parquet(str(tmp_path / "result")).isEmpty()
@@ -60,7 +64,7 @@ def test_a_stop_is_explained_and_fails_the_command(spark, tmp_path, capsys):
     assert "curated.node has not been written" in capsys.readouterr().err
 
 
-def test_corrections_and_feeds_reach_the_network(home, total_volume):
+def test_corrections_and_feeds_reach_the_network(spark, home, total_volume):
     def deliver(folder: str, table: str, rows: list[dict]):
         (home / folder).mkdir()
         pq.write_table(arrow_table(table, rows), home / folder / "1.parquet")
@@ -71,10 +75,14 @@ def test_corrections_and_feeds_reach_the_network(home, total_volume):
     log = deliver("payments", "payment_feed", [payment(1, "deposit", "new", 1000.0), in_gap])
     run("merge", home / "warehouse", log)
     assert total_volume() == 1135
+    for name in QUARANTINE_REPORTS:
+        run("report", home / "warehouse", name, "--output", home / name)
+        held = spark.read.parquet(str(home / name))
+        assert_same_rows(held.select("currency", "fact_count", "amount_ccy"), [("EUR", 1, 100.0)])
 
     corrected = deliver("again", "deposits", [transaction("T3", 9.0, day="2025-09-05")])
     run("restate", home / "warehouse", "2025-09", corrected)
     assert total_volume() == 136
     late_rates = deliver("rates", "rate_feed", [rate_message(1, "2025-08-01", "2025-09-01", "0.6")])
-    run("live", home / "warehouse", log, late_rates)
+    run("live", home / "warehouse", log, late_rates, "--batch-bytes", 1)
     assert total_volume() == 1196
