@@ -1 +1,21 @@
 """Turn raw payment facts, entity exports and exchange rates into a GBP money-flow network."""
+
+from flowledger.plans.build import build_warehouse, restate_month
+from flowledger.plans.drop import Drop
+from flowledger.plans.gold import read_network
+from flowledger.reports.star_map import StarMap
+from flowledger.session import build_session
+from flowledger.settings import Period, Settings
+from flowledger.sources.warehouse import Warehouse
+
+__all__ = [
+    "Drop",
+    "Period",
+    "Settings",
+    "StarMap",
+    "Warehouse",
+    "build_session",
+    "build_warehouse",
+    "read_network",
+    "restate_month",
+]

@@ -8,8 +8,9 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowledger.errors import ContractError, DataQualityError, ReconciliationError, UnfinishedTableError
+from flowledger.errors import JobStopped
 from flowledger.operators.facts import FEES, STREAMS, TRANSACTION_STREAMS, Stream
 from flowledger.operators.network import Network
 from flowledger.plans import gold, silver
@@ -20,7 +21,7 @@ from flowledger.plans.extract_load import assemble_drop
 from flowledger.queries import profiling
 from flowledger.reports import audits, connections, drill, pricing, rate_series, rollups, star_map
 from flowledger.session import build_session
-from flowledger.settings import Period, Settings
+from flowledger.settings import DEFAULT_PERIOD, Period, Settings
 from flowledger.sources.tables import SCHEMAS, ddl
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming import live
@@ -34,11 +35,17 @@ PROFILES = {
     "values": profiling.value_counts,
     "amounts": profiling.amount_sanity,
     "medians": profiling.amount_median_by_currency,
+    "dates": profiling.date_range_profile,
     "keys": profiling.key_uniqueness,
+    "shared-ids": profiling.ids_in_both_streams,
+    "fee-fanout": profiling.fee_fanout_histogram,
+    "counterparty-keys": profiling.counterparty_key_presence,
+    "groups": profiling.companies_per_group,
     "links": profiling.link_integrity,
     "attributes": profiling.attribute_shape_tally,
     "rates": profiling.rate_series_summary,
     "rate-gaps": profiling.rate_gaps_and_overlaps,
+    "currencies": profiling.unpriced_currencies,
     "coverage": profiling.fx_coverage_check,
 }
 
@@ -61,7 +68,9 @@ class Run:
 
     @property
     def network(self) -> Network:
-        return gold.read_network(self.warehouse)
+        """The published network, with only the edges of `--month` or `--year` if one is given."""
+        published = gold.read_network(self.warehouse)
+        return Network(published.nodes, star_map.slice_period(published.edges, self.options.month, self.options.year))
 
     def promoted(self, streams: Sequence[Stream]) -> DataFrame:
         return silver.read_promoted(self.warehouse, streams)
@@ -78,7 +87,7 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "companies": lambda run: drill.companies_of_groups(run.network.edges),
     "hierarchy": lambda run: rollups.hierarchy_by_period(run.network.edges),
     "years": lambda run: rollups.yearly_network(run.network.edges),
-    "top-flows": lambda run: rollups.largest_flows(run.warehouse.read(gold.FLOW_TABLE)),
+    "top-flows": lambda run: rollups.largest_flows(run.network.edges),
     "between-groups": lambda run: rollups.between_groups(run.network),
     "revenue": lambda run: rollups.relationship_revenue(run.network),
     "changes": lambda run: rollups.relationship_changes(run.network.edges, run.settings.period),
@@ -107,7 +116,8 @@ def _assemble(run: Run) -> None:
 
 def _profile(run: Run) -> DataFrame:
     """Profile source tables before building from them."""
-    return PROFILES[run.options.name](run.spark, run.options.sources)
+    options = {"period": run.settings.period} if run.options.name == "dates" else {}
+    return PROFILES[run.options.name](run.spark, run.options.sources, **options)
 
 
 def _build(run: Run) -> DataFrame:
@@ -134,9 +144,8 @@ def _report(run: Run) -> DataFrame:
 
 def _star_map(run: Run) -> DataFrame:
     """Write one focal group's nodes and arrows for a drawing tool."""
-    options = run.options
-    picture = star_map.StarMap.of(run.network, options.group, options.month, options.year, options.cap or None)
-    picture.export(options.folder)
+    picture = star_map.StarMap.of(run.network, run.options.group, cap=run.options.cap or None)
+    picture.export(run.options.folder)
     return picture.elements()
 
 
@@ -166,9 +175,9 @@ def _live(run: Run) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    period = Settings().period
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--period", nargs=2, metavar="YYYY-MM", default=(period.start, period.last_month))
+    months = DEFAULT_PERIOD.start, DEFAULT_PERIOD.last_month
+    shared.add_argument("--period", nargs=2, metavar="YYYY-MM", default=months, help="the first and the last month")
     shared.add_argument("--strict", action="store_true", help="stop on faulty rows instead of setting them aside")
     shared.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
     shared.add_argument("--show", type=int, default=40, metavar="ROWS", help="how many rows to show")
@@ -182,6 +191,13 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
+    def network_command(name: str, action: Callable, *positionals: str) -> argparse.ArgumentParser:
+        subparser = command(name, action, "warehouse", *positionals)
+        edge_slice = subparser.add_mutually_exclusive_group()
+        edge_slice.add_argument("--month", metavar="YYYY-MM", help="read only the edges of this month")
+        edge_slice.add_argument("--year", type=int, help="read only the edges of this year")
+        return subparser
+
     command("assemble", _assemble, "files", "sources")
     command("profile", _profile, "sources").add_argument("name", choices=PROFILES, nargs="?", default="findings")
     build = command("build", _build, "sources", "warehouse")
@@ -189,14 +205,11 @@ def _parser() -> argparse.ArgumentParser:
     restate = command("restate", _restate, "warehouse", "month", "delivery")
     restate.add_argument("--stream", choices=[stream.name for stream in TRANSACTION_STREAMS], default="deposit")
     command("audit", _audit, "sources", "warehouse")
-    command("report", _report, "warehouse").add_argument("name", choices=REPORTS)
-    picture = command("star-map", _star_map, "warehouse", "folder")
+    network_command("report", _report).add_argument("name", choices=REPORTS)
+    picture = network_command("star-map", _star_map, "folder")
     picture.add_argument("--group", help="by default, the group that shows most other groups")
     picture.add_argument("--cap", type=int, default=star_map.COUNTERPART_CAP, help="counterparts to keep; 0 for all")
-    period_slice = picture.add_mutually_exclusive_group()
-    period_slice.add_argument("--month", metavar="YYYY-MM")
-    period_slice.add_argument("--year", type=int)
-    command("drill", _drill, "warehouse").add_argument("--group", help="by default, the group with most companies")
+    network_command("drill", _drill).add_argument("--group", help="by default, the group with most companies")
     command("sql", _sql, "warehouse", "statement")
     command("merge", _merge, "warehouse", "log")
     feeds = command("live", _live, "warehouse", "payments", "rates")
@@ -205,6 +218,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _in_reading_order(result: DataFrame) -> DataFrame:
+    """The largest rows first, or else by the leading columns, so that the few rows shown are not arbitrary."""
+    sizes = [F.desc(column) for column in ("gbp_volume", "score", "fact_count") if column in result.columns]
+    sections = [column for column in ("step", "element") if column in result.columns]
+    return result.orderBy(*sections, *sizes, *result.columns[:2])
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1, after saying why, if the data made it stop."""
     options = _parser().parse_args(arguments)
@@ -212,11 +232,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("flowledger").setLevel(logging.INFO)
     try:
         result = options.action(Run(SparkSession.getActiveSession() or build_session(), options))
-    except (ContractError, DataQualityError, ReconciliationError, UnfinishedTableError) as stop:
+    except JobStopped as stop:
         print(f"stopped: {stop}", file=sys.stderr)
         return 1
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
-        result.show(options.show, truncate=False)
+        _in_reading_order(result).show(options.show, truncate=False)
     return 0

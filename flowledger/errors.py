@@ -1,21 +1,29 @@
 """The reasons for which a job stops."""
 
 
-class ContractError(ValueError):
+class JobStopped(Exception):
+    """A job refused to go on. Its message says why, in words meant for whoever runs it."""
+
+
+class ContractError(JobStopped):
     """A source lacks the columns or the shape that loading it needs."""
 
 
-class DataQualityError(RuntimeError):
+class DataQualityError(JobStopped):
     """Strict mode met rows that a lenient run would have set aside."""
 
 
-class ReconciliationError(RuntimeError):
+class ReconciliationError(JobStopped):
     """Rows or money were lost or invented between two tables."""
 
 
-class UnfinishedTableError(RuntimeError):
-    """A table is absent, or its last write did not complete."""
+class UnfinishedTableError(JobStopped):
+    """A table is absent, or the last job that wrote it did not complete."""
+
+
+class UsageError(JobStopped, ValueError):
+    """The job was asked for something that its settings or its warehouse rule out."""
 
 
-class PlannedStop(RuntimeError):
+class PlannedStop(JobStopped):
     """A job was interrupted on purpose, to rehearse its recovery."""

@@ -28,7 +28,7 @@ class StoppingJob(FeedJob):
 
     def __init__(self, job: FeedJob, stop_in_batch: int):
         super().__init__(job.warehouse)
-        self.name, self.title = job.name, job.title
+        self.name, self.title, self.takes_turns_with = job.name, job.title, job.takes_turns_with
         self.job = job
         self.stop_in_batch = stop_in_batch
         self.has_stopped = False

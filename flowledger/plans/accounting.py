@@ -73,9 +73,10 @@ def reconcile_measures(subject: str, parts: Sequence[Figures], whole: Figures) -
 def append_reports(warehouse: Warehouse, run_id: str, reports: Iterable[StageReport]) -> None:
     """File a run's reports in the audit table, which keeps those of all earlier runs."""
     rows = [(run_id, *astuple(report), report.conserved) for report in reports]
-    warehouse.append(AUDIT_TABLE, small_frame(warehouse.spark, rows, _AUDIT_SCHEMA))
+    entries = small_frame(warehouse.spark, rows, _AUDIT_SCHEMA).withColumn("recorded_at", F.current_timestamp())
+    warehouse.append(AUDIT_TABLE, entries.hint("rebalance"))
 
 
 def read_reports(warehouse: Warehouse, run_id: str) -> DataFrame:
     """One run's reports, from the audit table."""
-    return warehouse.read(AUDIT_TABLE).where(F.col("run_id") == run_id).drop("run_id")
+    return warehouse.read(AUDIT_TABLE).where(F.col("run_id") == run_id).drop("run_id", "recorded_at")

@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from flowledger.errors import UnfinishedTableError
+from flowledger.errors import UnfinishedTableError, UsageError
 from flowledger.operators.facts import FEES, STREAMS, TRANSACTION_STREAMS, Stream
 from flowledger.operators.rates import RateBook
 from flowledger.plans import bronze, gold, silver
@@ -202,7 +202,7 @@ def restate_month(
     """
     month, table = first_of_month(month), stream.raw_table
     if not settings.period.start <= month < settings.period.end:
-        raise ValueError(f"{month:%Y-%m} lies outside the period")
+        raise UsageError(f"{month:%Y-%m} lies outside the period")
     replace = partial(bronze.replace_month, warehouse, stream, month, delivery, settings)
     steps = [Step(table, (), replace), *DerivedSteps(warehouse, settings).in_order()]
     progress = BuildProgress(warehouse)

@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowledger.errors import UsageError
 from flowledger.functions.money import flow_label, largest_first
 from flowledger.operators.flows import MEASURES, sum_measures
 from flowledger.operators.joins import stack
 from flowledger.operators.network import ENDPOINTS, Network, describe
 from flowledger.operators.ranking import rank, top_per_group
 from flowledger.reports.drill import company_totals, largest_companies
-from flowledger.session import side_by_side
+from flowledger.session import for_each, side_by_side
 from flowledger.settings import first_of_month
 from flowledger.sources.scratch import checkpoint, measured_checkpoint
 
@@ -28,7 +29,7 @@ BY_GROUP = ("focal_group_id",)
 def slice_period(edges: DataFrame, month: date | str | None = None, year: int | None = None) -> DataFrame:
     """The edges of one month (a date, 'YYYY-MM' or 'YYYY-MM-01'), of one year, or all of them."""
     if month is not None and year is not None:
-        raise ValueError("slice by a month or by a year, not both")
+        raise UsageError("slice by a month or by a year, not both")
     if month is not None:
         return edges.where(f"month = date'{first_of_month(month)}'")
     # Filtering on the month, by which edges are stored, skips the files of other years.
@@ -179,12 +180,9 @@ class StarMap:
         )
 
     def export(self, folder: str) -> None:
-        """Write the nodes and the arrows as JSON lines, ready for a drawing tool."""
-        side_by_side(
-            self.nodes.sparkSession,
-            lambda: self.nodes.write.mode("overwrite").json(f"{folder}/nodes"),
-            lambda: self.arrows.write.mode("overwrite").json(f"{folder}/arrows"),
-        )
+        """Write the folders `nodes`, `arrows` and `companies` as JSON lines, ready for a drawing tool."""
+        parts = {"nodes": self.nodes, "arrows": self.arrows, "companies": self.companies}
+        for_each(self.nodes.sparkSession, lambda name: parts[name].write.json(f"{folder}/{name}", "overwrite"), parts)
 
 
 def _elements(rows: DataFrame, element: str, key: str, label: str = "label", volume: str = "gbp_volume") -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.errors import DataQualityError
+from flowledger.errors import DataQualityError, UsageError
 
 BASE_CURRENCY = "GBP"
 
@@ -18,9 +18,9 @@ def first_of_month(month: date | str) -> date:
     """The first day of a month given as a date, as 'YYYY-MM' or as 'YYYY-MM-01'."""
     if isinstance(month, date):
         return date(month.year, month.month, 1)
-    written = re.fullmatch(r"(\d{4})-(\d{2})(?:-01)?", month)
+    written = re.fullmatch(r"(\d{4})-(0[1-9]|1[0-2])(?:-01)?", month)
     if not written:
-        raise ValueError(f"a month is a date, 'YYYY-MM' or 'YYYY-MM-01', not {month!r}")
+        raise UsageError(f"a month is a date, 'YYYY-MM' or 'YYYY-MM-01', not {month!r}")
     return date(int(written[1]), int(written[2]), 1)
 
 
@@ -36,7 +36,7 @@ class Period:
         """The period from the start of month `first` to the end of month `last`."""
         start, final = first_of_month(first), first_of_month(last)
         if final < start:
-            raise ValueError(f"the period ends ({final:%Y-%m}) before it starts ({start:%Y-%m})")
+            raise UsageError(f"the period ends ({final:%Y-%m}) before it starts ({start:%Y-%m})")
         return cls(start, date(final.year + final.month // 12, final.month % 12 + 1, 1))
 
     @property

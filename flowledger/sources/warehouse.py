@@ -47,23 +47,32 @@ class Warehouse:
         return [table for table in found if self.has(table)]
 
     def register_tables(self) -> list[str]:
-        """Enter the tables, as they are now, in the session's catalog: `select * from curated.edge`."""
-        catalog, tables = self.spark.catalog, self.tables()
+        """Enter the tables, as they are now, in the session's catalog: `select * from curated.edge`.
+
+        Fails if the catalog has another table of the same name.
+        """
+        tables = self.tables()
         # The catalog would resolve a relative path against its own folder.
         absolute = Warehouse(self.spark, Location(self.spark, self.root).qualified())
         for layer in LAYERS:
             self.spark.sql(f"create database if not exists {layer} location '{absolute.root}/_catalog/{layer}'")
         for table in tables:
-            # Dropping an external table only forgets it. Any other of that name makes `create` fail.
-            if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
-                self.spark.sql(f"drop table {table}")
-            slice_by = ", ".join(self.receipt(table)["slice_by"])
-            layout = f"({self.read(table).schema.toDDL()}) using parquet {slice_by and f'partitioned by ({slice_by})'}"
-            self.spark.sql(f"create table {table} {layout} location '{absolute.path(table)}'")
-            if slice_by:
-                catalog.recoverPartitions(table)
+            absolute._register(table)
         return tables
 
+    def _register(self, table: str) -> None:
+        catalog, label = self.spark.catalog, f"flowledger table in {self.root}"
+        # Our own entry is for an external table, so dropping it to renew it touches no file.
+        if catalog.tableExists(table) and catalog.getTable(table).description == label:
+            self.spark.sql(f"drop table {table}")
+        slice_by = self.receipt(table)["slice_by"]
+        partitioning = f"partitioned by ({', '.join(slice_by)})" if slice_by else ""
+        self.spark.sql(f"""
+            create table {table} ({self.read(table).schema.toDDL()}) using parquet {partitioning}
+            location '{self.path(table)}' comment '{label}'""")
+        if slice_by:
+            catalog.recoverPartitions(table)
+
     def _receipt_file(self, table: str) -> Location:
         return Location(self.spark, f"{self.path(table)}/_receipt.json")
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flowledger.errors import UnfinishedTableError
+from flowledger.errors import UnfinishedTableError, UsageError
 from flowledger.operators.joins import footprint
 from flowledger.plans.build import BuildProgress
 from flowledger.plans.silver import GAP_LOT_SUFFIX, LOT
@@ -37,8 +37,10 @@ class Journal:
         saved = self._file.read_json() or {}
         saved = saved if saved.get("generation") == self.generation else {}
         self.owner: str | None = saved.get("owner")
+        self.started_batch: int = saved.get("started_batch", -1)
         self.finished_batch: int = saved.get("finished_batch", -1)
         self.last_message_id: int | None = saved.get("last_message_id")
+        # Where the batch of an unfinished timer run ends.
         self.claimed_message_id: int | None = saved.get("claimed_message_id")
 
     def save(self) -> None:
@@ -47,9 +49,27 @@ class Journal:
     def take_over(self, owner: str) -> None:
         """Jobs that share tables number their batches apart, so only one may feed a warehouse."""
         if self.owner not in (None, owner):
-            raise ValueError(f"this warehouse is fed by {self.owner}; {owner} needs its own, or a rebuild")
+            raise UsageError(f"this warehouse is fed by {self.owner}; {owner} needs its own, or a rebuild")
         self.owner = owner
 
+    def start(self, number: int) -> None:
+        """Record that the next batch is about to change tables."""
+        if number != self.finished_batch + 1:
+            raise UnfinishedTableError(f"the warehouse lacks the batches before {number}; restart the stream")
+        self.started_batch = number
+        self.save()
+
+    def has_passed(self, message_id: int | None) -> bool:
+        """Whether finished batches have read this far."""
+        return None not in (message_id, self.last_message_id) and message_id <= self.last_message_id
+
+    def finish(self, last_message_id: int | None) -> None:
+        """Record that the started batch, which ended with this message if it had any, is wholly written."""
+        if last_message_id is not None and not self.has_passed(last_message_id):
+            self.last_message_id = last_message_id
+        self.finished_batch, self.claimed_message_id = self.started_batch, None
+        self.save()
+
 
 def written_by_feed(warehouse: Warehouse, table: str, generation: str | None = None) -> bool:
     """Whether a feed job has written the table since the warehouse was last built."""
@@ -109,6 +129,8 @@ class FeedJob(ABC):
 
     # Jobs that write the same tables share a name, and with it their journal and their lots.
     name: str
+    # The names of other jobs that change tables which this one uses.
+    takes_turns_with: tuple[str, ...] = ()
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -127,18 +149,17 @@ class FeedJob(ABC):
         journal.take_over(f"{self.title} ({mode})")
         if number <= journal.finished_batch:
             return
-        if number > journal.finished_batch + 1:
-            raise UnfinishedTableError(f"the warehouse lacks the batches before {number}; restart the stream")
+        for name in self.takes_turns_with:
+            # Repeating that batch would publish what it staged, and so undo this one.
+            if (other := Journal(self.warehouse, name)).started_batch > other.finished_batch:
+                raise UnfinishedTableError(f"the {name} job has to finish batch {other.started_batch} first")
+
         text_columns = (column for column, data_type in messages.dtypes if data_type == "string")
         span = measure(messages, first="min(message_id)", last="max(message_id)", size=footprint(*text_columns))
-        reached = [last for last in (journal.last_message_id, span["last"]) if last is not None]
-        overlaps = len(reached) == 2 and span["first"] <= journal.last_message_id
-        repeats_from = span["first"] if overlaps else None
+        repeats_from = span["first"] if journal.has_passed(span["first"]) else None
+        journal.start(number)
         self.handle(Batch(self.warehouse, self.name, journal.generation, number, messages, span["size"], repeats_from))
-        journal.finished_batch = number
-        journal.last_message_id = max(reached, default=None)
-        journal.claimed_message_id = None
-        journal.save()
+        journal.finish(span["last"])
 
     def start(
         self, stream: DataFrame, every: str | None = None, meanwhile: Callable[[], None] = lambda: None

@@ -64,6 +64,7 @@ class Intake(FeedJob):
     """
 
     name = "payments"
+    takes_turns_with = ("rates",)
 
     def handle(self, batch: Batch) -> None:
         side_by_side(self.warehouse.spark, *self.writes(batch, self.staged(batch)))

@@ -37,6 +37,7 @@ class CurrentRates:
         return CURRENT_RATE_TABLE if written_by_feed(self._warehouse, CURRENT_RATE_TABLE) else silver.RATE_TABLE
 
     def points(self) -> DataFrame:
+        """The rates as a table."""
         return self._warehouse.read(self._table())
 
     def book(self) -> RateBook:
@@ -137,6 +138,7 @@ class RateRefresh(FeedJob):
     """Keeps the exchange-rate dimension current. Neighbouring points are never trimmed."""
 
     name = "rates"
+    takes_turns_with = ("payments",)
 
     def handle(self, batch: Batch) -> None:
         refresh_rates(batch, batch.messages)

@@ -17,7 +17,8 @@ def spark():
         # Tables this small never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", options)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*, 2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

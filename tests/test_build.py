@@ -5,12 +5,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from flowledger.errors import ContractError, DataQualityError, PlannedStop, ReconciliationError, UnfinishedTableError
 from flowledger.interruptions import StoppingWarehouse
 from flowledger.operators import flows
 from flowledger.operators.facts import DEPOSITS, STREAMS
-from flowledger.plans import gold, silver
+from flowledger.plans import gold, partial_builds, silver
 from flowledger.plans.accounting import AUDIT_TABLE, StageReport
 from flowledger.plans.build import build_warehouse, restate_month
 from flowledger.plans.drop import Drop
@@ -130,6 +131,21 @@ def test_a_build_too_large_to_broadcast_anything_writes_the_same_tables(spark, b
         assert_same_rows(warehouse.read(table), built[1].read(table))
 
 
+def test_tasks_that_fail_and_are_retried_neither_lose_nor_double_rows(spark, built):
+    def fail_after_the_rows_on_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failure made up for the test")
+
+    drop, undisturbed = built
+    fees = drop.table("fees")
+    unreliable = Drop(spark, drop.source_dir, fees=fees.mapInArrow(fail_after_the_rows_on_first_try, fees.schema))
+    warehouse = partial_builds.shape_layer(unreliable, Warehouse(spark))
+    gold.write_flows(warehouse, *unreliable.network_inputs(), drop.settings)
+    for table in warehouse.tables():
+        assert_same_rows(warehouse.read(table), undisturbed.read(table))
+
+
 def test_live_and_quarantined_facts_carry_no_price(built):
     for stream in STREAMS:
         assert built[1].read(stream.live_table).columns == list(stream.layout.columns)
@@ -248,7 +264,7 @@ def test_a_huge_amount_and_its_reversal_do_not_stop_the_data_mart(spark, tmp_pat
     small = [transaction(f"T{number}", 0.01, party="P2") for number in range(100)]
     deposits = [transaction("slip", 1e15), *small, transaction("reversal", -1e15)]
     found = network.mart_money_flow(spark, write_drop(tmp_path, **DIMENSIONS, deposits=deposits))
-    assert_same_rows(found.select("counterpart_id", "gbp_volume"), [("P1", 0.0), ("P2", 1.0)])
+    assert_same_rows(found.select("counterpart_id", "gbp_volume"), [("P1", 0.0), ("G2", 1.0)])
 
 
 def test_lost_fee_revenue_stops_the_data_mart(spark, built, monkeypatch):

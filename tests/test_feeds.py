@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowledger.errors import DataQualityError, PlannedStop, UnfinishedTableError
+from flowledger.interruptions import StoppingJob
 from flowledger.operators import flows
 from flowledger.operators.facts import DEPOSITS, FEED
 from flowledger.operators.flows import MEASURES
@@ -278,6 +279,17 @@ def test_two_different_jobs_cannot_feed_the_same_tables(warehouse, messages):
         payments.Pricing(warehouse).catch_up(messages([]))
 
 
+def test_one_feed_waits_for_the_unfinished_batch_of_the_other(warehouse, messages):
+    batch, late_rates = messages([payment(1, "deposit", "A")]), messages([], "rate_feed")
+    with pytest.raises(PlannedStop):
+        StoppingJob(payments.Intake(warehouse), stop_in_batch=0).apply(batch, 0)
+    with pytest.raises(UnfinishedTableError, match="the payments job has to finish batch 0 first"):
+        rates.RateRefresh(warehouse).apply(late_rates, 0)
+    payments.Intake(warehouse).apply(batch, 0)
+    rates.RateRefresh(warehouse).apply(late_rates, 0)
+    assert warehouse.has(rates.CURRENT_RATE_TABLE)
+
+
 def test_one_batch_gives_what_several_do(spark, small_tables):
     in_one_batch = feeds.stream_money_flow_upsert(spark, small_tables, parts=1)
     assert_matches_sql(in_one_batch, small_tables, "stream_money_flow_upsert")

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 
@@ -65,12 +66,11 @@ def test_components_match_a_search_from_every_node(frame, tangle):
 
 
 def test_a_long_chain_takes_few_iterations(frame, monkeypatch):
-    iterations = []
-    checkpoint = graph.measured_checkpoint
-    monkeypatch.setattr(graph, "measured_checkpoint", lambda links: iterations.append(1) or checkpoint(links))
+    iterations = Mock(wraps=graph.measured_checkpoint)
+    monkeypatch.setattr(graph, "measured_checkpoint", iterations)
     nodes = [f"n{number:04}" for number in range(1000)]
     assert components_of(frame, nodes, [(*pair, 1.0) for pair in zip(nodes, nodes[1:])]) == {frozenset(nodes)}
-    assert len(iterations) < 20
+    assert iterations.call_count < 20
 
 
 def test_hops_match_a_breadth_first_search(frame, tangle, either_size):

@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from flowledger.errors import UnfinishedTableError
 from flowledger.session import checkpoint_folder, side_by_side
@@ -71,6 +72,16 @@ def test_tables_answer_sql_under_their_names(spark, warehouse, frame):
     assert_same_rows(spark.sql("select month, id from raw.t union all select month, id from curated.empty"), ROWS)
 
 
+def test_another_warehouses_catalog_entry_is_left_alone(spark, frame):
+    first, second = Warehouse(spark), Warehouse(spark)
+    first.write("core.contested", frame(ROWS, SCHEMA))
+    second.write("core.contested", frame([], SCHEMA))
+    first.register_tables()
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        second.register_tables()
+    assert_same_rows(spark.table("core.contested"), ROWS)
+
+
 def test_a_spool_lies_in_the_shared_checkpoint_folder(spark, frame):
     rows = spool(frame(ROWS, SCHEMA))
     assert_same_rows(rows, ROWS)
