@@ -1,7 +1,7 @@
 """Iterative graph algorithms over `nodes` (node_id) and `links` (source_node_id, target_node_id).
 
 Every iteration is joins and partial aggregates, so a hub's neighbours are never gathered,
-and ends in a reliable checkpoint, so a lost executor costs one iteration at most.
+and ends in the shared checkpoint folder, so a lost executor costs one iteration at most.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.operators.joins import footprint, lookup, stack
-from flowledger.sources.scratch import checkpoint, measured_checkpoint
+from flowledger.sources.scratch import checkpoint, measured_checkpoint, spool
 
 LINK = ("source_node_id", "target_node_id")
 LEVELS_PER_CHECKPOINT = 8
@@ -49,7 +49,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         members = _follow(members, "component", merges, figures["size"])
         for end in LINK:
             links = _follow(links, end, merges, figures["size"])
-        links = checkpoint(links.where("source_node_id != target_node_id").distinct())
+        # A checkpoint would inherit the joins' size estimate, whose digits then treble in every iteration.
+        links = spool(links.where("source_node_id != target_node_id").distinct())
 
 
 def shortest_hops(start: DataFrame, links: DataFrame) -> DataFrame:
@@ -80,26 +81,33 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     Scores add up to 1. Whatever is not passed along a link, by damping or because a node
     has no link, is therefore one number, which all nodes share evenly.
     """
-    received = nodes.selectExpr("node_id as source_node_id", "0.0D as received")
-    received, figures = measured_checkpoint(received, size=footprint("source_node_id"))
-    node_count, scores_size = figures["rows"], figures["size"]
-    outgoing = links.groupBy("source_node_id").agg(F.expr("sum(weight) as outgoing"))
-    shares = lookup(links, outgoing, ["source_node_id"]).selectExpr(
-        "source_node_id", "target_node_id", f"{damping}D * weight / outgoing as share"
-    )
-    # An empty link to itself keeps a node that receives nothing in every iteration's result.
-    idle = received.selectExpr("source_node_id", "source_node_id as target_node_id", "0.0D as share")
-    shares = checkpoint(stack([shares, idle]))
-
-    passed = 0.0
-    for _ in range(iterations if node_count else 0):
-        scores = received.selectExpr("source_node_id", f"received + {(1 - passed) / node_count!r}D as score")
+    # Numbers join and shuffle much faster than ids, and the checkpoint fixes them.
+    numbered = nodes.select("node_id", F.monotonically_increasing_id().alias("number"))
+    numbered, sizes = measured_checkpoint(numbered, with_ids=footprint("node_id"), without=footprint())
+    node_count = max(sizes["rows"], 1)
+    shares = checkpoint(_shares(numbered, links, sizes["with_ids"]))
+
+    received, passed = numbered.selectExpr("number", "0.0D as received"), 0.0
+    for _ in range(iterations if sizes["rows"] else 0):
+        scores = received.select("number", (F.col("received") + (1 - passed) / node_count).alias("score"))
         received, figures = measured_checkpoint(
-            lookup(shares, scores, ["source_node_id"], scores_size, "inner")
-            .groupBy(F.expr("target_node_id as source_node_id"))
-            .agg(F.expr("sum(score * share) as received")),
+            lookup(shares, scores, ["number"], sizes["without"], "inner")
+            .groupBy(F.col("target").alias("number"))
+            .agg((damping * F.expr("sum(score * share)")).alias("received")),
             passed="sum(received)",
         )
         passed = figures["passed"]
-    even_share = (1 - passed) / max(node_count, 1)
-    return received.selectExpr("source_node_id as node_id", f"received + {even_share!r}D as score")
+    scored = lookup(numbered, received, ["number"], sizes["without"])
+    return scored.select("node_id", (F.col("received") + (1 - passed) / node_count).alias("score"))
+
+
+def _shares(numbered: DataFrame, links: DataFrame, size: int) -> DataFrame:
+    """The `share` of its score that the node with each `number` passes to each `target`."""
+    sources = numbered.selectExpr("node_id as source_node_id", "number")
+    targets = numbered.selectExpr("node_id as target_node_id", "number as target")
+    outgoing = links.groupBy("source_node_id").agg(F.expr("sum(weight) as outgoing"))
+    for dimension, key in ((outgoing, "source_node_id"), (sources, "source_node_id"), (targets, "target_node_id")):
+        links = lookup(links, dimension, [key], size, "inner")
+    # An empty link to itself keeps a node that receives nothing in every iteration's result.
+    idle = numbered.selectExpr("number", "number as target", "0.0D as share")
+    return stack([links.selectExpr("number", "target", "weight / outgoing as share"), idle])

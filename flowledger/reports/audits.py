@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from itertools import chain
 
@@ -17,7 +18,7 @@ from flowledger.operators.network import Network
 from flowledger.plans import gold, silver
 from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS
 from flowledger.plans.drop import Drop
-from flowledger.session import side_by_side
+from flowledger.session import for_each, side_by_side
 from flowledger.settings import Settings
 from flowledger.sources.scratch import Figures, measure, small_frame
 from flowledger.sources.warehouse import Warehouse
@@ -58,13 +59,10 @@ def inventory(warehouse: Warehouse, side_tables: bool = False) -> DataFrame:
     """The main tables found in each layer, or all of them, with the rows they hold."""
     found = (table.split(".") for table in warehouse.tables())
     listed = [(layer, name) for layer, name in found if side_tables or name in MAIN_TABLES[layer]]
-    # Each table enters with zero rows first, so that an empty one is listed too.
-    entries = [small_frame(warehouse.spark, listed, "layer string, table_name string").selectExpr("*", "0 as rows")]
-    for layer, name in listed:
-        stored = warehouse.read(f"{layer}.{name}")
-        entries.append(stored.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.expr("1 as rows")))
-    tables = stack(entries).groupBy("layer", "table_name").agg(F.expr("sum(rows) as row_count"))
-    return tables.selectExpr("*", "count(*) over (partition by layer) as layer_tables")
+    counts = for_each(warehouse.spark, lambda table: warehouse.read(".".join(table)).count(), listed)
+    per_layer = Counter(layer for layer, _ in listed)
+    rows = [(layer, name, count, per_layer[layer]) for (layer, name), count in zip(listed, counts)]
+    return small_frame(warehouse.spark, rows, "layer string, table_name string, row_count bigint, layer_tables bigint")
 
 
 def _layer_totals(drop: Drop, warehouse: Warehouse) -> dict[str, Figures]:

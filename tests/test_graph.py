@@ -73,6 +73,13 @@ def test_a_long_chain_takes_few_iterations(frame, monkeypatch):
     assert iterations.call_count < 20
 
 
+def test_size_estimates_do_not_compound_over_iterations(frame):
+    nodes = [f"n{number:03}" for number in range(100)]
+    chain = graph.undirected(frame([(*pair, 1.0) for pair in zip(nodes, nodes[1:])], LINKS))
+    plan = graph.connected_components(node_frame(frame, nodes), chain)._jdf.queryExecution().optimizedPlan()
+    assert len(str(plan.stats().sizeInBytes())) < 100
+
+
 def test_hops_match_a_breadth_first_search(frame, tangle, either_size):
     nodes, links = tangle
     found = graph.shortest_hops(node_frame(frame, nodes[:1]), frame(links, LINKS))
