@@ -117,39 +117,49 @@ def _checks(items: DataFrame, **violated: str | Column) -> DataFrame:
     return items.agg(F.array(*results).alias("results")).selectExpr("inline(results)")
 
 
-def network_integrity(network: Network, settings: Settings = Settings()) -> DataFrame:
-    """Eight checks of the network's grain, endpoints, direction, hierarchy and labels."""
-    edges = network.edges
-    nodes = network.nodes.groupBy("node_id").agg(
-        F.expr("count(*) as node_rows"), F.expr("every(node_shape <=> 'circle') as is_circle")
-    )
+def _grain_checks(edges: DataFrame) -> list[DataFrame]:
     grains = edges.groupBy("focal_group_id", "focal_company_id", "counterpart_id", "direction", "month").count()
+    return [_checks(grains, unique_grain="count > 1")]
+
+
+def _hierarchy_checks(edges: DataFrame) -> list[DataFrame]:
     companies = sum_measures(edges.where("focal_company_id is not null"), ["focal_group_id", "focal_company_id"])
-    endpoints = edges.selectExpr("explode(array(source_node_id, target_node_id)) as node_id").distinct()
     rolled_up = sum_measures(companies, ["focal_group_id"]).selectExpr(
-        "focal_group_id as group_id", "gbp_volume as company_volume", "txn_count as company_txns"
+        "focal_group_id", "gbp_volume as company_volume", "txn_count as company_txns"
     )
-    groups = sum_measures(edges, ["focal_group_id"]).join(rolled_up, F.expr("focal_group_id = group_id"), "left")
+    groups = sum_measures(edges, ["focal_group_id"]).join(rolled_up, "focal_group_id", "left")
     lossless = sums_agree("company_volume", "gbp_volume", DRILL_TOLERANCE) & F.expr("company_txns = txn_count")
+    return [
+        _checks(companies.groupBy("focal_company_id").count(), one_group_per_company="count > 1"),
+        _checks(groups, drill_lossless=~lossless.eqNullSafe(True)),
+    ]
+
+
+def _edge_checks(network: Network) -> list[DataFrame]:
+    nodes = network.nodes.groupBy("node_id").agg(
+        F.expr("count(*) as node_rows"), F.expr("every(node_shape <=> 'circle') as is_circle")
+    )
+    endpoints = network.edges.selectExpr("explode(array(source_node_id, target_node_id)) as node_id").distinct()
+    edges = lookup(network.edges, nodes.selectExpr("node_id as counterpart_id", "is_circle"), ["counterpart_id"])
     runs_right = """
-        decode(direction, 'inflow', source_node_id = counterpart_id and target_node_id = focal_group_id,
-                          'outflow', source_node_id = focal_group_id and target_node_id = counterpart_id)"""
-
-    results = stack(
-        [
-            _checks(grains, unique_grain="count > 1"),
-            _checks(companies.groupBy("focal_company_id").count(), one_group_per_company="count > 1"),
-            _checks(endpoints.join(nodes, "node_id", "left"), endpoint_is_node="not node_rows <=> 1"),
-            _checks(
-                lookup(edges, nodes.selectExpr("node_id as counterpart_id", "is_circle"), ["counterpart_id"]),
-                direction_consistent=f"{runs_right} is not true",
-                year_matches_month="(year = year(month)) is not true",
-                group_counterpart_is_circle="if(counterpart_is_group, is_circle is not true, null)",
-                company_named="focal_company_name is null",
-            ),
-            _checks(groups, drill_lossless=~lossless.eqNullSafe(True)),
-        ]
-    ).selectExpr("*", "violations = 0 as passed")
+        case direction when 'inflow' then source_node_id = counterpart_id and target_node_id = focal_group_id
+                       when 'outflow' then source_node_id = focal_group_id and target_node_id = counterpart_id end"""
+    return [
+        _checks(endpoints.join(nodes, "node_id", "left"), endpoint_is_node="not node_rows <=> 1"),
+        _checks(
+            edges,
+            direction_consistent=f"{runs_right} is not true",
+            year_matches_month="(year = year(month)) is not true",
+            group_counterpart_is_circle="if(counterpart_is_group, is_circle is not true, null)",
+            company_named="focal_company_name is null",
+        ),
+    ]
+
+
+def network_integrity(network: Network, settings: Settings = Settings()) -> DataFrame:
+    """Eight checks of the network's grain, endpoints, direction, hierarchy and labels. Strict mode stops on any."""
+    checks = [*_grain_checks(network.edges), *_hierarchy_checks(network.edges), *_edge_checks(network)]
+    results = stack(checks).selectExpr("*", "violations = 0 as passed")
     if settings.strict and (failed := results.where("not passed").collect()):
         raise DataQualityError(", ".join(f"{row.violations} violations of {row.check_name}" for row in failed))
     return results

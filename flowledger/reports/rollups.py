@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowledger.functions.instants import month_label
@@ -75,6 +75,7 @@ def hierarchy_by_period(edges: DataFrame) -> DataFrame:
 def yearly_network(edges: DataFrame) -> DataFrame:
     """Group-level edges per year, with the number of months and of companies behind each."""
     arrow = [*RELATIONSHIP, "counterpart_is_group", "direction", "year"]
+    # Two distinct counts would double every row. Instead, companies are grouped first and months kept as bits.
     companies = sum_measures(edges, [*arrow, "focal_company_id"], F.expr("bit_or(1 << month(month)) as month_bits"))
     years = sum_measures(
         companies,
@@ -127,21 +128,32 @@ def relationship_revenue(network: Network) -> DataFrame:
 
 def relationship_changes(edges: DataFrame, period: Period) -> DataFrame:
     """Each month of the period in which a relationship is new, continuing, returned or lapsed."""
-    history = f"over (partition by {', '.join(RELATIONSHIP)} order by month)"
-    active = sum_measures(edges, [*RELATIONSHIP, "month"]).selectExpr(
-        "*",
-        f"lag(struct(month, gbp_volume, txn_count)) {history} as before",
-        f"lag(month) {history} = add_months(month, -1) as continues",
-        f"not lead(month) {history} <=> add_months(month, 1) as lapses",
-    )
+    history = Window.partitionBy(*RELATIONSHIP).orderBy("month")
+    neighbours = {
+        "months_since_last": F.months_between("month", F.lag("month").over(history)),
+        "months_until_next": F.months_between(F.lead("month").over(history), "month"),
+        "last_volume": F.lag("gbp_volume").over(history),
+        "last_count": F.lag("txn_count").over(history),
+    }
+    active = sum_measures(edges, [*RELATIONSHIP, "month"]).withColumns(neighbours)
     # Every active month gives its own row, and a row for the next month if that one is silent.
-    this_and_next = """
-        stack(2,
-            month, decode(continues, true, 'continuing', false, 'returned', 'new'), gbp_volume, txn_count,
-            if(continues, before.gbp_volume, 0), if(continues, before.txn_count, 0),
-            add_months(month, 1), if(lapses, 'lapsed', null), 0.0D, 0L, gbp_volume, txn_count)
-        as (month, status, gbp_volume, txn_count, previous_volume, previous_txn_count)"""
-    return active.selectExpr(*RELATIONSHIP, this_and_next).where("status is not null").where(period.contains("month"))
+    own_row = """struct(
+        month,
+        case when months_since_last = 1 then 'continuing'
+             when months_since_last > 1 then 'returned' else 'new' end as status,
+        gbp_volume,
+        txn_count,
+        if(months_since_last = 1, last_volume, 0) as previous_volume,
+        if(months_since_last = 1, last_count, 0) as previous_txn_count)"""
+    silent_row = """struct(
+        add_months(month, 1) as month,
+        if(months_until_next = 1, null, 'lapsed') as status,
+        0.0D as gbp_volume,
+        0L as txn_count,
+        gbp_volume as previous_volume,
+        txn_count as previous_txn_count)"""
+    both = active.selectExpr(*RELATIONSHIP, f"inline(array({own_row}, {silent_row}))")
+    return both.where("status is not null").where(period.contains("month"))
 
 
 def changed_flows(before: DataFrame, after: DataFrame) -> DataFrame:

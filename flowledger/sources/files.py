@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import json
+from contextlib import closing
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+DRAFT_SUFFIX = ".draft"
+# Here the operating system renames in one step, whereas Hadoop would move a file and its checksum apart.
+MOUNTED_SCHEMES = ("file",)
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -43,23 +49,35 @@ class Location:
         return [content.getFileCount(), content.getLength(), changed]
 
     def read_json(self) -> Any:
-        """The file's content, or None if there is no such file."""
-        if not self.exists():
-            return None
-        stream = self._files.open(self._path)
+        """The file's content, or None if it was never written completely."""
+        if self.exists():
+            return json.loads(self._read(self._path))
+        # Object stores rename in two steps. Between them, only the finished draft exists.
+        draft = self._path.suffix(DRAFT_SUFFIX)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+            return json.loads(self._read(draft)) if self._files.exists(draft) else None
+        except json.JSONDecodeError:
+            return None
+
+    def _read(self, path) -> bytes:
+        with closing(self._files.open(path)) as stream:
+            return bytes(stream.readAllBytes())
 
     def write_json(self, content: Any) -> None:
-        """Replace the file in one step, so that an interrupted write leaves the old content."""
-        draft = self._path.suffix(".draft")
-        stream = self._files.create(draft, True)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
+        """Write a draft and rename it, so that an interruption leaves the old content or the new."""
+        text, uri = json.dumps(content).encode(), self._files.makeQualified(self._path).toUri()
+        if uri.getScheme() in MOUNTED_SCHEMES:
+            draft = Path(uri.getPath() + DRAFT_SUFFIX)
+            draft.parent.mkdir(parents=True, exist_ok=True)
+            draft.write_bytes(text)
+            draft.replace(uri.getPath())
+        else:
+            self._write_through_hadoop(text)
+
+    def _write_through_hadoop(self, text: bytes) -> None:
+        draft = self._path.suffix(DRAFT_SUFFIX)
+        with closing(self._files.create(draft, True)) as stream:
+            stream.write(text)
         option = self._hadoop("Options$Rename")
         overwrite = self.spark.sparkContext._gateway.new_array(option, 1)
         overwrite[0] = option.OVERWRITE

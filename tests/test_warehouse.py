@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 
 from flowledger.errors import UnfinishedTableError
 from flowledger.session import checkpoint_folder, side_by_side
+from flowledger.sources.files import Location
 from flowledger.sources.scratch import spool
 from flowledger.sources.warehouse import LAYERS, Warehouse
 from tests.comparing import assert_same_rows
@@ -82,6 +83,26 @@ def test_another_warehouses_catalog_entry_is_left_alone(spark, frame):
     assert_same_rows(spark.table("core.contested"), ROWS)
 
 
+@pytest.mark.parametrize("mounted_schemes", [("file",), ()], ids=["mounted", "through hadoop"])
+def test_progress_survives_an_interruption_at_any_step(spark, tmp_path, monkeypatch, mounted_schemes):
+    monkeypatch.setattr("flowledger.sources.files.MOUNTED_SCHEMES", mounted_schemes)
+    file, draft = tmp_path / "new folder" / "progress", tmp_path / "new folder" / "progress.draft"
+    progress = Location(spark, file)
+    assert progress.read_json() is None
+    for batch in (1, 2):
+        progress.write_json({"batch": batch})
+
+    file.rename(draft)
+    assert progress.read_json() == {"batch": 2}
+
+    progress.write_json({"batch": 3})
+    # A draft that was cut short, made up for the test.
+    draft.write_text('{"bat')
+    assert progress.read_json() == {"batch": 3}
+    file.unlink()
+    assert progress.read_json() is None
+
+
 def test_a_spool_lies_in_the_shared_checkpoint_folder(spark, frame):
     rows = spool(frame(ROWS, SCHEMA))
     assert_same_rows(rows, ROWS)
