@@ -24,7 +24,8 @@ from flowledger.operators.joins import stack
 from flowledger.operators.keys import split_by_key
 from flowledger.session import for_each, shared_property, side_by_side
 from flowledger.settings import Settings
-from flowledger.sources.documents import COMPANIES, EXPORTS, GROUPS, RATES, EntityExport, records_of, unpick_pages
+from flowledger.sources import documents
+from flowledger.sources.documents import COMPANIES, EXPORTS, GROUPS, RATES, EntityExport
 from flowledger.sources.files import Location
 from flowledger.sources.scratch import checkpoint, observed, small_frame, spool
 from flowledger.sources.tables import (
@@ -38,6 +39,7 @@ from flowledger.sources.tables import (
 )
 
 SHEETS = ("deposits", "withdrawals", "fees", "counterparties")
+EXPORT_OF_TABLE = {export.table: export for export in EXPORTS}
 
 
 class Drop:
@@ -63,6 +65,8 @@ class Drop:
         """A table's declared columns. Stops if a sheet lacks one, which would otherwise read as null."""
         if name in SHEETS or name in self._opened:
             return as_declared(self._open(name), name)
+        if name in EXPORT_OF_TABLE:
+            return documents.read_documents(self.spark, self.source_dir, EXPORT_OF_TABLE[name])
         return read_declared(self.spark, self.source_dir, name)
 
     def fingerprint(self) -> dict | None:
@@ -84,7 +88,7 @@ class Drop:
 
     def records(self, export: EntityExport) -> DataFrame:
         """Every company or group record of the accepted pages, superseded ones and those without id included."""
-        return records_of(unpick_pages(self.table(export.table), export))
+        return documents.records_of(documents.unpick_pages(self.table(export.table), export))
 
     def dimension(self, export: EntityExport) -> DataFrame:
         """One flat row per company or group."""

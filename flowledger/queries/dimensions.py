@@ -12,8 +12,7 @@ from flowledger.plans import gold, partial_builds, silver
 from flowledger.plans.drop import Drop
 from flowledger.session import for_each
 from flowledger.settings import Settings
-from flowledger.sources.documents import COMPANIES, ENTITY_EXPORTS, GROUPS, EntityExport
-from flowledger.sources.tables import read_declared
+from flowledger.sources.documents import COMPANIES, ENTITY_EXPORTS, GROUPS, EntityExport, read_documents
 from flowledger.sources.warehouse import Warehouse
 
 # The attribute columns on which reports may count, whether or not a drop fills them.
@@ -34,7 +33,7 @@ STANDARD_ATTRIBUTES = (
 
 
 def _core_dimension(warehouse: Warehouse, source_dir: str, export: EntityExport, settings: Settings) -> DataFrame:
-    silver.write_dimension(warehouse, export, read_declared(warehouse.spark, source_dir, export.table), settings)
+    silver.write_dimension(warehouse, export, read_documents(warehouse.spark, source_dir, export), settings)
     return warehouse.read(export.core_table)
 
 

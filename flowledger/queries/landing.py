@@ -13,7 +13,7 @@ from flowledger.plans.extract_load import load_extracts, stop_on_rejected_files
 from flowledger.session import for_each, scratch_path, side_by_side
 from flowledger.settings import Settings
 from flowledger.sources import extracts
-from flowledger.sources.documents import EXPORTS, check_documents
+from flowledger.sources.documents import EXPORTS, check_documents, read_documents
 from flowledger.sources.tables import read_declared
 from flowledger.sources.warehouse import Warehouse
 
@@ -122,7 +122,7 @@ def document_contract(spark: SparkSession, source_dir: str, settings: Settings =
     """
     checked = []
     for export in EXPORTS:
-        documents = read_declared(spark, source_dir, export.table)
+        documents = read_documents(spark, source_dir, export)
         silver.stop_on_rejected_documents(documents, export, settings)
         checked.append(check_documents(documents, export))
     return stack(checked).drop("missing_keys")

@@ -13,6 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowledger.sources.files import Location
+from flowledger.sources.tables import read_declared, table_path
+
+# The least compressed JSON whose parsing is worth a task of its own.
+STORED_BYTES_PER_TASK = 256 * 2**10
+
 # Column -> (path within a record, type).
 COMPANY_SCHEMA = {
     "dc_id": ("dcId", "string"),
@@ -153,6 +159,14 @@ ENTITY_EXPORTS = (COMPANIES, GROUPS)
 EXPORTS = (COMPANIES, GROUPS, RATES)
 
 
+def read_documents(spark: SparkSession, source_dir: str, export: Export) -> DataFrame:
+    """An export's table. JSON compresses so well that a plain scan may have too few tasks for parsing it."""
+    documents = read_declared(spark, source_dir, export.table)
+    stored_bytes = Location(spark, table_path(source_dir, export.table)).size()
+    tasks = min(stored_bytes // STORED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return documents.repartition(tasks) if tasks > 1 and tasks > documents.rdd.getNumPartitions() else documents
+
+
 def read_document_files(spark: SparkSession, folder: str, export: Export) -> DataFrame:
     """A folder's files `<source>-<doc_id>.json`, such as `groups-7.json`; a higher id is a later export."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"{export.source}-*.json").load(folder)
@@ -161,12 +175,6 @@ def read_document_files(spark: SparkSession, folder: str, export: Export) -> Dat
     )
 
 
-def _spread(documents: DataFrame) -> DataFrame:
-    """JSON compresses so well that a scan may have far fewer tasks than parsing it deserves."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
-
-
 def parse_documents(documents: DataFrame, export: Export) -> DataFrame:
     """Each document's `doc_id`, `doc_status` and `missing_keys`. `document_field` reads the accepted ones.
 
@@ -188,8 +196,7 @@ def parse_documents(documents: DataFrame, export: Export) -> DataFrame:
 
     status = F.when(~is_one_object, "not_json").when(F.col("missing_keys") != "", "missing_keys").otherwise("accepted")
     return (
-        _spread(documents)
-        .withColumn("parsed", parsed)
+        documents.withColumn("parsed", parsed)
         .withColumn("missing_keys", F.concat_ws(", ", *map(if_missing, export.required_keys)))
         .withColumn("doc_status", status)
         .selectExpr("doc_id", "doc_status", "missing_keys", "if(doc_status = 'accepted', parsed, null) as parsed")

@@ -42,6 +42,10 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def version(self) -> list[int]:
         """Figures that change when a table is delivered again: files, bytes and last change."""
         content = self._files.getContentSummary(self._path)
