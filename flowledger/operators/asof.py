@@ -101,7 +101,8 @@ class Timelines:
         time cell, which spreads even the commonest series.
         """
         located = lookup(rows.withColumn("_series", F.col(series)), self.grids, ["_series"], self.grids_size)
-        same_cell = F.expr("_series = _owner") & (_cell_of(instant) == F.col("_cell"))
+        # Rows without a series match nothing. Their instant stands in for a cell, so that a shuffle spreads them too.
+        same_cell = F.expr("_series = _owner") & (F.coalesce(_cell_of(instant), instant) == F.col("_cell"))
         in_force = F.expr(f"valid_from_ms <= {instant} and {instant} < _until_ms")
         return (
             located.join(broadcast_if_small(self.intervals, self.intervals_size), same_cell & in_force, "left")

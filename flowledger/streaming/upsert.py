@@ -1,9 +1,9 @@
 """Bring the stored flows and the published network up to date with a batch of changed facts.
 
-Flows are sums, so a batch only has to add its difference. It takes the transactions that it
-touches, with all their fees, and attributes them by the batch rules twice: as they stood
-before, and as they stand now. That one step covers fees that come before their transaction,
-fees that come after it, and facts that a late rate releases, reprices or withdraws.
+Flows are sums, so a batch only has to add its difference. It takes the facts that it changes
+and the stored ones that they bear on, and attributes them by the batch rules twice: as they
+stood before, and as they stand now. That one step covers fees that come before their
+transaction, fees that come after it, and facts that a late rate releases, reprices or withdraws.
 """
 
 from __future__ import annotations
@@ -45,14 +45,21 @@ class Changes:
 
 
 def related_facts(changes: Sequence[Changes], stored: Sequence[DataFrame]) -> DataFrame:
-    """The changed facts, and the other stored facts of the same transactions. Stored facts are only scanned."""
-    changed = flows.with_transaction_key(stack(part.facts for part in changes))
+    """The changed facts, the stored transaction of each changed fee, and the stored fees of each changed transaction.
+
+    One more fee on a bulk payment therefore leaves all its other fees alone. Stored facts are only scanned.
+    """
+    changed = stack(part.facts for part in changes)
     if not stored:
         return changed
-    size = sum(part.size for part in changes)
-    history = flows.with_transaction_key(stack(_compared(facts, gbp_before="gbp_amount") for facts in stored))
-    touched = having_key(history, changed.select(*flows.TRANSACTION_KEY), size)
-    return stack([changed, lacking_key(touched, changed.select(*FACT_KEY), size)])
+
+    def keyed(facts: DataFrame, is_fee: str) -> DataFrame:
+        return flows.with_transaction_key(facts).withColumn("is_fee", F.expr(is_fee))
+
+    size, key = sum(part.size for part in changes), [*flows.TRANSACTION_KEY, "is_fee"]
+    history = keyed(stack(_compared(facts, gbp_before="gbp_amount") for facts in stored), is_fee="stream = 'fee'")
+    partners = having_key(history, keyed(changed, is_fee="stream != 'fee'").select(*key), size)
+    return stack([changed, lacking_key(partners.drop(*key), changed.select(*FACT_KEY), size)])
 
 
 def upsert_network(batch: Batch, changes: Sequence[Changes], stored: Sequence[DataFrame]) -> None:

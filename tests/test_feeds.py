@@ -20,7 +20,7 @@ from flowledger.reports.audits import network_integrity
 from flowledger.settings import Settings
 from flowledger.sources.tables import SCHEMAS, ddl
 from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming import live, month_close, payments, rates
+from flowledger.streaming import live, month_close, payments, rates, upsert
 from flowledger.streaming.inbox import read_inbox
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.drops import (
@@ -35,6 +35,7 @@ from tests.drops import (
     transaction,
     write_drop,
 )
+from tests.tangled import Tangle
 
 JULY, AUGUST, SEPTEMBER = (date(2025, month, 1) for month in (7, 8, 9))
 
@@ -99,6 +100,17 @@ def test_fees_find_their_transaction_in_either_order_and_other_months_rest(wareh
     live.reconcile_network(warehouse)
 
 
+def test_a_new_fee_brings_in_its_transaction_but_not_that_transactions_other_fees(messages):
+    def priced(*rows: dict):
+        return FEED.conform(messages(rows)).selectExpr("*", "amount_ccy as gbp_amount")
+
+    bulk_fees = [payment(number, "fee", f"F{number}", link_id="bulk") for number in range(50)]
+    stored = priced(payment(50, "deposit", "bulk"), *bulk_fees, payment(51, "fee", "early", link_id="new"))
+    arrivals = priced(payment(52, "fee", "late", link_id="bulk"), payment(53, "deposit", "new"))
+    related = upsert.related_facts([upsert.Changes.of(arrivals, size=1000)], [stored])
+    assert sorted(row.fact_id for row in related.collect()) == ["bulk", "early", "late", "new"]
+
+
 class FlakyWarehouse(Warehouse):
     """Fails once just after the first write of each table."""
 
@@ -295,9 +307,11 @@ def test_one_batch_gives_what_several_do(spark, small_tables):
     assert_matches_sql(in_one_batch, small_tables, "stream_money_flow_upsert")
 
 
-def test_the_live_network_equals_a_fresh_aggregation_of_its_facts(spark, medium_tables, tmp_path):
-    feeds.stream_live_warehouse(spark, medium_tables, tmp_path)
-    warehouse = Warehouse(spark, tmp_path)
+@pytest.mark.parametrize("drop", ["sample", "tangled"])
+def test_the_live_network_equals_a_fresh_aggregation_of_its_facts(spark, medium_tables, tmp_path, drop):
+    sources = medium_tables if drop == "sample" else write_drop(tmp_path / "in", **Tangle(3).tables())
+    warehouse = Warehouse(spark, tmp_path / "out")
+    feeds.stream_live_warehouse(spark, sources, warehouse.root)
     promoted = silver.read_promoted(warehouse, [FEED])
     assert not promoted.where(rates.IN_GAP_LOT).isEmpty()
     inputs = promoted.where("stream != 'fee'"), promoted.where("stream = 'fee'"), gold.read_entities(warehouse)
@@ -305,4 +319,4 @@ def test_the_live_network_equals_a_fresh_aggregation_of_its_facts(spark, medium_
     assert_same_rows(warehouse.read(gold.UNMATCHED_TABLE), flows.attribute_facts(*inputs).unmatched)
     points = warehouse.read(rates.CURRENT_RATE_TABLE)
     final_rates = points.select(*rates.POINT_KEY, "valid_till_ms", "rate_id", "rate", "origin")
-    assert_matches_sql(final_rates, medium_tables, "stream_rate_refresh")
+    assert_matches_sql(final_rates, sources, "stream_rate_refresh")
