@@ -14,7 +14,7 @@ from flowledger.operators.network import Network
 from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, StageReport, reconcile, reconcile_measures
 from flowledger.session import side_by_side
 from flowledger.settings import Settings
-from flowledger.sources.scratch import measure, observed
+from flowledger.sources.scratch import checkpoint, measure, observed
 from flowledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -91,6 +91,13 @@ def write_nodes(warehouse: Warehouse) -> None:
     reconcile(NODE_TABLE, found(), dict.fromkeys(faults, 0))
 
 
+def add_nodes(warehouse: Warehouse, some_flows: DataFrame) -> None:
+    """Publish the ends of some flows too, without reading the others. No published node is taken away."""
+    published = warehouse.read(NODE_TABLE)
+    new = network.nodes_of(some_flows, read_entities(warehouse)).join(published, "node_id", "left_anti")
+    warehouse.write(NODE_TABLE, checkpoint(stack([published, new]).hint("rebalance")))
+
+
 def write_edges(warehouse: Warehouse, settings: Settings) -> None:
     """Publish the edges from the data_mart alone. Their rows and measures must equal the flows'."""
     money_flows = warehouse.read(FLOW_TABLE)

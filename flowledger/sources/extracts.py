@@ -8,6 +8,7 @@ breaks, one task has to cut a whole file; its records can then be parsed anywher
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -115,7 +116,8 @@ SOURCE_OF_SHEET = {
 def unpack_extracts(extracts: DataFrame, folder: str) -> None:
     """Save archived extracts (file_id, sheet, csv_text) as the files `<sheet>-<file_id>.csv`.
 
-    Each task writes its own rows. Names are fixed by the rows, so a retried task does no harm.
+    Each task writes its own rows. A file appears whole, under a name fixed by its row, so a
+    retried or duplicated task does no harm.
     """
     target = Location(extracts.sparkSession, folder)
     target.make_folder()
@@ -123,12 +125,13 @@ def unpack_extracts(extracts: DataFrame, folder: str) -> None:
 
     def save(batches):
         files, root = FileSystem.from_uri(uri)
+        draft = f"{root}/_draft-{uuid.uuid4().hex}"
         for batch in batches:
             for extract in batch.to_pylist():
-                name = f"{quote(extract['sheet'], safe='')}-{extract['file_id']}.csv"
-                with files.open_output_stream(f"{root}/{name}") as stream:
+                with files.open_output_stream(draft) as stream:
                     # Spark skips files of zero bytes, and an empty extract must be seen to be rejected.
                     stream.write(extract["csv_text"].encode() or b"\n")
+                files.move(draft, f"{root}/{quote(extract['sheet'], safe='')}-{extract['file_id']}.csv")
             yield batch.select(["file_id"])
 
     extracts.mapInArrow(save, "file_id bigint").write.format("noop").mode("append").save()

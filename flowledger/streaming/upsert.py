@@ -19,6 +19,7 @@ from flowledger.operators.joins import footprint, having_key, lacking_key, stack
 from flowledger.plans import gold
 from flowledger.session import side_by_side
 from flowledger.sources.scratch import measured_checkpoint
+from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.batches import Batch
 
 FACT_KEY = ("stream", "fact_id")
@@ -73,6 +74,7 @@ def upsert_network(batch: Batch, changes: Sequence[Changes], stored: Sequence[Da
         size=footprint("fact_id"),
         fact_months=f"collect_set({month})",
         flow_months=f"collect_set(if(stream = 'fee', null, {month}))",
+        withdrawn="count_if(stream != 'fee' and gbp_amount is null)",
     )
     both_ways = related.selectExpr(
         "* except (gbp_before, gbp_amount)", "stack(2, -1, gbp_before, 1, gbp_amount) as (sign, gbp_amount)"
@@ -84,16 +86,19 @@ def upsert_network(batch: Batch, changes: Sequence[Changes], stored: Sequence[Da
         untouched = (lacking_key(rows, related.select(*FACT_KEY), affected["size"]) for rows in listed)
         return stack([attribution.unmatched.where("sign = 1").drop("sign"), *untouched])
 
+    def update_flows() -> None:
+        _add_to_flows(batch, attribution.flows, affected["flow_months"])
+        _publish(batch.warehouse, affected["flow_months"], may_lose_nodes=affected["withdrawn"] > 0)
+
     side_by_side(
         batch.warehouse.spark,
-        lambda: _add_to_flows(batch, attribution.flows, affected["flow_months"]),
+        update_flows,
         lambda: _revise_months(batch, gold.UNMATCHED_TABLE, affected["fact_months"], revised_unmatched),
     )
 
 
 def _add_to_flows(batch: Batch, signed_flows: DataFrame, months: list[str]) -> None:
-    """Add or subtract flows by their `sign`, then publish the edges of their months and the nodes."""
-    warehouse = batch.warehouse
+    """Add flows to the stored ones, or subtract them, by their `sign`. A flow left without transactions goes."""
     differences = signed_flows.withColumns({name: F.col("sign") * F.col(name) for name in flows.MEASURES})
 
     def revised_flows(stored: list[DataFrame]) -> DataFrame:
@@ -101,11 +106,17 @@ def _add_to_flows(batch: Batch, signed_flows: DataFrame, months: list[str]) -> N
         return flows.with_provenance(summed.where("txn_count > 0"))
 
     _revise_months(batch, gold.FLOW_TABLE, months, revised_flows)
-    edges = network.edges_of(_in_months(warehouse.read(gold.FLOW_TABLE), months), gold.read_entities(warehouse))
+
+
+def _publish(warehouse: Warehouse, months: list[str], may_lose_nodes: bool) -> None:
+    """Refresh the network from some months of the flow table. Only all flows can tell that a node has gone."""
+    revised = _in_months(warehouse.read(gold.FLOW_TABLE), months)
+    edges = network.edges_of(revised, gold.read_entities(warehouse))
+    nodes_only_grow = warehouse.has(gold.NODE_TABLE) and not may_lose_nodes
     side_by_side(
         warehouse.spark,
         lambda: warehouse.replace_slices(gold.EDGE_TABLE, edges, gold.MONTH, months),
-        lambda: gold.write_nodes(warehouse),
+        lambda: gold.add_nodes(warehouse, revised) if nodes_only_grow else gold.write_nodes(warehouse),
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from flowledger.errors import DataQualityError, PlannedStop, UnfinishedTableError
 from flowledger.interruptions import StoppingJob
-from flowledger.operators import flows
+from flowledger.operators import flows, network
 from flowledger.operators.facts import DEPOSITS, FEED
 from flowledger.operators.flows import MEASURES
 from flowledger.plans import gold, partial_builds, silver
@@ -317,6 +317,8 @@ def test_the_live_network_equals_a_fresh_aggregation_of_its_facts(spark, medium_
     inputs = promoted.where("stream != 'fee'"), promoted.where("stream = 'fee'"), gold.read_entities(warehouse)
     assert_same_rows(warehouse.read(gold.FLOW_TABLE), flows.money_flows(*inputs))
     assert_same_rows(warehouse.read(gold.UNMATCHED_TABLE), flows.attribute_facts(*inputs).unmatched)
+    for table, publish in ((gold.NODE_TABLE, network.nodes_of), (gold.EDGE_TABLE, network.edges_of)):
+        assert_same_rows(warehouse.read(table), publish(warehouse.read(gold.FLOW_TABLE), gold.read_entities(warehouse)))
     points = warehouse.read(rates.CURRENT_RATE_TABLE)
     final_rates = points.select(*rates.POINT_KEY, "valid_till_ms", "rate_id", "rate", "origin")
     assert_matches_sql(final_rates, sources, "stream_rate_refresh")
