@@ -37,6 +37,10 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete scratch space that this job made, with everything in it."""
+        self._files.delete(self._path, True)
+
     def folders(self) -> list[str]:
         """The names of the folders directly inside this one."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -63,13 +67,19 @@ class Location:
         except json.JSONDecodeError:
             return None
 
+    def read_bytes(self) -> bytes:
+        return self._read(self._path)
+
     def _read(self, path) -> bytes:
         with closing(self._files.open(path)) as stream:
             return bytes(stream.readAllBytes())
 
     def write_json(self, content: Any) -> None:
+        self.write_bytes(json.dumps(content).encode())
+
+    def write_bytes(self, text: bytes) -> None:
         """Write a draft and rename it, so that an interruption leaves the old content or the new."""
-        text, uri = json.dumps(content).encode(), self._files.makeQualified(self._path).toUri()
+        uri = self._files.makeQualified(self._path).toUri()
         if uri.getScheme() in MOUNTED_SCHEMES:
             draft = Path(uri.getPath() + DRAFT_SUFFIX)
             draft.parent.mkdir(parents=True, exist_ok=True)
