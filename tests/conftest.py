@@ -1,9 +1,9 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from flowledger.session import build_session
+from flowledger.session import build_session, session_settings
 from flowledger.sources.scratch import small_frame
 
 
@@ -23,14 +23,25 @@ def spark():
     return session
 
 
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -42,22 +53,7 @@ def frame(spark):
 @pytest.fixture(scope="session")
 def configured(spark):
     """Changes session settings for the length of a block."""
-
-    @contextmanager
-    def change(settings: dict[str, str]):
-        before = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-    return change
+    return partial(session_settings, spark)
 
 
 @pytest.fixture
