@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import cached_property
 from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from flowledger.errors import UsageError
 from flowledger.llm.arrays import binary_array, flat_bytes, offsets_of, strings
+from flowledger.llm.words import spaced_bytes
 from flowledger.sources.files import Location
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 750_000
 REMEMBERED_WORD_BYTES = 64
-WORDS_PER_CALL = 200
+WORDS_PER_CALL = 1000
 # Stands between words that are encoded in one call. If a word yields its id too, each is encoded alone.
 _DIVIDER = "~"
+_STOPS = ".,;:!?"
+_OTHER, _BLANK, _LETTER, _STOP = range(4)
 _PROBE = " It's  42\tCAFÉS,\r\né ́x\x0b\x0c-- 'll of the ΟΔΟΣ 字 "
 
 
@@ -65,6 +68,17 @@ class TextEncoder:
         by_word = not blank and whole == list(chain(*words)) and all(len(token.content.split()) == 1 for token in added)
         return divider[0] if by_word and len(divider) == 1 else None
 
+    @cached_property
+    def _byte_kinds(self) -> bytes:
+        """Where words are cut: at white space, and between a letter and a sign that the tokenizer never joins to it."""
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        kinds = dict.fromkeys(string.whitespace, _BLANK) | dict.fromkeys(string.ascii_letters, _LETTER)
+        for sign in _STOPS:
+            joined, apart = self._ids([f"{gap}{sign} ".join([*string.ascii_letters, "word", ""]) for gap in ("", " ")])
+            if joined == apart and sign not in added:
+                kinds[sign] = _STOP
+        return bytes(kinds.get(chr(byte), _OTHER) for byte in range(256))
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -73,10 +87,15 @@ class TextEncoder:
         if self._divider_id is None:
             ids = self._ids(strings(texts))
             return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([len(own) for own in ids])
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
-        data, offsets = flat_bytes(pa.array(self._packed_ids(words.dictionary), pa.binary()).take(words.indices))
-        return data.view(np.uint32), offsets[offsets_of(split.value_lengths().to_numpy())] // 4
+        data, offsets = spaced_bytes(texts)
+        kinds = np.frombuffer(data.tobytes().translate(self._byte_kinds), np.uint8)
+        visible = kinds != _BLANK
+        starts = visible.copy()
+        starts[1:] &= ~visible[:-1] | (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
+        letters = data[visible]
+        words = binary_array(letters, np.append(np.flatnonzero(starts[visible]), len(letters))).dictionary_encode()
+        ids, id_offsets = flat_bytes(pa.array(self._packed_ids(words.dictionary), pa.binary()).take(words.indices))
+        return ids.view(np.uint32), id_offsets[np.searchsorted(np.flatnonzero(starts), offsets)] // 4
 
     def _packed_ids(self, distinct: pa.Array) -> list[bytes]:
         words = distinct.to_numpy(zero_copy_only=False).tolist()

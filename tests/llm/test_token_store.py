@@ -18,7 +18,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import TEXTS, prose, sample_rows, with_clashing_columns
 
 IDS = "doc_id bigint, token_ids array<bigint>"
-AWKWARD = [*"~' \n\t\x0b\x1c\x85\xa0 sΣİé1字😀́!", " ~ ", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+AWKWARD = [*"~' \n\t\x0b\x1c\x85\xa0 sΣİé1字😀́!.,", " ~ ", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 texts = st.none() | st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
