@@ -6,7 +6,7 @@ taken while the side was written or checkpointed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -51,6 +51,20 @@ def lookup(
     return rows.join(dimension, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def salted_lookup(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add to the rows what `describe` adds to their keys, without ever bringing a hot key's rows together.
+
+    Each key is salted by the column `spread_by`. `describe` sees every salted key once, so one key at
+    most once per shuffle partition. It may leave keys out, and rows with a null key are left out too.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    described = describe(salted.select(*keys, "_salt").distinct())
+    return salted.join(described.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def having_key(rows: DataFrame, listed: DataFrame, size: int) -> DataFrame:
     """The rows whose key is listed. `listed` has the key's columns only, and may repeat a key."""
     return lookup(rows, _ready_to_join(listed, size), listed.columns, size, "left_semi")

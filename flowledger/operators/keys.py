@@ -7,7 +7,7 @@ Most keys occur once, so a table is first screened by shuffling 8-byte hashes of
 Hashes only route rows; copies and clashes are always decided on the values themselves.
 
 * While the doubtful hashes are few enough to broadcast, all other rows pass unshuffled.
-* Doubtful rows, or else all rows, are shuffled once, by key.
+* Doubtful rows, or else all rows, are shuffled once, by key. All rows are then stored as Parquet.
 * The rows of a hot key are never brought together. They are counted by partial aggregation.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowledger.operators.joins import broadcast_if_small, fits_broadcast, footprint, lookup, stack
-from flowledger.sources.scratch import checkpoint, measured_checkpoint
+from flowledger.sources.scratch import measured_checkpoint, measured_spool, spool
 
 HOT_KEY_ROWS = 100_000
 
@@ -53,7 +53,8 @@ def split_by_key(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
     counted.append(_count_together(suspects, keys))
 
     is_sound = _is_filled(keys) & F.expr("copies = _key_rows")
-    versions, figures = measured_checkpoint(stack(counted), surplus="coalesce(sum(copies - 1), 0)")
+    store = measured_checkpoint if cleared else measured_spool
+    versions, figures = store(stack(counted), surplus="coalesce(sum(copies - 1), 0)")
     per_key = versions.where("_key_rows > 1").groupBy(*keys)
     return KeySplit(
         sound=stack([*cleared, versions.where(is_sound).drop("_key_rows")]),
@@ -93,7 +94,7 @@ def _count_together(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _count_apart(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same for hot keys: copies merge before the shuffle, and differing rows spread over all tasks."""
     # Wrapped in a struct, a null key joins like any other.
-    versions = checkpoint(_with_copies(rows)).withColumn("_key", F.struct(*keys))
+    versions = spool(_with_copies(rows)).withColumn("_key", F.struct(*keys))
     totals = versions.groupBy("_key").agg(F.expr("sum(copies) as _key_rows"))
     totals, figures = measured_checkpoint(totals, size=footprint(*(f"_key.{key}" for key in keys)))
     return lookup(versions, totals, ["_key"], figures["size"]).drop("_key")

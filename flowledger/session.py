@@ -27,10 +27,15 @@ SESSION_DEFAULTS = {
     # A build or a micro-batch generates a few hundred classes. Keep them all, for every later plan.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Every sort, aggregate and broadcast takes at least one page, which by default is up to 64 MiB.
+    "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _checkpoint_lock = threading.Lock()
+_settings_lock = threading.Lock()
+# Each change of settings that is in force: how many blocks want it, and the values that it replaced.
+_changes: dict[tuple, tuple[int, dict]] = {}
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
@@ -61,18 +66,32 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings for the length of a block, and leave the caller's session as it was."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Change settings for the length of a block, and leave the caller's session as it was.
+
+    Jobs that run side by side may ask for the same change. The last to end undoes it.
+    """
+    change = (id(spark), *settings.items())
+    with _settings_lock:
+        users, before = _changes.get(change) or (0, {key: spark.conf.get(key, None) for key in settings})
+        _changes[change] = users + 1, before
+        _apply_settings(spark, settings)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
+        with _settings_lock:
+            users, before = _changes.pop(change)
+            if users > 1:
+                _changes[change] = users - 1, before
             else:
-                spark.conf.set(key, value)
+                _apply_settings(spark, before)
+
+
+def _apply_settings(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 def in_job_group(spark: SparkSession, job: Callable[..., Result]) -> Callable[..., Result]:

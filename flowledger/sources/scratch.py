@@ -7,7 +7,8 @@ Where a function takes `measures`, each is a name and an SQL aggregate, such as
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,9 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowledger.session import checkpoint_folder, scratch_path
+from flowledger.sources.files import Location
 
 Figures = dict[str, Any]
 
+LEAST_ROWS_PER_FILE = 50_000
+
 
 def measure(frame: DataFrame, **measures: str) -> Figures:
     """Take a frame's figures in a pass of their own."""
@@ -52,8 +56,39 @@ def measured_checkpoint(frame: DataFrame, **measures: str) -> tuple[DataFrame, F
 
 def spool(frame: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: later reads take only their columns, and know its true size."""
-    path = scratch_path(frame.sparkSession, "spool")
-    frame.write.parquet(path)
+    return _through_parquet(frame, scratch_path(frame.sparkSession, "spool"))
+
+
+def measured_spool(frame: DataFrame, **measures: str) -> tuple[DataFrame, Figures]:
+    """`spool`, together with the frame's figures."""
+    frame, figures = observed(frame, **measures)
+    return spool(frame), figures()
+
+
+@contextmanager
+def temporary_spool(frame: DataFrame, expected_rows: int = 0) -> Iterator[DataFrame]:
+    """A `spool` from which several tables are written, and which is removed at the end of the block."""
+    spark = frame.sparkSession
+    folder = Location(spark, scratch_path(spark, "spool"))
+    try:
+        yield _through_parquet(frame, folder.path, expected_rows)
+    finally:
+        folder.remove()
+
+
+def file_options(spark: SparkSession, expected_rows: int = 0) -> dict:
+    """Options for writing Parquet. With `expected_rows`, even one task writes enough files to occupy all cores.
+
+    Nothing here reads Hadoop's success markers, so none is written.
+    """
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    if expected_rows:
+        options["maxRecordsPerFile"] = max(expected_rows // spark.sparkContext.defaultParallelism, LEAST_ROWS_PER_FILE)
+    return options
+
+
+def _through_parquet(frame: DataFrame, path: str, expected_rows: int = 0) -> DataFrame:
+    frame.write.options(**file_options(frame.sparkSession, expected_rows)).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -2,13 +2,17 @@
 
 A table is named 'layer.table'. Beside its files lies a small receipt that is written last.
 A table without a receipt is never read, so a write that was cut short cannot be taken for
-a whole table. The same holds for slices that the receipt lists as pending.
+a whole table. The same holds for slices that the receipt lists as pending. A `checked` job
+gets its receipts only once all its checks have passed.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +21,11 @@ from pyspark.sql.types import StructType
 from flowledger.errors import UnfinishedTableError
 from flowledger.session import scratch_path
 from flowledger.sources.files import Location
-from flowledger.sources.scratch import Figures, observed
+from flowledger.sources.scratch import Figures, file_options, observed
 
 LAYERS = ("raw", "live", "core", "shape", "data_mart", "curated")
+# Small pages let a search for a few keys skip nearly all of a file that is ordered by them.
+PAGE_ROWS = 4096
 
 
 class Warehouse:
@@ -28,6 +34,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or scratch_path(spark, "warehouse")).rstrip("/")
+        self._withheld: dict[str, dict] | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table.replace('.', '/')}"
@@ -88,7 +95,20 @@ class Warehouse:
 
     def _note(self, table: str, frame: DataFrame, slice_by: Sequence[str], version: str | None, **notes) -> None:
         layout = {"schema": frame.schema.toNullable().jsonValue(), "slice_by": list(slice_by)}
-        self._receipt_file(table).write_json({"version": version or uuid.uuid4().hex, **layout, **notes})
+        receipt = {"version": version or uuid.uuid4().hex, **layout, **notes}
+        if self._withheld is None or notes.get("pending"):
+            self._receipt_file(table).write_json(receipt)
+        else:
+            self._withheld[table] = receipt
+
+    @contextmanager
+    def on_approval(self) -> Iterator[Warehouse]:
+        """This warehouse, except that what is written to it becomes readable only if the block ends well."""
+        draft = copy(self)
+        draft._withheld = {}
+        yield draft
+        for table, receipt in draft._withheld.items():
+            self._receipt_file(table).write_json(receipt)
 
     def has(self, table: str) -> bool:
         """Whether the table has a receipt."""
@@ -106,15 +126,27 @@ class Warehouse:
         return rows.select(*map(quoted, schema.names)) if receipt["slice_by"] else rows
 
     def write(
-        self, table: str, frame: DataFrame, slice_by: Sequence[str] = (), version: str | None = None, **measures: str
+        self,
+        table: str,
+        frame: DataFrame,
+        slice_by: Sequence[str] = (),
+        version: str | None = None,
+        expected_rows: int = 0,
+        **measures: str,
     ) -> Figures:
         """Replace a table. Returns the `rows` written and the given aggregates over them."""
-        figures = _overwrite(frame, self.path(table), slice_by, "static", measures)
+        figures = _overwrite(frame, self.path(table), slice_by, "static", measures, expected_rows)
         self._note(table, frame, slice_by, version, figures=figures)
         return figures
 
     def replace_slices(
-        self, table: str, frame: DataFrame, slice_by: Sequence[str], slices: Collection[str], version: str | None = None
+        self,
+        table: str,
+        frame: DataFrame,
+        slice_by: Sequence[str],
+        slices: Collection[str],
+        version: str | None = None,
+        **measures: str,
     ) -> Figures:
         """Make `frame` the whole content of the given values of the first slice column.
 
@@ -123,7 +155,8 @@ class Warehouse:
         column, *nested = slice_by
         left_pending = sorted(set(self.receipt(table).get("pending", ())) - set(slices))
         self._note(table, frame, slice_by, version, pending=[*left_pending, *slices])
-        figures = _overwrite(frame, self.path(table), slice_by, "dynamic", {"slices": f"collect_set(string({column}))"})
+        measures["slices"] = f"collect_set(string({column}))"
+        figures = _overwrite(frame, self.path(table), slice_by, "dynamic", measures)
         for emptied in set(slices) - set(figures["slices"]):
             folder = Location(self.spark, f"{self.path(table)}/{column}={emptied}")
             if folder.exists():
@@ -131,18 +164,41 @@ class Warehouse:
         self._note(table, frame, slice_by, version, pending=left_pending)
         return figures
 
+    def store(
+        self, table: str, frame: DataFrame, slice_by: Sequence[str], slices: Collection[str] | None, **measures: str
+    ) -> Figures:
+        """Replace the named slices, or the whole table if `slices` is None."""
+        if slices is None:
+            return self.write(table, frame, slice_by, **measures)
+        return self.replace_slices(table, frame, slice_by, slices, **measures)
+
     def append(self, table: str, frame: DataFrame) -> None:
-        """Add rows to a log. Unlike the other writes, repeating it adds them again."""
+        """Add rows to a table without slices. Unlike the other writes, repeating it adds them again."""
         frame.write.mode("append").parquet(self.path(table))
         self._note(table, frame, (), None)
 
 
+def checked(job: Callable) -> Callable:
+    """Decorate a job whose first argument is a warehouse, so that no table it writes is read if it stops."""
+
+    @wraps(job)
+    def run(warehouse: Warehouse, *arguments, **options):
+        with warehouse.on_approval() as draft:
+            return job(draft, *arguments, **options)
+
+    return run
+
+
 def quoted(column: str) -> str:
     """A column name, whatever its characters, as Spark SQL reads it."""
     return "`" + column.replace("`", "``") + "`"
 
 
-def _overwrite(frame: DataFrame, path: str, slice_by: Sequence[str], mode: str, measures: dict[str, str]) -> Figures:
+def _overwrite(
+    frame: DataFrame, path: str, slice_by: Sequence[str], mode: str, measures: dict[str, str], expected_rows: int = 0
+) -> Figures:
     counted, figures = observed(frame, **measures)
-    counted.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*slice_by).parquet(path)
+    options = {"partitionOverwriteMode": mode, "parquet.page.row.count.limit": PAGE_ROWS}
+    options |= file_options(frame.sparkSession, expected_rows)
+    counted.write.mode("overwrite").options(**options).partitionBy(*slice_by).parquet(path)
     return figures()
