@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from flowledger.functions.instants import CLOCK_PATTERN
 
 NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+# Spelling out an exponent of more digits would take megabytes, so such an id is taken for a code.
+EXPONENT_DIGITS = 6
 
 
 def _finite_number(text: Column, pattern: str) -> Column:
@@ -34,13 +36,13 @@ def read_date(text: Column) -> Column:
 def plain_id(text: Column) -> Column:
     """Undo a spreadsheet's saving of an id as a number: '120.0' and '1.2E2' become '120'.
 
-    Ids such as '007', '120.5' and 'CP12' stay as written. No float is involved, so long
-    ids keep every digit.
+    Ids such as '007', '120.5' and 'CP12' stay as written. The digits are put together as text,
+    so long ids keep every one.
     """
-    has_point_or_exponent = text.rlike(rf"^(?=\d*[.eE]){NUMBER_PATTERN}\z")
+    written_so = text.rlike(rf"^(?=\d*[.eE])(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{{1,{EXPONENT_DIGITS}}})?\z")
     mantissa = F.substring_index(F.upper(text), "E", 1)
     exponent = F.coalesce(F.regexp_substr(text, F.lit("(?<=[eE]).+")).try_cast("int"), F.lit(0))
-    significant_digits = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
-    digits_before_point = F.length(F.substring_index(mantissa, ".", 1)) + exponent.cast("bigint")
-    is_whole = significant_digits <= digits_before_point
-    return F.coalesce(F.when(has_point_or_exponent & is_whole, text.try_cast("decimal(38, 0)").cast("string")), text)
+    significant = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    before_point = F.greatest(F.try_add(F.length(F.substring_index(mantissa, ".", 1)), exponent), F.lit(0))
+    digits = F.regexp_replace(F.concat(F.lit("0"), F.rpad(significant, before_point, "0")), r"^0+(?=\d)", "")
+    return F.when(written_so & (F.length(significant) <= before_point), digits).otherwise(text)

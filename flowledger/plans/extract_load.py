@@ -11,10 +11,13 @@ from flowledger.settings import Settings
 from flowledger.sources import extracts
 from flowledger.sources.documents import EXPORTS, read_document_files
 from flowledger.sources.extracts import EXTRACTS, SOURCE_OF_SHEET, ExtractTable
-from flowledger.sources.scratch import checkpoint
+from flowledger.sources.scratch import checkpoint, measure
 from flowledger.sources.tables import as_declared, table_path
 from flowledger.sources.warehouse import Warehouse
 
+# About as much CSV as one task should parse.
+TASK_BYTES = 16 * 2**20
+
 
 def stop_on_rejected_files(files: DataFrame, settings: Settings) -> None:
     """Stop a strict run on the first file that cannot be loaded, naming its sheet and what it lacks."""
@@ -32,21 +35,28 @@ def load_extracts(warehouse: Warehouse, folder: str, extract: ExtractTable, sett
     table = f"raw.{extract.name}_extract"
     files = extracts.read_extract_files(warehouse.spark, folder, extract.sheets)
     stop_on_rejected_files(files, settings)
-    # Files may be tiny or huge. Each is opened once, and their records are spread evenly for the rest.
-    pieces = checkpoint(extracts.cut_files(files, extract).hint("rebalance"))
-    records = extracts.parse_records(pieces, extract)
+    records = checkpoint(extracts.parse_records(_spread(files, extract), extract))
     malformed = records.where("reason is not null").select("file_id", "sheet", "record_no", "record", "reason")
     settings.stop_if_strict(malformed, "records have too few or too many fields")
-    rows = records.where("reason is null").select("file_id", "sheet", *extract.headings.values())
+    rows = records.where("record_no is not null and reason is null")
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.write(table, rows),
+        lambda: warehouse.write(table, rows.select("file_id", "sheet", *extract.headings.values())),
         lambda: warehouse.write(f"{table}_rejected_record", malformed),
-        lambda: warehouse.write(f"{table}_rejected_file", extracts.rejected_files(pieces)),
+        lambda: warehouse.write(f"{table}_rejected_file", extracts.rejected_files(records)),
     )
     return table
 
 
+def _spread(files: DataFrame, extract: ExtractTable) -> DataFrame:
+    """The files' records in even tasks. Small files are only bundled; records are shuffled if a file is large."""
+    sizes = measure(files, total="coalesce(sum(file_bytes), 0)", large=f"count_if(file_bytes > {TASK_BYTES})")
+    pieces = extracts.cut_files(files, extract)
+    if sizes["large"]:
+        return pieces.hint("rebalance")
+    return pieces.coalesce(max(sizes["total"] // TASK_BYTES, files.sparkSession.sparkContext.defaultParallelism))
+
+
 def load_sheets(warehouse: Warehouse, folder: str, settings: Settings = Settings()) -> dict[str, DataFrame]:
     """Load all four sheets' files, and return their rows by source table, in that table's declared schema."""
     tables = for_each(warehouse.spark, lambda extract: load_extracts(warehouse, folder, extract, settings), EXTRACTS)

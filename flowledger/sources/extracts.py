@@ -138,11 +138,12 @@ def unpack_extracts(extracts: DataFrame, folder: str) -> None:
 
 
 def read_extract_files(spark: SparkSession, folder: str, sheets: tuple[str, ...] = ("*",)) -> DataFrame:
-    """The files `<sheet>-<file_id>.csv` of a folder, one row each: file_id, sheet, csv_text."""
+    """The files `<sheet>-<file_id>.csv` of a folder, one row each: file_id, sheet, file_bytes, csv_text."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"{{{','.join(sheets)}}}-*.csv").load(folder)
     return files.select(
         F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint").alias("file_id"),
         F.try_url_decode(F.regexp_extract("path", _FILE_NAME, 1)).alias("sheet"),
+        F.col("length").alias("file_bytes"),
         F.col("content").cast("string").alias("csv_text"),
     )
 
@@ -197,24 +198,25 @@ def cut_files(files: DataFrame, table: ExtractTable) -> DataFrame:
 
 
 def rejected_files(pieces: DataFrame) -> DataFrame:
-    """From `cut_files`, the files that cannot be loaded, with their missing and extra columns and the `reason`."""
+    """From `parse_records`, the files that cannot be loaded, with missing and extra columns and the `reason`."""
     reason = "if(header_fault.missing_columns = '', 'repeated_column', 'missing_columns') as reason"
     return pieces.where("record_no is null").selectExpr("file_id", "sheet", "header_fault.*", reason)
 
 
 def parse_records(pieces: DataFrame, table: ExtractTable) -> DataFrame:
-    """From `cut_files`, the records with their typed columns. An empty field, quoted or not, is null.
+    """The rows of `cut_files`, with typed columns for each record. An empty field, quoted or not, is null.
 
-    `reason` is null for a record with as many fields as its header.
+    `reason` is null for a record with as many fields as its header. Only the others keep their text.
     """
     # As a generator, the split runs once per record however many filters and columns use it.
-    records = pieces.where("record_no is not null").withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+    records = pieces.withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
     texts = (
         F.nullif(_unquoted(F.get("fields", F.col("places")[place])), F.lit("")).alias(column)
         for place, column in enumerate(table.headings.values())
     )
     reason = F.expr("""
-        case when size(fields) < width then 'too_few_fields'
-             when size(fields) > width then 'too_many_fields' end as reason""")
+        case when array_size(fields) < width then 'too_few_fields'
+             when array_size(fields) > width then 'too_many_fields' end as reason""")
     typed = {column: _READERS[kind](F.col(column)) for column, kind in table.types.items()}
-    return records.select("file_id", "sheet", "record_no", "record", reason, *texts).withColumns(typed)
+    parsed = records.select("file_id", "sheet", "header_fault", "record_no", "record", reason, *texts)
+    return parsed.withColumns(typed | {"record": F.expr("if(reason is null, null, record)")})

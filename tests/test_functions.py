@@ -83,6 +83,10 @@ def test_ids_saved_as_numbers_become_digits(check):
         "1.2E2": "120",
         "1200e-1": "120",
         "0.0": "0",
+        "0e-5": "0",
+        "00.012E3": "12",
+        "1E40": "1" + "0" * 40,
+        "1.5E400": "15" + "0" * 399,
         "1.1000000018E10": "11000000018",
         "9007199254740993123.00": "9007199254740993123",
     }
