@@ -1,6 +1,6 @@
 """Turn raw payment facts, entity exports and exchange rates into a GBP money-flow network."""
 
-from flowledger.plans.build import build_warehouse, restate_month
+from flowledger.plans.build import build_warehouse, restate_month, revalue
 from flowledger.plans.drop import Drop
 from flowledger.plans.gold import read_network
 from flowledger.reports.star_map import StarMap
@@ -18,4 +18,5 @@ __all__ = [
     "build_warehouse",
     "read_network",
     "restate_month",
+    "revalue",
 ]

@@ -1,4 +1,4 @@
-"""The kind and the canonical text of JSON values held as variants."""
+"""Strict JSON parsing, and the kind and the canonical text of JSON values held as variants."""
 
 from itertools import chain
 
@@ -11,6 +11,16 @@ _KIND_BY_FIRST_CHARACTER = {'"': "string", "[": "array", "{": "object", "t": "bo
 _TOKEN_PATTERN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*|.'
 # Enough optional decimals for the smallest double.
 _PLAIN_NUMBER_FORMAT = "0." + "#" * 340
+# Standard JSON only, with strings, numbers and nesting of any size.
+_PARSER_OPTIONS = {
+    **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+
+
+def read_json(text: Column | str, data_type: str) -> Column:
+    """The parts of a JSON text that the type names. All others are checked, but not kept."""
+    return F.from_json(text, data_type, _PARSER_OPTIONS)
 
 
 def json_kind(value: Column) -> Column:

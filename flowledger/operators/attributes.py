@@ -12,18 +12,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.functions.json_values import json_kind, json_text
+from flowledger.functions.json_values import json_kind, json_text, read_json
 from flowledger.sources.warehouse import quoted
 
-ATTRIBUTES_TYPE = "array<struct<name: string, value: variant, valueType: string>>"
-# A table cannot be wider than this and stay usable. Any further names go into a map, under the same names.
-MAX_ATTRIBUTE_COLUMNS = 5000
-OVERFLOW_COLUMN = "more_attributes"
+ATTRIBUTE_TYPE = "struct<name: string, value: variant, valueType: string>"
 
 
 def named_attributes() -> Column:
     """The elements of `attributes_json` that have a name: name, value and valueType."""
-    listed = F.parse_json("attributes_json").try_cast(ATTRIBUTES_TYPE)
+    listed = F.transform(read_json("attributes_json", "array<variant>"), lambda entry: entry.try_cast(ATTRIBUTE_TYPE))
     return F.filter(listed, lambda attribute: attribute["name"].isNotNull())
 
 
@@ -61,9 +58,8 @@ def list_cells(entities: DataFrame, key: str) -> DataFrame:
 
 
 def filled_columns(entities: DataFrame) -> list[str]:
-    """The column names that entities `with_cells` fill: all of them, or the commonest that fit into a table."""
-    names = entities.select(F.explode("cells.column_name").alias("name")).groupBy("name").count()
-    return [row.name for row in names.orderBy(F.desc("count"), "name").take(MAX_ATTRIBUTE_COLUMNS)]
+    """All column names that entities `with_cells` fill."""
+    return [name for (name,) in entities.select(F.explode("cells.column_name")).distinct().collect()]
 
 
 def _headings(names: Iterable[str]) -> dict[str, str]:
@@ -80,21 +76,12 @@ def _headings(names: Iterable[str]) -> dict[str, str]:
 
 
 def widen(entities: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give entities `with_cells` a text column for each of `names` instead; null where it is not filled.
-
-    A table of the greatest width also gets the map `more_attributes`, with the cells of all other names.
-    """
+    """Give entities `with_cells` a text column for each of `names` instead; null where it is not filled."""
     entries = F.transform(_winning_cells(), lambda cell: F.struct(cell["column_name"], cell["value_text"]))
     columns = [F.try_element_at("cells", F.lit(name)).alias(heading) for name, heading in _headings(names).items()]
-    if len(names) == MAX_ATTRIBUTE_COLUMNS:
-        columns.append(F.map_filter("cells", lambda name, _: ~name.isin(*names)).alias(OVERFLOW_COLUMN))
     return entities.withColumn("cells", F.map_from_entries(entries)).select("*", *columns).drop("cells")
 
 
 def attribute_of(wide: DataFrame, name: str) -> Column:
-    """One attribute column of a wide table, wherever it is kept; all null if no entity fills it."""
-    if name in wide.columns:
-        return F.col(quoted(name))
-    if OVERFLOW_COLUMN in wide.columns:
-        return F.try_element_at(OVERFLOW_COLUMN, F.lit(name))
-    return F.lit(None).cast("string")
+    """One attribute column of a wide table; all null if no entity fills it."""
+    return F.col(quoted(name)) if name in wide.columns else F.lit(None).cast("string")

@@ -11,13 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.functions.instants import day_and_time_ms, timestamp_ms
+from flowledger.functions.instants import day_and_time_ms, month_label, timestamp_ms
 from flowledger.operators.rates import RateBook
 from flowledger.sources.tables import FEE_SCHEMA, PAYMENT_FEED_SCHEMA, TRANSACTION_SCHEMA
 
 # Rate ids need not be unique, so the start of the point is kept as well.
 RATE_COLUMNS = ("fx_rate_id", "fx_rate", "fx_valid_from_ms")
 PRICE_COLUMNS = (*RATE_COLUMNS, "gbp_amount")
+MATCH_COLUMNS = ("fx_instant_ms", "fx_rate_id", "fx_rate", "fx_quarantine_reason")
+BAD_KEY = "bad_key"
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,10 @@ class Stream:
     def dropped_table(self) -> str:
         return f"shape.{self.name}_dropped"
 
+    def month_slice(self) -> Column:
+        """The slice in which a landed fact is stored: its month, or 'all' for fees, which are not landed by month."""
+        return F.lit("all") if self.layout is FEE else month_label(self.layout.date)
+
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add `stream`: 'deposit', 'withdrawal' or 'fee'."""
         return rows.selectExpr(f"{self.kind_column or repr(self.name)} as stream", "*")
@@ -109,20 +115,27 @@ STREAMS = (DEPOSITS, WITHDRAWALS, FEES)
 
 def match_rates(rows: DataFrame, layout: FactLayout, book: RateBook) -> DataFrame:
     """Every row with its instant, and either the rate in force or the reason there is none."""
-    return book.match(rows.withColumn("fx_instant_ms", layout.instant()), layout.currency)
+    return book.match(rows.withColumn("fx_instant_ms", layout.instant()), layout.currency, layout.key)
 
 
-def appraise(rows: DataFrame, layout: FactLayout, book: RateBook) -> DataFrame:
-    """Every row with either the price columns or a `quarantine_reason`, never both.
+def apply_rates(matched: DataFrame, layout: FactLayout, trusted: str = "true") -> DataFrame:
+    """Rows from `match_rates` with either the price columns or a `quarantine_reason`, never both.
 
-    A missing rate is reported before a missing amount. Zero and negative amounts are priced.
+    A key that is not `trusted` is reported first, then a missing rate, then a missing amount.
+    Zero and negative amounts are priced.
     """
-    amount = F.col(layout.amount)
-    outcome = {column: F.when(amount.isNotNull(), F.col(column)) for column in RATE_COLUMNS} | {
-        "gbp_amount": amount * F.col("fx_rate"),
-        "quarantine_reason": F.coalesce("fx_quarantine_reason", F.when(amount.isNull(), "amount_missing")),
+    eligible = f"{trusted} and {layout.amount} is not null"
+    outcome = {column: f"if({eligible}, {column}, null)" for column in RATE_COLUMNS} | {
+        "gbp_amount": f"if({trusted}, {layout.amount} * fx_rate, null)",
+        "quarantine_reason": f"""
+            coalesce(if({trusted}, null, '{BAD_KEY}'), fx_quarantine_reason, if({eligible}, null, 'amount_missing'))""",
     }
-    return match_rates(rows, layout, book).withColumns(outcome).drop("fx_quarantine_reason")
+    return matched.withColumns({column: F.expr(sql) for column, sql in outcome.items()}).drop("fx_quarantine_reason")
+
+
+def appraise(rows: DataFrame, layout: FactLayout, book: RateBook) -> DataFrame:
+    """Match rows to their rates, and `apply_rates`."""
+    return apply_rates(match_rates(rows, layout, book), layout)
 
 
 def promote(rows: DataFrame, layout: FactLayout, book: RateBook) -> DataFrame:

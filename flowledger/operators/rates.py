@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.functions.parsing import read_rate
 from flowledger.operators.asof import Timelines
+from flowledger.operators.joins import fits_broadcast, salted_lookup, stack
 from flowledger.settings import BASE_CURRENCY
 from flowledger.sources.documents import RATES, document_field, parse_documents
+from flowledger.sources.scratch import Figures, measure
 
 EXPORT_ORDER = ("doc_id", "point_no")
+POINT_KEY = ["currency", "valid_from_ms"]
 NO_RATE_POINT = "fx_no_rate_point"
+UNKNOWN_CURRENCY = "fx_unknown_currency"
 
 # Column -> the name of its field in a document's `fieldOrder`.
 TUPLE_FIELDS = {
@@ -22,6 +27,8 @@ TUPLE_FIELDS = {
     "valid_till_ms": "validTillEpochMs",
     "rate": "rateStr",
 }
+DOCUMENT_COLUMNS = ("doc_status", "missing_keys", "from_ms", "till_ms", "point_count")
+COVERAGE = {"from_ms": "min(from_ms)", "till_ms": "max(till_ms)"}
 POINT_FAULT = """
     case when currency is null then 'missing_currency'
          when valid_from_ms is null or valid_till_ms is null then 'missing_bound'
@@ -35,6 +42,11 @@ class Coverage:
     from_ms: int | None = None
     till_ms: int | None = None
 
+    @classmethod
+    def of(cls, figures: Figures) -> Coverage:
+        """From the `COVERAGE` aggregates."""
+        return cls(figures["from_ms"], figures["till_ms"])
+
     def too_early(self, instant: str) -> Column:
         return F.lit(False) if self.from_ms is None else F.col(instant) < self.from_ms
 
@@ -45,32 +57,25 @@ class Coverage:
         return self.too_early(instant) | self.too_late(instant)
 
 
-def export_extent(documents: DataFrame) -> DataFrame:
-    """One row: the coverage that the accepted documents declare, and how many `points` they hold."""
-    return parse_documents(documents, RATES).agg(
-        F.min(document_field("meta.coverage.fromEpochMs", "bigint")).alias("from_ms"),
-        F.max(document_field("meta.coverage.tillEpochMs", "bigint")).alias("till_ms"),
-        F.coalesce(F.sum(RATES.actual_count()), F.lit(0)).alias("points"),
-    )
-
-
-def declared_coverage(documents: DataFrame) -> Coverage:
-    """From the earliest start to the latest end that an accepted document declares."""
-    return Coverage(*export_extent(documents).select("from_ms", "till_ms").first())
-
-
-def exported_points(documents: DataFrame) -> DataFrame:
-    """One row per tuple of the accepted documents, read by its own document's field order.
+def unpick_rates(documents: DataFrame) -> DataFrame:
+    """One row per tuple, read by its own document's field order, and at least one row per document.
 
-    `reason` says why a point is unusable, and is null for the rest.
+    Each row also has the `DOCUMENT_COLUMNS`. `reason` says why a point is unusable, and is null for the rest.
     """
     order = document_field("meta.tuple.fieldOrder", "array<string>")
     places = ((F.array_position(order, field) - 1).cast("int").alias(column) for column, field in TUPLE_FIELDS.items())
+    about = {
+        "from_ms": document_field("meta.coverage.fromEpochMs", "bigint"),
+        "till_ms": document_field("meta.coverage.tillEpochMs", "bigint"),
+        "point_count": RATES.actual_count(),
+        "place": F.struct(*places),
+    }
+    carried = ("doc_id", *DOCUMENT_COLUMNS)
     tuples = (
         parse_documents(documents, RATES)
-        .withColumn("place", F.struct(*places))
-        .select("doc_id", "place", F.explode(RATES.series("array<array<string>>")).alias("currency", "series"))
-        .select("doc_id", "place", "currency", F.posexplode("series.points").alias("position", "point"))
+        .withColumns(about)
+        .selectExpr(*carried, "place", "inline_outer(body)")
+        .selectExpr(*carried, "place", "currency", "posexplode_outer(points) as (position, point)")
     )
 
     def read(column: str) -> Column:
@@ -79,10 +84,32 @@ def exported_points(documents: DataFrame) -> DataFrame:
 
     # As a generator, the reading is done once; a filter on `reason` would be pushed down and repeat it.
     values = F.inline(F.array(F.struct(*map(read, TUPLE_FIELDS))))
-    points = tuples.select("currency", values, "doc_id", F.expr("position + 1L as point_no"))
+    points = tuples.select("currency", values, *carried, F.expr("position + 1L as point_no"))
     return points.withColumn("reason", F.expr(POINT_FAULT))
 
 
+def points_of(unpicked: DataFrame) -> DataFrame:
+    """The tuples of the accepted documents, faulty ones included."""
+    return unpicked.where("point_no is not null").drop(*DOCUMENT_COLUMNS)
+
+
+def extent_of(unpicked: DataFrame) -> DataFrame:
+    """One row: the coverage that the accepted documents declare, and how many `points` they hold."""
+    documents = unpicked.select("doc_id", "from_ms", "till_ms", "point_count").distinct()
+    totals = COVERAGE | {"points": "coalesce(sum(point_count), 0)"}
+    return documents.agg(*(F.expr(total).alias(name) for name, total in totals.items()))
+
+
+def declared_coverage(documents: DataFrame) -> Coverage:
+    """From the earliest start to the latest end that an accepted document declares."""
+    return Coverage.of(measure(unpick_rates(documents), **COVERAGE))
+
+
+def exported_points(documents: DataFrame) -> DataFrame:
+    """The `points_of` the documents."""
+    return points_of(unpick_rates(documents))
+
+
 def usable_points(points: DataFrame) -> DataFrame:
     """The usable exported points, with their bounds as timestamps too."""
     return points.where("reason is null").selectExpr(
@@ -97,6 +124,27 @@ def usable_points(points: DataFrame) -> DataFrame:
     )
 
 
+def read_messages(messages: DataFrame) -> DataFrame:
+    """Rate messages with their `rate` and, if they are unusable, the `reason`."""
+    return messages.withColumn("rate", read_rate(F.col("rate_str"))).withColumn("reason", F.expr(POINT_FAULT))
+
+
+def upsert_points(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """One point per currency and start: that of the highest message id, else the one exported last."""
+    stored = stored if "origin" in stored.columns else stored.selectExpr("*", "'export' as origin")
+    candidates = stack([stored, messages.selectExpr("*", "'added' as origin")])
+    winner = f"struct(message_id, {', '.join(EXPORT_ORDER)}, valid_till_ms, rate_id, rate)"
+    return (
+        candidates.groupBy(*POINT_KEY)
+        .agg(F.expr(f"max({winner}) as winner"), F.expr("any(origin != 'added') as exported"))
+        .selectExpr(
+            *POINT_KEY,
+            "winner.*",
+            "case when winner.message_id is null then 'export' when exported then 'revised' else 'added' end as origin",
+        )
+    )
+
+
 @dataclass(frozen=True)
 class RateBook:
     """All currencies' rates, loaded once and then used for any number of fact tables or batches."""
@@ -109,11 +157,11 @@ class RateBook:
         """Index usable points. Of points that start together, the one exported last counts."""
         return cls(Timelines.index(points, "currency", ["rate_id", "rate"], EXPORT_ORDER), coverage)
 
-    def match(self, facts: DataFrame, currency: str) -> DataFrame:
+    def match(self, facts: DataFrame, currency: str, spread_by: str = "fx_instant_ms") -> DataFrame:
         """Give each fact the rate in force at its `fx_instant_ms`, or else the first reason why there is none.
 
         Adds `fx_rate_id`, `fx_rate`, `fx_valid_from_ms` and `fx_quarantine_reason`. The base
-        currency has rate 1 and no point, at any known instant.
+        currency has rate 1 and no point, at any known instant. `spread_by` should tell facts apart.
         """
         is_base = F.col(currency) == BASE_CURRENCY
         uncovered = self.coverage.excludes("fx_instant_ms")
@@ -122,7 +170,7 @@ class RateBook:
             F.when(F.isnull(currency), "fx_missing_currency")
             .when(F.isnull("fx_instant_ms"), "fx_missing_instant")
             .when(is_base, None)
-            .when(~F.col("has_series"), "fx_unknown_currency")
+            .when(~F.col("has_series"), UNKNOWN_CURRENCY)
             .when(uncovered, "fx_out_of_coverage")
             .when(F.isnull("rate"), NO_RATE_POINT)
         )
@@ -132,5 +180,16 @@ class RateBook:
             "fx_valid_from_ms": F.when(by_point, F.col("valid_from_ms")),
             "fx_quarantine_reason": reason,
         }
-        joined = self.timelines.join(facts, currency, "fx_instant_ms")
-        return joined.withColumns(match).drop("has_series", "valid_from_ms", "rate_id", "rate")
+        return self._with_points(facts, currency, spread_by).withColumns(match).select(*facts.columns, *match)
+
+    def _with_points(self, facts: DataFrame, currency: str, spread_by: str) -> DataFrame:
+        """When the rates are too many to broadcast, facts that need none stay out of the shuffle.
+
+        The others are salted, because all fees of a day share one instant.
+        """
+        look_up = partial(self.timelines.join, series=currency, instant="fx_instant_ms")
+        if fits_broadcast(self.timelines.intervals_size):
+            return look_up(facts)
+        needs_rate = F.expr(f"({currency} != '{BASE_CURRENCY}') is true and fx_instant_ms is not null")
+        priced = salted_lookup(facts.where(needs_rate), [currency, "fx_instant_ms"], spread_by, look_up)
+        return stack([priced, facts.where(~needs_rate)])

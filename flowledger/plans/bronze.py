@@ -13,7 +13,7 @@ from flowledger.plans.accounting import StageReport, reconcile
 from flowledger.session import side_by_side
 from flowledger.settings import Period, Settings
 from flowledger.sources.tables import as_declared, require_columns
-from flowledger.sources.warehouse import Warehouse
+from flowledger.sources.warehouse import Warehouse, checked
 
 COUNTERPARTY_TABLE = "live.counterparty"
 MONTH_SLICE = ["month_slice"]
@@ -28,6 +28,7 @@ def _split_by_period(rows: DataFrame, stream: Stream, period: Period) -> tuple[D
     return inside, outside.selectExpr("*", f"if({day} is null, 'missing_date', 'out_of_period') as set_aside_reason")
 
 
+@checked
 def land_months(warehouse: Warehouse, stream: Stream, source: DataFrame, settings: Settings) -> StageReport:
     """Write a transaction stream as one slice per month, and the rows of other dates beside it."""
     inside, outside = _split_by_period(source, stream, settings.period)
@@ -41,6 +42,7 @@ def land_months(warehouse: Warehouse, stream: Stream, source: DataFrame, setting
     return StageReport(f"bronze.{stream.raw_table}", rows_in, landed["rows"], set_aside["rows"]).verified()
 
 
+@checked
 def replace_month(
     warehouse: Warehouse, stream: Stream, month: date, delivery: DataFrame, settings: Settings
 ) -> StageReport:
@@ -61,13 +63,20 @@ def replace_month(
     return StageReport(f"bronze.{table}.{label}", rows_in, replaced["rows"], set_aside["rows"]).verified()
 
 
+@checked
 def write_live(warehouse: Warehouse, table: str, source: str, rows: DataFrame) -> None:
     """Write the declared columns of `source`, found by name, as one live table. Stops if a row is lost."""
-    declared = as_declared(rows, source)
-    rows_in, written = side_by_side(warehouse.spark, rows.count, lambda: warehouse.write(table, declared))
-    reconcile(table, written, {"rows": rows_in})
+    declared, rows_in = as_declared(rows, source), rows.count()
+    reconcile(table, warehouse.write(table, declared, expected_rows=rows_in), {"rows": rows_in})
 
 
-def consolidate_months(warehouse: Warehouse, stream: Stream) -> None:
-    """Write a transaction stream's landed months as its one live table."""
-    write_live(warehouse, stream.live_table, stream.source, warehouse.read(stream.raw_table))
+@checked
+def consolidate_months(warehouse: Warehouse, stream: Stream, months: list[str] | None = None) -> None:
+    """Write a transaction stream's landed months, or the named ones, to its one live table. Stops if a row is lost."""
+    landed = warehouse.read(stream.raw_table)
+    landed = landed if months is None else landed.where(landed.month_slice.isin(months))
+    rows = as_declared(landed, stream.source).withColumn("month_slice", stream.month_slice())
+    rows_in, written = side_by_side(
+        warehouse.spark, landed.count, lambda: warehouse.store(stream.live_table, rows, MONTH_SLICE, months)
+    )
+    reconcile(stream.live_table, written, {"rows": rows_in})

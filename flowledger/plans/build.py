@@ -1,4 +1,4 @@
-"""Build the six layers from a drop, resume a build that stopped, or restate one month."""
+"""Build the six layers from a drop, resume a build that stopped, restate one month, or revalue all facts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -19,6 +19,7 @@ from flowledger.operators.rates import RateBook
 from flowledger.plans import bronze, gold, silver
 from flowledger.plans.accounting import StageReport, append_reports
 from flowledger.plans.drop import SHEETS, Drop
+from flowledger.plans.restatement import MonthUpdate
 from flowledger.session import in_job_group, shared_property
 from flowledger.settings import Settings, first_of_month
 from flowledger.sources.documents import COMPANIES, ENTITY_EXPORTS, EXPORTS, GROUPS, RATES, EntityExport
@@ -27,15 +28,21 @@ from flowledger.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 PROGRESS_FILE = "build.json"
+UNBUILT = "unbuilt"
 
 
 @dataclass(frozen=True)
 class Step:
-    """Writes `table`, and its side tables, from the tables that it `needs`."""
+    """Writes `table`, its `companions` and its side tables, from the tables that it `needs`."""
 
     table: str
     needs: tuple[str, ...]
-    write: Callable[[], StageReport | None]
+    write: Callable[[], list[StageReport] | StageReport | None]
+    companions: tuple[str, ...] = ()
+
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return self.table, *self.companions
 
 
 class DerivedSteps:
@@ -49,21 +56,21 @@ class DerivedSteps:
         """Each step comes after those whose tables it needs."""
         warehouse = self.warehouse
         dimensions = tuple(export.core_table for export in ENTITY_EXPORTS)
+        priced = tuple(stream.promoted_table for stream in STREAMS)
         mart = (gold.ENTITY_TABLE, gold.FLOW_TABLE)
         steps = [
             Step(stream.live_table, (stream.raw_table,), partial(bronze.consolidate_months, warehouse, stream))
             for stream in TRANSACTION_STREAMS
         ]
         for stream in STREAMS:
-            facts_and_rates = (stream.live_table, silver.RATE_TABLE)
-            steps.append(Step(stream.match_table, facts_and_rates, partial(self.match, stream)))
-            steps.append(Step(stream.promoted_table, facts_and_rates, partial(self.price, stream)))
+            needs, companions = (stream.live_table, silver.RATE_TABLE), (stream.match_table, stream.quarantine_table)
+            steps.append(Step(stream.promoted_table, needs, partial(self.price, stream), companions))
         for export, dimension in zip(ENTITY_EXPORTS, dimensions):
             steps.append(Step(export.wide_table, (dimension,), partial(self.widen, export)))
         return [
             *steps,
             Step(gold.ENTITY_TABLE, (*dimensions, bronze.COUNTERPARTY_TABLE), self.entities),
-            Step(gold.FLOW_TABLE, (gold.ENTITY_TABLE, *(stream.promoted_table for stream in STREAMS)), self.flows),
+            Step(gold.FLOW_TABLE, (gold.ENTITY_TABLE, *priced), self.flows, (gold.UNMATCHED_TABLE,)),
             Step(gold.NODE_TABLE, mart, partial(gold.write_nodes, warehouse)),
             Step(gold.EDGE_TABLE, mart, partial(gold.write_edges, warehouse, self.settings)),
         ]
@@ -72,10 +79,7 @@ class DerivedSteps:
     def rate_book(self) -> RateBook:
         return silver.load_rate_book(self.warehouse)
 
-    def match(self, stream: Stream) -> StageReport:
-        return silver.write_matches(self.warehouse, stream, self.warehouse.read(stream.live_table), self.rate_book)
-
-    def price(self, stream: Stream) -> StageReport:
+    def price(self, stream: Stream) -> list[StageReport]:
         live = self.warehouse.read(stream.live_table)
         return silver.write_priced_facts(self.warehouse, stream, live, lambda: self.rate_book, self.settings)
 
@@ -120,12 +124,14 @@ class BuildProgress:
     """
 
     def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
         self._file = warehouse.progress(PROGRESS_FILE)
         self._lock = threading.Lock()
         saved = self._file.read_json() or {}
-        self.generation: str = saved.get("generation", "unbuilt")
+        self.generation: str = saved.get("generation", UNBUILT)
         self.inputs: dict | None = saved.get("inputs")
-        self.finished: dict[str, list | None] = saved.get("finished", {})
+        self.finished: dict[str, list] = saved.get("finished", {})
+        self.versions: dict[str, str] = saved.get("versions", {})
         self.unfinished: list[str] = saved.get("unfinished", [])
 
     def _save(self) -> None:
@@ -144,17 +150,25 @@ class BuildProgress:
         self._save()
         return [step for step in steps if step.table in stale]
 
-    def finish(self, table: str, report: StageReport | None) -> None:
+    def finish(self, step: Step, reports: list[StageReport] | StageReport | None) -> None:
         """Record that a step wrote its tables and passed its checks."""
+        reports = [reports] if isinstance(reports, StageReport) else reports or []
+        versions = {table: self._warehouse.receipt(table)["version"] for table in step.tables}
         with self._lock:
-            self.finished[table] = report and astuple(report)
-            self.unfinished.remove(table)
+            self.finished[step.table] = [astuple(report) for report in reports]
+            self.versions |= versions
+            self.unfinished.remove(step.table)
             self._save()
-        log.info("wrote %s %s", table, report or "")
+        log.info("wrote %s %s", step.table, " ".join(map(str, reports)))
+
+    def is_as_built(self) -> bool:
+        """Whether every step is finished, and neither a feed nor anything else has changed a table since."""
+        unchanged = (self._warehouse.receipt(table).get("version") == built for table, built in self.versions.items())
+        return not self.unfinished and all(unchanged)
 
     def reports(self) -> list[StageReport]:
         """The reports of all finished steps, whichever run finished them."""
-        return [StageReport(*report) for report in self.finished.values() if report]
+        return [StageReport(*report) for reports in self.finished.values() for report in reports]
 
 
 def _run(warehouse: Warehouse, steps: list[Step], progress: BuildProgress) -> str:
@@ -163,7 +177,7 @@ def _run(warehouse: Warehouse, steps: list[Step], progress: BuildProgress) -> st
     def run_after(inputs: list[Future], step: Step) -> None:
         for written in inputs:
             written.result()
-        progress.finish(step.table, step.write())
+        progress.finish(step, step.write())
 
     running: dict[str, Future] = {}
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
@@ -188,27 +202,45 @@ def build_warehouse(drop: Drop, warehouse: Warehouse, resume: bool = False) -> s
     progress, inputs = BuildProgress(warehouse), drop.fingerprint()
     reusable = resume and inputs is not None and progress.inputs == inputs
     progress.inputs = inputs
-    lost = {step.table for step in steps if not (reusable and warehouse.has(step.table))}
+    lost = {step.table for step in steps if not (reusable and all(map(warehouse.has, step.tables)))}
     return _run(warehouse, progress.reopen(steps, lost), progress)
 
 
+def _rebuild_from(warehouse: Warehouse, change: Step, settings: Settings, shortcuts: dict[str, Callable]) -> str:
+    """Run a step that changes a landed table, and then all that depend on it.
+
+    `shortcuts` stand in for those steps, by table, provided that the warehouse is as it was built.
+    """
+    steps, progress = [change, *DerivedSteps(warehouse, settings).in_order()], BuildProgress(warehouse)
+    landed_earlier = {need for step in steps for need in step.needs} - {step.table for step in steps}
+    if change.table not in progress.versions or landed_earlier - set(progress.finished):
+        raise UnfinishedTableError(f"a build must have landed all sources before {change.table} can be changed")
+    if progress.is_as_built():
+        steps = [replace(step, write=shortcuts.get(step.table, step.write)) for step in steps]
+    # The warehouse no longer mirrors the drop, so a later build must not resume from it.
+    progress.inputs = None
+    return _run(warehouse, progress.reopen(steps, {change.table}), progress)
+
+
 def restate_month(
     warehouse: Warehouse, stream: Stream, month: date | str, delivery: DataFrame, settings: Settings = Settings()
 ) -> str:
-    """Replace one landed month of a transaction stream and rebuild only what depends on that stream.
+    """Replace one landed month of a transaction stream, and bring the later layers up to date.
 
-    The stream's other months are checked again too, because a restated id may clash with theirs.
-    A restatement that stops midway is completed by running it again.
+    Only that month is rewritten, and any that share an id with it; the run's reports then count those. After
+    a feed has changed the warehouse, or a run has stopped midway, all that depends on the stream is rebuilt.
     """
-    month, table = first_of_month(month), stream.raw_table
+    month = first_of_month(month)
     if not settings.period.start <= month < settings.period.end:
         raise UsageError(f"{month:%Y-%m} lies outside the period")
-    replace = partial(bronze.replace_month, warehouse, stream, month, delivery, settings)
-    steps = [Step(table, (), replace), *DerivedSteps(warehouse, settings).in_order()]
-    progress = BuildProgress(warehouse)
-    landed_earlier = {need for step in steps for need in step.needs} - {step.table for step in steps}
-    if not warehouse.has(table) or landed_earlier - set(progress.finished):
-        raise UnfinishedTableError("a build must have landed all sources before a month can be restated")
-    # The warehouse no longer mirrors the drop, so a later build must not resume from it.
-    progress.inputs = None
-    return _run(warehouse, progress.reopen(steps, {table}), progress)
+    change = Step(stream.raw_table, (), partial(bronze.replace_month, warehouse, stream, month, delivery, settings))
+    return _rebuild_from(warehouse, change, settings, MonthUpdate(warehouse, stream, month, settings).by_table())
+
+
+def revalue(warehouse: Warehouse, rate_messages: DataFrame, settings: Settings = Settings()) -> str:
+    """Upsert a supplier's revisions into the rate table, price every live fact again and republish the network.
+
+    The raw and live layers stay untouched. A run that stops midway is completed by running it again.
+    """
+    change = Step(silver.RATE_TABLE, (), partial(silver.revise_rates, warehouse, rate_messages))
+    return _rebuild_from(warehouse, change, settings, {})

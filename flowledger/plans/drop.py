@@ -25,9 +25,9 @@ from flowledger.operators.keys import split_by_key
 from flowledger.session import for_each, shared_property, side_by_side
 from flowledger.settings import Settings
 from flowledger.sources import documents
-from flowledger.sources.documents import COMPANIES, EXPORTS, GROUPS, RATES, EntityExport
+from flowledger.sources.documents import COMPANIES, ENTITY_EXPORTS, EXPORTS, GROUPS, RATES, EntityExport
 from flowledger.sources.files import Location
-from flowledger.sources.scratch import checkpoint, observed, small_frame, spool
+from flowledger.sources.scratch import checkpoint, measured_checkpoint, observed, small_frame, spool
 from flowledger.sources.tables import (
     SCHEMAS,
     as_declared,
@@ -86,9 +86,17 @@ class Drop:
         rows = self.table(stream.source)
         return rows if stream is FEES else rows.where(self.settings.period.contains(stream.layout.date))
 
+    def _unread_records(self, export: EntityExport) -> DataFrame:
+        return documents.records_of(documents.unpick_pages(self.table(export.table), export))
+
+    @shared_property
+    def _records(self) -> list[DataFrame]:
+        with documents.reading_records(self.spark):
+            return for_each(self.spark, lambda export: checkpoint(self._unread_records(export)), ENTITY_EXPORTS)
+
     def records(self, export: EntityExport) -> DataFrame:
         """Every company or group record of the accepted pages, superseded ones and those without id included."""
-        return documents.records_of(documents.unpick_pages(self.table(export.table), export))
+        return self._records[ENTITY_EXPORTS.index(export)]
 
     def dimension(self, export: EntityExport) -> DataFrame:
         """One flat row per company or group."""
@@ -103,8 +111,8 @@ class Drop:
 
     @shared_property
     def rate_book(self) -> rates.RateBook:
-        points, coverage = side_by_side(self.spark, lambda: checkpoint(self.rate_points()), self.rate_coverage)
-        return rates.RateBook.load(points, coverage)
+        unpicked, declared = measured_checkpoint(rates.unpick_rates(self.table(RATES.table)), **rates.COVERAGE)
+        return rates.RateBook.load(rates.usable_points(rates.points_of(unpicked)), rates.Coverage.of(declared))
 
     def _promoted(self, streams: Sequence[Stream]) -> DataFrame:
         layout = streams[0].layout
@@ -132,11 +140,12 @@ class Drop:
 
     def groups_and_companies(self) -> list[DataFrame]:
         """Their keys and names, unpicked once."""
-        return side_by_side(
-            self.spark,
-            lambda: spool(self.dimension(GROUPS).select(GROUPS.key, GROUPS.name)),
-            lambda: spool(self.dimension(COMPANIES).select(COMPANIES.key, COMPANIES.name, "parent_group_id")),
-        )
+
+        def narrow(export: EntityExport, *more: str) -> DataFrame:
+            return spool(current_records(self._unread_records(export), export).select(export.key, export.name, *more))
+
+        with documents.reading_records(self.spark):
+            return side_by_side(self.spark, lambda: narrow(GROUPS), lambda: narrow(COMPANIES, "parent_group_id"))
 
     def entity_rows(self) -> DataFrame:
         """The entity dimension, yet to be stored."""

@@ -14,8 +14,8 @@ from flowledger.operators.network import Network
 from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, StageReport, reconcile, reconcile_measures
 from flowledger.session import side_by_side
 from flowledger.settings import Settings
-from flowledger.sources.scratch import checkpoint, measure, observed
-from flowledger.sources.warehouse import Warehouse
+from flowledger.sources.scratch import measure, measured_checkpoint, observed
+from flowledger.sources.warehouse import Warehouse, checked
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,7 @@ EDGE_TABLE = "curated.edge"
 MONTH = ["month"]
 
 
+@checked
 def write_entities(
     warehouse: Warehouse, groups: DataFrame, companies: DataFrame, counterparties: DataFrame, settings: Settings
 ) -> StageReport:
@@ -63,6 +64,7 @@ def read_entities(warehouse: Warehouse) -> Entities:
     return Entities(warehouse.read(ENTITY_TABLE), warehouse.figures(ENTITY_TABLE))
 
 
+@checked
 def write_flows(
     warehouse: Warehouse, transactions: DataFrame, fees: DataFrame, entities: Entities, settings: Settings
 ) -> StageReport:
@@ -82,6 +84,7 @@ def write_flows(
     return StageReport(f"gold.{FLOW_TABLE}", promoted["txn_count"], placed["txn_count"], set_aside["txn_count"])
 
 
+@checked
 def write_nodes(warehouse: Warehouse) -> None:
     """Publish the nodes from the data_mart alone. Every end of a flow must be exactly one node."""
     nodes = network.nodes_of(warehouse.read(FLOW_TABLE), read_entities(warehouse))
@@ -92,22 +95,32 @@ def write_nodes(warehouse: Warehouse) -> None:
 
 
 def add_nodes(warehouse: Warehouse, some_flows: DataFrame) -> None:
-    """Publish the ends of some flows too, without reading the others. No published node is taken away."""
-    published = warehouse.read(NODE_TABLE)
-    new = network.nodes_of(some_flows, read_entities(warehouse)).join(published, "node_id", "left_anti")
-    warehouse.write(NODE_TABLE, checkpoint(stack([published, new]).hint("rebalance")))
+    """Append those ends of some flows that are not published yet. Doing so again adds nothing."""
+    ends = network.nodes_of(some_flows, read_entities(warehouse))
+    new, found = measured_checkpoint(
+        ends.join(warehouse.read(NODE_TABLE), "node_id", "left_anti"), ends_without_node="count_if(node_shape is null)"
+    )
+    reconcile(NODE_TABLE, found, {"ends_without_node": 0})
+    if found["rows"]:
+        warehouse.append(NODE_TABLE, new)
+
+
+def in_months(rows: DataFrame, months: list[str] | None) -> DataFrame:
+    """The flows, edges or unmatched facts of the months that start on these days; all of them for None."""
+    return rows if months is None else rows.where(rows.month.cast("string").isin(months))
 
 
-def write_edges(warehouse: Warehouse, settings: Settings) -> None:
-    """Publish the edges from the data_mart alone. Their rows and measures must equal the flows'."""
-    money_flows = warehouse.read(FLOW_TABLE)
+@checked
+def write_edges(warehouse: Warehouse, settings: Settings, months: list[str] | None = None) -> None:
+    """Publish the edges, or those of some months, from the data_mart alone. They must equal the flows."""
+    money_flows = in_months(warehouse.read(FLOW_TABLE), months)
     edges = network.edges_of(money_flows, read_entities(warehouse))
     settings.stop_if_strict(edges.where("focal_company_name is null"), "edges have no company name")
     unnamed = "count_if(focal_company_name is null)"
     expected, written = side_by_side(
         warehouse.spark,
         lambda: measure(money_flows, **FLOW_TOTALS),
-        lambda: warehouse.write(EDGE_TABLE, edges, MONTH, unnamed=unnamed, **FLOW_TOTALS),
+        lambda: warehouse.store(EDGE_TABLE, edges, MONTH, months, unnamed=unnamed, **FLOW_TOTALS),
     )
     reconcile(EDGE_TABLE, written, {"rows": expected["rows"]})
     reconcile_measures(EDGE_TABLE, [written], expected)

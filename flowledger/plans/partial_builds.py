@@ -9,7 +9,7 @@ from __future__ import annotations
 from flowledger.operators.entities import ENTITY_SIZES
 from flowledger.operators.facts import STREAMS, Stream
 from flowledger.operators.flows import money_flows
-from flowledger.plans import gold, silver
+from flowledger.plans import bronze, gold, silver
 from flowledger.plans.drop import Drop
 from flowledger.session import for_each, side_by_side
 from flowledger.sources.documents import RATES
@@ -28,19 +28,33 @@ def entity_table(drop: Drop, warehouse: Warehouse) -> Warehouse:
     return warehouse
 
 
-def shape_layer(drop: Drop, warehouse: Warehouse) -> Warehouse:
-    """The promoted and the quarantined facts of all three streams."""
+def match_tables(drop: Drop, warehouse: Warehouse) -> Warehouse:
+    """The live facts of all three streams, the `rate_table`, and the matches between them."""
+    book = silver.load_rate_book(rate_table(drop, warehouse))
+
+    def match(stream: Stream) -> None:
+        bronze.write_live(warehouse, stream.live_table, stream.source, drop.live(stream))
+        silver.write_matches(warehouse, stream, warehouse.read(stream.live_table), book)
+
+    for_each(drop.spark, match, STREAMS)
+    return warehouse
+
+
+def shape_layer(drop: Drop, warehouse: Warehouse, with_matches: bool = False) -> Warehouse:
+    """The promoted and the quarantined facts of all three streams, and their matches if wanted."""
 
     def price(stream: Stream) -> None:
-        silver.write_priced_facts(warehouse, stream, drop.live(stream), lambda: drop.rate_book, drop.settings)
+        silver.write_priced_facts(
+            warehouse, stream, drop.live(stream), lambda: drop.rate_book, drop.settings, with_matches=with_matches
+        )
 
     for_each(drop.spark, price, STREAMS)
     return warehouse
 
 
-def shape_and_rates(drop: Drop, warehouse: Warehouse) -> Warehouse:
+def shape_and_rates(drop: Drop, warehouse: Warehouse, with_matches: bool = False) -> Warehouse:
     """The `shape_layer`, and the `rate_table` that priced it."""
-    side_by_side(drop.spark, lambda: shape_layer(drop, warehouse), lambda: rate_table(drop, warehouse))
+    side_by_side(drop.spark, lambda: shape_layer(drop, warehouse, with_matches), lambda: rate_table(drop, warehouse))
     return warehouse
 
 

@@ -4,38 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.errors import ContractError
 from flowledger.operators import attributes, rates
 from flowledger.operators.entities import current_records, unused_records
-from flowledger.operators.facts import PRICE_COLUMNS, Stream, appraise, match_rates
+from flowledger.operators.facts import MATCH_COLUMNS, PRICE_COLUMNS, Stream, apply_rates, match_rates
 from flowledger.operators.joins import stack
 from flowledger.operators.keys import KeySplit, split_by_key
 from flowledger.operators.rates import NO_RATE_POINT, Coverage, RateBook
 from flowledger.plans.accounting import StageReport, reconcile
+from flowledger.plans.bronze import MONTH_SLICE
 from flowledger.session import side_by_side
 from flowledger.settings import Settings
 from flowledger.sources.documents import (
     RATES,
     EntityExport,
     Export,
-    parse_documents,
+    check_documents,
+    reading_records,
     records_of,
     rejected_documents,
     unpick_pages,
 )
-from flowledger.sources.scratch import checkpoint, measured_checkpoint
-from flowledger.sources.warehouse import Warehouse
+from flowledger.sources.scratch import checkpoint, measured_checkpoint, temporary_spool
+from flowledger.sources.warehouse import Warehouse, checked
 
 RATE_TABLE = "core.exchange_rate"
 COVERAGE_TABLE = "core.rate_coverage"
+REVISED_RATE_TABLE = "staging.revised_rate"
 
-# Priced and quarantined facts are stored in lots: one per build or feed batch. Facts that fell
-# into a gap in the rates get a lot of their own, so a late rate rewrites nothing else.
+# Priced and quarantined facts are stored in lots: one per built month or feed batch. Facts that
+# fell into a gap in the rates get a lot of their own, so a late rate rewrites nothing else.
 LOT = ["lot"]
-BUILD_LOT = "build"
+BUILD_LOT_PREFIX = "build-"
 GAP_LOT_SUFFIX = "-gap"
 
 
@@ -43,18 +46,20 @@ def stop_on_rejected_documents(documents: DataFrame, export: Export, settings: S
     """Stop a strict run on the first document that cannot be loaded, saying what it lacks."""
     if not settings.strict:
         return
-    if rejected := rejected_documents(parse_documents(documents, export)).orderBy("doc_id").first():
-        lack = "is not one JSON object" if rejected.reason == "not_json" else f"lacks {rejected.missing_keys}"
+    if rejected := check_documents(documents, export).where("status != 'accepted'").orderBy("doc_id").first():
+        lack = "is not one JSON object" if rejected.status == "not_json" else f"lacks {rejected.missing_keys}"
         raise ContractError(f"document {rejected.doc_id} of {export.table} {lack}")
 
 
+@checked
 def write_dimension(
     warehouse: Warehouse, export: EntityExport, documents: DataFrame, settings: Settings
 ) -> StageReport:
     """Write one flat row per company or group, and beside it the documents and records that were not used."""
     table = export.core_table
     stop_on_rejected_documents(documents, export, settings)
-    unpicked, read = measured_checkpoint(unpick_pages(documents, export), records="count(record_no)")
+    with reading_records(warehouse.spark):
+        unpicked, read = measured_checkpoint(unpick_pages(documents, export), records="count(record_no)")
     records = records_of(unpicked)
     settings.stop_if_strict(records.where(F.isnull(export.key)), f"records of {export.table} have no id")
     reasons = {reason: f"count_if(reason = '{reason}')" for reason in ("missing_id", "superseded")}
@@ -69,6 +74,7 @@ def write_dimension(
     ).verified()
 
 
+@checked
 def write_wide_dimension(warehouse: Warehouse, export: EntityExport, dimension: DataFrame) -> None:
     """Write companies or groups with one column for every attribute name found among them."""
     entities, read = measured_checkpoint(attributes.with_cells(dimension))
@@ -76,44 +82,58 @@ def write_wide_dimension(warehouse: Warehouse, export: EntityExport, dimension:
     reconcile(export.wide_table, written, read)
 
 
+@checked
 def write_rates(warehouse: Warehouse, documents: DataFrame, settings: Settings) -> StageReport:
     """Write the rate points and their declared coverage, and beside them the documents and points not used."""
     stop_on_rejected_documents(documents, RATES, settings)
     extent = {column: f"max({column})" for column in ("from_ms", "till_ms", "points")}
-    rejected = rejected_documents(parse_documents(documents, RATES))
-    points, declared, _ = side_by_side(
-        warehouse.spark,
-        lambda: checkpoint(rates.exported_points(documents)),
-        lambda: warehouse.write(COVERAGE_TABLE, rates.export_extent(documents), **extent),
-        lambda: warehouse.write(f"{RATE_TABLE}_rejected_document", rejected),
-    )
+    unpicked = checkpoint(rates.unpick_rates(documents))
+    points = rates.points_of(unpicked)
     faulty = points.where("reason is not null")
     settings.stop_if_strict(faulty, "rate points are faulty")
-    written, set_aside = side_by_side(
+    written, set_aside, declared, _ = side_by_side(
         warehouse.spark,
         lambda: warehouse.write(RATE_TABLE, rates.usable_points(points)),
         lambda: warehouse.write(f"{RATE_TABLE}_set_aside", faulty),
+        lambda: warehouse.write(COVERAGE_TABLE, rates.extent_of(unpicked), **extent),
+        lambda: warehouse.write(f"{RATE_TABLE}_rejected_document", rejected_documents(unpicked)),
     )
     return StageReport(f"silver.{RATE_TABLE}", declared["points"], written["rows"], set_aside["rows"]).verified()
 
 
+def revise_rates(warehouse: Warehouse, messages: DataFrame) -> None:
+    """Upsert rate messages into the rate table, and write the faulty ones beside it.
+
+    The result is staged first. If the last try stopped while it replaced the table, that is the starting point.
+    """
+    classified = rates.read_messages(messages)
+    if not warehouse.has(RATE_TABLE):
+        warehouse.write(RATE_TABLE, warehouse.read(REVISED_RATE_TABLE))
+    points = rates.upsert_points(warehouse.read(RATE_TABLE), classified.where("reason is null"))
+    warehouse.write(REVISED_RATE_TABLE, rates.usable_points(points.withColumn("reason", F.lit(None))))
+    warehouse.write(RATE_TABLE, warehouse.read(REVISED_RATE_TABLE))
+    warehouse.write(f"{RATE_TABLE}_revision_set_aside", classified.where("reason is not null").drop("rate").distinct())
+
+
 def load_rate_book(warehouse: Warehouse, table: str = RATE_TABLE) -> RateBook:
     """Index a written rate table, with the coverage that the exports declared."""
-    points, declared = warehouse.read(table), warehouse.figures(COVERAGE_TABLE)
-    return RateBook.load(points, Coverage(declared["from_ms"], declared["till_ms"]))
+    return RateBook.load(warehouse.read(table), Coverage.of(warehouse.figures(COVERAGE_TABLE)))
 
 
-def write_matches(warehouse: Warehouse, stream: Stream, live: DataFrame, book: RateBook) -> StageReport:
-    """Write one row per live fact with its rate, or the reason there is none. Facts stay as they are."""
-    matches = match_rates(live, stream.layout, book).select(
-        stream.layout.key, "fx_instant_ms", "fx_rate_id", "fx_rate", "fx_quarantine_reason"
-    )
+def _store_matches(warehouse: Warehouse, stream: Stream, matches: DataFrame, months: list[str] | None) -> int:
+    rows = matches.select(stream.layout.key, *MATCH_COLUMNS, stream.month_slice().alias("month_slice"))
     undecided = "count_if((fx_rate is null) = (fx_quarantine_reason is null))"
-    rows_in, written = side_by_side(
-        warehouse.spark, live.count, lambda: warehouse.write(stream.match_table, matches, undecided=undecided)
-    )
+    written = warehouse.store(stream.match_table, rows, MONTH_SLICE, months, undecided=undecided)
     reconcile(stream.match_table, written, {"undecided": 0})
-    return StageReport(f"silver.{stream.match_table}", rows_in, written["rows"]).verified()
+    return written["rows"]
+
+
+@checked
+def write_matches(warehouse: Warehouse, stream: Stream, live: DataFrame, book: RateBook) -> StageReport:
+    """Write only the match table: per live fact its rate, or the reason there is none. Facts stay as they are."""
+    matches = match_rates(live, stream.layout, book)
+    rows = side_by_side(warehouse.spark, live.count, lambda: _store_matches(warehouse, stream, matches, None))
+    return StageReport(f"silver.{stream.match_table}", *rows).verified()
 
 
 def validate_keys(stream: Stream, live: DataFrame, settings: Settings) -> KeySplit:
@@ -124,18 +144,21 @@ def validate_keys(stream: Stream, live: DataFrame, settings: Settings) -> KeySpl
 
 
 def classify_facts(keys: KeySplit, stream: Stream, book: RateBook) -> DataFrame:
-    """Every distinct live row with its `copies`, and either its price or its `quarantine_reason`.
-
-    Rates are looked up again rather than joined from the match table, which would shuffle every fact.
-    """
-    untrusted = keys.unsound.selectExpr("*", "'bad_key' as quarantine_reason")
-    return stack([appraise(keys.sound, stream.layout, book), untrusted])
+    """Every distinct live row with its `copies`, its `match`, and either its price or its `quarantine_reason`."""
+    rows = stack([keys.sound.withColumn("is_sound", F.lit(True)), keys.unsound.withColumn("is_sound", F.lit(False))])
+    matched = match_rates(rows, stream.layout, book).withColumn("match", F.struct(*MATCH_COLUMNS))
+    return apply_rates(matched, stream.layout, trusted="is_sound").drop("is_sound", "fx_instant_ms")
 
 
-def in_lot(classified: DataFrame, lot: str) -> DataFrame:
+def in_lot(classified: DataFrame, lot: Column) -> DataFrame:
     """Assign newly classified facts to a lot, or to its gap lot if they fell into a gap in the rates."""
     in_gap = F.col("quarantine_reason") == NO_RATE_POINT
-    return classified.withColumn("lot", F.when(in_gap, lot + GAP_LOT_SUFFIX).otherwise(lot))
+    return classified.withColumn("lot", F.when(in_gap, F.concat(lot, F.lit(GAP_LOT_SUFFIX))).otherwise(lot))
+
+
+def built_lots(months: Iterable[str]) -> list[str]:
+    """The lots in which a build stores these months of a transaction stream."""
+    return [BUILD_LOT_PREFIX + month + suffix for month in months for suffix in ("", GAP_LOT_SUFFIX)]
 
 
 def promoted_rows(classified: DataFrame, stream: Stream) -> DataFrame:
@@ -148,28 +171,46 @@ def quarantined_rows(classified: DataFrame, stream: Stream) -> DataFrame:
     return classified.where("quarantine_reason is not null").select(*stream.layout.columns, "quarantine_reason", *LOT)
 
 
+@checked
 def write_priced_facts(
-    warehouse: Warehouse, stream: Stream, live: DataFrame, load_book: Callable[[], RateBook], settings: Settings
-) -> StageReport:
-    """Write a stream's promoted facts, its quarantined facts, and a tally of the copies dropped.
-
-    The rates load while the keys are validated. Stops unless the three add up to the live rows.
+    warehouse: Warehouse,
+    stream: Stream,
+    live: DataFrame,
+    load_book: Callable[[], RateBook],
+    settings: Settings,
+    months: list[str] | None = None,
+    with_matches: bool = True,
+) -> list[StageReport]:
+    """Write a stream's matches, its promoted facts, its quarantined facts, and a tally of the copies dropped.
+
+    Each fact is looked up in the rates once, and all four tables are derived from that. Stops unless they
+    add up to the live rows. With `months`, only those are replaced; `live` must then hold their rows and
+    any others that share an id with one.
     """
-    keys, book = side_by_side(warehouse.spark, lambda: validate_keys(stream, live, settings), load_book)
-    classified = in_lot(classify_facts(keys, stream, book), BUILD_LOT)
-    # No promoted fact is in a gap. Seeing that their lot is constant spares Spark a sort before the write.
-    priced = promoted_rows(classified, stream).withColumn("lot", F.lit(BUILD_LOT))
-    dropped = keys.copied.selectExpr(stream.layout.key, "copies - 1 as dropped_copies")
-    rows_in, promoted, quarantined, _ = side_by_side(
-        warehouse.spark,
-        live.count,
-        lambda: warehouse.write(stream.promoted_table, priced, LOT),
-        lambda: warehouse.write(stream.quarantine_table, quarantined_rows(classified, stream), LOT),
-        lambda: warehouse.write(stream.dropped_table, dropped),
+    live, lot = live.select(*stream.layout.columns), F.concat(F.lit(BUILD_LOT_PREFIX), stream.month_slice())
+    wanted = F.lit(True) if months is None else stream.month_slice().isin(months)
+    keys, book, rows_in = side_by_side(
+        warehouse.spark, lambda: validate_keys(stream, live, settings), load_book, live.where(wanted).count
     )
-    return StageReport(
-        f"silver.{stream.promoted_table}", rows_in, promoted["rows"], quarantined["rows"], keys.surplus_copies
-    ).verified()
+    dropped = keys.copied.where(wanted).select(
+        stream.layout.key, F.expr("copies - 1 as dropped_copies"), stream.month_slice().alias("month_slice")
+    )
+    with temporary_spool(classify_facts(keys, stream, book).where(wanted), rows_in) as classified:
+        each_copy = "explode(sequence(1, copies))"
+        matches = classified.selectExpr(stream.layout.key, stream.layout.date, "match.*", each_copy)
+        # No promoted fact is in a gap. Where that makes the lot constant, Spark needs no sort before the write.
+        priced = promoted_rows(classified.withColumn("lot", lot), stream)
+        held, lots = quarantined_rows(in_lot(classified, lot), stream), months and built_lots(months)
+        matched, promoted, quarantined, _ = side_by_side(
+            warehouse.spark,
+            lambda: _store_matches(warehouse, stream, matches, months) if with_matches else None,
+            lambda: warehouse.store(stream.promoted_table, priced, LOT, lots)["rows"],
+            lambda: warehouse.store(stream.quarantine_table, held, LOT, lots)["rows"],
+            lambda: warehouse.store(stream.dropped_table, dropped, MONTH_SLICE, months),
+        )
+    reports = [StageReport(f"silver.{stream.promoted_table}", rows_in, promoted, quarantined, keys.surplus_copies)]
+    reports += [StageReport(f"silver.{stream.match_table}", rows_in, matched)] if with_matches else []
+    return [report.verified() for report in reports]
 
 
 def _read_conformed(warehouse: Warehouse, stream: Stream, table: str) -> DataFrame:

@@ -1,19 +1,26 @@
 """JSON exports: check each document's shape, then read its records by a declared schema.
 
-A document is parsed once into a variant, and its parts are cast to their declared types
-from there. Unlike a direct typed parse, this tells a broken document from one that only
-lacks a key, and one mistyped leaf cannot spoil its neighbours.
+A document of any size is streamed twice: once to check its syntax, which keeps nothing, and
+once into a skeleton whose records or series are still untyped. These are then read one by
+one, so a mistyped leaf cannot spoil its neighbours. Two limits of the parser remain: a record
+of over 128 MiB and a key of over 50,000 characters. Either stops the job, with its name.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowledger.functions.json_values import read_json
+from flowledger.session import session_settings
 from flowledger.sources.files import Location
+from flowledger.sources.scratch import checkpoint
 from flowledger.sources.tables import read_declared, table_path
 
 # The least compressed JSON whose parsing is worth a task of its own.
@@ -54,14 +61,18 @@ GROUP_SCHEMA = {
     "commercial_tier": ("segmentation.commercialTier", "string"),
 }
 
-# Members of another type read as null, so these fit any list and any object without copying its content.
-_ANY_LIST = "array<boolean>"
-_ANY_OBJECT = "map<string, boolean>"
+# What a rate document says about itself, by path under `meta`.
+RATE_METADATA = {
+    **dict.fromkeys(["base", "direction", "currencyCount", "coverage.fromEpochMs", "coverage.tillEpochMs"], "string"),
+    "tuple.fieldOrder": "array<string>",
+}
+
+_OVERLONG_KEY = r'"[^"]{50000,}+"\s*:'
 
 
 def document_field(path: str, data_type: str) -> Column:
-    """A typed value in the rows of `parse_documents`; null if it is absent or of another type."""
-    return F.try_variant_get("parsed", f"$[0].{path}", data_type)
+    """A typed value of the skeleton in the rows of `parse_documents`; null if it is absent or of another type."""
+    return F.col(f"parsed.{path}").try_cast(data_type)
 
 
 def _struct_type(leaves: dict[str, str]) -> str:
@@ -74,6 +85,11 @@ def _struct_type(leaves: dict[str, str]) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
+def _probe(path: str, data_type: str) -> Column:
+    """Whether a document has a value of this type at the path. It costs a pass, so it only settles doubts."""
+    return reduce(getitem, path.split("."), read_json("doc_text", _struct_type({path: data_type}))).isNotNull()
+
+
 @dataclass(frozen=True)
 class Export(ABC):
     """One kind of JSON export, and where its documents state how much they hold."""
@@ -82,17 +98,29 @@ class Export(ABC):
     table: str
     required_keys: tuple[str, ...]
     count_path: str
+    body_path: str
+
+    @abstractmethod
+    def skeleton(self) -> dict[str, str]:
+        """The type in which each path but `count_path` is parsed."""
+
+    @abstractmethod
+    def has_body(self) -> Column:
+        """Whether a document holds a list or object of the right kind at `body_path`, readable or not."""
+
+    @abstractmethod
+    def body(self) -> Column:
+        """A parsed document's records or series, as a list."""
 
     @abstractmethod
     def actual_count(self) -> Column:
-        """How many elements a parsed document really holds, faulty ones included."""
+        """How many elements a document's `body` really holds, faulty ones included."""
 
 
 @dataclass(frozen=True)
 class EntityExport(Export):
     """Pages of company or group records."""
 
-    records_path: str
     schema: dict[str, tuple[str, str]]
     entity_kind: str
     dimension: str
@@ -107,26 +135,54 @@ class EntityExport(Export):
     def wide_table(self) -> str:
         return f"shape.{self.dimension}"
 
-    def records(self) -> Column:
-        """A parsed page's records, in their declared types. Attributes may take any shape."""
-        record_type = _struct_type(dict(self.schema.values()) | {"attributes": "variant"})
-        return document_field(self.records_path, f"array<{record_type}>")
+    @property
+    def record_type(self) -> str:
+        """Attributes may take any shape."""
+        return _struct_type(dict(self.schema.values()) | {"attributes": "variant"})
+
+    def skeleton(self) -> dict[str, str]:
+        return {self.body_path: "array<variant>"}
+
+    def has_body(self) -> Column:
+        return _probe(self.body_path, "array<string>")
+
+    def body(self) -> Column:
+        return F.col(f"parsed.{self.body_path}")
 
     def actual_count(self) -> Column:
-        return F.array_size(document_field(self.records_path, _ANY_LIST))
+        return F.array_size("body")
 
 
 @dataclass(frozen=True)
 class RateExport(Export):
     """Documents that map each currency to a list of positional rate tuples."""
 
-    def series(self, points_type: str) -> Column:
-        """A parsed document's `points` by currency, whichever currencies it has."""
-        return document_field("rates.series", f"map<string, struct<points: {points_type}>>")
+    def skeleton(self) -> dict[str, str]:
+        return {f"meta.{path}": kind for path, kind in RATE_METADATA.items()} | {self.body_path: "map<string, string>"}
+
+    def has_body(self) -> Column:
+        return _probe(self.body_path, "struct<_unused: string>")
+
+    def body(self) -> Column:
+        """Each `currency` with its `points`. Of a currency that comes twice, the last series counts."""
+        series = F.col(f"parsed.{self.body_path}")
+
+        def is_last(entry: Column, index: Column) -> Column:
+            return F.array_position(F.reverse(F.map_keys(series)), entry["key"]) == F.size(series) - index
+
+        def read(entry: Column) -> Column:
+            def points(point_type: str) -> Column:
+                return read_json(entry["value"], f"struct<points: array<{point_type}>>")["points"]
+
+            # One point that is no list spoils the quick reading of all.
+            one_by_one = F.transform(points("string"), lambda point: read_json(point, "array<string>"))
+            tuples = F.coalesce(points("array<string>"), one_by_one)
+            return F.struct(entry["key"].alias("currency"), tuples.alias("points"))
+
+        return F.transform(F.filter(F.map_entries(series), is_last), read)
 
     def actual_count(self) -> Column:
-        lists = F.map_values(self.series(_ANY_LIST))["points"]
-        return F.array_size(F.flatten(F.array_compact(lists)))
+        return F.expr("aggregate(body, 0L, (total, series) -> total + coalesce(array_size(series.points), 0))")
 
 
 COMPANIES = EntityExport(
@@ -134,7 +190,7 @@ COMPANIES = EntityExport(
     table="company_exports",
     required_keys=("metadata", "records"),
     count_path="metadata.total",
-    records_path="records",
+    body_path="records",
     schema=COMPANY_SCHEMA,
     entity_kind="company",
     dimension="company",
@@ -146,14 +202,20 @@ GROUPS = EntityExport(
     table="group_exports",
     required_keys=("export", "result"),
     count_path="export.recordCount",
-    records_path="result.groups",
+    body_path="result.groups",
     schema=GROUP_SCHEMA,
     entity_kind="group",
     dimension="corporate_group",
     key="group_id",
     name="display_name",
 )
-RATES = RateExport(source="rates", table="rate_exports", required_keys=("meta", "rates"), count_path="meta.rowCount")
+RATES = RateExport(
+    source="rates",
+    table="rate_exports",
+    required_keys=("meta", "rates"),
+    count_path="meta.rowCount",
+    body_path="rates.series",
+)
 
 ENTITY_EXPORTS = (COMPANIES, GROUPS)
 EXPORTS = (COMPANIES, GROUPS, RATES)
@@ -176,33 +238,50 @@ def read_document_files(spark: SparkSession, folder: str, export: Export) -> Dat
 
 
 def parse_documents(documents: DataFrame, export: Export) -> DataFrame:
-    """Each document's `doc_id`, `doc_status` and `missing_keys`. `document_field` reads the accepted ones.
+    """Each document's `doc_id`, `doc_status`, `missing_keys` and `body`. `document_field` reads the rest.
 
     The status is 'not_json' unless the text is exactly one JSON object, 'missing_keys' if a
     required top-level key is absent or null, and otherwise 'accepted'.
     """
-    # A key that comes twice is valid JSON. Without this, Spark would reject the whole document.
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Closing the text in a list exposes trailing junk.
-    parsed = F.try_parse_json(F.concat(F.lit("["), "doc_text", F.lit(',"end"]')))
-    is_one_object = F.expr(r"""
-        doc_text rlike r'^\s*\{'
-        and try_variant_get(parsed, '$[1]', 'string') <=> 'end'
-        and try_variant_get(parsed, '$[2]') is null""")
+    listed = read_json(F.concat(F.lit("["), "doc_text", F.lit(',{"_end":"end"}]')), "array<struct<_end: string>>")
+    is_object = F.expr("array_size(listed) = 2 and get(listed, 0) is not null and get(listed, 1)._end = 'end'")
+    skeleton = _struct_type({export.count_path: "string", **export.skeleton()})
 
     def if_missing(key: str) -> Column:
-        as_object, as_list, as_scalar = (document_field(key, kind) for kind in (_ANY_OBJECT, _ANY_LIST, "string"))
-        return F.when(as_object.isNull() & as_list.isNull() & as_scalar.isNull(), key)
-
-    status = F.when(~is_one_object, "not_json").when(F.col("missing_keys") != "", "missing_keys").otherwise("accepted")
+        return F.when(is_object & F.isnull(f"parsed.{key}") & ~_probe(key, "string"), key)
+
+    def stop(limit: str) -> Column:
+        return F.raise_error(F.format_string(f"document %s of {export.table} {limit}", "doc_id"))
+
+    status = (
+        F.when(is_object & (F.col("missing_keys") != ""), "missing_keys")
+        .when(
+            is_object & F.isnull(f"parsed.{export.body_path}") & export.has_body(),
+            stop("has a record of over 128 MiB, or a series nested over 1,000 deep"),
+        )
+        .when(is_object, "accepted")
+        .when(F.col("doc_text").rlike(_OVERLONG_KEY), stop("has a key of over 50,000 characters"))
+        .otherwise("not_json")
+    )
     return (
-        documents.withColumn("parsed", parsed)
+        documents.withColumn("listed", listed)
+        .withColumn("parsed", F.when(is_object, read_json("doc_text", skeleton)))
         .withColumn("missing_keys", F.concat_ws(", ", *map(if_missing, export.required_keys)))
         .withColumn("doc_status", status)
         .selectExpr("doc_id", "doc_status", "missing_keys", "if(doc_status = 'accepted', parsed, null) as parsed")
+        .withColumn("body", export.body())
     )
 
 
+def reading_records(spark: SparkSession) -> AbstractContextManager:
+    """The block within which company and group pages must be parsed; it leaves the session as it was.
+
+    A key that comes twice is valid JSON, but Spark refuses it in a variant unless told otherwise.
+    """
+    return session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+
+
 def check_documents(documents: DataFrame, export: Export) -> DataFrame:
     """Each document's status and, if it is accepted, its declared and actual element count."""
     actual_count = F.when(F.col("doc_status") == "accepted", F.coalesce(export.actual_count(), F.lit(0)))
@@ -214,23 +293,25 @@ def check_documents(documents: DataFrame, export: Export) -> DataFrame:
         document_field(export.count_path, "bigint").alias("declared_count"),
         actual_count.cast("bigint").alias("actual_count"),
     )
-    return counted.selectExpr("*", "if(status = 'accepted', declared_count <=> actual_count, null) as count_matches")
+    matches = "if(status = 'accepted', declared_count <=> actual_count, null) as count_matches"
+    with reading_records(documents.sparkSession):
+        return checkpoint(counted.selectExpr("*", matches))
 
 
-def rejected_documents(classified: DataFrame) -> DataFrame:
-    """Of parsed or unpicked documents, those that cannot be loaded, with the `reason` and the keys they lack."""
-    # A filter would be pushed below the parse and repeat it; a generator is not.
-    return classified.selectExpr(
-        "doc_id", "missing_keys", "explode(if(doc_status = 'accepted', null, array(doc_status))) as reason"
-    )
+def rejected_documents(unpicked: DataFrame) -> DataFrame:
+    """Of unpicked documents, those that cannot be loaded, with the `reason` and the keys they lack."""
+    return unpicked.where("doc_status != 'accepted'").selectExpr("doc_id", "missing_keys", "doc_status as reason")
 
 
 def unpick_pages(documents: DataFrame, export: EntityExport) -> DataFrame:
-    """One flat row per record, and one without a `record_no` for each page that is rejected or empty."""
-    records = parse_documents(documents, export).select(
-        "doc_id", "doc_status", "missing_keys", F.posexplode_outer(export.records()).alias("position", "record")
+    """One flat row per record, and one without a `record_no` for each page that is rejected or empty.
+
+    The caller stores the result while `reading_records`.
+    """
+    records = parse_documents(documents, export).selectExpr(
+        "doc_id", "doc_status", "missing_keys", "posexplode_outer(body) as (position, record)"
     )
-    return records.selectExpr(
+    return records.withColumn("record", F.col("record").try_cast(export.record_type)).selectExpr(
         *(f"record.{path} as {column}" for column, (path, _) in export.schema.items()),
         "if(is_variant_null(record.attributes), null, to_json(record.attributes)) as attributes_json",
         "doc_id",
