@@ -18,12 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowledger.errors import UnfinishedTableError, UsageError
 from flowledger.operators.joins import footprint
-from flowledger.plans.build import BuildProgress
+from flowledger.plans.build import UNBUILT, BuildProgress
 from flowledger.plans.silver import GAP_LOT_SUFFIX, LOT
 from flowledger.session import side_by_side
 from flowledger.sources.scratch import Figures, measure
 from flowledger.sources.warehouse import Warehouse
 
+ONE_FILE_ROWS = 250_000
+# A history of no more than this many batches is scanned sooner than it is searched.
+SHORT_HISTORY_BATCHES = 4
+
 
 class Journal:
     """How far a job has read its feed. It starts afresh when the money flows have been rebuilt."""
@@ -40,6 +44,7 @@ class Journal:
         self.started_batch: int = saved.get("started_batch", -1)
         self.finished_batch: int = saved.get("finished_batch", -1)
         self.last_message_id: int | None = saved.get("last_message_id")
+        self.messages_read: int = saved.get("messages_read", 0)
         # Where the batch of an unfinished timer run ends.
         self.claimed_message_id: int | None = saved.get("claimed_message_id")
 
@@ -63,10 +68,11 @@ class Journal:
         """Whether finished batches have read this far."""
         return None not in (message_id, self.last_message_id) and message_id <= self.last_message_id
 
-    def finish(self, last_message_id: int | None) -> None:
+    def finish(self, last_message_id: int | None, messages: int) -> None:
         """Record that the started batch, which ended with this message if it had any, is wholly written."""
         if last_message_id is not None and not self.has_passed(last_message_id):
             self.last_message_id = last_message_id
+        self.messages_read += messages
         self.finished_batch, self.claimed_message_id = self.started_batch, None
         self.save()
 
@@ -77,6 +83,12 @@ def written_by_feed(warehouse: Warehouse, table: str, generation: str | None = N
     return warehouse.receipt(table).get("version", "").startswith(f"{generation}/")
 
 
+def clustered(rows: DataFrame, order: Sequence[str], most_rows: int) -> DataFrame:
+    """Rows laid out so that each lot is written in this order, and a key lies in one page of one file."""
+    dealt = rows.coalesce(1) if most_rows <= ONE_FILE_ROWS else rows.repartitionByRange(*LOT, *order)
+    return dealt.sortWithinPartitions(*LOT, *order)
+
+
 @dataclass(frozen=True)
 class Batch:
     """One batch of messages, and the repeatable ways in which it may write."""
@@ -86,10 +98,13 @@ class Batch:
     generation: str
     number: int
     messages: DataFrame
+    rows: int
     # A bound, in bytes, on any narrow table with at most one row per message.
     size: int
     # The batch's least message id, if an earlier batch already got that far.
     redelivered_from: int | None
+    # Whether the warehouse holds built facts, or many more messages than this batch.
+    has_long_history: bool
 
     @property
     def lot(self) -> str:
@@ -108,9 +123,10 @@ class Batch:
         written = (table for table in tables if self.number and written_by_feed(self.warehouse, table, self.generation))
         return [self.warehouse.read(table, without=self.lots) for table in written]
 
-    def append(self, table: str, rows: DataFrame, slice_by: Sequence[str] = ()) -> None:
-        """Add rows as this batch's lots. The first append after a build replaces the table."""
+    def append(self, table: str, rows: DataFrame, slice_by: Sequence[str] = (), order: Sequence[str] = ()) -> None:
+        """Add rows as this batch's lots, clustered by `order`. The first append after a build replaces the table."""
         rows = rows if "lot" in rows.columns else rows.selectExpr("*", f"'{self.lot}' as lot")
+        rows = clustered(rows, order, self.rows) if order else rows
         if written_by_feed(self.warehouse, table, self.generation):
             self.warehouse.replace_slices(table, rows, [*LOT, *slice_by], self.lots, self.version)
         else:
@@ -157,9 +173,11 @@ class FeedJob(ABC):
         text_columns = (column for column, data_type in messages.dtypes if data_type == "string")
         span = measure(messages, first="min(message_id)", last="max(message_id)", size=footprint(*text_columns))
         repeats_from = span["first"] if journal.has_passed(span["first"]) else None
+        is_long = journal.generation != UNBUILT or journal.messages_read > SHORT_HISTORY_BATCHES * span["rows"]
+        place = self.warehouse, self.name, journal.generation, number
         journal.start(number)
-        self.handle(Batch(self.warehouse, self.name, journal.generation, number, messages, span["size"], repeats_from))
-        journal.finish(span["last"])
+        self.handle(Batch(*place, messages, span["rows"], span["size"], repeats_from, is_long))
+        journal.finish(span["last"], span["rows"])
 
     def start(
         self, stream: DataFrame, every: str | None = None, meanwhile: Callable[[], None] = lambda: None

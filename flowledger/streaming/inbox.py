@@ -6,9 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowledger.functions.instants import timestamp_ms
+from flowledger.operators.joins import stack
 from flowledger.session import for_each, scratch_path
 from flowledger.sources.files import Location
-from flowledger.sources.tables import SCHEMAS, ddl, read_declared
+from flowledger.sources.scratch import measure
+from flowledger.sources.tables import SCHEMAS, ddl
 from flowledger.streaming.batches import FeedJob
 
 REPLAY_PARTS = 3
@@ -22,12 +25,27 @@ def read_inbox(spark: SparkSession, folder: str, feed: str, max_bytes_per_batch:
     return reader.parquet(str(folder))
 
 
+def _even_steps(rows: DataFrame, column: str, parts: int) -> list[int]:
+    span = measure(rows, first=f"coalesce(min({column}), 0)", last=f"coalesce(max({column}), 0)")
+    return [span["first"] + (span["last"] - span["first"]) * part // parts for part in range(1, parts)]
+
+
 def cut_points(log: DataFrame, parts: int) -> list[int]:
     """The message ids at which all but the last of `parts` even stretches of a log end."""
-    if parts < 2:
-        return []
-    shares = ", ".join(f"{part / parts}D" for part in range(1, parts))
-    return log.selectExpr(f"percentile_approx(message_id, array({shares}), 100)").first()[0] or [0] * (parts - 1)
+    return _even_steps(log, "message_id", parts)
+
+
+def arrival_cuts(logs: Sequence[DataFrame], parts: int) -> list[list[int]]:
+    """`cut_points` for several logs that fall at the same moments, evenly spread over the time of arrival.
+
+    A stretch ends with the last message received by its moment, so each log also keeps its own order.
+    """
+    timed = [log.select("message_id", timestamp_ms("received_at").alias("received_ms")) for log in logs]
+    last_by = {
+        f"cut_{number}": f"coalesce(max(if(received_ms <= {moment}, message_id, null)), min(message_id) - 1, 0)"
+        for number, moment in enumerate(_even_steps(stack(timed), "received_ms", parts))
+    }
+    return [[cuts[name] for name in last_by] for cuts in (measure(log, **last_by) for log in timed)]
 
 
 class Replay:
@@ -36,9 +54,9 @@ class Replay:
     The first stretch is delivered at once. `stream` reads the inbox.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, feed: str, parts: int = REPLAY_PARTS):
-        self._log = read_declared(spark, source_dir, feed)
-        self._cuts = cut_points(self._log, parts)
+    def __init__(self, log: DataFrame, feed: str, cuts: Sequence[int]):
+        spark = log.sparkSession
+        self._log, self._cuts = log, cuts
         self._inbox = Location(spark, scratch_path(spark, feed))
         self._inbox.make_folder()
         self._delivered = 0

@@ -1,0 +1,41 @@
+"""Finding a batch's keys among the stored facts without reading them all.
+
+Feed lots are stored in order of their key, in small pages. A filter on a few ranges that cover the batch's
+keys reaches the Parquet reader, which then skips every file and page outside them. Ids that rise with time
+fall into a few narrow ranges. Random ids in a large batch cover everything, and then nothing is skipped.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flowledger.sources.scratch import measure
+
+MOST_RANGES = 100
+# Keys share a range if they agree but for this many last characters. The last choice makes a single range.
+IGNORED_ENDINGS = (0, 1, 2, 3, 4, 6, 9, 2**30)
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """Closed ranges of text, about `MOST_RANGES` at most, that between them hold all of some keys."""
+
+    # In hexadecimal, so that any text can stand in SQL.
+    bounds: list[tuple[str, str]]
+
+    @classmethod
+    def covering(cls, rows: DataFrame, key: str) -> KeyRanges:
+        keys = rows.select(key).where(f"{key} is not null")
+        stems = {f"less_{ending}": f"left({key}, length({key}) - {ending})" for ending in IGNORED_ENDINGS}
+        counts = measure(keys, **{name: f"approx_count_distinct({stem}, 0.2)" for name, stem in stems.items()})
+        finest = next(stem for name, stem in stems.items() if counts[name] <= MOST_RANGES)
+        ranges = keys.groupBy(F.expr(finest)).agg(F.hex(F.min(key)), F.hex(F.max(key)))
+        return cls(sorted((low, high) for _, low, high in ranges.collect()))
+
+    def hold(self, column: str) -> Column:
+        """Whether the column lies in any range."""
+        tests = (f"({column} >= string(x'{low}') and {column} <= string(x'{high}'))" for low, high in self.bounds)
+        return F.expr(" or ".join(tests) or "false")

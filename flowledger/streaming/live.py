@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,14 +15,18 @@ from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, reconcile_meas
 from flowledger.session import side_by_side
 from flowledger.sources.scratch import measure
 from flowledger.sources.warehouse import Warehouse
+from flowledger.streaming import month_close
 from flowledger.streaming.batches import Batch
-from flowledger.streaming.payments import Pricing, accepted
-from flowledger.streaming.rates import CurrentRates, RateRefresh, priced_streams, refresh_rates, reprice_gaps
+from flowledger.streaming.payments import Pricing, accepted, land
+from flowledger.streaming.rates import IN_GAP_LOT, CurrentRates, RateRefresh, priced_streams, refresh_rates, reprice
 from flowledger.streaming.upsert import Changes, upsert_network
 
 
 class LateRateRepricing(RateRefresh):
-    """Also releases the facts that each batch of rates lets be priced, and updates the network if there is one."""
+    """Also releases the facts that fell into a gap in the rates, and updates the network if there is one.
+
+    They stay under watch once released, because a revision may change or withdraw their point.
+    """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -30,7 +35,7 @@ class LateRateRepricing(RateRefresh):
     def handle(self, batch: Batch) -> None:
         super().handle(batch)
         streams = priced_streams(self.warehouse)
-        revisions = reprice_gaps(batch, streams, self.rates.book())
+        revisions = reprice(batch, batch.messages, streams, self.rates.book(), watched=IN_GAP_LOT)
         if revisions and self.warehouse.has(gold.FLOW_TABLE):
             upsert_network(batch, revisions, [silver.read_promoted(self.warehouse, streams)])
 
@@ -45,17 +50,17 @@ class FlowUpsert(Pricing):
     def handle(self, batch: Batch, revisions: Sequence[Changes] = ()) -> None:
         """Take in the batch's facts. `revisions` to stored facts reach the network in the same step."""
         messages = self.staged(batch)
-        arrivals = Changes.of(FEED.conform(accepted(messages)), batch.size)
-        # Opened here, before the writes below begin to add to them.
+        changes = [Changes.of(FEED.conform(accepted(messages)), batch.size), *revisions]
+        side_by_side(self.warehouse.spark, *self.writes(batch, messages), *self.updates(batch, changes))
+
+    def updates(self, batch: Batch, changes: Sequence[Changes]) -> list[Callable[[], None]]:
+        """The updates that follow from new and repriced facts. They run side by side."""
+        # Opened here, before the batch's writes begin to add to them.
         stored = [
             stream.conform(self.warehouse.read(stream.promoted_table, without=batch.lots))
             for stream in self.streams_before(batch)
         ]
-        side_by_side(
-            self.warehouse.spark,
-            *self.writes(batch, messages),
-            lambda: upsert_network(batch, [arrivals, *revisions], stored),
-        )
+        return [lambda: upsert_network(batch, changes, stored)]
 
     def streams_before(self, batch: Batch) -> list[Stream]:
         """The streams that had facts before the batch. What a failed try of the first batch left does not count."""
@@ -65,18 +70,36 @@ class FlowUpsert(Pricing):
 class LiveWarehouse(FlowUpsert):
     """The whole warehouse from both feeds, as one query over `combine_feeds`, so that it has one writer.
 
-    At each trigger the rates are refreshed first. Facts that waited in a gap are then priced
-    again, new facts are priced at the same rates, and the network is updated with both.
+    At each trigger the rates are refreshed first. The stored facts that they bear on are priced again,
+    new facts are priced at the same rates, and the network and the month-close totals take in both.
+    So the warehouse always shows all facts received at all rates received, whichever came first.
+    It lands the raw messages too, and lists the facts that came too late for their month's totals.
     """
 
+    def __init__(self, warehouse: Warehouse, late_window_days: int = month_close.LATE_WINDOW_DAYS):
+        super().__init__(warehouse)
+        self.late_window_days = late_window_days
+
     def handle(self, batch: Batch, revisions: Sequence[Changes] = ()) -> None:
         rate_messages = batch.messages.where("rate_message is not null").select("rate_message.*")
         if not rate_messages.isEmpty():
             refresh_rates(batch, rate_messages)
-            revisions = [*revisions, *reprice_gaps(batch, self.streams_before(batch), self.rates.book())]
+            revisions = [*revisions, *reprice(batch, rate_messages, self.streams_before(batch), self.rates.book())]
         payments = batch.messages.where("rate_message is null").drop("rate_message")
         super().handle(replace(batch, messages=payments), revisions)
 
+    def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], None]]:
+        facts = accepted(messages).select(*FEED.layout.columns)
+        return [
+            *super().writes(batch, messages),
+            lambda: land(batch),
+            lambda: month_close.list_too_late(batch, facts, self.late_window_days),
+        ]
+
+    def updates(self, batch: Batch, changes: Sequence[Changes]) -> list[Callable[[], None]]:
+        totals = partial(month_close.revise_totals, batch, changes, self.late_window_days)
+        return [*super().updates(batch, changes), totals]
+
 
 def combine_feeds(payments: DataFrame, rates: DataFrame) -> DataFrame:
     """Both feeds as one stream; a rate message travels in the column `rate_message`."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from flowledger.operators.joins import stack
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.batches import Batch, written_by_feed
 from flowledger.streaming.payments import Pricing, accepted
+from flowledger.streaming.upsert import Changes, before_and_after
 
 TOTALS_TABLE = "data_mart.month_total"
 TOO_LATE_TABLE = "data_mart.too_late_fact"
@@ -29,39 +30,54 @@ _CONTRIBUTIONS = {
 }
 
 
-class MonthClose(Pricing):
-    """Also totals the promoted facts by kind and month, and sets aside those that come too late.
+def _with_arrival(facts: DataFrame, day: str, late_window_days: int) -> DataFrame:
+    """Lateness is decided by each message's own arrival time.
 
-    Lateness is decided by each message's own arrival time. A watermark would drop late facts
-    unseen, and would make the totals depend on where batches happen to end.
+    A watermark would drop late facts unseen, and would make the totals depend on where batches happen to end.
     """
+    days_after_month = f"datediff(date(received_at), last_day(date({day})))"
+    return facts.selectExpr(
+        "*",
+        f"""case when {days_after_month} <= 0 then 'on_time'
+                 when {days_after_month} <= {late_window_days} then 'revision'
+                 when {days_after_month} > {late_window_days} then 'too_late' end as arrival""",
+    )
+
+
+def list_too_late(batch: Batch, facts: DataFrame, late_window_days: int) -> None:
+    """Write aside those of a batch's new facts that came after the late window."""
+    timed = _with_arrival(facts, FEED.layout.date, late_window_days)
+    batch.append(TOO_LATE_TABLE, timed.where("arrival = 'too_late'").drop("arrival"))
+
+
+def revise_totals(batch: Batch, changes: Sequence[Changes], late_window_days: int) -> None:
+    """Apply new and repriced feed facts to the monthly totals. Facts from the sheets have no arrival to judge."""
+
+    def revised() -> DataFrame:
+        signed = stack(before_and_after(part.facts) for part in changes if "received_at" in part.facts.columns)
+        contributions = (f"sign * {amount} as {column}" for column, amount in _CONTRIBUTIONS.items())
+        timed = _with_arrival(signed, "fact_date", late_window_days)
+        parts = [timed.selectExpr("fact_kind", "trunc(fact_date, 'month') as month", *contributions)]
+        if written_by_feed(batch.warehouse, TOTALS_TABLE, batch.generation):
+            parts.append(batch.warehouse.read(TOTALS_TABLE))
+        totals = stack(parts).groupBy("fact_kind", "month").agg(*(F.sum(name).alias(name) for name in _CONTRIBUTIONS))
+        return totals.where("on_time_count + revision_count + too_late_count > 0")
+
+    totals, _ = batch.stage("month_totals", revised)
+    batch.warehouse.write(TOTALS_TABLE, totals, version=batch.version)
+
+
+class MonthClose(Pricing):
+    """Also totals the promoted facts by kind and month, and sets aside those that come too late."""
 
     def __init__(self, warehouse: Warehouse, late_window_days: int = LATE_WINDOW_DAYS):
         super().__init__(warehouse)
         self.late_window_days = late_window_days
 
     def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], None]]:
-        days_after_month = "datediff(date(received_at), last_day(date(occurred_at)))"
-        timed = accepted(messages).where("quarantine_reason is null").selectExpr(
-            *FEED.layout.columns,
-            "gbp_amount",
-            f"""case when {days_after_month} <= 0 then 'on_time'
-                     when {days_after_month} <= {self.late_window_days} then 'revision'
-                     else 'too_late' end as arrival""",
-        )
+        promoted = accepted(messages).where("quarantine_reason is null").select(*FEED.layout.columns, "gbp_amount")
         return [
             *super().writes(batch, messages),
-            lambda: self._revise_totals(batch, timed),
-            lambda: batch.append(TOO_LATE_TABLE, timed.where("arrival = 'too_late'").drop("arrival")),
+            lambda: revise_totals(batch, [Changes.of(FEED.conform(promoted), batch.size)], self.late_window_days),
+            lambda: list_too_late(batch, promoted, self.late_window_days),
         ]
-
-    def _revise_totals(self, batch: Batch, timed: DataFrame) -> None:
-        def revised() -> DataFrame:
-            contributions = (f"{amount} as {column}" for column, amount in _CONTRIBUTIONS.items())
-            parts = [timed.selectExpr("fact_kind", "trunc(date(occurred_at), 'month') as month", *contributions)]
-            if written_by_feed(self.warehouse, TOTALS_TABLE, batch.generation):
-                parts.append(self.warehouse.read(TOTALS_TABLE))
-            return stack(parts).groupBy("fact_kind", "month").agg(*(F.sum(name).alias(name) for name in _CONTRIBUTIONS))
-
-        totals, _ = batch.stage("month_totals", revised)
-        self.warehouse.write(TOTALS_TABLE, totals, version=batch.version)

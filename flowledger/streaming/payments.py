@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.functions.instants import month_label
-from flowledger.operators.facts import FEED, STREAMS, appraise
+from flowledger.operators.facts import FEED, STREAMS, apply_rates
 from flowledger.operators.joins import having_key, lacking_key, lookup, stack
 from flowledger.plans.silver import in_lot, promoted_rows, quarantined_rows
 from flowledger.session import side_by_side
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.batches import Batch, FeedJob
+from flowledger.streaming.key_ranges import KeyRanges
 from flowledger.streaming.rates import CurrentRates
+from flowledger.streaming.upsert import partner_order
 
 LANDED_TABLE = "raw.feed_message"
 SET_ASIDE_TABLE = "live.feed_message_set_aside"
@@ -42,18 +44,23 @@ def accepted(messages: DataFrame) -> DataFrame:
     return messages.where("outcome = 'accepted'")
 
 
+def land(batch: Batch) -> None:
+    """Append each message once, unchanged, under its stream and the month in which it occurred."""
+    is_valid, month = F.expr(IS_VALID), F.coalesce(month_label("occurred_at"), F.lit("undated"))
+    slices = {
+        "stream": F.when(is_valid, F.col("fact_kind")).otherwise("rejected"),
+        "month_slice": F.when(is_valid, month).otherwise("all"),
+    }
+    batch.append(LANDED_TABLE, first_deliveries(batch, LANDED_TABLE).withColumns(slices), list(slices))
+
+
 class Landing(FeedJob):
-    """Appends each message once, unchanged, under its stream and the month in which it occurred."""
+    """Does nothing but `land` the feed."""
 
     name = "landing"
 
     def handle(self, batch: Batch) -> None:
-        is_valid, month = F.expr(IS_VALID), F.coalesce(month_label("occurred_at"), F.lit("undated"))
-        slices = {
-            "stream": F.when(is_valid, F.col("fact_kind")).otherwise("rejected"),
-            "month_slice": F.when(is_valid, month).otherwise("all"),
-        }
-        batch.append(LANDED_TABLE, first_deliveries(batch, LANDED_TABLE).withColumns(slices), list(slices))
+        land(batch)
 
 
 class Intake(FeedJob):
@@ -84,10 +91,13 @@ class Intake(FeedJob):
         )
 
     def _first_of_unseen_keys(self, batch: Batch) -> DataFrame:
-        """The batch's keys are sent to the stored ones, which are scanned in place and not shuffled."""
+        """The batch's keys are sent to the stored ones, of which only the pages near them are read."""
         claims = batch.messages.where(IS_VALID).selectExpr(*NATURAL_KEY, "message_id", "false as is_stored")
         if stored := self._stored_keys(batch):
-            taken = having_key(stack(stored), claims.select(*NATURAL_KEY), batch.size)
+            nearby = stack(stored)
+            if batch.has_long_history:
+                nearby = nearby.where(KeyRanges.covering(claims, "fact_id").hold("fact_id"))
+            taken = having_key(nearby, claims.select(*NATURAL_KEY), batch.size)
             claims = stack([claims, taken.selectExpr("*", "true as is_stored")])
         per_key = claims.groupBy(*NATURAL_KEY).agg(
             F.expr("min(message_id) as message_id"), F.expr("any(is_stored) as is_stored")
@@ -104,9 +114,10 @@ class Intake(FeedJob):
 
     def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], None]]:
         """The writes that follow from the classified messages. They run side by side."""
+        facts = accepted(messages).select(*FEED.layout.columns)
         set_aside = messages.where("outcome != 'accepted'").select(*FEED.layout.columns, "outcome")
         return [
-            lambda: batch.append(FEED.live_table, accepted(messages).select(*FEED.layout.columns)),
+            lambda: batch.append(FEED.live_table, facts, order=NATURAL_KEY),
             lambda: batch.append(SET_ASIDE_TABLE, set_aside),
         ]
 
@@ -119,13 +130,17 @@ class Pricing(Intake):
         self.rates = CurrentRates(warehouse)
 
     def classify(self, batch: Batch) -> DataFrame:
-        return appraise(super().classify(batch), FEED.layout, self.rates.book())
+        """Only a new fact gets an instant, so no rate is looked up for any other message."""
+        layout, is_new = FEED.layout, F.expr("outcome = 'accepted'")
+        timed = super().classify(batch).withColumn("fx_instant_ms", F.when(is_new, layout.instant()))
+        priced = apply_rates(self.rates.book().match(timed, layout.currency, layout.key), layout)
+        return priced.withColumn("quarantine_reason", F.when(is_new, F.col("quarantine_reason")))
 
     def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], None]]:
-        facts = in_lot(accepted(messages), batch.lot)
+        facts = in_lot(accepted(messages), F.lit(batch.lot))
         return [
             *super().writes(batch, messages),
-            lambda: batch.append(FEED.promoted_table, promoted_rows(facts, FEED)),
+            lambda: batch.append(FEED.promoted_table, promoted_rows(facts, FEED), order=partner_order(FEED)),
             lambda: batch.append(FEED.quarantine_table, quarantined_rows(facts, FEED)),
             lambda: batch.append(LEDGER_TABLE, _ledger_entries(messages)),
         ]
@@ -141,7 +156,7 @@ def _ledger_entries(messages: DataFrame) -> DataFrame:
         "if(outcome = 'rejected', 'unknown', fact_kind) as stream",
         "if(outcome = 'accepted', coalesce(quarantine_reason, 'promoted'), outcome) as outcome",
         "1L as message_count",
-        "if(outcome = 'accepted', gbp_amount, null) as gbp_amount",
+        "gbp_amount",
     )
     return _sum_entries(entries)
 

@@ -1,27 +1,28 @@
-"""Jobs on the rate feed: keep the rates current, and release facts that waited for a rate."""
+"""Jobs on the rate feed: keep the rates current, and price again the facts that a new rate bears on."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.functions.parsing import read_rate
-from flowledger.operators.facts import FEED, PRICE_COLUMNS, STREAMS, Stream, appraise
-from flowledger.operators.joins import footprint, stack
-from flowledger.operators.rates import EXPORT_ORDER, POINT_FAULT, RateBook
+from flowledger.functions.instants import DAY_MS
+from flowledger.operators.facts import BAD_KEY, FEED, PRICE_COLUMNS, STREAMS, Stream, appraise
+from flowledger.operators.joins import footprint, lacking_key, lookup, stack
+from flowledger.operators.rates import UNKNOWN_CURRENCY, RateBook, read_messages, upsert_points
 from flowledger.plans import silver
 from flowledger.plans.accounting import reconcile
 from flowledger.session import for_each, side_by_side
+from flowledger.sources.scratch import Figures
 from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming.batches import Batch, FeedJob, written_by_feed
-from flowledger.streaming.upsert import Changes
+from flowledger.streaming.batches import Batch, FeedJob, clustered, written_by_feed
+from flowledger.streaming.upsert import Changes, partner_order
 
 CURRENT_RATE_TABLE = "core.current_rate"
 FAULTY_MESSAGE_TABLE = "core.rate_message_set_aside"
-POINT_KEY = ["currency", "valid_from_ms"]
+CALENDAR_DAYS = 700_000
 IN_GAP_LOT = f"lot like '%{silver.GAP_LOT_SUFFIX}'"
 
 
@@ -49,32 +50,13 @@ class CurrentRates:
         return self._book
 
 
-def upsert_points(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """One point per currency and start: that of the highest message id, else the one exported last."""
-    candidates = stack([stored, messages.selectExpr("*", "'added' as origin")])
-    winner = f"struct(message_id, {', '.join(EXPORT_ORDER)}, valid_till_ms, rate_id, rate)"
-    return (
-        candidates.groupBy(*POINT_KEY)
-        .agg(F.expr(f"max({winner}) as winner"), F.expr("any(origin != 'added') as exported"))
-        .selectExpr(
-            *POINT_KEY,
-            "winner.*",
-            "case when winner.message_id is null then 'export' when exported then 'revised' else 'added' end as origin",
-        )
-    )
-
-
 def refresh_rates(batch: Batch, messages: DataFrame) -> None:
     """Upsert rate messages into the current rates, which start as the exported ones."""
     warehouse = batch.warehouse
-    classified = messages.withColumn("rate", read_rate(F.col("rate_str"))).withColumn("reason", F.expr(POINT_FAULT))
+    classified = read_messages(messages)
 
     def upserted() -> DataFrame:
-        if written_by_feed(warehouse, CURRENT_RATE_TABLE, batch.generation):
-            stored = warehouse.read(CURRENT_RATE_TABLE)
-        else:
-            stored = warehouse.read(silver.RATE_TABLE).selectExpr("*", "'export' as origin")
-        return upsert_points(stored, classified.where("reason is null"))
+        return upsert_points(CurrentRates(warehouse).points(), classified.where("reason is null"))
 
     def publish() -> None:
         points, _ = batch.stage("rates", upserted)
@@ -92,46 +74,94 @@ def priced_streams(warehouse: Warehouse) -> list[Stream]:
     return [*built, FEED] if written_by_feed(warehouse, FEED.promoted_table) else built
 
 
-def reprice_gaps(batch: Batch, streams: Sequence[Stream], book: RateBook) -> list[Changes]:
-    """Price again the facts that first fell into a gap in the rates, and move each to where it now belongs.
+def reprice(
+    batch: Batch, messages: DataFrame, streams: Sequence[Stream], book: RateBook, watched: str = "true"
+) -> list[Changes]:
+    """After `refresh_rates`, price the `watched` facts again and move each to where it now belongs.
 
-    They stay under watch once released, because a revision may change or withdraw their point.
-    Returns the changes of each stream that has any.
+    Only facts that the messages can bear on are looked at: those of their currencies, from their first
+    start to the start that follows their last. Returns the changes of each stream that has any.
     """
-    revisions = for_each(batch.warehouse.spark, partial(_reprice_stream, batch, book), streams)
+
+    def spans() -> DataFrame:
+        starts = read_messages(messages).where("reason is null").groupBy("currency")
+        starts = starts.agg(F.expr("min(valid_from_ms) as from_ms"), F.expr("max(valid_from_ms) as last_ms"))
+        points = batch.warehouse.read(CURRENT_RATE_TABLE).join(starts, "currency").groupBy("currency", "from_ms")
+        return points.agg(F.expr(f"min(if(valid_from_ms > last_ms, valid_from_ms, {2**63 - 1})) as till_ms"))
+
+    touched = batch.stage("spans", spans, from_ms="min(from_ms)", till_ms="max(till_ms)", size=footprint("currency"))
+    repricing = _Repricing(batch, book, watched, *touched)
+    revisions = for_each(batch.warehouse.spark, repricing.apply, streams if repricing.extent["rows"] else [])
     return [changes for changes in revisions if changes is not None]
 
 
-def _reprice_stream(batch: Batch, book: RateBook, stream: Stream) -> Changes | None:
-    warehouse = batch.warehouse
-    outcome = F.struct(*PRICE_COLUMNS, "quarantine_reason")
+@dataclass(frozen=True)
+class _Repricing:
+    batch: Batch
+    book: RateBook
+    watched: str
+    # Per currency, the span that may have changed; and the figures of all spans together.
+    spans: DataFrame
+    extent: Figures
+
+    def apply(self, stream: Stream) -> Changes | None:
+        changed, found = self.batch.stage(
+            f"repriced_{stream.name}",
+            lambda: self._changed(stream),
+            lots="collect_set(lot)",
+            size=footprint(*partner_order(stream)),
+        )
+        if not found["rows"]:
+            return None
+        self._rewrite_lots(stream, changed, found)
+        return Changes.of(stream.conform(changed), found["size"], gbp_before="previous.gbp_amount")
 
-    def repriced() -> DataFrame:
+    def _stored(self, stream: Stream) -> DataFrame:
         tables = (stream.promoted_table, stream.quarantine_table)
-        watched = stack(warehouse.read(table, without=batch.lots).where(IN_GAP_LOT) for table in tables)
-        rows = watched.select(*stream.layout.columns, "lot", outcome.alias("previous"))
-        return appraise(rows, stream.layout, book).withColumn("changed", outcome != F.col("previous"))
-
-    keys = {stream.layout.key, "link_id"}.intersection(stream.layout.columns)
-    staged, changed = batch.stage(
-        f"repriced_{stream.name}",
-        repriced,
-        lots="collect_set(if(changed, lot, null))",
-        size=footprint(*sorted(keys), where="changed"),
-    )
-    if not changed["lots"]:
-        return None
-
-    rows = staged.where(F.col("lot").isin(changed["lots"]))
-    rewrite = partial(warehouse.replace_slices, slice_by=silver.LOT, slices=changed["lots"], version=batch.version)
-    before, promoted, quarantined = side_by_side(
-        warehouse.spark,
-        rows.count,
-        lambda: rewrite(stream.promoted_table, silver.promoted_rows(rows, stream)),
-        lambda: rewrite(stream.quarantine_table, silver.quarantined_rows(rows, stream)),
-    )
-    reconcile(f"repricing {stream.name}", {"rows": promoted["rows"] + quarantined["rows"]}, {"rows": before})
-    return Changes.of(stream.conform(rows), changed["size"], gbp_before="previous.gbp_amount")
+        return stack(self.batch.warehouse.read(table, without=self.batch.lots) for table in tables)
+
+    def _near(self, day: str) -> Column:
+        """A coarse test on the date alone, which reaches the scan. A bound beyond the calendar is none."""
+        first, last = (self.extent[bound] // DAY_MS for bound in ("from_ms", "till_ms"))
+        tests = (
+            f"{day} {sign} date_from_unix_date({days})"
+            for sign, days in ((">=", first), ("<", last + 1))
+            if abs(days) < CALENDAR_DAYS
+        )
+        return F.expr(" and ".join(tests) or "true")
+
+    def _changed(self, stream: Stream) -> DataFrame:
+        layout, outcome = stream.layout, F.struct(*PRICE_COLUMNS, "quarantine_reason")
+        # A currency's first point changes the reason even of facts that it does not price.
+        was_unknown = F.col("quarantine_reason") == UNKNOWN_CURRENCY
+        rows = self._stored(stream).where(f"{self.watched} and not quarantine_reason <=> '{BAD_KEY}'")
+        rows = rows.where(was_unknown | self._near(layout.date))
+        spans = self.spans.withColumnRenamed("currency", layout.currency)
+        rows = lookup(rows, spans, [layout.currency], self.extent["size"], "inner")
+        rows = rows.where(was_unknown | (layout.instant() >= F.col("from_ms")) & (layout.instant() < F.col("till_ms")))
+        repriced = appraise(rows.select(*layout.columns, "lot", outcome.alias("previous")), layout, self.book)
+        return repriced.where(outcome != F.col("previous"))
+
+    def _rewrite_lots(self, stream: Stream, changed: DataFrame, found: Figures) -> None:
+        """Replace the lots that hold a changed fact. Stops unless they keep their number of rows."""
+        key, lots = [column for column in (stream.layout.key, stream.kind_column) if column], found["lots"]
+
+        def revised() -> DataFrame:
+            stored = self._stored(stream).where(F.col("lot").isin(lots))
+            rows = stack([changed.select(stored.columns), lacking_key(stored, changed.select(key), found["size"])])
+            return rows.withColumn("rows_before", F.lit(stored.count()))
+
+        rows, expected = self.batch.stage(f"lots_{stream.name}", revised, before="max(rows_before)")
+        rows = clustered(rows, partner_order(stream), expected["rows"])
+        parts = {stream.promoted_table: silver.promoted_rows, stream.quarantine_table: silver.quarantined_rows}
+        with self.batch.warehouse.on_approval() as warehouse:
+
+            def rewrite(table: str) -> int:
+                part = parts[table](rows, stream)
+                return warehouse.replace_slices(table, part, silver.LOT, lots, self.batch.version)["rows"]
+
+            written = sum(for_each(warehouse.spark, rewrite, parts))
+            reconcile(f"repricing {stream.name}", {"rows": written}, {"rows": expected["before"]})
 
 
 class RateRefresh(FeedJob):

@@ -14,27 +14,41 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.operators import flows, network
+from flowledger.operators import flows
+from flowledger.operators.facts import Stream
 from flowledger.operators.joins import footprint, having_key, lacking_key, stack
 from flowledger.plans import gold
 from flowledger.session import side_by_side
+from flowledger.settings import Settings
 from flowledger.sources.scratch import measured_checkpoint
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.batches import Batch
+from flowledger.streaming.key_ranges import KeyRanges
 
 FACT_KEY = ("stream", "fact_id")
 FACT_COLUMNS = (*FACT_KEY, "fact_date", "dc_id", "counterparty_id", "fee_type", "link_id", "gbp_amount")
 
 
-def _compared(facts: DataFrame, gbp_before: str) -> DataFrame:
+def partner_order(stream: Stream) -> list[str]:
+    """The order of stored facts in which both a transaction and the fees of one lie in few pages."""
+    return [column for column in ("link_id", stream.layout.key) if column in stream.layout.columns]
+
+
+def _compared(facts: DataFrame, gbp_before: str = "gbp_before") -> DataFrame:
     """Conformed facts with their GBP amount before the batch and now. Null means not promoted."""
     columns = (name if name in facts.columns else f"string(null) as {name}" for name in FACT_COLUMNS)
-    return facts.selectExpr(*columns, f"double({gbp_before}) as gbp_before")
+    return facts.selectExpr(*columns, f"{gbp_before} as gbp_before")
+
+
+def before_and_after(facts: DataFrame) -> DataFrame:
+    """Each fact as it was promoted before the batch, with `sign` -1, and as it is promoted now, with `sign` 1."""
+    both = "stack(2, -1, gbp_before, 1, gbp_amount) as (sign, gbp_amount)"
+    return facts.selectExpr("* except (gbp_before, gbp_amount)", both).where("gbp_amount is not null")
 
 
 @dataclass(frozen=True)
 class Changes:
-    """Facts whose GBP amount a batch changes, and a bound on the size of their keys."""
+    """Facts whose GBP amount a batch changes from `gbp_before`, and a bound on the size of their keys."""
 
     facts: DataFrame
     size: int
@@ -42,15 +56,17 @@ class Changes:
     @classmethod
     def of(cls, facts: DataFrame, size: int, gbp_before: str = "null") -> Changes:
         """From conformed facts: new ones, or stored ones that had the amount `gbp_before`."""
-        return cls(_compared(facts, gbp_before).where("not gbp_amount <=> gbp_before"), size)
+        compared = facts.selectExpr("*", f"double({gbp_before}) as gbp_before")
+        return cls(compared.where("not gbp_amount <=> gbp_before"), size)
 
 
-def related_facts(changes: Sequence[Changes], stored: Sequence[DataFrame]) -> DataFrame:
+def related_facts(changes: Sequence[Changes], stored: Sequence[DataFrame], search: bool = True) -> DataFrame:
     """The changed facts, the stored transaction of each changed fee, and the stored fees of each changed transaction.
 
-    One more fee on a bulk payment therefore leaves all its other fees alone. Stored facts are only scanned.
+    One more fee on a bulk payment therefore leaves all its other fees alone. Stored facts are never
+    shuffled, and with `search` only the pages near those transactions' ids are read.
     """
-    changed = stack(part.facts for part in changes)
+    changed = stack(_compared(part.facts) for part in changes)
     if not stored:
         return changed
 
@@ -58,8 +74,12 @@ def related_facts(changes: Sequence[Changes], stored: Sequence[DataFrame]) -> Da
         return flows.with_transaction_key(facts).withColumn("is_fee", F.expr(is_fee))
 
     size, key = sum(part.size for part in changes), [*flows.TRANSACTION_KEY, "is_fee"]
-    history = keyed(stack(_compared(facts, gbp_before="gbp_amount") for facts in stored), is_fee="stream = 'fee'")
-    partners = having_key(history, keyed(changed, is_fee="stream != 'fee'").select(*key), size)
+    wanted = keyed(changed, is_fee="stream != 'fee'").select(*key)
+    history = stack(_compared(facts, gbp_before="gbp_amount") for facts in stored)
+    if search:
+        ranges, is_fee = KeyRanges.covering(wanted, "txn_id"), F.col("stream") == "fee"
+        history = history.where(is_fee & ranges.hold("link_id") | ~is_fee & ranges.hold("fact_id"))
+    partners = having_key(keyed(history, is_fee="stream = 'fee'"), wanted, size)
     return stack([changed, lacking_key(partners.drop(*key), changed.select(*FACT_KEY), size)])
 
 
@@ -70,15 +90,13 @@ def upsert_network(batch: Batch, changes: Sequence[Changes], stored: Sequence[Da
     """
     month = "string(trunc(fact_date, 'month'))"
     related, affected = measured_checkpoint(
-        related_facts(changes, stored).hint("rebalance"),
+        related_facts(changes, stored, batch.has_long_history).hint("rebalance"),
         size=footprint("fact_id"),
         fact_months=f"collect_set({month})",
         flow_months=f"collect_set(if(stream = 'fee', null, {month}))",
         withdrawn="count_if(stream != 'fee' and gbp_amount is null)",
     )
-    both_ways = related.selectExpr(
-        "* except (gbp_before, gbp_amount)", "stack(2, -1, gbp_before, 1, gbp_amount) as (sign, gbp_amount)"
-    ).where("gbp_amount is not null")
+    both_ways = before_and_after(related)
     transactions, fees = both_ways.where("stream != 'fee'"), both_ways.where("stream = 'fee'")
     attribution = flows.attribute_facts(transactions, fees, gold.read_entities(batch.warehouse), within=["sign"])
 
@@ -88,7 +106,8 @@ def upsert_network(batch: Batch, changes: Sequence[Changes], stored: Sequence[Da
 
     def update_flows() -> None:
         _add_to_flows(batch, attribution.flows, affected["flow_months"])
-        _publish(batch.warehouse, affected["flow_months"], may_lose_nodes=affected["withdrawn"] > 0)
+        touched = attribution.flows.where("sign = 1")
+        _publish(batch.warehouse, touched, affected["flow_months"], may_lose_nodes=affected["withdrawn"] > 0)
 
     side_by_side(
         batch.warehouse.spark,
@@ -108,15 +127,13 @@ def _add_to_flows(batch: Batch, signed_flows: DataFrame, months: list[str]) -> N
     _revise_months(batch, gold.FLOW_TABLE, months, revised_flows)
 
 
-def _publish(warehouse: Warehouse, months: list[str], may_lose_nodes: bool) -> None:
-    """Refresh the network from some months of the flow table. Only all flows can tell that a node has gone."""
-    revised = _in_months(warehouse.read(gold.FLOW_TABLE), months)
-    edges = network.edges_of(revised, gold.read_entities(warehouse))
+def _publish(warehouse: Warehouse, touched: DataFrame, months: list[str], may_lose_nodes: bool) -> None:
+    """Refresh some months' edges, and add the ends of the `touched` flows. Only all flows tell that a node has gone."""
     nodes_only_grow = warehouse.has(gold.NODE_TABLE) and not may_lose_nodes
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.replace_slices(gold.EDGE_TABLE, edges, gold.MONTH, months),
-        lambda: gold.add_nodes(warehouse, revised) if nodes_only_grow else gold.write_nodes(warehouse),
+        lambda: gold.write_edges(warehouse, Settings(), months),
+        lambda: gold.add_nodes(warehouse, touched) if nodes_only_grow else gold.write_nodes(warehouse),
     )
 
 
@@ -125,11 +142,7 @@ def _revise_months(batch: Batch, table: str, months: list[str], revise: Callable
     warehouse = batch.warehouse
 
     def revised() -> DataFrame:
-        return revise([_in_months(warehouse.read(table), months)] if warehouse.has(table) else [])
+        return revise([gold.in_months(warehouse.read(table), months)] if warehouse.has(table) else [])
 
     staged, _ = batch.stage(table.replace(".", "_"), revised)
     warehouse.replace_slices(table, staged, gold.MONTH, months)
-
-
-def _in_months(rows: DataFrame, months: list[str]) -> DataFrame:
-    return rows.where(F.col("month").cast("string").isin(months))
