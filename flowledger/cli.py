@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowledger.errors import JobStopped
-from flowledger.operators.facts import FEES, STREAMS, TRANSACTION_STREAMS, Stream
+from flowledger.operators.facts import FEES, TRANSACTION_STREAMS, Stream
+from flowledger.operators.joins import stack
 from flowledger.operators.network import Network
+from flowledger.operators.rates import POINT_KEY
 from flowledger.plans import gold, silver
 from flowledger.plans.accounting import read_reports
-from flowledger.plans.build import build_warehouse, restate_month
+from flowledger.plans.build import build_warehouse, restate_month, revalue
 from flowledger.plans.drop import Drop
 from flowledger.plans.extract_load import assemble_drop
-from flowledger.queries import profiling
-from flowledger.reports import audits, connections, drill, pricing, rate_series, rollups, star_map
+from flowledger.queries import landing, profiling
+from flowledger.reports import audits, connections, drill, matches, pricing, rate_series, rollups, star_map
+from flowledger.reports.reconciliation import reconcile_by_month
 from flowledger.session import build_session
 from flowledger.settings import DEFAULT_PERIOD, Period, Settings
 from flowledger.sources.tables import SCHEMAS, ddl
@@ -45,6 +48,7 @@ PROFILES = {
     "attributes": profiling.attribute_shape_tally,
     "rates": profiling.rate_series_summary,
     "rate-gaps": profiling.rate_gaps_and_overlaps,
+    "rate-documents": landing.rate_metadata_check,
     "currencies": profiling.unpriced_currencies,
     "coverage": profiling.fx_coverage_check,
 }
@@ -79,9 +83,20 @@ class Run:
         return silver.read_quarantined(self.warehouse, priced_streams(self.warehouse))
 
 
+def _lineage(run: Run) -> DataFrame:
+    """A fact may rest on a point of the build or on one from the feed. Where they share an id, the feed's counts."""
+    warehouse = run.warehouse
+    matches.stop_on_unsupported_matches(warehouse)
+    current = CurrentRates(warehouse).points()
+    superseded = warehouse.read(silver.RATE_TABLE).join(current, [*POINT_KEY, "rate_id"], "left_anti")
+    return pricing.rate_lineage(run.promoted(priced_streams(warehouse)), stack([current, superseded]))
+
+
 REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "inventory": lambda run: audits.inventory(run.warehouse, side_tables=True),
     "integrity": lambda run: audits.network_integrity(run.network, run.settings),
+    "reconciliation": lambda run: reconcile_by_month(run.warehouse),
+    "matches": lambda run: matches.audit_matches(run.warehouse, run.settings),
     "census": lambda run: rollups.census(run.warehouse.read(gold.ENTITY_TABLE), run.network),
     "groups": lambda run: drill.group_ranking(run.network),
     "companies": lambda run: drill.companies_of_groups(run.network.edges),
@@ -99,10 +114,7 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "quarantine": lambda run: pricing.quarantined_amounts(run.quarantined()),
     "rate-gaps": lambda run: rate_series.facts_waiting(CurrentRates(run.warehouse).points(), run.quarantined()),
     "sizes": lambda run: pricing.size_quantiles(run.promoted(priced_streams(run.warehouse))),
-    # Only the build's own prices rest on the exported rates alone.
-    "lineage": lambda run: pricing.rate_lineage(
-        run.promoted(STREAMS).where(f"lot = '{silver.BUILD_LOT}'"), run.warehouse.read(silver.RATE_TABLE)
-    ),
+    "lineage": _lineage,
     "tariffs": lambda run: pricing.fit_tariffs(
         run.promoted(TRANSACTION_STREAMS), run.promoted([FEES]), run.settings.period.last_month
     ),
@@ -132,8 +144,14 @@ def _restate(run: Run) -> DataFrame:
     return read_reports(run.warehouse, restate_month(run.warehouse, stream, run.options.month, delivery, run.settings))
 
 
+def _revalue(run: Run) -> DataFrame:
+    """Take a Parquet log of revised rates into the rate table, and price every fact again."""
+    messages = run.spark.read.schema(ddl(SCHEMAS["rate_feed"])).parquet(run.options.rates)
+    return read_reports(run.warehouse, revalue(run.warehouse, messages, run.settings))
+
+
 def _audit(run: Run) -> DataFrame:
-    """Prove that a freshly built warehouse accounts for every source transaction and pound."""
+    """Prove that a warehouse accounts for every source transaction and pound."""
     return audits.conservation(run.drop, run.warehouse)
 
 
@@ -172,6 +190,7 @@ def _live(run: Run) -> None:
     payments = read_inbox(run.spark, run.options.payments, "payment_feed", run.options.batch_bytes)
     rates = read_inbox(run.spark, run.options.rates, "rate_feed")
     live.LiveWarehouse(run.warehouse).start(live.combine_feeds(payments, rates), run.options.every).awaitTermination()
+    live.reconcile_network(run.warehouse)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -204,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--resume", action="store_true", help="keep the steps that an earlier run finished")
     restate = command("restate", _restate, "warehouse", "month", "delivery")
     restate.add_argument("--stream", choices=[stream.name for stream in TRANSACTION_STREAMS], default="deposit")
+    command("revalue", _revalue, "warehouse", "rates")
     command("audit", _audit, "sources", "warehouse")
     network_command("report", _report).add_argument("name", choices=REPORTS)
     picture = network_command("star-map", _star_map, "folder")

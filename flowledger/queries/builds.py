@@ -16,12 +16,13 @@ from flowledger.operators.joins import stack
 from flowledger.operators.network import describe
 from flowledger.plans import gold
 from flowledger.plans.accounting import read_reports
-from flowledger.plans.build import build_warehouse, restate_month
+from flowledger.plans.build import build_warehouse, restate_month, revalue
 from flowledger.plans.drop import Drop
 from flowledger.reports import audits, rollups
 from flowledger.session import side_by_side
 from flowledger.settings import DEFAULT_PERIOD, Period, Settings
-from flowledger.sources.tables import read_delivered
+from flowledger.sources.scratch import spool
+from flowledger.sources.tables import read_declared, read_delivered
 from flowledger.sources.warehouse import Warehouse
 
 RESTATED_MONTH = "2025-09"
@@ -97,6 +98,21 @@ def restatement_preview(
     return rollups.changed_flows(money_flows(transactions, fees, entities), money_flows(restated, fees, entities))
 
 
+def rate_revaluation(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Build, revalue every fact with the revisions of `rate_feed`, and show each flow before and after.
+
+    Facts may change price, fall into quarantine or leave it. A side without the flow has zeros.
+    """
+    warehouse = _built_warehouse(spark, source_dir, warehouse_dir, settings)
+    previous = dict(zip(MEASURES, ("previous_volume", "previous_txn_count", "previous_fee_revenue")))
+    key = ["focal_group_id", "focal_company_id", "counterpart_id", "direction", "month"]
+    before = spool(warehouse.read(gold.FLOW_TABLE).select(*key, *MEASURES).withColumnsRenamed(previous))
+    revalue(warehouse, read_declared(spark, source_dir, "rate_feed"), settings)
+    return before.join(warehouse.read(gold.FLOW_TABLE).select(*key, *MEASURES), key, "full").fillna(0)
+
+
 def stage_reports(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:

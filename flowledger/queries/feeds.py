@@ -1,7 +1,7 @@
 """The feed jobs, each run over a recorded feed to its end, with what it stored as the result.
 
-The feed is played as a stream of `parts` batches, in message order. Unless a query says
-otherwise, neither their number nor a repeated batch changes its result.
+The feed is played as a stream of `parts` batches, in message order. Neither their number
+nor a repeated batch changes a result.
 """
 
 from __future__ import annotations
@@ -16,14 +16,16 @@ from flowledger.interruptions import StoppingJob
 from flowledger.operators.facts import FEED, STREAMS
 from flowledger.operators.joins import stack
 from flowledger.operators.network import with_source_as_text
+from flowledger.operators.rates import POINT_KEY
 from flowledger.plans import gold, partial_builds, silver
 from flowledger.plans.build import build_warehouse
 from flowledger.plans.drop import Drop
+from flowledger.reports.reconciliation import reconcile_by_month
 from flowledger.session import for_each, side_by_side
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming import live, month_close, payments, rates
 from flowledger.streaming.batches import FeedJob
-from flowledger.streaming.inbox import REPLAY_PARTS, Replay, cut_points, play_to_end
+from flowledger.streaming.inbox import REPLAY_PARTS, Replay, arrival_cuts, cut_points, play_to_end
 
 Preparation = Callable[[Drop, Warehouse], object]
 
@@ -32,9 +34,10 @@ def _prepare(job: FeedJob, source_dir: str, feed: str, parts: int, *needs: Prepa
     """Write the tables that a job needs, and make the recorded feed ready to be played."""
     spark = job.warehouse.spark
     drop = Drop(spark, source_dir)
+    log = drop.table(feed)
     replay, _ = side_by_side(
         spark,
-        lambda: Replay(spark, source_dir, feed, parts),
+        lambda: Replay(log, feed, cut_points(log, parts)),
         lambda: for_each(spark, lambda write: write(drop, job.warehouse), needs),
     )
     return replay
@@ -143,6 +146,7 @@ def stream_money_flow_upsert(
     """
     job = live.FlowUpsert(Warehouse(spark, warehouse_dir))
     warehouse = _run(job, source_dir, "payment_feed", parts, partial_builds.rate_table, partial_builds.entity_table)
+    live.reconcile_network(warehouse)
     return warehouse.read(gold.FLOW_TABLE).drop("source")
 
 
@@ -156,7 +160,7 @@ def stream_rate_refresh(
     job = rates.RateRefresh(Warehouse(spark, warehouse_dir))
     warehouse = _run(job, source_dir, "rate_feed", parts, partial_builds.rate_table)
     points = warehouse.read(rates.CURRENT_RATE_TABLE)
-    return points.select(*rates.POINT_KEY, "valid_till_ms", "rate_id", "rate", "origin")
+    return points.select(*POINT_KEY, "valid_till_ms", "rate_id", "rate", "origin")
 
 
 def stream_late_rate_reprice(
@@ -181,6 +185,14 @@ def stream_late_rate_reprice(
     )
 
 
+def _merged_warehouse(drop: Drop, warehouse: Warehouse, parts: int) -> Warehouse:
+    build_warehouse(drop, warehouse)
+    job, log = live.FlowUpsert(warehouse), drop.table("payment_feed")
+    for up_to in [*cut_points(log, parts), None]:
+        job.catch_up(log, up_to)
+    return warehouse
+
+
 def incremental_feed_merge(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:
@@ -189,29 +201,40 @@ def incremental_feed_merge(
     Each run reads only the messages after the stored position, and inserts only facts whose
     id the warehouse has not seen. Fees and transactions of either origin find each other.
     """
-    drop, warehouse = Drop(spark, source_dir), Warehouse(spark, warehouse_dir)
-    build_warehouse(drop, warehouse)
-    job, log = live.FlowUpsert(warehouse), drop.table("payment_feed")
-    for up_to in [*cut_points(log, parts), None]:
-        job.catch_up(log, up_to)
+    warehouse = _merged_warehouse(Drop(spark, source_dir), Warehouse(spark, warehouse_dir), parts)
+    live.reconcile_network(warehouse)
     return warehouse.read(gold.FLOW_TABLE).drop("source")
 
 
+def feed_reconciliation(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
+) -> DataFrame:
+    """Merge the feed into a built warehouse, and prove month by month that no fact or pound was lost or doubled.
+
+    One row per stream and month, from the facts of either origin down to the published edges.
+    Stops, naming the stream and month, if one does not add up.
+    """
+    return reconcile_by_month(_merged_warehouse(Drop(spark, source_dir), Warehouse(spark, warehouse_dir), parts))
+
+
 def stream_live_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:
     """Run the whole warehouse from the payment and rate feeds together, and return the published edges.
 
-    A fact is priced at the rates known when it arrives, or when a late point fills its gap, so
-    the result depends on how the two feeds interleave. Stops unless the final network and the
-    unmatched facts add up to all promoted facts.
+    Both feeds are cut at the same moments of arrival. A new or revised rate prices again the facts
+    that it bears on, so the result is every fact at the final rates. Stops unless the network and
+    the unmatched facts add up to all promoted facts.
     """
-    job = live.LiveWarehouse(Warehouse(spark, warehouse_dir))
-    payment_replay, rate_replay = side_by_side(
+    drop, job = Drop(spark, source_dir), live.LiveWarehouse(Warehouse(spark, warehouse_dir))
+    logs = {feed: drop.table(feed) for feed in ("payment_feed", "rate_feed")}
+    cuts, _, _ = side_by_side(
         spark,
-        lambda: _prepare(job, source_dir, "payment_feed", parts, partial_builds.entity_table),
-        lambda: _prepare(job, source_dir, "rate_feed", parts, partial_builds.rate_table),
+        lambda: arrival_cuts(list(logs.values()), parts),
+        lambda: partial_builds.entity_table(drop, job.warehouse),
+        lambda: partial_builds.rate_table(drop, job.warehouse),
     )
-    play_to_end(job, live.combine_feeds(payment_replay.stream, rate_replay.stream), [payment_replay, rate_replay])
+    replays = list(map(Replay, logs.values(), logs, cuts))
+    play_to_end(job, live.combine_feeds(*(replay.stream for replay in replays)), replays)
     live.reconcile_network(job.warehouse)
     return with_source_as_text(job.warehouse.read(gold.EDGE_TABLE))

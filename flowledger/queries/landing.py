@@ -10,10 +10,11 @@ from flowledger.operators.joins import stack
 from flowledger.plans import bronze, silver
 from flowledger.plans.drop import SHEETS, Drop
 from flowledger.plans.extract_load import load_extracts, stop_on_rejected_files
+from flowledger.reports.rate_documents import check_declarations
 from flowledger.session import for_each, scratch_path, side_by_side
 from flowledger.settings import Settings
 from flowledger.sources import extracts
-from flowledger.sources.documents import EXPORTS, check_documents, read_documents
+from flowledger.sources.documents import EXPORTS, RATES, check_documents, read_documents
 from flowledger.sources.tables import read_declared
 from flowledger.sources.warehouse import Warehouse
 
@@ -62,7 +63,7 @@ def bronze_live(
         lambda: bronze.write_live(warehouse, bronze.COUNTERPARTY_TABLE, "counterparties", sheets["counterparties"]),
     )
     live = stack(stream.tag(warehouse.read(stream.live_table)) for stream in TRANSACTION_STREAMS)
-    return live.withColumn(TRANSACTION.date, F.to_date(TRANSACTION.date))
+    return live.withColumn(TRANSACTION.date, F.to_date(TRANSACTION.date)).drop("month_slice")
 
 
 def extract_column_contract(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -126,3 +127,12 @@ def document_contract(spark: SparkSession, source_dir: str, settings: Settings =
         silver.stop_on_rejected_documents(documents, export, settings)
         checked.append(check_documents(documents, export))
     return stack(checked).drop("missing_keys")
+
+
+def rate_metadata_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check what each accepted rate document declares about itself, before its rates are trusted.
+
+    It passes if its base is GBP, its rates run towards the base, its tuples have all four fields,
+    its currency count is right and it has no series for GBP.
+    """
+    return check_declarations(read_documents(spark, source_dir, RATES))

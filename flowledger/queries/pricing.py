@@ -9,7 +9,7 @@ from flowledger.operators.joins import stack
 from flowledger.plans import partial_builds, silver
 from flowledger.plans.accounting import reconcile
 from flowledger.plans.drop import Drop
-from flowledger.reports import pricing, rate_series
+from flowledger.reports import matches, pricing, rate_series
 from flowledger.session import for_each, side_by_side
 from flowledger.settings import DEFAULT_PERIOD, Period, Settings
 from flowledger.sources.scratch import measured_checkpoint
@@ -32,7 +32,18 @@ def core_fx_match(
         silver.write_matches(warehouse, stream, drop.live(stream), drop.rate_book)
         return stream.tag(warehouse.read(stream.match_table).withColumnRenamed(stream.layout.key, "fact_id"))
 
-    return stack(for_each(spark, match, STREAMS))
+    return stack(for_each(spark, match, STREAMS)).drop("month_slice")
+
+
+def fx_match_audit(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Write the live facts, the rates and the matches, and check the three tables against each other.
+
+    One row per stream and check, with the items examined and the violations. Strict mode stops on any.
+    """
+    warehouse = partial_builds.match_tables(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
+    return matches.audit_matches(warehouse, settings)
 
 
 def shape_validate_keys(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -125,12 +136,23 @@ def fx_lineage(
     """Trace the stored GBP figures back to the rate table.
 
     One row per rate point that priced a fact, with how much rests on it and how many of its
-    facts disagree with its rate or validity. Stops if a stored price names no point.
+    facts disagree with its rate or validity. Stops if a stored match or price names no point.
     """
-    warehouse = partial_builds.shape_and_rates(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
+    drop, warehouse = Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir)
+    partial_builds.shape_and_rates(drop, warehouse, with_matches=True)
+    matches.stop_on_unsupported_matches(warehouse)
     return pricing.rate_lineage(silver.read_promoted(warehouse, STREAMS), warehouse.read(silver.RATE_TABLE))
 
 
+def edge_fact_lineage(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Trace every edge back to the transactions and fees behind it.
+
+    One row per fact that reaches an edge, with its native amount and the rate point that priced it.
+    """
+    drop = Drop(spark, source_dir, Settings(period))
+    return pricing.edge_lineage(*drop.network_inputs(), drop.rate_points())
+
+
 def gbp_quantiles_approx(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Estimate the typical and the extreme GBP size of promoted facts, per stream and month."""
     return pricing.size_quantiles(stack(Drop(spark, source_dir, Settings(period)).promoted()))

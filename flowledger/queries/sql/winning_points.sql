@@ -1,4 +1,3 @@
--- One exported point per currency and start: the one exported last.
--- uses: core_exchange_rate
-SELECT * FROM core_exchange_rate
-QUALIFY row_number() OVER (PARTITION BY currency, valid_from_ms ORDER BY doc_id DESC, point_no DESC) = 1
+-- The points at which facts are priced.
+-- uses: last_exported_points
+SELECT * FROM last_exported_points

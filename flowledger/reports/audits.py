@@ -6,22 +6,24 @@ from collections import Counter
 from collections.abc import Callable
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.errors import DataQualityError, ReconciliationError
+from flowledger.errors import ReconciliationError
 from flowledger.functions.money import sums_agree, totals_agree
-from flowledger.operators.facts import STREAMS, TRANSACTION_STREAMS, Stream
+from flowledger.operators.facts import FEED, TRANSACTION_STREAMS, Stream
 from flowledger.operators.flows import MEASURES, sum_measures
 from flowledger.operators.joins import lookup, stack
 from flowledger.operators.network import Network
 from flowledger.plans import gold, silver
 from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS
 from flowledger.plans.drop import Drop
+from flowledger.reports.checks import count_violations, verdicts
 from flowledger.session import for_each, side_by_side
 from flowledger.settings import Settings
 from flowledger.sources.scratch import Figures, measure, small_frame
 from flowledger.sources.warehouse import Warehouse
+from flowledger.streaming.rates import priced_streams
 
 MAIN_TABLES = {
     "raw": ("deposit", "withdrawal"),
@@ -44,7 +46,7 @@ MAIN_TABLES = {
 SET_ASIDE_ON_ENTRY = {
     "raw": ["out_of_period"],
     "live": [],
-    "shape": ["quarantined", "dropped"],
+    "shape": ["quarantined", "dropped", "fed_quarantined"],
     "data_mart": ["unmatched"],
     "curated": [],
 }
@@ -71,7 +73,10 @@ def _layer_totals(drop: Drop, warehouse: Warehouse) -> dict[str, Figures]:
     def transactions(rows_of: Callable[[Stream], DataFrame], count: str = "count(*)") -> Callable[[], Figures]:
         return lambda: measure(stack(map(rows_of, TRANSACTION_STREAMS)), txn_count=count)
 
-    read = warehouse.read
+    def fed(table: str) -> Callable[[], Figures]:
+        return lambda: measure(read(table), txn_count="count_if(fact_kind != 'fee')") if FEED in streams else {}
+
+    read, streams = warehouse.read, priced_streams(warehouse)
     measurements = {
         "source": transactions(lambda stream: drop.table(stream.source)),
         "raw": transactions(lambda stream: read(stream.raw_table)),
@@ -79,7 +84,9 @@ def _layer_totals(drop: Drop, warehouse: Warehouse) -> dict[str, Figures]:
         "live": transactions(lambda stream: read(stream.live_table)),
         "quarantined": transactions(lambda stream: read(stream.quarantine_table)),
         "dropped": transactions(lambda stream: read(stream.dropped_table), "coalesce(sum(dropped_copies), 0)"),
-        "shape": lambda: measure(silver.read_promoted(warehouse, STREAMS), **FACT_TOTALS),
+        "fed": fed(FEED.live_table),
+        "fed_quarantined": fed(FEED.quarantine_table),
+        "shape": lambda: measure(silver.read_promoted(warehouse, streams), **FACT_TOTALS),
         "unmatched": lambda: measure(read(gold.UNMATCHED_TABLE), **FACT_TOTALS),
         "data_mart": lambda: measure(read(gold.FLOW_TABLE), **FLOW_TOTALS),
         "curated": lambda: measure(read(gold.EDGE_TABLE), **FLOW_TOTALS),
@@ -91,12 +98,15 @@ def conservation(drop: Drop, warehouse: Warehouse) -> DataFrame:
     """Follow transactions, volume and fee revenue from the drop through each layer built from it.
 
     Stops unless each layer, with what it set aside, equals the layer before. Money is null
-    in the layers that come before pricing.
+    in the layers that come before pricing. Facts that a feed has inserted enter at the live layer.
     """
     totals = _layer_totals(drop, warehouse)
     rows, before = [], totals["source"]
     for layer, side_tables in SET_ASIDE_ON_ENTRY.items():
         kept = {name: totals[layer][name] for name in MEASURES if name in totals[layer]}
+        if layer == "live":
+            inserted = totals["fed"].get("txn_count", 0)
+            kept, before = ({"txn_count": counted["txn_count"] + inserted} for counted in (kept, before))
         removed = {name: sum(totals[table].get(name, 0) for table in side_tables) for name in kept}
         conserved = all(totals_agree(kept[name] + removed[name], before[name]) for name in kept if name in before)
         if not conserved:
@@ -107,19 +117,9 @@ def conservation(drop: Drop, warehouse: Warehouse) -> DataFrame:
     return small_frame(warehouse.spark, rows, CONSERVATION_SCHEMA)
 
 
-def _checks(items: DataFrame, **violated: str | Column) -> DataFrame:
-    """One row per check. Its condition is true for a violation, and null for an item it skips."""
-    conditions = {name: F.expr(test) if isinstance(test, str) else test for name, test in violated.items()}
-    results = (
-        F.struct(F.lit(name).alias("check_name"), F.count(test).alias("checked"), F.count_if(test).alias("violations"))
-        for name, test in conditions.items()
-    )
-    return items.agg(F.array(*results).alias("results")).selectExpr("inline(results)")
-
-
 def _grain_checks(edges: DataFrame) -> list[DataFrame]:
     grains = edges.groupBy("focal_group_id", "focal_company_id", "counterpart_id", "direction", "month").count()
-    return [_checks(grains, unique_grain="count > 1")]
+    return [count_violations(grains, unique_grain="count > 1")]
 
 
 def _hierarchy_checks(edges: DataFrame) -> list[DataFrame]:
@@ -130,8 +130,8 @@ def _hierarchy_checks(edges: DataFrame) -> list[DataFrame]:
     groups = sum_measures(edges, ["focal_group_id"]).join(rolled_up, "focal_group_id", "left")
     lossless = sums_agree("company_volume", "gbp_volume", DRILL_TOLERANCE) & F.expr("company_txns = txn_count")
     return [
-        _checks(companies.groupBy("focal_company_id").count(), one_group_per_company="count > 1"),
-        _checks(groups, drill_lossless=~lossless.eqNullSafe(True)),
+        count_violations(companies.groupBy("focal_company_id").count(), one_group_per_company="count > 1"),
+        count_violations(groups, drill_lossless=~lossless.eqNullSafe(True)),
     ]
 
 
@@ -145,8 +145,8 @@ def _edge_checks(network: Network) -> list[DataFrame]:
         case direction when 'inflow' then source_node_id = counterpart_id and target_node_id = focal_group_id
                        when 'outflow' then source_node_id = focal_group_id and target_node_id = counterpart_id end"""
     return [
-        _checks(endpoints.join(nodes, "node_id", "left"), endpoint_is_node="not node_rows <=> 1"),
-        _checks(
+        count_violations(endpoints.join(nodes, "node_id", "left"), endpoint_is_node="not node_rows <=> 1"),
+        count_violations(
             edges,
             direction_consistent=f"{runs_right} is not true",
             year_matches_month="(year = year(month)) is not true",
@@ -159,7 +159,4 @@ def _edge_checks(network: Network) -> list[DataFrame]:
 def network_integrity(network: Network, settings: Settings = Settings()) -> DataFrame:
     """Eight checks of the network's grain, endpoints, direction, hierarchy and labels. Strict mode stops on any."""
     checks = [*_grain_checks(network.edges), *_hierarchy_checks(network.edges), *_edge_checks(network)]
-    results = stack(checks).selectExpr("*", "violations = 0 as passed")
-    if settings.strict and (failed := results.where("not passed").collect()):
-        raise DataQualityError(", ".join(f"{row.violations} violations of {row.check_name}" for row in failed))
-    return results
+    return verdicts(checks, settings)

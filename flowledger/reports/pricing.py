@@ -7,10 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.operators.flows import with_fee_revenue
-from flowledger.operators.joins import broadcast_if_small, footprint, lookup
+from flowledger.operators.entities import Entities
+from flowledger.operators.facts import PRICE_COLUMNS
+from flowledger.operators.flows import TRANSACTION_KEY, place, with_fee_revenue, with_transaction_key
+from flowledger.operators.joins import broadcast_if_small, footprint, lookup, salted_lookup, stack
 from flowledger.operators.keys import latest_per_key
-from flowledger.operators.rates import EXPORT_ORDER
+from flowledger.operators.rates import EXPORT_ORDER, POINT_KEY
 from flowledger.plans.accounting import reconcile
 from flowledger.settings import BASE_CURRENCY
 from flowledger.sources.scratch import measured_checkpoint, spool
@@ -81,6 +83,36 @@ def rate_lineage(promoted: DataFrame, points: DataFrame) -> DataFrame:
     return lineage
 
 
+def edge_lineage(transactions: DataFrame, fees: DataFrame, entities: Entities, points: DataFrame) -> DataFrame:
+    """Each promoted fact that reaches an edge, with that edge, its native amount and the point that priced it.
+
+    A fee takes the edge of its transaction. The join is salted, so a bulk payment's fees stay spread.
+    """
+    own = ["stream", "fact_id", "fact_date", "currency", "amount_ccy", *PRICE_COLUMNS]
+    edge = ["counterparty_id", "focal_group_id", "focal_company_id", "counterpart_id", "direction", "month"]
+    placed = place(transactions, entities).where("reason is null")
+    placed = spool(placed.selectExpr(*own, *edge, "fact_id as txn_id", "stream as txn_stream"))
+    owners, charges = placed.drop(*own), with_transaction_key(fees).select(*own, *TRANSACTION_KEY)
+    charged = salted_lookup(charges, TRANSACTION_KEY, "fact_id", lambda links: links.join(owners, [*TRANSACTION_KEY]))
+    ends = latest_per_key(points, POINT_KEY, EXPORT_ORDER).select(*POINT_KEY, "valid_till_ms")
+    ends, listed = measured_checkpoint(ends, size=footprint("currency"))
+    facts = stack([placed, charged]).withColumnRenamed("fx_valid_from_ms", "valid_from_ms")
+    return lookup(facts, ends, POINT_KEY, listed["size"]).selectExpr(
+        "stream",
+        "fact_id",
+        "txn_id as transaction_id",
+        *edge,
+        "fact_date",
+        "currency",
+        "amount_ccy",
+        "fx_rate_id",
+        "fx_rate",
+        "valid_from_ms",
+        "valid_till_ms",
+        "gbp_amount",
+    )
+
+
 def size_quantiles(promoted: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile, and exact maximum, of GBP amounts per stream and month."""
     return (
