@@ -1,3 +1,4 @@
+import re
 import shutil
 from datetime import date
 from pathlib import Path
@@ -6,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from flowledger.errors import ContractError, DataQualityError, PlannedStop, ReconciliationError, UnfinishedTableError
 from flowledger.interruptions import StoppingWarehouse
@@ -13,15 +15,16 @@ from flowledger.operators import flows
 from flowledger.operators.facts import DEPOSITS, STREAMS
 from flowledger.plans import gold, partial_builds, silver
 from flowledger.plans.accounting import AUDIT_TABLE, StageReport
-from flowledger.plans.build import build_warehouse, restate_month
+from flowledger.plans.build import build_warehouse, restate_month, revalue
 from flowledger.plans.drop import Drop
-from flowledger.queries import builds, dimensions, landing, network, pricing, profiling
-from flowledger.reports import audits
+from flowledger.queries import builds, dimensions, landing, network, pricing, profiling, sql
+from flowledger.reports import audits, matches
 from flowledger.reports.pricing import rate_lineage
+from flowledger.session import for_each, side_by_side
 from flowledger.settings import Period, Settings
 from flowledger.sources.tables import read_declared
 from flowledger.sources.warehouse import Warehouse
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.drops import (
     CLEAN_FACTS,
     DIMENSIONS,
@@ -31,6 +34,7 @@ from tests.drops import (
     documents,
     fee,
     rate_document,
+    rate_message,
     transaction,
     write_drop,
 )
@@ -120,7 +124,7 @@ def test_every_row_left_out_is_kept_with_its_reason(built):
             *((key, "no_transaction") for key in ("F4", "F6", "F7")),
         ],
     )
-    assert_same_rows(warehouse.read("shape.deposit_dropped"), [("T1", 1)])
+    assert_same_rows(warehouse.read("shape.deposit_dropped"), [("T1", 1, "2025-07")])
     assert_same_rows(warehouse.read(gold.UNUSABLE_TABLE).select("cp_id", "reason"), [("G1", "id_of_a_group")])
 
 
@@ -148,7 +152,7 @@ def test_tasks_that_fail_and_are_retried_neither_lose_nor_double_rows(spark, bui
 
 def test_live_and_quarantined_facts_carry_no_price(built):
     for stream in STREAMS:
-        assert built[1].read(stream.live_table).columns == list(stream.layout.columns)
+        assert built[1].read(stream.live_table).drop("month_slice").columns == list(stream.layout.columns)
         assert not {"fx_rate", "fx_rate_id", "gbp_amount"} & set(built[1].read(stream.quarantine_table).columns)
 
 
@@ -168,7 +172,8 @@ def test_a_stopped_build_resumes_without_redoing_finished_steps(spark, built, tm
     assert not warehouse.has(gold.EDGE_TABLE)
     before = data_files(warehouse)
     build_warehouse(drop, warehouse, resume=True)
-    assert folders_of(before - data_files(warehouse)) == {"shape/fee/lot=build", "shape/fee_dropped"}
+    rewritten = folders_of(before - data_files(warehouse))
+    assert rewritten <= {"core/fee_fx/month_slice=all", "shape/fee/lot=build-all", "shape/fee_dropped/month_slice=all"}
     assert warehouse.tables() == built[1].tables()
     for table in warehouse.tables():
         assert_same_rows(warehouse.read(table), built[1].read(table))
@@ -196,6 +201,58 @@ def test_a_restatement_rewrites_one_raw_slice_and_can_be_repeated(spark, own_cop
     assert_same_rows(warehouse.read("raw.deposit_restated_2025_09_out_of_month").select("transaction_id"), [("T5",)])
 
 
+def test_a_restatement_leaves_the_files_of_unaffected_months_in_every_layer(spark, tmp_path, either_size):
+    def on(day: str, key: str, amount: float = 1.0) -> dict:
+        return transaction(key, amount, day=f"2025-{day}")
+
+    staying = [on("07-01", "rival"), on("08-01", "rival"), on("08-02", "freed"), on("10-01", "taken"), on("11-01", "T")]
+    september = [on("09-01", "freed"), on("09-02", "gone"), on("09-03", "changed")]
+    restated = [on("09-03", "changed", 5.0), on("09-04", "taken"), *[on("09-05", "new")] * 2]
+    fees = [fee(f"F{key}", key, day="2025-12-05") for key in ("rival", "freed", "taken", "gone", "changed", "new")]
+    tables = DIMENSIONS | {"fees": [*fees, fee("lost", "?", day="2025-11-05")], "withdrawals": [on("09-09", "gone")]}
+    warehouse, fresh = Warehouse(spark, tmp_path / "restated"), Warehouse(spark, tmp_path / "fresh")
+    drop = Drop(spark, write_drop(tmp_path / "old", **tables, deposits=staying + september, restated_deposits=restated))
+    amended = Drop(spark, write_drop(tmp_path / "new", **tables, deposits=staying + restated))
+    side_by_side(spark, lambda: build_warehouse(drop, warehouse), lambda: build_warehouse(amended, fresh))
+
+    before = data_files(warehouse)
+    restate_month(warehouse, DEPOSITS, "2025-09", drop.table("restated_deposits"))
+    rewritten = folders_of(before - data_files(warehouse))
+    assert {folder for folder in rewritten if not re.search("2025-(08|09|10)", folder)} == {
+        "curated/node",
+        "data_mart/unmatched_fact/month=2025-12-01",
+    }
+    for_each(spark, lambda table: assert_same_rows(warehouse.read(table), fresh.read(table)), fresh.tables())
+
+
+def test_a_revaluation_reprices_releases_and_withdraws_and_can_be_repeated(spark, own_copy, tmp_path):
+    revisions = [
+        rate_message(1, "2025-07-01", "2025-08-01", "0.25"),
+        rate_message(2, "2025-08-01", "2025-09-01", "0.6"),
+        rate_message(3, "2025-09-01", "2025-09-03", "1"),
+        rate_message(4, "2025-09-01", "2026-01-01", "junk"),
+    ]
+    warehouse, messages = own_copy[1], Drop(spark, write_drop(tmp_path / "in", rate_feed=revisions)).table("rate_feed")
+    before = data_files(warehouse)
+    for _ in range(2):
+        revalue(warehouse, messages)
+        assert_same_rows(
+            warehouse.read(gold.EDGE_TABLE).select("counterpart_id", "month", *flows.MEASURES),
+            [("P1", JULY, 110.0, 2, 7.0), ("P1", date(2025, 8, 1), 60.0, 1, 1.0), ("G1", JULY, 7.0, 1, 0.5)],
+        )
+    assert not any(file.parts[0] in ("raw", "live") for file in before - data_files(warehouse))
+    assert_same_rows(warehouse.read("core.exchange_rate_revision_set_aside").select("message_id"), [(4,)])
+
+
+def test_a_revaluation_shows_the_flows_of_two_fresh_builds(spark, small_tables):
+    found = builds.rate_revaluation(spark, small_tables)
+    key, before, after = found.columns[:5], found.columns[5:8], found.columns[8:]
+    assert_matches_sql(found.where("txn_count > 0").select(key + after), small_tables, "revalued_flows")
+    built_flows = run_sql(small_tables, sql.statement("monthly_flows"))
+    expected = [[row[column] for column in key + after] for row in built_flows]
+    assert_same_rows(found.where("previous_txn_count > 0").select(key + before), expected)
+
+
 def test_a_restatement_can_be_previewed(spark, built):
     assert_same_rows(
         builds.restatement_preview(spark, built[0].source_dir).select(
@@ -267,11 +324,12 @@ def test_a_huge_amount_and_its_reversal_do_not_stop_the_data_mart(spark, tmp_pat
     assert_same_rows(found.select("counterpart_id", "gbp_volume"), [("P1", 0.0), ("G2", 1.0)])
 
 
-def test_lost_fee_revenue_stops_the_data_mart(spark, built, monkeypatch):
+def test_lost_fee_revenue_stops_the_data_mart(spark, built, monkeypatch, tmp_path):
     honest = flows.with_fee_revenue
     monkeypatch.setattr(flows, "with_fee_revenue", lambda rows, fees, *options: honest(rows, fees.limit(0), *options))
     with pytest.raises(ReconciliationError, match="gbp_fee_revenue"):
-        network.mart_money_flow(spark, built[0].source_dir)
+        network.mart_money_flow(spark, built[0].source_dir, tmp_path)
+    assert not Warehouse(spark, tmp_path).has(gold.FLOW_TABLE)
 
 
 @pytest.mark.parametrize("damage", [lambda rows: rows.where("entity_id != 'P1'"), lambda rows: rows.union(rows)])
@@ -279,6 +337,18 @@ def test_an_end_that_is_not_exactly_one_node_stops_publishing(built, own_copy, d
     own_copy[1].write(gold.ENTITY_TABLE, damage(built[1].read(gold.ENTITY_TABLE)))
     with pytest.raises(ReconciliationError):
         gold.write_nodes(own_copy[1])
+    with pytest.raises(UnfinishedTableError):
+        gold.read_network(own_copy[1])
+
+
+def test_edges_that_fail_their_check_are_not_served(built, own_copy):
+    entities = built[1].read(gold.ENTITY_TABLE)
+    own_copy[1].write(gold.ENTITY_TABLE, entities.union(entities))
+    for months in ([str(JULY)], None):
+        with pytest.raises(ReconciliationError):
+            gold.write_edges(own_copy[1], Settings(), months)
+        with pytest.raises(UnfinishedTableError):
+            own_copy[1].read(gold.EDGE_TABLE)
 
 
 @pytest.mark.parametrize(
@@ -298,3 +368,25 @@ def test_lineage_finds_prices_that_the_rate_table_does_not_support(built):
     assert_same_rows(lineage.select("rate_id", "fact_count", "violations"), [(1, 1, 0), (2, 2, 2)])
     with pytest.raises(ReconciliationError, match="facts_naming_no_point is 1"):
         rate_lineage(promoted, points.where("rate_id != 1"))
+
+
+@pytest.mark.parametrize(
+    ("column", "damage", "failed"),
+    [
+        ("transaction_id", "coalesce(transaction_id, 'T2')", {"one_match_per_fact": 2, "base_identity": 1}),
+        ("fx_quarantine_reason", "string(null)", {"rate_or_reason": 1}),
+        ("fx_rate_id", "if(fx_rate_id = 1, 999999, fx_rate_id)", {"rate_id_known": 1, "point_agrees": 1}),
+        ("fx_rate", "if(transaction_id in ('T1', 'T3'), 2, fx_rate)", {"base_identity": 2, "point_agrees": 1}),
+    ],
+)
+def test_the_match_audit_finds_each_kind_of_damage(built, own_copy, column, damage, failed):
+    own_copy[1].write("core.deposit_fx", built[1].read("core.deposit_fx").withColumn(column, F.expr(damage)))
+    found = matches.audit_matches(own_copy[1]).where("not passed").select("stream", "check_name", "violations")
+    assert_same_rows(found, [("deposit", *check) for check in failed.items()])
+
+
+def test_a_damaged_match_table_stops_the_lineage(spark, built, own_copy, monkeypatch):
+    own_copy[1].write("core.deposit_fx", built[1].read("core.deposit_fx").withColumn("fx_rate_id", F.lit(999999)))
+    monkeypatch.setattr(partial_builds, "shape_and_rates", lambda *_, **__: own_copy[1])
+    with pytest.raises(DataQualityError, match="deposit rate_id_known"):
+        pricing.fx_lineage(spark, built[0].source_dir)

@@ -5,12 +5,13 @@ import pytest
 from flowledger.errors import ContractError
 from flowledger.operators import attributes
 from flowledger.plans import silver
+from flowledger.plans.drop import Drop
 from flowledger.queries import dimensions, landing, sql
 from flowledger.settings import Settings
 from flowledger.sources.documents import COMPANIES, GROUPS, RATES, check_documents
 from flowledger.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, run_sql
-from tests.drops import company, company_page, documents, rate_document, write_drop
+from tests.drops import FIELD_ORDER, company, company_page, documents, rate_document, write_drop
 
 # Deliberately damaged documents, made up for the test: text -> (status, declared, actual, matches).
 PAGES = {
@@ -80,12 +81,61 @@ def test_a_mistyped_leaf_or_section_spoils_nothing_else(spark, tmp_path):
     )
 
 
-def test_a_rate_document_of_twenty_megabytes_is_read_whole(frame):
-    points = [[number, 10**12 + number, 10**12 + number + 1, "0." + "5" * 80] for number in range(160_000)]
+def test_a_rate_document_of_150_megabytes_is_read_whole(spark, tmp_path):
+    points = [[number, 10**12 + number, 10**12 + number + 1, "0.5" + " " * 700] for number in range(205_000)]
     text = rate_document({"EUR": points})
-    assert len(text) > 20_000_000
-    checked = check_documents(frame([(1, text)], "doc_id bigint, doc_text string").repartition(1), RATES)
-    assert_same_rows(checked.select("status", "actual_count"), [("accepted", len(points))])
+    assert len(text) > 150_000_000
+    found = dimensions.core_exchange_rate(spark, write_drop(tmp_path, rate_exports=documents(text)))
+    assert_same_rows(found.selectExpr("count(*)", "max(point_no)", "avg(rate)"), [(len(points), len(points), 0.5)])
+
+
+def test_long_strings_long_numbers_and_deep_nesting_are_valid(spark, tmp_path):
+    deep = company_page(company("deep", "G1", extra="HERE")).replace('"HERE"', "[" * 1100 + "]" * 1100)
+    number = company_page(company("number", "G1", extra="HERE")).replace('"HERE"', "1" * 2000)
+    repeated = company_page(company("twice", "G1", "Old", extra="HERE")).replace('"extra": "HERE"', '"dcId": "last"')
+    pages = documents(company_page(company("long", "G1", "n" * 21_000_000)), deep, number, repeated)
+    settings = spark.conf.getAll
+    records = Drop(spark, write_drop(tmp_path, company_exports=pages)).records(COMPANIES)
+    expected = [("long", 21_000_000), ("deep", 9), ("number", 9), ("last", 3)]
+    assert_same_rows(records.selectExpr("dc_id", "length(legal_name)"), expected)
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    ("series", "limit"),
+    [('{"EUR": ' + "[" * 1100 + "]" * 1100 + "}", "nested over"), ('{"' + "E" * 60_000 + '": {}}', "key of over")],
+    ids=["deep", "long key"],
+)
+def test_a_limit_of_the_parser_stops_the_job_instead_of_dropping_the_document(frame, series, limit):
+    text = '{"meta": {}, "rates": {"series": ' + series + "}}"
+    with pytest.raises(Exception, match=f"document 1 of rate_exports .*{limit}"):
+        check_documents(frame([(1, text)], "doc_id bigint, doc_text string"), RATES)
+
+
+def test_what_rate_documents_declare_is_checked(spark, tmp_path):
+    def declaring(series: str, **meta) -> str:
+        stated = {"base": "GBP", "direction": "source_to_base", "tuple": {"fieldOrder": FIELD_ORDER}} | meta
+        return f'{{"meta": {json.dumps(stated)}, "rates": {{"series": {series}}}}}'
+
+    texts = [
+        declaring('{"EUR": {}, "CHF": 5, "EUR": null}', currencyCount=2),
+        declaring('{"EUR": {}}', currencyCount=2),
+        declaring('{"\\u0047BP": {}}', currencyCount=1),
+        declaring("[]", currencyCount=0, tuple={"fieldOrder": ["rateStr", "validFromEpochMs"]}),
+        declaring("{}", currencyCount=0, base=None),
+        '{"meta": {}}',
+    ]
+    found = landing.rate_metadata_check(spark, write_drop(tmp_path, rate_exports=documents(*texts)))
+    assert_same_rows(
+        found.select("doc_id", *found.columns[-5:]),
+        [
+            (1, 2, True, False, "", True),
+            (2, 1, False, False, "", False),
+            (3, 1, True, True, "", False),
+            (4, 0, True, False, "rateId|validTillEpochMs", False),
+            (5, 0, True, False, "", False),
+        ],
+    )
 
 
 def cells_of(attributes_json: str | None) -> dict[str, tuple]:
@@ -145,17 +195,13 @@ def test_the_wide_table_has_a_column_for_every_name(spark, odd_groups):
         assert filled == {column: text for column, (_, text) in cells_of(listed).items() if text is not None}
 
 
-def test_names_beyond_the_widest_table_are_kept_in_a_map(spark, odd_groups, monkeypatch):
-    monkeypatch.setattr(attributes, "MAX_ATTRIBUTE_COLUMNS", 2)
-    (rows, groups), warehouse = odd_groups, Warehouse(spark)
-    silver.write_wide_dimension(warehouse, GROUPS, groups)
+def test_thousands_of_names_give_as_many_columns(spark, frame):
+    listed = json.dumps([{"name": f"n{number}", "value": number} for number in range(5001)])
+    warehouse = Warehouse(spark)
+    silver.write_wide_dimension(warehouse, GROUPS, frame([("G1", listed)], "group_id string, attributes_json string"))
     wide = warehouse.read(GROUPS.wide_table)
-    assert wide.columns == ["group_id", "attr_x", "attr_x_label", "more_attributes"]
-    names = sorted({name for _, listed in rows for name in cells_of(listed)})
-    assert_same_rows(
-        wide.select("group_id", *(attributes.attribute_of(wide, name) for name in names)),
-        [(key, *(cells_of(listed).get(name, (None, None))[1] for name in names)) for key, listed in rows],
-    )
+    assert len(wide.columns) == 1 + 5001
+    assert_same_rows(wide.select("attr_n0", "attr_n5000"), [("0", "5000")])
 
 
 @pytest.fixture(scope="module")

@@ -1,3 +1,5 @@
+import json
+import shutil
 import threading
 from datetime import date
 from functools import partial
@@ -7,25 +9,29 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from flowledger.errors import DataQualityError, PlannedStop, UnfinishedTableError
+from flowledger.errors import DataQualityError, PlannedStop, ReconciliationError, UnfinishedTableError
 from flowledger.interruptions import StoppingJob
 from flowledger.operators import flows, network
 from flowledger.operators.facts import DEPOSITS, FEED
 from flowledger.operators.flows import MEASURES
+from flowledger.operators.rates import POINT_KEY
 from flowledger.plans import gold, partial_builds, silver
 from flowledger.plans.build import build_warehouse, restate_month
 from flowledger.plans.drop import Drop
 from flowledger.queries import feeds
-from flowledger.reports.audits import network_integrity
+from flowledger.reports.audits import conservation, network_integrity
+from flowledger.reports.reconciliation import reconcile_by_month
 from flowledger.settings import Settings
+from flowledger.sources.scratch import spool
 from flowledger.sources.tables import SCHEMAS, ddl
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming import live, month_close, payments, rates, upsert
-from flowledger.streaming.inbox import read_inbox
+from flowledger.streaming.inbox import arrival_cuts, read_inbox
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.drops import (
     DIMENSIONS,
     arrow_table,
+    at,
     documents,
     fee,
     ms,
@@ -165,7 +171,7 @@ def test_late_rates_release_revise_and_withdraw_facts_through_any_failure(wareho
     assert sum(row.message_count for row in payments.read_ledger(warehouse).collect()) == 6
 
     job.apply(both(rate_rows=[rate_message(2, "2025-08-01", "2025-09-01", "0.7")]), 2)
-    assert_same_rows(flows_of(warehouse), [("P1", JULY, 10.0, 1, 7.0), ("G2", AUGUST, 70.0, 1, 5.0)])
+    assert_same_rows(flows_of(warehouse), [("P1", JULY, 10.0, 1, 7.0), ("G2", AUGUST, 70.0, 1, 5.5)])
 
     job.apply(both(rate_rows=[rate_message(3, "2025-08-01", "2025-08-02", "0.7")]), 3)
     assert_same_rows(flows_of(warehouse), [("P1", JULY, 10.0, 1, 0.0)])
@@ -253,7 +259,14 @@ def test_timer_runs_and_late_rates_continue_a_built_warehouse(spark, messages, t
     august_rate = rate_message(1, "2025-08-01", "2025-09-01", "0.6")
     live.LateRateRepricing(warehouse).apply(messages([august_rate], "rate_feed"), 0)
     assert_same_rows(flows_of(warehouse), [*merged, ("P1", AUGUST, 6.0, 1, 4.0)])
-    live.reconcile_network(warehouse)
+    assert_same_rows(conservation(drop, warehouse).select("txn_count"), [(2,), (3,), (3,), (3,), (3,)])
+    assert reconcile_by_month(warehouse).where("conserved").count() == 4
+
+    warehouse.write(gold.EDGE_TABLE, spool(warehouse.read(gold.EDGE_TABLE).where(f"month != '{SEPTEMBER}'")))
+    with pytest.raises(ReconciliationError, match="layer curated"):
+        conservation(drop, warehouse)
+    with pytest.raises(ReconciliationError, match="not conserved: deposit 2025-09, fee all$"):
+        reconcile_by_month(warehouse)
 
     build_warehouse(drop, warehouse)
     assert_same_rows(flows_of(warehouse), [("P1", JULY, 100.0, 1, 0.0)])
@@ -302,6 +315,86 @@ def test_one_feed_waits_for_the_unfinished_batch_of_the_other(warehouse, message
     assert warehouse.has(rates.CURRENT_RATE_TABLE)
 
 
+@pytest.mark.parametrize("parts", [1, 2, 4])
+def test_the_live_warehouse_is_the_same_however_the_feeds_are_cut(spark, tmp_path, parts):
+    def received(day: str, *point) -> dict:
+        return rate_message(*point) | {"received_at": at(f"2025-{day}")}
+
+    rate_feed = [
+        received("07-01", 1, "2025-07-01", "2025-08-01", "junk"),
+        received("07-02", 2, "2025-07-01", "2025-08-01", "0.9", "CHF"),
+        received("08-20", 3, "2025-07-01", "2025-08-01", "0.1", "NOK"),
+        received("09-10", 4, "2025-07-01", "2025-08-01", "0.6"),
+    ]
+    payment_feed = [
+        payment(1, "deposit", "francs", 100.0, "CHF"),
+        payment(2, "deposit", "crowns", 50.0, "NOK", counterparty_id="P2"),
+        payment(3, "deposit", "euros", 10.0, "EUR", received="2025-08-02", counterparty_id="P3"),
+        payment(4, "deposit", "pound", 1.0, received="2025-08-25"),
+    ]
+    sources = write_drop(tmp_path / "in", **DIMENSIONS, rate_feed=rate_feed, payment_feed=payment_feed)
+    warehouse = Warehouse(spark, tmp_path / "out")
+    feeds.stream_live_warehouse(spark, sources, warehouse.root, parts)
+    expected = [("P1", JULY, 91.0, 2, 0.0), ("G2", JULY, 5.0, 1, 0.0), ("G1", JULY, 6.0, 1, 0.0)]
+    assert_same_rows(flows_of(warehouse), expected)
+    assert_same_rows(warehouse.read(month_close.TOTALS_TABLE), [("deposit", JULY, 2, 1, 0, 1, 95.0, 101.0, 1.0)])
+    assert_same_rows(warehouse.read(month_close.TOO_LATE_TABLE).select("fact_id"), [("pound",)])
+    assert_same_rows(warehouse.read(payments.LANDED_TABLE).select("month_slice"), [("2025-07",)] * 4)
+
+
+def test_both_feeds_are_cut_at_the_same_moments(messages):
+    paid = [payment(number, "deposit", "T", received=f"2025-07-{day:02}") for number, day in enumerate([1, 2, 11, 31])]
+    published = [rate_message(number, "2025-07-01", "2025-08-01", "1") for number in (7, 8)]
+    published = [row | {"received_at": at(f"2025-07-{day}")} for row, day in zip(published, [12, 21])]
+    logs = [messages(paid).repartition(3), messages(published, "rate_feed")]
+    assert arrival_cuts(logs, parts=3) == [[2, 2], [6, 8]]
+
+
+def rows_read_by(spark, job, folder: Path) -> int:
+    """The input rows of all tasks that run during `job`, from an event log of just that time."""
+    folder.mkdir()
+    context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "events", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
+def test_a_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, warehouse, messages, tmp_path):
+    def cost(history: int) -> int:
+        own = Warehouse(spark, shutil.copytree(warehouse.root, tmp_path / str(history)))
+        pair = messages([payment(0, "deposit", "T"), payment(1, "fee", "F", link_id="T")])
+        numbered = pair.selectExpr("*", f"explode(shuffle(sequence(1000000, {1_000_000 + history}))) as n").selectExpr(
+            "* except (n, message_id, fact_id, link_id)",
+            "2 * n + message_id as message_id",
+            "fact_id || n as fact_id",
+            "link_id || n as link_id",
+        )
+        job = live.FlowUpsert(own)
+        job.apply(spool(numbered.select(pair.columns)), 0)
+        nodes = set(Path(own.path(gold.NODE_TABLE)).glob("*.parquet"))
+        batch = [payment(10**7 + number, "deposit", f"T{2_000_000 + number}") for number in range(500)]
+        batch += [payment(10**8, "deposit", "T1000007"), payment(10**8 + 1, "fee", "late", link_id="T1005000")]
+        read = rows_read_by(spark, lambda: job.apply(messages(batch), 1), tmp_path / f"log-{history}")
+        assert_same_rows(flows_of(own), [("P1", JULY, 100.0 * (history + 501), history + 501, 100.0 * (history + 2))])
+        assert nodes == set(Path(own.path(gold.NODE_TABLE)).glob("*.parquet"))
+        return read
+
+    short, long = cost(10_000), cost(100_000)
+    print(short, long)
+    assert long < 1.2 * short
+
+
 def test_one_batch_gives_what_several_do(spark, small_tables):
     in_one_batch = feeds.stream_money_flow_upsert(spark, small_tables, parts=1)
     assert_matches_sql(in_one_batch, small_tables, "stream_money_flow_upsert")
@@ -311,7 +404,7 @@ def test_one_batch_gives_what_several_do(spark, small_tables):
 def test_the_live_network_equals_a_fresh_aggregation_of_its_facts(spark, medium_tables, tmp_path, drop):
     sources = medium_tables if drop == "sample" else write_drop(tmp_path / "in", **Tangle(3).tables())
     warehouse = Warehouse(spark, tmp_path / "out")
-    feeds.stream_live_warehouse(spark, sources, warehouse.root)
+    assert_matches_sql(feeds.stream_live_warehouse(spark, sources, warehouse.root), sources, "stream_live_warehouse")
     promoted = silver.read_promoted(warehouse, [FEED])
     assert not promoted.where(rates.IN_GAP_LOT).isEmpty()
     inputs = promoted.where("stream != 'fee'"), promoted.where("stream = 'fee'"), gold.read_entities(warehouse)
@@ -320,5 +413,5 @@ def test_the_live_network_equals_a_fresh_aggregation_of_its_facts(spark, medium_
     for table, publish in ((gold.NODE_TABLE, network.nodes_of), (gold.EDGE_TABLE, network.edges_of)):
         assert_same_rows(warehouse.read(table), publish(warehouse.read(gold.FLOW_TABLE), gold.read_entities(warehouse)))
     points = warehouse.read(rates.CURRENT_RATE_TABLE)
-    final_rates = points.select(*rates.POINT_KEY, "valid_till_ms", "rate_id", "rate", "origin")
+    final_rates = points.select(*POINT_KEY, "valid_till_ms", "rate_id", "rate", "origin")
     assert_matches_sql(final_rates, sources, "stream_rate_refresh")

@@ -1,15 +1,20 @@
 """The physical plans keep the properties on which large runs depend."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from flowledger.operators.asof import Timelines
 from flowledger.operators.facts import FEES, match_rates
 from flowledger.operators.joins import footprint, lookup
+from flowledger.plans.build import build_warehouse
 from flowledger.plans.drop import Drop
 from flowledger.queries import network, profiling, views
 from flowledger.sources.scratch import measured_checkpoint
+from flowledger.sources.warehouse import Warehouse
+from tests.drops import CLEAN_FACTS, DIMENSIONS, write_drop
 
 
 def plan_of(frame) -> str:
@@ -48,6 +53,31 @@ def test_rates_that_are_too_many_are_joined_by_currency_and_time(spark, small_ta
     assert "Broadcast" not in plan and re.search(r"hashpartitioning\(_owner#\d+, _cell#", plan)
 
 
+def test_when_rates_are_shuffled_pounds_stay_put_and_midnight_fees_spread(
+    spark, tmp_path, nothing_fits_a_broadcast, configured
+):
+    fees = spark.range(0, 6000, numPartitions=1).selectExpr(
+        "string(id) as fee_id", "if(id % 2 = 0, 'GBP', 'EUR') as fee_currency", "timestamp_ntz'2025-07-11' as fee_date"
+    )
+    book = Drop(spark, write_drop(tmp_path, **DIMENSIONS)).rate_book
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = match_rates(fees, FEES.layout, book).selectExpr("fx_rate", "spark_partition_id() as task").collect()
+    tasks = {rate: Counter(row.task for row in placed if row.fx_rate == rate) for rate in (1.0, 0.5)}
+    assert tasks[1.0] == {8: 3000}, "the task after the eight of the shuffle"
+    assert tasks[0.5].total() == 3000 and max(tasks[0.5].values()) < 1500
+
+
+def test_a_build_looks_each_stream_up_once_and_checkpoints_no_table_of_facts(
+    spark, tmp_path, nothing_fits_a_broadcast, monkeypatch
+):
+    lookups, checkpointed, frame_type = [], [], type(spark.range(0))
+    join, checkpoint = Timelines.join, frame_type.checkpoint
+    monkeypatch.setattr(Timelines, "join", lambda *given, **named: lookups.append(1) or join(*given, **named))
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpointed.extend(rows.columns) or checkpoint(rows))
+    build_warehouse(Drop(spark, write_drop(tmp_path, **DIMENSIONS, **CLEAN_FACTS)), Warehouse(spark))
+    assert len(lookups) == 3 and not {"transaction_id", "fee_id", "fact_id"} & set(checkpointed)
+
+
 def test_a_side_is_broadcast_by_its_bytes_rather_than_its_rows(spark, monkeypatch):
     monkeypatch.setattr("flowledger.operators.joins.BROADCAST_BYTE_LIMIT", 10_000)
 
