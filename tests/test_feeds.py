@@ -175,7 +175,8 @@ def test_late_rates_release_revise_and_withdraw_facts_through_any_failure(wareho
 
     job.apply(both(rate_rows=[rate_message(3, "2025-08-01", "2025-08-02", "0.7")]), 3)
     assert_same_rows(flows_of(warehouse), [("P1", JULY, 10.0, 1, 0.0)])
-    assert held_in(warehouse) == {"FB", "FB2"}
+    assert held_in(warehouse) == {"FB"}
+    assert {row.fact_id for row in warehouse.read(FEED.quarantine_table).collect()} == {"B", "FA", "FB2", "blank"}
     live.reconcile_network(warehouse)
     network_integrity(gold.read_network(warehouse), Settings(strict=True))
     assert_same_rows(warehouse.read(gold.NODE_TABLE).select("node_id"), [("G1",), ("P1",)])
@@ -390,9 +391,7 @@ def test_a_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, ware
         assert nodes == set(Path(own.path(gold.NODE_TABLE)).glob("*.parquet"))
         return read
 
-    short, long = cost(10_000), cost(100_000)
-    print(short, long)
-    assert long < 1.2 * short
+    assert cost(100_000) < 1.2 * cost(10_000)
 
 
 def test_one_batch_gives_what_several_do(spark, small_tables):
