@@ -6,17 +6,22 @@ node, with the least id that the task connects it to and the number of links it
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowledger.llm.arrays import tally
 from flowledger.llm.frames import Store, with_group_totals
-from flowledger.llm.tasks import Columns
+from flowledger.llm.tasks import Columns, map_partitions
 from flowledger.operators.graph import connected_components, undirected
 from flowledger.operators.joins import footprint, lookup
 from flowledger.sources.scratch import measure
 
 STAR_SCHEMA = "node bigint, root bigint, links bigint"
+ONE_TASK_BRIDGES = 1_000_000
 
 
 def stars(ids: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> Columns:
@@ -36,21 +41,32 @@ def stars(ids: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarr
 def join_stars(found: DataFrame, store: Store) -> DataFrame:
     """Per linked `node`: its `links` in all, and as `root` the least id that can be reached from it.
 
-    Most groups lie within one star. Only the roots of stars that share a node go on to the iterative search.
+    Most groups lie within one star. Only the roots of stars that share a node are joined further.
     """
     found = store(found)
     nodes = store(found.groupBy("node").agg(F.min("root").alias("least"), F.sum("links").alias("links")))
     bridges = found.join(nodes, "node").selectExpr("root as source_node_id", "least as target_node_id")
-    bridges = store(undirected(bridges))
-    if bridges.isEmpty():
-        return nodes.withColumnRenamed("least", "root")
-    joined = store(connected_components(bridges.selectExpr("source_node_id as node_id").distinct(), bridges))
-    joined = with_group_totals(joined, ["component"], "node_id", merged=(F.min, F.col("node_id")))
-    joined = store(joined.selectExpr("node_id as least", "merged"))
+    joined = store(_join_roots(store(undirected(bridges)), store).selectExpr("node as least", "root as merged"))
     merged = lookup(nodes, joined, ["least"], measure(joined, size=footprint())["size"])
     return merged.selectExpr("node", "coalesce(merged, least) as root", "links")
 
 
+def _join_roots(bridges: DataFrame, store: Store) -> DataFrame:
+    """The least `root` that bridges lead to from each `node`: in one task if they are few, else by contraction."""
+    if bridges.count() <= ONE_TASK_BRIDGES:
+        return map_partitions(bridges.coalesce(1), _join_in_memory, STAR_SCHEMA)
+    joined = store(connected_components(bridges.selectExpr("source_node_id as node_id").distinct(), bridges))
+    joined = joined.withColumnRenamed("node_id", "node")
+    return with_group_totals(joined, ["component"], "node", root=(F.min, F.col("node")))
+
+
+def _join_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    if parts := [np.stack([side.to_numpy() for side in batch.columns]) for batch in batches]:
+        ends = np.concatenate(parts, axis=1)
+        ids, _ = tally(ends.ravel())
+        yield stars(ids, np.ones(len(ids)), *np.searchsorted(ids, ends))
+
+
 def with_groups(rows: DataFrame, id_column: str, linked: DataFrame) -> DataFrame:
     """Replace the `fingerprint` of each row by its `component_id` and `n_links`.
 

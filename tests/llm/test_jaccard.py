@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from flowledger.llm import jaccard, jaccard_filters, queries, statements
+from flowledger.llm import components, jaccard, jaccard_filters, queries, statements
 from flowledger.llm.arrays import offsets_of
 from flowledger.llm.jaccard_filters import Cell, similar_pairs
 from tests.comparing import assert_same_rows
@@ -39,9 +39,10 @@ def test_the_sample_corpus_agrees_with_sql(spark, medium_tables):
     assert_same_rows(queries.near_duplicate_groups(spark, medium_tables), expected)
 
 
-@pytest.mark.parametrize("threshold, width", [(0.75, 5), (0.5, 2)])
-def test_split_cells_find_each_link_once(frame, monkeypatch, nothing_fits_a_broadcast, threshold, width):
+@pytest.mark.parametrize("threshold, width, few", [(0.75, 5, 10**6), (0.5, 2, 0)], ids=["in one task", "contracted"])
+def test_split_cells_find_each_link_once(frame, monkeypatch, nothing_fits_a_broadcast, threshold, width, few):
     monkeypatch.setattr(jaccard, "CELL_SETS", 8)
+    monkeypatch.setattr(components, "ONE_TASK_BRIDGES", few)
     rows = tangled_corpus()
     found = jaccard.similar_documents(frame(rows, TEXTS), threshold, width)
     assert_same_rows(found, brute_force(rows, Fraction(threshold), width))
