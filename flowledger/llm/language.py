@@ -19,7 +19,6 @@ from flowledger.llm.frames import ids_and_texts
 from flowledger.llm.kmeans import spherical_kmeans, unit_rows
 from flowledger.llm.tasks import Columns, column, map_groups, map_partitions, map_pieces, pieces
 from flowledger.operators.joins import fits_broadcast
-from flowledger.operators.ranking import top_per_group
 from flowledger.sources.scratch import measured_checkpoint
 
 UNDETERMINED = "und"
@@ -127,18 +126,20 @@ def fit_languages(
     """
     rows = labelled.selectExpr("string(lang) as lang", "string(text) as text")
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draws = rows.selectExpr("lang", "xxhash64(text) as draw").distinct()
-    chosen = top_per_group(draws, ["lang"], ["draw"], sample_per_language, "place")
-    cutoffs, figures = measured_checkpoint(chosen.groupBy("lang").agg(F.max("draw").alias("cutoff")))
+    # With this margin over the estimated number of distinct texts, a draw below the cutoff yields enough of them.
+    cutoff = (1.25 * sample_per_language + 20) / F.approx_count_distinct("text")
+    cutoffs, figures = measured_checkpoint(rows.groupBy("lang").agg(cutoff.alias("cutoff")))
     if not fits_broadcast(figures["rows"] * centroids_per_language * FEATURES * 8):
         raise UsageError(f"the centroids of {figures['rows']} languages are too large to send to every task")
     if not figures["rows"]:
         return LanguageModel([], *[np.empty(0)] * 4)
 
     idf = _inverse_frequencies(rows)
-    sample = rows.join(F.broadcast(cutoffs), "lang").where("xxhash64(text) <= cutoff").select("lang", "text").distinct()
-    vectors = map_pieces(sample, "text", partial(_embed, idf), "lang string, vector binary", **_PIECE)
-    clusters = map_groups(vectors, ["lang"], partial(_cluster, centroids_per_language), "lang string, centroids binary")
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53).join(F.broadcast(cutoffs), "lang")
+    sample = drawn.where("draw < cutoff").select("lang", "draw", "text").distinct()
+    vectors = map_pieces(sample, "text", partial(_embed, idf), "lang string, draw double, vector binary", **_PIECE)
+    cluster = partial(_cluster, centroids_per_language, sample_per_language)
+    clusters = map_groups(vectors, ["lang"], cluster, "lang string, centroids binary")
     languages, packed = zip(*sorted(clusters.collect()))
     centroids = [np.frombuffer(content, np.float32).reshape(-1, FEATURES) for content in packed]
     owners = np.repeat(np.arange(len(languages)), [len(own) for own in centroids])
@@ -166,11 +167,12 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _embed(idf: np.ndarray, piece: pa.RecordBatch) -> Columns:
     vectors = _vectors(ngram_counts(piece["text"])[0], idf)
-    return piece["lang"], binary_array(vectors.ravel(), np.arange(len(piece) + 1) * FEATURES)
+    return piece["lang"], piece["draw"], binary_array(vectors.ravel(), np.arange(len(piece) + 1) * FEATURES)
 
 
-def _cluster(centroids: int, sample: pa.Table) -> Columns:
-    vectors = flat_bytes(column(sample.sort_by("vector"), "vector"))[0].view(np.float32).reshape(-1, FEATURES)
+def _cluster(centroids: int, sample_size: int, drawn: pa.Table) -> Columns:
+    sample = drawn.sort_by("draw").slice(0, sample_size)
+    vectors = flat_bytes(column(sample, "vector"))[0].view(np.float32).reshape(-1, FEATURES)
     count = min(centroids, max(len(vectors) // LEAST_TEXTS_PER_CENTROID, 1))
     return [sample["lang"][0].as_py()], [spherical_kmeans(vectors, count).tobytes()]
 
