@@ -389,4 +389,4 @@ def test_a_damaged_match_table_stops_the_lineage(spark, built, own_copy, monkeyp
     own_copy[1].write("core.deposit_fx", built[1].read("core.deposit_fx").withColumn("fx_rate_id", F.lit(999999)))
     monkeypatch.setattr(partial_builds, "shape_and_rates", lambda *_, **__: own_copy[1])
     with pytest.raises(DataQualityError, match="deposit rate_id_known"):
-        pricing.fx_lineage(spark, built[0].source_dir)
+        pricing.fx_lineage(spark, built[0].source_dir, own_copy[1].root)
