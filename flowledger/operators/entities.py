@@ -13,11 +13,11 @@ from flowledger.sources.scratch import Figures
 
 RECORD_ORDER = ["doc_id", "record_no"]
 ENTITY_KINDS = ("group", "company", "counterparty")
-# Taken while the dimension is stored: the size of each kind's keys.
+# Taken while the dimension is stored: the size of each kind's keys, and of the companies' names.
 ENTITY_SIZES = {
     f"{kind}_size": footprint("entity_id", "coalesce(group_id, entity_id)", where=f"entity_kind = '{kind}'")
     for kind in ENTITY_KINDS
-}
+} | {"company_name_size": footprint("entity_id", "name", where="entity_kind = 'company'")}
 
 
 def _latest_records(records: DataFrame, export: EntityExport) -> DataFrame:
@@ -61,7 +61,8 @@ def resolve_entities(groups: DataFrame, companies: DataFrame, counterparties: Da
         "parent_group_id as group_id",
         "array('companies.json') as source",
     )
-    counterparty_rows = lookup(counterparties, companies.select("dc_id", "parent_group_id"), ["dc_id"]).selectExpr(
+    parents = companies.select("dc_id", "parent_group_id")
+    counterparty_rows = lookup(counterparties, parents, ["dc_id"], spread_nulls_by=["cp_id"]).selectExpr(
         "cp_id as entity_id",
         "'counterparty' as entity_kind",
         "cp_name as name",

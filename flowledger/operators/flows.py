@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.operators.entities import Entities
-from flowledger.operators.joins import footprint, lookup, stack
+from flowledger.operators.hot_keys import HotKeys
+from flowledger.operators.joins import footprint, stack
 from flowledger.sources.scratch import measured_checkpoint
 
 TRANSACTION_KEY = ("txn_id", "txn_stream")
@@ -54,15 +55,23 @@ def with_fee_revenue(
     return joined.selectExpr("* except (_id_hash, _fees)", "coalesce(_fees, 0.0D) as gbp_fee_revenue")
 
 
-def place(transactions: DataFrame, entities: Entities) -> DataFrame:
+def _hot_parties(transactions: DataFrame) -> HotKeys:
+    return HotKeys(transactions, ["dc_id"], ["counterparty_id"], spread_by=["fact_id"])
+
+
+def place(transactions: DataFrame, entities: Entities, parties: HotKeys | None = None) -> DataFrame:
     """Give each transaction the grain of its flow, and its `gbp_volume` and `txn_count`.
 
     `reason` names the first broken link, and is null for a transaction that has its place.
+    `parties` may be taken of the transactions before a costly step, which then runs only once.
     """
+    parties = parties or _hot_parties(transactions)
 
     def with_known_group(kind: str) -> DataFrame:
         groups = entities.of_kind("group").selectExpr("group_id", "true as group_known")
-        return lookup(entities.of_kind(kind), groups, ["group_id"], entities.size("group"))
+        members = entities.of_kind(kind)
+        hot = HotKeys(members, ["group_id"], spread_by=["entity_id"])
+        return hot.lookup(members, groups, ["group_id"], entities.size("group"))
 
     companies = with_known_group("company").selectExpr(
         "entity_id as dc_id", "group_id as focal_group_id", "group_known is not null as _focal_placed"
@@ -73,8 +82,8 @@ def place(transactions: DataFrame, entities: Entities) -> DataFrame:
         "not is_standalone as counterpart_is_group",
         "is_standalone or group_known is not null as _counterpart_placed",
     )
-    with_company = lookup(transactions, companies, ["dc_id"], entities.size("company"))
-    return lookup(with_company, counterparties, ["counterparty_id"], entities.size("counterparty")).selectExpr(
+    with_company = parties.lookup(transactions, companies, ["dc_id"], entities.size("company"))
+    return parties.lookup(with_company, counterparties, ["counterparty_id"], entities.size("counterparty")).selectExpr(
         "* except (_focal_placed, _counterpart_placed)",
         "dc_id as focal_company_id",
         "if(stream = 'deposit', 'inflow', 'outflow') as direction",
@@ -103,7 +112,7 @@ def with_provenance(flows: DataFrame) -> DataFrame:
 
 def money_flows(transactions: DataFrame, fees: DataFrame, entities: Entities) -> DataFrame:
     """One row per company, counterpart, direction and month. Facts without a place are left out."""
-    placed = place(with_fee_revenue(transactions, fees), entities).where("reason is null")
+    placed = place(with_fee_revenue(transactions, fees), entities, _hot_parties(transactions)).where("reason is null")
     return with_provenance(sum_measures(placed, FLOW_GRAIN))
 
 
@@ -124,7 +133,7 @@ def attribute_facts(
     joined back to the fees. Facts that differ in the `within` columns are kept apart, which
     lets one pass serve several versions of the same facts.
     """
-    placed = place(with_fee_revenue(transactions, fees, "full", within), entities)
+    placed = place(with_fee_revenue(transactions, fees, "full", within), entities, _hot_parties(transactions))
     # Null where a transaction has its place, so that those sum to flows while each broken link keeps its row.
     link = F.when(F.isnotnull("reason"), F.struct("stream", "fact_id")).alias("link")
     totals, broken = measured_checkpoint(
@@ -141,7 +150,8 @@ def attribute_facts(
     charges = fees.selectExpr(
         "*", f"struct({_LINKED_STREAM} as stream, link_id as fact_id) as link", "trunc(fact_date, 'month') as month"
     )
-    stranded_fees = lookup(charges, broken_links, ["link", *within], broken["size"], "inner")
+    links = HotKeys(charges, ["link", *within], spread_by=["fact_id"])
+    stranded_fees = links.lookup(charges, broken_links, ["link", *within], broken["size"], "inner")
     return Attribution(
         flows=totals.where("reason is null").select(*FLOW_GRAIN, *MEASURES, *within),
         unmatched=stack([unplaced, stranded_fees.select(*unplaced.columns)]),

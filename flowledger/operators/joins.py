@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTE_LIMIT = 128 * 2**20
@@ -33,8 +34,18 @@ def broadcast_if_small(frame: DataFrame, size: int) -> DataFrame:
     return frame.hint("broadcast" if fits_broadcast(size) else "merge")
 
 
+def has_null(keys: Sequence[str]) -> Column:
+    """Whether any of the columns is null."""
+    return reduce(or_, map(F.isnull, keys))
+
+
 def lookup(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], size: int | None = None, how: str = "left"
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    size: int | None = None,
+    how: str = "left",
+    spread_nulls_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join rows, whose keys may be hot or null, to a dimension with one row per key.
 
@@ -42,11 +53,15 @@ def lookup(
     decide. A larger one is shuffled, and adaptive execution splits the hot partitions. It
     splits only a join that shuffles both sides itself and whose partitioning no later step
     relies on. Joining on a hash of the keys as well makes both true, even between two
-    aggregations on the same keys.
+    aggregations on the same keys. Rows with a null key match nothing, and are dealt out by the
+    columns `spread_nulls_by`.
     """
     if size is not None and fits_broadcast(size):
         return rows.join(F.broadcast(dimension), list(keys), how)
     rows, dimension = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, dimension))
+    if spread_nulls_by:
+        dealt = F.when(has_null(keys), F.xxhash64(*spread_nulls_by)).otherwise(F.col("_key_hash"))
+        rows = rows.withColumn("_key_hash", dealt)
     dimension = dimension if size is None else dimension.hint("merge")
     return rows.join(dimension, ["_key_hash", *keys], how).drop("_key_hash")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowledger.operators.entities import Entities
 from flowledger.operators.flows import MEASURES
+from flowledger.operators.hot_keys import HotKeys
 from flowledger.operators.joins import lookup
 
 # Money runs from the counterpart to the focal group for an inflow, and back for an outflow.
@@ -47,7 +48,8 @@ def directed(flows: DataFrame) -> DataFrame:
 def edges_of(flows: DataFrame, entities: Entities) -> DataFrame:
     """One directed edge per flow, labelled with the name of its company so that the drill needs no other table."""
     names = entities.of_kind("company").selectExpr("entity_id as focal_company_id", "name as focal_company_name")
-    return lookup(directed(flows), names, ["focal_company_id"]).select(
+    hot = HotKeys(flows, ["focal_company_id"], spread_by=["counterpart_id", "month"])
+    return hot.lookup(directed(flows), names, ["focal_company_id"], entities.size("company_name")).select(
         "source_node_id",
         "target_node_id",
         "direction",
