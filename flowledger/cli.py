@@ -28,6 +28,7 @@ from flowledger.settings import DEFAULT_PERIOD, Period, Settings
 from flowledger.sources.tables import SCHEMAS, ddl
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming import live
+from flowledger.streaming.compaction import compact
 from flowledger.streaming.inbox import read_inbox
 from flowledger.streaming.rates import CurrentRates, priced_streams
 
@@ -193,6 +194,11 @@ def _live(run: Run) -> None:
     live.reconcile_network(run.warehouse)
 
 
+def _compact(run: Run) -> DataFrame:
+    """Merge the folders that feed batches have added into one per month. Stop the feed jobs first."""
+    return compact(run.warehouse)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     months = DEFAULT_PERIOD.start, DEFAULT_PERIOD.last_month
@@ -235,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     feeds = command("live", _live, "warehouse", "payments", "rates")
     feeds.add_argument("--every", help="such as '5 minutes'; by default, stop at the present end of the feeds")
     feeds.add_argument("--batch-bytes", type=int, help="work off a backlog of payments in batches of this size")
+    command("compact", _compact, "warehouse")
     return parser
 
 

@@ -27,6 +27,14 @@ from flowledger.sources.warehouse import Warehouse
 ONE_FILE_ROWS = 250_000
 # A history of no more than this many batches is scanned sooner than it is searched.
 SHORT_HISTORY_BATCHES = 4
+COMPACTION_FILE = "compaction.json"
+
+
+def pending_compaction(warehouse: Warehouse, generation: str | None = None) -> dict | None:
+    """The table that a compaction has begun to write back, unless the warehouse has been rebuilt since."""
+    pending = warehouse.progress(COMPACTION_FILE).read_json() or {}
+    generation = generation or BuildProgress(warehouse).generation
+    return pending if pending.get("version", "").startswith(f"{generation}/") else None
 
 
 class Journal:
@@ -36,6 +44,9 @@ class Journal:
         build = BuildProgress(warehouse)
         if build.unfinished:
             raise UnfinishedTableError(f"a build or restatement has yet to write {', '.join(build.unfinished)}")
+        if pending := pending_compaction(warehouse, build.generation):
+            raise UnfinishedTableError(f"a compaction has yet to write {pending['table']}; run it again")
+        self._name = name
         self._file = warehouse.progress(f"{name}.json")
         self.generation = build.generation
         saved = self._file.read_json() or {}
@@ -64,6 +75,11 @@ class Journal:
         self.started_batch = number
         self.save()
 
+    def stop_if_unfinished(self) -> None:
+        """Repeating a batch publishes what it staged, and so would undo or double whatever ran in between."""
+        if self.started_batch > self.finished_batch:
+            raise UnfinishedTableError(f"the {self._name} job has to finish batch {self.started_batch} first")
+
     def has_passed(self, message_id: int | None) -> bool:
         """Whether finished batches have read this far."""
         return None not in (message_id, self.last_message_id) and message_id <= self.last_message_id
@@ -166,9 +182,7 @@ class FeedJob(ABC):
         if number <= journal.finished_batch:
             return
         for name in self.takes_turns_with:
-            # Repeating that batch would publish what it staged, and so undo this one.
-            if (other := Journal(self.warehouse, name)).started_batch > other.finished_batch:
-                raise UnfinishedTableError(f"the {name} job has to finish batch {other.started_batch} first")
+            Journal(self.warehouse, name).stop_if_unfinished()
 
         text_columns = (column for column, data_type in messages.dtypes if data_type == "string")
         span = measure(messages, first="min(message_id)", last="max(message_id)", size=footprint(*text_columns))

@@ -86,3 +86,6 @@ def test_corrections_and_feeds_reach_the_network(spark, home, total_volume):
     late_rates = deliver("rates", "rate_feed", [rate_message(1, "2025-08-01", "2025-09-01", "0.6")])
     run("live", home / "warehouse", log, late_rates, "--batch-bytes", 1)
     assert total_volume() == 1196
+    run("compact", home / "warehouse")
+    run("live", home / "warehouse", log, late_rates)
+    assert total_volume() == 1196

@@ -25,7 +25,7 @@ from flowledger.settings import Settings
 from flowledger.sources.scratch import spool
 from flowledger.sources.tables import SCHEMAS, ddl
 from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming import live, month_close, payments, rates, upsert
+from flowledger.streaming import compaction, live, month_close, payments, rates, upsert
 from flowledger.streaming.inbox import arrival_cuts, read_inbox
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.drops import (
@@ -414,3 +414,45 @@ def test_the_live_network_equals_a_fresh_aggregation_of_its_facts(spark, medium_
     points = warehouse.read(rates.CURRENT_RATE_TABLE)
     final_rates = points.select(*POINT_KEY, "valid_till_ms", "rate_id", "rate", "origin")
     assert_matches_sql(final_rates, sources, "stream_rate_refresh")
+
+
+def test_compaction_keeps_every_row_through_any_failure_and_the_feeds_go_on(warehouse, messages):
+    def both(payment_rows=(), rate_rows=()):
+        return live.combine_feeds(messages(payment_rows), messages(rate_rows, "rate_feed"))
+
+    def contents() -> dict[str, list]:
+        tables = filter(warehouse.has, compaction.APPENDED_TABLES)
+        return {table: sorted(map(repr, warehouse.read(table).drop("lot").collect())) for table in tables}
+
+    job, in_gap = live.LiveWarehouse(warehouse), {"currency": "EUR", "occurred": "2025-08-15"}
+    job.apply(both([payment(1, "deposit", "A", 10.0), payment(2, "deposit", "B", 100.0, **in_gap)]), 0)
+    job.apply(both([payment(3, "deposit", "C", 5.0), payment(4, "fee", "F", occurred=None)]), 1)
+    before, flaky = contents(), FlakyWarehouse(warehouse)
+    for attempts in count(1):
+        try:
+            compaction.compact(flaky)
+            break
+        except PlannedStop as stop:
+            if str(stop) != compaction.STAGED_TABLE:
+                with pytest.raises(UnfinishedTableError, match="compaction"):
+                    job.apply(both([payment(5, "deposit", "A", 999.0)]), 2)
+    assert attempts > 5 and contents() == before
+    assert [lot.name for lot in Path(warehouse.path(FEED.promoted_table)).glob("lot=*")] == ["lot=merged-2025-07"]
+    held = warehouse.read(FEED.quarantine_table).select("fact_id", "lot")
+    assert_same_rows(held, [("B", "merged-2025-08-gap"), ("F", "merged-undated")])
+    assert compaction.compact(warehouse).isEmpty()
+
+    repeats = [payment(3, "deposit", "C", 5.0), payment(5, "deposit", "A", 999.0)]
+    later = [*repeats, payment(6, "fee", "G", 2.0, link_id="A")]
+    job.apply(both(later, [rate_message(1, "2025-08-01", "2025-09-01", "0.6")]), 2)
+    assert_same_rows(flows_of(warehouse), [("P1", JULY, 15.0, 2, 2.0), ("P1", AUGUST, 60.0, 1, 0.0)])
+    assert (FEED.live_table, 5, 4, 3) in map(tuple, compaction.compact(warehouse).collect())
+    assert sum(row.message_count for row in payments.read_ledger(warehouse).collect()) == 6
+    live.reconcile_network(warehouse)
+
+
+def test_compaction_waits_for_an_unfinished_batch(warehouse, messages):
+    with pytest.raises(PlannedStop):
+        StoppingJob(payments.Intake(warehouse), 0).apply(messages([payment(1, "deposit", "A")]), 0)
+    with pytest.raises(UnfinishedTableError, match="finish batch 0"):
+        compaction.compact(warehouse)
