@@ -3,11 +3,13 @@
 The lexer belongs to no one language. It finds the forms of assignment that Python, JavaScript, Go, Java, PHP,
 shell, Dockerfiles, JSON, YAML, TOML, INI and XML have in common, wherever they stand in a text, and reads the
 value as a chain of literals and names. Quotes count only there, so an apostrophe in prose does no harm.
+Setter calls, entries that give a `name` and then a `value`, and the password in a URL are assignments too.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections import ChainMap
 from collections.abc import Iterator, MutableMapping
 from dataclasses import dataclass, field
@@ -15,7 +17,11 @@ from dataclasses import dataclass, field
 # Where an assignment starts. Each branch captures the name, and ends where the value begins.
 _TARGET = re.compile(
     r"""
-      ["'](?P<quoted>[\w$@.\- ]{1,80})["']\]? [ \t]* (?:=>|=(?!=)|:) \s*
+      ["'<]?\b(?:[Nn]ame|[Kk]ey)["']? [ \t]* [:=>] [ \t]* ["']?(?P<entry>[\w.:-]{1,80})(?:["']|</\w+>|\s)
+      [\s,]* ["'<]?[Vv]alue["']? [ \t]* [:=>] [ \t]*
+    | \b(?:define|option|config|(?:[Ss]et|[Pp]ut)\w{0,40}) \(\s* ["'](?P<argument>[\w.:-]{1,80})["'] \s*,\s*
+    | \b(?:[Ss]et|[Ww]ith) (?P<setter>[A-Z_]\w{0,80}) \(\s* (?!\w+[ \t]*[=:])
+    | ["'](?P<quoted>[\w$@.\- ]{1,80})["']\]? [ \t]* (?:=>|=(?!=)|:) \s*
     | (?:\b(?:ENV|ARG|define)[ \t]+|(?<![\w-])--) (?P<declared>[A-Za-z_][\w-]*) [ \t]+ (?![=:-])
     | <(?P<element>[A-Za-z_][\w.-]*)> (?=[^<>\s]+</)
     | (?<![\w.-]) (?:--?)? (?P<plain>[A-Za-z_][\w.-]*)
@@ -23,20 +29,28 @@ _TARGET = re.compile(
     """,
     re.VERBOSE | re.ASCII,
 )
-# One term of a value: a string, a look-up in the environment that has a default, or a bare word.
+# One term of a value: a string, an indented block, a look-up in the environment that has a default, or a bare word.
 _TERM = re.compile(
     r"""
       [A-Za-z@$]{0,2} (?:\"{3}(?P<long>[^"]*)\"{3} | '{3}(?P<tall>[^']*)'{3}
         | "(?P<double>(?:\\.|[^"\\\n])*)" | '(?P<single>(?:\\.|[^'\\\n])*)' | `(?P<back>[^`]*)`)
+    | [|>][+-]? [ \t]*\r?\n (?P<indent>[ \t]+) (?P<block>\S[^\r\n]* (?:\r?\n(?P=indent)[^\r\n]*)*)
     | (?P<default>[\w.]*(?:[Gg]et[Ee]nv|get|getProperty|fetch)\(\s*["'][\w.-]+["']\s*,\s*)
     | (?P<bare>\$\{[\w.]+\} | [^\s"'`,;()<>\[\]{}&]+)
     """,
     re.VERBOSE | re.ASCII,
 )
 _JOINER = re.compile(r"[ \t]*(?:\+|\|\||\?\?|\.\.?(?=\s)|or(?=\s))\s*|[ \t]*(?=[\"'])")
+# Within parentheses, strings are joined across lines.
+_GROUP_START = re.compile(r"""\(\s*(?=[A-Za-z]{0,2}["'])""")
+_GROUP_JOINER = re.compile(r"""\s*(?:\+\s*|(?=[A-Za-z]{0,2}["']))""")
+_URL_PASSWORD = re.compile(r"""://[^\s:/?#@"']*:([^\s/?#@"']+)@""")
 _PLACEHOLDER = re.compile(r"\$?\{([\w.]+)\}|\$(\w+)|%\((\w+)\)s", re.ASCII)
 # A value may grow without limit by doubling, and its exact length stops mattering long before this.
 _LENGTH_CEILING = 2**20
+# Enough for a connection string in a file that is embedded in another.
+_NESTED_STRINGS = 2
+_NAME_CHARACTERS = string.ascii_letters + string.digits + "_"
 
 
 @dataclass(eq=False)
@@ -70,26 +84,31 @@ Constants = MutableMapping[str, Value]
 def assignments(text: str) -> Iterator[tuple[str, Value]]:
     """Each assigned name with its value, in order. A name stands for what it was last assigned.
 
-    The strings of a value are searched too, as a connection string holds assignments of its own.
+    The strings of a value are searched too, as a connection string holds assignments of its own. The passwords
+    of URLs come last, under the name `password`.
     """
     constants: Constants = {}
-    for name, value, strings in _assignments_between(text, 0, len(text), constants):
-        yield name, value
-        for start, end in strings:
-            yield from (inner[:2] for inner in _assignments_between(text, start, end, ChainMap({}, constants)))
+    yield from _assignments_in(text, 0, len(text), constants, _NESTED_STRINGS)
+    for url in _URL_PASSWORD.finditer(text):
+        _add_template(value := Value(), text, *url.span(1), constants, quoted=True)
+        yield "password", value
 
 
-def _assignments_between(text: str, start: int, end: int, constants: Constants) -> Iterator[tuple[str, Value, list]]:
+def _assignments_in(text: str, start: int, end: int, constants: Constants, depth: int) -> Iterator[tuple[str, Value]]:
     while target := _TARGET.search(text, start, end):
         name = target[target.lastgroup]
         value, strings, start = _value(text, target.end(), end, constants)
         constants[name] = constants[name.rpartition(".")[2]] = value
-        yield name, value, strings
+        yield name, value
+        for span in strings if depth else ():
+            yield from _assignments_in(text, *span, ChainMap({}, constants), depth - 1)
 
 
 def _value(text: str, position: int, end: int, constants: Constants) -> tuple[Value, list[tuple[int, int]], int]:
     """Read a value. Also returns the spans of its strings, and where it ends."""
-    value, strings = Value(), []
+    value, strings, joiners = Value(), [], _JOINER
+    if group := _GROUP_START.match(text, position, end):
+        position, joiners = group.end(), _GROUP_JOINER
     while term := _TERM.match(text, position, end):
         position, kind = term.end(), term.lastgroup
         if kind == "default":
@@ -98,12 +117,14 @@ def _value(text: str, position: int, end: int, constants: Constants) -> tuple[Va
             strings.append(term.span(kind))
             _add_template(value, text, *term.span(kind), constants, quoted=True)
         elif text.startswith(("(", "["), position):
+            # The search goes on at the name that is called, which may be a setter's.
+            position = term.start() + len(term[kind].rstrip(_NAME_CHARACTERS))
             break
         elif term[kind] in constants:
             value.add_constant(constants[term[kind]])
         else:
             _add_template(value, text, *term.span(kind), constants, quoted=False)
-        if not (joiner := _JOINER.match(text, position, end)):
+        if not (joiner := joiners.match(text, position, end)):
             break
         position = joiner.end()
     return value, strings, position

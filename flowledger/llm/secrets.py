@@ -45,11 +45,11 @@ LEAST_LITERAL_LENGTH = 6
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _STAND_IN = re.compile(
-    r"(?ai)(?:bearer|basic|change_?me|example|redacted|undefined|your[_ -].*|<.*>|\{\{.*\}\}|(.)\1*"
+    r"(?ai)(?:bearer|basic|change_?me|example|password|redacted|undefined|your[_ -].*|<.*>|\{\{.*\}\}|(.)\1*"
     r"|(?:os|process|self|this|config|settings|env)\.[\w.]+)?"
 )
 # Matches every text in which anything can be found, and runs in linear time over a whole batch.
-_WORTH_READING = rf"(?i:{'|'.join(SENSITIVE_WORDS)}|key)|AKIA|[0-9a-f]{{24}}"
+_WORTH_READING = rf"(?i:{'|'.join(SENSITIVE_WORDS)}|key)|://[^\s/]*@|AKIA|[0-9a-f]{{24}}"
 
 FINDINGS_TYPE = "array<struct<kind string, start bigint, end bigint, value_start bigint, name string, score double>>"
 
