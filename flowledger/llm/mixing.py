@@ -110,7 +110,10 @@ def mix_sources(
 
 
 def mixture(documents: DataFrame, schedule: DataFrame) -> DataFrame:
-    """The documents that a `mix_sources` schedule selects, with all their columns, in its order."""
+    """The documents that a `mix_sources` schedule selects, with all their columns, in its order.
+
+    Rows that share an id share its position, and all of them are returned.
+    """
     whole_rows = documents.select(F.col("doc_id"), F.struct("*").alias("document"))
     chosen = whole_rows.join(schedule.where("selected").select("doc_id", "position"), "doc_id")
     return chosen.orderBy("position").select("document.*")

@@ -1,5 +1,7 @@
 """The junk and the rude words here are made up for the tests."""
 
+from collections import Counter
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -51,3 +53,24 @@ def test_empty_tables(spark, frame, tmp_path):
     frame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality", [4, 5, 6, 7, 8]),
+        ("exact_dedup", [2, 3, 5, 6, 7, 8]),
+        ("near_dedup", [1, 2, 3, 4, 7, 8]),
+        ("mix", [1, 2, 3, 4, 5, 6, 7, 7, 8]),
+        ("tokenize", [None, 1, 2, 3, 4, 5, 6, 7, 7, 8]),
+    ],
+)
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_removed(spark, frame, tmp_path, name, kept):
+    tied, repeated = prose(150, 1), prose(150, 2)
+    texts = [(None, prose(150, 3)), (1, None), (2, ""), (3, " \n"), (4, tied), (5, tied), (6, edited(tied, 2, 1))]
+    texts += [(7, repeated), (7, repeated), (8, prose(60_000, 4))]
+    documents = with_clashing_columns(frame([(number, text, None, None, None) for number, text in texts], DOCUMENTS))
+    frame([(4, None, None), (None, 1, 0)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents, str(tmp_path))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
+    assert name == "tokenize" or result.dtypes == documents.dtypes
