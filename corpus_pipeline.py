@@ -1,8 +1,8 @@
 """From raw documents to a tokenized training mixture: filter, deduplicate, mix and encode.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return
-the columns of `docs`, extra ones included. Rows without an id go, as do texts without words, and a repeated
-row is kept once. An empty table passes through as an empty table.
+the columns of `docs`, extra ones included. Every stage reads texts of any length whole, is not troubled by the
+names of extra columns or by nulls in them, and turns an empty table into an empty table.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -26,28 +26,46 @@ from flowledger.sources.files import Location
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a model of the table `labels` finds more likely clean than junk or toxic."""
+    """Keep what a model of the table `labels` finds more likely clean than junk or toxic.
+
+    Null texts, texts without words and rows without an id go, and a repeated id is kept once. A text at exactly
+    even odds stays. If no document has a label, all other texts stay.
+    """
     model = fit_quality(docs, graded_ratings(read_table(spark, sf_dir, "labels")))
     return keep_documents(docs, model.predict(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A to Z, keep the one with the greatest id."""
+    """Of texts that are equal but for the case of A to Z, keep the one with the greatest id.
+
+    Null text equals empty text. Rows without an id go, and a repeated id is kept once.
+    """
     return keep_documents(docs, find_copies(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar texts, keep the one with the least id."""
+    """Of each group of similar texts, keep the one with the least id.
+
+    Null texts and texts without words are similar to nothing, and stay. Rows without an id go, and a repeated id
+    is kept once.
+    """
     return keep_documents(docs, similar_documents(docs).selectExpr("doc_id", "doc_id = component_id as kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut sources that exceed their tempered share, and put the rest in the order in which to train on them."""
+    """Cut sources that exceed their tempered share, and put the rest in the order in which to train on them.
+
+    Null is a source like any other, and texts have no say. Rows without an id go. The rows of a repeated id count
+    as one document, and stay or go together.
+    """
     return mixture(docs, mix_sources(docs, tempered_weights(docs)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ids, packed as little-endian uint32, with digests of them and of what they decode to."""
+    """Each document's ids, packed as little-endian uint32, with digests of them and of what they decode to.
+
+    Null text counts as empty, and has no ids. Every row gives one row, even if its id is null or repeated.
+    """
     return bpe.round_trip(docs, tokenizer_file(BYTE_TOKENIZER)).selectExpr("doc_id", *bpe.DIGESTS, "packed_ids")
 
 
