@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.llm import bpe
 from flowledger.llm.exact import find_copies
-from flowledger.llm.frames import keep_documents
+from flowledger.llm.frames import keep_documents, texts_in_stored_order
 from flowledger.llm.jaccard import similar_documents
 from flowledger.llm.mixing import mix_sources, mixture, tempered_weights
 from flowledger.llm.quality import fit_quality, graded_ratings
@@ -64,9 +64,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ids, packed as little-endian uint32, with digests of them and of what they decode to.
 
-    Null text counts as empty, and has no ids. Every row gives one row, even if its id is null or repeated.
+    `position` is the document's place in the mixture as it was written, and so in training; it is null if `docs`
+    was not read from Parquet. Null text counts as empty, and has no ids. Every row gives one row, even if its id
+    is null or repeated.
     """
-    return bpe.round_trip(docs, tokenizer_file(BYTE_TOKENIZER)).selectExpr("doc_id", *bpe.DIGESTS, "packed_ids")
+    encoded = bpe.round_trip(texts_in_stored_order(docs), tokenizer_file(BYTE_TOKENIZER), carried=["position"])
+    return encoded.selectExpr("doc_id", *bpe.DIGESTS, "packed_ids", "position")
 
 
 STAGES = [

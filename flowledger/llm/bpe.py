@@ -8,7 +8,7 @@ so null or repeated ids are passed on. Other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -49,14 +49,18 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return _apply(rows, "token_ids", tokenizer_file, decode, "text string")
 
 
-def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Encode and decode in one pass: `doc_id`, the `packed_ids` as little-endian uint32, and the `decoded` text."""
+def round_trip(documents: DataFrame, tokenizer_file: str, carried: Sequence[str] = ()) -> DataFrame:
+    """Encode and decode in one pass: `doc_id`, the `packed_ids` as little-endian uint32, and the `decoded` text.
+
+    The `carried` columns are passed on as they are.
+    """
 
     def there_and_back(vocabulary: Vocabulary, texts: pa.Array) -> Columns:
         ids, offsets = _encode(vocabulary, texts)
         return binary_array(ids.astype("<u4"), offsets), _decode(vocabulary, ids, offsets)
 
-    return _apply(ids_and_texts(documents), "text", tokenizer_file, there_and_back, "packed_ids binary, decoded string")
+    rows = ids_and_texts(documents, carried)
+    return _apply(rows, "text", tokenizer_file, there_and_back, "packed_ids binary, decoded string")
 
 
 def _apply(
@@ -66,9 +70,9 @@ def _apply(
     shared = spark.sparkContext.broadcast(Vocabulary(read_tokenizer(spark, tokenizer_file)))
 
     def convert(piece: pa.RecordBatch) -> Columns:
-        return piece["doc_id"], *function(shared.value, piece[source])
+        return *piece.drop_columns([source]).columns, *function(shared.value, piece[source])
 
-    return map_pieces(rows, source, convert, f"doc_id bigint, {schema}", size=WINDOW * 15 // 16)
+    return map_pieces(rows, source, convert, f"{rows.drop(source).schema.toDDL()}, {schema}", size=WINDOW * 15 // 16)
 
 
 def _encode(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

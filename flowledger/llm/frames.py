@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowledger.operators.joins import footprint, having_key, lacking_key
+from flowledger.operators.joins import footprint, having_key, lacking_key, lookup
+from flowledger.operators.ranking import running_total
 from flowledger.session import scratch_path, session_settings
 from flowledger.sources.files import Location
 from flowledger.sources.scratch import measured_checkpoint
@@ -17,9 +19,27 @@ from flowledger.sources.scratch import measured_checkpoint
 Store = Callable[[DataFrame], DataFrame]
 
 
-def ids_and_texts(documents: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, so that no other column is read or can clash with a working one."""
-    return documents.selectExpr("bigint(doc_id) as doc_id", "string(text) as text")
+def ids_and_texts(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Only `doc_id`, `text` and the `carried` columns, so that no other is read or can clash with a working one."""
+    return documents.selectExpr("bigint(doc_id) as doc_id", "string(text) as text", *carried)
+
+
+def texts_in_stored_order(documents: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and the `position`, from 0, at which each row was written to its Parquet table.
+
+    Spark reads files in no fixed order, so a row's index in its file is added to the rows of all earlier files.
+    No text is moved. The position is null for rows that were not read from Parquet.
+    """
+    try:
+        source = documents.metadataColumn("_metadata")
+        rows = documents.select("doc_id", "text", source["file_path"].alias("file"), source["row_index"].alias("row"))
+    except AnalysisException:
+        return documents.selectExpr("doc_id", "text", "bigint(null) as position")
+    files = rows.groupBy("file").agg(F.expr("max(row) + 1 as rows"))
+    files = files.withColumn("task", F.expr(r"try_cast(regexp_extract(file, r'part-(\d+)[^/]*$') as bigint)"))
+    files = running_total(files, [], ["task", F.length("file"), "file"], "rows", "end")
+    starts, figures = measured_checkpoint(files.selectExpr("file", "end - rows as start"), size=footprint("file"))
+    return lookup(rows, starts, ["file"], figures["size"]).selectExpr("doc_id", "text", "start + row as position")
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from flowledger.llm.mixing import mix_sources, tempered_weights
 from flowledger.llm.queries import BYTE_TOKENIZER
 from flowledger.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import DOCUMENTS, edited, prose, with_clashing_columns
@@ -47,6 +48,18 @@ def test_each_stage_drops_what_was_planted_for_it_and_a_rerun_resumes(spark, fra
     assert {sources[number % 10] for number in set(distinct) - set(mixed)} == {"hot"}
     library = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
     assert tokens == {number: len(library.encode(texts[number]).ids) for number in mixed}
+    schedule = mix_sources(tables[2], tempered_weights(tables[2])).where("selected").orderBy("position")
+    in_order = enumerate(row.doc_id for row in schedule.collect())
+    assert sorted(result.select("position", "doc_id").collect()) == list(in_order)
+
+
+def test_tokens_keep_the_order_of_a_table_written_as_many_uneven_files(spark, tmp_path):
+    documents = spark.range(0, 500, 1, 3).selectExpr(
+        "499 - id as doc_id", "repeat('word ', int(id)) as text", "7 as position", "'x' as file", "1 as _metadata"
+    )
+    documents.write.option("maxRecordsPerFile", 40).parquet(f"{tmp_path}/mixed")
+    result = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{tmp_path}/mixed"), str(tmp_path))
+    assert sorted(result.select("position", "doc_id").collect()) == [(place, 499 - place) for place in range(500)]
 
 
 def test_empty_tables(spark, frame, tmp_path):
