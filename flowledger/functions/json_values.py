@@ -1,16 +1,23 @@
-"""Strict JSON parsing, and the kind and the canonical text of JSON values held as variants."""
+"""Strict JSON parsing, and the kind and the canonical text of JSON values held as variants.
+
+A variant holds a number as a double or in 38 digits. A *wide* number, which neither may hold
+exactly, therefore passes through it as a tagged string, and is a number again when printed.
+"""
 
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowledger.functions.parsing import EXPONENT_DIGITS
+
 # Any other first character starts a number.
 _KIND_BY_FIRST_CHARACTER = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
-# A string, a number, or any single other character of compact JSON.
-_TOKEN_PATTERN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*|.'
-# Enough optional decimals for the smallest double.
-_PLAIN_NUMBER_FORMAT = "0." + "#" * 340
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?\d[\d.eE+-]*+"
+_WIDE = r"-?+(?:[\d.]{39}|[\d.]{16,}+[eE]|[\d.]++[eE][+-]?\d{3})"
+# Unicode reserves U+FDD0 for a program's internal use.
+_WIDE_TAG = "\ufdd0number:"
 # Standard JSON only, with strings, numbers and nesting of any size.
 _PARSER_OPTIONS = {
     **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
@@ -23,26 +30,43 @@ def read_json(text: Column | str, data_type: str) -> Column:
     return F.from_json(text, data_type, _PARSER_OPTIONS)
 
 
+def tag_wide_numbers(text: Column) -> Column:
+    """A valid JSON object or array with its wide numbers tagged; null if a quick look rules out any."""
+    up_to_next = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_WIDE}){_NUMBER})*+)({_NUMBER})'
+    return F.when(text.rlike(rf"[:,\[]\s*+{_WIDE}"), F.regexp_replace(text, up_to_next, f'$1"{_WIDE_TAG}$2"'))
+
+
+def print_json(value: Column) -> Column:
+    """Compact JSON with sorted keys, in which wide numbers stand as they were written."""
+    return F.regexp_replace(F.to_json(value), f'"{_WIDE_TAG}({_NUMBER})"', "$1")
+
+
 def json_kind(value: Column) -> Column:
     """'string', 'number', 'boolean', 'array', 'object' or 'null'; an absent value is 'null'."""
     kinds = F.create_map(*map(F.lit, chain(*_KIND_BY_FIRST_CHARACTER.items())))
-    first_character = F.coalesce(F.to_json(value), F.lit("null")).substr(1, 1)
+    first_character = F.coalesce(print_json(value), F.lit("null")).substr(1, 1)
     return F.coalesce(F.try_element_at(kinds, first_character), F.lit("number"))
 
 
 def _plain_if_number(token: Column) -> Column:
-    # Adding zero drops the sign of -0.0.
-    plain = F.call_function("format_number", token.cast("double") + 0, F.lit(_PLAIN_NUMBER_FORMAT))
-    return F.when(token.rlike(r"^-?\d+\.(?:0$|\d+E)"), plain).otherwise(token)
+    """Move the point by the exponent and drop needless zeros. It is done on the text, so no digit is lost."""
+    mantissa, zero = F.regexp_extract(token, r"[\d.]+", 0), F.lit("0")
+    exponent = F.coalesce(F.regexp_extract(token, "[eE](.+)", 1).try_cast("int"), F.lit(0))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    digits, whole = F.concat(F.repeat(zero, 1 - point), F.replace(mantissa, F.lit("."))), F.greatest(point, F.lit(1))
+    spelt = F.concat_ws(".", F.rpad(digits, whole, "0"), F.rtrim(F.substr(digits, whole + 1), zero))
+    plain = F.concat(F.regexp_extract(token, "^(-)[0.]*+[1-9]", 1), F.regexp_replace(spelt, r"^0+(?=\d)|\.\z", ""))
+    return F.when(token.rlike(rf"^-?[\d.]++(?:[eE][+-]?0*\d{{1,{EXPONENT_DIGITS}}})?\z"), plain).otherwise(token)
 
 
 def json_text(value: Column) -> Column:
     """A string's own text; for other values, compact JSON with sorted keys and plain numbers.
 
-    Variants print that way already, but for numbers that arrived with an exponent.
+    Variants print that way already, but for numbers that are wide or arrived with an exponent.
+    An exponent of over `EXPONENT_DIGITS` digits stays as written.
     """
-    printed = F.to_json(value)
-    may_hold_exponent = printed.rlike(r'(?s)^(?!").*(?:\dE|\.0\b)')
-    tokens = F.regexp_extract_all(printed, F.lit(_TOKEN_PATTERN), 0)
+    printed = print_json(value)
+    may_differ = printed.rlike(r'(?s)^(?!").*(?:\d[eE]|\.0\b|[\d.]{39})')
+    tokens = F.regexp_extract_all(printed, F.lit(f"{_STRING}|{_NUMBER}|."), 0)
     rewritten = F.array_join(F.transform(tokens, _plain_if_number), "")
-    return F.when(may_hold_exponent, rewritten).otherwise(value.cast("string"))
+    return F.when(may_differ, rewritten).otherwise(value.cast("string"))

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.functions.json_values import json_kind, json_text, read_json
+from flowledger.functions.json_values import json_kind, json_text, read_json, tag_wide_numbers
 from flowledger.sources.warehouse import quoted
 
 ATTRIBUTE_TYPE = "struct<name: string, value: variant, valueType: string>"
@@ -20,7 +20,8 @@ ATTRIBUTE_TYPE = "struct<name: string, value: variant, valueType: string>"
 
 def named_attributes() -> Column:
     """The elements of `attributes_json` that have a name: name, value and valueType."""
-    listed = F.transform(read_json("attributes_json", "array<variant>"), lambda entry: entry.try_cast(ATTRIBUTE_TYPE))
+    exact = F.coalesce(tag_wide_numbers(F.col("attributes_json")), "attributes_json")
+    listed = F.transform(read_json(exact, "array<variant>"), lambda entry: entry.try_cast(ATTRIBUTE_TYPE))
     return F.filter(listed, lambda attribute: attribute["name"].isNotNull())
 
 

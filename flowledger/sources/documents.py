@@ -17,7 +17,7 @@ from operator import getitem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowledger.functions.json_values import read_json
+from flowledger.functions.json_values import print_json, read_json, tag_wide_numbers
 from flowledger.session import session_settings
 from flowledger.sources.files import Location
 from flowledger.sources.scratch import checkpoint
@@ -85,9 +85,13 @@ def _struct_type(leaves: dict[str, str]) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
+def _value_at(text: Column | str, path: str, data_type: str) -> Column:
+    return reduce(getitem, path.split("."), read_json(text, _struct_type({path: data_type})))
+
+
 def _probe(path: str, data_type: str) -> Column:
     """Whether a document has a value of this type at the path. It costs a pass, so it only settles doubts."""
-    return reduce(getitem, path.split("."), read_json("doc_text", _struct_type({path: data_type}))).isNotNull()
+    return _value_at("doc_text", path, data_type).isNotNull()
 
 
 @dataclass(frozen=True)
@@ -237,11 +241,12 @@ def read_document_files(spark: SparkSession, folder: str, export: Export) -> Dat
     )
 
 
-def parse_documents(documents: DataFrame, export: Export) -> DataFrame:
+def parse_documents(documents: DataFrame, export: Export, **if_accepted: Column) -> DataFrame:
     """Each document's `doc_id`, `doc_status`, `missing_keys` and `body`. `document_field` reads the rest.
 
     The status is 'not_json' unless the text is exactly one JSON object, 'missing_keys' if a
-    required top-level key is absent or null, and otherwise 'accepted'.
+    required top-level key is absent or null, and otherwise 'accepted'. The columns `if_accepted`
+    are further readings of `doc_text`, which are null for all other documents.
     """
     # The parser stops after the first value. Closing the text in a list exposes trailing junk.
     listed = read_json(F.concat(F.lit("["), "doc_text", F.lit(',{"_end":"end"}]')), "array<struct<_end: string>>")
@@ -264,12 +269,14 @@ def parse_documents(documents: DataFrame, export: Export) -> DataFrame:
         .when(F.col("doc_text").rlike(_OVERLONG_KEY), stop("has a key of over 50,000 characters"))
         .otherwise("not_json")
     )
+    readings = {"parsed": F.col("parsed"), **if_accepted}
+    accepted = (F.when(F.col("doc_status") == "accepted", value).alias(name) for name, value in readings.items())
     return (
         documents.withColumn("listed", listed)
         .withColumn("parsed", F.when(is_object, read_json("doc_text", skeleton)))
         .withColumn("missing_keys", F.concat_ws(", ", *map(if_missing, export.required_keys)))
         .withColumn("doc_status", status)
-        .selectExpr("doc_id", "doc_status", "missing_keys", "if(doc_status = 'accepted', parsed, null) as parsed")
+        .select("doc_id", "doc_status", "missing_keys", *accepted)
         .withColumn("body", export.body())
     )
 
@@ -306,14 +313,20 @@ def rejected_documents(unpicked: DataFrame) -> DataFrame:
 def unpick_pages(documents: DataFrame, export: EntityExport) -> DataFrame:
     """One flat row per record, and one without a `record_no` for each page that is rejected or empty.
 
-    The caller stores the result while `reading_records`.
+    A page with numbers that are too wide for a variant is read once more, so that its attributes
+    keep every digit. The caller stores the result while `reading_records`.
     """
-    records = parse_documents(documents, export).selectExpr(
-        "doc_id", "doc_status", "missing_keys", "posexplode_outer(body) as (position, record)"
+    exact = _value_at(tag_wide_numbers(F.col("doc_text")), export.body_path, "array<variant>")
+    each_record = "posexplode_outer(arrays_zip(body, exact)) as (position, readings)"
+    records = (
+        parse_documents(documents, export, exact=F.coalesce(exact, F.array()))
+        .selectExpr("doc_id", "doc_status", "missing_keys", each_record)
+        .withColumn("record", F.col("readings.body").try_cast(export.record_type))
     )
-    return records.withColumn("record", F.col("record").try_cast(export.record_type)).selectExpr(
+    attributes = F.expr("coalesce(try_variant_get(readings.exact, '$.attributes'), record.attributes)")
+    return records.withColumn("attributes", F.when(~F.is_variant_null(attributes), print_json(attributes))).selectExpr(
         *(f"record.{path} as {column}" for column, (path, _) in export.schema.items()),
-        "if(is_variant_null(record.attributes), null, to_json(record.attributes)) as attributes_json",
+        "attributes as attributes_json",
         "doc_id",
         "position + 1 as record_no",
         "doc_status",

@@ -1,4 +1,5 @@
 import json
+from decimal import Decimal
 
 import pytest
 
@@ -184,6 +185,30 @@ def test_odd_attributes_flatten_as_a_dictionary_would(odd_groups):
     assert_same_rows(attributes.list_cells(attributes.with_cells(groups), "group_id"), expected)
 
 
+def test_attribute_numbers_keep_every_digit(spark, tmp_path):
+    long = "1234567890" * 4 + "123"
+    cases = {
+        "1e400": ("number", "1" + "0" * 400),
+        "-2.50E-400": ("number", "-0." + "0" * 399 + "25"),
+        "-0e+999": ("number", "0"),
+        "1.2345678901234567891e3": ("number", "1234.5678901234567891"),
+        long: ("number", long),
+        f"-0.{long}00": ("number", f"-0.{long}"),
+        "1E9999999": ("number", "1E9999999"),
+        f'[7,1.5e1,{{"n":{long}}},true]': ("array", f'[7,15,{{"n":{long}}},true]'),
+        '"1e400"': ("string", "1e400"),
+        r'"say \": 1e400, \\"': ("string", 'say ": 1e400, \\'),
+    }
+    listed = "[" + ", ".join(f'{{"name": "{name}", "value": {value}}}' for name, value in enumerate(cases)) + "]"
+    page = f'{{"metadata": {{}}, "records": [7, {{"dcId": "C1", "attributes": {listed}}}, {{"dcId": "C2"}}]}}'
+    folder = write_drop(tmp_path, company_exports=documents(page), group_exports=documents())
+    cells = dimensions.shape_attributes(spark, folder).select("column_name", "value_kind", "value_text")
+    assert_same_rows(cells, [(f"attr_{name}", *cell) for name, cell in enumerate(cases.values())])
+    stored = dict(dimensions.core_company(spark, folder).select("dc_id", "attributes_json").collect())
+    assert json.loads(stored["C1"], parse_float=Decimal) == json.loads(listed, parse_float=Decimal)
+    assert stored["C2"] is None
+
+
 def test_the_wide_table_has_a_column_for_every_name(spark, odd_groups):
     rows, groups = odd_groups
     warehouse = Warehouse(spark)
