@@ -12,18 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.errors import UsageError
-from flowledger.llm.arrays import flat_values, list_array, row_numbers
+from flowledger.llm.arrays import flat_values, list_array, offsets_of, row_numbers
 from flowledger.llm.components import STAR_SCHEMA, join_stars, stars, with_groups
 from flowledger.llm.frames import Store, shuffle_partitions, working_tables
-from flowledger.llm.kmeans import nearest, spherical_kmeans, unit_rows
+from flowledger.llm.kmeans import PRODUCTS_AT_ONCE, spherical_kmeans, unit_rows
 from flowledger.llm.tasks import Columns, column, map_groups, map_pieces
 from flowledger.operators.joins import footprint, lookup
 from flowledger.sources.scratch import measure, spool
 
-PROBES = 4
 SAMPLE_VALUES = 2**23
 SAMPLE_ROWS_PER_CELL = 64
 BLOCK_VECTORS = 1024
+# Widens every border by more than rounding can move a vector.
+BORDER_SLACK = 1e-6
 
 
 def similar_vectors(
@@ -31,7 +32,6 @@ def similar_vectors(
     threshold: float = 0.98,
     within: str | None = "label",
     cells: int | None = None,
-    probes: int = PROBES,
     sample_values: int = SAMPLE_VALUES,
 ) -> DataFrame:
     """Per row of (vec_id, embedding): `vec_id`, `n_links`, `component_id` and `kept`.
@@ -39,17 +39,18 @@ def similar_vectors(
     Vectors are linked if their cosine, in double precision, is at least `threshold` and they agree on the column
     `within`, if one is named. `component_id` is the least id that links lead to, and that vector is `kept`.
 
-    Every vector enters the `probes` nearest of the `cells`, by default as many as the square root of the number
-    of distinct vectors. A pair is missed only if it shares none of them, and `cells=1` misses nothing. The
-    centroids are fitted on a sample of at most `sample_values` components. Identical vectors are compared once,
-    and a crowded cell is cut into blocks whose pairs are tasks of their own.
+    Every link is found. A vector is at home in the nearest of the `cells`, by default at most the square root of
+    the number of distinct vectors, and visits each cell whose border is within half the longest link. Of two
+    linked vectors, one therefore always enters the other's home. The centroids are fitted on a sample of at most
+    `sample_values` components; they decide the work, never the result. Identical vectors are compared once, and a
+    crowded cell is cut into blocks whose pairs are tasks of their own.
 
     A vector that is null, zero, or has a null or non-finite component links with nothing, nor does one whose
     `within` is null. Vectors of different lengths never link. A row without an id is left out, and a repeated
     row counts as one more copy and is returned each time. Other columns are ignored.
     """
-    if not -1 <= threshold <= 1 or probes < 1:
-        raise UsageError("the threshold is a cosine, and a vector enters at least one cell")
+    if not -1 <= threshold <= 1:
+        raise UsageError("the threshold is a cosine")
     scope = F.col(within).cast("string") if within else F.lit("")
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding", scope.alias("scope"))
     rows = rows.where("vec_id is not null")
@@ -60,7 +61,8 @@ def similar_vectors(
         alike = (F.any_value(name).alias(name) for name in ("scope", "embedding"))
         distinct = rows.where(usable).groupBy(F.expr(fingerprint).alias("fingerprint"))
         distinct = store(distinct.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), *alike))
-        placed = store(_with_cells(distinct, _fit_centroids(distinct, cells, sample_values), probes))
+        centroids = _set_apart(_fit_centroids(distinct, cells, sample_values), threshold)
+        placed = store(_with_cells(distinct, centroids, threshold))
         keys = ["scope", "length", "cell", "low", "high"]
         tiles = _tiles(placed, store).repartition(shuffle_partitions(placed), *keys)
         found = map_groups(tiles, keys, partial(_link_tile, threshold), STAR_SCHEMA)
@@ -70,15 +72,18 @@ def similar_vectors(
 
 
 def _directions(embeddings: pa.Array, length: int) -> np.ndarray:
-    """Usable vectors as unit rows of `length` doubles. A shorter one is padded, and a longer one wrapped around."""
+    """Usable vectors as unit rows, then padded or cut to `length` doubles, which moves no two further apart."""
     values, offsets = flat_values(embeddings)
     values, rows = values.astype(np.float64), row_numbers(offsets)
     # Scaling by a power of two is exact, and keeps the squares of extreme values finite.
     values = np.ldexp(values, -np.frexp(np.maximum.reduceat(np.abs(values), offsets[:-1]))[1][rows])
-    if (np.diff(offsets) != length).any():
-        places = rows * length + (np.arange(len(values)) - offsets[rows]) % length
-        values = np.bincount(places, values, len(embeddings) * length)
-    return unit_rows(values.reshape(-1, length))
+    if (np.diff(offsets) == length).all():
+        return unit_rows(values.reshape(-1, length))
+    values = values / np.sqrt(np.bincount(rows, values**2))[rows]
+    places, fitted = np.arange(len(values)) - offsets[rows], np.zeros((len(embeddings), length))
+    inside = places < length
+    fitted[rows[inside], places[inside]] = values[inside]
+    return fitted
 
 
 def _fit_centroids(vectors: DataFrame, cells: int | None, sample_values: int) -> np.ndarray:
@@ -95,41 +100,81 @@ def _fit_centroids(vectors: DataFrame, cells: int | None, sample_values: int) ->
     return spherical_kmeans(_directions(column(sample, "embedding"), length), cells)
 
 
-def _with_cells(vectors: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
+def _set_apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """One centroid for all that would link with it, so that a crowd does not visit dozens of cells of its own."""
+    kept = np.ones(len(centroids), bool)
+    for number, centroid in enumerate(centroids):
+        if kept[number]:
+            kept[number + 1 :] &= centroids[number + 1 :] @ centroid < threshold
+    return centroids[kept]
+
+
+def _with_cells(vectors: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
+    """Add each vector's `home`, and all the `cells` that it enters, home included."""
     vectors = vectors.select("vec_id", "copies", "scope", "embedding")
-    assign = partial(_assign, vectors.sparkSession.sparkContext.broadcast(centroids), probes)
+    assign = partial(_assign, vectors.sparkSession.sparkContext.broadcast(centroids), threshold)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in vectors.dtypes)
-    return map_pieces(vectors, "embedding", assign, f"{schema}, cells array<int>")
+    return map_pieces(vectors, "embedding", assign, f"{schema}, home int, cells array<int>")
 
 
-def _assign(centroids: Broadcast, probes: int, vectors: pa.RecordBatch) -> Columns:
-    cells = nearest(_directions(vectors["embedding"], centroids.value.shape[1]), centroids.value, probes)
-    return *vectors.columns, list_array(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1])
+def _assign(shared: Broadcast, threshold: float, vectors: pa.RecordBatch) -> Columns:
+    """A vector x whose centroid is a lies x.(a - b) / |a - b| from the border with centroid b.
+
+    A link between the two cells crosses that border, so one of its ends lies within half its length of it.
+    """
+    centroids, reach = shared.value, math.sqrt(2 - 2 * threshold) / 2
+    directions = _directions(vectors["embedding"], centroids.shape[1])
+    homes, cells, counts, step = [], [], [], max(PRODUCTS_AT_ONCE // len(centroids), 1)
+    for start in range(0, len(directions), step):
+        cosines = directions[start : start + step] @ centroids.T
+        homes.append(cosines.argmax(axis=1))
+        apart = np.sqrt(np.maximum(2 - 2 * centroids[homes[-1]] @ centroids.T, 0))
+        enters = cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + BORDER_SLACK
+        cells.append(np.nonzero(enters)[1].astype(np.int32))
+        counts.append(enters.sum(axis=1))
+    entered = list_array(np.concatenate(cells), offsets_of(np.concatenate(counts)))
+    return *vectors.columns, np.concatenate(homes), entered
 
 
 def _tiles(placed: DataFrame, store: Store) -> DataFrame:
-    """Send each vector, in each of its cells, to every pair of blocks (`low`, `high`) that has its `block`."""
+    """Send each vector, in each of its cells, to every pair of blocks (`low`, `high`) that has its `block`.
+
+    A crowded cell has blocks of residents, and after them blocks of visitors, which never face each other. A
+    resident brings along the `earlier` cells that it visits.
+    """
     keys = ["scope", "length", "cell"]
     entries = placed.selectExpr("*", "size(embedding) as length", "explode(cells) as cell")
-    sized = entries.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
-    crowded = store(sized.where("blocks > 1"))
+    entries = entries.selectExpr("* except (cells)", "if(cell = home, filter(cells, c -> c < home), null) as earlier")
+    sized = entries.groupBy(*keys).agg(
+        F.count("*").alias("vectors"),
+        F.expr(f"ceil(count_if(cell = home) / {BLOCK_VECTORS}) as residing"),
+        F.expr(f"ceil(count_if(cell != home) / {BLOCK_VECTORS}) as visiting"),
+    )
+    crowded = store(sized.where(f"vectors > {BLOCK_VECTORS}").drop("vectors"))
+    block = "if(cell = home or visiting = 0, pmod(draw, residing), residing + pmod(draw, visiting)) as block"
+    facing = "explode(sequence(0, residing + if(cell = home, visiting, 0) - 1)) as facing"
     return (
         lookup(entries, crowded, keys, measure(crowded, size=footprint("scope"))["size"])
-        .fillna({"blocks": 1})
-        .selectExpr("*", "pmod(xxhash64(vec_id), blocks) as block", "explode(sequence(0, blocks - 1)) as facing")
-        .selectExpr("* except (blocks, facing)", "least(block, facing) as low", "greatest(block, facing) as high")
+        .fillna({"residing": 1, "visiting": 0})
+        .where("residing > 0")
+        .withColumn("draw", F.xxhash64("vec_id"))
+        .selectExpr("* except (draw, residing, visiting)", block, facing)
+        .selectExpr("* except (facing)", "least(block, facing) as low", "greatest(block, facing) as high")
     )
 
 
 def _link_tile(threshold: float, tile: pa.Table) -> Columns:
     length, cell, low, high = (tile[name][0].as_py() for name in ("length", "cell", "low", "high"))
-    vectors, blocks = _directions(column(tile, "embedding"), length), tile["block"].to_numpy()
-    here, there = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    vectors = _directions(column(tile, "embedding"), length)
+    blocks, homes = tile["block"].to_numpy(), tile["home"].to_numpy()
+    here, there = np.flatnonzero((blocks == low) & (homes == cell)), np.flatnonzero(blocks == high)
     close = vectors[here] @ vectors[there].T >= threshold
-    left, right = np.nonzero(np.triu(close, 1) if low == high else close)
+    if low == high:
+        close &= (here[:, None] < there) | (homes[there] != cell)
+    left, right = np.nonzero(close)
     left, right = here[left], there[right]
-    # A pair that shares several cells counts in the first of them only.
-    cells = flat_values(column(tile, "cells"))[0].reshape(len(blocks), -1)
-    earlier = np.where(cells < cell, cells, -1)
-    new = ~(earlier[left][:, :, None] == cells[right][:, None, :]).any(axis=(1, 2))
-    return stars(tile["vec_id"].to_numpy(), tile["copies"].to_numpy(), left[new], right[new])
+    # Two vectors that visit each other's homes count in the first of the two cells only.
+    earlier, offsets = flat_values(column(tile, "earlier"))
+    met = homes[right] < cell
+    met[met] = np.isin(left[met] * cell + homes[right[met]], row_numbers(offsets) * cell + earlier)
+    return stars(tile["vec_id"].to_numpy(), tile["copies"].to_numpy(), left[~met], right[~met])

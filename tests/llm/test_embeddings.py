@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from flowledger.llm import embeddings, queries, statements
 from tests.comparing import assert_same_rows
@@ -28,6 +29,32 @@ def test_pairs_around_the_threshold_and_a_crowd_agree_with_brute_force(frame, mo
     assert_same_rows(found, [(number, count, least, number == least) for number, (least, count) in groups.items()])
 
 
+def brute_force(vectors, threshold, first_id=0):
+    unit = vectors.astype(np.float64) / np.linalg.norm(vectors.astype(np.float64), axis=1)[:, None]
+    links = np.argwhere(np.triu(unit @ unit.T >= threshold, 1)) + first_id
+    groups = groups_of(list(range(first_id, first_id + len(vectors))), links.tolist())
+    return [(number, count, least, number == least) for number, (least, count) in groups.items()]
+
+
+def test_a_crowd_that_draws_many_centroids_keeps_every_link(frame):
+    chance = np.random.default_rng(1)
+    vectors = chance.normal(size=(1800, 64)).astype(np.float32)
+    vectors[:600] = chance.normal(size=64) + 0.055 * vectors[:600]
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    assert_same_rows(embeddings.similar_vectors(frame(rows, VECTORS), cells=200), brute_force(vectors, 0.98))
+
+
+@pytest.mark.parametrize("block_vectors", [25, 1024])
+def test_links_across_cell_borders_count_once_at_every_length(frame, monkeypatch, block_vectors):
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", block_vectors)
+    chance, rows, expected = np.random.default_rng(2), [], []
+    for shape in [(900, 8), (200, 5), (300, 12)]:
+        vectors = chance.normal(size=shape).astype(np.float32)
+        expected += brute_force(vectors, 0.8, len(rows))
+        rows += [(number, vector, 0) for number, vector in enumerate(vectors.tolist(), len(rows))]
+    assert_same_rows(embeddings.similar_vectors(frame(rows, VECTORS), threshold=0.8), expected)
+
+
 def test_odd_rows(frame, nothing_fits_a_broadcast):
     useless = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(useless)]
