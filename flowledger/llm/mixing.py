@@ -29,11 +29,12 @@ LEAST_PARTS_PER_SOURCE = 100
 
 
 def tempered_weights(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
-    """A whole-number `weight` per `source` that flattens the corpus without repeating any of it.
+    """A whole-number `weight` and `quota` per `source` that flatten the corpus without repeating any of it.
 
     Shares follow the sources' sizes to the power of `exponent`: 1 leaves them as they are, and 0 asks for equal
-    ones. A source is never asked for more than it holds. Weights are in 100,000ths of the corpus, or finer if
-    there are over 1,000 sources, rounded down; a source smaller than one part gets 0.
+    ones. The quota is that share of the documents, rounded up, or all that the source holds if that is less.
+    Weights only set the pace. They are in 100,000ths of the corpus, or finer if there are over 1,000 sources,
+    rounded up, so the smallest source gets at least 1.
     """
     sizes, totals = measured_checkpoint(
         documents.where("doc_id is not null").groupBy(F.col("source").cast("string").alias("source")).count(),
@@ -42,7 +43,8 @@ def tempered_weights(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
     )
     share = F.least(F.col("count") / totals["documents"], F.pow("count", exponent) / totals["tempered"])
     parts = max(WEIGHT_PARTS, LEAST_PARTS_PER_SOURCE * totals["rows"])
-    return sizes.select("source", F.floor(F.round(parts * share, 6)).alias("weight"))
+    weight, quota = (F.greatest(F.ceil(F.round(whole * share, 6)), F.lit(1)) for whole in (parts, totals["documents"]))
+    return sizes.select("source", weight.alias("weight"), F.least(quota, "count").alias("quota"))
 
 
 def earliest_deadline_first(weights: Sequence[int]) -> Iterator[tuple[int, int]]:
@@ -68,7 +70,11 @@ def mix_sources(
 
     `weights` gives each source a whole number; its share of the documents is that number over their sum. A
     source's documents are shuffled by `seed` and cut into blocks, of which the last may be short. The mixture is
-    the `selected` documents in order of `position`. It ends at the first slot whose source has run out.
+    the `selected` documents in order of `position`.
+
+    A table of weights may also give a source a `quota` of documents. Exactly the blocks that hold them are then
+    selected, however early or late they fall: the source keeps to its share until it is done, and the mixture
+    skips its later slots. Sources without a quota end together, at the first slot where one of them has run out.
 
     Null is a source like any other. Documents of a source without a positive weight have no slot and are not
     selected, and a weight without documents is ignored. A row without an id is left out, and a repeated id is
@@ -84,12 +90,15 @@ def mix_sources(
     # Inside a struct, a null source joins like any other.
     members = checkpoint(members.agg(F.expr("named_struct('source', min(string(source))) as origin")))
     turns, figures = measured_checkpoint(
-        _frame_turns(members, weights, block_documents), size=footprint("origin.source"), end="min(first_empty_slot)"
+        _frame_turns(members, weights, block_documents),
+        size=footprint("origin.source"),
+        end="min(if(quota is null, first_empty_slot, null))",
     )
     blocks = rank(members, ["origin"], [F.xxhash64("doc_id", F.lit(seed)), "doc_id"], "number").selectExpr(
         "doc_id", "origin", f"(number - 1) div {block_documents} as block", f"(number - 1) % {block_documents} as place"
     )
-    weighted = lookup(blocks, turns.where("turn = 0").select("origin", "weight", "frame"), ["origin"], figures["size"])
+    sources = turns.where("turn = 0").select("origin", "weight", "quota", "frame")
+    weighted = lookup(blocks, sources, ["origin"], figures["size"])
     slotted = lookup(
         weighted.withColumn("turn", F.expr("block % weight")),
         turns.select("origin", "turn", "frame_slot"),
@@ -105,7 +114,7 @@ def mix_sources(
         "((block + 1) * frame + weight - 1) div weight as deadline",
         "slot",
         f"slot * {block_documents} + place as position",
-        f"coalesce(slot < {figures['end'] or 0}, false) as selected",
+        f"coalesce(block * {block_documents} < quota, slot < {figures['end'] or 0}, false) as selected",
     )
 
 
@@ -121,18 +130,21 @@ def mixture(documents: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def _frame_turns(members: DataFrame, weights: DataFrame, block_documents: int) -> DataFrame:
     """One row per slot of a frame, with the first slot at which that turn of its source finds no block."""
+    quota = F.sum("quota") if "quota" in weights.columns else F.lit(None)
     wanted = weights.groupBy(F.expr("named_struct('source', string(source)) as origin"))
-    wanted = wanted.agg(F.expr("bigint(sum(weight)) as weight")).where("weight > 0")
+    wanted = wanted.agg(F.expr("bigint(sum(weight)) as weight"), quota.cast("bigint").alias("quota")).where("weight > 0")
     sources = members.groupBy("origin").count().join(wanted, "origin")
-    sources = sources.selectExpr("origin.source", "weight", f"ceil(count / {block_documents}) as blocks")
-    schema = "source string, weight bigint, frame bigint, turn bigint, frame_slot bigint, first_empty_slot bigint"
+    sources = sources.selectExpr("origin.source", "weight", "quota", f"ceil(count / {block_documents}) as blocks")
+    schema = "source string, weight bigint, quota bigint, frame bigint, turn bigint, frame_slot bigint"
+    schema += ", first_empty_slot bigint"
     return map_groups(sources, [], _plan_frame, schema).selectExpr("struct(source) as origin", "* except (source)")
 
 
 def _plan_frame(table: pa.Table) -> Columns:
-    sources, weights, blocks = table.sort_by("source").select(["source", "weight", "blocks"]).to_pydict().values()
+    table = table.sort_by("source").select(["source", "weight", "quota", "blocks"])
+    sources, weights, quotas, blocks = table.to_pydict().values()
     frame, turns = sum(weights), []
     for slot, (source, turn) in enumerate(earliest_deadline_first(weights)):
         frames_filled = -(-(blocks[source] - turn) // weights[source])
-        turns.append((sources[source], weights[source], frame, turn, slot, frames_filled * frame + slot))
+        turns.append((sources[source], weights[source], quotas[source], frame, turn, slot, frames_filled * frame + slot))
     return list(zip(*turns))

@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 
 import pytest
@@ -46,11 +47,31 @@ def test_the_schedule_equals_one_made_slot_by_slot(frame, either_size):
 def test_tempered_weights_cut_only_the_large_source(frame):
     documents = frame(corpus(hot=3600, a=400, b=400), SOURCES)
     weights = tempered_weights(documents)
-    assert_same_rows(weights, [("hot", 60_000), ("a", 9090), ("b", 9090)])
+    assert_same_rows(weights, [("hot", 60_000, 2640), ("a", 9091, 400), ("b", 9091, 400)])
     kept = Counter(row.source for row in mix_sources(documents, weights).where("selected").collect())
     assert kept["a"] == kept["b"] == 400 and 2640 <= kept["hot"] <= 2640 + 8 * 7
 
 
+def test_a_source_smaller_than_one_part_of_the_corpus_is_kept_whole(spark):
+    source = "case when id < 2 then 'tiny' when id < 19 then null when id < 5000 then 'small' else 'hot' end"
+    documents = spark.range(300_000).selectExpr("id as doc_id", f"{source} as source")
+    schedule = mix_sources(documents, tempered_weights(documents))
+    share = 295_000**0.5 / sum(size**0.5 for size in (2, 17, 4981, 295_000))
+    kept = schedule.where("selected and release <= slot and slot < deadline").groupBy("source").count()
+    assert_same_rows(kept, [("tiny", 2), (None, 17), ("small", 4981), ("hot", 8 * math.ceil(300_000 * share / 8))])
+
+
+def test_rounded_weights_cost_no_source_a_document_over_many_frames(frame, monkeypatch, either_size):
+    monkeypatch.setattr("flowledger.llm.mixing.WEIGHT_PARTS", 100)
+    monkeypatch.setattr("flowledger.llm.mixing.LEAST_PARTS_PER_SOURCE", 1)
+    sizes = {"hot": 9000, "a": 701, "b": 199, "c": 99, "d": 1}
+    documents = frame(corpus(**sizes), SOURCES)
+    rows = mix_sources(documents, tempered_weights(documents)).where("selected").collect()
+    share = 9000**0.5 / sum(size**0.5 for size in sizes.values())
+    assert Counter(row.source for row in rows) == sizes | {"hot": 8 * math.ceil(10_000 * share / 8)}
+    assert len({row.position for row in rows}) == len(rows)
+
+
 def test_odd_rows(frame):
     rows = [(1, None), (2, None), (3, "a"), (3, "a"), (4, "a"), (5, "unweighted"), (6, "zero"), (None, "a")]
     documents = with_clashing_columns(frame(rows, SOURCES))
