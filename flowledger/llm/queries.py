@@ -11,7 +11,9 @@ from flowledger.llm.exact import find_copies, text_digest
 from flowledger.llm.jaccard import similar_documents
 from flowledger.llm.language import fit_languages
 from flowledger.llm.mixing import mix_sources, tempered_weights
+from flowledger.llm.packing import pack_sequences, placed_pieces
 from flowledger.llm.quality import fit_quality, graded_ratings
+from flowledger.llm.resampling import fit_importance, resample
 from flowledger.llm.secrets import KINDS, LITERAL_KIND, PATTERN_KINDS, find_secrets
 from flowledger.llm.tokenizing import tokenizer_file
 from flowledger.session import scratch_path
@@ -20,6 +22,7 @@ from flowledger.sources.tables import table_path
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+PACKED_END_ID = 0
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -106,3 +109,19 @@ def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the documents that are equal but for the case of A to Z, with a digest of each folded text."""
     documents = read_table(spark, source_dir, "documents")
     return find_copies(documents, text_sha256=text_digest(F.col("text").cast("string")))
+
+
+def benchmark_like_draw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth of those long enough."""
+    documents = read_table(spark, source_dir, "documents")
+    model = fit_importance(documents, read_table(spark, source_dir, "benchmark"))
+    return resample(model.weigh(documents)).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack every document into sequences of 2,048 tokens, and give each piece's place and checksum there."""
+    documents = read_table(spark, source_dir, "documents")
+    encoded = bpe.encode_documents(documents, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    return placed_pieces(pack_sequences(encoded, end_id=PACKED_END_ID)).selectExpr(
+        "doc_id", "piece", "start", "length", "crc32(token_ids) as ids_crc32", "sequence_id", "offset"
+    )
