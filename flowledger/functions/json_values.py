@@ -9,7 +9,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowledger.functions.parsing import EXPONENT_DIGITS
+from flowledger.functions.parsing import MOST_DIGITS, exponent_of, too_long_to_spell
 
 # Any other first character starts a number.
 _KIND_BY_FIRST_CHARACTER = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
@@ -51,19 +51,24 @@ def json_kind(value: Column) -> Column:
 def _plain_if_number(token: Column) -> Column:
     """Move the point by the exponent and drop needless zeros. It is done on the text, so no digit is lost."""
     mantissa, zero = F.regexp_extract(token, r"[\d.]+", 0), F.lit("0")
-    exponent = F.coalesce(F.regexp_extract(token, "[eE](.+)", 1).try_cast("int"), F.lit(0))
-    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    shift = F.length(F.substring_index(mantissa, ".", 1)) + exponent_of(token)
+    point = shift.try_cast("int")
     digits, whole = F.concat(F.repeat(zero, 1 - point), F.replace(mantissa, F.lit("."))), F.greatest(point, F.lit(1))
     spelt = F.concat_ws(".", F.rpad(digits, whole, "0"), F.rtrim(F.substr(digits, whole + 1), zero))
     plain = F.concat(F.regexp_extract(token, "^(-)[0.]*+[1-9]", 1), F.regexp_replace(spelt, r"^0+(?=\d)|\.\z", ""))
-    return F.when(token.rlike(rf"^-?[\d.]++(?:[eE][+-]?0*\d{{1,{EXPONENT_DIGITS}}})?\z"), plain).otherwise(token)
+    return (
+        F.when(~token.rlike(r"^-?[\d.]++(?:[eE][+-]?\d++)?\z"), token)
+        .when(mantissa.rlike(r"^[0.]++\z"), "0")
+        .when(F.abs(shift) > MOST_DIGITS, too_long_to_spell(token))
+        .otherwise(plain)
+    )
 
 
 def json_text(value: Column) -> Column:
     """A string's own text; for other values, compact JSON with sorted keys and plain numbers.
 
     Variants print that way already, but for numbers that are wide or arrived with an exponent.
-    An exponent of over `EXPONENT_DIGITS` digits stays as written.
+    One that would have over `MOST_DIGITS` stops the job.
     """
     printed = print_json(value)
     may_differ = printed.rlike(r'(?s)^(?!").*(?:\d[eE]|\.0\b|[\d.]{39})')

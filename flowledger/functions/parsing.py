@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from flowledger.functions.instants import CLOCK_PATTERN
 
 NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-# Spelling out an exponent of more digits would take megabytes, so such an id is taken for a code.
-EXPONENT_DIGITS = 6
+# A number that would take more digits than this to spell out stops the job.
+MOST_DIGITS = 2**27
 
 
 def _finite_number(text: Column, pattern: str) -> Column:
@@ -33,16 +33,29 @@ def read_date(text: Column) -> Column:
     return F.when(looks_right, text.substr(1, 10).try_cast("date"))
 
 
+def exponent_of(number: Column) -> Column:
+    """The exponent that a number is written with, or 0. It is a double, so that it may have any size."""
+    return F.coalesce(F.regexp_substr(number, F.lit("(?<=[eE]).+")).try_cast("double"), F.lit(0.0))
+
+
+def too_long_to_spell(number: Column) -> Column:
+    return F.raise_error(F.format_string(f"the number %.60s would take over {MOST_DIGITS:,} digits", number))
+
+
 def plain_id(text: Column) -> Column:
     """Undo a spreadsheet's saving of an id as a number: '120.0' and '1.2E2' become '120'.
 
     Ids such as '007', '120.5' and 'CP12' stay as written. The digits are put together as text,
-    so long ids keep every one.
+    so long ids keep every one. An id that would have over `MOST_DIGITS` stops the job.
     """
-    written_so = text.rlike(rf"^(?=\d*[.eE])(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{{1,{EXPONENT_DIGITS}}})?\z")
+    written_so = text.rlike(r"^(?=\d*[.eE])(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z")
     mantissa = F.substring_index(F.upper(text), "E", 1)
-    exponent = F.coalesce(F.regexp_substr(text, F.lit("(?<=[eE]).+")).try_cast("int"), F.lit(0))
     significant = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
-    before_point = F.greatest(F.try_add(F.length(F.substring_index(mantissa, ".", 1)), exponent), F.lit(0))
-    digits = F.regexp_replace(F.concat(F.lit("0"), F.rpad(significant, before_point, "0")), r"^0+(?=\d)", "")
-    return F.when(written_so & (F.length(significant) <= before_point), digits).otherwise(text)
+    before_point = F.length(F.substring_index(mantissa, ".", 1)) + exponent_of(text)
+    return (
+        F.when(~written_so, text)
+        .when(significant == "", "0")
+        .when(F.length(significant) > before_point, text)
+        .when(before_point > MOST_DIGITS, too_long_to_spell(text))
+        .otherwise(F.ltrim(F.rpad(significant, before_point.try_cast("int"), "0"), F.lit("0")))
+    )

@@ -194,7 +194,8 @@ def test_attribute_numbers_keep_every_digit(spark, tmp_path):
         "1.2345678901234567891e3": ("number", "1234.5678901234567891"),
         long: ("number", long),
         f"-0.{long}00": ("number", f"-0.{long}"),
-        "1E9999999": ("number", "1E9999999"),
+        "1E1000000": ("number", "1" + "0" * 1_000_000),
+        "-0.0E99999999999": ("number", "0"),
         f'[7,1.5e1,{{"n":{long}}},true]': ("array", f'[7,15,{{"n":{long}}},true]'),
         '"1e400"': ("string", "1e400"),
         r'"say \": 1e400, \\"': ("string", 'say ": 1e400, \\'),

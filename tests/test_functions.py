@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowledger.functions.instants import day_and_time_ms, month_label, timestamp_ms, utc_date
-from flowledger.functions.json_values import json_kind, json_text
+from flowledger.functions.json_values import json_kind, json_text, tag_wide_numbers
 from flowledger.functions.money import flow_label, totals_agree, whole_pounds
 from flowledger.functions.parsing import plain_id, read_amount, read_date, read_rate
 from flowledger.settings import Period, first_of_month
@@ -84,16 +84,26 @@ def test_ids_saved_as_numbers_become_digits(check):
         "1200e-1": "120",
         "0.0": "0",
         "0e-5": "0",
+        "0E1000000": "0",
+        "0.0e" + "9" * 400: "0",
+        "1E1000000": "1" + "0" * 1_000_000,
         "00.012E3": "12",
         "1E40": "1" + "0" * 40,
         "1.5E400": "15" + "0" * 399,
         "1.1000000018E10": "11000000018",
         "9007199254740993123.00": "9007199254740993123",
     }
-    kept = ["007", "120.5", "1.25E1", "120.00000000000000000001", "CP12", "1E", "1e99999999999", " 120.0", None]
+    kept = ["007", "120.5", "1.25E1", "120.00000000000000000001", "CP12", "1E", "1e-99999999999", " 120.0", None]
     check(plain_id(F.col("x")), changed | {text: text for text in kept})
 
 
+def test_a_number_too_long_to_spell_out_stops_by_name(check):
+    as_attribute = F.variant_get(F.parse_json(tag_wide_numbers(F.format_string("[%s]", "x"))), "$[0]", "variant")
+    for expression in (plain_id(F.col("x")), json_text(as_attribute)):
+        with pytest.raises(Exception, match="the number 1e99999999999 would take over"):
+            check(expression, {"1e99999999999": None})
+
+
 def test_json_values_have_one_text(check):
     cases = {
         '"12"': ("string", "12"),
