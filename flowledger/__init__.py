@@ -1,8 +1,11 @@
 """Turn raw payment facts, entity exports and exchange rates into a GBP money-flow network."""
 
-from flowledger.plans.build import build_warehouse, restate_month, revalue
+from flowledger.plans.build import build_warehouse
 from flowledger.plans.drop import Drop
 from flowledger.plans.gold import read_network
+from flowledger.plans.hierarchy import refresh_hierarchy
+from flowledger.plans.restatement import restate_month
+from flowledger.plans.revaluation import revalue
 from flowledger.reports.star_map import StarMap
 from flowledger.session import build_session
 from flowledger.settings import Period, Settings
@@ -17,6 +20,7 @@ __all__ = [
     "build_session",
     "build_warehouse",
     "read_network",
+    "refresh_hierarchy",
     "restate_month",
     "revalue",
 ]

@@ -17,20 +17,27 @@ from flowledger.operators.network import Network
 from flowledger.operators.rates import POINT_KEY
 from flowledger.plans import gold, silver
 from flowledger.plans.accounting import read_reports
-from flowledger.plans.build import build_warehouse, restate_month, revalue
+from flowledger.plans.build import build_warehouse
+from flowledger.plans.current_rates import current_points
 from flowledger.plans.drop import Drop
 from flowledger.plans.extract_load import assemble_drop
+from flowledger.plans.hierarchy import refresh_hierarchy
+from flowledger.plans.restatement import restate_month
+from flowledger.plans.revaluation import revalue
+from flowledger.plans.silver import priced_streams
 from flowledger.queries import landing, profiling
 from flowledger.reports import audits, connections, drill, matches, pricing, rate_series, rollups, star_map
 from flowledger.reports.reconciliation import reconcile_by_month
 from flowledger.session import build_session
 from flowledger.settings import DEFAULT_PERIOD, Period, Settings
+from flowledger.sources.documents import ENTITY_EXPORTS
+from flowledger.sources.scratch import small_frame
 from flowledger.sources.tables import SCHEMAS, ddl
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming import live
 from flowledger.streaming.compaction import compact
 from flowledger.streaming.inbox import read_inbox
-from flowledger.streaming.rates import CurrentRates, priced_streams
+from flowledger.streaming.postings import read_journal
 
 PROFILES = {
     "findings": profiling.profile_findings,
@@ -88,7 +95,7 @@ def _lineage(run: Run) -> DataFrame:
     """A fact may rest on a point of the build or on one from the feed. Where they share an id, the feed's counts."""
     warehouse = run.warehouse
     matches.stop_on_unsupported_matches(warehouse)
-    current = CurrentRates(warehouse).points()
+    current = current_points(warehouse)
     superseded = warehouse.read(silver.RATE_TABLE).join(current, [*POINT_KEY, "rate_id"], "left_anti")
     return pricing.rate_lineage(run.promoted(priced_streams(warehouse)), stack([current, superseded]))
 
@@ -99,6 +106,7 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "reconciliation": lambda run: reconcile_by_month(run.warehouse),
     "matches": lambda run: matches.audit_matches(run.warehouse, run.settings),
     "census": lambda run: rollups.census(run.warehouse.read(gold.ENTITY_TABLE), run.network),
+    "nodes": lambda run: rollups.node_totals(run.network),
     "groups": lambda run: drill.group_ranking(run.network),
     "companies": lambda run: drill.companies_of_groups(run.network.edges),
     "hierarchy": lambda run: rollups.hierarchy_by_period(run.network.edges),
@@ -113,9 +121,11 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "reach": lambda run: connections.downstream_of(run.network),
     "flow-rank": lambda run: connections.flow_rank(run.network),
     "quarantine": lambda run: pricing.quarantined_amounts(run.quarantined()),
-    "rate-gaps": lambda run: rate_series.facts_waiting(CurrentRates(run.warehouse).points(), run.quarantined()),
+    "rate-gaps": lambda run: rate_series.facts_waiting(current_points(run.warehouse), run.quarantined()),
     "sizes": lambda run: pricing.size_quantiles(run.promoted(priced_streams(run.warehouse))),
     "lineage": _lineage,
+    "unmatched": lambda run: gold.read_unmatched(run.warehouse),
+    "journal": lambda run: read_journal(run.warehouse),
     "tariffs": lambda run: pricing.fit_tariffs(
         run.promoted(TRANSACTION_STREAMS), run.promoted([FEES]), run.settings.period.last_month
     ),
@@ -151,6 +161,14 @@ def _revalue(run: Run) -> DataFrame:
     return read_reports(run.warehouse, revalue(run.warehouse, messages, run.settings))
 
 
+def _refresh(run: Run) -> DataFrame | None:
+    """Take in Parquet tables of later company or group exports, and regroup the network."""
+    paths = {export: getattr(run.options, export.source) for export in ENTITY_EXPORTS}
+    deliveries = {export: run.spark.read.parquet(path) for export, path in paths.items() if path}
+    run_id = refresh_hierarchy(run.warehouse, deliveries, run.settings)
+    return read_reports(run.warehouse, run_id) if run_id else None
+
+
 def _audit(run: Run) -> DataFrame:
     """Prove that a warehouse accounts for every source transaction and pound."""
     return audits.conservation(run.drop, run.warehouse)
@@ -182,23 +200,30 @@ def _sql(run: Run) -> DataFrame:
 def _merge(run: Run) -> None:
     """Merge a payment log's new messages into the warehouse. Meant to be run on a timer."""
     log = run.spark.read.schema(ddl(SCHEMAS["payment_feed"])).parquet(run.options.log)
-    if live.FlowUpsert(run.warehouse).catch_up(log):
-        live.reconcile_network(run.warehouse)
+    live.FlowUpsert(run.warehouse).catch_up(log)
 
 
 def _live(run: Run) -> None:
     """Keep the warehouse current from the inbox folders of the payment and rate feeds."""
     payments = read_inbox(run.spark, run.options.payments, "payment_feed", run.options.batch_bytes)
     rates = read_inbox(run.spark, run.options.rates, "rate_feed")
-    live.LiveWarehouse(run.warehouse).start(live.combine_feeds(payments, rates), run.options.every).awaitTermination()
-    live.reconcile_network(run.warehouse)
+    job, feeds = live.LiveWarehouse(run.warehouse), live.combine_feeds(payments, rates)
+    if run.options.every:
+        job.wait_for(job.start(feeds, run.options.every))
+    else:
+        job.drain(feeds)
 
 
 def _compact(run: Run) -> DataFrame:
-    """Merge the folders that feed batches have added into one per month. Stop the feed jobs first."""
+    """File new feed batches under their months and merge small folders, as a running feed job does by itself."""
     return compact(run.warehouse)
 
 
+def _unused(run: Run) -> DataFrame:
+    """List the folders of replaced and of rejected writes, which a retention job may remove."""
+    return small_frame(run.spark, ([f"{run.warehouse.root}/{name}"] for name in run.warehouse.unused()), "folder string")
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     months = DEFAULT_PERIOD.start, DEFAULT_PERIOD.last_month
@@ -230,6 +255,9 @@ def _parser() -> argparse.ArgumentParser:
     restate = command("restate", _restate, "warehouse", "month", "delivery")
     restate.add_argument("--stream", choices=[stream.name for stream in TRANSACTION_STREAMS], default="deposit")
     command("revalue", _revalue, "warehouse", "rates")
+    refresh = command("refresh", _refresh, "warehouse")
+    for export in ENTITY_EXPORTS:
+        refresh.add_argument(f"--{export.source}", metavar="TABLE", help=f"later rows of {export.table}")
     command("audit", _audit, "sources", "warehouse")
     network_command("report", _report).add_argument("name", choices=REPORTS)
     picture = network_command("star-map", _star_map, "folder")
@@ -242,6 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--every", help="such as '5 minutes'; by default, stop at the present end of the feeds")
     feeds.add_argument("--batch-bytes", type=int, help="work off a backlog of payments in batches of this size")
     command("compact", _compact, "warehouse")
+    command("unused", _unused, "warehouse")
     return parser
 
 

@@ -18,7 +18,11 @@ class ReconciliationError(JobStopped):
 
 
 class UnfinishedTableError(JobStopped):
-    """A table is absent, or the last job that wrote it did not complete."""
+    """No job has yet published a table that is needed."""
+
+
+class ConflictError(JobStopped):
+    """Another job published a change to a table while this one was working from it."""
 
 
 class UsageError(JobStopped, ValueError):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from flowledger.errors import PlannedStop
-from flowledger.sources.scratch import Figures
+from flowledger.sources.stored import Stored
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.batches import Batch, FeedJob
 
@@ -17,10 +17,10 @@ class StoppingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.root)
         self.stop_at = stop_at
 
-    def write(self, table: str, frame: DataFrame, *arguments, **options) -> Figures:
+    def write_aside(self, table: str, frame: DataFrame, *arguments, **options) -> Stored:
         if table == self.stop_at:
             raise PlannedStop(f"stopped before writing {table}")
-        return super().write(table, frame, *arguments, **options)
+        return super().write_aside(table, frame, *arguments, **options)
 
 
 class StoppingJob(FeedJob):
@@ -28,13 +28,11 @@ class StoppingJob(FeedJob):
 
     def __init__(self, job: FeedJob, stop_in_batch: int):
         super().__init__(job.warehouse)
-        self.name, self.title, self.takes_turns_with = job.name, job.title, job.takes_turns_with
+        self.name, self.title, self.memory = job.name, job.title, job.memory
         self.job = job
         self.stop_in_batch = stop_in_batch
-        self.has_stopped = False
 
     def handle(self, batch: Batch) -> None:
         self.job.handle(batch)
-        if batch.number == self.stop_in_batch:
-            self.has_stopped = True
-            raise PlannedStop(f"stopped before recording batch {batch.number}")
+        if self.position().batches == self.stop_in_batch:
+            raise PlannedStop(f"stopped before recording batch {self.stop_in_batch}")

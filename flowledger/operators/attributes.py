@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.functions.json_values import json_kind, json_text, read_json, tag_wide_numbers
-from flowledger.sources.warehouse import quoted
+from flowledger.sources.stored import quoted
 
 ATTRIBUTE_TYPE = "struct<name: string, value: variant, valueType: string>"
 

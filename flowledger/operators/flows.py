@@ -8,7 +8,7 @@ month of its transaction, whatever its own date.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,8 @@ from flowledger.operators.joins import footprint, stack
 from flowledger.sources.scratch import measured_checkpoint
 
 TRANSACTION_KEY = ("txn_id", "txn_stream")
+# All that decides where a promoted fact goes.
+FACT_COLUMNS = ("stream", "fact_id", "fact_date", "dc_id", "counterparty_id", "fee_type", "link_id", "gbp_amount")
 FLOW_GRAIN = ("focal_group_id", "focal_company_id", "counterpart_id", "counterpart_is_group", "direction", "month")
 MEASURES = ("gbp_volume", "txn_count", "gbp_fee_revenue")
 
@@ -55,33 +57,59 @@ def with_fee_revenue(
     return joined.selectExpr("* except (_id_hash, _fees)", "coalesce(_fees, 0.0D) as gbp_fee_revenue")
 
 
-def _hot_parties(transactions: DataFrame) -> HotKeys:
-    return HotKeys(transactions, ["dc_id"], ["counterparty_id"], spread_by=["fact_id"])
+def with_fee_revenue_by_stream(streams: Mapping[str, DataFrame], fees: DataFrame) -> DataFrame:
+    """The 'full' `with_fee_revenue` of deposits and withdrawals, given by name, as one join each on the id alone.
 
+    Transactions that are stored in buckets by id stay where they lie, and only the fee totals are shuffled.
+    """
+    charges = fees.selectExpr("link_id as fact_id", f"{_LINKED_STREAM} as stream", "gbp_amount")
 
-def place(transactions: DataFrame, entities: Entities, parties: HotKeys | None = None) -> DataFrame:
-    """Give each transaction the grain of its flow, and its `gbp_volume` and `txn_count`.
+    def totals(stream: str | None) -> DataFrame:
+        return charges.where(charges.stream.eqNullSafe(stream)).groupBy("fact_id").agg(F.expr("sum(gbp_amount) as _fees"))
+
+    joined = (
+        rows.join(totals(name).hint("merge"), "fact_id", "full").withColumn("stream", F.lit(name))
+        for name, rows in streams.items()
+    )
+    return stack([*joined, totals(None)]).selectExpr("* except (_fees)", "coalesce(_fees, 0.0D) as gbp_fee_revenue")
 
-    `reason` names the first broken link, and is null for a transaction that has its place.
-    `parties` may be taken of the transactions before a costly step, which then runs only once.
-    """
-    parties = parties or _hot_parties(transactions)
 
-    def with_known_group(kind: str) -> DataFrame:
-        groups = entities.of_kind("group").selectExpr("group_id", "true as group_known")
-        members = entities.of_kind(kind)
-        hot = HotKeys(members, ["group_id"], spread_by=["entity_id"])
-        return hot.lookup(members, groups, ["group_id"], entities.size("group"))
+def _with_known_group(entities: Entities, kind: str) -> DataFrame:
+    groups = entities.of_kind("group").selectExpr("group_id", "true as group_known")
+    members = entities.of_kind(kind)
+    hot = HotKeys(members, ["group_id"], spread_by=["entity_id"])
+    return hot.lookup(members, groups, ["group_id"], entities.size("group"))
 
-    companies = with_known_group("company").selectExpr(
+
+def company_places(entities: Entities) -> DataFrame:
+    """Per company: its focal group, and whether that group is known."""
+    return _with_known_group(entities, "company").selectExpr(
         "entity_id as dc_id", "group_id as focal_group_id", "group_known is not null as _focal_placed"
     )
-    counterparties = with_known_group("counterparty").selectExpr(
+
+
+def counterparty_places(entities: Entities) -> DataFrame:
+    """Per counterparty: the counterpart as which it is drawn, and whether that is known."""
+    return _with_known_group(entities, "counterparty").selectExpr(
         "entity_id as counterparty_id",
         "coalesce(group_id, entity_id) as counterpart_id",
         "not is_standalone as counterpart_is_group",
         "is_standalone or group_known is not null as _counterpart_placed",
     )
+
+
+def _hot_parties(transactions: DataFrame) -> HotKeys:
+    return HotKeys(transactions, ["dc_id"], ["counterparty_id"], spread_by=["fact_id"])
+
+
+def place(transactions: DataFrame, entities: Entities, parties: HotKeys | None = None) -> DataFrame:
+    """Give each transaction the grain of its flow, and its `gbp_volume` and `txn_count`.
+
+    `reason` names the first broken link, and is null for a transaction that has its place.
+    `parties` may be taken of the transactions before a costly step, which then runs only once.
+    """
+    parties = parties or _hot_parties(transactions)
+    companies, counterparties = company_places(entities), counterparty_places(entities)
     with_company = parties.lookup(transactions, companies, ["dc_id"], entities.size("company"))
     return parties.lookup(with_company, counterparties, ["counterparty_id"], entities.size("counterparty")).selectExpr(
         "* except (_focal_placed, _counterpart_placed)",
@@ -118,22 +146,28 @@ def money_flows(transactions: DataFrame, fees: DataFrame, entities: Entities) ->
 
 @dataclass(frozen=True)
 class Attribution:
-    """Where every promoted fact went: into one of the `flows`, or to the `unmatched` with a `reason`."""
+    """Where every promoted fact went: into the `flows`, or to the `unmatched` with a `reason` and transaction key."""
 
     flows: DataFrame
     unmatched: DataFrame
 
 
 def attribute_facts(
-    transactions: DataFrame, fees: DataFrame, entities: Entities, within: Sequence[str] = ()
+    transactions: DataFrame,
+    fees: DataFrame,
+    entities: Entities,
+    within: Sequence[str] = (),
+    charged: DataFrame | None = None,
 ) -> Attribution:
     """The `money_flows`, without provenance, and from the same pass the facts that reach none.
 
     Each link is checked once, however many fees hang on it, and only the broken links are
     joined back to the fees. Facts that differ in the `within` columns are kept apart, which
-    lets one pass serve several versions of the same facts.
+    lets one pass serve several versions of the same facts. `charged` may give the transactions' full join
+    with their fee totals.
     """
-    placed = place(with_fee_revenue(transactions, fees, "full", within), entities, _hot_parties(transactions))
+    charged = with_fee_revenue(transactions, fees, "full", within) if charged is None else charged
+    placed = place(charged, entities, _hot_parties(transactions))
     # Null where a transaction has its place, so that those sum to flows while each broken link keeps its row.
     link = F.when(F.isnotnull("reason"), F.struct("stream", "fact_id")).alias("link")
     totals, broken = measured_checkpoint(
@@ -142,7 +176,7 @@ def attribute_facts(
     )
 
     unplaced = totals.where("reason is not null and gbp_volume is not null").selectExpr(
-        "link.*", "gbp_volume as gbp_amount", "reason", "month", *within
+        "link.*", "gbp_volume as gbp_amount", "reason", "link", "month", *within
     )
     broken_links = totals.where("reason is not null").selectExpr(
         "link", *within, "if(gbp_volume is null, 'no_transaction', 'transaction_unmatched') as reason"
@@ -152,7 +186,9 @@ def attribute_facts(
     )
     links = HotKeys(charges, ["link", *within], spread_by=["fact_id"])
     stranded_fees = links.lookup(charges, broken_links, ["link", *within], broken["size"], "inner")
+    key = "link.fact_id as txn_id", "link.stream as txn_stream"
+    unmatched = stack([unplaced, stranded_fees.select(*unplaced.columns)])
     return Attribution(
         flows=totals.where("reason is null").select(*FLOW_GRAIN, *MEASURES, *within),
-        unmatched=stack([unplaced, stranded_fees.select(*unplaced.columns)]),
+        unmatched=unmatched.selectExpr("stream", "fact_id", "gbp_amount", "reason", *key, "month", *within),
     )

@@ -7,7 +7,7 @@ Most keys occur once, so a table is first screened by shuffling 8-byte hashes of
 Hashes only route rows; copies and clashes are always decided on the values themselves.
 
 * While the doubtful hashes are few enough to broadcast, all other rows pass unshuffled.
-* Doubtful rows, or else all rows, are shuffled once, by key. All rows are then stored as Parquet.
+* Doubtful rows, or else all rows, are shuffled once, by key.
 * The rows of a hot key are never brought together. They are counted by partial aggregation.
 """
 
@@ -38,27 +38,54 @@ class KeySplit:
     repeated: DataFrame
 
 
+class KeyCheck:
+    """A table whose keys have been screened."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys, self._is_hot = keys, f"_rows > {HOT_KEY_ROWS}"
+        self._doubtful, self._sizes = measured_checkpoint(
+            _doubtful_hashes(rows, keys), all=footprint(), hot=footprint(where=self._is_hot)
+        )
+
+    @property
+    def shuffles_all(self) -> bool:
+        """Whether so many keys are in doubt that every row is shuffled by its key."""
+        return not fits_broadcast(self._sizes["all"])
+
+    @property
+    def is_sound(self) -> Column:
+        return _is_filled(self._keys) & F.expr("copies = _key_rows")
+
+    def divide(self, rows: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        """The rows that pass unshuffled, if any may, and the others: distinct, with `copies` and `_key_rows`."""
+        keys, suspects, cleared, counted = self._keys, rows, [], []
+        if not self.shuffles_all:
+            suspects, unique = _divide(rows, keys, self._doubtful, self._sizes["all"])
+            cleared.append(unique.selectExpr("*", "1L as copies", "1L as _key_rows"))
+        if self._sizes["hot"]:
+            hot, suspects = _divide(suspects, keys, self._doubtful.where(self._is_hot), self._sizes["hot"])
+            counted.append(_count_apart(hot, keys))
+        return cleared, stack([*counted, _count_together(suspects, keys)])
+
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """Each distinct row with its `copies` and `is_sound`, as one plan that stores nothing on the way.
+
+        `rows` are those that were screened, perhaps with further columns that follow from their own.
+        """
+        cleared, counted = self.divide(rows)
+        return stack([*cleared, counted]).withColumn("is_sound", self.is_sound).drop("_key_rows")
+
+
 def split_by_key(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
     """Count copies once, and tell the rows with a sound key from those with a null or clashing one."""
-    is_hot = f"_rows > {HOT_KEY_ROWS}"
-    doubtful, sizes = measured_checkpoint(_doubtful_hashes(rows, keys), all=footprint(), hot=footprint(where=is_hot))
-
-    suspects, cleared, counted = rows, [], []
-    if fits_broadcast(sizes["all"]):
-        suspects, unique = _divide(rows, keys, doubtful, sizes["all"])
-        cleared.append(unique.selectExpr("*", "1L as copies"))
-    if sizes["hot"]:
-        hot, suspects = _divide(suspects, keys, doubtful.where(is_hot), sizes["hot"])
-        counted.append(_count_apart(hot, keys))
-    counted.append(_count_together(suspects, keys))
-
-    is_sound = _is_filled(keys) & F.expr("copies = _key_rows")
+    check = KeyCheck(rows, keys)
+    cleared, counted = check.divide(rows)
     store = measured_checkpoint if cleared else measured_spool
-    versions, figures = store(stack(counted), surplus="coalesce(sum(copies - 1), 0)")
+    versions, figures = store(counted, surplus="coalesce(sum(copies - 1), 0)")
     per_key = versions.where("_key_rows > 1").groupBy(*keys)
     return KeySplit(
-        sound=stack([*cleared, versions.where(is_sound).drop("_key_rows")]),
-        unsound=versions.where(~is_sound).drop("_key_rows"),
+        sound=stack([*cleared, versions.where(check.is_sound)]).drop("_key_rows"),
+        unsound=versions.where(~check.is_sound).drop("_key_rows"),
         copied=versions.where("copies > 1").drop("_key_rows"),
         surplus_copies=figures["surplus"],
         repeated=per_key.agg(F.expr("sum(copies) as row_count"), F.expr("count(*) as version_count")),

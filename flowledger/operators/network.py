@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from flowledger.operators.entities import Entities
 from flowledger.operators.flows import MEASURES
 from flowledger.operators.hot_keys import HotKeys
-from flowledger.operators.joins import lookup
+from flowledger.operators.joins import footprint
+from flowledger.sources.scratch import measured_checkpoint
 
 # Money runs from the counterpart to the focal group for an inflow, and back for an outflow.
 ENDPOINTS = (
@@ -66,9 +67,15 @@ def edges_of(flows: DataFrame, entities: Entities) -> DataFrame:
 
 
 def describe(rows: DataFrame, nodes: DataFrame, node_id: str, **columns: str) -> DataFrame:
-    """Add node columns, given as new_name='node column', for the node that `node_id` names."""
+    """Add node columns, given as new_name='node column', for the node that `node_id` names.
+
+    The nodes are broadcast if their size allows it. Otherwise the rows of a hub are dealt over many tasks.
+    """
     described = nodes.selectExpr(f"node_id as {node_id}", *(f"{old} as {new}" for new, old in columns.items()))
-    return lookup(rows, described, [node_id])
+    described, figures = measured_checkpoint(described, size=footprint(node_id, *columns))
+    # A sum of doubles may differ when its task is repeated, so it must not decide where a row goes.
+    hubs = HotKeys(rows, [node_id], spread_by=[name for name, data_type in rows.dtypes if "double" not in data_type])
+    return hubs.lookup(rows, described, [node_id], figures["size"])
 
 
 def with_source_as_text(rows: DataFrame) -> DataFrame:

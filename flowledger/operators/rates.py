@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowledger.functions.parsing import read_rate
 from flowledger.operators.asof import Timelines
 from flowledger.operators.joins import fits_broadcast, salted_lookup, stack
+from flowledger.operators.rate_index import StoredTimelines
 from flowledger.settings import BASE_CURRENCY
 from flowledger.sources.documents import RATES, document_field, parse_documents
 from flowledger.sources.scratch import Figures, measure
@@ -149,7 +150,7 @@ def upsert_points(stored: DataFrame, messages: DataFrame) -> DataFrame:
 class RateBook:
     """All currencies' rates, loaded once and then used for any number of fact tables or batches."""
 
-    timelines: Timelines
+    timelines: Timelines | StoredTimelines
     coverage: Coverage
 
     @classmethod

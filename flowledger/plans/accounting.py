@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 
@@ -70,11 +71,13 @@ def reconcile_measures(subject: str, parts: Sequence[Figures], whole: Figures) -
     reconcile(subject, actual, {name: whole[name] for name in MEASURES}, gross)
 
 
-def append_reports(warehouse: Warehouse, run_id: str, reports: Iterable[StageReport]) -> None:
-    """File a run's reports in the audit table, which keeps those of all earlier runs."""
+def file_reports(warehouse: Warehouse, reports: Iterable[StageReport]) -> str:
+    """Add a run's reports to the audit table, which keeps those of all earlier runs, and return its new id."""
+    run_id = uuid.uuid4().hex
     rows = [(run_id, *astuple(report), report.conserved) for report in reports]
     entries = small_frame(warehouse.spark, rows, _AUDIT_SCHEMA).withColumn("recorded_at", F.current_timestamp())
-    warehouse.append(AUDIT_TABLE, entries.hint("rebalance"))
+    warehouse.append(AUDIT_TABLE, entries.coalesce(1))
+    return run_id
 
 
 def read_reports(warehouse: Warehouse, run_id: str) -> DataFrame:

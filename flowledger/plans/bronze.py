@@ -12,11 +12,13 @@ from flowledger.operators.facts import Stream
 from flowledger.plans.accounting import StageReport, reconcile
 from flowledger.session import side_by_side
 from flowledger.settings import Period, Settings
+from flowledger.sources.scratch import file_options
+from flowledger.sources.stored import Layout
 from flowledger.sources.tables import as_declared, require_columns
 from flowledger.sources.warehouse import Warehouse, checked
 
 COUNTERPARTY_TABLE = "live.counterparty"
-MONTH_SLICE = ["month_slice"]
+BY_MONTH_SLICE = Layout(["month_slice"])
 
 
 def _split_by_period(rows: DataFrame, stream: Stream, period: Period) -> tuple[DataFrame, DataFrame]:
@@ -36,7 +38,7 @@ def land_months(warehouse: Warehouse, stream: Stream, source: DataFrame, setting
     rows_in, landed, set_aside = side_by_side(
         warehouse.spark,
         source.count,
-        lambda: warehouse.write(stream.raw_table, inside, MONTH_SLICE),
+        lambda: warehouse.write(stream.raw_table, inside, BY_MONTH_SLICE),
         lambda: warehouse.write(stream.out_of_period_table, outside),
     )
     return StageReport(f"bronze.{stream.raw_table}", rows_in, landed["rows"], set_aside["rows"]).verified()
@@ -50,14 +52,14 @@ def replace_month(
     table, label = stream.raw_table, f"{month:%Y-%m}"
     inside, outside = _split_by_period(delivery, stream, Period.of_months(month, month))
     settings.stop_if_strict(outside, f"restated {stream.source} lie outside {label}")
-    landed = warehouse.read(table, without=[label]).limit(0)
+    landed = warehouse.read(table, slices=())
     aligned = landed.unionByName(inside, allowMissingColumns=True)
     if changed := set(landed.dtypes) - set(aligned.dtypes):
         raise ContractError(f"restated {stream.source} change the type of {sorted(changed)}")
     rows_in, replaced, set_aside = side_by_side(
         warehouse.spark,
         delivery.count,
-        lambda: warehouse.replace_slices(table, aligned, MONTH_SLICE, [label]),
+        lambda: warehouse.write(table, aligned, BY_MONTH_SLICE, [label]),
         lambda: warehouse.write(f"{table}_restated_{month:%Y_%m}_out_of_month", outside),
     )
     return StageReport(f"bronze.{table}.{label}", rows_in, replaced["rows"], set_aside["rows"]).verified()
@@ -67,16 +69,16 @@ def replace_month(
 def write_live(warehouse: Warehouse, table: str, source: str, rows: DataFrame) -> None:
     """Write the declared columns of `source`, found by name, as one live table. Stops if a row is lost."""
     declared, rows_in = as_declared(rows, source), rows.count()
-    reconcile(table, warehouse.write(table, declared, expected_rows=rows_in), {"rows": rows_in})
+    written = warehouse.write(table, declared, Layout(options=file_options(warehouse.spark, rows_in)))
+    reconcile(table, written, {"rows": rows_in})
 
 
 @checked
 def consolidate_months(warehouse: Warehouse, stream: Stream, months: list[str] | None = None) -> None:
     """Write a transaction stream's landed months, or the named ones, to its one live table. Stops if a row is lost."""
-    landed = warehouse.read(stream.raw_table)
-    landed = landed if months is None else landed.where(landed.month_slice.isin(months))
+    landed = warehouse.read(stream.raw_table, months)
     rows = as_declared(landed, stream.source).withColumn("month_slice", stream.month_slice())
     rows_in, written = side_by_side(
-        warehouse.spark, landed.count, lambda: warehouse.store(stream.live_table, rows, MONTH_SLICE, months)
+        warehouse.spark, landed.count, lambda: warehouse.write(stream.live_table, rows, BY_MONTH_SLICE, months)
     )
     reconcile(stream.live_table, written, {"rows": rows_in})

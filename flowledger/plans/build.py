@@ -1,34 +1,35 @@
-"""Build the six layers from a drop, resume a build that stopped, restate one month, or revalue all facts."""
+"""Build the six layers from a drop, and resume a build that stopped. Readers see all of a build or none of it."""
 
 from __future__ import annotations
 
 import logging
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import astuple, dataclass, replace
-from datetime import date
+from contextlib import contextmanager
+from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from flowledger.errors import UnfinishedTableError, UsageError
+from flowledger.errors import UnfinishedTableError
 from flowledger.operators.facts import FEES, STREAMS, TRANSACTION_STREAMS, Stream
 from flowledger.operators.rates import RateBook
 from flowledger.plans import bronze, gold, silver
-from flowledger.plans.accounting import StageReport, append_reports
+from flowledger.plans.accounting import StageReport, file_reports
+from flowledger.plans.current_rates import current_book
 from flowledger.plans.drop import SHEETS, Drop
-from flowledger.plans.restatement import MonthUpdate
+from flowledger.plans.publishing import publish_network
 from flowledger.session import in_job_group, shared_property
-from flowledger.settings import Settings, first_of_month
+from flowledger.settings import Settings
 from flowledger.sources.documents import COMPANIES, ENTITY_EXPORTS, EXPORTS, GROUPS, RATES, EntityExport
 from flowledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+BUILD_NOTE = "build"
 PROGRESS_FILE = "build.json"
-UNBUILT = "unbuilt"
+# Notes whose names start so belong to feed jobs, and may list the `tables` that those have written.
+FEED_NOTES = "feed:"
 
 
 @dataclass(frozen=True)
@@ -71,13 +72,12 @@ class DerivedSteps:
             *steps,
             Step(gold.ENTITY_TABLE, (*dimensions, bronze.COUNTERPARTY_TABLE), self.entities),
             Step(gold.FLOW_TABLE, (gold.ENTITY_TABLE, *priced), self.flows, (gold.UNMATCHED_TABLE,)),
-            Step(gold.NODE_TABLE, mart, partial(gold.write_nodes, warehouse)),
-            Step(gold.EDGE_TABLE, mart, partial(gold.write_edges, warehouse, self.settings)),
+            Step(gold.EDGE_TABLE, mart, partial(publish_network, warehouse, self.settings), (gold.NODE_TABLE,)),
         ]
 
     @shared_property
     def rate_book(self) -> RateBook:
-        return silver.load_rate_book(self.warehouse)
+        return current_book(self.warehouse)
 
     def price(self, stream: Stream) -> list[StageReport]:
         live = self.warehouse.read(stream.live_table)
@@ -91,9 +91,7 @@ class DerivedSteps:
         return gold.write_entities(self.warehouse, *map(self.warehouse.read, inputs), self.settings)
 
     def flows(self) -> StageReport:
-        transactions = silver.read_promoted(self.warehouse, TRANSACTION_STREAMS)
-        fees = silver.read_promoted(self.warehouse, [FEES])
-        return gold.write_flows(self.warehouse, transactions, fees, gold.read_entities(self.warehouse), self.settings)
+        return gold.rebuild_flows(self.warehouse, self.settings)
 
 
 def _landing_steps(drop: Drop, warehouse: Warehouse) -> list[Step]:
@@ -116,131 +114,106 @@ def _landing_steps(drop: Drop, warehouse: Warehouse) -> list[Step]:
     return [Step(table, (), write) for table, write in writers.items()]
 
 
-class BuildProgress:
-    """The steps that are finished for the given inputs, saved after every change.
-
-    `generation` changes whenever the money flows are to be rebuilt, which takes out all that
-    feed jobs have added to them. Those jobs then start over.
-    """
+def with_dependents(steps: list[Step], tables: set[str]) -> list[Step]:
+    """The steps that write these tables, and all that come to depend on them."""
+    stale = set(tables)
+    for step in steps:
+        if stale.intersection(step.needs):
+            stale.add(step.table)
+    return [step for step in steps if step.table in stale]
 
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._file = warehouse.progress(PROGRESS_FILE)
-        self._lock = threading.Lock()
-        saved = self._file.read_json() or {}
-        self.generation: str = saved.get("generation", UNBUILT)
-        self.inputs: dict | None = saved.get("inputs")
-        self.finished: dict[str, list] = saved.get("finished", {})
-        self.versions: dict[str, str] = saved.get("versions", {})
-        self.unfinished: list[str] = saved.get("unfinished", [])
-
-    def _save(self) -> None:
-        self._file.write_json({name: value for name, value in vars(self).items() if not name.startswith("_")})
-
-    def reopen(self, steps: list[Step], tables: set[str]) -> list[Step]:
-        """Mark `tables` and all that depends on them as unfinished; return the steps to run."""
-        stale = set(tables)
-        for step in steps:
-            if step.table not in self.finished or stale.intersection(step.needs):
-                stale.add(step.table)
-        if gold.FLOW_TABLE in stale:
-            self.generation = uuid.uuid4().hex
-        self.finished = {table: report for table, report in self.finished.items() if table not in stale}
-        self.unfinished = sorted(stale)
-        self._save()
-        return [step for step in steps if step.table in stale]
-
-    def finish(self, step: Step, reports: list[StageReport] | StageReport | None) -> None:
-        """Record that a step wrote its tables and passed its checks."""
-        reports = [reports] if isinstance(reports, StageReport) else reports or []
-        versions = {table: self._warehouse.receipt(table)["version"] for table in step.tables}
-        with self._lock:
-            self.finished[step.table] = [astuple(report) for report in reports]
-            self.versions |= versions
-            self.unfinished.remove(step.table)
-            self._save()
-        log.info("wrote %s %s", step.table, " ".join(map(str, reports)))
 
-    def is_as_built(self) -> bool:
-        """Whether every step is finished, and neither a feed nor anything else has changed a table since."""
-        unchanged = (self._warehouse.receipt(table).get("version") == built for table, built in self.versions.items())
-        return not self.unfinished and all(unchanged)
+def run_steps(
+    warehouse: Warehouse, steps: list[Step], when_done: Callable[[Step, list[StageReport]], None] = lambda *_: None
+) -> list[StageReport]:
+    """Run each step as soon as its inputs are written, and return all their reports."""
 
-    def reports(self) -> list[StageReport]:
-        """The reports of all finished steps, whichever run finished them."""
-        return [StageReport(*report) for reports in self.finished.values() for report in reports]
-
-
-def _run(warehouse: Warehouse, steps: list[Step], progress: BuildProgress) -> str:
-    """Run each step as soon as its inputs are written, then file the reports under a new run id."""
-
-    def run_after(inputs: list[Future], step: Step) -> None:
+    def run_after(inputs: list[Future], step: Step) -> list[StageReport]:
         for written in inputs:
             written.result()
-        progress.finish(step, step.write())
+        outcome = step.write()
+        reports = [outcome] if isinstance(outcome, StageReport) else outcome or []
+        when_done(step, reports)
+        log.info("wrote %s %s", step.table, " ".join(map(str, reports)))
+        return reports
 
     running: dict[str, Future] = {}
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         for step in steps:
             inputs = [running[table] for table in step.needs if table in running]
             running[step.table] = pool.submit(in_job_group(warehouse.spark, run_after), inputs, step)
-    for outcome in running.values():
-        outcome.result()
-    run_id = uuid.uuid4().hex
-    append_reports(warehouse, run_id, progress.reports())
-    return run_id
+    return [report for outcome in running.values() for report in outcome.result()]
 
 
-def build_warehouse(drop: Drop, warehouse: Warehouse, resume: bool = False) -> str:
-    """Write all six layers, replacing earlier tables. Returns the run's id in the audit table.
+class _BuildProgress:
+    """What an unpublished build has written, saved after every step so that another run can take it up."""
 
-    With `resume`, steps that an earlier run finished are kept, provided that the source
-    files and the settings are the same and their table is still whole.
-    """
-    steps = _landing_steps(drop, warehouse) + DerivedSteps(warehouse, drop.settings).in_order()
-    warehouse.create_layers()
-    progress, inputs = BuildProgress(warehouse), drop.fingerprint()
-    reusable = resume and inputs is not None and progress.inputs == inputs
-    progress.inputs = inputs
-    lost = {step.table for step in steps if not (reusable and all(map(warehouse.has, step.tables)))}
-    return _run(warehouse, progress.reopen(steps, lost), progress)
+    def __init__(self, draft: Warehouse, inputs: dict | None, resume: bool):
+        self._draft, self._inputs = draft, inputs
+        self._file, self._lock = draft.progress(PROGRESS_FILE), threading.Lock()
+        saved = self._file.read_json() or {}
+        if resume and inputs and saved.get("inputs") == inputs:
+            forget_feeds(draft)
+            draft.enter(saved["entries"])
+        elif not (resume and inputs and draft.entry(BUILD_NOTE).get("inputs") == inputs):
+            forget_feeds(draft)
+            draft.enter({BUILD_NOTE: {"generation": uuid.uuid4().hex, "inputs": inputs, "finished": {}}})
+        else:
+            # The build is published, and at most a lost table is made again. That must never count as a rebuild.
+            self._inputs = None
+
+    def is_finished(self, step: Step) -> bool:
+        return step.table in self._draft.entry(BUILD_NOTE)["finished"] and all(map(self._draft.has, step.tables))
+
+    def finish(self, step: Step, reports: list[StageReport]) -> None:
+        with self._lock:
+            note = self._draft.entry(BUILD_NOTE)
+            finished = note["finished"] | {step.table: [astuple(report) for report in reports]}
+            self._draft.enter({BUILD_NOTE: note | {"finished": finished}})
+            self._file.write_json({"inputs": self._inputs, "entries": dict(self._draft.draft.changed)})
 
+    def reports(self) -> list[StageReport]:
+        """The reports of all finished steps, whichever run finished them."""
+        return [StageReport(*report) for step in self._draft.entry(BUILD_NOTE)["finished"].values() for report in step]
 
-def _rebuild_from(warehouse: Warehouse, change: Step, settings: Settings, shortcuts: dict[str, Callable]) -> str:
-    """Run a step that changes a landed table, and then all that depend on it.
+    def close(self) -> None:
+        self._file.write_json({})
 
-    `shortcuts` stand in for those steps, by table, provided that the warehouse is as it was built.
-    """
-    steps, progress = [change, *DerivedSteps(warehouse, settings).in_order()], BuildProgress(warehouse)
-    landed_earlier = {need for step in steps for need in step.needs} - {step.table for step in steps}
-    if change.table not in progress.versions or landed_earlier - set(progress.finished):
-        raise UnfinishedTableError(f"a build must have landed all sources before {change.table} can be changed")
-    if progress.is_as_built():
-        steps = [replace(step, write=shortcuts.get(step.table, step.write)) for step in steps]
-    # The warehouse no longer mirrors the drop, so a later build must not resume from it.
-    progress.inputs = None
-    return _run(warehouse, progress.reopen(steps, {change.table}), progress)
-
-
-def restate_month(
-    warehouse: Warehouse, stream: Stream, month: date | str, delivery: DataFrame, settings: Settings = Settings()
-) -> str:
-    """Replace one landed month of a transaction stream, and bring the later layers up to date.
-
-    Only that month is rewritten, and any that share an id with it; the run's reports then count those. After
-    a feed has changed the warehouse, or a run has stopped midway, all that depends on the stream is rebuilt.
-    """
-    month = first_of_month(month)
-    if not settings.period.start <= month < settings.period.end:
-        raise UsageError(f"{month:%Y-%m} lies outside the period")
-    change = Step(stream.raw_table, (), partial(bronze.replace_month, warehouse, stream, month, delivery, settings))
-    return _rebuild_from(warehouse, change, settings, MonthUpdate(warehouse, stream, month, settings).by_table())
 
+def forget_feeds(warehouse: Warehouse) -> None:
+    """Withdraw the feed jobs' tables and positions, so that they read their feeds again from the start."""
+    notes = {name: note for name, note in warehouse.manifest().items() if name.startswith(FEED_NOTES)}
+    warehouse.enter({entry: {} for name, note in notes.items() for entry in (name, *note.get("tables", ()))})
 
-def revalue(warehouse: Warehouse, rate_messages: DataFrame, settings: Settings = Settings()) -> str:
-    """Upsert a supplier's revisions into the rate table, price every live fact again and republish the network.
 
-    The raw and live layers stay untouched. A run that stops midway is completed by running it again.
+def generation(warehouse: Warehouse) -> str:
+    """A name that changes with every build."""
+    return warehouse.entry(BUILD_NOTE).get("generation", "unbuilt")
+
+
+def build_warehouse(drop: Drop, warehouse: Warehouse, resume: bool = False) -> str:
+    """Write all six layers, and publish them together in the place of earlier tables and of all feed facts.
+
+    With `resume`, steps that an earlier run finished are kept, provided that the source files and the settings are
+    the same. Returns the run's id in the audit table.
     """
-    change = Step(silver.RATE_TABLE, (), partial(silver.revise_rates, warehouse, rate_messages))
-    return _rebuild_from(warehouse, change, settings, {})
+    with warehouse.transaction() as draft:
+        steps = _landing_steps(drop, draft) + DerivedSteps(draft, drop.settings).in_order()
+        draft.create_layers()
+        progress = _BuildProgress(draft, drop.fingerprint(), resume)
+        unfinished = {step.table for step in steps if not progress.is_finished(step)}
+        run_steps(draft, with_dependents(steps, unfinished), progress.finish)
+        run_id = file_reports(draft, progress.reports())
+    progress.close()
+    return run_id
+
+
+@contextmanager
+def amending(warehouse: Warehouse) -> Iterator[Warehouse]:
+    """A transaction on a built warehouse. If it changes anything, no build will resume from these tables."""
+    with warehouse.transaction() as draft:
+        if not (note := draft.entry(BUILD_NOTE)):
+            raise UnfinishedTableError(f"no build has been published in {warehouse.root}")
+        yield draft
+        if draft.draft.changed:
+            draft.enter({BUILD_NOTE: note | {"inputs": None}})

@@ -1,31 +1,37 @@
-"""The data_mart and curated layers: the entity dimension, the money flows, and the network."""
+"""The data_mart layer: the entity dimension, the money flows and the facts that reach none."""
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowledger.operators import flows, network
+from flowledger.operators import flows
 from flowledger.operators.entities import ENTITY_KINDS, ENTITY_SIZES, Entities, resolve_entities, split_off_group_ids
-from flowledger.operators.joins import stack
+from flowledger.operators.facts import FEED, FEES, TRANSACTION_STREAMS
+from flowledger.operators.hot_keys import HotKeys
+from flowledger.operators.joins import footprint, stack
 from flowledger.operators.keys import split_by_key
 from flowledger.operators.network import Network
+from flowledger.plans import silver
 from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, StageReport, reconcile, reconcile_measures
 from flowledger.session import side_by_side
 from flowledger.settings import Settings
-from flowledger.sources.scratch import measure, measured_checkpoint, observed
+from flowledger.sources.scratch import measure
+from flowledger.sources.stored import Layout
 from flowledger.sources.warehouse import Warehouse, checked
 
-log = logging.getLogger(__name__)
-
 ENTITY_TABLE = "data_mart.entity"
 UNUSABLE_TABLE = "data_mart.unusable_counterparty"
 FLOW_TABLE = "data_mart.money_flow"
 UNMATCHED_TABLE = "data_mart.unmatched_fact"
+# The transactions that a feed has brought for fees which are still listed as unmatched.
+SETTLED_TABLE = "data_mart.settled_link"
 NODE_TABLE = "curated.node"
 EDGE_TABLE = "curated.edge"
-MONTH = ["month"]
+BY_MONTH = Layout(["month"])
 
 
 @checked
@@ -65,69 +71,78 @@ def read_entities(warehouse: Warehouse) -> Entities:
 
 
 @checked
-def write_flows(
-    warehouse: Warehouse, transactions: DataFrame, fees: DataFrame, entities: Entities, settings: Settings
+def store_flows(
+    warehouse: Warehouse, attribute: Callable[[], flows.Attribution], facts: DataFrame, settings: Settings
 ) -> StageReport:
-    """Write the money flows and the facts that reach none; together they must equal what was promoted."""
-    attribution, promoted = side_by_side(
-        warehouse.spark,
-        lambda: flows.attribute_facts(transactions, fees, entities),
-        lambda: measure(stack([transactions, fees]), **FACT_TOTALS),
-    )
+    """Write the money flows and the facts that reach none; together they must equal the promoted `facts`."""
+    attribution, promoted = side_by_side(warehouse.spark, attribute, lambda: measure(facts, **FACT_TOTALS))
     settings.stop_if_strict(attribution.unmatched, "promoted facts have no place in the network")
     placed, set_aside = side_by_side(
         warehouse.spark,
-        lambda: warehouse.write(FLOW_TABLE, flows.with_provenance(attribution.flows), MONTH, **FLOW_TOTALS),
-        lambda: warehouse.write(UNMATCHED_TABLE, attribution.unmatched, MONTH, **FACT_TOTALS),
+        lambda: warehouse.write(FLOW_TABLE, flows.with_provenance(attribution.flows), BY_MONTH, **FLOW_TOTALS),
+        lambda: warehouse.write(UNMATCHED_TABLE, attribution.unmatched, BY_MONTH, **FACT_TOTALS),
     )
+    warehouse.enter({SETTLED_TABLE: {}})
     reconcile_measures(f"{FLOW_TABLE} and {UNMATCHED_TABLE}", [placed, set_aside], promoted)
     return StageReport(f"gold.{FLOW_TABLE}", promoted["txn_count"], placed["txn_count"], set_aside["txn_count"])
 
 
-@checked
-def write_nodes(warehouse: Warehouse) -> None:
-    """Publish the nodes from the data_mart alone. Every end of a flow must be exactly one node."""
-    nodes = network.nodes_of(warehouse.read(FLOW_TABLE), read_entities(warehouse))
-    faults = {"ends_without_node": "count_if(node_shape is null)", "nodes_sharing_an_id": "count_if(namesakes > 1)"}
-    nodes, found = observed(nodes.selectExpr("*", "count(*) over (partition by node_id) as namesakes"), **faults)
-    warehouse.write(NODE_TABLE, nodes.drop("namesakes"))
-    reconcile(NODE_TABLE, found(), dict.fromkeys(faults, 0))
-
-
-def add_nodes(warehouse: Warehouse, some_flows: DataFrame) -> None:
-    """Append those ends of some flows that are not published yet. Doing so again adds nothing."""
-    ends = network.nodes_of(some_flows, read_entities(warehouse))
-    new, found = measured_checkpoint(
-        ends.join(warehouse.read(NODE_TABLE), "node_id", "left_anti"), ends_without_node="count_if(node_shape is null)"
-    )
-    reconcile(NODE_TABLE, found, {"ends_without_node": 0})
-    if found["rows"]:
-        warehouse.append(NODE_TABLE, new)
-
-
-def in_months(rows: DataFrame, months: list[str] | None) -> DataFrame:
-    """The flows, edges or unmatched facts of the months that start on these days; all of them for None."""
-    return rows if months is None else rows.where(rows.month.cast("string").isin(months))
+def write_flows(
+    warehouse: Warehouse,
+    transactions: DataFrame,
+    fees: DataFrame,
+    entities: Entities,
+    settings: Settings,
+    charged: DataFrame | None = None,
+) -> StageReport:
+    """`store_flows` for `flows.attribute_facts` of these facts."""
+    facts = stack([transactions, fees])
+    return store_flows(warehouse, lambda: flows.attribute_facts(transactions, fees, entities, (), charged), facts, settings)
+
+
+def rebuild_flows(warehouse: Warehouse, settings: Settings) -> StageReport:
+    """`write_flows` of all the stored facts. Transactions that lie in buckets meet their fees without a shuffle."""
+    fed = [FEED] if warehouse.has(FEED.promoted_table) else []
+    transactions = silver.read_promoted(warehouse, [*TRANSACTION_STREAMS, *fed]).where("stream != 'fee'")
+    fees, charged = silver.read_promoted(warehouse, [FEES, *fed]).where("stream = 'fee'"), None
+    stored = {stream: warehouse.stored(stream.promoted_table) for stream in TRANSACTION_STREAMS}
+    with ExitStack() as opened:
+        if not fed and any(files.buckets for files in stored.values()):
+            streams = {
+                stream.name: stream.conform(opened.enter_context(files.read_in_buckets(warehouse.spark, warehouse.root)))
+                for stream, files in stored.items()
+            }
+            charged = flows.with_fee_revenue_by_stream(streams, fees)
+        return write_flows(warehouse, transactions, fees, read_entities(warehouse), settings, charged)
+
+
+def _with_settlements(warehouse: Warehouse, listed: DataFrame) -> DataFrame:
+    settled = warehouse.read(SETTLED_TABLE).select(*flows.TRANSACTION_KEY, "released")
+    links = HotKeys(listed, flows.TRANSACTION_KEY, spread_by=["fact_id"])
+    return links.lookup(listed, settled, flows.TRANSACTION_KEY, measure(settled, size=footprint("txn_id"))["size"])
+
+
+def read_unmatched(warehouse: Warehouse, months: list[str] | None = None) -> DataFrame:
+    """The promoted facts that have no place in the network now: those listed, as settled by later transactions."""
+    listed = warehouse.read(UNMATCHED_TABLE, months)
+    if not warehouse.has(SETTLED_TABLE):
+        return listed
+    reason = F.expr("if(stream = 'fee' and not released, 'transaction_unmatched', reason)")
+    still_listed = _with_settlements(warehouse, listed).where("released is not true")
+    return still_listed.withColumn("reason", reason).select(listed.columns)
 
 
 @checked
-def write_edges(warehouse: Warehouse, settings: Settings, months: list[str] | None = None) -> None:
-    """Publish the edges, or those of some months, from the data_mart alone. They must equal the flows."""
-    money_flows = in_months(warehouse.read(FLOW_TABLE), months)
-    edges = network.edges_of(money_flows, read_entities(warehouse))
-    settings.stop_if_strict(edges.where("focal_company_name is null"), "edges have no company name")
-    unnamed = "count_if(focal_company_name is null)"
-    expected, written = side_by_side(
-        warehouse.spark,
-        lambda: measure(money_flows, **FLOW_TOTALS),
-        lambda: warehouse.store(EDGE_TABLE, edges, MONTH, months, unnamed=unnamed, **FLOW_TOTALS),
-    )
-    reconcile(EDGE_TABLE, written, {"rows": expected["rows"]})
-    reconcile_measures(EDGE_TABLE, [written], expected)
-    if written["unnamed"]:
-        log.warning("%d edges have no company name", written["unnamed"])
+def apply_settlements(warehouse: Warehouse) -> None:
+    """Make the unmatched table itself what `read_unmatched` gives, rewriting only the months that hold settled fees."""
+    if warehouse.has(SETTLED_TABLE):
+        settled = _with_settlements(warehouse, warehouse.read(UNMATCHED_TABLE)).where("released is not null")
+        if months := measure(settled, months="collect_set(string(month))")["months"]:
+            warehouse.write(UNMATCHED_TABLE, read_unmatched(warehouse, months).hint("rebalance", "month"), BY_MONTH, months)
+        warehouse.enter({SETTLED_TABLE: {}})
 
 
 def read_network(warehouse: Warehouse) -> Network:
-    """The published nodes and edges."""
-    return Network(warehouse.read(NODE_TABLE), warehouse.read(EDGE_TABLE))
+    """The nodes and the edges that were published together."""
+    pinned = warehouse.snapshot()
+    return Network(pinned.read(NODE_TABLE), pinned.read(EDGE_TABLE))

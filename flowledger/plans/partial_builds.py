@@ -11,6 +11,7 @@ from flowledger.operators.facts import STREAMS, Stream
 from flowledger.operators.flows import money_flows
 from flowledger.plans import bronze, gold, silver
 from flowledger.plans.drop import Drop
+from flowledger.plans.publishing import publish_network
 from flowledger.session import for_each, side_by_side
 from flowledger.sources.documents import RATES
 from flowledger.sources.warehouse import Warehouse
@@ -61,12 +62,11 @@ def shape_and_rates(drop: Drop, warehouse: Warehouse, with_matches: bool = False
 def flow_tables(drop: Drop, warehouse: Warehouse) -> Warehouse:
     """Just the two data_mart tables from which the network is published."""
     (transactions, fees), _ = side_by_side(drop.spark, drop.promoted, lambda: entity_table(drop, warehouse))
-    warehouse.write(gold.FLOW_TABLE, money_flows(transactions, fees, gold.read_entities(warehouse)), gold.MONTH)
+    warehouse.write(gold.FLOW_TABLE, money_flows(transactions, fees, gold.read_entities(warehouse)), gold.BY_MONTH)
     return warehouse
 
 
 def curated_layer(drop: Drop, warehouse: Warehouse) -> Warehouse:
     """The published nodes and edges, and the `flow_tables` behind them."""
-    flow_tables(drop, warehouse)
-    side_by_side(drop.spark, lambda: gold.write_nodes(warehouse), lambda: gold.write_edges(warehouse, drop.settings))
+    publish_network(flow_tables(drop, warehouse), drop.settings)
     return warehouse

@@ -1,85 +1,186 @@
-"""Carry one restated raw month through the later layers, leaving the files of unaffected months alone."""
+"""Correct one landed month, in a warehouse that is as it was built or that a feed keeps current."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowledger.errors import UsageError
 from flowledger.operators import flows
-from flowledger.operators.facts import FEES, TRANSACTION_STREAMS, Stream
+from flowledger.operators.facts import FEED, FEES, TRANSACTION_STREAMS, Stream, appraise
+from flowledger.operators.hot_keys import HotKeys
 from flowledger.operators.joins import footprint, having_key, lacking_key, stack
-from flowledger.plans import bronze, gold, silver
-from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, StageReport, reconcile_measures
-from flowledger.session import side_by_side
-from flowledger.settings import Settings
-from flowledger.sources.scratch import measure, measured_checkpoint, measured_spool, temporary_spool
-from flowledger.sources.warehouse import Warehouse, checked
+from flowledger.operators.keys import latest_per_key
+from flowledger.plans import bronze, gold, lots, month_totals, silver
+from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, StageReport, file_reports, reconcile_measures
+from flowledger.plans.build import amending
+from flowledger.plans.change_log import record_changes, signed
+from flowledger.plans.current_rates import current_book
+from flowledger.plans.publishing import publish_network
+from flowledger.session import for_each, shared_property, side_by_side
+from flowledger.settings import Settings, first_of_month
+from flowledger.sources.scratch import checkpoint, measure, measured_checkpoint, measured_spool, temporary_spool
+from flowledger.sources.warehouse import Warehouse
+
+
+def restate_month(
+    warehouse: Warehouse, stream: Stream, month: date | str, delivery: DataFrame, settings: Settings = Settings()
+) -> str:
+    """Replace one landed month of a transaction stream, bring the later layers up to date, and return the run's id.
+
+    Only that month is rewritten, and any that share an id with it; the run's reports count those. Feed facts stay
+    and the feed goes on where it was. But a feed fact gives way to a restated row with its id, and one that was
+    kept out by an id that has now gone is let in. The rewritten facts are priced at the current rates.
+    Nothing is published unless everything is, so a run that stops is simply run again.
+    """
+    month = first_of_month(month)
+    if not settings.period.start <= month < settings.period.end:
+        raise UsageError(f"{month:%Y-%m} lies outside the period")
+    with amending(warehouse) as draft:
+        landed = bronze.replace_month(draft, stream, month, delivery, settings)
+        return file_reports(draft, [landed, *_MonthUpdate(draft, stream, month, settings).run()])
 
 
 def _listed(keys: DataFrame) -> tuple[DataFrame, int]:
-    """Keys, stored so that they outlive the files they came from, and their size for a join."""
-    keys, figures = measured_checkpoint(keys, size=footprint(*keys.columns))
+    """Each of the keys once, and their size for a join."""
+    keys, figures = measured_checkpoint(keys.distinct(), size=footprint(*keys.columns))
     return keys, figures["size"]
 
 
-class MonthUpdate:
-    """The steps after the raw layer, each narrowed to the affected months. They run in order.
+class _MonthUpdate:
+    """The steps after the raw layer, each narrowed to the affected months.
 
     Those are the restated month and any other that holds one of its ids, old or new, because a clash
     may have begun or ended there.
     """
 
     def __init__(self, warehouse: Warehouse, stream: Stream, month: date, settings: Settings):
-        self.warehouse = warehouse
+        self.warehouse, self.before = warehouse, warehouse.snapshot()
         self.stream = stream
         self.settings = settings
         self.months = [f"{month:%Y-%m}"]
-        self._restated_ids: DataFrame | None = None
-
-    def by_table(self) -> dict[str, Callable]:
-        return {
-            self.stream.live_table: self._consolidate,
-            self.stream.promoted_table: self._price,
-            gold.FLOW_TABLE: self._aggregate,
-            gold.EDGE_TABLE: lambda: gold.write_edges(self.warehouse, self.settings, self._first_days()),
-        }
+        # The signed facts that leave and enter the live and the promoted tables.
+        self.live_changes: list[DataFrame] = []
+        self.promoted_changes: list[DataFrame] = []
+
+    @shared_property
+    def book(self):
+        return current_book(self.warehouse)
+
+    def run(self) -> list[StageReport]:
+        warehouse, stream = self.warehouse, self.stream
+        bronze.consolidate_months(warehouse, stream, self.months)
+        self.live_changes += self._before_and_after(stream.live_table, lambda _: self.months)
+        restated = _listed(stack(self.live_changes).select("stream", "fact_id"))
+        holders = having_key(stream.conform(warehouse.read(stream.live_table)), *restated)
+        holders, found = measured_checkpoint(
+            holders.select("stream", "fact_id", "month_slice").distinct(),
+            months="collect_set(month_slice)",
+            size=footprint("fact_id"),
+        )
+        self.months = sorted({*self.months, *found["months"]})
+        reports, fed_months, _ = side_by_side(
+            warehouse.spark,
+            self._price,
+            lambda: self._exchange_feed_facts(restated, (holders.drop("month_slice"), found["size"])),
+            lambda: gold.apply_settlements(warehouse),
+        )
+        first_days = sorted({*(f"{month}-01" for month in self.months), *fed_months})
+        aggregated, *_ = side_by_side(
+            warehouse.spark,
+            lambda: self._aggregate(first_days, restated[0]),
+            lambda: record_changes(warehouse, self.live_changes, self.promoted_changes),
+            lambda: month_totals.revise_totals(warehouse, self.promoted_changes),
+        )
+        publish_network(warehouse, self.settings, first_days)
+        return [*reports, aggregated]
+
+    def _before_and_after(self, table: str, chosen) -> list[DataFrame]:
+        """The rows of the `chosen` slices, as they were and as they are."""
+        return [
+            signed(self.stream.conform(state.read(table, chosen(state.stored(table).slices))), sign)
+            for state, sign in ((self.before, -1), (self.warehouse, 1))
+        ]
 
-    def _first_days(self) -> list[str]:
-        return [f"{month}-01" for month in self.months]
-
-    def _ids_in_months(self, table: str) -> DataFrame:
-        return self.warehouse.read(table).where(F.col("month_slice").isin(self.months)).select(self.stream.layout.key)
+    def _price(self) -> list[StageReport]:
+        warehouse, stream = self.warehouse, self.stream
+        live, affected = warehouse.read(stream.live_table), F.col("month_slice").isin(self.months)
+        rivals = having_key(live.where(~affected), *_listed(live.where(affected).select(stream.layout.key)))
+        rows = stack([live.where(affected), rivals])
+        reports = silver.write_priced_facts(warehouse, stream, rows, lambda: self.book, self.settings, self.months)
+        self.promoted_changes.extend(
+            self._before_and_after(stream.promoted_table, partial(lots.of_months, months=self.months))
+        )
+        return reports
+
+    def _exchange_feed_facts(self, restated: tuple[DataFrame, int], held: tuple[DataFrame, int]) -> list[str]:
+        """Of the restated ids, those `held` by a sheet row displace a feed fact, and the others admit one.
+
+        Returns the first days of the months of both kinds of fact.
+        """
+        warehouse, columns = self.warehouse, FEED.layout.columns
+        if not warehouse.has(FEED.live_table):
+            return []
+        kept_out = FEED.tag(warehouse.read(silver.FEED_SET_ASIDE_TABLE))
+        kept_out = lacking_key(having_key(kept_out, *restated), *held).selectExpr("*", "~message_id as earliness")
+        displaced = having_key(FEED.tag(warehouse.read(FEED.live_table)), *held)
+        both = stack([signed(displaced, -1), signed(latest_per_key(kept_out, ["fact_id"], ["earliness"]), 1)])
+        moved, found = measured_checkpoint(
+            lots.filed(both.selectExpr(*columns, "sign", "'' as lot"), FEED).hint("rebalance"),
+            size=footprint(),
+            months=f"collect_set(string(trunc(date({FEED.layout.date}), 'month')))",
+        )
+        if not found["rows"]:
+            return []
+        ids, admitted = (moved.select("message_id"), found["size"]), moved.where("sign > 0").drop("sign")
+        entering = {
+            FEED.live_table: admitted,
+            silver.FEED_SET_ASIDE_TABLE: moved.where("sign < 0").withColumn("outcome", F.lit("resent")),
+        }
+        self.live_changes.append(FEED.conform(moved))
+        if warehouse.has(FEED.promoted_table):
+            priced = checkpoint(lots.filed(lots.in_lot(appraise(admitted, FEED.layout, self.book), F.col("lot")), FEED))
+            entering[FEED.promoted_table] = promoted = silver.promoted_rows(priced, FEED)
+            entering[FEED.quarantine_table] = silver.quarantined_rows(priced, FEED)
+            leaving = having_key(warehouse.read(FEED.promoted_table), *ids)
+            self.promoted_changes.extend([signed(FEED.conform(leaving), -1), signed(FEED.conform(promoted), 1)])
+            if warehouse.has(month_totals.TOO_LATE_TABLE):
+                entering[month_totals.TOO_LATE_TABLE] = month_totals.too_late(warehouse, priced)
+        for_each(warehouse.spark, lambda table: _exchange_rows(warehouse, table, ids, entering[table]), entering)
+        return found["months"]
+
+    def _aggregate(self, first_days: list[str], restated_ids: DataFrame) -> StageReport:
+        """Take the months' transactions of every stream, their fees, and the fees of ids that have gone."""
+        warehouse, months = self.warehouse, [day.removesuffix("-01") for day in first_days]
+        built = ((stream, warehouse.stored(stream.promoted_table).slices) for stream in TRANSACTION_STREAMS)
+        parts = [
+            stream.conform(warehouse.read(stream.promoted_table, lots.of_months(own, months))) for stream, own in built
+        ]
+        fees = [silver.read_promoted(warehouse, [FEES])]
+        if warehouse.has(FEED.promoted_table):
+            fed, day = warehouse.read(FEED.promoted_table), FEED.layout.date
+            within = (f"{day} >= date'{first}' and {day} < add_months(date'{first}', 1)" for first in first_days)
+            parts.append(FEED.conform(fed.where("fact_kind != 'fee'").where(" or ".join(within))))
+            fees.append(FEED.conform(fed.where("fact_kind = 'fee'")))
+        transactions, charges = stack(parts), flows.with_transaction_key(stack(fees))
+        links, size = _listed(stack([transactions, restated_ids]).select("fact_id", "stream").toDF(*flows.TRANSACTION_KEY))
+        hot = HotKeys(charges, flows.TRANSACTION_KEY, spread_by=["fact_id"])
+        own_fees = hot.lookup(charges, links, flows.TRANSACTION_KEY, size, "inner")
+        own_fees = own_fees.select("stream", "fact_id", "fact_date", "fee_type", "link_id", "gbp_amount")
+        return _replace_flows(warehouse, transactions, own_fees, first_days, self.settings)
+
+
+def _exchange_rows(warehouse: Warehouse, table: str, leaving: tuple[DataFrame, int], entering: DataFrame) -> None:
+    """Take the listed messages out of a feed table, rewriting only their lots, and add other rows."""
+    stored = warehouse.read(table)
+    holding = measure(having_key(stored, *leaving), lots="collect_set(lot)")["lots"]
+    rows = stack([lacking_key(warehouse.read(table, holding), *leaving), entering]).select(stored.columns)
+    warehouse.write(table, rows, lots.BY_LOT, holding)
 
-    def _consolidate(self) -> None:
-        tables = self.stream.live_table, self.stream.raw_table
-        self._restated_ids, size = _listed(stack(map(self._ids_in_months, tables)))
-        bronze.consolidate_months(self.warehouse, self.stream, self.months)
-        holders = having_key(self.warehouse.read(self.stream.live_table), self._restated_ids, size)
-        self.months = sorted({*self.months, *measure(holders, months="collect_set(month_slice)")["months"]})
 
-    def _price(self) -> list[StageReport]:
-        live, affected = self.warehouse.read(self.stream.live_table), F.col("month_slice").isin(self.months)
-        rivals = having_key(live.where(~affected), *_listed(self._ids_in_months(self.stream.live_table)))
-        rows, load_book = stack([live.where(affected), rivals]), partial(silver.load_rate_book, self.warehouse)
-        return silver.write_priced_facts(self.warehouse, self.stream, rows, load_book, self.settings, self.months)
-
-    def _aggregate(self) -> StageReport:
-        """Take the months' transactions of both streams, their fees, and the fees of ids that have gone."""
-        transactions = silver.read_promoted(self.warehouse, TRANSACTION_STREAMS)
-        transactions = transactions.where(F.col("lot").isin(silver.built_lots(self.months)))
-        restated = self._restated_ids.withColumn("stream", F.lit(self.stream.name))
-        links = transactions.select("fact_id", "stream").union(restated).toDF(*flows.TRANSACTION_KEY)
-        charges = flows.with_transaction_key(silver.read_promoted(self.warehouse, [FEES]))
-        fees = having_key(charges, *_listed(links))
-        fees = fees.select("stream", "fact_id", "fact_date", "fee_type", "link_id", "gbp_amount")
-        return _replace_flows(self.warehouse, transactions, fees, self._first_days(), self.settings)
-
-
-@checked
 def _replace_flows(
     warehouse: Warehouse, transactions: DataFrame, fees: DataFrame, months: list[str], settings: Settings
 ) -> StageReport:
@@ -93,7 +194,7 @@ def _replace_flows(
     money_flows = flows.with_provenance(attribution.flows)
     placed, set_aside, promoted, _ = side_by_side(
         warehouse.spark,
-        lambda: warehouse.replace_slices(gold.FLOW_TABLE, money_flows, gold.MONTH, months, **FLOW_TOTALS),
+        lambda: warehouse.write(gold.FLOW_TABLE, money_flows, gold.BY_MONTH, months, **FLOW_TOTALS),
         lambda: measure(attribution.unmatched, **FACT_TOTALS),
         lambda: measure(stack([transactions, fees]), **FACT_TOTALS),
         lambda: _replace_months_that_differ(warehouse, gold.UNMATCHED_TABLE, unmatched),
@@ -107,4 +208,4 @@ def _replace_months_that_differ(warehouse: Warehouse, table: str, rows: DataFram
     with temporary_spool(rows.select(stored.columns)) as revised:
         differences = stack([revised.exceptAll(stored), stored.exceptAll(revised)])
         months = measure(differences, months="collect_set(string(month))")["months"]
-        warehouse.replace_slices(table, gold.in_months(revised, months), gold.MONTH, months)
+        warehouse.write(table, revised.where(revised.month.cast("string").isin(months)), gold.BY_MONTH, months)

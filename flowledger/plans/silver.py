@@ -4,18 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.errors import ContractError
 from flowledger.operators import attributes, rates
 from flowledger.operators.entities import current_records, unused_records
-from flowledger.operators.facts import MATCH_COLUMNS, PRICE_COLUMNS, Stream, apply_rates, match_rates
+from flowledger.operators.facts import (
+    FEED,
+    MATCH_COLUMNS,
+    PRICE_COLUMNS,
+    STREAMS,
+    TRANSACTION_STREAMS,
+    Stream,
+    apply_rates,
+    match_rates,
+)
 from flowledger.operators.joins import stack
-from flowledger.operators.keys import KeySplit, split_by_key
-from flowledger.operators.rates import NO_RATE_POINT, Coverage, RateBook
+from flowledger.operators.keys import KeyCheck, KeySplit, split_by_key
+from flowledger.operators.rates import Coverage, RateBook
+from flowledger.plans import lots
 from flowledger.plans.accounting import StageReport, reconcile
-from flowledger.plans.bronze import MONTH_SLICE
+from flowledger.plans.bronze import BY_MONTH_SLICE
 from flowledger.session import side_by_side
 from flowledger.settings import Settings
 from flowledger.sources.documents import (
@@ -28,18 +38,13 @@ from flowledger.sources.documents import (
     rejected_documents,
     unpick_pages,
 )
-from flowledger.sources.scratch import checkpoint, measured_checkpoint, temporary_spool
+from flowledger.sources.scratch import checkpoint, file_options, measured_checkpoint
+from flowledger.sources.stored import Layout
 from flowledger.sources.warehouse import Warehouse, checked
 
 RATE_TABLE = "core.exchange_rate"
 COVERAGE_TABLE = "core.rate_coverage"
-REVISED_RATE_TABLE = "staging.revised_rate"
-
-# Priced and quarantined facts are stored in lots: one per built month or feed batch. Facts that
-# fell into a gap in the rates get a lot of their own, so a late rate rewrites nothing else.
-LOT = ["lot"]
-BUILD_LOT_PREFIX = "build-"
-GAP_LOT_SUFFIX = "-gap"
+FEED_SET_ASIDE_TABLE = "live.feed_message_set_aside"
 
 
 def stop_on_rejected_documents(documents: DataFrame, export: Export, settings: Settings) -> None:
@@ -53,25 +58,40 @@ def stop_on_rejected_documents(documents: DataFrame, export: Export, settings: S
 
 @checked
 def write_dimension(
-    warehouse: Warehouse, export: EntityExport, documents: DataFrame, settings: Settings
-) -> StageReport:
-    """Write one flat row per company or group, and beside it the documents and records that were not used."""
-    table = export.core_table
+    warehouse: Warehouse, export: EntityExport, documents: DataFrame, settings: Settings, update: bool = False
+) -> StageReport | None:
+    """Write one flat row per company or group, and beside it the documents and records that were not used.
+
+    An `update` reads only the documents after the last one read, and keeps the stored rows that they do not
+    supersede. It returns None if there are no such documents.
+    """
+    table, note = export.core_table, f"read:{export.table}"
+    if update and (last_read := warehouse.entry(note).get("doc_id")) is not None:
+        documents = documents.where(f"doc_id > {last_read}")
     stop_on_rejected_documents(documents, export, settings)
     with reading_records(warehouse.spark):
-        unpicked, read = measured_checkpoint(unpick_pages(documents, export), records="count(record_no)")
-    records = records_of(unpicked)
+        pages = unpick_pages(documents, export)
+        unpicked, read = measured_checkpoint(pages, records="count(record_no)", last="max(doc_id)")
+    if update and not read["rows"]:
+        return None
+    records, rows_in = records_of(unpicked), read["records"]
     settings.stop_if_strict(records.where(F.isnull(export.key)), f"records of {export.table} have no id")
+    current, unused, set_down = current_records(records, export), unused_records(records, export), warehouse.write
+    if update:
+        stored, delivered = warehouse.read(table), records.select(export.key).distinct()
+        superseded = stored.join(delivered, export.key, "left_semi").withColumn("reason", F.lit("superseded"))
+        current, unused = stack([current, stored.join(delivered, export.key, "left_anti")]), stack([unused, superseded])
+        rows_in, set_down = rows_in + warehouse.figures(table)["rows"], warehouse.append
     reasons = {reason: f"count_if(reason = '{reason}')" for reason in ("missing_id", "superseded")}
     written, set_aside, _ = side_by_side(
         warehouse.spark,
-        lambda: warehouse.write(table, current_records(records, export)),
-        lambda: warehouse.write(f"{table}_set_aside", unused_records(records, export), **reasons),
-        lambda: warehouse.write(f"{table}_rejected_document", rejected_documents(unpicked)),
+        lambda: warehouse.write(table, current),
+        lambda: set_down(f"{table}_set_aside", unused, **reasons),
+        lambda: set_down(f"{table}_rejected_document", rejected_documents(unpicked)),
     )
-    return StageReport(
-        f"silver.{table}", read["records"], written["rows"], set_aside["missing_id"], set_aside["superseded"]
-    ).verified()
+    warehouse.enter({note: {"doc_id": read["last"]}})
+    report = StageReport(f"silver.{table}", rows_in, written["rows"], set_aside["missing_id"], set_aside["superseded"])
+    return report.verified()
 
 
 @checked
@@ -101,29 +121,24 @@ def write_rates(warehouse: Warehouse, documents: DataFrame, settings: Settings)
     return StageReport(f"silver.{RATE_TABLE}", declared["points"], written["rows"], set_aside["rows"]).verified()
 
 
+@checked
 def revise_rates(warehouse: Warehouse, messages: DataFrame) -> None:
-    """Upsert rate messages into the rate table, and write the faulty ones beside it.
-
-    The result is staged first. If the last try stopped while it replaced the table, that is the starting point.
-    """
+    """Upsert rate messages into the rate table, and write the faulty ones beside it."""
     classified = rates.read_messages(messages)
-    if not warehouse.has(RATE_TABLE):
-        warehouse.write(RATE_TABLE, warehouse.read(REVISED_RATE_TABLE))
     points = rates.upsert_points(warehouse.read(RATE_TABLE), classified.where("reason is null"))
-    warehouse.write(REVISED_RATE_TABLE, rates.usable_points(points.withColumn("reason", F.lit(None))))
-    warehouse.write(RATE_TABLE, warehouse.read(REVISED_RATE_TABLE))
+    warehouse.write(RATE_TABLE, rates.usable_points(points.withColumn("reason", F.lit(None))))
     warehouse.write(f"{RATE_TABLE}_revision_set_aside", classified.where("reason is not null").drop("rate").distinct())
 
 
-def load_rate_book(warehouse: Warehouse, table: str = RATE_TABLE) -> RateBook:
-    """Index a written rate table, with the coverage that the exports declared."""
-    return RateBook.load(warehouse.read(table), Coverage.of(warehouse.figures(COVERAGE_TABLE)))
+def load_rate_book(warehouse: Warehouse) -> RateBook:
+    """Index the written rate table, with the coverage that the exports declared."""
+    return RateBook.load(warehouse.read(RATE_TABLE), Coverage.of(warehouse.figures(COVERAGE_TABLE)))
 
 
 def _store_matches(warehouse: Warehouse, stream: Stream, matches: DataFrame, months: list[str] | None) -> int:
     rows = matches.select(stream.layout.key, *MATCH_COLUMNS, stream.month_slice().alias("month_slice"))
     undecided = "count_if((fx_rate is null) = (fx_quarantine_reason is null))"
-    written = warehouse.store(stream.match_table, rows, MONTH_SLICE, months, undecided=undecided)
+    written = warehouse.write(stream.match_table, rows, BY_MONTH_SLICE, months, undecided=undecided)
     reconcile(stream.match_table, written, {"undecided": 0})
     return written["rows"]
 
@@ -143,32 +158,28 @@ def validate_keys(stream: Stream, live: DataFrame, settings: Settings) -> KeySpl
     return keys
 
 
-def classify_facts(keys: KeySplit, stream: Stream, book: RateBook) -> DataFrame:
-    """Every distinct live row with its `copies`, its `match`, and either its price or its `quarantine_reason`."""
-    rows = stack([keys.sound.withColumn("is_sound", F.lit(True)), keys.unsound.withColumn("is_sound", F.lit(False))])
-    matched = match_rates(rows, stream.layout, book).withColumn("match", F.struct(*MATCH_COLUMNS))
-    return apply_rates(matched, stream.layout, trusted="is_sound").drop("is_sound", "fx_instant_ms")
-
-
-def in_lot(classified: DataFrame, lot: Column) -> DataFrame:
-    """Assign newly classified facts to a lot, or to its gap lot if they fell into a gap in the rates."""
-    in_gap = F.col("quarantine_reason") == NO_RATE_POINT
-    return classified.withColumn("lot", F.when(in_gap, F.concat(lot, F.lit(GAP_LOT_SUFFIX))).otherwise(lot))
+def classify_facts(live: DataFrame, keys: KeyCheck, stream: Stream, book: RateBook) -> DataFrame:
+    """Every distinct live row with its `copies`, and either its price or its `quarantine_reason` and `unused_match`.
 
-
-def built_lots(months: Iterable[str]) -> list[str]:
-    """The lots in which a build stores these months of a transaction stream."""
-    return [BUILD_LOT_PREFIX + month + suffix for month in months for suffix in ("", GAP_LOT_SUFFIX)]
+    Where the key check shuffles every row it comes last, so that the rows are left partitioned by their id.
+    """
+    layout = stream.layout
+    if keys.shuffles_all:
+        matched = keys.judge(match_rates(live, layout, book))
+    else:
+        matched = match_rates(keys.judge(live), layout, book)
+    priced = apply_rates(matched.withColumn("unused_match", F.struct(*MATCH_COLUMNS)), layout, trusted="is_sound")
+    return priced.withColumn("unused_match", F.expr("if(quarantine_reason is null, null, unused_match)")).drop("is_sound")
 
 
 def promoted_rows(classified: DataFrame, stream: Stream) -> DataFrame:
     """The priced facts, as they are stored."""
-    return classified.where("quarantine_reason is null").select(*stream.layout.columns, *PRICE_COLUMNS, *LOT)
+    return classified.where("quarantine_reason is null").select(*stream.layout.columns, *PRICE_COLUMNS, "lot")
 
 
 def quarantined_rows(classified: DataFrame, stream: Stream) -> DataFrame:
     """The other facts, as they are stored: with their reason and without any price."""
-    return classified.where("quarantine_reason is not null").select(*stream.layout.columns, "quarantine_reason", *LOT)
+    return classified.where("quarantine_reason is not null").select(*stream.layout.columns, "quarantine_reason", "lot")
 
 
 @checked
@@ -181,38 +192,67 @@ def write_priced_facts(
     months: list[str] | None = None,
     with_matches: bool = True,
 ) -> list[StageReport]:
-    """Write a stream's matches, its promoted facts, its quarantined facts, and a tally of the copies dropped.
+    """Write a stream's promoted facts, its quarantined facts, its matches, and a tally of the copies dropped.
 
-    Each fact is looked up in the rates once, and all four tables are derived from that. Stops unless they
-    add up to the live rows. With `months`, only those are replaced; `live` must then hold their rows and
-    any others that share an id with one.
+    Each fact is looked up in the rates once and written once, to a lot that belongs to one of the first two tables.
+    Transactions that the key check has shuffled by id are stored in those buckets, for the fee join to use. Stops
+    unless the tables add up to the live rows. With `months`, only those are replaced; `live` must then hold their
+    rows and any others that share an id with one.
     """
-    live, lot = live.select(*stream.layout.columns), F.concat(F.lit(BUILD_LOT_PREFIX), stream.month_slice())
-    wanted = F.lit(True) if months is None else stream.month_slice().isin(months)
-    keys, book, rows_in = side_by_side(
-        warehouse.spark, lambda: validate_keys(stream, live, settings), load_book, live.where(wanted).count
+    layout, spark = stream.layout, warehouse.spark
+    live, wanted = live.select(*layout.columns), F.lit(True) if months is None else stream.month_slice().isin(months)
+    if settings.strict:
+        validate_keys(stream, live, settings)
+    keys, book, rows_in = side_by_side(spark, lambda: KeyCheck(live, [layout.key]), load_book, live.where(wanted).count)
+    bucket_by = layout.key if keys.shuffles_all and stream in TRANSACTION_STREAMS else None
+    written = warehouse.write_aside(
+        stream.promoted_table,
+        classify_facts(live, keys, stream, book).where(wanted).withColumn("lot", lots.built_lot(stream)),
+        Layout(lots.BY_LOT.slice_by, bucket_by, file_options(spark, rows_in)),
+        promoted="count(gbp_amount)",
+        quarantined="count(quarantine_reason)",
+        dropped="coalesce(sum(copies - 1), 0)",
     )
-    dropped = keys.copied.where(wanted).select(
-        stream.layout.key, F.expr("copies - 1 as dropped_copies"), stream.month_slice().alias("month_slice")
+    held = {lot for lot in written.slices if lot.endswith((lots.GAP, lots.HELD))}
+    for table, own_lots, outcome in (
+        (stream.promoted_table, written.slices - held, PRICE_COLUMNS),
+        (stream.quarantine_table, held, ["quarantine_reason"]),
+    ):
+        outgoing = months and warehouse.stored(table).of_slices(lots.of_months(warehouse.stored(table).slices, months))
+        warehouse.adopt(table, written.of_slices(own_lots).of_columns([*layout.columns, *outcome, "lot"]), outgoing)
+
+    classified = written.read(spark, warehouse.root)
+    copies = classified.where("copies > 1").select(
+        layout.key, F.expr("copies - 1 as dropped_copies"), stream.month_slice().alias("month_slice")
     )
-    with temporary_spool(classify_facts(keys, stream, book).where(wanted), rows_in) as classified:
-        each_copy = "explode(sequence(1, copies))"
-        matches = classified.selectExpr(stream.layout.key, stream.layout.date, "match.*", each_copy)
-        # No promoted fact is in a gap. Where that makes the lot constant, Spark needs no sort before the write.
-        priced = promoted_rows(classified.withColumn("lot", lot), stream)
-        held, lots = quarantined_rows(in_lot(classified, lot), stream), months and built_lots(months)
-        matched, promoted, quarantined, _ = side_by_side(
-            warehouse.spark,
-            lambda: _store_matches(warehouse, stream, matches, months) if with_matches else None,
-            lambda: warehouse.store(stream.promoted_table, priced, LOT, lots)["rows"],
-            lambda: warehouse.store(stream.quarantine_table, held, LOT, lots)["rows"],
-            lambda: warehouse.store(stream.dropped_table, dropped, MONTH_SLICE, months),
-        )
-    reports = [StageReport(f"silver.{stream.promoted_table}", rows_in, promoted, quarantined, keys.surplus_copies)]
+    matched, _ = side_by_side(
+        spark,
+        lambda: _store_matches(warehouse, stream, _matches_of(classified, stream), months) if with_matches else None,
+        lambda: warehouse.write(stream.dropped_table, copies, BY_MONTH_SLICE, months),
+    )
+    outcomes = (written.figures[outcome] for outcome in ("promoted", "quarantined", "dropped"))
+    reports = [StageReport(f"silver.{stream.promoted_table}", rows_in, *outcomes)]
     reports += [StageReport(f"silver.{stream.match_table}", rows_in, matched)] if with_matches else []
     return [report.verified() for report in reports]
 
 
+def _matches_of(classified: DataFrame, stream: Stream) -> DataFrame:
+    """The match of every live row, copies included."""
+    return classified.selectExpr(
+        stream.layout.key,
+        stream.layout.date,
+        "fx_instant_ms",
+        *(f"coalesce({column}, unused_match.{column}) as {column}" for column in ("fx_rate_id", "fx_rate")),
+        "unused_match.fx_quarantine_reason",
+        "explode(sequence(1, copies))",
+    )
+
+
+def priced_streams(warehouse: Warehouse) -> list[Stream]:
+    """The streams whose promoted and quarantined facts the warehouse holds."""
+    return [stream for stream in (*STREAMS, FEED) if warehouse.has(stream.promoted_table)]
+
+
 def _read_conformed(warehouse: Warehouse, stream: Stream, table: str) -> DataFrame:
     return stream.conform(warehouse.read(table).withColumn("fx_instant_ms", stream.layout.instant()))
 

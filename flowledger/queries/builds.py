@@ -16,14 +16,18 @@ from flowledger.operators.joins import stack
 from flowledger.operators.network import describe
 from flowledger.plans import gold
 from flowledger.plans.accounting import read_reports
-from flowledger.plans.build import build_warehouse, restate_month, revalue
+from flowledger.plans.build import build_warehouse
 from flowledger.plans.drop import Drop
+from flowledger.plans.hierarchy import refresh_hierarchy
+from flowledger.plans.restatement import restate_month
+from flowledger.plans.revaluation import revalue
 from flowledger.reports import audits, rollups
 from flowledger.session import side_by_side
 from flowledger.settings import DEFAULT_PERIOD, Period, Settings
-from flowledger.sources.scratch import spool
+from flowledger.sources.documents import ENTITY_EXPORTS
 from flowledger.sources.tables import read_declared, read_delivered
 from flowledger.sources.warehouse import Warehouse
+from flowledger.streaming.inbox import cut_points, stretch
 
 RESTATED_MONTH = "2025-09"
 
@@ -58,7 +62,7 @@ def warehouse_restart(
     """
     drop, warehouse = Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir)
     with suppress(PlannedStop):
-        build_warehouse(drop, StoppingWarehouse(warehouse, stop_at=FEES.quarantine_table))
+        build_warehouse(drop, StoppingWarehouse(warehouse, stop_at=FEES.dropped_table))
     for _ in range(2):
         build_warehouse(drop, warehouse, resume=True)
     key = ["focal_group_id", "month"]
@@ -108,11 +112,40 @@ def rate_revaluation(
     warehouse = _built_warehouse(spark, source_dir, warehouse_dir, settings)
     previous = dict(zip(MEASURES, ("previous_volume", "previous_txn_count", "previous_fee_revenue")))
     key = ["focal_group_id", "focal_company_id", "counterpart_id", "direction", "month"]
-    before = spool(warehouse.read(gold.FLOW_TABLE).select(*key, *MEASURES).withColumnsRenamed(previous))
+    before = warehouse.read(gold.FLOW_TABLE).select(*key, *MEASURES).withColumnsRenamed(previous)
     revalue(warehouse, read_declared(spark, source_dir, "rate_feed"), settings)
     return before.join(warehouse.read(gold.FLOW_TABLE).select(*key, *MEASURES), key, "full").fillna(0)
 
 
+def hierarchy_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    settings: Settings = Settings(),
+    deliveries: int = 3,
+) -> DataFrame:
+    """Build with the first delivery of company and group exports, take in the later ones, and return the network.
+
+    No fact is priced again. One row per company, counterpart, direction and month, with the names of its ends. The
+    rows are those of a build from all the exports, wherever the deliveries divide them.
+    """
+    pages = {export: read_declared(spark, source_dir, export.table) for export in ENTITY_EXPORTS}
+    cuts = {export: cut_points(rows, deliveries, "doc_id") for export, rows in pages.items()}
+
+    def delivery(number: int) -> dict:
+        return {export: stretch(rows, cuts[export], number, "doc_id") for export, rows in pages.items()}
+
+    warehouse, first = Warehouse(spark, warehouse_dir), {export.table: rows for export, rows in delivery(0).items()}
+    build_warehouse(Drop(spark, source_dir, settings, **first), warehouse)
+    for number in range(1, deliveries):
+        refresh_hierarchy(warehouse, delivery(number), settings)
+    network = gold.read_network(warehouse)
+    edges = describe(network.edges, network.nodes, "focal_group_id", focal_group_name="name")
+    edges = describe(edges, network.nodes, "counterpart_id", counterpart_name="name", counterpart_shape="node_shape")
+    ends = (f"{end}_{column}" for end in ("focal_group", "focal_company", "counterpart") for column in ("id", "name"))
+    return edges.select(*ends, "counterpart_shape", "direction", "month", *MEASURES)
+
+
 def stage_reports(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:

@@ -7,23 +7,28 @@ nor a repeated batch changes a result.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
+from datetime import date
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowledger.errors import PlannedStop
 from flowledger.interruptions import StoppingJob
-from flowledger.operators.facts import FEED, STREAMS
+from flowledger.operators.facts import DEPOSITS, FEED, STREAMS
 from flowledger.operators.joins import stack
 from flowledger.operators.network import with_source_as_text
 from flowledger.operators.rates import POINT_KEY
-from flowledger.plans import gold, partial_builds, silver
+from flowledger.plans import gold, lots, month_totals, partial_builds, silver
 from flowledger.plans.build import build_warehouse
+from flowledger.plans.current_rates import CURRENT_RATE_TABLE
 from flowledger.plans.drop import Drop
+from flowledger.plans.restatement import restate_month
+from flowledger.queries.builds import RESTATED_MONTH
 from flowledger.reports.reconciliation import reconcile_by_month
 from flowledger.session import for_each, side_by_side
 from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming import live, month_close, payments, rates
+from flowledger.streaming import live, month_close, payments, postings, rates
 from flowledger.streaming.batches import FeedJob
 from flowledger.streaming.inbox import REPLAY_PARTS, Replay, arrival_cuts, cut_points, play_to_end
 
@@ -116,11 +121,8 @@ def stream_restart_ledger(
     warehouse = Warehouse(spark, warehouse_dir)
     first_run = StoppingJob(payments.Pricing(warehouse), stop_in_batch=(parts - 1) // 2)
     replay = _prepare(first_run, source_dir, "payment_feed", parts, partial_builds.rate_table)
-    try:
+    with suppress(PlannedStop):
         play_to_end(first_run, replay.stream, [replay])
-    except StreamingQueryException:
-        if not first_run.has_stopped:
-            raise
     play_to_end(payments.Pricing(warehouse), replay.stream, [replay])
     return payments.read_ledger(warehouse)
 
@@ -133,7 +135,7 @@ def stream_late_window(
     One row per kind and month, with its total at the close, its final total, and what came too late.
     """
     job = month_close.MonthClose(Warehouse(spark, warehouse_dir))
-    return _run(job, source_dir, "payment_feed", parts, partial_builds.rate_table).read(month_close.TOTALS_TABLE)
+    return _run(job, source_dir, "payment_feed", parts, partial_builds.rate_table).read(month_totals.TOTALS_TABLE)
 
 
 def stream_money_flow_upsert(
@@ -150,6 +152,18 @@ def stream_money_flow_upsert(
     return warehouse.read(gold.FLOW_TABLE).drop("source")
 
 
+def stream_flow_journal(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
+) -> DataFrame:
+    """Build a warehouse, stream the feed into it, and return what each day's arrivals added to each money flow.
+
+    A transaction posts its amount, a count and the fees that were waiting for it; a later fee posts on its own day.
+    The built flows and all these rows add up to the stored flows.
+    """
+    job = live.FlowUpsert(Warehouse(spark, warehouse_dir))
+    return postings.read_journal(_run(job, source_dir, "payment_feed", parts, build_warehouse))
+
+
 def stream_rate_refresh(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:
@@ -159,7 +173,7 @@ def stream_rate_refresh(
     """
     job = rates.RateRefresh(Warehouse(spark, warehouse_dir))
     warehouse = _run(job, source_dir, "rate_feed", parts, partial_builds.rate_table)
-    points = warehouse.read(rates.CURRENT_RATE_TABLE)
+    points = warehouse.read(CURRENT_RATE_TABLE)
     return points.select(*POINT_KEY, "valid_till_ms", "rate_id", "rate", "origin")
 
 
@@ -173,7 +187,7 @@ def stream_late_rate_reprice(
     job = live.LateRateRepricing(Warehouse(spark, warehouse_dir))
     warehouse = _run(job, source_dir, "rate_feed", parts, partial_builds.shape_and_rates)
     stored = stack([silver.read_promoted(warehouse, STREAMS), silver.read_quarantined(warehouse, STREAMS)])
-    return stored.where(rates.IN_GAP_LOT).selectExpr(
+    return stored.where(lots.IN_GAP_LOT).selectExpr(
         "stream",
         "fact_id",
         "currency",
@@ -206,6 +220,29 @@ def incremental_feed_merge(
     return warehouse.read(gold.FLOW_TABLE).drop("source")
 
 
+def live_month_repair(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    parts: int = REPLAY_PARTS,
+    month: date | str = RESTATED_MONTH,
+) -> DataFrame:
+    """Merge the feed into a built warehouse, restating a month of deposits before the last run. Returns the flows.
+
+    The feed is not replayed and its facts stay, except where a restated row has their id. The flows equal those of
+    `incremental_feed_merge` on the corrected deposits.
+    """
+    drop, warehouse = Drop(spark, source_dir), Warehouse(spark, warehouse_dir)
+    build_warehouse(drop, warehouse)
+    job, log = live.FlowUpsert(warehouse), drop.table("payment_feed")
+    for up_to in cut_points(log, parts):
+        job.catch_up(log, up_to)
+    restate_month(warehouse, DEPOSITS, month, drop.table("restated_deposits"))
+    job.catch_up(log)
+    live.reconcile_network(warehouse)
+    return warehouse.read(gold.FLOW_TABLE).drop("source")
+
+
 def feed_reconciliation(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, parts: int = REPLAY_PARTS
 ) -> DataFrame:

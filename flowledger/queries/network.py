@@ -39,7 +39,8 @@ def mart_unmatched_facts(spark: SparkSession, source_dir: str, period: Period =
     The reason is the first broken link: company, its group, counterparty, then its group. A
     fee either names no promoted transaction, or one that is listed here.
     """
-    return flows.attribute_facts(*Drop(spark, source_dir, Settings(period)).network_inputs()).unmatched.drop("month")
+    attribution = flows.attribute_facts(*Drop(spark, source_dir, Settings(period)).network_inputs())
+    return attribution.unmatched.drop("month", *flows.TRANSACTION_KEY)
 
 
 def flows_with_extracts(spark: SparkSession, source_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -58,8 +59,7 @@ def curated_node(
 
     Companies, and counterparties that belong to a group, are drawn as that group.
     """
-    warehouse = partial_builds.flow_tables(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
-    gold.write_nodes(warehouse)
+    warehouse = partial_builds.curated_layer(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
     return with_source_as_text(warehouse.read(gold.NODE_TABLE))
 
 
@@ -70,8 +70,7 @@ def curated_edge(
 
     An edge points the way the money moved. A company that deals with its own group gives a loop.
     """
-    warehouse = partial_builds.flow_tables(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
-    gold.write_edges(warehouse, settings)
+    warehouse = partial_builds.curated_layer(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
     return with_source_as_text(warehouse.read(gold.EDGE_TABLE))
 
 

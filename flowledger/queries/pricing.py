@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.operators.facts import STREAMS, Stream
 from flowledger.operators.joins import stack
+from flowledger.operators.keys import KeyCheck
 from flowledger.plans import partial_builds, silver
 from flowledger.plans.accounting import reconcile
 from flowledger.plans.drop import Drop
@@ -93,9 +94,9 @@ def quarantine_ledger(spark: SparkSession, source_dir: str, period: Period = DEF
     def ledger(stream: Stream) -> DataFrame:
         live = drop.live(stream)
         live_rows, keys, book = side_by_side(
-            spark, live.count, lambda: silver.validate_keys(stream, live, drop.settings), lambda: drop.rate_book
+            spark, live.count, lambda: KeyCheck(live, [stream.layout.key]), lambda: drop.rate_book
         )
-        outcomes = pricing.outcome_ledger(stream.tag(silver.classify_facts(keys, stream, book)))
+        outcomes = pricing.outcome_ledger(stream.tag(silver.classify_facts(live, keys, stream, book)))
         outcomes, figures = measured_checkpoint(outcomes, live_rows="coalesce(sum(row_count), 0)")
         reconcile(f"ledger of stream {stream.name}", figures, {"live_rows": live_rows})
         return outcomes

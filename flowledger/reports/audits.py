@@ -23,7 +23,6 @@ from flowledger.session import for_each, side_by_side
 from flowledger.settings import Settings
 from flowledger.sources.scratch import Figures, measure, small_frame
 from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming.rates import priced_streams
 
 MAIN_TABLES = {
     "raw": ("deposit", "withdrawal"),
@@ -76,7 +75,7 @@ def _layer_totals(drop: Drop, warehouse: Warehouse) -> dict[str, Figures]:
     def fed(table: str) -> Callable[[], Figures]:
         return lambda: measure(read(table), txn_count="count_if(fact_kind != 'fee')") if FEED in streams else {}
 
-    read, streams = warehouse.read, priced_streams(warehouse)
+    read, streams = warehouse.read, silver.priced_streams(warehouse)
     measurements = {
         "source": transactions(lambda stream: drop.table(stream.source)),
         "raw": transactions(lambda stream: read(stream.raw_table)),
@@ -87,7 +86,7 @@ def _layer_totals(drop: Drop, warehouse: Warehouse) -> dict[str, Figures]:
         "fed": fed(FEED.live_table),
         "fed_quarantined": fed(FEED.quarantine_table),
         "shape": lambda: measure(silver.read_promoted(warehouse, streams), **FACT_TOTALS),
-        "unmatched": lambda: measure(read(gold.UNMATCHED_TABLE), **FACT_TOTALS),
+        "unmatched": lambda: measure(gold.read_unmatched(warehouse), **FACT_TOTALS),
         "data_mart": lambda: measure(read(gold.FLOW_TABLE), **FLOW_TOTALS),
         "curated": lambda: measure(read(gold.EDGE_TABLE), **FLOW_TOTALS),
     }
@@ -100,7 +99,7 @@ def conservation(drop: Drop, warehouse: Warehouse) -> DataFrame:
     Stops unless each layer, with what it set aside, equals the layer before. Money is null
     in the layers that come before pricing. Facts that a feed has inserted enter at the live layer.
     """
-    totals = _layer_totals(drop, warehouse)
+    totals = _layer_totals(drop, warehouse.snapshot())
     rows, before = [], totals["source"]
     for layer, side_tables in SET_ASIDE_ON_ENTRY.items():
         kept = {name: totals[layer][name] for name in MEASURES if name in totals[layer]}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowledger.operators.joins import stack
 from flowledger.operators.ranking import top_per_group
 from flowledger.sources.scratch import small_frame
-from flowledger.sources.warehouse import quoted
+from flowledger.sources.stored import quoted
 
 SAMPLE_VALUES = 3
 SAMPLE_WIDTH = 70

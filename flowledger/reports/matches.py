@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowledger.operators.facts import STREAMS, Stream
 from flowledger.operators.joins import broadcast_if_small, footprint, stack
 from flowledger.plans import silver
+from flowledger.plans.current_rates import rate_table
 from flowledger.reports.checks import count_violations, verdicts
 from flowledger.settings import BASE_CURRENCY, Settings
 from flowledger.sources.scratch import measure
@@ -34,7 +35,8 @@ def _against_facts(warehouse: Warehouse, stream: Stream) -> DataFrame:
 
 def _against_points(warehouse: Warehouse) -> list[DataFrame]:
     """Rate ids need not be unique, so a match is supported by any point that has its id."""
-    points = warehouse.read(silver.RATE_TABLE).select("rate_id", "rate", "valid_from_ms", "valid_till_ms")
+    tables = {silver.RATE_TABLE, rate_table(warehouse)}
+    points = stack(warehouse.read(table).select("rate_id", "rate", "valid_from_ms", "valid_till_ms") for table in tables)
     points = broadcast_if_small(points, measure(points, size=footprint())["size"])
     supports = {
         "rate_id_known": "fx_rate_id = rate_id",

@@ -13,9 +13,9 @@ from flowledger.functions.money import sums_agree
 from flowledger.operators.facts import FEED
 from flowledger.operators.joins import stack
 from flowledger.plans import gold
+from flowledger.plans.silver import priced_streams
 from flowledger.sources.scratch import checkpoint
 from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming.rates import priced_streams
 
 COUNTS = [f"{name}_count" for name in ("sheet", "feed", "dropped", "quarantined", "promoted", "unmatched", "published")]
 AMOUNTS = ["gbp_promoted", "gbp_unmatched", "gbp_published"]
@@ -42,7 +42,7 @@ def _all_entries(warehouse: Warehouse) -> Iterator[DataFrame]:
         yield _entries(promoted, by_date, promoted_count="1L", gbp_promoted="gbp_amount")
         if stream is not FEED:
             yield _entries(stream.tag(read(stream.dropped_table)), F.col("month_slice"), dropped_count="dropped_copies")
-    yield _entries(read(gold.UNMATCHED_TABLE), by_month, unmatched_count="1L", gbp_unmatched="gbp_amount")
+    yield _entries(gold.read_unmatched(warehouse), by_month, unmatched_count="1L", gbp_unmatched="gbp_amount")
     sides = """
         stack(2, if(direction = 'inflow', 'deposit', 'withdrawal'), 1L, txn_count, gbp_volume,
                  'fee', 0L, 0L, gbp_fee_revenue) as (stream, stored, transactions, gbp)"""
@@ -57,7 +57,7 @@ def reconcile_by_month(warehouse: Warehouse) -> DataFrame:
     Stops, naming the rows, unless every fact is dropped, quarantined or promoted, all that is promoted
     is published or unmatched, and the edges equal the flows. It changes no table.
     """
-    entries = stack(_all_entries(warehouse))
+    entries = stack(_all_entries(warehouse.snapshot()))
     zeros = dict.fromkeys(COUNTS + _CONTROL_COUNTS, "0L") | dict.fromkeys(AMOUNTS + _CONTROL_AMOUNTS, "0.0D")
     sums = (
         F.expr(f"coalesce(sum({name if name in entries.columns else zero}), {zero})").alias(name)

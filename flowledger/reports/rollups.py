@@ -72,6 +72,14 @@ def hierarchy_by_period(edges: DataFrame) -> DataFrame:
     )
 
 
+def node_totals(network: Network) -> DataFrame:
+    """Every node with the number and the measures of the edges that start or end at it. A loop counts once."""
+    each_end = "explode(array_distinct(array(source_node_id, target_node_id))) as node_id"
+    totals = sum_measures(network.edges.selectExpr(each_end, *MEASURES), ["node_id"], F.expr("count(*) as edge_count"))
+    nodes = network.nodes.select("node_id", "name", "node_shape")
+    return nodes.join(totals, "node_id", "left").select(*nodes.columns, "edge_count", *MEASURES).fillna(0)
+
+
 def yearly_network(edges: DataFrame) -> DataFrame:
     """Group-level edges per year, with the number of months and of companies behind each."""
     arrow = [*RELATIONSHIP, "counterpart_is_group", "direction", "year"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import getitem
 
@@ -125,7 +125,7 @@ class Export(ABC):
 class EntityExport(Export):
     """Pages of company or group records."""
 
-    schema: dict[str, tuple[str, str]]
+    schema: dict[str, tuple[str, str]] = field(hash=False)
     entity_kind: str
     dimension: str
     key: str

@@ -56,7 +56,7 @@ def measured_checkpoint(frame: DataFrame, **measures: str) -> tuple[DataFrame, F
 
 def spool(frame: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: later reads take only their columns, and know its true size."""
-    return _through_parquet(frame, scratch_path(frame.sparkSession, "spool"))
+    return _through_parquet(frame, scratch_path(frame.sparkSession, "spool"), frame.sparkSession)
 
 
 def measured_spool(frame: DataFrame, **measures: str) -> tuple[DataFrame, Figures]:
@@ -66,12 +66,12 @@ def measured_spool(frame: DataFrame, **measures: str) -> tuple[DataFrame, Figure
 
 
 @contextmanager
-def temporary_spool(frame: DataFrame, expected_rows: int = 0) -> Iterator[DataFrame]:
-    """A `spool` from which several tables are written, and which is removed at the end of the block."""
-    spark = frame.sparkSession
+def temporary_spool(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """A `spool`, perhaps read back by another session, which is removed at the end of the block."""
+    spark = reader or frame.sparkSession
     folder = Location(spark, scratch_path(spark, "spool"))
     try:
-        yield _through_parquet(frame, folder.path, expected_rows)
+        yield _through_parquet(frame, folder.path, spark)
     finally:
         folder.remove()
 
@@ -87,13 +87,13 @@ def file_options(spark: SparkSession, expected_rows: int = 0) -> dict:
     return options
 
 
-def _through_parquet(frame: DataFrame, path: str, expected_rows: int = 0) -> DataFrame:
-    frame.write.options(**file_options(frame.sparkSession, expected_rows)).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def _through_parquet(frame: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    frame.write.options(**file_options(reader)).parquet(path)
+    return reader.read.schema(frame.schema).parquet(path)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few report rows as a DataFrame. Going through Arrow starts no Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

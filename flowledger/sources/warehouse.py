@@ -1,31 +1,44 @@
-"""The warehouse: plain Parquet tables in one folder per layer.
+"""The warehouse: plain Parquet tables that are written aside, checked, and then published in one step.
 
-A table is named 'layer.table'. Beside its files lies a small receipt that is written last.
-A table without a receipt is never read, so a write that was cut short cannot be taken for
-a whole table. The same holds for slices that the receipt lists as pending. A `checked` job
-gets its receipts only once all its checks have passed.
+A table is named 'layer.table'. Every write goes to a new folder under `layer/table`, and no written file is ever
+changed. One small file, the manifest, says which folders make up each table, and holds the jobs' notes of how far
+they have got. Replacing that file publishes all that a job wrote at once. Until then, and for ever if the job
+fails, readers get the earlier tables. So does a query that was planned before the switch.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from copy import copy
+from dataclasses import asdict, dataclass, field
+from datetime import datetime, timezone
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from flowledger.errors import UnfinishedTableError
+from flowledger.errors import ConflictError, UnfinishedTableError
 from flowledger.session import scratch_path
 from flowledger.sources.files import Location
-from flowledger.sources.scratch import Figures, file_options, observed
+from flowledger.sources.scratch import Figures
+from flowledger.sources.stored import Layout, Stored
 
 LAYERS = ("raw", "live", "core", "shape", "data_mart", "curated")
-# Small pages let a search for a few keys skip nearly all of a file that is ordered by them.
-PAGE_ROWS = 4096
+MANIFEST = "_manifest.json"
+
+_publishing = threading.Lock()
+
+
+@dataclass
+class _Draft:
+    """The manifest as a transaction found it, the entries that it has looked at, and those that it has changed."""
+
+    found: dict[str, dict]
+    used: set[str] = field(default_factory=set)
+    changed: dict[str, dict] = field(default_factory=dict)
+    new_folders: set[str] = field(default_factory=set)
 
 
 class Warehouse:
@@ -34,13 +47,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or scratch_path(spark, "warehouse")).rstrip("/")
-        self._withheld: dict[str, dict] | None = None
+        self.draft: _Draft | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table.replace('.', '/')}"
 
     def progress(self, name: str) -> Location:
-        """Where a job records how far it got."""
+        """Where a job keeps what it needs to go on after a stop."""
         return Location(self.spark, f"{self.root}/_progress/{name}")
 
     def create_layers(self) -> None:
@@ -48,157 +61,141 @@ class Warehouse:
         for layer in LAYERS:
             Location(self.spark, self.path(layer)).make_folder()
 
-    def tables(self) -> list[str]:
-        """The tables found in the six layers."""
-        found = (f"{layer}.{name}" for layer in LAYERS for name in Location(self.spark, self.path(layer)).folders())
-        return [table for table in found if self.has(table)]
+    def manifest(self) -> dict[str, dict]:
+        """Every table and every note, by name. Only a table's name has a dot."""
+        if self.draft is None:
+            return Location(self.spark, f"{self.root}/{MANIFEST}").read_json() or {}
+        return {name: entry for name, entry in (self.draft.found | self.draft.changed).items() if entry}
+
+    def entry(self, name: str) -> dict:
+        """What the manifest says of a table or note; empty if there is none."""
+        if self.draft is not None:
+            self.draft.used.add(name)
+        return self.manifest().get(name, {})
+
+    def enter(self, entries: dict[str, dict]) -> None:
+        """Set entries of the manifest. An empty one withdraws its table or note, and leaves all files in place."""
+        self._publish(_Draft({}, changed=entries))
+
+    def _publish(self, draft: _Draft) -> None:
+        with _publishing:
+            current = self.manifest()
+            if overtaken := sorted(name for name in draft.used if current.get(name) != draft.found.get(name)):
+                raise ConflictError(f"another job has meanwhile changed {', '.join(overtaken)}; run this one again")
+            if self.draft is None:
+                published = {name: entry for name, entry in (current | draft.changed).items() if entry}
+                Location(self.spark, f"{self.root}/{MANIFEST}").write_json(published)
+            else:
+                self.draft.used.update(draft.used)
+                self.draft.changed.update(draft.changed)
+                self.draft.new_folders.update(draft.new_folders)
+
+    def snapshot(self) -> Warehouse:
+        """The tables as they are now, whatever is published later. What is written to it stays private."""
+        pinned = copy(self)
+        pinned.draft = _Draft(self.manifest())
+        return pinned
 
-    def register_tables(self) -> list[str]:
-        """Enter the tables, as they are now, in the session's catalog: `select * from curated.edge`.
+    @contextmanager
+    def transaction(self) -> Iterator[Warehouse]:
+        """A `snapshot` whose changes are all published together, and only if the block ends well.
 
-        Fails if the catalog has another table of the same name.
+        Within another transaction, they pass to that one. Stops if a table that it used has changed meanwhile.
         """
-        tables = self.tables()
-        # The catalog would resolve a relative path against its own folder.
-        absolute = Warehouse(self.spark, Location(self.spark, self.root).qualified())
-        for layer in LAYERS:
-            self.spark.sql(f"create database if not exists {layer} location '{absolute.root}/_catalog/{layer}'")
-        for table in tables:
-            absolute._register(table)
-        return tables
-
-    def _register(self, table: str) -> None:
-        catalog, label = self.spark.catalog, f"flowledger table in {self.root}"
-        # Our own entry is for an external table, so dropping it to renew it touches no file.
-        if catalog.tableExists(table) and catalog.getTable(table).description == label:
-            self.spark.sql(f"drop table {table}")
-        slice_by = self.receipt(table)["slice_by"]
-        partitioning = f"partitioned by ({', '.join(slice_by)})" if slice_by else ""
-        self.spark.sql(f"""
-            create table {table} ({self.read(table).schema.toDDL()}) using parquet {partitioning}
-            location '{self.path(table)}' comment '{label}'""")
-        if slice_by:
-            catalog.recoverPartitions(table)
-
-    def _receipt_file(self, table: str) -> Location:
-        return Location(self.spark, f"{self.path(table)}/_receipt.json")
-
-    def receipt(self, table: str) -> dict:
-        """What the last write noted, such as its `version` and its `figures`; empty without one."""
-        return self._receipt_file(table).read_json() or {}
+        pinned = self.snapshot()
+        yield pinned
+        if pinned.draft.changed:
+            self._publish(pinned.draft)
+
+    def tables(self) -> list[str]:
+        """The tables of the six layers."""
+        names = sorted(self.manifest())
+        return [name for layer in LAYERS for name in names if name.startswith(f"{layer}.")]
+
+    def has(self, table: str) -> bool:
+        return bool(self.entry(table))
+
+    def stored(self, table: str) -> Stored:
+        """The folders that make up a table."""
+        if not (entry := self.entry(table)):
+            raise UnfinishedTableError(f"{table} has not been written completely in {self.root}")
+        return Stored(**entry)
 
     def figures(self, table: str) -> Figures:
         """The figures that were taken when the whole table was written."""
-        if "figures" not in (receipt := self.receipt(table)):
+        if not (figures := self.stored(table).figures):
             raise UnfinishedTableError(f"{table} has not been written as a whole in {self.root}")
-        return receipt["figures"]
+        return figures
 
-    def _note(self, table: str, frame: DataFrame, slice_by: Sequence[str], version: str | None, **notes) -> None:
-        layout = {"schema": frame.schema.toNullable().jsonValue(), "slice_by": list(slice_by)}
-        receipt = {"version": version or uuid.uuid4().hex, **layout, **notes}
-        if self._withheld is None or notes.get("pending"):
-            self._receipt_file(table).write_json(receipt)
-        else:
-            self._withheld[table] = receipt
+    def read(self, table: str, slices: Collection[str] | None = None) -> DataFrame:
+        """A table, or the named slices of it. The folders of other slices are not even listed."""
+        return self.stored(table).of_slices(slices).read(self.spark, self.root)
 
-    @contextmanager
-    def on_approval(self) -> Iterator[Warehouse]:
-        """This warehouse, except that what is written to it becomes readable only if the block ends well."""
-        draft = copy(self)
-        draft._withheld = {}
-        yield draft
-        for table, receipt in draft._withheld.items():
-            self._receipt_file(table).write_json(receipt)
+    def write_aside(self, table: str, frame: DataFrame, layout: Layout = Layout(), **measures: str) -> Stored:
+        """Write rows to a new folder that no table includes yet, taking their number and the given aggregates."""
+        folder = f"{table.replace('.', '/')}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        if self.draft is not None:
+            self.draft.new_folders.add(folder)
+        return Stored.write(frame, self.root, folder, layout, measures)
 
-    def has(self, table: str) -> bool:
-        """Whether the table has a receipt."""
-        return self._receipt_file(table).exists()
-
-    def read(self, table: str, without: Collection[str] = ()) -> DataFrame:
-        """A finished table, less the slices named in `without`."""
-        receipt = self.receipt(table)
-        if not receipt or set(receipt.get("pending", ())) - set(without):
-            raise UnfinishedTableError(f"{table} has not been written completely in {self.root}")
-        schema = StructType.fromJson(receipt["schema"])
-        rows = self.spark.read.schema(schema).parquet(self.path(table))
-        if without:
-            rows = rows.where(~F.col(receipt["slice_by"][0]).isin(*without))
-        return rows.select(*map(quoted, schema.names)) if receipt["slice_by"] else rows
+    def adopt(self, table: str, written: Stored, instead_of: Stored | None = None) -> Figures:
+        """Make written folders the whole table, or put them in the place of a part of it. Returns their figures."""
+        whole = written if instead_of is None else self.stored(table).exchanging(instead_of, written)
+        self.enter({table: asdict(whole)})
+        return written.figures
 
     def write(
         self,
         table: str,
         frame: DataFrame,
-        slice_by: Sequence[str] = (),
-        version: str | None = None,
-        expected_rows: int = 0,
-        **measures: str,
-    ) -> Figures:
-        """Replace a table. Returns the `rows` written and the given aggregates over them."""
-        figures = _overwrite(frame, self.path(table), slice_by, "static", measures, expected_rows)
-        self._note(table, frame, slice_by, version, figures=figures)
-        return figures
-
-    def replace_slices(
-        self,
-        table: str,
-        frame: DataFrame,
-        slice_by: Sequence[str],
-        slices: Collection[str],
-        version: str | None = None,
+        layout: Layout = Layout(),
+        replacing: Collection[str] | None = None,
         **measures: str,
     ) -> Figures:
-        """Make `frame` the whole content of the given values of the first slice column.
+        """Replace a table, or only the slices named in `replacing`. Rows of any other slice are added to it.
 
-        Other slices are not touched. A named slice for which the frame has no rows is emptied.
+        Returns the `rows` written and the given aggregates over them.
         """
-        column, *nested = slice_by
-        left_pending = sorted(set(self.receipt(table).get("pending", ())) - set(slices))
-        self._note(table, frame, slice_by, version, pending=[*left_pending, *slices])
-        measures["slices"] = f"collect_set(string({column}))"
-        figures = _overwrite(frame, self.path(table), slice_by, "dynamic", measures)
-        for emptied in set(slices) - set(figures["slices"]):
-            folder = Location(self.spark, f"{self.path(table)}/{column}={emptied}")
-            if folder.exists():
-                _overwrite(frame.drop(column).limit(0), folder.path, nested, "static", {})
-        self._note(table, frame, slice_by, version, pending=left_pending)
-        return figures
+        outgoing = self.stored(table).of_slices(replacing) if replacing is not None and self.has(table) else None
+        return self.adopt(table, self.write_aside(table, frame, layout, **measures), outgoing)
+
+    def append(self, table: str, frame: DataFrame, layout: Layout = Layout(), **measures: str) -> Figures:
+        """Add rows to a table, which is created if need be."""
+        return self.write(table, frame, layout, (), **measures)
+
+    def unused(self, folders: Collection[str] | None = None) -> list[str]:
+        """Those of the written folders, by default of all, that no table includes any longer, or ever did."""
+        tables = {name: Stored(**entry) for name, entry in self.manifest().items() if "." in name}
+        if folders is None:
+            homes = (table.replace(".", "/") for table in tables)
+            listed = ((home, Location(self.spark, f"{self.root}/{home}").folders()) for home in homes)
+            folders = [f"{home}/{name}" for home, names in listed for name in names]
+        return sorted(set(folders).difference(*(stored.written_folders() for stored in tables.values())))
 
-    def store(
-        self, table: str, frame: DataFrame, slice_by: Sequence[str], slices: Collection[str] | None, **measures: str
-    ) -> Figures:
-        """Replace the named slices, or the whole table if `slices` is None."""
-        if slices is None:
-            return self.write(table, frame, slice_by, **measures)
-        return self.replace_slices(table, frame, slice_by, slices, **measures)
+    def register_tables(self) -> list[str]:
+        """Enter the tables, as they are now, in the session's catalog: `select * from curated.edge`.
 
-    def append(self, table: str, frame: DataFrame) -> None:
-        """Add rows to a table without slices. Unlike the other writes, repeating it adds them again."""
-        frame.write.mode("append").parquet(self.path(table))
-        self._note(table, frame, (), None)
+        Fails if the catalog has another table of the same name.
+        """
+        # The catalog would resolve a relative path against its own folder.
+        pinned, catalog, root = self.snapshot(), self.spark.catalog, Location(self.spark, self.root).qualified()
+        label = f"flowledger table in {root}"
+        for layer in LAYERS:
+            self.spark.sql(f"create database if not exists {layer} location '{root}/_catalog/{layer}'")
+        for table in pinned.tables():
+            # Our own entry is for an external table, so dropping it to renew it touches no file.
+            if catalog.tableExists(table) and catalog.getTable(table).description == label:
+                self.spark.sql(f"drop table {table}")
+            pinned.stored(table).register(self.spark, root, table, label)
+        return pinned.tables()
 
 
 def checked(job: Callable) -> Callable:
-    """Decorate a job whose first argument is a warehouse, so that no table it writes is read if it stops."""
+    """Decorate a job whose first argument is a warehouse, so that it runs as one transaction."""
 
     @wraps(job)
     def run(warehouse: Warehouse, *arguments, **options):
-        with warehouse.on_approval() as draft:
+        with warehouse.transaction() as draft:
             return job(draft, *arguments, **options)
 
     return run
-
-
-def quoted(column: str) -> str:
-    """A column name, whatever its characters, as Spark SQL reads it."""
-    return "`" + column.replace("`", "``") + "`"
-
-
-def _overwrite(
-    frame: DataFrame, path: str, slice_by: Sequence[str], mode: str, measures: dict[str, str], expected_rows: int = 0
-) -> Figures:
-    counted, figures = observed(frame, **measures)
-    options = {"partitionOverwriteMode": mode, "parquet.page.row.count.limit": PAGE_ROWS}
-    options |= file_options(frame.sparkSession, expected_rows)
-    counted.write.mode("overwrite").options(**options).partitionBy(*slice_by).parquet(path)
-    return figures()

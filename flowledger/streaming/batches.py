@@ -1,228 +1,190 @@
 """Exactly-once micro-batches on plain Parquet tables.
 
-After a failure, the last batch runs again over the same messages. Two habits make that harmless:
-
-* A batch appends by writing lots named after itself, so a repeat overwrites its own rows.
-* Whatever a batch computes from a table that it also changes is staged first. A repeat
-  finds the staged rows and publishes them again, instead of applying the change twice.
+A batch is one transaction of the warehouse: its rows, the network that follows from them and the job's new
+position are published together or not at all. A batch that Spark runs again after it was published is known by its
+message ids, like any other repeated delivery, and adds nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flowledger.errors import UnfinishedTableError, UsageError
+from flowledger.errors import JobStopped, UsageError
 from flowledger.operators.joins import footprint
-from flowledger.plans.build import UNBUILT, BuildProgress
-from flowledger.plans.silver import GAP_LOT_SUFFIX, LOT
-from flowledger.session import side_by_side
-from flowledger.sources.scratch import Figures, measure
+from flowledger.plans.build import FEED_NOTES, generation
+from flowledger.plans.lots import clustered
+from flowledger.session import session_settings, side_by_side
+from flowledger.sources.scratch import Figures, observed, temporary_spool
+from flowledger.sources.stored import Layout
 from flowledger.sources.warehouse import Warehouse
+from flowledger.streaming.compaction import Housekeeper
+from flowledger.streaming.memory import STATE_SETTINGS, Memory, Recollection
 
-ONE_FILE_ROWS = 250_000
-# A history of no more than this many batches is scanned sooner than it is searched.
-SHORT_HISTORY_BATCHES = 4
-COMPACTION_FILE = "compaction.json"
-
-
-def pending_compaction(warehouse: Warehouse, generation: str | None = None) -> dict | None:
-    """The table that a compaction has begun to write back, unless the warehouse has been rebuilt since."""
-    pending = warehouse.progress(COMPACTION_FILE).read_json() or {}
-    generation = generation or BuildProgress(warehouse).generation
-    return pending if pending.get("version", "").startswith(f"{generation}/") else None
-
-
-class Journal:
-    """How far a job has read its feed. It starts afresh when the money flows have been rebuilt."""
-
-    def __init__(self, warehouse: Warehouse, name: str):
-        build = BuildProgress(warehouse)
-        if build.unfinished:
-            raise UnfinishedTableError(f"a build or restatement has yet to write {', '.join(build.unfinished)}")
-        if pending := pending_compaction(warehouse, build.generation):
-            raise UnfinishedTableError(f"a compaction has yet to write {pending['table']}; run it again")
-        self._name = name
-        self._file = warehouse.progress(f"{name}.json")
-        self.generation = build.generation
-        saved = self._file.read_json() or {}
-        saved = saved if saved.get("generation") == self.generation else {}
-        self.owner: str | None = saved.get("owner")
-        self.started_batch: int = saved.get("started_batch", -1)
-        self.finished_batch: int = saved.get("finished_batch", -1)
-        self.last_message_id: int | None = saved.get("last_message_id")
-        self.messages_read: int = saved.get("messages_read", 0)
-        # Where the batch of an unfinished timer run ends.
-        self.claimed_message_id: int | None = saved.get("claimed_message_id")
-
-    def save(self) -> None:
-        self._file.write_json({name: value for name, value in vars(self).items() if not name.startswith("_")})
-
-    def take_over(self, owner: str) -> None:
-        """Jobs that share tables number their batches apart, so only one may feed a warehouse."""
-        if self.owner not in (None, owner):
-            raise UsageError(f"this warehouse is fed by {self.owner}; {owner} needs its own, or a rebuild")
-        self.owner = owner
-
-    def start(self, number: int) -> None:
-        """Record that the next batch is about to change tables."""
-        if number != self.finished_batch + 1:
-            raise UnfinishedTableError(f"the warehouse lacks the batches before {number}; restart the stream")
-        self.started_batch = number
-        self.save()
-
-    def stop_if_unfinished(self) -> None:
-        """Repeating a batch publishes what it staged, and so would undo or double whatever ran in between."""
-        if self.started_batch > self.finished_batch:
-            raise UnfinishedTableError(f"the {self._name} job has to finish batch {self.started_batch} first")
-
-    def has_passed(self, message_id: int | None) -> bool:
-        """Whether finished batches have read this far."""
-        return None not in (message_id, self.last_message_id) and message_id <= self.last_message_id
-
-    def finish(self, last_message_id: int | None, messages: int) -> None:
-        """Record that the started batch, which ended with this message if it had any, is wholly written."""
-        if last_message_id is not None and not self.has_passed(last_message_id):
-            self.last_message_id = last_message_id
-        self.messages_read += messages
-        self.finished_batch, self.claimed_message_id = self.started_batch, None
-        self.save()
 
+@dataclass(frozen=True)
+class Position:
+    """How far a job has read its feed, and which tables it has written."""
 
-def written_by_feed(warehouse: Warehouse, table: str, generation: str | None = None) -> bool:
-    """Whether a feed job has written the table since the warehouse was last built."""
-    generation = generation or BuildProgress(warehouse).generation
-    return warehouse.receipt(table).get("version", "").startswith(f"{generation}/")
+    owner: str
+    batches: int = 0
+    last_message_id: int | None = None
+    tables: list[str] = field(default_factory=list)
 
+    def has_passed(self, message_id: int | None) -> bool:
+        return None not in (message_id, self.last_message_id) and message_id <= self.last_message_id
 
-def clustered(rows: DataFrame, order: Sequence[str], most_rows: int) -> DataFrame:
-    """Rows laid out so that each lot is written in this order, and a key lies in one page of one file."""
-    dealt = rows.coalesce(1) if most_rows <= ONE_FILE_ROWS else rows.repartitionByRange(*LOT, *order)
-    return dealt.sortWithinPartitions(*LOT, *order)
+    def after(self, message_id: int | None, tables: Sequence[str]) -> Position:
+        """The position after a batch that ended with this message, if it had any, and wrote these tables."""
+        last = self.last_message_id if message_id is None or self.has_passed(message_id) else message_id
+        return Position(self.owner, self.batches + 1, last, sorted({*self.tables, *tables}))
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One batch of messages, and the repeatable ways in which it may write."""
+    """One batch of messages, and the unpublished warehouse to which it writes."""
 
     warehouse: Warehouse
-    job: str
-    generation: str
-    number: int
+    lot: str
     messages: DataFrame
     rows: int
     # A bound, in bytes, on any narrow table with at most one row per message.
     size: int
     # The batch's least message id, if an earlier batch already got that far.
     redelivered_from: int | None
-    # Whether the warehouse holds built facts, or many more messages than this batch.
-    has_long_history: bool
-
-    @property
-    def lot(self) -> str:
-        return f"{self.job}-{self.number}"
-
-    @property
-    def lots(self) -> list[str]:
-        return [self.lot, self.lot + GAP_LOT_SUFFIX]
-
-    @property
-    def version(self) -> str:
-        return f"{self.generation}/{self.job}/{self.number}"
+    recalled: Recollection | None
 
     def earlier(self, *tables: str) -> list[DataFrame]:
         """What earlier batches appended: a frame for each of the tables that they wrote to."""
-        written = (table for table in tables if self.number and written_by_feed(self.warehouse, table, self.generation))
-        return [self.warehouse.read(table, without=self.lots) for table in written]
+        return [self.warehouse.read(table) for table in tables if self.warehouse.has(table)]
 
-    def append(self, table: str, rows: DataFrame, slice_by: Sequence[str] = (), order: Sequence[str] = ()) -> None:
-        """Add rows as this batch's lots, clustered by `order`. The first append after a build replaces the table."""
+    def append(
+        self, table: str, rows: DataFrame, slice_by: Sequence[str] = (), order: Sequence[str] = (), **measures: str
+    ) -> Figures:
+        """Add rows as this batch's lot, unless they name their own, clustered by `order`."""
         rows = rows if "lot" in rows.columns else rows.selectExpr("*", f"'{self.lot}' as lot")
-        rows = clustered(rows, order, self.rows) if order else rows
-        if written_by_feed(self.warehouse, table, self.generation):
-            self.warehouse.replace_slices(table, rows, [*LOT, *slice_by], self.lots, self.version)
-        else:
-            self.warehouse.write(table, rows, [*LOT, *slice_by], self.version)
-
-    def stage(self, name: str, compute: Callable[[], DataFrame], **measures: str) -> tuple[DataFrame, Figures]:
-        """Compute and store rows once for this batch. The next batch reuses the space."""
-        table = f"staging.{self.job}_{name}"
-        if self.warehouse.receipt(table).get("version") != self.version:
-            self.warehouse.write(table, compute(), version=self.version, **measures)
-        return self.warehouse.read(table), self.warehouse.figures(table)
+        rows = clustered(rows, ["lot", *order], self.rows) if order else rows
+        return self.warehouse.append(table, rows, Layout(["lot", *slice_by]), **measures)
 
 
 class FeedJob(ABC):
     """Applies batches of messages to a warehouse, from a stream or on a timer."""
 
-    # Jobs that write the same tables share a name, and with it their journal and their lots.
+    # Jobs that write the same tables share a name, and with it their position and their lots.
     name: str
-    # The names of other jobs that change tables which this one uses.
-    takes_turns_with: tuple[str, ...] = ()
+    # The keyed state that is asked about each batch's messages, if the job needs any.
+    memory: Memory | None = None
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.title = type(self).__name__
+        self._housekeeper = Housekeeper(warehouse)
+        self._stop: JobStopped | None = None
 
     @abstractmethod
     def handle(self, batch: Batch) -> None:
-        """Write what follows from a batch, in such a way that doing so twice changes nothing."""
+        """Write what follows from a batch to the batch's warehouse."""
 
-    def journal(self) -> Journal:
-        return Journal(self.warehouse, self.name)
-
-    def apply(self, messages: DataFrame, number: int, mode: str = "stream") -> None:
-        """Handle a batch and record it as done. A batch that is already recorded is skipped."""
-        journal = self.journal()
-        journal.take_over(f"{self.title} ({mode})")
-        if number <= journal.finished_batch:
-            return
-        for name in self.takes_turns_with:
-            Journal(self.warehouse, name).stop_if_unfinished()
-
-        text_columns = (column for column, data_type in messages.dtypes if data_type == "string")
-        span = measure(messages, first="min(message_id)", last="max(message_id)", size=footprint(*text_columns))
-        repeats_from = span["first"] if journal.has_passed(span["first"]) else None
-        is_long = journal.generation != UNBUILT or journal.messages_read > SHORT_HISTORY_BATCHES * span["rows"]
-        place = self.warehouse, self.name, journal.generation, number
-        journal.start(number)
-        self.handle(Batch(*place, messages, span["rows"], span["size"], repeats_from, is_long))
-        journal.finish(span["last"], span["rows"])
+    def position(self, warehouse: Warehouse | None = None) -> Position:
+        """Stops if another kind of job has fed these tables, since each keeps different ones complete."""
+        position = Position(**(warehouse or self.warehouse).entry(FEED_NOTES + self.name) or {"owner": self.title})
+        if position.owner != self.title:
+            raise UsageError(f"this warehouse is fed by {position.owner}; {self.title} needs its own, or a rebuild")
+        return position
 
     def start(
-        self, stream: DataFrame, every: str | None = None, meanwhile: Callable[[], None] = lambda: None
+        self,
+        stream: DataFrame,
+        every: str,
+        meanwhile: Callable[[], None] = lambda: None,
+        source: str = "stream",
     ) -> StreamingQuery:
-        """Consume a stream: continuously with a batch `every` interval, or else up to its present end.
+        """Consume a stream, with a batch `every` interval, such as '5 minutes'.
 
-        `meanwhile` runs beside each batch, a time in which the stream does not look for input.
+        `meanwhile` runs beside each batch, a time in which the stream does not look for input. A stream from
+        somewhere else than before needs another `source` name, and is then read from its start.
         """
-
-        def on_batch(messages: DataFrame, number: int) -> None:
-            side_by_side(self.warehouse.spark, lambda: self.apply(messages, number), meanwhile)
-
-        progress = self.warehouse.progress(f"{self.name}-{self.journal().generation}")
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress.path)
-        return writer.trigger(**trigger).start()
+        warehouse, built, self._stop = self.warehouse, generation(self.warehouse), None
+        self.position()
+        progress, settings = f"{self.name}-{source}-{built}", {}
+        if self.memory:
+            (stream, progress), settings = self.memory.attach(warehouse, stream, source), STATE_SETTINGS
+
+        def on_batch(rows: DataFrame, _: int) -> None:
+            try:
+                side_by_side(warehouse.spark, lambda: self._commit(rows, built, progress), meanwhile)
+            except JobStopped as stop:
+                self._stop = stop
+                raise
+
+        writer = stream.writeStream.foreachBatch(on_batch).outputMode("update").trigger(processingTime=every)
+        with session_settings(stream.sparkSession, settings):
+            return writer.start(checkpointLocation=warehouse.progress(f"{progress}/checkpoint").path)
+
+    def wait_for(self, query: StreamingQuery, until_idle: bool = False) -> None:
+        """Wait until a started query ends, or has nothing left to read. Raises what stopped the job, if anything."""
+        wait = query.processAllAvailable if until_idle else query.awaitTermination
+        try:
+            wait()
+        except StreamingQueryException as failure:
+            raise self._stop or failure from None
+        finally:
+            query.stop()
+
+    def drain(self, stream: DataFrame, meanwhile: Callable[[], None] = lambda: None, source: str = "stream") -> None:
+        """Consume a stream until it has nothing more, and the job's memory has taken in the last batch too."""
+        self.wait_for(self.start(stream, "0 seconds", meanwhile, source), until_idle=True)
+
+    def apply(self, messages: DataFrame) -> None:
+        """Handle messages as one batch. A job with a memory passes them through an inbox, since that takes a stream."""
+        warehouse, built = self.warehouse, generation(self.warehouse)
+        if self.memory is None:
+            self._commit(messages, built, None)
+            return
+        self.position()
+        inbox = warehouse.progress(f"{self.name}-inbox-{built}").path
+        messages.write.parquet(f"{inbox}/{uuid.uuid4().hex}")
+        stream = warehouse.spark.readStream.schema(messages.schema).option("recursiveFileLookup", True).parquet(inbox)
+        self.drain(stream, source="inbox")
 
     def catch_up(self, log: DataFrame, up_to: int | None = None) -> bool:
-        """One timer run over a message log: handle the messages after the stored position, as one batch.
-
-        The end of the batch is stored before any write, so that a run which stops midway is
-        repeated over exactly the same messages. Returns whether there were any.
-        """
-        journal = self.journal()
-        journal.take_over(f"{self.title} (timer)")
-        unread = log if journal.last_message_id is None else log.where(f"message_id > {journal.last_message_id}")
-        if journal.claimed_message_id is None:
-            offered = unread if up_to is None else unread.where(f"message_id <= {up_to}")
-            journal.claimed_message_id = measure(offered, last="max(message_id)")["last"]
-            if journal.claimed_message_id is None:
-                return False
-            journal.save()
-        self.apply(unread.where(f"message_id <= {journal.claimed_message_id}"), journal.finished_batch + 1, "timer")
+        """One timer run over a message log: `apply` those after the stored position. Returns whether there were any."""
+        last_read = self.position().last_message_id
+        unread = log if last_read is None else log.where(f"message_id > {last_read}")
+        unread = unread if up_to is None else unread.where(f"message_id <= {up_to}")
+        if unread.isEmpty():
+            return False
+        self.apply(unread)
         return True
+
+    def _commit(self, rows: DataFrame, built: str, progress: str | None) -> None:
+        """The stream's plan must run exactly once, so its rows are stored before anything is derived from them."""
+        is_message = Memory.IS_MESSAGE if self.memory else "true"
+        text_columns = (column for column, data_type in rows.dtypes if data_type == "string")
+        rows, figures = observed(
+            rows,
+            messages=f"count_if({is_message})",
+            first="min(message_id)",
+            last="max(message_id)",
+            size=footprint(*text_columns, where=is_message),
+            pages=Memory.PAGES_READ if self.memory else "max(0)",
+        )
+        with temporary_spool(rows, self.warehouse.spark) as rows, self.warehouse.transaction() as draft:
+            span, position = figures(), self.position(draft)
+            if generation(draft) != built:
+                raise UsageError("the warehouse has been rebuilt; start the feed job again")
+            if position.batches and not span["messages"]:
+                return
+            messages, recalled = Memory.split(draft, rows, span["pages"], progress) if self.memory else (rows, None)
+            lot = f"{self.name}-{position.batches}"
+            repeats_from = span["first"] if position.has_passed(span["first"]) else None
+            self.handle(Batch(draft, lot, messages, span["messages"], span["size"], repeats_from, recalled))
+            position = position.after(span["last"], [name for name in draft.draft.changed if "." in name])
+            draft.enter({FEED_NOTES + self.name: asdict(position)})
+        self._housekeeper.after_batch(position.batches, position.tables, draft.draft.new_folders)

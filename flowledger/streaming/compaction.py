@@ -1,87 +1,124 @@
-"""Merging the lots that feed batches leave behind, so that later batches list and open few files.
+"""Tiered compaction of the folders that feed batches leave behind, so that tables keep few files.
 
-A table's rows are staged in one lot per month, counted, and only then written back. While a table is being
-written back, a note says so: feed jobs refuse to run, and the next compaction starts by finishing it.
+New batch lots are filed under their months, beside the folders that those months already have. Folders of one slice
+are merged only once `FAN_IN` of them are of about the same size, and large ones never. A row is therefore rewritten
+a handful of times in all, and a month that gets no new rows keeps its files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.functions.instants import month_label
 from flowledger.operators.facts import FEED
+from flowledger.plans import gold, lots, month_totals, silver
 from flowledger.plans.accounting import reconcile
-from flowledger.plans.silver import GAP_LOT_SUFFIX
+from flowledger.session import for_each
 from flowledger.sources.files import Location
 from flowledger.sources.scratch import small_frame
-from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming import month_close, payments, rates
-from flowledger.streaming.batches import COMPACTION_FILE, Journal, clustered, pending_compaction, written_by_feed
-from flowledger.streaming.upsert import partner_order
+from flowledger.sources.stored import Layout, Stored
+from flowledger.sources.warehouse import Warehouse, checked
+from flowledger.streaming import tables
 
-STAGED_TABLE = "staging.compaction"
-MERGED_LOT_PREFIX = "merged-"
+FAN_IN = 4
+# Folders of up to about this size share the lowest tier, and those of the greatest size are left alone.
+SMALLEST_TIER_BYTES = 2**20
+GREATEST_BYTES = 2**30
+BATCHES_PER_COMPACTION = 16
 
-# The tables that batches append to, and the order in which later batches search them.
+# The tables that batches append to, and the order in which their rows are stored.
 APPENDED_TABLES = {
-    payments.LANDED_TABLE: ["stream", "month_slice", "message_id"],
-    FEED.live_table: payments.NATURAL_KEY,
-    FEED.promoted_table: partner_order(FEED),
-    FEED.quarantine_table: partner_order(FEED),
-    payments.SET_ASIDE_TABLE: ["message_id"],
-    month_close.TOO_LATE_TABLE: ["message_id"],
-    rates.FAULTY_MESSAGE_TABLE: ["message_id"],
-    payments.LEDGER_TABLE: ["stream", "outcome"],
+    tables.LANDED_TABLE: ["message_id"],
+    FEED.live_table: ["message_id"],
+    FEED.promoted_table: lots.partner_order(FEED),
+    FEED.quarantine_table: lots.partner_order(FEED),
+    silver.FEED_SET_ASIDE_TABLE: ["message_id"],
+    month_totals.TOO_LATE_TABLE: ["message_id"],
+    tables.FAULTY_MESSAGE_TABLE: ["message_id"],
+    tables.LEDGER_TABLE: ["stream", "outcome"],
+    tables.JOURNAL_TABLE: ["received_on", "focal_company_id", "counterpart_id"],
+    gold.UNMATCHED_TABLE: ["fact_id"],
+    gold.NODE_TABLE: ["node_id"],
 }
 
 
-def compact(warehouse: Warehouse) -> DataFrame:
-    """Rewrite each feed table that has new lots. Returns its `table`, `rows`, `lots_before` and `lots_after`.
+@checked
+def compact(warehouse: Warehouse, only: Collection[str] = tuple(APPENDED_TABLES)) -> DataFrame:
+    """Compact the feed tables. Returns each changed `table`, its `rows_written`, `folders_before` and `folders_after`.
 
-    No row changes but for its lot, and the feed jobs go on where they were. They must not be running, nor have
-    a batch unfinished. A run that stops midway is completed by running it again.
+    No row changes but for its lot, except that released fees are struck off the unmatched table. A run that stops
+    has changed nothing.
     """
-    if pending := pending_compaction(warehouse):
-        _write_back(warehouse, **pending)
-    for job in (payments.Landing, payments.Intake, rates.RateRefresh):
-        Journal(warehouse, job.name).stop_if_unfinished()
-    report = []
-    for table in APPENDED_TABLES:
-        lots = _lots(warehouse, table)
-        if written_by_feed(warehouse, table) and not all(lot.startswith(MERGED_LOT_PREFIX) for lot in lots):
-            rows = _merge_lots(warehouse, table)
-            report.append((table, rows, len(lots), len(_lots(warehouse, table))))
-    return small_frame(warehouse.spark, report, "table string, rows bigint, lots_before int, lots_after int")
-
-
-def _lots(warehouse: Warehouse, table: str) -> list[str]:
-    folders = Location(warehouse.spark, warehouse.path(table)).folders()
-    return [folder.removeprefix("lot=") for folder in folders if folder.startswith("lot=")]
-
-
-def _merged_lot(rows: DataFrame) -> Column:
-    """By month, so that a revised rate rewrites little. Facts that fell into a gap in the rates stay apart."""
-    month = month_label(FEED.layout.date) if FEED.layout.date in rows.columns else F.lit(None)
-    suffix = F.when(F.expr(rates.IN_GAP_LOT), GAP_LOT_SUFFIX)
-    return F.concat_ws("", F.lit(MERGED_LOT_PREFIX), F.coalesce(month, F.lit("undated")), suffix)
-
-
-def _merge_lots(warehouse: Warehouse, table: str) -> int:
-    receipt, stored = warehouse.receipt(table), warehouse.read(table)
-    staged = warehouse.write(STAGED_TABLE, stored.withColumn("lot", _merged_lot(stored)))
-    reconcile(f"compacting {table}", staged, {"rows": stored.count()})
-    pending = {"table": table, "slice_by": receipt["slice_by"], "version": receipt["version"]}
-    warehouse.progress(COMPACTION_FILE).write_json(pending)
-    _write_back(warehouse, **pending)
-    return staged["rows"]
-
-
-def _write_back(warehouse: Warehouse, table: str, slice_by: Sequence[str], version: str) -> None:
-    expected = warehouse.figures(STAGED_TABLE)
-    rows = clustered(warehouse.read(STAGED_TABLE), APPENDED_TABLES[table], expected["rows"])
-    with warehouse.on_approval() as draft:
-        reconcile(f"compacting {table}", draft.write(table, rows, slice_by, version), expected)
-    warehouse.progress(COMPACTION_FILE).write_json({})
+
+    def tidy(table: str) -> tuple:
+        before = warehouse.stored(table)
+        new_lots = [lot for lot in before.slices if before.slice_by[:1] == ["lot"] and not lot.startswith(lots.MERGED)]
+        rows = _rewrite(warehouse, table, before.of_slices(new_lots))
+        while (crowded := _crowded(warehouse, warehouse.stored(table))).folders:
+            rows += _rewrite(warehouse, table, crowded)
+        return table, rows, len(before.folders), len(warehouse.stored(table).folders)
+
+    if gold.UNMATCHED_TABLE in only:
+        gold.apply_settlements(warehouse)
+    report = for_each(warehouse.spark, tidy, (table for table in APPENDED_TABLES if table in only and warehouse.has(table)))
+    schema = "table string, rows_written bigint, folders_before int, folders_after int"
+    return small_frame(warehouse.spark, [row for row in report if row[1]], schema)
+
+
+def _crowded(warehouse: Warehouse, stored: Stored) -> Stored:
+    """For each slice, the folders of its lowest full tier."""
+    by_slice, chosen = defaultdict(list), []
+    for folder, name in stored.folders.items():
+        by_slice[name].append(folder)
+    for folders in (folders for folders in by_slice.values() if len(folders) >= FAN_IN):
+        tiers = defaultdict(list)
+        for folder in folders:
+            if (size := Location(warehouse.spark, f"{warehouse.root}/{folder}").size()) < GREATEST_BYTES:
+                tiers[int(math.log(max(size / SMALLEST_TIER_BYTES, 1), FAN_IN))].append(folder)
+        chosen += next((alike for _, alike in sorted(tiers.items()) if len(alike) >= FAN_IN), [])
+    return stored.of_folders(chosen)
+
+
+def _rewrite(warehouse: Warehouse, table: str, outgoing: Stored) -> int:
+    """Write some folders' rows again, as one folder per slice. Stops unless they keep their number."""
+    if not outgoing.folders:
+        return 0
+    rows = outgoing.read(warehouse.spark, warehouse.root)
+    count = rows.count()
+    if FEED.layout.date in rows.columns:
+        rows = lots.filed(rows, FEED)
+    elif "lot" in rows.columns:
+        rows = rows.withColumn("lot", F.lit(f"{lots.MERGED}all"))
+    ordered = lots.clustered(rows, [*outgoing.slice_by, *APPENDED_TABLES[table]], count)
+    written = warehouse.adopt(table, warehouse.write_aside(table, ordered, Layout(outgoing.slice_by)), outgoing)
+    reconcile(f"compacting {table}", written, {"rows": count})
+    return count
+
+
+class Housekeeper:
+    """Compacts a running job's tables between its batches, and removes the folders that it wrote and has replaced.
+
+    They are removed one compaction after they were found unused, which leaves readers time to finish. Folders of
+    any other job or run are never touched; `Warehouse.unused` lists those.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._written: set[str] = set()
+        self._replaced: list[str] = []
+
+    def after_batch(self, batches: int, own_tables: Collection[str], new_folders: Collection[str]) -> None:
+        self._written.update(new_folders)
+        if batches % BATCHES_PER_COMPACTION:
+            return
+        with self._warehouse.transaction() as draft:
+            compact(draft, own_tables)
+        for folder in self._replaced:
+            Location(draft.spark, f"{draft.root}/{folder}").remove()
+        self._written.update(draft.draft.new_folders)
+        self._replaced = self._warehouse.unused(self._written)
+        self._written.difference_update(self._replaced)

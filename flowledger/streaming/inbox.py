@@ -25,14 +25,16 @@ def read_inbox(spark: SparkSession, folder: str, feed: str, max_bytes_per_batch:
     return reader.parquet(str(folder))
 
 
-def _even_steps(rows: DataFrame, column: str, parts: int) -> list[int]:
-    span = measure(rows, first=f"coalesce(min({column}), 0)", last=f"coalesce(max({column}), 0)")
+def cut_points(log: DataFrame, parts: int, column: str = "message_id") -> list[int]:
+    """The values of a column at which all but the last of `parts` even stretches of a log end."""
+    span = measure(log, first=f"coalesce(min({column}), 0)", last=f"coalesce(max({column}), 0)")
     return [span["first"] + (span["last"] - span["first"]) * part // parts for part in range(1, parts)]
 
 
-def cut_points(log: DataFrame, parts: int) -> list[int]:
-    """The message ids at which all but the last of `parts` even stretches of a log end."""
-    return _even_steps(log, "message_id", parts)
+def stretch(log: DataFrame, cuts: Sequence[int], number: int, column: str = "message_id") -> DataFrame:
+    """One of the stretches, numbered from 0, into which `cut_points` divide a log."""
+    rows = log.where(f"{column} > {cuts[number - 1]}") if number > 0 else log
+    return rows.where(f"{column} <= {cuts[number]}") if number < len(cuts) else rows
 
 
 def arrival_cuts(logs: Sequence[DataFrame], parts: int) -> list[list[int]]:
@@ -43,7 +45,7 @@ def arrival_cuts(logs: Sequence[DataFrame], parts: int) -> list[list[int]]:
     timed = [log.select("message_id", timestamp_ms("received_at").alias("received_ms")) for log in logs]
     last_by = {
         f"cut_{number}": f"coalesce(max(if(received_ms <= {moment}, message_id, null)), min(message_id) - 1, 0)"
-        for number, moment in enumerate(_even_steps(stack(timed), "received_ms", parts))
+        for number, moment in enumerate(cut_points(stack(timed), parts, "received_ms"))
     }
     return [[cuts[name] for name in last_by] for cuts in (measure(log, **last_by) for log in timed)]
 
@@ -65,14 +67,9 @@ class Replay:
 
     def deliver(self) -> None:
         """Put the next stretch, if any is left, into the inbox."""
-        part, stretch = self._delivered, self._log
-        if part > len(self._cuts):
+        if self._delivered > len(self._cuts):
             return
-        if part > 0:
-            stretch = stretch.where(f"message_id > {self._cuts[part - 1]}")
-        if part < len(self._cuts):
-            stretch = stretch.where(f"message_id <= {self._cuts[part]}")
-        stretch.write.parquet(f"{self._inbox.path}/delivery-{part}")
+        stretch(self._log, self._cuts, self._delivered).write.parquet(f"{self._inbox.path}/delivery-{self._delivered}")
         self._delivered += 1
 
 
@@ -86,8 +83,4 @@ def play_to_end(job: FeedJob, stream: DataFrame, replays: Sequence[Replay]) -> N
     def deliver() -> None:
         for_each(job.warehouse.spark, Replay.deliver, replays)
 
-    query = job.start(stream, every="0 seconds", meanwhile=deliver)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    job.drain(stream, meanwhile=deliver)

@@ -1,8 +1,8 @@
-"""Finding a batch's keys among the stored facts without reading them all.
+"""Finding the partners of repriced facts among the stored ones without reading them all.
 
-Feed lots are stored in order of their key, in small pages. A filter on a few ranges that cover the batch's
+Feed lots are stored in order of their key, in small pages. A filter on a few ranges that cover the wanted
 keys reaches the Parquet reader, which then skips every file and page outside them. Ids that rise with time
-fall into a few narrow ranges. Random ids in a large batch cover everything, and then nothing is skipped.
+fall into a few narrow ranges. Many random ids cover everything, and then nothing is skipped.
 """
 
 from __future__ import annotations

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from flowledger.operators.facts import FEED, Stream
+from flowledger.operators.facts import FEED
 from flowledger.operators.joins import stack
-from flowledger.plans import gold, silver
+from flowledger.plans import gold, month_totals, silver
 from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, reconcile_measures
 from flowledger.session import side_by_side
 from flowledger.sources.scratch import measure
 from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming import month_close
 from flowledger.streaming.batches import Batch
+from flowledger.streaming.memory import Memory
+from flowledger.streaming.month_close import closing_writes
 from flowledger.streaming.payments import Pricing, accepted, land
-from flowledger.streaming.rates import IN_GAP_LOT, CurrentRates, RateRefresh, priced_streams, refresh_rates, reprice
-from flowledger.streaming.upsert import Changes, upsert_network
+from flowledger.streaming.postings import post
+from flowledger.streaming.rates import RateRefresh, refresh_rates, reprice
+from flowledger.streaming.upsert import FlowDifferences, follow_revisions, update_network
 
 
 class LateRateRepricing(RateRefresh):
@@ -28,43 +29,29 @@ class LateRateRepricing(RateRefresh):
     They stay under watch once released, because a revision may change or withdraw their point.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.rates = CurrentRates(warehouse)
-
     def handle(self, batch: Batch) -> None:
-        super().handle(batch)
-        streams = priced_streams(self.warehouse)
-        revisions = reprice(batch, batch.messages, streams, self.rates.book(), watched=IN_GAP_LOT)
-        if revisions and self.warehouse.has(gold.FLOW_TABLE):
-            upsert_network(batch, revisions, [silver.read_promoted(self.warehouse, streams)])
+        revisions = reprice(batch.warehouse, refresh_rates(batch, batch.messages), only_waiting=True)
+        update_network(batch.warehouse, follow_revisions(batch.warehouse, revisions))
 
 
 class FlowUpsert(Pricing):
-    """Also upserts each batch's promoted facts into the money flows, and refreshes the network.
+    """Also posts each batch's promoted facts to a journal and to the money flows, and refreshes the network.
 
     It needs the rates and the entity dimension. On a built warehouse it continues from the
     built flows, and fees and transactions find each other whichever way they came in.
     """
 
-    def handle(self, batch: Batch, revisions: Sequence[Changes] = ()) -> None:
-        """Take in the batch's facts. `revisions` to stored facts reach the network in the same step."""
-        messages = self.staged(batch)
-        changes = [Changes.of(FEED.conform(accepted(messages)), batch.size), *revisions]
-        side_by_side(self.warehouse.spark, *self.writes(batch, messages), *self.updates(batch, changes))
+    memory = Memory(partners=True)
 
-    def updates(self, batch: Batch, changes: Sequence[Changes]) -> list[Callable[[], None]]:
-        """The updates that follow from new and repriced facts. They run side by side."""
-        # Opened here, before the batch's writes begin to add to them.
-        stored = [
-            stream.conform(self.warehouse.read(stream.promoted_table, without=batch.lots))
-            for stream in self.streams_before(batch)
-        ]
-        return [lambda: upsert_network(batch, changes, stored)]
+    def handle(self, batch: Batch, revised: Sequence[FlowDifferences] = ()) -> None:
+        """Take in the batch's facts. Differences from `revised` facts reach the network in the same step."""
+        remembered = batch.recalled.entries(batch.warehouse)
+        messages = self.classified(batch)
 
-    def streams_before(self, batch: Batch) -> list[Stream]:
-        """The streams that had facts before the batch. What a failed try of the first batch left does not count."""
-        return [stream for stream in priced_streams(self.warehouse) if stream is not FEED or batch.number > 0]
+        def publish() -> None:
+            update_network(batch.warehouse, [*revised, post(batch, stack(self.promoted(messages)), remembered)])
+
+        side_by_side(batch.warehouse.spark, *self.writes(batch, messages), publish)
 
 
 class LiveWarehouse(FlowUpsert):
@@ -76,29 +63,22 @@ class LiveWarehouse(FlowUpsert):
     It lands the raw messages too, and lists the facts that came too late for their month's totals.
     """
 
-    def __init__(self, warehouse: Warehouse, late_window_days: int = month_close.LATE_WINDOW_DAYS):
+    def __init__(self, warehouse: Warehouse, late_window_days: int = month_totals.LATE_WINDOW_DAYS):
         super().__init__(warehouse)
         self.late_window_days = late_window_days
 
-    def handle(self, batch: Batch, revisions: Sequence[Changes] = ()) -> None:
+    def handle(self, batch: Batch, revised: Sequence[FlowDifferences] = ()) -> None:
         rate_messages = batch.messages.where("rate_message is not null").select("rate_message.*")
         if not rate_messages.isEmpty():
-            refresh_rates(batch, rate_messages)
-            revisions = [*revisions, *reprice(batch, rate_messages, self.streams_before(batch), self.rates.book())]
+            revisions = reprice(batch.warehouse, refresh_rates(batch, rate_messages), only_waiting=False)
+            revised = [*revised, *follow_revisions(batch.warehouse, revisions)]
         payments = batch.messages.where("rate_message is null").drop("rate_message")
-        super().handle(replace(batch, messages=payments), revisions)
+        super().handle(replace(batch, messages=payments), revised)
 
-    def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], None]]:
+    def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], object]]:
         facts = accepted(messages).select(*FEED.layout.columns)
-        return [
-            *super().writes(batch, messages),
-            lambda: land(batch),
-            lambda: month_close.list_too_late(batch, facts, self.late_window_days),
-        ]
-
-    def updates(self, batch: Batch, changes: Sequence[Changes]) -> list[Callable[[], None]]:
-        totals = partial(month_close.revise_totals, batch, changes, self.late_window_days)
-        return [*super().updates(batch, changes), totals]
+        closing = closing_writes(batch, facts, self.promoted(messages), self.late_window_days)
+        return [*super().writes(batch, messages), lambda: land(batch), *closing]
 
 
 def combine_feeds(payments: DataFrame, rates: DataFrame) -> DataFrame:
@@ -107,11 +87,12 @@ def combine_feeds(payments: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def reconcile_network(warehouse: Warehouse) -> None:
-    """Stop unless the published edges and the unmatched facts add up to all promoted facts."""
+    """Stop unless the published edges and the unmatched facts add up to all promoted facts. It reads them all."""
+    warehouse = warehouse.snapshot()
     promoted, published, unmatched = side_by_side(
         warehouse.spark,
-        lambda: measure(silver.read_promoted(warehouse, priced_streams(warehouse)), **FACT_TOTALS),
+        lambda: measure(silver.read_promoted(warehouse, silver.priced_streams(warehouse)), **FACT_TOTALS),
         lambda: measure(warehouse.read(gold.EDGE_TABLE), **FLOW_TOTALS),
-        lambda: measure(warehouse.read(gold.UNMATCHED_TABLE), **FACT_TOTALS),
+        lambda: measure(gold.read_unmatched(warehouse), **FACT_TOTALS),
     )
     reconcile_measures(f"{gold.EDGE_TABLE} and {gold.UNMATCHED_TABLE}", [published, unmatched], promoted)

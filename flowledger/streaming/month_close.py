@@ -1,83 +1,35 @@
-"""Monthly totals that late facts may still revise for a few days after the month has closed."""
+"""A job that closes months: late facts revise a month's totals for a few days, and are set aside after that."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowledger.operators.facts import FEED
-from flowledger.operators.joins import stack
+from flowledger.plans import month_totals
 from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming.batches import Batch, written_by_feed
+from flowledger.streaming.batches import Batch
 from flowledger.streaming.payments import Pricing, accepted
-from flowledger.streaming.upsert import Changes, before_and_after
 
-TOTALS_TABLE = "data_mart.month_total"
-TOO_LATE_TABLE = "data_mart.too_late_fact"
-LATE_WINDOW_DAYS = 7
 
-# Column -> what one fact adds to it.
-_CONTRIBUTIONS = {
-    "on_time_count": "bigint(arrival = 'on_time')",
-    "revision_count": "bigint(arrival = 'revision')",
-    "correction_count": "bigint(arrival = 'revision' and corrects_id is not null)",
-    "too_late_count": "bigint(arrival = 'too_late')",
-    "gbp_at_close": "if(arrival = 'on_time', gbp_amount, 0)",
-    "gbp_final": "if(arrival != 'too_late', gbp_amount, 0)",
-    "gbp_too_late": "if(arrival = 'too_late', gbp_amount, 0)",
-}
-
-
-def _with_arrival(facts: DataFrame, day: str, late_window_days: int) -> DataFrame:
-    """Lateness is decided by each message's own arrival time.
-
-    A watermark would drop late facts unseen, and would make the totals depend on where batches happen to end.
-    """
-    days_after_month = f"datediff(date(received_at), last_day(date({day})))"
-    return facts.selectExpr(
-        "*",
-        f"""case when {days_after_month} <= 0 then 'on_time'
-                 when {days_after_month} <= {late_window_days} then 'revision'
-                 when {days_after_month} > {late_window_days} then 'too_late' end as arrival""",
-    )
-
-
-def list_too_late(batch: Batch, facts: DataFrame, late_window_days: int) -> None:
-    """Write aside those of a batch's new facts that came after the late window."""
-    timed = _with_arrival(facts, FEED.layout.date, late_window_days)
-    batch.append(TOO_LATE_TABLE, timed.where("arrival = 'too_late'").drop("arrival"))
-
-
-def revise_totals(batch: Batch, changes: Sequence[Changes], late_window_days: int) -> None:
-    """Apply new and repriced feed facts to the monthly totals. Facts from the sheets have no arrival to judge."""
-
-    def revised() -> DataFrame:
-        signed = stack(before_and_after(part.facts) for part in changes if "received_at" in part.facts.columns)
-        contributions = (f"sign * {amount} as {column}" for column, amount in _CONTRIBUTIONS.items())
-        timed = _with_arrival(signed, "fact_date", late_window_days)
-        parts = [timed.selectExpr("fact_kind", "trunc(fact_date, 'month') as month", *contributions)]
-        if written_by_feed(batch.warehouse, TOTALS_TABLE, batch.generation):
-            parts.append(batch.warehouse.read(TOTALS_TABLE))
-        totals = stack(parts).groupBy("fact_kind", "month").agg(*(F.sum(name).alias(name) for name in _CONTRIBUTIONS))
-        return totals.where("on_time_count + revision_count + too_late_count > 0")
-
-    totals, _ = batch.stage("month_totals", revised)
-    batch.warehouse.write(TOTALS_TABLE, totals, version=batch.version)
+def closing_writes(batch: Batch, facts: DataFrame, promoted: list[DataFrame], window_days: int) -> list[Callable]:
+    """The writes that add signed, `promoted` facts to the monthly totals, and list those `facts` that are too late."""
+    month_totals.keep_totals(batch.warehouse, window_days)
+    return [
+        lambda: month_totals.revise_totals(batch.warehouse, promoted),
+        lambda: batch.append(month_totals.TOO_LATE_TABLE, month_totals.too_late(batch.warehouse, facts)),
+    ]
 
 
 class MonthClose(Pricing):
     """Also totals the promoted facts by kind and month, and sets aside those that come too late."""
 
-    def __init__(self, warehouse: Warehouse, late_window_days: int = LATE_WINDOW_DAYS):
+    def __init__(self, warehouse: Warehouse, late_window_days: int = month_totals.LATE_WINDOW_DAYS):
         super().__init__(warehouse)
         self.late_window_days = late_window_days
 
-    def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], None]]:
-        promoted = accepted(messages).where("quarantine_reason is null").select(*FEED.layout.columns, "gbp_amount")
-        return [
-            *super().writes(batch, messages),
-            lambda: revise_totals(batch, [Changes.of(FEED.conform(promoted), batch.size)], self.late_window_days),
-            lambda: list_too_late(batch, promoted, self.late_window_days),
-        ]
+    def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], object]]:
+        facts = accepted(messages).where("quarantine_reason is null").select(*FEED.layout.columns, "gbp_amount")
+        closing = closing_writes(batch, facts, self.promoted(messages), self.late_window_days)
+        return [*super().writes(batch, messages), *closing]

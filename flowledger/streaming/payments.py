@@ -8,21 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.functions.instants import month_label
-from flowledger.operators.facts import FEED, STREAMS, apply_rates
+from flowledger.operators.facts import FEED, apply_rates
 from flowledger.operators.joins import having_key, lacking_key, lookup, stack
-from flowledger.plans.silver import in_lot, promoted_rows, quarantined_rows
+from flowledger.plans import lots
+from flowledger.plans.change_log import record_changes, signed
+from flowledger.plans.current_rates import BookShelf
+from flowledger.plans.silver import FEED_SET_ASIDE_TABLE, promoted_rows, quarantined_rows
 from flowledger.session import side_by_side
+from flowledger.sources.scratch import checkpoint
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.batches import Batch, FeedJob
-from flowledger.streaming.key_ranges import KeyRanges
-from flowledger.streaming.rates import CurrentRates
-from flowledger.streaming.upsert import partner_order
+from flowledger.streaming.memory import KEY, Memory
+from flowledger.streaming.tables import LANDED_TABLE, LEDGER_TABLE
 
-LANDED_TABLE = "raw.feed_message"
-SET_ASIDE_TABLE = "live.feed_message_set_aside"
-LEDGER_TABLE = "audit.feed_ledger"
-
-NATURAL_KEY = ("fact_id", "fact_kind")
 IS_VALID = "(fact_id is not null and fact_kind in ('deposit', 'withdrawal', 'fee')) is true"
 
 
@@ -66,59 +64,43 @@ class Landing(FeedJob):
 class Intake(FeedJob):
     """Keeps an append-only table of facts: the first message for each kind and id, however late the rest.
 
-    The table itself is the memory of seen keys, so no watermark has to forget any. In a built
+    The keys that it has seen are kept in keyed state, and no watermark ever forgets one. In a built
     warehouse, the ids of its live facts count as seen too.
     """
 
     name = "payments"
-    takes_turns_with = ("rates",)
+    memory = Memory(partners=False)
 
     def handle(self, batch: Batch) -> None:
-        side_by_side(self.warehouse.spark, *self.writes(batch, self.staged(batch)))
+        side_by_side(batch.warehouse.spark, *self.writes(batch, self.classified(batch)))
 
-    def staged(self, batch: Batch) -> DataFrame:
-        """The classified messages. They are fixed before any table changes, so a repeat classifies them alike."""
-        messages, _ = batch.stage("messages", lambda: self.classify(batch))
-        return messages
+    def classified(self, batch: Batch) -> DataFrame:
+        return checkpoint(self.classify(batch))
 
     def classify(self, batch: Batch) -> DataFrame:
         """The batch's new messages, each with the `outcome` 'accepted', 'resent' or 'rejected'."""
-        messages = first_deliveries(batch, FEED.live_table, SET_ASIDE_TABLE)
-        firsts = self._first_of_unseen_keys(batch).selectExpr("message_id", "true as is_first")
+        claims = batch.messages.where(IS_VALID).selectExpr("fact_kind as stream", "fact_id", "message_id", "0L as stored")
+        per_key = stack([claims, batch.recalled.entries(batch.warehouse).select(*KEY, "stored")]).groupBy(*KEY)
+        per_key = per_key.agg(F.expr("min(message_id) as message_id"), F.expr("sum(stored) as stored"))
+        firsts = per_key.where("stored = 0 and message_id is not null").selectExpr("message_id", "true as is_first")
+        messages = first_deliveries(batch, FEED.live_table, FEED_SET_ASIDE_TABLE)
         return lookup(messages, firsts, ["message_id"], batch.size).selectExpr(
             "* except (is_first)",
             f"case when is_first then 'accepted' when {IS_VALID} then 'resent' else 'rejected' end as outcome",
         )
 
-    def _first_of_unseen_keys(self, batch: Batch) -> DataFrame:
-        """The batch's keys are sent to the stored ones, of which only the pages near them are read."""
-        claims = batch.messages.where(IS_VALID).selectExpr(*NATURAL_KEY, "message_id", "false as is_stored")
-        if stored := self._stored_keys(batch):
-            nearby = stack(stored)
-            if batch.has_long_history:
-                nearby = nearby.where(KeyRanges.covering(claims, "fact_id").hold("fact_id"))
-            taken = having_key(nearby, claims.select(*NATURAL_KEY), batch.size)
-            claims = stack([claims, taken.selectExpr("*", "true as is_stored")])
-        per_key = claims.groupBy(*NATURAL_KEY).agg(
-            F.expr("min(message_id) as message_id"), F.expr("any(is_stored) as is_stored")
-        )
-        return per_key.where("not is_stored")
-
-    def _stored_keys(self, batch: Batch) -> list[DataFrame]:
-        built = [
-            stream.conform(self.warehouse.read(stream.live_table)).withColumnRenamed("stream", "fact_kind")
-            for stream in STREAMS
-            if self.warehouse.has(stream.live_table)
-        ]
-        return [facts.select(*NATURAL_KEY) for facts in (*built, *batch.earlier(FEED.live_table))]
+    def promoted(self, messages: DataFrame) -> list[DataFrame]:
+        """The signed, conformed facts that the classified messages promote: one frame, or none if none is priced."""
+        return []
 
-    def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], None]]:
+    def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], object]]:
         """The writes that follow from the classified messages. They run side by side."""
         facts = accepted(messages).select(*FEED.layout.columns)
         set_aside = messages.where("outcome != 'accepted'").select(*FEED.layout.columns, "outcome")
         return [
-            lambda: batch.append(FEED.live_table, facts, order=NATURAL_KEY),
-            lambda: batch.append(SET_ASIDE_TABLE, set_aside),
+            lambda: batch.append(FEED.live_table, facts),
+            lambda: batch.append(FEED_SET_ASIDE_TABLE, set_aside),
+            lambda: record_changes(batch.warehouse, [signed(FEED.tag(facts), 1)], self.promoted(messages)),
         ]
 
 
@@ -127,20 +109,23 @@ class Pricing(Intake):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.rates = CurrentRates(warehouse)
+        self.rates = BookShelf()
 
     def classify(self, batch: Batch) -> DataFrame:
         """Only a new fact gets an instant, so no rate is looked up for any other message."""
         layout, is_new = FEED.layout, F.expr("outcome = 'accepted'")
         timed = super().classify(batch).withColumn("fx_instant_ms", F.when(is_new, layout.instant()))
-        priced = apply_rates(self.rates.book().match(timed, layout.currency, layout.key), layout)
+        priced = apply_rates(self.rates.book(batch.warehouse).match(timed, layout.currency, layout.key), layout)
         return priced.withColumn("quarantine_reason", F.when(is_new, F.col("quarantine_reason")))
 
-    def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], None]]:
-        facts = in_lot(accepted(messages), F.lit(batch.lot))
+    def promoted(self, messages: DataFrame) -> list[DataFrame]:
+        return [signed(FEED.conform(accepted(messages).where("quarantine_reason is null")), 1)]
+
+    def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], object]]:
+        facts = lots.in_lot(accepted(messages), F.lit(batch.lot))
         return [
             *super().writes(batch, messages),
-            lambda: batch.append(FEED.promoted_table, promoted_rows(facts, FEED), order=partner_order(FEED)),
+            lambda: batch.append(FEED.promoted_table, promoted_rows(facts, FEED), order=lots.partner_order(FEED)),
             lambda: batch.append(FEED.quarantine_table, quarantined_rows(facts, FEED)),
             lambda: batch.append(LEDGER_TABLE, _ledger_entries(messages)),
         ]

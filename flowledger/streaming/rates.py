@@ -9,116 +9,132 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.functions.instants import DAY_MS
-from flowledger.operators.facts import BAD_KEY, FEED, PRICE_COLUMNS, STREAMS, Stream, appraise
+from flowledger.operators import rate_index
+from flowledger.operators.facts import BAD_KEY, PRICE_COLUMNS, Stream, appraise
 from flowledger.operators.joins import footprint, lacking_key, lookup, stack
-from flowledger.operators.rates import UNKNOWN_CURRENCY, RateBook, read_messages, upsert_points
-from flowledger.plans import silver
+from flowledger.operators.rates import POINT_KEY, UNKNOWN_CURRENCY, RateBook, read_messages
+from flowledger.plans import lots, silver
 from flowledger.plans.accounting import reconcile
+from flowledger.plans.current_rates import CURRENT_RATE_TABLE, DIRECTORY_TABLE, current_book, upsert_rates
 from flowledger.session import for_each, side_by_side
-from flowledger.sources.scratch import Figures
+from flowledger.sources.scratch import Figures, measured_checkpoint
 from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming.batches import Batch, FeedJob, clustered, written_by_feed
-from flowledger.streaming.upsert import Changes, partner_order
+from flowledger.streaming.batches import Batch, FeedJob
+from flowledger.streaming.tables import FAULTY_MESSAGE_TABLE
+from flowledger.streaming.upsert import Changes
 
-CURRENT_RATE_TABLE = "core.current_rate"
-FAULTY_MESSAGE_TABLE = "core.rate_message_set_aside"
 CALENDAR_DAYS = 700_000
-IN_GAP_LOT = f"lot like '%{silver.GAP_LOT_SUFFIX}'"
 
 
-class CurrentRates:
-    """A warehouse's rates: those that the rate feed has refreshed, or else the exported ones."""
-
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._version: str | None = None
-        self._book: RateBook | None = None
-
-    def _table(self) -> str:
-        return CURRENT_RATE_TABLE if written_by_feed(self._warehouse, CURRENT_RATE_TABLE) else silver.RATE_TABLE
-
-    def points(self) -> DataFrame:
-        """The rates as a table."""
-        return self._warehouse.read(self._table())
+@dataclass(frozen=True)
+class NewPoints:
+    """The usable messages of a batch, and the cells of the rate index that they fall into."""
 
-    def book(self) -> RateBook:
-        """The rates as a book, indexed again only after their table has changed."""
-        table = self._table()
-        version = self._warehouse.receipt(table).get("version")
-        if self._book is None or version != self._version:
-            self._book, self._version = silver.load_rate_book(self._warehouse, table), version
-        return self._book
+    messages: DataFrame
+    cells: list[str]
 
 
-def refresh_rates(batch: Batch, messages: DataFrame) -> None:
-    """Upsert rate messages into the current rates, which start as the exported ones."""
-    warehouse = batch.warehouse
+def refresh_rates(batch: Batch, messages: DataFrame) -> NewPoints:
+    """Upsert rate messages into the current rates, which start as the exported ones, and write faulty ones aside."""
     classified = read_messages(messages)
-
-    def upserted() -> DataFrame:
-        return upsert_points(CurrentRates(warehouse).points(), classified.where("reason is null"))
-
-    def publish() -> None:
-        points, _ = batch.stage("rates", upserted)
-        warehouse.write(CURRENT_RATE_TABLE, points, version=batch.version)
-
-    faulty = classified.where("reason is not null").drop("rate").distinct()
+    usable, faulty = classified.where("reason is null"), classified.where("reason is not null").drop("rate").distinct()
     for known in batch.earlier(FAULTY_MESSAGE_TABLE):
         faulty = faulty.join(known, "message_id", "left_anti")
-    side_by_side(warehouse.spark, publish, lambda: batch.append(FAULTY_MESSAGE_TABLE, faulty))
+    cells, _ = side_by_side(
+        batch.warehouse.spark,
+        lambda: upsert_rates(batch.warehouse, usable),
+        lambda: batch.append(FAULTY_MESSAGE_TABLE, faulty),
+    )
+    return NewPoints(usable, cells)
 
 
-def priced_streams(warehouse: Warehouse) -> list[Stream]:
-    """The streams whose promoted and quarantined facts the warehouse holds."""
-    built = [stream for stream in STREAMS if warehouse.has(stream.promoted_table)]
-    return [*built, FEED] if written_by_feed(warehouse, FEED.promoted_table) else built
+def file_waiting_facts(warehouse: Warehouse, stream: Stream) -> None:
+    """Move the facts that have fallen into a gap since the last call into the lots of their rate cells."""
+    table = stream.quarantine_table
+    if loose := [lot for lot in warehouse.stored(table).slices if lot.endswith(lots.GAP) and not lots.cell_of_lot(lot)]:
+        waiting = lots.filed(warehouse.read(table, loose), stream)
+        count = waiting.count()
+        ordered = lots.clustered(waiting, ["lot", stream.layout.date, stream.layout.key], count)
+        reconcile(f"filing {table}", warehouse.write(table, ordered, lots.BY_LOT, loose), {"rows": count})
 
 
-def reprice(
-    batch: Batch, messages: DataFrame, streams: Sequence[Stream], book: RateBook, watched: str = "true"
-) -> list[Changes]:
-    """After `refresh_rates`, price the `watched` facts again and move each to where it now belongs.
+def reprice(warehouse: Warehouse, points: NewPoints, only_waiting: bool) -> list[Changes]:
+    """After `refresh_rates`, price again the facts that the new points bear on, and move each to where it belongs.
 
-    Only facts that the messages can bear on are looked at: those of their currencies, from their first
-    start to the start that follows their last. Returns the changes of each stream that has any.
+    With `only_waiting`, those are facts that fell into a gap, whether or not they have since been released, and only
+    the lots of the points' own cells are opened. Returns the changes of each stream that has any.
     """
+    streams = silver.priced_streams(warehouse)
+    if not points.cells or not streams:
+        return []
+    (spans, extent), book, _ = side_by_side(
+        warehouse.spark,
+        lambda: _spans(warehouse, points),
+        lambda: current_book(warehouse, points.cells),
+        lambda: for_each(warehouse.spark, lambda stream: file_waiting_facts(warehouse, stream), streams * only_waiting),
+    )
+    revisions = for_each(warehouse.spark, _Repricing(warehouse, book, only_waiting, spans, extent).apply, streams)
+    return [changes for changes in revisions if changes is not None]
 
-    def spans() -> DataFrame:
-        starts = read_messages(messages).where("reason is null").groupBy("currency")
-        starts = starts.agg(F.expr("min(valid_from_ms) as from_ms"), F.expr("max(valid_from_ms) as last_ms"))
-        points = batch.warehouse.read(CURRENT_RATE_TABLE).join(starts, "currency").groupBy("currency", "from_ms")
-        return points.agg(F.expr(f"min(if(valid_from_ms > last_ms, valid_from_ms, {2**63 - 1})) as till_ms"))
 
-    touched = batch.stage("spans", spans, from_ms="min(from_ms)", till_ms="max(till_ms)", size=footprint("currency"))
-    repricing = _Repricing(batch, book, watched, *touched)
-    revisions = for_each(batch.warehouse.spark, repricing.apply, streams if repricing.extent["rows"] else [])
-    return [changes for changes in revisions if changes is not None]
+def _spans(warehouse: Warehouse, points: NewPoints) -> tuple[DataFrame, Figures]:
+    """Per cell and currency, the time from its first new point to the start that follows its last. None overlap."""
+    stored = warehouse.read(CURRENT_RATE_TABLE, points.cells).join(points.messages, POINT_KEY, "left_semi")
+    within = stored.groupBy("cell", "currency").agg(
+        F.expr("min(valid_from_ms) as from_ms"), F.expr("max_by(next_ms, valid_from_ms) as next_ms")
+    )
+    following = warehouse.read(DIRECTORY_TABLE).selectExpr(
+        "cell", "currency", "lead(valid_from_ms) over (partition by currency order by valid_from_ms) as next_cell_ms"
+    )
+    spans = within.join(following, ["cell", "currency"]).selectExpr(
+        "cell", "currency", "from_ms", f"coalesce(next_ms, next_cell_ms, {2**63 - 1}) as till_ms"
+    )
+    return measured_checkpoint(
+        spans.select(
+            "*",
+            rate_index.cell_of("currency", F.col("till_ms") - 1).alias("last_cell"),
+            F.expr("from_ms = min(from_ms) over (partition by currency) as is_first"),
+        ),
+        from_ms="min(from_ms)",
+        till_ms="max(till_ms)",
+        cells="collect_set(array(cell, last_cell))",
+        size=footprint("currency"),
+    )
 
 
 @dataclass(frozen=True)
 class _Repricing:
-    batch: Batch
+    warehouse: Warehouse
     book: RateBook
-    watched: str
-    # Per currency, the span that may have changed; and the figures of all spans together.
+    only_waiting: bool
     spans: DataFrame
+    # The figures of all spans together.
     extent: Figures
 
     def apply(self, stream: Stream) -> Changes | None:
-        changed, found = self.batch.stage(
-            f"repriced_{stream.name}",
-            lambda: self._changed(stream),
+        opened = self._lots_to_open(stream)
+        if not opened:
+            return None
+        changed, found = measured_checkpoint(
+            self._changed(stream, self._stored(stream, opened)),
             lots="collect_set(lot)",
-            size=footprint(*partner_order(stream)),
+            size=footprint(*lots.partner_order(stream)),
         )
         if not found["rows"]:
             return None
         self._rewrite_lots(stream, changed, found)
         return Changes.of(stream.conform(changed), found["size"], gbp_before="previous.gbp_amount")
 
-    def _stored(self, stream: Stream) -> DataFrame:
-        tables = (stream.promoted_table, stream.quarantine_table)
-        return stack(self.batch.warehouse.read(table, without=self.batch.lots) for table in tables)
+    def _lots_to_open(self, stream: Stream) -> list[str]:
+        def is_reached(lot: str) -> bool:
+            cell = lots.cell_of_lot(lot)
+            return bool(cell) and any(rate_index.lies_between(cell, *ends) for ends in self.extent["cells"])
+
+        promoted, held = (self.warehouse.stored(table) for table in (stream.promoted_table, stream.quarantine_table))
+        return [lot for lot in promoted.slices | held.slices if not self.only_waiting or is_reached(lot)]
+
+    def _stored(self, stream: Stream, opened: Sequence[str]) -> DataFrame:
+        return stack(self.warehouse.read(table, opened) for table in (stream.promoted_table, stream.quarantine_table))
 
     def _near(self, day: str) -> Column:
         """A coarse test on the date alone, which reaches the scan. A bound beyond the calendar is none."""
@@ -130,45 +146,42 @@ class _Repricing:
         )
         return F.expr(" and ".join(tests) or "true")
 
-    def _changed(self, stream: Stream) -> DataFrame:
+    def _changed(self, stream: Stream, stored: DataFrame) -> DataFrame:
         layout, outcome = stream.layout, F.struct(*PRICE_COLUMNS, "quarantine_reason")
-        # A currency's first point changes the reason even of facts that it does not price.
+        # A currency's first point changes the reason even of facts that come before it.
         was_unknown = F.col("quarantine_reason") == UNKNOWN_CURRENCY
-        rows = self._stored(stream).where(f"{self.watched} and not quarantine_reason <=> '{BAD_KEY}'")
-        rows = rows.where(was_unknown | self._near(layout.date))
+        rows = stored.where(f"not quarantine_reason <=> '{BAD_KEY}'").where(was_unknown | self._near(layout.date))
         spans = self.spans.withColumnRenamed("currency", layout.currency)
         rows = lookup(rows, spans, [layout.currency], self.extent["size"], "inner")
-        rows = rows.where(was_unknown | (layout.instant() >= F.col("from_ms")) & (layout.instant() < F.col("till_ms")))
+        has_begun = (layout.instant() >= F.col("from_ms")) | was_unknown & F.col("is_first")
+        rows = rows.where(has_begun & (layout.instant() < F.col("till_ms")))
         repriced = appraise(rows.select(*layout.columns, "lot", outcome.alias("previous")), layout, self.book)
         return repriced.where(outcome != F.col("previous"))
 
     def _rewrite_lots(self, stream: Stream, changed: DataFrame, found: Figures) -> None:
-        """Replace the lots that hold a changed fact. Stops unless they keep their number of rows."""
-        key, lots = [column for column in (stream.layout.key, stream.kind_column) if column], found["lots"]
-
-        def revised() -> DataFrame:
-            stored = self._stored(stream).where(F.col("lot").isin(lots))
-            rows = stack([changed.select(stored.columns), lacking_key(stored, changed.select(key), found["size"])])
-            return rows.withColumn("rows_before", F.lit(stored.count()))
-
-        rows, expected = self.batch.stage(f"lots_{stream.name}", revised, before="max(rows_before)")
-        rows = clustered(rows, partner_order(stream), expected["rows"])
+        """Replace the lots that hold a changed fact. Stops unless they keep their number of rows.
+
+        Built fees share one lot. They are filed by month when it is first rewritten, so it never is again.
+        """
+        key = [column for column in (stream.layout.key, stream.kind_column) if column]
+        stored = self._stored(stream, found["lots"])
+        count = stored.count()
+        rows = stack([changed.select(stored.columns), lacking_key(stored, changed.select(key), found["size"])])
+        rows = rows if stream.kind_column else lots.filed(rows, stream)
         parts = {stream.promoted_table: silver.promoted_rows, stream.quarantine_table: silver.quarantined_rows}
-        with self.batch.warehouse.on_approval() as warehouse:
 
-            def rewrite(table: str) -> int:
-                part = parts[table](rows, stream)
-                return warehouse.replace_slices(table, part, silver.LOT, lots, self.batch.version)["rows"]
+        def rewrite(table: str) -> int:
+            ordered = lots.clustered(parts[table](rows, stream), ["lot", *lots.partner_order(stream)], count)
+            return self.warehouse.write(table, ordered, lots.BY_LOT, found["lots"])["rows"]
 
-            written = sum(for_each(warehouse.spark, rewrite, parts))
-            reconcile(f"repricing {stream.name}", {"rows": written}, {"rows": expected["before"]})
+        written = sum(for_each(self.warehouse.spark, rewrite, parts))
+        reconcile(f"repricing {stream.name}", {"rows": written}, {"rows": count})
 
 
 class RateRefresh(FeedJob):
     """Keeps the exchange-rate dimension current. Neighbouring points are never trimmed."""
 
     name = "rates"
-    takes_turns_with = ("payments",)
 
     def handle(self, batch: Batch) -> None:
         refresh_rates(batch, batch.messages)

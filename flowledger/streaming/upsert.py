@@ -1,37 +1,40 @@
-"""Bring the stored flows and the published network up to date with a batch of changed facts.
+"""Bring the stored flows and the published network up to date. Flows are sums, so only a difference is added.
 
-Flows are sums, so a batch only has to add its difference. It takes the facts that it changes
-and the stored ones that they bear on, and attributes them by the batch rules twice: as they
-stood before, and as they stand now. That one step covers fees that come before their
-transaction, fees that come after it, and facts that a late rate releases, reprices or withdraws.
+New facts bring theirs as postings. Facts that a late rate releases, reprices or withdraws are taken together with
+the stored ones that they bear on, and attributed by the batch rules twice: as they stood before, and as they stand now.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.operators import flows
-from flowledger.operators.facts import Stream
+from flowledger.operators.flows import FACT_COLUMNS
 from flowledger.operators.joins import footprint, having_key, lacking_key, stack
-from flowledger.plans import gold
+from flowledger.plans import gold, month_totals, silver
+from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, reconcile_measures
+from flowledger.plans.change_log import record_changes
+from flowledger.plans.publishing import publish_network
 from flowledger.session import side_by_side
 from flowledger.settings import Settings
-from flowledger.sources.scratch import measured_checkpoint
+from flowledger.sources.scratch import measure, measured_checkpoint
 from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming.batches import Batch
 from flowledger.streaming.key_ranges import KeyRanges
 
 FACT_KEY = ("stream", "fact_id")
-FACT_COLUMNS = (*FACT_KEY, "fact_date", "dc_id", "counterparty_id", "fee_type", "link_id", "gbp_amount")
 
 
-def partner_order(stream: Stream) -> list[str]:
-    """The order of stored facts in which both a transaction and the fees of one lie in few pages."""
-    return [column for column in ("link_id", stream.layout.key) if column in stream.layout.columns]
+@dataclass(frozen=True)
+class FlowDifferences:
+    """Signed measures to add to flows, the first days of their months, and whether a flow may be left empty."""
+
+    rows: DataFrame
+    months: list[str]
+    may_end_flows: bool
 
 
 def _compared(facts: DataFrame, gbp_before: str = "gbp_before") -> DataFrame:
@@ -60,15 +63,13 @@ class Changes:
         return cls(compared.where("not gbp_amount <=> gbp_before"), size)
 
 
-def related_facts(changes: Sequence[Changes], stored: Sequence[DataFrame], search: bool = True) -> DataFrame:
+def related_facts(changes: Sequence[Changes], stored: Sequence[DataFrame]) -> DataFrame:
     """The changed facts, the stored transaction of each changed fee, and the stored fees of each changed transaction.
 
     One more fee on a bulk payment therefore leaves all its other fees alone. Stored facts are never
-    shuffled, and with `search` only the pages near those transactions' ids are read.
+    shuffled, and only the pages near those transactions' ids are read.
     """
     changed = stack(_compared(part.facts) for part in changes)
-    if not stored:
-        return changed
 
     def keyed(facts: DataFrame, is_fee: str) -> DataFrame:
         return flows.with_transaction_key(facts).withColumn("is_fee", F.expr(is_fee))
@@ -76,73 +77,76 @@ def related_facts(changes: Sequence[Changes], stored: Sequence[DataFrame], searc
     size, key = sum(part.size for part in changes), [*flows.TRANSACTION_KEY, "is_fee"]
     wanted = keyed(changed, is_fee="stream != 'fee'").select(*key)
     history = stack(_compared(facts, gbp_before="gbp_amount") for facts in stored)
-    if search:
-        ranges, is_fee = KeyRanges.covering(wanted, "txn_id"), F.col("stream") == "fee"
-        history = history.where(is_fee & ranges.hold("link_id") | ~is_fee & ranges.hold("fact_id"))
+    ranges, is_fee = KeyRanges.covering(wanted, "txn_id"), F.col("stream") == "fee"
+    history = history.where(is_fee & ranges.hold("link_id") | ~is_fee & ranges.hold("fact_id"))
     partners = having_key(keyed(history, is_fee="stream = 'fee'"), wanted, size)
     return stack([changed, lacking_key(partners.drop(*key), changed.select(*FACT_KEY), size)])
 
 
-def upsert_network(batch: Batch, changes: Sequence[Changes], stored: Sequence[DataFrame]) -> None:
-    """Apply changes to the `stored` promoted facts' flows, rewriting only the months that they affect.
+def follow_revisions(warehouse: Warehouse, revisions: Sequence[Changes]) -> list[FlowDifferences]:
+    """Carry repriced facts into the change log, the monthly totals and the unmatched table, where those are kept.
 
-    A fee whose transaction is still to come is held in the unmatched table until it does.
+    Returns what they change in the flows, if there are any.
     """
-    month = "string(trunc(fact_date, 'month'))"
+    if not revisions:
+        return []
+    both_ways = [before_and_after(part.facts) for part in revisions]
+    differences, *_ = side_by_side(
+        warehouse.spark,
+        lambda: [_reattribute(warehouse, revisions)] if warehouse.has(gold.FLOW_TABLE) else [],
+        lambda: record_changes(warehouse, promoted=both_ways),
+        lambda: month_totals.revise_totals(warehouse, both_ways),
+    )
+    return differences
+
+
+def _reattribute(warehouse: Warehouse, revisions: Sequence[Changes]) -> FlowDifferences:
+    """Stops unless the related facts, as they stand now, all reach a flow or the unmatched table."""
+    month, stored = "string(trunc(fact_date, 'month'))", silver.read_promoted(warehouse, silver.priced_streams(warehouse))
     related, affected = measured_checkpoint(
-        related_facts(changes, stored, batch.has_long_history).hint("rebalance"),
+        related_facts(revisions, [stored]).hint("rebalance"),
         size=footprint("fact_id"),
         fact_months=f"collect_set({month})",
         flow_months=f"collect_set(if(stream = 'fee', null, {month}))",
         withdrawn="count_if(stream != 'fee' and gbp_amount is null)",
+        **FACT_TOTALS,
     )
     both_ways = before_and_after(related)
     transactions, fees = both_ways.where("stream != 'fee'"), both_ways.where("stream = 'fee'")
-    attribution = flows.attribute_facts(transactions, fees, gold.read_entities(batch.warehouse), within=["sign"])
-
-    def revised_unmatched(listed: list[DataFrame]) -> DataFrame:
-        untouched = (lacking_key(rows, related.select(*FACT_KEY), affected["size"]) for rows in listed)
-        return stack([attribution.unmatched.where("sign = 1").drop("sign"), *untouched])
-
-    def update_flows() -> None:
-        _add_to_flows(batch, attribution.flows, affected["flow_months"])
-        touched = attribution.flows.where("sign = 1")
-        _publish(batch.warehouse, touched, affected["flow_months"], may_lose_nodes=affected["withdrawn"] > 0)
-
-    side_by_side(
-        batch.warehouse.spark,
-        update_flows,
-        lambda: _revise_months(batch, gold.UNMATCHED_TABLE, affected["fact_months"], revised_unmatched),
+    attribution, _ = side_by_side(
+        warehouse.spark,
+        lambda: flows.attribute_facts(transactions, fees, gold.read_entities(warehouse), within=["sign"]),
+        lambda: gold.apply_settlements(warehouse),
     )
-
-
-def _add_to_flows(batch: Batch, signed_flows: DataFrame, months: list[str]) -> None:
-    """Add flows to the stored ones, or subtract them, by their `sign`. A flow left without transactions goes."""
-    differences = signed_flows.withColumns({name: F.col("sign") * F.col(name) for name in flows.MEASURES})
-
-    def revised_flows(stored: list[DataFrame]) -> DataFrame:
-        summed = flows.sum_measures(stack([differences, *stored]), flows.FLOW_GRAIN)
-        return flows.with_provenance(summed.where("txn_count > 0"))
-
-    _revise_months(batch, gold.FLOW_TABLE, months, revised_flows)
-
-
-def _publish(warehouse: Warehouse, touched: DataFrame, months: list[str], may_lose_nodes: bool) -> None:
-    """Refresh some months' edges, and add the ends of the `touched` flows. Only all flows tell that a node has gone."""
-    nodes_only_grow = warehouse.has(gold.NODE_TABLE) and not may_lose_nodes
-    side_by_side(
+    months, unmatched = affected["fact_months"], attribution.unmatched.where("sign = 1").drop("sign")
+    untouched = lacking_key(warehouse.read(gold.UNMATCHED_TABLE, months), related.select(*FACT_KEY), affected["size"])
+    *parts, _ = side_by_side(
         warehouse.spark,
-        lambda: gold.write_edges(warehouse, Settings(), months),
-        lambda: gold.add_nodes(warehouse, touched) if nodes_only_grow else gold.write_nodes(warehouse),
+        lambda: measure(attribution.flows.where("sign = 1"), **FLOW_TOTALS),
+        lambda: measure(unmatched, **FACT_TOTALS),
+        lambda: warehouse.write(gold.UNMATCHED_TABLE, stack([unmatched, untouched]), gold.BY_MONTH, months),
     )
+    reconcile_measures("repriced facts", parts, affected | {"txn_count": affected["txn_count"] - affected["withdrawn"]})
+    differences = attribution.flows.withColumns({name: F.col("sign") * F.col(name) for name in flows.MEASURES})
+    return FlowDifferences(differences, affected["flow_months"], may_end_flows=affected["withdrawn"] > 0)
 
 
-def _revise_months(batch: Batch, table: str, months: list[str], revise: Callable[[list[DataFrame]], DataFrame]) -> None:
-    """Replace some months of a table by `revise` of their stored rows: one frame, or none if the table is new."""
-    warehouse = batch.warehouse
-
-    def revised() -> DataFrame:
-        return revise([gold.in_months(warehouse.read(table), months)] if warehouse.has(table) else [])
+def update_network(warehouse: Warehouse, differences: Sequence[FlowDifferences]) -> None:
+    """Add differences to the stored flows and publish the network, rewriting only the months that they affect.
 
-    staged, _ = batch.stage(table.replace(".", "_"), revised)
-    warehouse.replace_slices(table, staged, gold.MONTH, months)
+    A flow that is left without transactions goes. Stops unless those months then hold what they did, and the
+    differences.
+    """
+    if not differences:
+        return
+    months = sorted({month for part in differences for month in part.months})
+    added = stack(part.rows.select(*flows.FLOW_GRAIN, *flows.MEASURES) for part in differences)
+    terms = stack([added, warehouse.read(gold.FLOW_TABLE, months)]) if warehouse.has(gold.FLOW_TABLE) else added
+    summed = flows.with_provenance(flows.sum_measures(terms, flows.FLOW_GRAIN).where("txn_count > 0"))
+    expected, written = side_by_side(
+        warehouse.spark,
+        lambda: measure(terms, **FLOW_TOTALS),
+        lambda: warehouse.write(gold.FLOW_TABLE, summed, gold.BY_MONTH, months, **FLOW_TOTALS),
+    )
+    reconcile_measures(gold.FLOW_TABLE, [written], expected)
+    publish_network(warehouse, Settings(), months, None if any(part.may_end_flows for part in differences) else added)

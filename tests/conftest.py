@@ -5,11 +5,13 @@ import pytest
 
 from flowledger.session import build_session, session_settings
 from flowledger.sources.scratch import small_frame
+from flowledger.sources.tables import SCHEMAS, ddl
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     options = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "1m",
@@ -50,6 +52,16 @@ def frame(spark):
     return lambda rows, schema: small_frame(spark, rows, schema)
 
 
+@pytest.fixture(scope="session")
+def messages(frame):
+    """Builds a DataFrame of a source table, by default the payment feed, from rows given as dictionaries."""
+
+    def build(rows: list[dict], table: str = "payment_feed"):
+        return frame([[row.get(column) for column in SCHEMAS[table]] for row in rows], ddl(SCHEMAS[table]))
+
+    return build
+
+
 @pytest.fixture(scope="session")
 def configured(spark):
     """Changes session settings for the length of a block."""

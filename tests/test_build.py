@@ -1,7 +1,6 @@
 import re
 import shutil
 from datetime import date
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,13 +14,16 @@ from flowledger.operators import flows
 from flowledger.operators.facts import DEPOSITS, STREAMS
 from flowledger.plans import gold, partial_builds, silver
 from flowledger.plans.accounting import AUDIT_TABLE, StageReport
-from flowledger.plans.build import build_warehouse, restate_month, revalue
+from flowledger.plans.build import build_warehouse
 from flowledger.plans.drop import Drop
+from flowledger.plans.restatement import restate_month
+from flowledger.plans.revaluation import revalue
 from flowledger.queries import builds, dimensions, landing, network, pricing, profiling, sql
 from flowledger.reports import audits, matches
 from flowledger.reports.pricing import rate_lineage
 from flowledger.session import for_each, side_by_side
 from flowledger.settings import Period, Settings
+from flowledger.sources.files import Location
 from flowledger.sources.tables import read_declared
 from flowledger.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
@@ -38,6 +40,7 @@ from tests.drops import (
     transaction,
     write_drop,
 )
+from tests.watching import replaced_slices
 
 JULY, SEPTEMBER = date(2025, 7, 1), date(2025, 9, 1)
 STRICT = Settings(strict=True)
@@ -81,14 +84,6 @@ def own_copy(spark, built, tmp_path):
     return built[0], Warehouse(spark, shutil.copytree(built[1].root, tmp_path / "copy"))
 
 
-def data_files(warehouse: Warehouse) -> set[Path]:
-    return {path.relative_to(warehouse.root) for path in Path(warehouse.root).rglob("*.parquet")}
-
-
-def folders_of(files: set[Path]) -> set[str]:
-    return {str(file.parent) for file in files}
-
-
 def test_the_network_is_the_one_worked_out_by_hand(built):
     published = gold.read_network(built[1])
     assert_same_rows(
@@ -156,24 +151,14 @@ def test_live_and_quarantined_facts_carry_no_price(built):
         assert not {"fx_rate", "fx_rate_id", "gbp_amount"} & set(built[1].read(stream.quarantine_table).columns)
 
 
-def test_the_curated_layer_needs_only_the_data_mart(spark, built, tmp_path):
-    shutil.copytree(built[1].path("data_mart"), tmp_path / "data_mart")
-    alone = Warehouse(spark, tmp_path)
-    gold.write_nodes(alone)
-    gold.write_edges(alone, STRICT)
-    for table in (gold.NODE_TABLE, gold.EDGE_TABLE):
-        assert_same_rows(alone.read(table), built[1].read(table))
-
-
 def test_a_stopped_build_resumes_without_redoing_finished_steps(spark, built, tmp_path):
     drop, warehouse = built[0], Warehouse(spark, tmp_path)
     with pytest.raises(PlannedStop):
-        build_warehouse(drop, StoppingWarehouse(warehouse, "shape.fee_quarantine"))
-    assert not warehouse.has(gold.EDGE_TABLE)
-    before = data_files(warehouse)
+        build_warehouse(drop, StoppingWarehouse(warehouse, "shape.fee_dropped"))
+    assert warehouse.tables() == []
     build_warehouse(drop, warehouse, resume=True)
-    rewritten = folders_of(before - data_files(warehouse))
-    assert rewritten <= {"core/fee_fx/month_slice=all", "shape/fee/lot=build-all", "shape/fee_dropped/month_slice=all"}
+    written_twice = {table for table in warehouse.tables() if len(Location(spark, warehouse.path(table)).folders()) > 1}
+    assert written_twice == {"core.fee_fx", "shape.fee"}
     assert warehouse.tables() == built[1].tables()
     for table in warehouse.tables():
         assert_same_rows(warehouse.read(table), built[1].read(table))
@@ -191,13 +176,12 @@ def test_other_sources_and_settings_replace_an_earlier_build(spark, own_copy, tm
 
 def test_a_restatement_rewrites_one_raw_slice_and_can_be_repeated(spark, own_copy):
     drop, warehouse = own_copy
-    before = data_files(warehouse)
-    for _ in range(2):
-        restate_month(warehouse, DEPOSITS, "2025-09", read_declared(spark, drop.source_dir, "restated_deposits"))
-        assert_matches_sql(warehouse.read(gold.FLOW_TABLE).drop("source"), drop.source_dir, "month_restatement")
-    rewritten = folders_of(before - data_files(warehouse))
-    assert {folder for folder in rewritten if folder.startswith("raw")} == {"raw/deposit/month_slice=2025-09"}
-    assert not any("fee" in folder or "withdrawal" in folder for folder in rewritten)
+    with replaced_slices(warehouse) as replaced:
+        for _ in range(2):
+            restate_month(warehouse, DEPOSITS, "2025-09", read_declared(spark, drop.source_dir, "restated_deposits"))
+            assert_matches_sql(warehouse.read(gold.FLOW_TABLE).drop("source"), drop.source_dir, "month_restatement")
+    assert {table: slices for table, slices in replaced.items() if "raw." in table} == {"raw.deposit": {"2025-09"}}
+    assert not any("fee" in table or "withdrawal" in table for table in replaced)
     assert_same_rows(warehouse.read("raw.deposit_restated_2025_09_out_of_month").select("transaction_id"), [("T5",)])
 
 
@@ -215,13 +199,10 @@ def test_a_restatement_leaves_the_files_of_unaffected_months_in_every_layer(spar
     amended = Drop(spark, write_drop(tmp_path / "new", **tables, deposits=staying + restated))
     side_by_side(spark, lambda: build_warehouse(drop, warehouse), lambda: build_warehouse(amended, fresh))
 
-    before = data_files(warehouse)
-    restate_month(warehouse, DEPOSITS, "2025-09", drop.table("restated_deposits"))
-    rewritten = folders_of(before - data_files(warehouse))
-    assert {folder for folder in rewritten if not re.search("2025-(08|09|10)", folder)} == {
-        "curated/node",
-        "data_mart/unmatched_fact/month=2025-12-01",
-    }
+    with replaced_slices(warehouse) as replaced:
+        restate_month(warehouse, DEPOSITS, "2025-09", drop.table("restated_deposits"))
+    elsewhere = {(table, name) for table in replaced for name in replaced[table] if not re.search("-(08|09|10)", name)}
+    assert elsewhere == {(gold.NODE_TABLE, ""), (gold.UNMATCHED_TABLE, "2025-12-01")}
     for_each(spark, lambda table: assert_same_rows(warehouse.read(table), fresh.read(table)), fresh.tables())
 
 
@@ -233,14 +214,14 @@ def test_a_revaluation_reprices_releases_and_withdraws_and_can_be_repeated(spark
         rate_message(4, "2025-09-01", "2026-01-01", "junk"),
     ]
     warehouse, messages = own_copy[1], Drop(spark, write_drop(tmp_path / "in", rate_feed=revisions)).table("rate_feed")
-    before = data_files(warehouse)
     for _ in range(2):
-        revalue(warehouse, messages)
+        with replaced_slices(warehouse) as replaced:
+            revalue(warehouse, messages)
+        assert not any(table.startswith(("raw.", "live.")) for table in replaced)
         assert_same_rows(
             warehouse.read(gold.EDGE_TABLE).select("counterpart_id", "month", *flows.MEASURES),
             [("P1", JULY, 110.0, 2, 7.0), ("P1", date(2025, 8, 1), 60.0, 1, 1.0), ("G1", JULY, 7.0, 1, 0.5)],
         )
-    assert not any(file.parts[0] in ("raw", "live") for file in before - data_files(warehouse))
     assert_same_rows(warehouse.read("core.exchange_rate_revision_set_aside").select("message_id"), [(4,)])
 
 
@@ -332,25 +313,6 @@ def test_lost_fee_revenue_stops_the_data_mart(spark, built, monkeypatch, tmp_pat
     assert not Warehouse(spark, tmp_path).has(gold.FLOW_TABLE)
 
 
-@pytest.mark.parametrize("damage", [lambda rows: rows.where("entity_id != 'P1'"), lambda rows: rows.union(rows)])
-def test_an_end_that_is_not_exactly_one_node_stops_publishing(built, own_copy, damage):
-    own_copy[1].write(gold.ENTITY_TABLE, damage(built[1].read(gold.ENTITY_TABLE)))
-    with pytest.raises(ReconciliationError):
-        gold.write_nodes(own_copy[1])
-    with pytest.raises(UnfinishedTableError):
-        gold.read_network(own_copy[1])
-
-
-def test_edges_that_fail_their_check_are_not_served(built, own_copy):
-    entities = built[1].read(gold.ENTITY_TABLE)
-    own_copy[1].write(gold.ENTITY_TABLE, entities.union(entities))
-    for months in ([str(JULY)], None):
-        with pytest.raises(ReconciliationError):
-            gold.write_edges(own_copy[1], Settings(), months)
-        with pytest.raises(UnfinishedTableError):
-            own_copy[1].read(gold.EDGE_TABLE)
-
-
 @pytest.mark.parametrize(
     ("table", "kept"), [("live.deposit", "transaction_id != 'T2'"), (gold.EDGE_TABLE, "direction = 'inflow'")]
 )

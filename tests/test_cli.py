@@ -9,10 +9,11 @@ from flowledger import cli
 from flowledger.sources.documents import EXPORTS
 from flowledger.sources.extracts import EXTRACTS, SOURCE_OF_SHEET
 from tests.comparing import assert_same_rows
-from tests.drops import CLEAN_FACTS, DIMENSIONS, arrow_table, payment, rate_message, transaction
+from tests.drops import CLEAN_FACTS, DIMENSIONS, arrow_table, company, company_page, payment, rate_message, transaction
 
 # The clean drop has nothing in quarantine, so these are run once a feed has added to it.
 QUARANTINE_REPORTS = ("quarantine", "rate-gaps")
+FEED_REPORTS = ("journal", "unmatched")
 
 
 def run(*arguments) -> None:
@@ -45,7 +46,7 @@ def total_volume(home, capsys):
     return query
 
 
-@pytest.mark.parametrize("name", sorted(set(cli.REPORTS) - {"flow-rank", *QUARANTINE_REPORTS}))
+@pytest.mark.parametrize("name", sorted(set(cli.REPORTS) - {"flow-rank", *QUARANTINE_REPORTS, *FEED_REPORTS}))
 def test_every_report_runs_on_the_stored_tables(spark, home, tmp_path, name):
     run("report", home / "warehouse", name, "--output", tmp_path / "result")
     assert not spark.read.parquet(str(tmp_path / "result")).isEmpty()
@@ -72,20 +73,29 @@ def test_corrections_and_feeds_reach_the_network(spark, home, total_volume):
 
     assert total_volume() == 135
     in_gap = payment(2, "deposit", "gap", 100.0, "EUR", "2025-08-15")
-    log = deliver("payments", "payment_feed", [payment(1, "deposit", "new", 1000.0), in_gap])
+    log = deliver("payments", "payment_feed", [payment(1, "deposit", "new", 1000.0), in_gap, payment(3, "fee", "stray")])
     run("merge", home / "warehouse", log)
     assert total_volume() == 1135
     for name in QUARANTINE_REPORTS:
         run("report", home / "warehouse", name, "--output", home / name)
         held = spark.read.parquet(str(home / name))
         assert_same_rows(held.select("currency", "fact_count", "amount_ccy"), [("EUR", 1, 100.0)])
+    for name in FEED_REPORTS:
+        run("report", home / "warehouse", name, "--output", home / name)
+        assert spark.read.parquet(str(home / name)).count() == 1
 
     corrected = deliver("again", "deposits", [transaction("T3", 9.0, day="2025-09-05")])
     run("restate", home / "warehouse", "2025-09", corrected)
-    assert total_volume() == 136
+    assert total_volume() == 1136
+    orphaned = deliver("later", "company_exports", [{"doc_id": 2, "doc_text": company_page(company("C2", "G9"))}])
+    run("refresh", home / "warehouse", "--companies", orphaned)
+    assert total_volume() == 1129
+
+    run("build", home / "sources", home / "warehouse")
     late_rates = deliver("rates", "rate_feed", [rate_message(1, "2025-08-01", "2025-09-01", "0.6")])
     run("live", home / "warehouse", log, late_rates, "--batch-bytes", 1)
-    assert total_volume() == 1196
+    assert total_volume() == 1195
     run("compact", home / "warehouse")
+    run("unused", home / "warehouse")
     run("live", home / "warehouse", log, late_rates)
-    assert total_volume() == 1196
+    assert total_volume() == 1195

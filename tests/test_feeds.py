@@ -1,31 +1,26 @@
-import json
 import shutil
-import threading
 from datetime import date
 from functools import partial
-from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from flowledger.errors import DataQualityError, PlannedStop, ReconciliationError, UnfinishedTableError
-from flowledger.interruptions import StoppingJob
+from flowledger import Drop, Settings, Warehouse, build_warehouse, restate_month, revalue
+from flowledger.errors import DataQualityError, PlannedStop, ReconciliationError
+from flowledger.interruptions import StoppingJob, StoppingWarehouse
 from flowledger.operators import flows, network
 from flowledger.operators.facts import DEPOSITS, FEED
 from flowledger.operators.flows import MEASURES
 from flowledger.operators.rates import POINT_KEY
-from flowledger.plans import gold, partial_builds, silver
-from flowledger.plans.build import build_warehouse, restate_month
-from flowledger.plans.drop import Drop
+from flowledger.plans import gold, lots, month_totals, partial_builds, silver
+from flowledger.plans.current_rates import CURRENT_RATE_TABLE
 from flowledger.queries import feeds
 from flowledger.reports.audits import conservation, network_integrity
 from flowledger.reports.reconciliation import reconcile_by_month
-from flowledger.settings import Settings
 from flowledger.sources.scratch import spool
-from flowledger.sources.tables import SCHEMAS, ddl
-from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming import compaction, live, month_close, payments, rates, upsert
+from flowledger.streaming import compaction, live, payments, postings, rates, upsert
 from flowledger.streaming.inbox import arrival_cuts, read_inbox
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.drops import (
@@ -42,23 +37,27 @@ from tests.drops import (
     write_drop,
 )
 from tests.tangled import Tangle
+from tests.watching import replaced_slices, rows_read_by
 
 JULY, AUGUST, SEPTEMBER = (date(2025, month, 1) for month in (7, 8, 9))
 
 
-@pytest.fixture
-def messages(frame):
-    def build(rows: list[dict], feed: str = "payment_feed"):
-        return frame([[row.get(column) for column in SCHEMAS[feed]] for row in rows], ddl(SCHEMAS[feed]))
-
-    return build
+@pytest.fixture(scope="module")
+def dimensions(spark, tmp_path_factory):
+    home = tmp_path_factory.mktemp("dimensions")
+    drop, warehouse = Drop(spark, write_drop(home / "drop", **DIMENSIONS)), Warehouse(spark, home / "warehouse")
+    return partial_builds.entity_table(drop, partial_builds.rate_table(drop, warehouse))
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
+def warehouse(spark, dimensions, tmp_path):
     """Rates and entities, and no facts yet."""
-    drop, warehouse = Drop(spark, write_drop(tmp_path / "drop", **DIMENSIONS)), Warehouse(spark, tmp_path / "warehouse")
-    return partial_builds.entity_table(drop, partial_builds.rate_table(drop, warehouse))
+    return Warehouse(spark, shutil.copytree(dimensions.root, tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def both(messages):
+    return lambda paid=(), published=(): live.combine_feeds(messages(paid), messages(published, "rate_feed"))
 
 
 def flows_of(warehouse: Warehouse):
@@ -66,15 +65,15 @@ def flows_of(warehouse: Warehouse):
 
 
 def held_in(warehouse: Warehouse) -> set[str]:
-    return {row.fact_id for row in warehouse.read(gold.UNMATCHED_TABLE).collect()}
+    return {row.fact_id for row in gold.read_unmatched(warehouse).collect()}
 
 
 def test_a_message_redelivered_in_a_later_batch_counts_once(warehouse, messages, either_size):
     first = [payment(1, "deposit", "A", 5.0), payment(2, "heartbeat", "A"), payment(3, "deposit", "A", 6.0)]
     second = [*first, payment(4, "deposit", "A", 7.0), *[payment(5, "fee", "A", 1.0, occurred=None)] * 2]
     for job in (payments.Landing(warehouse), payments.Pricing(warehouse)):
-        for number, batch in enumerate([first, second, []]):
-            job.apply(messages(batch), number)
+        for batch in (first, second, []):
+            job.apply(messages(batch))
     assert_same_rows(warehouse.read(payments.LANDED_TABLE).select("message_id"), [(number,) for number in range(1, 6)])
     assert_same_rows(
         payments.read_ledger(warehouse),
@@ -90,17 +89,17 @@ def test_a_message_redelivered_in_a_later_batch_counts_once(warehouse, messages,
 def test_fees_find_their_transaction_in_either_order_and_other_months_rest(warehouse, messages, either_size):
     job = live.FlowUpsert(warehouse)
     early_fee = payment(2, "fee", "F1", 2.0, link_id="B", occurred="2025-09-01")
-    job.apply(messages([payment(1, "deposit", "A", 10.0), early_fee]), 0)
+    job.apply(messages([payment(1, "deposit", "A", 10.0), early_fee]))
     assert held_in(warehouse) == {"F1"}
-    july_files = set(Path(warehouse.path(gold.FLOW_TABLE), f"month={JULY}").iterdir())
 
-    job.apply(messages([payment(3, "deposit", "B", 20.0, occurred="2025-08-01", counterparty_id="P2")]), 1)
+    with replaced_slices(warehouse) as replaced:
+        job.apply(messages([payment(3, "deposit", "B", 20.0, occurred="2025-08-01", counterparty_id="P2")]))
     assert held_in(warehouse) == set()
-    assert all(file.exists() for file in july_files)
+    assert not replaced
 
     late_fees = [payment(4, "fee", "F2", 3.0, link_id="A"), payment(5, "fee", "F3", link_id="A", fee_type="Withdrawal")]
     for _ in range(2):
-        job.apply(messages([*late_fees, payment(6, "deposit", "A2", -4.0, corrects_id="A")]), 2)
+        job.apply(messages([*late_fees, payment(6, "deposit", "A2", -4.0, corrects_id="A")]))
     assert_same_rows(flows_of(warehouse), [("P1", JULY, 6.0, 2, 3.0), ("G2", AUGUST, 20.0, 1, 2.0)])
     assert held_in(warehouse) == {"F3"}
     live.reconcile_network(warehouse)
@@ -117,32 +116,7 @@ def test_a_new_fee_brings_in_its_transaction_but_not_that_transactions_other_fee
     assert sorted(row.fact_id for row in related.collect()) == ["bulk", "early", "late", "new"]
 
 
-class FlakyWarehouse(Warehouse):
-    """Fails once just after the first write of each table."""
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.spark, warehouse.root)
-        self.failed: set[str] = set()
-        self.lock = threading.Lock()
-
-    def fail_once(self, table: str, figures):
-        with self.lock:
-            if table not in self.failed:
-                self.failed.add(table)
-                raise PlannedStop(table)
-        return figures
-
-    def write(self, table, *arguments, **options):
-        return self.fail_once(table, super().write(table, *arguments, **options))
-
-    def replace_slices(self, table, *arguments, **options):
-        return self.fail_once(table, super().replace_slices(table, *arguments, **options))
-
-
-def test_late_rates_release_revise_and_withdraw_facts_through_any_failure(warehouse, messages):
-    def both(payment_rows=(), rate_rows=()):
-        return live.combine_feeds(messages(payment_rows), messages(rate_rows, "rate_feed"))
-
+def test_late_rates_release_revise_and_withdraw_facts_through_any_failure(warehouse, both):
     in_gap = {"currency": "EUR", "occurred": "2025-08-15"}
     job = live.LiveWarehouse(warehouse)
     opening = [
@@ -152,28 +126,25 @@ def test_late_rates_release_revise_and_withdraw_facts_through_any_failure(wareho
         payment(4, "fee", "FA", 10.0, link_id="A", **in_gap),
         payment(5, "deposit", "blank", None, **in_gap),
     ]
-    job.apply(both(opening), 0)
+    job.apply(both(opening))
     assert_same_rows(flows_of(warehouse), [("P1", JULY, 10.0, 1, 0.0)])
 
-    flaky = FlakyWarehouse(warehouse)
-    august_rate = rate_message(1, "2025-08-01", "2025-09-01", "0.6")
+    august_rate, published = rate_message(1, "2025-08-01", "2025-09-01", "0.6"), warehouse.manifest()
     release = both([payment(6, "fee", "FB2", 5.0, link_id="B", **in_gap)], [august_rate])
-    for attempts in count(1):
-        try:
-            live.LiveWarehouse(flaky).apply(release, 1)
-            break
-        except PlannedStop:
-            pass
-    assert attempts > 8
+    for failing in (live.LiveWarehouse(StoppingWarehouse(warehouse, FEED.promoted_table)), StoppingJob(job, 1)):
+        with pytest.raises(PlannedStop):
+            failing.apply(release)
+        assert warehouse.manifest() == published
+    job.apply(release)
     assert_same_rows(flows_of(warehouse), [("P1", JULY, 10.0, 1, 6.0), ("G2", AUGUST, 60.0, 1, 5.0)])
     quarantined = warehouse.read(FEED.quarantine_table)
     assert_same_rows(quarantined.select("fact_id", "quarantine_reason"), [("blank", "amount_missing")])
     assert sum(row.message_count for row in payments.read_ledger(warehouse).collect()) == 6
 
-    job.apply(both(rate_rows=[rate_message(2, "2025-08-01", "2025-09-01", "0.7")]), 2)
+    job.apply(both(published=[rate_message(2, "2025-08-01", "2025-09-01", "0.7")]))
     assert_same_rows(flows_of(warehouse), [("P1", JULY, 10.0, 1, 7.0), ("G2", AUGUST, 70.0, 1, 5.5)])
 
-    job.apply(both(rate_rows=[rate_message(3, "2025-08-01", "2025-08-02", "0.7")]), 3)
+    job.apply(both(published=[rate_message(3, "2025-08-01", "2025-08-02", "0.7")]))
     assert_same_rows(flows_of(warehouse), [("P1", JULY, 10.0, 1, 0.0)])
     assert held_in(warehouse) == {"FB"}
     assert {row.fact_id for row in warehouse.read(FEED.quarantine_table).collect()} == {"B", "FA", "FB2", "blank"}
@@ -190,10 +161,10 @@ def test_the_highest_usable_rate_message_wins(warehouse, messages):
     first, faulty = for_july(1, "0.51"), for_july(4, "n/a")
     revised = rate_message(2, "2025-07-01", "2025-07-20", ' "0.52" ')
     batches = [[first, revised, for_july(3, "2", "CHF"), faulty], [first, faulty, for_july(5, "3", "CHF")]]
-    for number, batch in enumerate(batches):
-        job.apply(messages(batch, "rate_feed"), number)
+    for batch in batches:
+        job.apply(messages(batch, "rate_feed"))
     assert_same_rows(
-        warehouse.read(rates.CURRENT_RATE_TABLE).select("currency", "valid_till_ms", "rate", "origin"),
+        warehouse.read(CURRENT_RATE_TABLE).select("currency", "valid_till_ms", "rate", "origin"),
         [
             ("EUR", ms("2025-07-20"), 0.52, "revised"),
             ("EUR", ms("2026-01-01"), 0.8, "export"),
@@ -234,7 +205,7 @@ def test_the_late_window_is_half_open(spark, tmp_path):
     sources = write_drop(tmp_path / "in", **DIMENSIONS, payment_feed=feed)
     totals = feeds.stream_late_window(spark, sources, tmp_path / "out", parts=2)
     assert_same_rows(totals, [("deposit", JULY, 1, 2, 1, 1, 1.0, 111.0, 1000.0)])
-    assert_same_rows(Warehouse(spark, tmp_path / "out").read(month_close.TOO_LATE_TABLE).select("fact_id"), [("T3",)])
+    assert_same_rows(Warehouse(spark, tmp_path / "out").read(month_totals.TOO_LATE_TABLE).select("fact_id"), [("T3",)])
 
 
 def test_timer_runs_and_late_rates_continue_a_built_warehouse(spark, messages, tmp_path):
@@ -251,19 +222,19 @@ def test_timer_runs_and_late_rates_continue_a_built_warehouse(spark, messages, t
         payment(3, "deposit", "new", 30.0, occurred="2025-09-01"),
     ]
     with pytest.raises(PlannedStop):
-        live.FlowUpsert(FlakyWarehouse(warehouse)).catch_up(messages(log[:2]))
+        live.FlowUpsert(StoppingWarehouse(warehouse, gold.EDGE_TABLE)).catch_up(messages(log[:2]))
     job = live.FlowUpsert(warehouse)
-    assert [job.catch_up(messages(log)) for _ in range(3)] == [True, True, False]
+    assert [job.catch_up(messages(log)) for _ in range(2)] == [True, False]
     merged = [("P1", JULY, 100.0, 1, 1.0), ("P1", SEPTEMBER, 30.0, 1, 2.0)]
     assert_same_rows(flows_of(warehouse), merged)
 
     august_rate = rate_message(1, "2025-08-01", "2025-09-01", "0.6")
-    live.LateRateRepricing(warehouse).apply(messages([august_rate], "rate_feed"), 0)
+    live.LateRateRepricing(warehouse).apply(messages([august_rate], "rate_feed"))
     assert_same_rows(flows_of(warehouse), [*merged, ("P1", AUGUST, 6.0, 1, 4.0)])
     assert_same_rows(conservation(drop, warehouse).select("txn_count"), [(2,), (3,), (3,), (3,), (3,)])
     assert reconcile_by_month(warehouse).where("conserved").count() == 4
 
-    warehouse.write(gold.EDGE_TABLE, spool(warehouse.read(gold.EDGE_TABLE).where(f"month != '{SEPTEMBER}'")))
+    warehouse.write(gold.EDGE_TABLE, warehouse.read(gold.EDGE_TABLE).where(f"month != '{SEPTEMBER}'"))
     with pytest.raises(ReconciliationError, match="layer curated"):
         conservation(drop, warehouse)
     with pytest.raises(ReconciliationError, match="not conserved: deposit 2025-09, fee all$"):
@@ -275,45 +246,94 @@ def test_timer_runs_and_late_rates_continue_a_built_warehouse(spark, messages, t
     assert_same_rows(flows_of(warehouse), merged)
 
 
-def test_repairs_to_a_fed_warehouse_neither_double_nor_skip_the_feed(spark, messages, tmp_path):
-    drop = Drop(spark, write_drop(tmp_path / "in", **DIMENSIONS, deposits=[transaction("T1", 100.0)]))
-    warehouse, log = Warehouse(spark, tmp_path / "out"), messages([payment(1, "deposit", "new", 30.0)])
+def test_repairs_to_a_fed_warehouse_neither_double_nor_skip_nor_replay_the_feed(spark, messages, tmp_path):
+    def in_september(key: str, amount: float | None) -> dict:
+        return transaction(key, amount, day="2025-09-09")
+
+    sheets = [transaction("T1", 100.0), in_september("gone", 1.0), in_september("same", 2.0)]
+    fees = [fee("F1", "gone", 0.5), fee("F2", "taken", 0.25)]
+    drop = Drop(spark, write_drop(tmp_path / "in", **DIMENSIONS, deposits=sheets, fees=fees))
+    earlier = [
+        payment(1, "deposit", "stays", 10.0, "EUR", "2025-09-01"),
+        payment(2, "deposit", "taken", 20.0, occurred="2025-08-01"),
+        payment(3, "deposit", "gone", 40.0, occurred="2026-02-01"),
+        payment(4, "deposit", "gone", 999.0),
+        payment(5, "deposit", "same", 999.0),
+    ]
+    later = [payment(6, "deposit", "added", 999.0), payment(7, "deposit", "gone", 999.0)]
+    later += [payment(8 + at, "fee", f"G{at}", 1.0, link_id=key) for at, key in enumerate(["gone", "taken", "added"])]
+    warehouse, log = Warehouse(spark, tmp_path / "out"), messages(earlier + later)
     build_warehouse(drop, warehouse)
     job = live.FlowUpsert(warehouse)
-    assert job.catch_up(log)
+    assert job.catch_up(log, up_to=5)
 
-    Path(warehouse.path(gold.NODE_TABLE), "_receipt.json").unlink()
+    warehouse.enter({gold.NODE_TABLE: {}})
     build_warehouse(drop, warehouse, resume=True)
-    assert not job.catch_up(log)
-
-    wrong_month = partial(restate_month, warehouse, DEPOSITS, "2025-09", drop.table("deposits"))
+    restated = [in_september("same", 3.0), in_september("taken", None), in_september("added", 4.0), transaction("July")]
+    repair = partial(restate_month, warehouse, DEPOSITS, "2025-09", messages(restated, "deposits"))
     with pytest.raises(DataQualityError):
-        wrong_month(Settings(strict=True))
-    with pytest.raises(UnfinishedTableError, match="has yet to write"):
-        job.catch_up(log)
-
-    wrong_month()
-    with pytest.raises(UnfinishedTableError, match="lacks the batches before 1"):
-        job.apply(log, 1)
-    assert job.catch_up(log)
-    assert_same_rows(flows_of(warehouse), [("P1", JULY, 130.0, 2, 0.0)])
+        repair(Settings(strict=True))
+    with replaced_slices(warehouse) as replaced:
+        repair()
+        repair()
+    assert replaced[gold.EDGE_TABLE] == {"2025-08-01", "2025-09-01"} and replaced["shape.deposit"] == {"build-2025-09"}
+    assert not job.catch_up(log, up_to=5)
+
+    revalue(warehouse, messages([rate_message(1, "2025-09-01", "2025-10-01", "0.9")], "rate_feed"))
+    assert job.catch_up(log) and job.position().batches == 2
+    expected = [("P1", JULY, 100.0, 1, 0.0), ("P1", SEPTEMBER, 16.0, 3, 1.0), ("P1", date(2026, 2, 1), 40.0, 1, 1.5)]
+    assert_same_rows(flows_of(warehouse), expected)
+    assert held_in(warehouse) == {"F2", "G1"}
+    assert {row.message_id for row in warehouse.read(silver.FEED_SET_ASIDE_TABLE).collect()} == {2, 4, 5, 6, 7}
+    assert reconcile_by_month(warehouse).where("conserved").count() == 4
 
 
 def test_two_different_jobs_cannot_feed_the_same_tables(warehouse, messages):
-    payments.Intake(warehouse).apply(messages([payment(1, "deposit", "A")]), 0)
+    payments.Intake(warehouse).apply(messages([payment(1, "deposit", "A")]))
     with pytest.raises(ValueError, match="is fed by Intake"):
         payments.Pricing(warehouse).catch_up(messages([]))
 
 
-def test_one_feed_waits_for_the_unfinished_batch_of_the_other(warehouse, messages):
-    batch, late_rates = messages([payment(1, "deposit", "A")]), messages([], "rate_feed")
+def test_a_batch_that_is_run_again_takes_in_what_another_job_published_meanwhile(warehouse, messages):
+    job = live.FlowUpsert(warehouse)
+    job.apply(messages([payment(1, "deposit", "A", 10.0, "EUR", "2025-08-15")]))
+    batch = messages([payment(2, "fee", "F", 2.0, link_id="A"), payment(3, "deposit", "B", 1.0)])
     with pytest.raises(PlannedStop):
-        StoppingJob(payments.Intake(warehouse), stop_in_batch=0).apply(batch, 0)
-    with pytest.raises(UnfinishedTableError, match="the payments job has to finish batch 0 first"):
-        rates.RateRefresh(warehouse).apply(late_rates, 0)
-    payments.Intake(warehouse).apply(batch, 0)
-    rates.RateRefresh(warehouse).apply(late_rates, 0)
-    assert warehouse.has(rates.CURRENT_RATE_TABLE)
+        StoppingJob(job, stop_in_batch=1).apply(batch)
+    live.LateRateRepricing(warehouse).apply(messages([rate_message(1, "2025-08-01", "2025-09-01", "0.6")], "rate_feed"))
+    job.apply(messages([]))
+    assert_same_rows(flows_of(warehouse), [("P1", AUGUST, 6.0, 1, 2.0), ("P1", JULY, 1.0, 1, 0.0)])
+    assert held_in(warehouse) == set()
+
+
+def test_the_journal_dates_each_posting_by_the_later_of_a_fee_and_its_transaction(warehouse, messages):
+    def on(day: int, number: int, kind: str, key: str, amount: float, **others) -> dict:
+        return payment(number, kind, key, amount, received=f"2025-07-{day} 23:59:59", **others)
+
+    first = [on(11, 1, "fee", "early", 1.0, link_id="A"), on(11, 2, "fee", "lost", 64.0, link_id="X")]
+    first += [on(11, 3, "deposit", "B", 0.0, counterparty_id="P2")]
+    second = [on(12, 4, "fee", "just before", 2.0, link_id="A"), on(13, 5, "deposit", "A", 100.0)]
+    second += [on(14, 6, "fee", "after", 4.0, link_id="A"), on(14, 7, "fee", "zero", 0.0, link_id="B")]
+    second += [on(15, 8, "deposit", "X", 8.0, dc_id="C9"), on(15, 9, "fee", "early", 999.0, link_id="B")]
+    for batch in (first, second):
+        live.FlowUpsert(warehouse).apply(messages(batch))
+    journal = postings.read_journal(warehouse)
+    assert_same_rows(
+        journal.selectExpr("day(received_on)", "counterpart_id", *postings.JOURNAL_MEASURES.values()),
+        [(11, "G2", 0.0, 1, 0.0), (13, "P1", 100.0, 1, 3.0), (14, "P1", 0.0, 0, 4.0), (14, "G2", 0.0, 0, 0.0)],
+    )
+    unmatched = [("lost", "transaction_unmatched"), ("X", "unknown_company")]
+    assert_same_rows(gold.read_unmatched(warehouse).select("fact_id", "reason"), unmatched)
+    gold.apply_settlements(warehouse)
+    assert_same_rows(warehouse.read(gold.UNMATCHED_TABLE).select("fact_id", "reason"), unmatched)
+
+
+def test_a_batch_whose_postings_lose_a_fee_is_not_published(warehouse, messages, monkeypatch):
+    honest = postings._fee_outcomes
+    monkeypatch.setattr(postings, "_fee_outcomes", lambda *inputs: honest(*inputs).where("fact_id != 'F'"))
+    with pytest.raises(ReconciliationError, match="postings of batch payments-0: gbp_fee_revenue"):
+        live.FlowUpsert(warehouse).apply(messages([payment(1, "deposit", "A"), payment(2, "fee", "F", link_id="A")]))
+    assert not warehouse.has(FEED.live_table) and not warehouse.has(gold.FLOW_TABLE)
 
 
 @pytest.mark.parametrize("parts", [1, 2, 4])
@@ -338,8 +358,8 @@ def test_the_live_warehouse_is_the_same_however_the_feeds_are_cut(spark, tmp_pat
     feeds.stream_live_warehouse(spark, sources, warehouse.root, parts)
     expected = [("P1", JULY, 91.0, 2, 0.0), ("G2", JULY, 5.0, 1, 0.0), ("G1", JULY, 6.0, 1, 0.0)]
     assert_same_rows(flows_of(warehouse), expected)
-    assert_same_rows(warehouse.read(month_close.TOTALS_TABLE), [("deposit", JULY, 2, 1, 0, 1, 95.0, 101.0, 1.0)])
-    assert_same_rows(warehouse.read(month_close.TOO_LATE_TABLE).select("fact_id"), [("pound",)])
+    assert_same_rows(warehouse.read(month_totals.TOTALS_TABLE), [("deposit", JULY, 2, 1, 0, 1, 95.0, 101.0, 1.0)])
+    assert_same_rows(warehouse.read(month_totals.TOO_LATE_TABLE).select("fact_id"), [("pound",)])
     assert_same_rows(warehouse.read(payments.LANDED_TABLE).select("month_slice"), [("2025-07",)] * 4)
 
 
@@ -351,44 +371,28 @@ def test_both_feeds_are_cut_at_the_same_moments(messages):
     assert arrival_cuts(logs, parts=3) == [[2, 2], [6, 8]]
 
 
-def rows_read_by(spark, job, folder: Path) -> int:
-    """The input rows of all tasks that run during `job`, from an event log of just that time."""
-    folder.mkdir()
-    context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
-    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    log = java.org.apache.spark.scheduler.EventLoggingListener(
-        "events", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), plain
-    )
-    log.start()
-    context.addSparkListener(log)
-    try:
-        job()
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(log)
-        log.stop()
-    events = map(json.loads, (folder / "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+def test_with_random_ids_a_restarted_batch_reads_no_more_when_the_history_is_ten_times_as_long(
+    spark, warehouse, messages, tmp_path
+):
+    def scrambled(rows):
+        return rows.withColumns({name: F.md5(name) for name in ("fact_id", "link_id")})
 
-
-def test_a_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, warehouse, messages, tmp_path):
     def cost(history: int) -> int:
         own = Warehouse(spark, shutil.copytree(warehouse.root, tmp_path / str(history)))
-        pair = messages([payment(0, "deposit", "T"), payment(1, "fee", "F", link_id="T")])
-        numbered = pair.selectExpr("*", f"explode(shuffle(sequence(1000000, {1_000_000 + history}))) as n").selectExpr(
-            "* except (n, message_id, fact_id, link_id)",
-            "2 * n + message_id as message_id",
-            "fact_id || n as fact_id",
-            "link_id || n as link_id",
+        facts = [payment(0, "deposit", "T"), payment(1, "fee", "F", link_id="T"), payment(2, "fee", "W", link_id="U")]
+        numbered = messages(facts).selectExpr("*", f"explode(sequence(1, {history})) as n").withColumns(
+            {"message_id": F.expr("3 * n + message_id")} | {key: F.concat(key, "n") for key in ("fact_id", "link_id")}
         )
-        job = live.FlowUpsert(own)
-        job.apply(spool(numbered.select(pair.columns)), 0)
-        nodes = set(Path(own.path(gold.NODE_TABLE)).glob("*.parquet"))
-        batch = [payment(10**7 + number, "deposit", f"T{2_000_000 + number}") for number in range(500)]
-        batch += [payment(10**8, "deposit", "T1000007"), payment(10**8 + 1, "fee", "late", link_id="T1005000")]
-        read = rows_read_by(spark, lambda: job.apply(messages(batch), 1), tmp_path / f"log-{history}")
-        assert_same_rows(flows_of(own), [("P1", JULY, 100.0 * (history + 501), history + 501, 100.0 * (history + 2))])
-        assert nodes == set(Path(own.path(gold.NODE_TABLE)).glob("*.parquet"))
+        log = spool(scrambled(numbered.drop("n")))
+        live.FlowUpsert(own).apply(log)
+        batch = [payment(10**7 + number, "deposit", f"U{number}") for number in range(1, 501)]
+        batch += [payment(10**8, "deposit", "T7"), payment(10**8 + 1, "fee", "late", link_id="T5000")]
+        with replaced_slices(own) as replaced:
+            restarted = partial(live.FlowUpsert(own).apply, scrambled(messages(batch)))
+            read = rows_read_by(spark, restarted, tmp_path / f"log-{history}")
+        totals = 100.0 * (history + 500), history + 500, 100.0 * (history + 501)
+        assert_same_rows(flows_of(own), [("P1", JULY, *totals)])
+        assert set(replaced) == {gold.FLOW_TABLE, gold.EDGE_TABLE}
         return read
 
     assert cost(100_000) < 1.2 * cost(10_000)
@@ -405,54 +409,54 @@ def test_the_live_network_equals_a_fresh_aggregation_of_its_facts(spark, medium_
     warehouse = Warehouse(spark, tmp_path / "out")
     assert_matches_sql(feeds.stream_live_warehouse(spark, sources, warehouse.root), sources, "stream_live_warehouse")
     promoted = silver.read_promoted(warehouse, [FEED])
-    assert not promoted.where(rates.IN_GAP_LOT).isEmpty()
+    assert not promoted.where(lots.IN_GAP_LOT).isEmpty()
     inputs = promoted.where("stream != 'fee'"), promoted.where("stream = 'fee'"), gold.read_entities(warehouse)
     assert_same_rows(warehouse.read(gold.FLOW_TABLE), flows.money_flows(*inputs))
-    assert_same_rows(warehouse.read(gold.UNMATCHED_TABLE), flows.attribute_facts(*inputs).unmatched)
+    assert_same_rows(gold.read_unmatched(warehouse), flows.attribute_facts(*inputs).unmatched)
     for table, publish in ((gold.NODE_TABLE, network.nodes_of), (gold.EDGE_TABLE, network.edges_of)):
         assert_same_rows(warehouse.read(table), publish(warehouse.read(gold.FLOW_TABLE), gold.read_entities(warehouse)))
-    points = warehouse.read(rates.CURRENT_RATE_TABLE)
+    points = warehouse.read(CURRENT_RATE_TABLE)
     final_rates = points.select(*POINT_KEY, "valid_till_ms", "rate_id", "rate", "origin")
     assert_matches_sql(final_rates, sources, "stream_rate_refresh")
 
 
-def test_compaction_keeps_every_row_through_any_failure_and_the_feeds_go_on(warehouse, messages):
-    def both(payment_rows=(), rate_rows=()):
-        return live.combine_feeds(messages(payment_rows), messages(rate_rows, "rate_feed"))
-
+def test_compaction_keeps_every_row_and_merged_months_keep_their_files(warehouse, both):
     def contents() -> dict[str, list]:
         tables = filter(warehouse.has, compaction.APPENDED_TABLES)
         return {table: sorted(map(repr, warehouse.read(table).drop("lot").collect())) for table in tables}
 
     job, in_gap = live.LiveWarehouse(warehouse), {"currency": "EUR", "occurred": "2025-08-15"}
-    job.apply(both([payment(1, "deposit", "A", 10.0), payment(2, "deposit", "B", 100.0, **in_gap)]), 0)
-    job.apply(both([payment(3, "deposit", "C", 5.0), payment(4, "fee", "F", occurred=None)]), 1)
-    before, flaky = contents(), FlakyWarehouse(warehouse)
-    for attempts in count(1):
-        try:
-            compaction.compact(flaky)
-            break
-        except PlannedStop as stop:
-            if str(stop) != compaction.STAGED_TABLE:
-                with pytest.raises(UnfinishedTableError, match="compaction"):
-                    job.apply(both([payment(5, "deposit", "A", 999.0)]), 2)
-    assert attempts > 5 and contents() == before
-    assert [lot.name for lot in Path(warehouse.path(FEED.promoted_table)).glob("lot=*")] == ["lot=merged-2025-07"]
+    job.apply(both([payment(1, "deposit", "A", 10.0), payment(2, "deposit", "B", 100.0, **in_gap)]))
+    job.apply(both([payment(3, "deposit", "C", 5.0), payment(4, "fee", "F", occurred=None)]))
+    before, published = contents(), warehouse.manifest()
+    with pytest.raises(PlannedStop):
+        compaction.compact(StoppingWarehouse(warehouse, FEED.quarantine_table))
+    assert warehouse.manifest() == published
+    compaction.compact(warehouse)
+    assert contents() == before
+    assert list(warehouse.stored(FEED.promoted_table).folders.values()) == ["merged-2025-07"]
     held = warehouse.read(FEED.quarantine_table).select("fact_id", "lot")
-    assert_same_rows(held, [("B", "merged-2025-08-gap"), ("F", "merged-undated")])
+    assert_same_rows(held, [("B", "merged-2025-08-EUR-gap"), ("F", "merged-undated")])
     assert compaction.compact(warehouse).isEmpty()
 
     repeats = [payment(3, "deposit", "C", 5.0), payment(5, "deposit", "A", 999.0)]
     later = [*repeats, payment(6, "fee", "G", 2.0, link_id="A")]
-    job.apply(both(later, [rate_message(1, "2025-08-01", "2025-09-01", "0.6")]), 2)
+    job.apply(both(later, [rate_message(1, "2025-08-01", "2025-09-01", "0.6")]))
     assert_same_rows(flows_of(warehouse), [("P1", JULY, 15.0, 2, 2.0), ("P1", AUGUST, 60.0, 1, 0.0)])
-    assert (FEED.live_table, 5, 4, 3) in map(tuple, compaction.compact(warehouse).collect())
+    with replaced_slices(warehouse) as replaced:
+        assert (FEED.live_table, 1, 4, 4) in map(tuple, compaction.compact(warehouse).collect())
+    assert set().union(*replaced.values()) == {"payments-2"}
     assert sum(row.message_count for row in payments.read_ledger(warehouse).collect()) == 6
     live.reconcile_network(warehouse)
 
 
-def test_compaction_waits_for_an_unfinished_batch(warehouse, messages):
-    with pytest.raises(PlannedStop):
-        StoppingJob(payments.Intake(warehouse), 0).apply(messages([payment(1, "deposit", "A")]), 0)
-    with pytest.raises(UnfinishedTableError, match="finish batch 0"):
-        compaction.compact(warehouse)
+def test_a_running_job_keeps_few_folders_and_removes_only_its_own(spark, warehouse, messages, monkeypatch):
+    monkeypatch.setattr(compaction, "BATCHES_PER_COMPACTION", 2)
+    payments.Landing(warehouse).apply(messages([payment(0, "deposit", "A", occurred="2025-08-01")]))
+    of_another_run, job, counts = warehouse.stored(payments.LANDED_TABLE).written_folders(), payments.Landing(warehouse), []
+    for number in range(1, 12):
+        job.apply(messages([payment(number, "deposit", "A")]))
+        counts.append(len(warehouse.stored(payments.LANDED_TABLE).folders))
+    assert max(counts) <= compaction.FAN_IN + 1
+    assert_same_rows(warehouse.read(payments.LANDED_TABLE).select("message_id"), zip(range(12)))
+    assert of_another_run <= set(warehouse.unused()) and len(list(Path(warehouse.path(payments.LANDED_TABLE)).iterdir())) < 9

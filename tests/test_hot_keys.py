@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowledger.operators.hot_keys import HotKeys
 from flowledger.operators.joins import BROADCAST_BYTE_LIMIT, lookup
+from flowledger.operators.network import describe
 from tests.comparing import assert_same_rows
 
 TOO_LARGE = BROADCAST_BYTE_LIMIT + 1
@@ -47,6 +48,14 @@ def test_neither_a_hot_key_nor_null_fills_one_of_eight_tasks(rows, dimension, co
         assert largest_share(hot.lookup(rows, dimension, ["key"], TOO_LARGE)) < 1 / 4
 
 
+def test_naming_the_nodes_of_rows_splits_a_hub(rows, dimension, configured, nothing_fits_a_broadcast):
+    nodes = dimension.selectExpr("key as node_id", "string(weight) as name")
+    with configured(WITHOUT_HELP):
+        named = describe(rows, nodes, "key", label="name")
+        assert largest_share(named) < 1 / 4
+        assert_same_rows(named, rows.join(nodes.toDF("key", "label"), "key", "left"))
+
+
 def test_null_keys_are_dealt_out_without_counting(rows, dimension, configured):
     rows = rows.where("id % 3 > 0")
     with configured(WITHOUT_HELP):

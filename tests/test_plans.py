@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from flowledger.operators.asof import Timelines
 from flowledger.operators.facts import FEES, match_rates
 from flowledger.operators.joins import footprint, lookup
+from flowledger.plans import gold, partial_builds
 from flowledger.plans.build import build_warehouse
 from flowledger.plans.drop import Drop
 from flowledger.queries import network, profiling, views
 from flowledger.sources.scratch import measured_checkpoint
 from flowledger.sources.warehouse import Warehouse
 from tests.drops import CLEAN_FACTS, DIMENSIONS, write_drop
+from tests.watching import events_during
 
 
 def plan_of(frame) -> str:
@@ -78,6 +80,30 @@ def test_a_build_looks_each_stream_up_once_and_checkpoints_no_table_of_facts(
     assert len(lookups) == 3 and not {"transaction_id", "fee_id", "fact_id"} & set(checkpointed)
 
 
+def test_without_broadcasts_transactions_are_shuffled_by_id_once_for_key_check_and_fee_join(
+    spark, tmp_path, nothing_fits_a_broadcast, configured
+):
+    drop, warehouse = Drop(spark, write_drop(tmp_path / "in", **DIMENSIONS, **CLEAN_FACTS)), Warehouse(spark)
+    partial_builds.entity_table(drop, warehouse)
+
+    def steps(node: dict) -> list[str]:
+        return [node["simpleString"], *(step for child in node["children"] for step in steps(child))]
+
+    def shuffled_by_id(node: dict) -> list[list[str]]:
+        is_by_id = re.match(r"Exchange hashpartitioning\((_id_hash|transaction_id|fact_id)#", node["simpleString"])
+        return [steps(node)] * bool(is_by_id) + [found for child in node["children"] for found in shuffled_by_id(child)]
+
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        events = events_during(
+            spark, lambda: gold.rebuild_flows(partial_builds.shape_layer(drop, warehouse), drop.settings), tmp_path / "log"
+        )
+    plans = [event["sparkPlanInfo"] for event in events if event["Event"].endswith("SQLExecutionStart")]
+    shuffles = [" ".join(below) for plan in plans for below in shuffled_by_id(plan)]
+    assert sum("transaction_id#" in below for below in shuffles) == 2, "one for each of the two streams"
+    assert sum("link_id#" in below for below in shuffles) == 3
+    assert warehouse.figures(gold.FLOW_TABLE)["gbp_fee_revenue"] == 6.5
+
+
 def test_a_side_is_broadcast_by_its_bytes_rather_than_its_rows(spark, monkeypatch):
     monkeypatch.setattr("flowledger.operators.joins.BROADCAST_BYTE_LIMIT", 10_000)
 

@@ -4,21 +4,23 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from flowledger.errors import UnfinishedTableError
+from flowledger.errors import ConflictError, UnfinishedTableError
 from flowledger.session import checkpoint_folder, side_by_side
 from flowledger.sources.files import Location
 from flowledger.sources.scratch import spool
-from flowledger.sources.warehouse import LAYERS, Warehouse
+from flowledger.sources.stored import Layout
+from flowledger.sources.warehouse import LAYERS, MANIFEST, Warehouse
 from tests.comparing import assert_same_rows
 
 SCHEMA = "month string, id int"
+BY_MONTH = Layout(["month"])
 ROWS = [("07", 1), ("08", 2), ("09", 3)]
 
 
 @pytest.fixture
 def warehouse(spark, frame, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
-    assert warehouse.write("raw.t", frame(ROWS, SCHEMA), ["month"], total="sum(id)") == {"rows": 3, "total": 6}
+    assert warehouse.write("raw.t", frame(ROWS, SCHEMA), BY_MONTH, total="sum(id)") == {"rows": 3, "total": 6}
     return warehouse
 
 
@@ -31,43 +33,61 @@ def failing(frame):
 def test_layers_are_created_once(warehouse, tmp_path):
     for _ in range(2):
         warehouse.create_layers()
-    assert {path.name for path in tmp_path.iterdir()} == set(LAYERS)
+    assert {path.name for path in tmp_path.iterdir()} == {*LAYERS, MANIFEST}
     assert warehouse.tables() == ["raw.t"]
 
 
 def test_a_write_replaces_the_whole_table_in_any_session(warehouse, frame, configured):
     with configured({"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        warehouse.write("raw.t", frame([], SCHEMA), ["month"])
+        warehouse.write("raw.t", frame([], SCHEMA), BY_MONTH)
     assert warehouse.read("raw.t").dtypes == [("month", "string"), ("id", "int")]
     assert warehouse.read("raw.t").isEmpty()
 
 
 def test_only_the_named_slices_are_replaced_or_emptied(warehouse, frame):
-    warehouse.replace_slices("raw.t", frame([("08", 20)], SCHEMA), ["month"], ["08", "09", "10"])
+    warehouse.write("raw.t", frame([("08", 20)], SCHEMA), BY_MONTH, ["08", "09", "10"])
     assert_same_rows(warehouse.read("raw.t"), [("07", 1), ("08", 20)])
 
 
-def test_a_failed_write_is_not_taken_for_a_table(warehouse, failing):
-    with pytest.raises(Exception, match="disk full"):
-        warehouse.write("raw.t", failing, ["month"])
-    assert warehouse.tables() == []
+@pytest.mark.parametrize("slices", [None, ["08"]])
+def test_a_failed_write_leaves_the_earlier_table_or_none(warehouse, failing, slices):
+    for table in ("raw.t", "raw.new"):
+        with pytest.raises(Exception, match="disk full"):
+            warehouse.write(table, failing, BY_MONTH, slices)
+    assert_same_rows(warehouse.read("raw.t"), ROWS)
     with pytest.raises(UnfinishedTableError):
-        warehouse.read("raw.t")
-
-
-def test_a_failed_slice_stays_unreadable_until_it_is_written(warehouse, frame, failing):
-    with pytest.raises(Exception, match="disk full"):
-        warehouse.replace_slices("raw.t", failing, ["month"], ["08"])
-    warehouse.replace_slices("raw.t", frame([("09", 30)], SCHEMA), ["month"], ["09"])
-    with pytest.raises(UnfinishedTableError):
-        warehouse.read("raw.t")
-    assert_same_rows(warehouse.read("raw.t", without=["08"]), [("07", 1), ("09", 30)])
-    warehouse.replace_slices("raw.t", frame([("08", 20)], SCHEMA), ["month"], ["08"])
-    assert warehouse.read("raw.t").count() == 3
+        warehouse.read("raw.new")
+
+
+def test_a_transaction_sees_its_own_writes_and_publishes_them_together(warehouse, frame):
+    planned_earlier = warehouse.read("raw.t")
+    with warehouse.transaction() as draft:
+        draft.write("raw.t", draft.read("raw.t").where("id > 1"), BY_MONTH)
+        with draft.transaction() as inner:
+            inner.write("live.t", inner.read("raw.t", ["09"]))
+        with pytest.raises(InterruptedError), draft.transaction() as failed:
+            failed.write("live.t", frame([], SCHEMA))
+            raise InterruptedError
+        assert warehouse.tables() == ["raw.t"] and warehouse.read("raw.t").count() == 3
+    assert_same_rows(warehouse.read("raw.t").union(warehouse.read("live.t")), [*ROWS[1:], ROWS[2]])
+    assert_same_rows(planned_earlier, ROWS)
+    assert [folder.rpartition("/")[0] for folder in warehouse.unused()] == ["live/t", "raw/t"]
+
+
+def test_a_transaction_stops_only_if_a_table_that_it_used_has_changed(warehouse, frame):
+    with warehouse.transaction() as draft:
+        draft.append("raw.t", frame([("07", 4)], SCHEMA), BY_MONTH)
+        warehouse.write("live.other", frame(ROWS, SCHEMA))
+    with pytest.raises(ConflictError, match="raw.t"), warehouse.transaction() as draft:
+        draft.write("live.copy", draft.read("raw.t"))
+        warehouse.append("raw.t", frame([("07", 5)], SCHEMA), BY_MONTH)
+    assert warehouse.tables() == ["raw.t", "live.other"]
+    assert_same_rows(warehouse.read("raw.t", ["07"]), [("07", 1), ("07", 4), ("07", 5)])
 
 
 def test_tables_answer_sql_under_their_names(spark, warehouse, frame):
-    warehouse.write("curated.empty", frame([], SCHEMA), ["month"])
+    warehouse.write("raw.t", frame(ROWS[:1], SCHEMA), BY_MONTH, ["07"])
+    warehouse.write("curated.empty", frame([], SCHEMA), BY_MONTH)
     for _ in range(2):
         assert warehouse.register_tables() == ["raw.t", "curated.empty"]
     assert_same_rows(spark.sql("select month, id from raw.t union all select month, id from curated.empty"), ROWS)
