@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowledger.errors import ContractError
+from flowledger.operators.joins import stack
 from flowledger.session import for_each, side_by_side
 from flowledger.settings import Settings
 from flowledger.sources import extracts
@@ -13,29 +14,29 @@ from flowledger.sources.documents import EXPORTS, read_document_files
 from flowledger.sources.extracts import EXTRACTS, SOURCE_OF_SHEET, ExtractTable
 from flowledger.sources.scratch import checkpoint, measure
 from flowledger.sources.tables import as_declared, table_path
-from flowledger.sources.warehouse import Warehouse
+from flowledger.sources.warehouse import Warehouse, checked
 
-# About as much CSV as one task should parse.
+# About as much CSV as one task should parse. A larger file is cut block by block.
 TASK_BYTES = 16 * 2**20
 
 
-def stop_on_rejected_files(files: DataFrame, settings: Settings) -> None:
-    """Stop a strict run on the first file that cannot be loaded, naming its sheet and what it lacks."""
-    if settings.strict and (file := extracts.check_headers(files).where("not accepted").orderBy("file_id").first()):
+def stop_on_rejected_files(rejected: DataFrame, settings: Settings) -> None:
+    """Stop a strict run on the first of the files that cannot be loaded, naming its sheet and what it lacks."""
+    if settings.strict and (file := rejected.orderBy("file_id").first()):
         lack = f"is missing expected columns: {file.missing_columns}"
         fault = lack if file.missing_columns else "repeats a column, or belongs to no known sheet"
         raise ContractError(f"file {file.file_id} of sheet {file.sheet} {fault}")
 
 
+@checked
 def load_extracts(warehouse: Warehouse, folder: str, extract: ExtractTable, settings: Settings = Settings()) -> str:
     """Replace a table by the records of its sheets' files, and return its name.
 
     Rejected files and records of the wrong length are written beside it, each with a reason.
     """
     table = f"raw.{extract.name}_extract"
-    files = extracts.read_extract_files(warehouse.spark, folder, extract.sheets)
-    stop_on_rejected_files(files, settings)
-    records = checkpoint(extracts.parse_records(_spread(files, extract), extract))
+    records = checkpoint(extracts.parse_records(_cut(warehouse.spark, folder, extract), extract))
+    stop_on_rejected_files(extracts.rejected_files(records), settings)
     malformed = records.where("reason is not null").select("file_id", "sheet", "record_no", "record", "reason")
     settings.stop_if_strict(malformed, "records have too few or too many fields")
     rows = records.where("record_no is not null and reason is null")
@@ -48,13 +49,16 @@ def load_extracts(warehouse: Warehouse, folder: str, extract: ExtractTable, sett
     return table
 
 
-def _spread(files: DataFrame, extract: ExtractTable) -> DataFrame:
-    """The files' records in even tasks. Small files are only bundled; records are shuffled if a file is large."""
-    sizes = measure(files, total="coalesce(sum(file_bytes), 0)", large=f"count_if(file_bytes > {TASK_BYTES})")
-    pieces = extracts.cut_files(files, extract)
+def _cut(spark: SparkSession, folder: str, extract: ExtractTable) -> DataFrame:
+    """The files' records in even tasks. Small files are bundled, and large ones split."""
+    files, is_small = extracts.read_extract_files(spark, folder, extract.sheets), f"file_bytes <= {TASK_BYTES}"
+    sizes = measure(files, small=f"coalesce(sum(if({is_small}, file_bytes, 0)), 0)", large=f"count_if(not {is_small})")
+    tasks = max(sizes["small"] // TASK_BYTES, spark.sparkContext.defaultParallelism)
+    parts = [extracts.cut_files(files.where(is_small), extract).coalesce(tasks)]
     if sizes["large"]:
-        return pieces.hint("rebalance")
-    return pieces.coalesce(max(sizes["total"] // TASK_BYTES, files.sparkSession.sparkContext.defaultParallelism))
+        lines = extracts.read_extract_lines(spark, folder, extract.sheets)
+        parts.append(extracts.cut_lines(lines.where(f"not {is_small}"), extract))
+    return stack(parts).withColumn("record_no", F.col("record_no").cast("bigint"))
 
 
 def load_sheets(warehouse: Warehouse, folder: str, settings: Settings = Settings()) -> dict[str, DataFrame]:

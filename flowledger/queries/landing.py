@@ -72,9 +72,9 @@ def extract_column_contract(spark: SparkSession, source_dir: str, settings: Sett
     One row per file, with its missing and extra columns and whether their order is the usual
     one. A file is accepted if it has each of its sheet's headings exactly once.
     """
-    files = read_declared(spark, source_dir, "sheet_extracts")
-    stop_on_rejected_files(files, settings)
-    return extracts.check_headers(files)
+    verdicts = extracts.check_headers(read_declared(spark, source_dir, "sheet_extracts"))
+    stop_on_rejected_files(verdicts.where("not accepted"), settings)
+    return verdicts
 
 
 def _load_archived(

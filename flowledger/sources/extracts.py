@@ -2,8 +2,8 @@
 
 Spark's CSV reader applies one column order to all files, cannot tell a short record from
 one with empty fields at an unknown width, and rewrites line breaks inside quoted fields.
-So two patterns cut files into records and records into fields. As quoted fields may hold line
-breaks, one task has to cut a whole file; its records can then be parsed anywhere.
+So two patterns cut files into records and records into fields. A small file is cut whole by one
+task, and a large one block by block, as `csv_records` describes.
 """
 
 from __future__ import annotations
@@ -17,7 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowledger.functions.parsing import plain_id, read_amount, read_date
+from flowledger.operators.hot_keys import HotKeys
+from flowledger.operators.joins import footprint, lookup
+from flowledger.sources import csv_records
 from flowledger.sources.files import Location
+from flowledger.sources.scratch import measured_checkpoint, spool
 
 # Sheet heading -> column, in the sheet's usual order.
 DEPOSIT_HEADINGS = {
@@ -137,17 +141,31 @@ def unpack_extracts(extracts: DataFrame, folder: str) -> None:
     extracts.mapInArrow(save, "file_id bigint").write.format("noop").mode("append").save()
 
 
-def read_extract_files(spark: SparkSession, folder: str, sheets: tuple[str, ...] = ("*",)) -> DataFrame:
-    """The files `<sheet>-<file_id>.csv` of a folder, one row each: file_id, sheet, file_bytes, csv_text."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"{{{','.join(sheets)}}}-*.csv").load(folder)
-    return files.select(
-        F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint").alias("file_id"),
-        F.try_url_decode(F.regexp_extract("path", _FILE_NAME, 1)).alias("sheet"),
-        F.col("length").alias("file_bytes"),
-        F.col("content").cast("string").alias("csv_text"),
+def _listed_files(spark: SparkSession, folder: str, sheets: tuple[str, ...], form: str, *content: Column) -> DataFrame:
+    reader = spark.read.format(form).options(pathGlobFilter=f"{{{','.join(sheets)}}}-*.csv", lineSep="\n")
+    name = F.try_url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return reader.load(folder).select(
+        F.regexp_extract(name, _FILE_NAME, 2).try_cast("bigint").alias("file_id"),
+        F.try_url_decode(F.regexp_extract(name, _FILE_NAME, 1)).alias("sheet"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        *content,
     )
 
 
+def read_extract_files(spark: SparkSession, folder: str, sheets: tuple[str, ...] = ("*",)) -> DataFrame:
+    """The files `<sheet>-<file_id>.csv` of a folder, one row each: file_id, sheet, file_bytes, csv_text.
+
+    A filter on `file_bytes` applies to the listing, so the files that it rules out are never opened.
+    """
+    return _listed_files(spark, folder, sheets, "binaryFile", F.col("content").cast("string").alias("csv_text"))
+
+
+def read_extract_lines(spark: SparkSession, folder: str, sheets: tuple[str, ...] = ("*",)) -> DataFrame:
+    """The same files line by line: instead of `csv_text`, each line's `text` and the start of its `block`."""
+    block = F.col("_metadata.file_block_start").alias("block")
+    return _listed_files(spark, folder, sheets, "text", F.col("value").alias("text"), block)
+
+
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELDS), 1)
 
@@ -178,16 +196,20 @@ def check_headers(files: DataFrame) -> DataFrame:
     return _with_header(files).drop("csv_text", "header", "expected")
 
 
+def _layout(table: ExtractTable) -> dict[str, Column]:
+    return {
+        "width": F.size("header"),
+        "places": F.array(*((F.array_position("header", heading) - 1).cast("int") for heading in table.headings)),
+        "header_fault": F.when(~F.col("accepted"), F.struct("missing_columns", "extra_columns")),
+    }
+
+
 def cut_files(files: DataFrame, table: ExtractTable) -> DataFrame:
     """One row per data record of an accepted file, and one with the `header_fault` of each other file.
 
     A record has its `record_no` and its text, its header's `width`, and the `places` of the table's columns.
     """
-    layout = {
-        "width": F.size("header"),
-        "places": F.array(*((F.array_position("header", heading) - 1).cast("int") for heading in table.headings)),
-        "header_fault": F.when(~F.col("accepted"), F.struct("missing_columns", "extra_columns")),
-    }
+    layout = _layout(table)
     records = F.when(F.col("accepted"), F.regexp_extract_all("csv_text", F.lit(_RECORDS), 1))
     return (
         _with_header(files)
@@ -197,6 +219,24 @@ def cut_files(files: DataFrame, table: ExtractTable) -> DataFrame:
     )
 
 
+def cut_lines(lines: DataFrame, table: ExtractTable) -> DataFrame:
+    """The rows of `cut_files` from `read_extract_lines`. No task holds more than a block or a record."""
+    lines = lines.select(F.struct("file_id", "sheet").alias("file"), "block", "text")
+    traced = spool(csv_records.trace_lines(lines.withColumn("line", F.monotonically_increasing_id()), ["file"]))
+    starts, figures = measured_checkpoint(csv_records.block_starts(traced, ["file"]), size=footprint("file.sheet"))
+    placed, layout = lookup(traced, starts, ["file", "block"], figures["size"]), _layout(table)
+    first_records = csv_records.join_lines(placed.where("records_before = 0"), ["file"]).where("record_no = 0")
+    headers = _with_header(first_records.selectExpr("file", "file.sheet", r"record || '\r\n' as csv_text"))
+    headers, figures = measured_checkpoint(
+        headers.withColumns(layout).select("file", *layout), size=footprint("header_fault.extra_columns")
+    )
+    records = csv_records.join_lines(placed, ["file"])
+    described = HotKeys(traced, ["file"], spread_by=["record_no"]).lookup(records, headers, ["file"], figures["size"])
+    return described.where("(header_fault is null) = (record_no > 0)").selectExpr(
+        "file.*", *layout, "nullif(record_no, 0) as record_no", "if(record_no > 0, record, null) as record"
+    )
+
+
 def rejected_files(pieces: DataFrame) -> DataFrame:
     """From `parse_records`, the files that cannot be loaded, with missing and extra columns and the `reason`."""
     reason = "if(header_fault.missing_columns = '', 'repeated_column', 'missing_columns') as reason"

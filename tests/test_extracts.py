@@ -27,6 +27,17 @@ LOADS = {
 }
 
 
+@pytest.fixture(params=["whole", "in blocks"])
+def either_cut(request, monkeypatch, configured):
+    """Runs a test once more as if every file were too large for a task, in blocks of a few lines."""
+    if request.param == "whole":
+        yield
+        return
+    monkeypatch.setattr("flowledger.plans.extract_load.TASK_BYTES", 1)
+    with configured({"spark.sql.files.minPartitionNum": "60", "spark.sql.files.openCostInBytes": "1"}):
+        yield
+
+
 def archive(*files: tuple[str, str]) -> list[dict]:
     return [{"file_id": number, "sheet": sheet, "csv_text": text} for number, (sheet, text) in enumerate(files)]
 
@@ -102,7 +113,7 @@ def test_extracts_load_as_the_csv_module_reads_them(spark, medium_tables, table)
     assert_same_rows(LOADS[table.name](spark, medium_tables), expected)
 
 
-def test_any_text_survives_any_column_order_quoting_and_line_end(spark, tmp_path):
+def test_any_text_survives_any_column_order_quoting_and_line_end(spark, tmp_path, either_cut):
     chance = random.Random(4)
     pieces = ["", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "007", "1e5", "#N/A", "é", "😀", "\u2028", "x"]
     headings = list(extracts.COUNTERPARTY_HEADINGS)
@@ -130,7 +141,7 @@ def test_any_text_survives_any_column_order_quoting_and_line_end(spark, tmp_path
     assert_same_rows(found, expected)
 
 
-def test_what_cannot_be_loaded_is_kept_with_a_reason(spark, tmp_path):
+def test_what_cannot_be_loaded_is_kept_with_a_reason(spark, tmp_path, either_cut):
     records = ['F1,Deposit,2025-02-30,5" pipe,"1,250.00",EUR,1.2E2', "F2,Deposit", "", "F3,,,,,,,", ",,,,,,"]
     files = archive(("Fees", "\n".join([FEE_HEADER, *records])), ("Fees", "FeeId\nF9\n"), ("Fees", ""))
     found = landing.extract_load_fees(spark, write_drop(tmp_path / "in", sheet_extracts=files), tmp_path / "out")
@@ -146,6 +157,26 @@ def test_what_cannot_be_loaded_is_kept_with_a_reason(spark, tmp_path):
     )
 
 
+def test_blocks_and_whole_files_give_the_same_records_however_the_quotes_fall(spark, tmp_path, configured):
+    chance, pieces = random.Random(6), ['"', '"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "x", "é"]
+    for number in range(25):
+        text = "".join(chance.choices(pieces, k=150)) + chance.choice(["x", "\n", '\n"x\n""\n\nx'])
+        (tmp_path / f"Fees-{number}.csv").write_bytes(f"{FEE_HEADER}\n{text}".encode())
+    with configured({"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.maxPartitionNum": "8"}):
+        in_blocks = extracts.cut_lines(extracts.read_extract_lines(spark, str(tmp_path)), extracts.FEE_EXTRACT)
+    whole = extracts.cut_files(extracts.read_extract_files(spark, str(tmp_path)), extracts.FEE_EXTRACT)
+    assert_same_rows(in_blocks, whole)
+
+
+def test_a_file_that_no_task_may_hold_is_loaded(spark, tmp_path, monkeypatch, configured):
+    records = (f'F{number},Deposit,2025-07-01,"two\r\nlines",{number},EUR,T\r\n' for number in range(30_000))
+    sources = write_drop(tmp_path, sheet_extracts=archive(("Fees", f"{FEE_HEADER}\n{''.join(records)}")))
+    monkeypatch.setattr("flowledger.plans.extract_load.TASK_BYTES", 200_000)
+    with configured({"spark.sql.sources.binaryFile.maxLength": "200000", "spark.sql.files.maxPartitionBytes": "200000"}):
+        found = landing.extract_load_fees(spark, sources).where("fee_id = 'F' || int(fee_amount_ccy)")
+    assert_same_rows(found.groupBy("fee_detail").count(), [("two\r\nlines", 30_000)])
+
+
 def test_flows_with_extracts_equal_the_flows_of_the_combined_sheets(spark, small_tables, tmp_path):
     tables = {name: stored_rows(small_tables, name) for name in SCHEMAS}
     for table in extracts.EXTRACTS:
