@@ -1,62 +1,49 @@
-"""Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
+"""Mixing sources to target weights by proportionate-fair scheduling.
 
-A source of weight w, out of a total W, is due its block number j between the slots floor(jW/w), its release,
-and ceil((j+1)W/w), its deadline. Each slot goes to the released block with the earliest deadline. No deadline
-is missed, so after any number of slots every source is less than one block from its share (Baruah, Cohen,
-Plaxton and Varvel, 1996). The schedule repeats every W slots. One such frame is therefore all that is worked
-out in sequence, and each block finds its slot by a join.
+Each source's documents are cut into blocks, and `pfair` gives every block a slot such that no source is ever a whole
+block from its share. The schedule repeats after as many slots as the weights add up to. One such frame, or as much
+of it as is needed, is worked out in ranges side by side, and each block then finds its slot by a join.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
+import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowledger.errors import UsageError
-from flowledger.llm.tasks import Columns, map_groups
+from flowledger.llm.pfair import Pfair
+from flowledger.llm.tasks import Columns, map_groups, map_partitions
 from flowledger.operators.joins import footprint, lookup
 from flowledger.operators.ranking import rank
 from flowledger.sources.scratch import checkpoint, measured_checkpoint, small_frame
 
 BLOCK_DOCUMENTS = 8
-WEIGHT_PARTS = 100_000
-LEAST_PARTS_PER_SOURCE = 100
+LEAST_RANGE_SLOTS = 2**14
+SOURCE_LIST_BYTES = 2**28
 
 
 def tempered_weights(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
-    """A whole-number `weight` and `quota` per `source` that flatten the corpus without repeating any of it.
+    """A `quota` of documents per `source`, and the same number as its `weight`: a flatter corpus without repeats.
 
-    Shares follow the sources' sizes to the power of `exponent`: 1 leaves them as they are, and 0 asks for equal
-    ones. The quota is that share of the documents, rounded up, or all that the source holds if that is less.
-    Weights only set the pace. They are in 100,000ths of the corpus, or finer if there are over 1,000 sources,
-    rounded up, so the smallest source gets at least 1.
+    A source is cut down to its tempered share of all documents, rounded up, and is kept whole if it holds less.
+    Those shares follow the sources' sizes to the power of `exponent`: 1 cuts nothing, and 0 cuts every source to the
+    mean size. Since none is topped up, a source's share of the mixture is its quota over the sum of the quotas.
     """
     sizes, totals = measured_checkpoint(
         documents.where("doc_id is not null").groupBy(F.col("source").cast("string").alias("source")).count(),
         documents="coalesce(sum(count), 1)",
         tempered=f"coalesce(sum(pow(count, {exponent})), 1)",
     )
-    share = F.least(F.col("count") / totals["documents"], F.pow("count", exponent) / totals["tempered"])
-    parts = max(WEIGHT_PARTS, LEAST_PARTS_PER_SOURCE * totals["rows"])
-    weight, quota = (F.greatest(F.ceil(F.round(whole * share, 6)), F.lit(1)) for whole in (parts, totals["documents"]))
-    return sizes.select("source", weight.alias("weight"), F.least(quota, "count").alias("quota"))
-
-
-def earliest_deadline_first(weights: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """The source, by position, and its block number, for each slot of one frame. The first source wins a tie."""
-    frame, ready = sum(weights), []
-    released_at = defaultdict(list, {0: [(source, 0) for source in range(len(weights))]})
-    for slot in range(frame):
-        for source, block in released_at.pop(slot, ()):
-            heapq.heappush(ready, (-(-(block + 1) * frame // weights[source]), source, block))
-        _, source, block = heapq.heappop(ready)
-        yield source, block
-        released_at[max((block + 1) * frame // weights[source], slot + 1)].append((source, block + 1))
+    share = F.pow("count", exponent) / totals["tempered"]
+    quota = F.least(F.greatest(F.ceil(F.round(totals["documents"] * share, 6)), F.lit(1)), "count")
+    return sizes.select("source", quota.alias("weight"), quota.alias("quota"))
 
 
 def mix_sources(
@@ -78,7 +65,8 @@ def mix_sources(
 
     Null is a source like any other. Documents of a source without a positive weight have no slot and are not
     selected, and a weight without documents is ignored. A row without an id is left out, and a repeated id is
-    scheduled once, under its least source. Texts and other columns are not read.
+    scheduled once, under its least source. Texts and other columns are not read, and an empty table gives an empty
+    schedule. Every task needs the list of sources, so the job stops beyond about two million of them.
     """
     if block_documents < 1:
         raise UsageError("a block holds at least one document")
@@ -89,32 +77,37 @@ def mix_sources(
     members = documents.where("doc_id is not null").groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
     # Inside a struct, a null source joins like any other.
     members = checkpoint(members.agg(F.expr("named_struct('source', min(string(source))) as origin")))
+    sources, size = _weighted_sources(members, weights, block_documents)
+    pfair, spark = Pfair([source[1] for source in sources]), documents.sparkSession
+    schema = "number int, source string, weight bigint, quota bigint, blocks bigint"
+    listed = small_frame(spark, ((number, *source) for number, source in enumerate(sources)), schema)
+    first_empty_slot = f"(blocks - turn + weight - 1) div weight * {pfair.frame} + frame_slot"
     turns, figures = measured_checkpoint(
-        _frame_turns(members, weights, block_documents),
-        size=footprint("origin.source"),
-        end="min(if(quota is null, first_empty_slot, null))",
+        lookup(frame_turns(spark, pfair, [source[-1] for source in sources]), listed.drop("source"), ["number"], size),
+        size=footprint(),
+        end=f"min(if(quota is null, {first_empty_slot}, null))",
     )
-    blocks = rank(members, ["origin"], [F.xxhash64("doc_id", F.lit(seed)), "doc_id"], "number").selectExpr(
-        "doc_id", "origin", f"(number - 1) div {block_documents} as block", f"(number - 1) % {block_documents} as place"
+    blocks = rank(members, ["origin"], [F.xxhash64("doc_id", F.lit(seed)), "doc_id"], "nth").selectExpr(
+        "doc_id", "origin", f"(nth - 1) div {block_documents} as block", f"(nth - 1) % {block_documents} as place"
     )
-    sources = turns.where("turn = 0").select("origin", "weight", "quota", "frame")
-    weighted = lookup(blocks, sources, ["origin"], figures["size"])
+    weighted = lookup(blocks, listed.selectExpr("struct(source) as origin", "* except (source)"), ["origin"], size)
     slotted = lookup(
         weighted.withColumn("turn", F.expr("block % weight")),
-        turns.select("origin", "turn", "frame_slot"),
-        ["origin", "turn"],
+        turns.select("number", "turn", "frame_slot"),
+        ["number", "turn"],
         figures["size"],
     )
-    return slotted.withColumn("slot", F.expr("block div weight * frame + frame_slot")).selectExpr(
+    frame, end = f"cast({pfair.frame} as decimal(19))", 2**63 - 1 if figures["end"] is None else figures["end"]
+    return slotted.withColumn("slot", F.expr(f"block div weight * {pfair.frame} + frame_slot")).selectExpr(
         "doc_id",
         "origin.source",
-        "coalesce(weight / frame, 0) as target_share",
+        f"coalesce(weight / {pfair.frame or 1}, 0) as target_share",
         "block",
-        "block * frame div weight as release",
-        "((block + 1) * frame + weight - 1) div weight as deadline",
+        f"block * {frame} div weight as release",
+        f"((block + 1) * {frame} + weight - 1) div weight as deadline",
         "slot",
         f"slot * {block_documents} + place as position",
-        f"coalesce(block * {block_documents} < quota, slot < {figures['end'] or 0}, false) as selected",
+        f"coalesce(block * {block_documents} < quota, slot < {end}, false) as selected",
     )
 
 
@@ -128,23 +121,56 @@ def mixture(documents: DataFrame, schedule: DataFrame) -> DataFrame:
     return chosen.orderBy("position").select("document.*")
 
 
-def _frame_turns(members: DataFrame, weights: DataFrame, block_documents: int) -> DataFrame:
-    """One row per slot of a frame, with the first slot at which that turn of its source finds no block."""
+def _weighted_sources(members: DataFrame, weights: DataFrame, block_documents: int) -> tuple[list[Sequence], int]:
+    """Each source that takes part, in order of name, with its weight, quota and blocks; and the size of that list."""
     quota = F.sum("quota") if "quota" in weights.columns else F.lit(None)
     wanted = weights.groupBy(F.expr("named_struct('source', string(source)) as origin"))
-    wanted = wanted.agg(F.expr("bigint(sum(weight)) as weight"), quota.cast("bigint").alias("quota")).where("weight > 0")
-    sources = members.groupBy("origin").count().join(wanted, "origin")
+    wanted = wanted.agg(F.expr("bigint(sum(weight)) as weight"), quota.cast("bigint").alias("quota"))
+    sources = members.groupBy("origin").count().join(wanted.where("weight > 0"), "origin")
     sources = sources.selectExpr("origin.source", "weight", "quota", f"ceil(count / {block_documents}) as blocks")
-    schema = "source string, weight bigint, quota bigint, frame bigint, turn bigint, frame_slot bigint"
-    schema += ", first_empty_slot bigint"
-    return map_groups(sources, [], _plan_frame, schema).selectExpr("struct(source) as origin", "* except (source)")
-
-
-def _plan_frame(table: pa.Table) -> Columns:
-    table = table.sort_by("source").select(["source", "weight", "quota", "blocks"])
-    sources, weights, quotas, blocks = table.to_pydict().values()
-    frame, turns = sum(weights), []
-    for slot, (source, turn) in enumerate(earliest_deadline_first(weights)):
-        frames_filled = -(-(blocks[source] - turn) // weights[source])
-        turns.append((sources[source], weights[source], quotas[source], frame, turn, slot, frames_filled * frame + slot))
-    return list(zip(*turns))
+    sources, figures = measured_checkpoint(sources, size=footprint("source"))
+    if figures["size"] > SOURCE_LIST_BYTES:
+        raise UsageError(f"{figures['rows']:,} sources are too many to schedule; group them more coarsely")
+    return sorted(sources.collect(), key=lambda row: (row.source is None, row.source)), figures["size"]
+
+
+def frame_turns(spark: SparkSession, pfair: Pfair, blocks: Sequence[int]) -> DataFrame:
+    """The `frame_slot` of each `turn` of each source `number`, up to the first turn that finds no block left.
+
+    The length of a range balances the work of one range against that of the relay, so that no task does more than
+    about the square root of the slots times the sources.
+    """
+    slots = min(pfair.frame, max((pfair.deadline(number, count - 1) for number, count in enumerate(blocks)), default=0))
+    step = max(LEAST_RANGE_SLOTS, math.isqrt(slots * len(blocks)))
+    shared, tasks = spark.sparkContext.broadcast((pfair, np.array(blocks))), max(-(-slots // step), 1)
+    ranges = spark.range(0, slots, step, tasks).selectExpr("id as start", f"least(id + {step}, {slots}) as stop")
+    spare = map_partitions(ranges, partial(_spare_slots, shared), "start bigint, stop bigint, spare array<bigint>")
+    relayed = map_groups(spare, [], partial(_relay, shared), "start bigint, stop bigint, ahead array<int>")
+    dealt = relayed.repartitionById(tasks, F.expr(f"int(start div {step})"))
+    return map_partitions(dealt, partial(_turns, shared), "number int, turn bigint, frame_slot bigint")
+
+
+def _ranges(rows: pa.Table | pa.RecordBatch) -> list[range]:
+    return list(map(range, rows["start"].to_pylist(), rows["stop"].to_pylist()))
+
+
+def _spare_slots(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    pfair, _ = shared.value
+    for batch in batches:
+        yield *batch.columns, list(map(pfair.spare_slots, _ranges(batch)))
+
+
+def _relay(shared: Broadcast, table: pa.Table) -> Columns:
+    (pfair, _), table, ahead = shared.value, table.sort_by("start"), [[]]
+    for slots, spare in zip(_ranges(table), table["spare"]):
+        ahead.append(list(pfair.ahead_after(slots, set(ahead[-1]), spare.as_py())))
+    return table["start"].to_numpy(), table["stop"].to_numpy(), ahead[:-1]
+
+
+def _turns(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    pfair, blocks = shared.value
+    for batch in batches:
+        for slots, ahead in zip(_ranges(batch), batch["ahead"].to_pylist()):
+            numbers, turns = np.fromiter(pfair.turns(slots, set(ahead)), (np.int64, 2), len(slots)).T
+            needed = np.flatnonzero(turns <= blocks[numbers])
+            yield numbers[needed], turns[needed], needed + slots.start

@@ -6,9 +6,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowledger.errors import UsageError
-from flowledger.llm.mixing import earliest_deadline_first, mix_sources, mixture, tempered_weights
+from flowledger.llm import queries
+from flowledger.llm.mixing import frame_turns, mix_sources, mixture, tempered_weights
+from flowledger.llm.pfair import Pfair
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import sample_rows, with_clashing_columns
 
 SOURCES = "doc_id bigint, source string"
 
@@ -21,13 +23,46 @@ def corpus(**sizes):
 @given(st.lists(st.integers(1, 60), min_size=1, max_size=12))
 def test_no_source_strays_a_whole_block_from_its_share(weights):
     served = [0] * len(weights)
-    for slot, (source, block) in enumerate(earliest_deadline_first(weights), 1):
+    for slot, (source, block) in enumerate(Pfair(weights).turns(range(sum(weights))), 1):
         assert block == served[source]
         served[source] += 1
         assert all(abs(count * sum(weights) - weight * slot) < sum(weights) for count, weight in zip(served, weights))
     assert served == weights
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([1, 2, 3, 7, 40, 61, 10**12]), min_size=1, max_size=9), st.integers(1, 50))
+def test_ranges_together_give_the_serial_schedule(weights, step):
+    pfair, ahead, pieced = Pfair(weights), set(), []
+    for slots in (range(start, start + step) for start in range(0, 300, step)):
+        pieced += pfair.turns(slots, ahead)
+        ahead = pfair.ahead_after(slots, ahead, pfair.spare_slots(slots))
+    assert pieced == list(pfair.turns(range(len(pieced))))
+
+
+def test_a_source_of_101_among_ten_million_keeps_its_pace_with_weights_in_the_billions(spark):
+    sizes = [101, 9_999_899]
+    pfair = Pfair([size * 1000 for size in sizes])
+    small = frame_turns(spark, pfair, [math.ceil(size / 8) for size in sizes]).where("number = 0 and turn < 13").collect()
+    assert len(small) == 13
+    assert all(abs(row.turn + after - (row.frame_slot + after) * 101 / 10**7) < 1 for row in small for after in (0, 1))
+
+
+def test_the_query_equals_a_schedule_of_its_quotas_made_slot_by_slot(spark, medium_tables):
+    sizes = Counter(row["source"] for row in sample_rows(medium_tables, "documents"))
+    scale = sizes.total() / sum(size**0.5 for size in sizes.values())
+    quotas = {name: min(math.ceil(scale * sizes[name] ** 0.5), sizes[name]) for name in sorted(sizes)}
+    total, served, expected = sum(quotas.values()), Counter(), set()
+    for slot in range(total):
+        released = [name for name in quotas if served[name] * total // quotas[name] <= slot]
+        chosen = min(released, key=lambda name: -(-(served[name] + 1) * total // quotas[name]))
+        if 8 * served[chosen] < quotas[chosen]:
+            expected.add((slot, chosen, quotas[chosen] / total))
+        served[chosen] += 1
+    found = queries.source_schedule(spark, medium_tables).where("selected").select("slot", "source", "target_share")
+    assert_same_rows(found.distinct(), expected)
+
+
 def test_the_schedule_equals_one_made_slot_by_slot(frame, either_size):
     weights, documents = {"books": 3, "code": 2, "web": 6}, frame(corpus(web=1000, books=130, code=400), SOURCES)
     served, expected = Counter(), []
@@ -47,7 +82,7 @@ def test_the_schedule_equals_one_made_slot_by_slot(frame, either_size):
 def test_tempered_weights_cut_only_the_large_source(frame):
     documents = frame(corpus(hot=3600, a=400, b=400), SOURCES)
     weights = tempered_weights(documents)
-    assert_same_rows(weights, [("hot", 60_000, 2640), ("a", 9091, 400), ("b", 9091, 400)])
+    assert_same_rows(weights, [("hot", 2640, 2640), ("a", 400, 400), ("b", 400, 400)])
     kept = Counter(row.source for row in mix_sources(documents, weights).where("selected").collect())
     assert kept["a"] == kept["b"] == 400 and 2640 <= kept["hot"] <= 2640 + 8 * 7
 
@@ -61,9 +96,8 @@ def test_a_source_smaller_than_one_part_of_the_corpus_is_kept_whole(spark):
     assert_same_rows(kept, [("tiny", 2), (None, 17), ("small", 4981), ("hot", 8 * math.ceil(300_000 * share / 8))])
 
 
-def test_rounded_weights_cost_no_source_a_document_over_many_frames(frame, monkeypatch, either_size):
-    monkeypatch.setattr("flowledger.llm.mixing.WEIGHT_PARTS", 100)
-    monkeypatch.setattr("flowledger.llm.mixing.LEAST_PARTS_PER_SOURCE", 1)
+def test_many_ranges_cost_no_source_a_document(frame, monkeypatch, either_size):
+    monkeypatch.setattr("flowledger.llm.mixing.LEAST_RANGE_SLOTS", 1000)
     sizes = {"hot": 9000, "a": 701, "b": 199, "c": 99, "d": 1}
     documents = frame(corpus(**sizes), SOURCES)
     rows = mix_sources(documents, tempered_weights(documents)).where("selected").collect()
