@@ -11,17 +11,17 @@ from __future__ import annotations
 import re
 import string
 from collections import ChainMap
-from collections.abc import Iterator, MutableMapping
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 # Where an assignment starts. Each branch captures the name, and ends where the value begins.
 _TARGET = re.compile(
     r"""
-      ["'<]?\b(?:[Nn]ame|[Kk]ey)["']? [ \t]* [:=>] [ \t]* ["']?(?P<entry>[\w.:-]{1,80})(?:["']|</\w+>|\s)
+      ["'<]?(?<![\w.:-])(?:[Nn]ame|[Kk]ey)["']? [ \t]* [:=>] [ \t]* ["']?(?P<entry>[\w.:-]+)(?:["']|</\w+>|\s)
       [\s,]* ["'<]?[Vv]alue["']? [ \t]* [:=>] [ \t]*
-    | \b(?:define|option|config|(?:[Ss]et|[Pp]ut)\w{0,40}) \(\s* ["'](?P<argument>[\w.:-]{1,80})["'] \s*,\s*
-    | \b(?:[Ss]et|[Ww]ith) (?P<setter>[A-Z_]\w{0,80}) \(\s* (?!\w+[ \t]*[=:])
-    | ["'](?P<quoted>[\w$@.\- ]{1,80})["']\]? [ \t]* (?:=>|=(?!=)|:) \s*
+    | \b(?:define|option|config|(?:[Ss]et|[Pp]ut)\w*) \(\s* ["'](?P<argument>[\w.:-]+)["'] \s*,\s*
+    | \b(?:[Ss]et|[Ww]ith) (?P<setter>[A-Z_]\w*) \(\s* (?!\w+[ \t]*[=:])
+    | ["'](?P<quoted>[\w$@.\- ]+)["']\]? [ \t]* (?:=>|=(?!=)|:) \s*
     | (?:\b(?:ENV|ARG|define)[ \t]+|(?<![\w-])--) (?P<declared>[A-Za-z_][\w-]*) [ \t]+ (?![=:-])
     | <(?P<element>[A-Za-z_][\w.-]*)> (?=[^<>\s]+</)
     | (?<![\w.-]) (?:--?)? (?P<plain>[A-Za-z_][\w.-]*)
@@ -29,17 +29,18 @@ _TARGET = re.compile(
     """,
     re.VERBOSE | re.ASCII,
 )
-# One term of a value: a string, an indented block, a look-up in the environment that has a default, or a bare word.
+# One term of a value: a string, or the start of one or of an indented block, a look-up in the environment that has a
+# default, or a bare word.
 _TERM = re.compile(
     r"""
-      [A-Za-z@$]{0,2} (?:\"{3}(?P<long>[^"]*)\"{3} | '{3}(?P<tall>[^']*)'{3}
-        | "(?P<double>(?:\\.|[^"\\\n])*)" | '(?P<single>(?:\\.|[^'\\\n])*)' | `(?P<back>[^`]*)`)
-    | [|>][+-]? [ \t]*\r?\n (?P<indent>[ \t]+) (?P<block>\S[^\r\n]* (?:\r?\n(?P=indent)[^\r\n]*)*)
+      [A-Za-z@$]{0,2} (?:\"{3}(?P<long>[^"]*)\"{3} | '{3}(?P<tall>[^']*)'{3} | `(?P<back>[^`]*)` | (?P<quote>["']))
+    | [|>][+-]? [ \t]*\r?\n (?P<indent>[ \t]+) (?=\S)
     | (?P<default>[\w.]*(?:[Gg]et[Ee]nv|get|getProperty|fetch)\(\s*["'][\w.-]+["']\s*,\s*)
     | (?P<bare>\$\{[\w.]+\} | [^\s"'`,;()<>\[\]{}&]+)
     """,
     re.VERBOSE | re.ASCII,
 )
+_UP_TO_QUOTE = {quote: re.compile(rf"[^{quote}\\\n]*(?:\\.[^{quote}\\\n]*)*") for quote in "\"'"}
 _JOINER = re.compile(r"[ \t]*(?:\+|\|\||\?\?|\.\.?(?=\s)|or(?=\s))\s*|[ \t]*(?=[\"'])")
 # Within parentheses, strings are joined across lines.
 _GROUP_START = re.compile(r"""\(\s*(?=[A-Za-z]{0,2}["'])""")
@@ -48,8 +49,7 @@ _URL_PASSWORD = re.compile(r"""://[^\s:/?#@"']*:([^\s/?#@"']+)@""")
 _PLACEHOLDER = re.compile(r"\$?\{([\w.]+)\}|\$(\w+)|%\((\w+)\)s", re.ASCII)
 # A value may grow without limit by doubling, and its exact length stops mattering long before this.
 _LENGTH_CEILING = 2**20
-# Enough for a connection string in a file that is embedded in another.
-_NESTED_STRINGS = 2
+_ESCAPED_QUOTE = re.compile(r"""\\([\\"'])""")
 _NAME_CHARACTERS = string.ascii_letters + string.digits + "_"
 
 
@@ -63,10 +63,10 @@ class Value:
     characters: set[str] = field(default_factory=set)
     quoted: bool = False
 
-    def add_literal(self, text: str, start: int, end: int, quoted: bool) -> None:
-        if start < end:
-            self.spans.append((start, end))
-            self._grow(end - start, set(text[start:end]), quoted)
+    def add_literal(self, literal: str, span: tuple[int, int], quoted: bool) -> None:
+        if literal:
+            self.spans.append(span)
+            self._grow(len(literal), set(literal), quoted)
 
     def add_constant(self, source: Value) -> None:
         self.sources.append(source)
@@ -78,64 +78,110 @@ class Value:
         self.quoted |= quoted
 
 
-Constants = MutableMapping[str, Value]
-
-
 def assignments(text: str) -> Iterator[tuple[str, Value]]:
-    """Each assigned name with its value, in order. A name stands for what it was last assigned.
+    """Each assigned name, of any length, with its value, in order. A name stands for what it was last assigned.
 
-    The strings of a value are searched too, as a connection string holds assignments of its own. The passwords
-    of URLs come last, under the name `password`.
+    The strings of a value are searched too, to any depth, as a connection string or an embedded file holds
+    assignments of its own. The passwords of URLs come last, under the name `password`.
     """
-    constants: Constants = {}
-    yield from _assignments_in(text, 0, len(text), constants, _NESTED_STRINGS)
+    whole = _Scope(text, range(len(text) + 1), ChainMap())
+    scopes = [whole]
+    while scopes:
+        if found := scopes[-1].next_assignment():
+            name, value, strings = found
+            yield name, value
+            scopes += reversed(strings)
+        else:
+            scopes.pop()
     for url in _URL_PASSWORD.finditer(text):
-        _add_template(value := Value(), text, *url.span(1), constants, quoted=True)
+        whole.add_template(value := Value(), *url.span(1), quoted=True)
         yield "password", value
 
 
-def _assignments_in(text: str, start: int, end: int, constants: Constants, depth: int) -> Iterator[tuple[str, Value]]:
-    while target := _TARGET.search(text, start, end):
-        name = target[target.lastgroup]
-        value, strings, start = _value(text, target.end(), end, constants)
-        constants[name] = constants[name.rpartition(".")[2]] = value
-        yield name, value
-        for span in strings if depth else ():
-            yield from _assignments_in(text, *span, ChainMap({}, constants), depth - 1)
-
-
-def _value(text: str, position: int, end: int, constants: Constants) -> tuple[Value, list[tuple[int, int]], int]:
-    """Read a value. Also returns the spans of its strings, and where it ends."""
-    value, strings, joiners = Value(), [], _JOINER
-    if group := _GROUP_START.match(text, position, end):
-        position, joiners = group.end(), _GROUP_JOINER
-    while term := _TERM.match(text, position, end):
-        position, kind = term.end(), term.lastgroup
-        if kind == "default":
-            continue
-        if kind != "bare":
-            strings.append(term.span(kind))
-            _add_template(value, text, *term.span(kind), constants, quoted=True)
-        elif text.startswith(("(", "["), position):
-            # The search goes on at the name that is called, which may be a setter's.
-            position = term.start() + len(term[kind].rstrip(_NAME_CHARACTERS))
-            break
-        elif term[kind] in constants:
-            value.add_constant(constants[term[kind]])
-        else:
-            _add_template(value, text, *term.span(kind), constants, quoted=False)
-        if not (joiner := joiners.match(text, position, end)):
-            break
-        position = joiner.end()
-    return value, strings, position
-
-
-def _add_template(value: Value, text: str, start: int, end: int, constants: Constants, quoted: bool) -> None:
-    """Add a literal whose placeholders stand for constants. An unknown one in braces, or alone, adds nothing."""
-    for placeholder in _PLACEHOLDER.finditer(text, start, end):
-        source = constants.get(placeholder[placeholder.lastindex])
-        if source or placeholder.lastindex != 2 or placeholder.span() == (start, end):
-            value.add_literal(text, start, placeholder.start(), quoted)
-            value.add_constant(source or Value())
-            start = placeholder.end()
-    value.add_literal(text, start, end, quoted)
+@dataclass
+class _Scope:
+    """A text, or a string within one, that is read once from left to right."""
+
+    text: str
+    # Where each character, and the end, stands in the outermost text.
+    places: Sequence[int]
+    constants: ChainMap[str, Value]
+    # That of the innermost block around it. A block within it must be indented further.
+    indent: int = 0
+    position: int = 0
+    # Per kind of quote, the end of the last line that was found to hold no closing one.
+    unclosed_until: dict[str, int] = field(default_factory=dict)
+
+    def next_assignment(self) -> tuple[str, Value, list[_Scope]] | None:
+        """The next name and its value, and the scopes of that value's strings."""
+        if not (target := _TARGET.search(self.text, self.position)):
+            return None
+        name, self.position = target[target.lastgroup], target.end()
+        value, strings = self._value()
+        self.constants[name] = self.constants[name.rpartition(".")[2]] = value
+        return name, value, strings
+
+    def _value(self) -> tuple[Value, list[_Scope]]:
+        text, value, strings, joiners = self.text, Value(), [], _JOINER
+        if group := _GROUP_START.match(text, self.position):
+            self.position, joiners = group.end(), _GROUP_JOINER
+        while (term := _TERM.match(text, self.position)) and (extent := self._extent(term)):
+            (start, end, self.position), kind = extent, term.lastgroup
+            if kind == "default":
+                continue
+            if kind != "bare":
+                strings.append(self._inner(start, end, kind == "quote", len(term["indent"] or "")))
+                self.add_template(value, start, end, quoted=True)
+            elif text.startswith(("(", "["), end):
+                # The search goes on at the name that is called, which may be a setter's.
+                self.position = start + len(term[kind].rstrip(_NAME_CHARACTERS))
+                break
+            elif term[kind] in self.constants:
+                value.add_constant(self.constants[term[kind]])
+            else:
+                self.add_template(value, start, end, quoted=False)
+            if not (joiner := joiners.match(text, self.position)):
+                break
+            self.position = joiner.end()
+        return value, strings
+
+    def _extent(self, term: re.Match) -> tuple[int, int, int] | None:
+        """Where a term's content starts and ends, and where the term does. None if it opens no string after all."""
+        start = term.end()
+        if quote := term["quote"]:
+            if start <= self.unclosed_until.get(quote, -1):
+                return None
+            end = _UP_TO_QUOTE[quote].match(self.text, start).end()
+            if self.text.startswith(quote, end):
+                return start, end, end + 1
+            self.unclosed_until[quote] = end
+            return None
+        if indent := term["indent"]:
+            if len(indent) <= self.indent:
+                return None
+            end = self.text.find("\n", start)
+            while end >= 0 and self.text.startswith(indent, end + 1):
+                end = self.text.find("\n", end + 1)
+            end = len(self.text) if end < 0 else end - (self.text[end - 1] == "\r")
+            return start, end, end
+        return *term.span(term.lastgroup), start
+
+    def _inner(self, start: int, end: int, has_escapes: bool, indent: int) -> _Scope:
+        text, places = self.text[start:end], self.places[start : end + 1]
+        if has_escapes and (escaped := {match.start(1) for match in _ESCAPED_QUOTE.finditer(text)}):
+            text, places = _ESCAPED_QUOTE.sub(r"\1", text), [to for at, to in enumerate(places) if at not in escaped]
+        return _Scope(text, places, self.constants.new_child(), max(indent, self.indent))
+
+    def add_template(self, value: Value, start: int, end: int, quoted: bool) -> None:
+        """Add a literal whose placeholders stand for constants. An unknown one in braces, or alone, adds nothing."""
+
+        def add_literal(until: int) -> None:
+            value.add_literal(self.text[start:until], (self.places[start], self.places[until]), quoted)
+
+        for placeholder in _PLACEHOLDER.finditer(self.text, start, end):
+            source = self.constants.get(placeholder[placeholder.lastindex])
+            if source or placeholder.lastindex != 2 or placeholder.span() == (start, end):
+                add_literal(placeholder.start())
+                value.add_constant(source or Value())
+                start = placeholder.end()
+        add_literal(end)

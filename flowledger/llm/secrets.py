@@ -72,8 +72,9 @@ def find_secrets(documents: DataFrame, least_score: float = 0.5) -> DataFrame:
     one that is assigned to a sensitive name, directly or through constants, concatenation or a template. It
     scores the name's sensitivity times the value's plausibility, and is reported from `least_score`.
 
-    Null and empty texts have no findings. A text of any length is read whole, in time proportional to it. Each
-    row is scanned by itself, without a shuffle; null or repeated ids are passed on. Other columns are ignored.
+    Null and empty texts have no findings. A text of any length is read whole, each character once for every
+    string that encloses it. Each row is scanned by itself, without a shuffle; null or repeated ids are passed on, and
+    an empty table gives an empty one. Other columns are ignored.
     """
     schema = f"doc_id bigint, findings {FINDINGS_TYPE}"
     return map_pieces(ids_and_texts(documents), "text", partial(_scan_piece, least_score), schema, size=2**23)

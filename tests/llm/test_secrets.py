@@ -1,6 +1,7 @@
 """Every credential in this file is made up for the tests."""
 
 import hashlib
+import json
 import re
 import time
 
@@ -93,6 +94,27 @@ def test_hostile_texts_take_linear_time():
     assert time.process_time() - started < 20
 
 
+@pytest.mark.parametrize("quote", "\"'")
+@pytest.mark.parametrize("closed", [False, True])
+def test_a_megabyte_of_escaped_quotes_takes_linear_time(quote, closed):
+    def seconds(repeats: int) -> float:
+        started = time.process_time()
+        scan_text("token " + f"a=\\{quote}b\\{quote} " * repeats + quote * closed)
+        return time.process_time() - started
+
+    assert seconds(125_000) < 8 * seconds(31_250) + 1
+
+
+def test_names_of_any_length_and_strings_at_any_depth():
+    name = "x" * 200 + "_pwd"
+    embedded = json.dumps({name: "n0t-real"})
+    for _ in range(6):
+        assert literals(embedded) == [(name, "n0t-real")]
+        embedded = json.dumps({"file": embedded})
+    blocks = "a: |\n b: |\n  c: |\n   d = `e = \"f = 'pwd=n0tReal1'\"`"
+    assert literals(blocks) == [("pwd", "n0tReal1")]
+
+
 def test_odd_rows(frame):
     rows = [(None, "pwd = 'n0t-real'"), (1, None), (2, "Pwd = 'n0t-real'"), (2, "Pwd = 'n0t-real'")]
     found = find_secrets(with_clashing_columns(frame(rows, TEXTS))).selectExpr("doc_id", "size(findings)")
