@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.errors import UsageError
-from flowledger.llm.arrays import list_array, offsets_of, row_numbers, run_starts, tally
+from flowledger.llm.arrays import flat_values, list_array, offsets_of, row_numbers, run_starts, tally
 from flowledger.llm.frames import ids_and_texts, working_tables
 from flowledger.llm.ordinal import fit_cumulative_link, logistic
 from flowledger.llm.tasks import Columns, map_pieces
@@ -27,8 +27,14 @@ FEATURES = 2**FEATURE_BITS
 REPEATED_WORD = 0
 STEM_BYTES = 4
 SAMPLE_SIZE = 20_000
-FEATURES_PER_GRADE = 256
+LEADERS_PER_GRADE = 256
 PENALTY = 0.003
+FOLDS = 4
+# Features are pooled by their lean towards a grade, in whole standard deviations up to this many, and by whether
+# 1, 2 to 3, 4 to 7 or more texts have them. Pool 0 is for features that no text has.
+GREATEST_LEAN = 6
+FREQUENCY_BANDS = 4
+POOLS = 1 + FREQUENCY_BANDS * (2 * GREATEST_LEAN + 1)
 
 # A row number and a feature together fit 32 bits.
 _PIECE = {"size": 2**19, "rows": 2 ** (32 - FEATURE_BITS) - 1}
@@ -115,16 +121,19 @@ def fit_quality(
     ratings: DataFrame,
     grades: int = 3,
     sample_size: int = SAMPLE_SIZE,
-    features_per_grade: int = FEATURES_PER_GRADE,
+    leaders_per_grade: int = LEADERS_PER_GRADE,
     penalty: float = PENALTY,
 ) -> QualityModel:
     """Learn from `ratings` (doc_id, grade) of the documents, with grades from 0 up to `grades` - 1.
 
-    At most `sample_size` rated documents are used, chosen by a hash of their id. Spark finds the
-    `features_per_grade` that best tell each grade from those above it, and only they get a weight. The two
-    parameters bound what the fit holds in memory.
+    At most `sample_size` rated documents are used, chosen by a hash of their id. Every feature of theirs gets a
+    weight. Most are too rare to earn one alone, so features that lean alike towards a grade are pooled, and share
+    their pool's. A document's own fold has no say in the pools through which it is fitted, so a pool counts for
+    what it tells about unseen documents. The `leaders_per_grade` that best tell each grade from those above it get
+    a weight of their own on top.
 
     Ratings that are null, out of range or of an absent document are ignored, and of several the lowest counts.
+    Without any rating, as from an empty table, the model is one that knows nothing.
     """
     if grades < 2:
         raise UsageError("ratings need at least two grades")
@@ -139,23 +148,66 @@ def fit_quality(
         graded = examples.where("size(feature) > 0").select("example", "grade").toArrow().sort_by("example")
         if not len(graded):
             return QualityModel(np.zeros(FEATURES, np.float32), np.full(grades - 1, np.nan))
-        entries = examples.selectExpr("example", "grade", "inline(arrays_zip(feature, value))")
-        scales = dict(_telling_features(entries, np.bincount(graded["grade"]).tolist(), features_per_grade))
+        pools = _pools(_entries(examples), graded, grades)
+        pool_sums = partial(_pool_sums, spark.sparkContext.broadcast(pools[:FOLDS]))
+        entries = _entries(examples.union(store(map_pieces(examples, "feature", pool_sums, schema))))
+        scales = dict(_scaled_inputs(entries, np.bincount(graded["grade"]).tolist(), leaders_per_grade))
         listed = small_frame(spark, ([feature] for feature in scales), "feature int")
         inputs = entries.join(F.broadcast(listed), "feature").select("example", "feature", "value").toArrow()
-    return _fit(inputs, graded, scales, grades, penalty)
-
-
-def _fit(inputs: pa.Table, graded: pa.Table, scales: dict[int, float], grades: int, penalty: float) -> QualityModel:
+    weights, thresholds = _fit(inputs, graded, scales, grades, penalty)
+    shared = np.take_along_axis(weights[FEATURES:].reshape(-1, POOLS), pools[FOLDS], axis=1)
+    return QualityModel(weights[:FEATURES] + shared.sum(axis=0), thresholds)
+
+
+def _entries(examples: DataFrame) -> DataFrame:
+    return examples.selectExpr("example", "grade", "inline(arrays_zip(feature, value))")
+
+
+def _pools(entries: DataFrame, graded: pa.Table, grades: int) -> np.ndarray:
+    """Each feature's pool, by the fold that is left out, or `FOLDS` for none, and by each grade but the best."""
+    folds, given = graded["example"].to_numpy() % FOLDS, graded["grade"].to_numpy()
+
+    def pool(left_out: int, grade: int) -> str:
+        compared = given[(folds != left_out) & (given >= grade)]
+        share = (np.sum(compared == grade) + 0.5) / (len(compared) + 1)
+        texts, hits = (f"count_if(fold != {left_out} and grade {test} {grade})" for test in (">=", "="))
+        lean = f"int(({hits} - {texts} * {share}D) / sqrt({texts} * {share * (1 - share)}D))"
+        lean = f"least(greatest({lean} + {GREATEST_LEAN}, 0), {2 * GREATEST_LEAN})"
+        return f"tinyint(if({texts} = 0, 0, {FREQUENCY_BANDS} * {lean} + least(length(bin({texts})), {FREQUENCY_BANDS})))"
+
+    pools = np.zeros((FOLDS + 1, grades - 1, FEATURES), np.int8)
+    by_feature = entries.withColumn("fold", F.pmod("example", F.lit(FOLDS))).groupBy("feature")
+    found = by_feature.agg(*(F.expr(pool(*case)) for case in np.ndindex(pools.shape[:2]))).toArrow()
+    for case, numbers in zip(np.ndindex(pools.shape[:2]), found.columns[1:]):
+        pools[case][found["feature"].to_numpy()] = numbers.to_numpy()
+    return pools
+
+
+def _pool_sums(shared: Broadcast, examples: pa.RecordBatch) -> Columns:
+    """The examples with their values summed by pool. Pools are numbered on from the last feature."""
+    (features, offsets), (values, _) = flat_values(examples["feature"]), flat_values(examples["value"])
+    rows = row_numbers(offsets)
+    own_pools = shared.value[(examples["example"].to_numpy() % FOLDS)[rows], :, features]
+    by_grade = (np.bincount(rows * POOLS + pools, values * (pools > 0), len(examples) * POOLS) for pools in own_pools.T)
+    sums = np.hstack([total.reshape(-1, POOLS) for total in by_grade]).astype(np.float32)
+    filled, offsets = np.nonzero(sums), offsets_of(np.count_nonzero(sums, axis=1))
+    vectors = list_array((FEATURES + filled[1]).astype(np.int32), offsets), list_array(sums[filled], offsets)
+    return examples["example"], examples["grade"], *vectors
+
+
+def _fit(
+    inputs: pa.Table, graded: pa.Table, scales: dict[int, float], grades: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of all features and then of all pools, and the thresholds."""
     features, factors = np.array(list(scales), np.int64), np.array(list(scales.values()))
     inputs = inputs.sort_by([("example", "ascending"), ("feature", "ascending")])
     rows = np.searchsorted(graded["example"].to_numpy(), inputs["example"].to_numpy())
     places = np.searchsorted(features, inputs["feature"].to_numpy())
     values, shape = inputs["value"].to_numpy() * factors[places], (len(features), grades)
     fitted, thresholds = fit_cumulative_link(rows, places, values, graded["grade"].to_numpy(), shape, penalty)
-    weights = np.zeros(FEATURES, np.float32)
+    weights = np.zeros(FEATURES + (grades - 1) * POOLS, np.float32)
     weights[features] = fitted * factors
-    return QualityModel(weights, thresholds)
+    return weights, thresholds
 
 
 def _examples(piece: pa.RecordBatch) -> Columns:
@@ -165,11 +217,11 @@ def _examples(piece: pa.RecordBatch) -> Columns:
     return piece["example"], piece["grade"], *vectors
 
 
-def _telling_features(entries: DataFrame, sizes: list[int], count: int) -> list:
-    """Rows of (`feature`, `scale`) in order of feature: the best `count` at telling each grade from those above.
+def _scaled_inputs(entries: DataFrame, sizes: list[int], count: int) -> list:
+    """Rows of (`feature`, `scale`) in order: all pools, and the best `count` features for each grade.
 
-    The evidence is the share of a feature's variance that this distinction explains. The scale standardises the
-    feature and grows faster than the evidence, so the penalty falls hardest on chance correlations.
+    The evidence is the share of a feature's variance that telling the grade from those above explains. The scale
+    standardises the feature and grows faster than the evidence, so the penalty falls hardest on chance correlations.
     """
     sums = entries.groupBy("feature").agg(
         F.count("*").alias("texts"),
@@ -191,5 +243,6 @@ def _telling_features(entries: DataFrame, sizes: list[int], count: int) -> list:
         return []
     rated = sums.where("texts > 1").selectExpr("feature", f"inline(array({', '.join(contrasts)}))")
     rated = rated.where("variance > 1e-12").selectExpr("*", "abs(round(explained / variance, 9)) as evidence")
-    best = top_per_group(rated, ["grade"], [F.desc("evidence"), "feature"], count, "place").groupBy("feature")
+    rivals = rated.withColumn("pool", F.greatest("feature", F.lit(FEATURES - 1)))
+    best = top_per_group(rivals, ["grade", "pool"], [F.desc("evidence"), "feature"], count, "place").groupBy("feature")
     return sorted(best.agg(F.expr("round(max(pow(evidence, 1.5) / sqrt(variance)), 6) as scale")).collect())

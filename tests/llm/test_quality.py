@@ -1,6 +1,10 @@
 """The junk and the rude words here are made up for the tests."""
 
+import math
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowledger.llm import quality, queries
@@ -43,6 +47,26 @@ def test_held_out_accuracy(spark, large_tables):
     assert kept[0] <= 0.03 and kept[1] <= 0.2 and kept[2] >= 0.99
 
 
+def test_thousands_of_rare_rude_words_are_learnt(frame):
+    chance = random.Random(0)
+    rude = ["".join(chance.choices("bcdfgkmpvz", k=7)) for _ in range(2000)]
+    rows = [(at, " ".join([prose(60, at), *chance.choices(rude, k=6 * (at % 2))])) for at in range(3000)]
+    learnt = quality.fit_quality(frame(rows, TEXTS), frame([(at, 2 - at % 2) for at in range(2400)], RATINGS))
+    seen = np.unique(quality.hashed_features(pa.array([text for _, text in rows[:2400]]))[1])
+    assert np.mean(learnt.weights[seen] != 0) > 0.99
+    kept = [row.doc_id % 2 for row in learnt.predict(frame(rows[2400:], TEXTS)).where("kept").collect()]
+    assert kept.count(0) >= 285 and kept.count(1) <= 15
+
+
+def test_predictions_follow_the_formula_and_even_odds_are_kept(frame):
+    _, features, values = quality.hashed_features(pa.array(["word"]))
+    weights = np.zeros(quality.FEATURES, np.float32)
+    weights[features[0]] = 2
+    assert values[0] == 1
+    found = quality.QualityModel(weights, np.array([1.0, 2.0])).predict(frame([(1, "word")], TEXTS))
+    assert_same_rows(found, [(1, 1 / (1 + math.exp(-1)) + 0.5, 0.5, True)])
+
+
 def test_expected_grades_and_tails(frame, model):
     documents = frame([(grade, text_of(grade, 1000 + grade)) for grade in range(3)], TEXTS)
     strict, lenient = (model.predict(documents, least).orderBy("doc_id").collect() for least in (2, 1))
