@@ -10,6 +10,7 @@ names of extra columns or by nulls in them, and turns an empty table into an emp
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,10 @@ from flowledger.llm.jaccard import similar_documents
 from flowledger.llm.mixing import mix_sources, mixture, tempered_weights
 from flowledger.llm.quality import fit_quality, graded_ratings
 from flowledger.llm.queries import BYTE_TOKENIZER, read_table
-from flowledger.llm.tokenizing import tokenizer_file
+from flowledger.llm.tokenizing import read_tokenizer, tokenizer_file
 from flowledger.session import build_session, scratch_path
 from flowledger.sources.files import Location
+from flowledger.sources.tables import table_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,19 +83,28 @@ STAGES = [
 ]
 
 
+def fingerprint(spark: SparkSession, sf_dir: str) -> dict:
+    """What identifies the very files of documents and labels, and the tokenizer, from which a run is made."""
+    tables = (Location(spark, table_path(sf_dir, name)) for name in ("documents", "labels"))
+    tokenizer = hashlib.sha256(read_tokenizer(spark, tokenizer_file(BYTE_TOKENIZER)).encode()).hexdigest()
+    return {"tokenizer": tokenizer} | {table.qualified(): table.version() for table in tables}
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents`, writing each result as Parquet and reading it back.
 
-    Given the `output_dir` of an interrupted run, it goes on after the last stage that was written completely.
+    Given the `output_dir` of an interrupted run, it goes on after the last stage that was written completely,
+    provided that the inputs and the stages up to that one are the same. Other results there are left alone.
     """
     output_dir = output_dir or scratch_path(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs, inputs = read_table(spark, sf_dir, "documents"), fingerprint(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES, 1):
         receipt = Location(spark, f"{output_dir}/{number}-{name}.json")
-        if receipt.read_json() is None:
+        made_from = inputs | {"stages": [earlier for earlier, _ in STAGES[:number]]}
+        if (receipt.read_json() or {}).get("made_from") != made_from:
             attempt = f"{number}-{name}-{len(Location(spark, output_dir).folders())}"
             stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{attempt}")
-            receipt.write_json({"table": attempt})
+            receipt.write_json({"table": attempt, "made_from": made_from})
         docs = spark.read.parquet(f"{output_dir}/{receipt.read_json()['table']}")
     return docs
 
