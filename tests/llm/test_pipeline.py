@@ -53,6 +53,19 @@ def test_each_stage_drops_what_was_planted_for_it_and_a_rerun_resumes(spark, fra
     assert sorted(result.select("position", "doc_id").collect()) == list(in_order)
 
 
+@pytest.mark.parametrize("changed", ["documents", "labels"])
+def test_changed_inputs_run_the_stages_again(spark, tmp_path, monkeypatch, changed):
+    def with_labels(spark, docs, folder):
+        return docs.union(spark.read.parquet(f"{folder}/labels.parquet"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("both", with_labels), ("same", lambda spark, docs, folder: docs)])
+    for name in ("documents", "labels"):
+        spark.range(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == 2
+    spark.range(5).write.parquet(f"{tmp_path}/{changed}.parquet", "append")
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == 7
+
+
 def test_tokens_keep_the_order_of_a_table_written_as_many_uneven_files(spark, tmp_path):
     documents = spark.range(0, 500, 1, 3).selectExpr(
         "499 - id as doc_id", "repeat('word ', int(id)) as text", "7 as position", "'x' as file", "1 as _metadata"
