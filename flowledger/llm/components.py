@@ -24,18 +24,46 @@ STAR_SCHEMA = "node bigint, root bigint, links bigint"
 ONE_TASK_BRIDGES = 1_000_000
 
 
+class Stars:
+    """The links that one task finds among `ids`, each of which stands for its `copies` rows. No link is kept."""
+
+    def __init__(self, ids: np.ndarray, copies: np.ndarray):
+        self._ids, self._copies = ids, copies.astype(np.float64)
+        self._labels, self._links = np.arange(len(ids)), np.zeros(len(ids))
+
+    def add_pairs(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Link each position in `left` with the one beside it in `right`."""
+        for one, other in ((left, right), (right, left)):
+            self._links += np.bincount(one, self._copies[other], len(self._ids))
+        self._join(left, right)
+
+    def add_matrix(self, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> None:
+        """Link the positions in `rows` with those in `columns` wherever `linked` is true."""
+        weights = linked.astype(np.float64)
+        self._links[rows] += weights @ self._copies[columns]
+        self._links[columns] += self._copies[rows] @ weights
+        left, right = np.nonzero(linked & (self._labels[rows, None] != self._labels[columns]))
+        self._join(rows[left], columns[right])
+
+    def _join(self, left: np.ndarray, right: np.ndarray) -> None:
+        labels = self._labels
+        while (labels[left] != labels[right]).any():
+            np.minimum.at(labels, np.maximum(labels[left], labels[right]), np.minimum(labels[left], labels[right]))
+            while (labels[labels] != labels).any():
+                labels = labels[labels]
+        self._labels = labels
+
+    def columns(self) -> Columns:
+        roots, linked = self._ids.copy(), self._links > 0
+        np.minimum.at(roots, self._labels, self._ids)
+        return self._ids[linked], roots[self._labels[linked]], self._links[linked].astype(np.int64)
+
+
 def stars(ids: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> Columns:
     """The stars of links between the positions `left` and `right`. A node stands for its `copies` rows."""
-    labels = np.arange(len(ids))
-    while (labels[left] != labels[right]).any():
-        np.minimum.at(labels, np.maximum(labels[left], labels[right]), np.minimum(labels[left], labels[right]))
-        while (labels[labels] != labels).any():
-            labels = labels[labels]
-    roots = ids.copy()
-    np.minimum.at(roots, labels, ids)
-    links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-    linked = links > 0
-    return ids[linked], roots[labels[linked]], links[linked].astype(np.int64)
+    found = Stars(ids, copies)
+    found.add_pairs(left, right)
+    return found.columns()
 
 
 def join_stars(found: DataFrame, store: Store) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within each cell."""
+"""Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within each cell.
+
+Every label has its own cells, as large as a task can comfortably hold, because a vector is copied once for each
+border that it lies near. The copies are shuffled in waves of about the table's own size, and each wave's files are
+released before the next begins. So the disk needed does not depend on how the vectors lie.
+"""
 
 from __future__ import annotations
 
@@ -12,20 +17,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.errors import UsageError
-from flowledger.llm.arrays import flat_values, list_array, offsets_of, row_numbers
-from flowledger.llm.components import STAR_SCHEMA, join_stars, stars, with_groups
+from flowledger.llm.arrays import flat_values, list_array, offsets_of, row_numbers, run_starts
+from flowledger.llm.components import STAR_SCHEMA, Stars, join_stars, with_groups
 from flowledger.llm.frames import Store, shuffle_partitions, working_tables
 from flowledger.llm.kmeans import PRODUCTS_AT_ONCE, spherical_kmeans, unit_rows
 from flowledger.llm.tasks import Columns, column, map_groups, map_pieces
-from flowledger.operators.joins import footprint, lookup
+from flowledger.operators.joins import footprint, lookup, stack
 from flowledger.sources.scratch import measure, spool
 
 SAMPLE_VALUES = 2**23
 SAMPLE_ROWS_PER_CELL = 64
-BLOCK_VECTORS = 1024
+LEAST_SAMPLE_ROWS = 4096
+# A label has at least this many cells, unless that leaves one fewer than LEAST_CELL_ROWS of the sample.
+LEAST_CELLS = 4
+LEAST_CELL_ROWS = 8
+# A block holds about this many vectors or this many components at most. A cell is sized for half a block.
+BLOCK_VECTORS = 2**14
+BLOCK_VALUES = 2**22
+# A wave shuffles this many times the table's components, or LEAST_WAVE_VALUES if that is more.
+WAVE_LOAD = 1.25
+LEAST_WAVE_VALUES = 2**22
 # Widens every border by more than rounding can move a vector.
 BORDER_SLACK = 1e-6
 
+_CELL_KEY = ("scope", "length", "cell")
+
+# The centroids of each family: the vectors of one label and length, named by a hash of the label and that length.
+Centroids = dict[tuple[int, int], np.ndarray]
+
 
 def similar_vectors(
     embeddings: DataFrame,
@@ -39,15 +58,16 @@ def similar_vectors(
     Vectors are linked if their cosine, in double precision, is at least `threshold` and they agree on the column
     `within`, if one is named. `component_id` is the least id that links lead to, and that vector is `kept`.
 
-    Every link is found. A vector is at home in the nearest of the `cells`, by default at most the square root of
-    the number of distinct vectors, and visits each cell whose border is within half the longest link. Of two
-    linked vectors, one therefore always enters the other's home. The centroids are fitted on a sample of at most
-    `sample_values` components; they decide the work, never the result. Identical vectors are compared once, and a
-    crowded cell is cut into blocks whose pairs are tasks of their own.
+    Every link is found. A vector is at home in the nearest of its label's `cells`, whose number by default follows
+    the label's size, and visits each cell whose border is within half the longest link. Of two linked vectors, one
+    therefore always enters the other's home. The centroids are fitted on a sample of at most `sample_values`
+    components; they decide the work, never the result. Identical vectors are compared once, and a crowded cell is
+    cut into blocks whose pairs are tasks of their own.
 
     A vector that is null, zero, or has a null or non-finite component links with nothing, nor does one whose
     `within` is null. Vectors of different lengths never link. A row without an id is left out, and a repeated
-    row counts as one more copy and is returned each time. Other columns are ignored.
+    row counts as one more copy and is returned each time. An empty table gives an empty one. Other columns are
+    ignored.
     """
     if not -1 <= threshold <= 1:
         raise UsageError("the threshold is a cosine")
@@ -58,46 +78,50 @@ def similar_vectors(
     usable = f"scope is not null and {finite} and exists(embedding, x -> x != 0)"
     fingerprint = "struct(xxhash64(scope, embedding), xxhash64(embedding, scope))"
     with working_tables(embeddings.sparkSession) as store:
-        alike = (F.any_value(name).alias(name) for name in ("scope", "embedding"))
-        distinct = rows.where(usable).groupBy(F.expr(fingerprint).alias("fingerprint"))
-        distinct = store(distinct.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), *alike))
-        centroids = _set_apart(_fit_centroids(distinct, cells, sample_values), threshold)
-        placed = store(_with_cells(distinct, centroids, threshold))
-        keys = ["scope", "length", "cell", "low", "high"]
-        tiles = _tiles(placed, store).repartition(shuffle_partitions(placed), *keys)
-        found = map_groups(tiles, keys, partial(_link_tile, threshold), STAR_SCHEMA)
-        members = rows.selectExpr("vec_id", f"if({usable}, {fingerprint}, null) as fingerprint")
-        grouped = with_groups(store(members), "vec_id", join_stars(found, store))
+        with working_tables(embeddings.sparkSession) as store_briefly:
+            alike = (F.any_value(name).alias(name) for name in ("scope", "embedding"))
+            distinct = rows.where(usable).groupBy(F.expr(fingerprint).alias("fingerprint"))
+            distinct = store_briefly(distinct.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), *alike))
+            placed = store(_with_cells(distinct, _fit_centroids(distinct, cells, sample_values, threshold), threshold))
+        members = store(rows.selectExpr("vec_id", f"if({usable}, {fingerprint}, null) as fingerprint"))
+        grouped = with_groups(members, "vec_id", join_stars(_link_in_waves(placed, threshold, store), store))
         return spool(grouped.selectExpr("vec_id", "n_links", "component_id", "vec_id = component_id as kept"))
 
 
-def _directions(embeddings: pa.Array, length: int) -> np.ndarray:
-    """Usable vectors as unit rows, then padded or cut to `length` doubles, which moves no two further apart."""
-    values, offsets = flat_values(embeddings)
-    values, rows = values.astype(np.float64), row_numbers(offsets)
+def _directions(embeddings: pa.Array) -> np.ndarray:
+    """Usable vectors of one length as unit rows of doubles."""
+    values = flat_values(embeddings)[0].astype(np.float64).reshape(len(embeddings), -1)
     # Scaling by a power of two is exact, and keeps the squares of extreme values finite.
-    values = np.ldexp(values, -np.frexp(np.maximum.reduceat(np.abs(values), offsets[:-1]))[1][rows])
-    if (np.diff(offsets) == length).all():
-        return unit_rows(values.reshape(-1, length))
-    values = values / np.sqrt(np.bincount(rows, values**2))[rows]
-    places, fitted = np.arange(len(values)) - offsets[rows], np.zeros((len(embeddings), length))
-    inside = places < length
-    fitted[rows[inside], places[inside]] = values[inside]
-    return fitted
-
-
-def _fit_centroids(vectors: DataFrame, cells: int | None, sample_values: int) -> np.ndarray:
-    """Fit on vectors of the commonest length, chosen by hash so that partitioning has no say."""
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    figures = measure(lengths, total="sum(count)", common="max(struct(count, length))")
-    if not figures["rows"]:
-        return np.ones((1, 1))
-    cells, length = cells or math.isqrt(figures["total"]), figures["common"]["length"]
-    wanted = max(min(sample_values // length, SAMPLE_ROWS_PER_CELL * cells), 1)
-    draw = F.pmod(F.xxhash64("vec_id"), F.lit(2**53)) / 2**53
-    likely = vectors.where((F.size("embedding") == length) & (draw < (2 * wanted + 100) / figures["common"]["count"]))
-    sample = likely.orderBy(draw, "fingerprint").limit(wanted).select("embedding").toArrow()
-    return spherical_kmeans(_directions(column(sample, "embedding"), length), cells)
+    return unit_rows(np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1], out=values))
+
+
+def _families(scope_hashes: pa.Array, embeddings: pa.Array) -> dict[tuple[int, int], np.ndarray]:
+    """The positions of each family's vectors, of which there is at least one."""
+    hashes, lengths = scope_hashes.to_numpy(), embeddings.value_lengths().to_numpy()
+    order = np.lexsort((lengths, hashes))
+    starts = np.flatnonzero(run_starts(hashes[order]) | run_starts(lengths[order]))
+    return {(int(hashes[own[0]]), int(lengths[own[0]])): own for own in np.split(order, starts[1:])}
+
+
+def _fit_centroids(vectors: DataFrame, cells: int | None, sample_values: int, threshold: float) -> Centroids:
+    """Fit on vectors chosen by hash, so that partitioning has no say. A family with few in the sample is one cell."""
+    figures = measure(vectors, length="int(least(max(size(embedding)), 2 * avg(size(embedding))))")
+    if not (total := figures["rows"]):
+        return {}
+
+    def cells_for(count: float, length: int) -> int:
+        return cells or max(math.ceil(2 * count / min(BLOCK_VECTORS, BLOCK_VALUES / length)), LEAST_CELLS)
+
+    wanted = max(SAMPLE_ROWS_PER_CELL * cells_for(total, figures["length"]), LEAST_SAMPLE_ROWS)
+    wanted, draw = min(wanted, sample_values // figures["length"]), F.pmod(F.xxhash64("vec_id"), F.lit(2**53)) / 2**53
+    likely = vectors.where((F.size("embedding") <= figures["length"]) & (draw < (2 * wanted + 100) / total))
+    sample = likely.orderBy(draw, "fingerprint").limit(wanted).selectExpr("xxhash64(scope) as hash", "embedding").toArrow()
+    embeddings, centroids = column(sample, "embedding"), {}
+    for family, own in _families(column(sample, "hash"), embeddings).items() if len(sample) else ():
+        count = min(cells_for(total * len(own) / len(sample), family[1]), len(own) // LEAST_CELL_ROWS)
+        if count > 1:
+            centroids[family] = _set_apart(spherical_kmeans(_directions(embeddings.take(own)), count), threshold)
+    return centroids
 
 
 def _set_apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
@@ -109,12 +133,13 @@ def _set_apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
     return centroids[kept]
 
 
-def _with_cells(vectors: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
-    """Add each vector's `home`, and all the `cells` that it enters, home included."""
-    vectors = vectors.select("vec_id", "copies", "scope", "embedding")
+def _with_cells(vectors: DataFrame, centroids: Centroids, threshold: float) -> DataFrame:
+    """Add each vector's `home`, and the other cells that it `visits`."""
+    vectors = vectors.selectExpr("vec_id", "copies", "scope", "embedding", "xxhash64(scope) as hash")
     assign = partial(_assign, vectors.sparkSession.sparkContext.broadcast(centroids), threshold)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in vectors.dtypes)
-    return map_pieces(vectors, "embedding", assign, f"{schema}, home int, cells array<int>")
+    placed = map_pieces(vectors, "embedding", assign, f"{schema}, home int, visits array<int>")
+    return placed.selectExpr("* except (hash)", "size(embedding) as length")
 
 
 def _assign(shared: Broadcast, threshold: float, vectors: pa.RecordBatch) -> Columns:
@@ -122,59 +147,88 @@ def _assign(shared: Broadcast, threshold: float, vectors: pa.RecordBatch) -> Col
 
     A link between the two cells crosses that border, so one of its ends lies within half its length of it.
     """
-    centroids, reach = shared.value, math.sqrt(2 - 2 * threshold) / 2
-    directions = _directions(vectors["embedding"], centroids.shape[1])
-    homes, cells, counts, step = [], [], [], max(PRODUCTS_AT_ONCE // len(centroids), 1)
-    for start in range(0, len(directions), step):
-        cosines = directions[start : start + step] @ centroids.T
-        homes.append(cosines.argmax(axis=1))
-        apart = np.sqrt(np.maximum(2 - 2 * centroids[homes[-1]] @ centroids.T, 0))
-        enters = cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + BORDER_SLACK
-        cells.append(np.nonzero(enters)[1].astype(np.int32))
-        counts.append(enters.sum(axis=1))
-    entered = list_array(np.concatenate(cells), offsets_of(np.concatenate(counts)))
-    return *vectors.columns, np.concatenate(homes), entered
-
-
-def _tiles(placed: DataFrame, store: Store) -> DataFrame:
-    """Send each vector, in each of its cells, to every pair of blocks (`low`, `high`) that has its `block`.
-
-    A crowded cell has blocks of residents, and after them blocks of visitors, which never face each other. A
-    resident brings along the `earlier` cells that it visits.
-    """
-    keys = ["scope", "length", "cell"]
-    entries = placed.selectExpr("*", "size(embedding) as length", "explode(cells) as cell")
-    entries = entries.selectExpr("* except (cells)", "if(cell = home, filter(cells, c -> c < home), null) as earlier")
-    sized = entries.groupBy(*keys).agg(
-        F.count("*").alias("vectors"),
-        F.expr(f"ceil(count_if(cell = home) / {BLOCK_VECTORS}) as residing"),
-        F.expr(f"ceil(count_if(cell != home) / {BLOCK_VECTORS}) as visiting"),
+    reach, homes, visits = math.sqrt(2 - 2 * threshold) / 2, np.zeros(len(vectors), np.int32), [np.empty((2, 0), int)]
+    for family, own in _families(vectors["hash"], vectors["embedding"]).items():
+        if (centroids := shared.value.get(family)) is None:
+            continue
+        for some in np.array_split(own, min(math.ceil(len(own) * len(centroids) / PRODUCTS_AT_ONCE), len(own))):
+            cosines = _directions(vectors["embedding"].take(some)) @ centroids.T
+            homes[some] = nearest = cosines.argmax(axis=1)
+            apart = np.sqrt(np.maximum(2 - 2 * centroids[nearest] @ centroids.T, 0))
+            enters = cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + BORDER_SLACK
+            enters[np.arange(len(some)), nearest] = False
+            rows, cells = np.nonzero(enters)
+            visits.append(np.stack([some[rows], cells]))
+    rows, cells = np.concatenate(visits, axis=1)
+    offsets = offsets_of(np.bincount(rows, minlength=len(vectors)))
+    return *vectors.columns, homes, list_array(cells[np.argsort(rows, kind="stable")], offsets)
+
+
+def _link_in_waves(placed: DataFrame, threshold: float, store: Store) -> DataFrame:
+    """The stars of all cells. A crowded cell has blocks of residents, and blocks of visitors that face only those."""
+    entries = placed.selectExpr("*", "explode(array_append(visits, home)) as cell")
+    room = f"greatest(least({BLOCK_VECTORS}, {BLOCK_VALUES} div length), 1)"
+    sizes = entries.groupBy(*_CELL_KEY).agg(
+        F.expr("count_if(cell = home) as residents"), F.expr("count_if(cell != home) as visitors")
+    )
+    visiting = f"if(residents + visitors > {room}, ceil(visitors / {room}), 0) as visiting"
+    sizes = store(sizes.selectExpr("*", f"ceil(residents / {room}) as residing", visiting))
+    is_crowded = "residing + visiting > 1"
+    figures = measure(
+        sizes,
+        held="coalesce(sum(double(length) * residents), 0)",
+        sent="coalesce(sum(double(length) * (residents * (residing + visiting) + visitors * residing)), 0)",
+        size=footprint("scope", where=is_crowded),
     )
-    crowded = store(sized.where(f"vectors > {BLOCK_VECTORS}").drop("vectors"))
+    crowded = sizes.where(is_crowded).drop("residents", "visitors")
+    tiles = _tiles(lookup(entries, crowded, list(_CELL_KEY), figures["size"]).fillna({"residing": 1, "visiting": 0}))
+    waves = max(math.ceil(figures["sent"] / max(WAVE_LOAD * figures["held"], LEAST_WAVE_VALUES)), 1)
+    tasks = shuffle_partitions(placed)
+
+    def link(wave: int) -> DataFrame:
+        own = tiles.where(f"turn % {waves} = {wave}").selectExpr("* except (turn)", f"int(turn div {waves} % {tasks}) task")
+        keys = ["task", *_CELL_KEY, "low", "high"]
+        return map_groups(own.repartitionById(tasks, "task"), keys, partial(_link_tile, threshold), STAR_SCHEMA)
+
+    return stack([*(store(link(wave)) for wave in range(1, waves)), link(0)])
+
+
+def _tiles(entries: DataFrame) -> DataFrame:
+    """Send each vector, in each of its cells, to every pair of blocks (`low`, `high`) that has its own.
+
+    It `leads` there if it is a resident of the low block, and then brings along the `earlier` cells that it visits.
+    A label's tiles take successive `turn`s, so that they are dealt out evenly.
+    """
     block = "if(cell = home or visiting = 0, pmod(draw, residing), residing + pmod(draw, visiting)) as block"
     facing = "explode(sequence(0, residing + if(cell = home, visiting, 0) - 1)) as facing"
-    return (
-        lookup(entries, crowded, keys, measure(crowded, size=footprint("scope"))["size"])
-        .fillna({"residing": 1, "visiting": 0})
-        .where("residing > 0")
-        .withColumn("draw", F.xxhash64("vec_id"))
-        .selectExpr("* except (draw, residing, visiting)", block, facing)
-        .selectExpr("* except (facing)", "least(block, facing) as low", "greatest(block, facing) as high")
+    faced = entries.where("residing > 0").withColumn("draw", F.xxhash64("vec_id")).selectExpr("*", block, facing)
+    return faced.selectExpr(
+        "* except (visits, draw, residing, visiting, block, facing)",
+        "least(block, facing) as low",
+        "greatest(block, facing) as high",
+        "cell = home and block = low as leads",
+        "if(leads, filter(visits, other -> other < home), null) as earlier",
+        f"pmod(xxhash64(scope, length), {2**32}) + cell + low * (residing + visiting) + high as turn",
     )
 
 
 def _link_tile(threshold: float, tile: pa.Table) -> Columns:
-    length, cell, low, high = (tile[name][0].as_py() for name in ("length", "cell", "low", "high"))
-    vectors = _directions(column(tile, "embedding"), length)
-    blocks, homes = tile["block"].to_numpy(), tile["home"].to_numpy()
-    here, there = np.flatnonzero((blocks == low) & (homes == cell)), np.flatnonzero(blocks == high)
-    close = vectors[here] @ vectors[there].T >= threshold
-    if low == high:
-        close &= (here[:, None] < there) | (homes[there] != cell)
-    left, right = np.nonzero(close)
-    left, right = here[left], there[right]
-    # Two vectors that visit each other's homes count in the first of the two cells only.
+    """Compare the leading vectors, a strip at a time, with the others; within one block also with later leaders."""
+    cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
+    tile = tile.sort_by([("leads", "descending")])
+    vectors, homes = _directions(column(tile, "embedding")), tile["home"].to_numpy()
     earlier, offsets = flat_values(column(tile, "earlier"))
-    met = homes[right] < cell
-    met[met] = np.isin(left[met] * cell + homes[right[met]], row_numbers(offsets) * cell + earlier)
-    return stars(tile["vec_id"].to_numpy(), tile["copies"].to_numpy(), left[~met], right[~met])
+    found = Stars(tile["vec_id"].to_numpy(), tile["copies"].to_numpy())
+    leaders, step = int(tile["leads"].to_numpy().sum()), max(PRODUCTS_AT_ONCE // len(tile), 1)
+    for start in range(0, leaders, step):
+        end, first = min(start + step, leaders), start if low == high else leaders
+        close = vectors[start:end] @ vectors[first:].T >= threshold
+        if low == high:
+            close[:, : end - start] &= ~np.tri(end - start, dtype=bool)
+        here, there = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        # Two vectors that visit each other's homes count in the first of the two cells only.
+        their_homes, home_of = np.unique(np.minimum(homes[first + there], cell), return_inverse=True)
+        visited = row_numbers(offsets[start : end + 1]) * (cell + 1) + earlier[offsets[start] : offsets[end]]
+        met = np.isin(here[:, None] * (cell + 1) + their_homes, visited)
+        found.add_matrix(start + here, first + there, close[here][:, there] & ~met[:, home_of])
+    return found.columns()

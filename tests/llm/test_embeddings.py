@@ -55,6 +55,25 @@ def test_links_across_cell_borders_count_once_at_every_length(frame, monkeypatch
     assert_same_rows(embeddings.similar_vectors(frame(rows, VECTORS), threshold=0.8), expected)
 
 
+def test_waves_stay_near_the_size_of_the_table_and_lose_no_link(frame, monkeypatch):
+    monkeypatch.setattr(embeddings, "LEAST_WAVE_VALUES", 1)
+    chance, shuffled, map_groups = np.random.default_rng(3), [], embeddings.map_groups
+    vectors = (chance.normal(size=(300, 400)).repeat(2, axis=0) + chance.normal(0, 0.142, (600, 400))).astype(np.float32)
+    monkeypatch.setattr(embeddings, "map_groups", lambda rows, *how: shuffled.append(rows.count()) or map_groups(rows, *how))
+
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    assert_same_rows(embeddings.similar_vectors(frame(rows, VECTORS), cells=6), brute_force(vectors, 0.98))
+    assert len(shuffled) > 1 and max(shuffled) < 2 * len(rows)
+
+
+def test_each_label_has_cells_for_its_own_size(frame, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 200)
+    vectors, labels = np.random.default_rng(4).normal(size=(2205, 16)).tolist(), ["a"] * 2000 + ["b"] * 200 + ["c"] * 5
+    rows = frame(zip(range(2205), vectors, labels), "vec_id bigint, embedding array<double>, scope string")
+    centroids = embeddings._fit_centroids(rows.selectExpr("*", "0 as fingerprint"), None, embeddings.SAMPLE_VALUES, 0.98)
+    assert sorted(map(len, centroids.values())) == [embeddings.LEAST_CELLS, 20]
+
+
 def test_odd_rows(frame, nothing_fits_a_broadcast):
     useless = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(useless)]
