@@ -1,11 +1,11 @@
 """An exact Jaccard self-join on word shingles, by rare-first prefix filtering.
 
-1. Documents are dealt into blocks of bounded size. Each block counts its own shingles, and learns in return
-   how many documents of the whole corpus have each. A shingle that every document has costs one entry a block.
+1. Each text is shingled once, where it lies. The sets are dealt into blocks of bounded size, and a `Census` tells
+   each block how many documents of the whole corpus have each of its shingles.
 2. Each set is ordered rarest first. Two similar sets must share a shingle of their prefixes, so a document
    whose prefix is all its own is finished. Identical sets go on as one.
 3. Sets that share a prefix shingle are packed into cells of bounded size. Cells are joined on their prefix
-   shingles, under the length and positional filters.
+   shingles, under the length and positional filters. A shingle that many cells have is joined in tiles.
 4. Each pair of cells goes to one task, which filters and verifies its pairs of sets and reports stars instead
    of pairs. A set is in one cell only, so no pair is verified twice.
 """
@@ -23,22 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.errors import UsageError
-from flowledger.llm.arrays import binary_array, flat_bytes, offsets_of, row_numbers, run_starts, tally
+from flowledger.llm.arrays import binary_array, flat_bytes, offsets_of, row_numbers
+from flowledger.llm.commonness import STEPS_PER_DOUBLING, Census, read_replies
 from flowledger.llm.components import STAR_SCHEMA, join_stars, stars, with_groups
 from flowledger.llm.frames import Store, ids_and_texts, shuffle_partitions, working_tables
 from flowledger.llm.jaccard_filters import Cell, similar_pairs, suffix_length
-from flowledger.llm.tasks import Columns, column, map_groups, map_partitions, result_builder
+from flowledger.llm.tasks import Columns, column, map_cogroups, map_groups, map_partitions, map_pieces
 from flowledger.llm.words import shingle_sets, sort_rows
-from flowledger.operators.joins import footprint, lookup
+from flowledger.operators.joins import footprint, lookup, stack
 from flowledger.sources.scratch import measure, spool
 
 BLOCK_BYTES = 6 * 2**20
 CELL_TOKENS = 2**18
 CELL_SETS = 512
+# A tile of the join pairs about this many cells with as many others.
+TILE_CELLS = 16
 # A token is a shingle's commonness, in the top byte, above this many bits of its hash.
 HASH_BITS = 56
-# Commonness is the logarithm of the number of documents, in this many steps per doubling; 0 means one document.
-STEPS_PER_DOUBLING = 4
 
 
 def similar_documents(documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -50,68 +51,38 @@ def similar_documents(documents: DataFrame, threshold: float = 0.75, shingle_wor
 
     A text with fewer words than a shingle has its whole sequence as one. Null text, or text without words, has
     none and links with nothing. A row without an id is left out, and a repeated row counts as one more copy
-    and is returned each time. Other columns are ignored.
+    and is returned each time. An empty table gives an empty one. Other columns are ignored.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise UsageError("the threshold lies above 0 and up to 1, and a shingle has at least one word")
     ratio = Fraction(threshold).limit_denominator(10**6)
     with working_tables(documents.sparkSession) as store:
-        sets = store(_ordered_sets(ids_and_texts(documents).where("doc_id is not null"), shingle_words, ratio))
+        sets = store(_ordered_sets(ids_and_texts(documents).where("doc_id is not null"), shingle_words, ratio, store))
         cells = store(_cells(sets, ratio, store))
-        found = map_partitions(_cell_pairs(cells), partial(_link_cells, ratio), STAR_SCHEMA)
+        found = map_partitions(_cell_pairs(cells, store), partial(_link_cells, ratio), STAR_SCHEMA)
         rows = sets.select("doc_id", "n_shingles", "fingerprint")
         return spool(with_groups(rows, "doc_id", join_stars(found, store)))
 
 
-def _ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _ordered_sets(texts: DataFrame, width: int, threshold: Fraction, store: Store) -> DataFrame:
     """Each document's `n_shingles` and, if it can have a partner, its `fingerprint`, `pivot` and `tokens`."""
     total = measure(texts, size="coalesce(sum(octet_length(text)), 0) + 16 * count(*)")["size"]
     count = max(-(-total // BLOCK_BYTES), shuffle_partitions(texts))
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
-    tallies = map_groups(
-        blocks,
-        ["block"],
-        partial(_count_block, width, count),
-        "bucket bigint, sender bigint, keys binary, counts binary",
-    )
-    replies = map_groups(tallies, ["bucket"], _total_bucket, "receiver bigint, part bigint, commonness binary")
+    sets = map_pieces(texts, "text", partial(_shingle, width), "doc_id bigint, shingles binary")
+    blocks = sets.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+    replies = Census.among(count).replies(blocks, store)
     schema = "doc_id bigint, n_shingles bigint, fingerprint binary, pivot bigint, tokens binary"
-    build = result_builder(texts.sparkSession, schema)
-    together = blocks.groupBy("block").cogroup(replies.groupBy("receiver"))
-    return together.applyInArrow(lambda block, own: pa.table(build(_order_block(width, threshold, block, own))), schema)
+    return map_cogroups(blocks, ["block"], replies, ["receiver"], partial(_order_block, threshold), schema)
 
 
-def _count_block(width: int, buckets: int, block: pa.Table) -> Columns:
-    """The block's distinct shingles with their counts, in one packet per bucket of the hash range.
+def _shingle(width: int, texts: pa.RecordBatch) -> Columns:
+    return texts["doc_id"], binary_array(*shingle_sets(texts["text"], width))
 
-    Within a bucket, 32 bits name a shingle. Two that collide only seem commoner, to every block alike.
-    """
-    shingles, counts = tally(shingle_sets(column(block, "text"), width)[0])
-    bucket = ((shingles >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
-    starts = np.flatnonzero(run_starts(bucket))
-    packed = (binary_array(values.astype("<u4"), np.append(starts, len(bucket))) for values in (shingles, counts))
-    return bucket[starts], np.full(len(starts), block["block"][0].as_py()), *packed
-
-
-def _total_bucket(packets: pa.Table) -> Columns:
-    """Answer each packet with one byte per shingle: its commonness in the whole corpus."""
-    keys, offsets = flat_bytes(column(packets, "keys"))
-    counts = flat_bytes(column(packets, "counts"))[0].view("<u4")
-    ordered = np.sort(keys.view("<u4").astype(np.uint64) << 32 | np.arange(len(counts), dtype=np.uint64))
-    origins, starts = ordered.astype(np.uint32), np.flatnonzero(run_starts(ordered >> 32))
-    totals = np.add.reduceat(counts[origins], starts, dtype=np.int64)
-    steps = np.minimum(STEPS_PER_DOUBLING * np.log2(totals), 127).astype(np.uint8)
-    commonness = np.empty(len(counts), np.uint8)
-    commonness[origins] = np.repeat(steps, np.diff(starts, append=len(counts)))
-    return column(packets, "sender"), column(packets, "bucket"), binary_array(commonness, offsets // 4)
-
-
-def _order_block(width: int, threshold: Fraction, block: pa.Table, replies: pa.Table) -> Columns:
-    """A block has the same shingles whenever it is read, so the replies line up with them without any key."""
-    shingles, offsets = shingle_sets(column(block, "text"), width)
-    answers, _ = flat_bytes(column(replies.sort_by("part"), "commonness"))
-    order, commonness = np.argsort(shingles), np.empty(len(shingles), np.uint64)
-    commonness[order] = answers[np.cumsum(run_starts(shingles[order])) - 1]
+
+def _order_block(threshold: Fraction, block: pa.Table, replies: pa.Table) -> Columns:
+    packed, offsets = flat_bytes(column(block, "shingles"))
+    shingles, offsets = packed.view("<u8"), offsets // 8
+    commonness = read_replies(shingles, replies).astype(np.uint64)
     tokens = (commonness << HASH_BITS | shingles & (2**HASH_BITS - 1)).view("<i8")
 
     sizes, rows = np.diff(offsets), row_numbers(offsets)
@@ -152,13 +123,37 @@ def _pack_cell(threshold: Fraction, sets: pa.Table) -> Columns:
     return [[value] for value in (sets["cell"][0].as_py(), len(ids), cell.pack(), *cell.prefix_index(threshold))]
 
 
-def _cell_pairs(cells: DataFrame) -> DataFrame:
-    """The cells to compare, as `one` and `other`, dealt evenly. `other` is null for a cell and itself."""
+def _tiled_index(cells: DataFrame, store: Store) -> DataFrame:
+    """Each cell under each of its prefix tokens, once for every tile (`first`, `second`) that has its `own` side.
+
+    A crowd of near copies puts the same cells under many tokens. Such tokens go on as one, with the widest bounds
+    of any, so that they do not each repeat the same pairs.
+    """
     index = cells.selectExpr("cell", "inline(arrays_zip(token, smallest, reach))")
-    possible = "a.token = b.token and a.cell < b.cell and a.smallest <= b.reach and b.smallest <= a.reach"
-    pairs = index.alias("a").join(index.alias("b"), F.expr(possible)).selectExpr("a.cell as low", "b.cell as high")
+    rosters = index.groupBy("token").agg(F.expr(f"ceil(count(*) / {TILE_CELLS}) as sides"), F.bit_xor("cell").alias("roster"))
+    hot = store(rosters.where("sides > 1"))
+    index = lookup(index, hot, ["token"], measure(hot, size=footprint())["size"])
+    bounds = F.min("smallest").alias("smallest"), F.max("reach").alias("reach")
+    merged = index.where("sides is not null").groupBy("cell", "sides", F.col("roster").alias("token")).agg(*bounds)
+    entries = stack([merged, index.where("sides is null").selectExpr("* except (sides, roster)", "1L as sides")])
+    faced = entries.selectExpr("*", "pmod(cell, sides) as own", "explode(sequence(0L, sides - 1)) as facing")
+    return faced.selectExpr("* except (sides, facing)", "least(own, facing) as first", "greatest(own, facing) as second")
+
+
+def _candidates(index: DataFrame) -> DataFrame:
+    """The cells, `low` and `high`, that meet in a tile and pass the filters. Tiles are dealt out however small."""
+    tile = ["token", "first", "second"]
+    index = index.repartition(shuffle_partitions(index), *tile)
+    possible = "a.own + b.own = first + second and a.cell < b.cell and a.smallest <= b.reach and b.smallest <= a.reach"
+    pairs = index.alias("a").join(index.alias("b").hint("merge"), tile).where(possible)
+    return pairs.selectExpr("a.cell as low", "b.cell as high")
+
+
+def _cell_pairs(cells: DataFrame, store: Store) -> DataFrame:
+    """The cells to compare, as `one` and `other`, dealt evenly. `other` is null for a cell and itself."""
     across = (
-        pairs.distinct()
+        _candidates(_tiled_index(cells, store))
+        .distinct()
         .join(cells.selectExpr("cell as low", "packed as one").hint("merge"), "low")
         .join(cells.selectExpr("cell as high", "packed as other").hint("merge"), "high")
     )

@@ -95,6 +95,20 @@ def map_groups(
     return frame.groupBy(*keys).applyInArrow(lambda group: pa.table(build(function(group))), schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    left_keys: Sequence[str],
+    right: DataFrame,
+    right_keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Apply `function` to each key's rows of both frames. The caller chooses keys that bound their size."""
+    build = result_builder(left.sparkSession, schema)
+    together = left.groupBy(*left_keys).cogroup(right.groupBy(*right_keys))
+    return together.applyInArrow(lambda one, other: pa.table(build(function(one, other))), schema)
+
+
 def column(table: pa.Table, name: str) -> pa.Array:
     """A group's column as one array."""
     return table[name].combine_chunks()

@@ -1,13 +1,17 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
-from flowledger.llm import components, jaccard, jaccard_filters, queries, statements
+from flowledger.llm import commonness, components, jaccard, jaccard_filters, queries, statements
 from flowledger.llm.arrays import offsets_of
+from flowledger.llm.commonness import Census
 from flowledger.llm.jaccard_filters import Cell, similar_pairs
+from flowledger.sources.scratch import spool
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import TEXTS, duckdb_rows, edited, groups_of, prose, with_clashing_columns
 
@@ -48,6 +52,59 @@ def test_split_cells_find_each_link_once(frame, monkeypatch, nothing_fits_a_broa
     assert_same_rows(found, brute_force(rows, Fraction(threshold), width))
 
 
+def test_relays_and_tiles_change_no_result(frame, monkeypatch):
+    for module, name, value in ((commonness, "FAN_OUT", 2), (jaccard, "CELL_SETS", 4), (jaccard, "TILE_CELLS", 2)):
+        monkeypatch.setattr(module, name, value)
+    rows = tangled_corpus()
+    assert_same_rows(jaccard.similar_documents(frame(rows, TEXTS)), brute_force(rows))
+
+
+def test_relays_give_every_block_the_counts_of_the_whole_corpus(frame):
+    chance, census, sent = np.random.default_rng(0), Census(levels=3, fan_out=3), []
+    pool = chance.integers(0, 2**64, 400, np.uint64)
+    sets = [np.unique(pool[chance.zipf(1.3, 150) % 400]) for _ in range(25)]
+    documents = Counter(np.concatenate(sets).tolist())
+
+    def store(packets):
+        sent.append(spool(packets))
+        return sent[-1]
+
+    blocks = frame([(block, own.tobytes()) for block, own in enumerate(sets)], "block bigint, shingles binary")
+    replies = census.replies(blocks, store).toArrow()
+    for block, own in enumerate(sets):
+        found = commonness.read_replies(own, replies.filter(pc.field("receiver") == block))
+        assert found.tolist() == [int(4 * np.log2(documents[shingle])) for shingle in own.tolist()]
+    assert len(sent) == 2 and all(packets.count() <= 27 * 3 for packets in sent)
+
+
+@pytest.mark.parametrize("blocks, levels", [(1, 1), (256, 1), (257, 2), (159_000, 3), (16_000_000, 3)])
+def test_packets_grow_in_proportion_to_the_blocks(blocks, levels):
+    census = Census.among(blocks)
+    assert census.levels == levels and census.fan_out <= commonness.FAN_OUT
+    assert blocks <= census.fan_out**census.levels < 1.2 * blocks
+
+
+@pytest.mark.parametrize("crowd", [160, 320])
+def test_a_crowd_is_paired_once_in_tiles_of_one_size(frame, crowd):
+    schema = "cell bigint, token array<bigint>, smallest array<bigint>, reach array<bigint>"
+    index = jaccard._tiled_index(frame([(cell, [*range(30)], [90] * 30, [120] * 30) for cell in range(crowd)], schema), spool)
+    largest = index.groupBy("token", "first", "second").count().selectExpr("max(count)").first()[0]
+    assert largest == 2 * jaccard.TILE_CELLS
+    assert sorted(map(tuple, jaccard._candidates(index).collect())) == list(combinations(range(crowd), 2))
+
+
+def test_each_text_is_shingled_once(spark, frame, monkeypatch):
+    shingled, shingle = spark.sparkContext.accumulator(0), jaccard._shingle
+
+    def counted(width, texts):
+        shingled.add(len(texts))
+        return shingle(width, texts)
+
+    monkeypatch.setattr(jaccard, "_shingle", counted)
+    jaccard.similar_documents(spool(frame(tangled_corpus()[:40], TEXTS)))
+    assert shingled.value == 40
+
+
 def test_odd_rows(frame):
     long = prose(150_000, 4)
     texts = [None, "", " \t\n", " \t\n", "one", "ONE\x0b", "one two", "É", "é", "a\xa0b", "a b"]
