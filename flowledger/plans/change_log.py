@@ -1,8 +1,9 @@
 """The log from which a feed job's keyed state learns what the warehouse holds.
 
 Its first page lists what was stored when the job began. Every later change to the facts, whether by a batch, a
-late rate or a repair, adds a page of signed entries in the same transaction. A page counts only once the manifest
-does; one that a failed job left behind is written over.
+late rate or a repair, adds a page of signed entries in the same transaction. Pages are written aside. Only the feed
+job moves them into the folder that its stream reads, between batches and once they are published. So the state never
+sees half a page, or a page of a job that failed, even if that job ran beside the stream.
 
 An entry is about a stream and an id. It changes the number of live facts `stored` under them, or the number and sum
 of the promoted fees charged on that transaction, or says whether and between whom that `transaction` is promoted.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from flowledger.operators.flows import with_transaction_key
 from flowledger.operators.joins import stack
 from flowledger.plans import silver
 from flowledger.sources.files import Location
-from flowledger.sources.scratch import file_options, small_frame
+from flowledger.sources.scratch import file_options
 from flowledger.sources.warehouse import Warehouse, checked
 
 NOTE = "feed:change_log"
@@ -41,6 +42,8 @@ class ChangeLog:
     reader: str
     partners: bool
     pages: int = 0
+    # Where the last pages were written aside, back to the first that may not have been delivered.
+    drafts: list[str] = field(default_factory=list)
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> ChangeLog | None:
@@ -50,24 +53,35 @@ class ChangeLog:
     def folder(self, warehouse: Warehouse) -> Location:
         return warehouse.progress(f"{self.name}/changes")
 
+    def _undelivered(self, warehouse: Warehouse) -> dict[int, Location]:
+        """The last pages, by number, that still lie aside."""
+        drafts = (warehouse.progress(draft) for draft in self.drafts)
+        return {page: draft for page, draft in enumerate(drafts, self.pages - len(self.drafts)) if draft.files()}
+
+    def deliver(self, warehouse: Warehouse) -> None:
+        """Hand a published log's pages to the stream, in order. A delivery that was cut short is finished."""
+        for page, draft in self._undelivered(warehouse).items():
+            draft.move_to(f"{self.folder(warehouse).path}/{page}")
+
     def pages_from(self, warehouse: Warehouse, first: int) -> list[DataFrame]:
         """The entries from that page on: one frame, or none if there is no such page yet."""
-        folder = self.folder(warehouse).path
-        paths = [f"{folder}/{page}" for page in range(first, self.pages)]
+        folder, aside = self.folder(warehouse).path, self._undelivered(warehouse)
+        paths = [aside[page].path if page in aside else f"{folder}/{page}" for page in range(first, self.pages)]
         return [warehouse.spark.read.schema(ENTRY_SCHEMA).parquet(*paths)] if paths else []
 
-    def write_next_page(self, warehouse: Warehouse, entries: DataFrame) -> None:
-        writer = entries.write.mode("overwrite").options(**file_options(warehouse.spark))
-        writer.parquet(f"{self.folder(warehouse).path}/{self.pages}")
+    def with_page(self, warehouse: Warehouse, entries: DataFrame) -> ChangeLog:
+        """Write a further page aside."""
+        draft = f"{self.name}/drafts/{uuid.uuid4().hex}"
+        entries.write.options(**file_options(warehouse.spark)).parquet(warehouse.progress(draft).path)
+        waiting = self.drafts[len(self.drafts) - len(self._undelivered(warehouse)) :]
+        return replace(self, pages=self.pages + 1, drafts=[*waiting, draft])
 
 
 @checked
 def open_log(warehouse: Warehouse, reader: str, partners: bool) -> ChangeLog:
-    """The reader's log, with nothing in its folder but published pages. Another reader's log is replaced."""
+    """The reader's log. Another reader's is replaced by a new one, which starts from what is stored."""
     log = ChangeLog.of(warehouse)
     if log and (log.reader, log.partners) == (reader, partners):
-        if Location(warehouse.spark, f"{log.folder(warehouse).path}/{log.pages}").exists():
-            log.write_next_page(warehouse, small_frame(warehouse.spark, [], ENTRY_SCHEMA))
         return log
     log = ChangeLog(f"memory-{uuid.uuid4().hex}", reader, partners)
     log.folder(warehouse).make_folder()
@@ -96,8 +110,7 @@ def record_changes(warehouse: Warehouse, live: Sequence[DataFrame] = (), promote
         entries += [_partner_entries(facts, log.pages) for facts in promoted]
     if entries:
         keyed = stack(entries).where("stream is not null and fact_id is not null")
-        log.write_next_page(warehouse, keyed.selectExpr("*", f"{log.pages}L as page"))
-        warehouse.enter({NOTE: asdict(replace(log, pages=log.pages + 1))})
+        warehouse.enter({NOTE: asdict(log.with_page(warehouse, keyed.selectExpr("*", f"{log.pages}L as page")))})
 
 
 def _partner_entries(facts: DataFrame, page: int) -> DataFrame:

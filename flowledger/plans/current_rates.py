@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -44,12 +45,14 @@ class BookShelf:
     def __init__(self):
         self._edition: dict | None = None
         self._book: RateBook | None = None
+        self._loading = threading.Lock()
 
     def book(self, warehouse: Warehouse) -> RateBook:
         edition = warehouse.entry(rate_table(warehouse))
-        if edition != self._edition:
-            self._book, self._edition = current_book(warehouse), edition
-        return self._book
+        with self._loading:
+            if edition != self._edition:
+                self._book, self._edition = current_book(warehouse), edition
+            return self._book
 
 
 @checked

@@ -31,6 +31,10 @@ class Location:
         """The absolute path, with its file system."""
         return self._files.makeQualified(self._path).toString()
 
+    def is_mounted(self) -> bool:
+        """Whether the operating system itself serves this path."""
+        return self._files.getUri().getScheme() in MOUNTED_SCHEMES
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -41,10 +45,26 @@ class Location:
         """Delete scratch space that this job made, with everything in it."""
         self._files.delete(self._path, True)
 
+    def move_to(self, path: str) -> None:
+        """Rename a folder of files. An object store does that file by file, so an interrupted move is taken up again."""
+        target = Location(self.spark, path)
+        if target.exists():
+            for name in self.files():
+                self._rename_over(self._path.suffix(f"/{name}"), target._path.suffix(f"/{name}"))
+        elif not self._files.rename(self._path, target._path):
+            raise OSError(f"{self.path} could not be moved to {path}")
+
+    def _names(self, are_folders: bool) -> list[str]:
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory() == are_folders)
+
     def folders(self) -> list[str]:
         """The names of the folders directly inside this one."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return self._names(are_folders=True)
+
+    def files(self) -> list[str]:
+        """The names of the files directly inside this folder."""
+        return self._names(are_folders=False)
 
     def size(self) -> int:
         """The bytes in the file, or in all files under the folder."""
@@ -79,8 +99,8 @@ class Location:
 
     def write_bytes(self, text: bytes) -> None:
         """Write a draft and rename it, so that an interruption leaves the old content or the new."""
-        uri = self._files.makeQualified(self._path).toUri()
-        if uri.getScheme() in MOUNTED_SCHEMES:
+        if self.is_mounted():
+            uri = self._files.makeQualified(self._path).toUri()
             draft = Path(uri.getPath() + DRAFT_SUFFIX)
             draft.parent.mkdir(parents=True, exist_ok=True)
             draft.write_bytes(text)
@@ -92,8 +112,11 @@ class Location:
         draft = self._path.suffix(DRAFT_SUFFIX)
         with closing(self._files.create(draft, True)) as stream:
             stream.write(text)
+        self._rename_over(draft, self._path)
+
+    def _rename_over(self, source, target) -> None:
         option = self._hadoop("Options$Rename")
         overwrite = self.spark.sparkContext._gateway.new_array(option, 1)
         overwrite[0] = option.OVERWRITE
         context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._configuration)
-        context.rename(draft, self._path, overwrite)
+        context.rename(source, target, overwrite)

@@ -27,6 +27,13 @@ from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.compaction import Housekeeper
 from flowledger.streaming.memory import STATE_SETTINGS, Memory, Recollection
 
+# On a mounted folder a plain rename is atomic, and Spark's default way starts several processes for each one.
+MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class Position:
@@ -91,6 +98,9 @@ class FeedJob(ABC):
     def handle(self, batch: Batch) -> None:
         """Write what follows from a batch to the batch's warehouse."""
 
+    def prepare(self) -> None:
+        """Load what `handle` will need, while a stream's batch is still being read."""
+
     def position(self, warehouse: Warehouse | None = None) -> Position:
         """Stops if another kind of job has fed these tables, since each keeps different ones complete."""
         position = Position(**(warehouse or self.warehouse).entry(FEED_NOTES + self.name) or {"owner": self.title})
@@ -112,13 +122,14 @@ class FeedJob(ABC):
         """
         warehouse, built, self._stop = self.warehouse, generation(self.warehouse), None
         self.position()
-        progress, settings = f"{self.name}-{source}-{built}", {}
+        progress = f"{self.name}-{source}-{built}"
+        settings = MOUNTED_SETTINGS if warehouse.progress(progress).is_mounted() else {}
         if self.memory:
-            (stream, progress), settings = self.memory.attach(warehouse, stream, source), STATE_SETTINGS
+            (stream, progress), settings = self.memory.attach(warehouse, stream, source), settings | STATE_SETTINGS
 
         def on_batch(rows: DataFrame, _: int) -> None:
             try:
-                side_by_side(warehouse.spark, lambda: self._commit(rows, built, progress), meanwhile)
+                side_by_side(warehouse.spark, lambda: self._commit(rows, built, progress), self.prepare, meanwhile)
             except JobStopped as stop:
                 self._stop = stop
                 raise
@@ -187,4 +198,6 @@ class FeedJob(ABC):
             self.handle(Batch(draft, lot, messages, span["messages"], span["size"], repeats_from, recalled))
             position = position.after(span["last"], [name for name in draft.draft.changed if "." in name])
             draft.enter({FEED_NOTES + self.name: asdict(position)})
+        if self.memory:
+            Memory.learn(self.warehouse, progress)
         self._housekeeper.after_batch(position.batches, position.tables, draft.draft.new_folders)

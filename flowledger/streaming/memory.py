@@ -61,6 +61,7 @@ class Memory:
     def attach(self, warehouse: Warehouse, messages: DataFrame, source: str) -> tuple[DataFrame, str]:
         """The stream with further rows that each hold an `answer`, and the name under which its progress belongs."""
         log = open_log(warehouse, source, self.partners)
+        log.deliver(warehouse)
         reader = messages.sparkSession.readStream.schema(ENTRY_SCHEMA).option("recursiveFileLookup", True)
         changes = reader.parquet(log.folder(warehouse).path)
         # The key of two nulls is told of every page and asked by every message, so it says how far the state has read.
@@ -79,3 +80,9 @@ class Memory:
             raise UsageError("another feed job has taken over this warehouse")
         answers = rows.where(f"not {cls.IS_MESSAGE}").select("answer.*")
         return rows.where(cls.IS_MESSAGE).drop("answer"), Recollection(answers, pages)
+
+    @staticmethod
+    def learn(warehouse: Warehouse, log_name: str) -> None:
+        """Between two batches, let the state take in all that has been published."""
+        if (log := ChangeLog.of(warehouse)) and log.name == log_name:
+            log.deliver(warehouse)

@@ -111,6 +111,9 @@ class Pricing(Intake):
         super().__init__(warehouse)
         self.rates = BookShelf()
 
+    def prepare(self) -> None:
+        self.rates.book(self.warehouse.snapshot())
+
     def classify(self, batch: Batch) -> DataFrame:
         """Only a new fact gets an instant, so no rate is looked up for any other message."""
         layout, is_new = FEED.layout, F.expr("outcome = 'accepted'")

@@ -19,6 +19,7 @@ from flowledger.plans.current_rates import CURRENT_RATE_TABLE
 from flowledger.queries import feeds
 from flowledger.reports.audits import conservation, network_integrity
 from flowledger.reports.reconciliation import reconcile_by_month
+from flowledger.sources.files import Location
 from flowledger.sources.scratch import spool
 from flowledger.streaming import compaction, live, payments, postings, rates, upsert
 from flowledger.streaming.inbox import arrival_cuts, read_inbox
@@ -306,6 +307,44 @@ def test_a_batch_that_is_run_again_takes_in_what_another_job_published_meanwhile
     assert held_in(warehouse) == set()
 
 
+def test_a_running_stream_learns_only_what_a_job_beside_it_has_published(spark, warehouse, messages, tmp_path):
+    inbox, august_rate = tmp_path / "inbox", messages([rate_message(1, "2025-08-01", "2025-09-01", "0.6")], "rate_feed")
+    inbox.mkdir()
+    query = live.FlowUpsert(warehouse).start(read_inbox(spark, inbox, "payment_feed"), every="0 seconds")
+
+    def send(*paid: dict) -> None:
+        pq.write_table(arrow_table("payment_feed", paid), inbox / "_draft")
+        (inbox / "_draft").rename(inbox / f"{paid[0]['message_id']}.parquet")
+        query.processAllAvailable()
+
+    try:
+        send(*(payment(at, "fee", f"F{key}", 10.0, "EUR", "2025-08-15", link_id=key) for at, key in enumerate("AB")))
+        with pytest.raises(PlannedStop):
+            live.LateRateRepricing(StoppingWarehouse(warehouse, gold.EDGE_TABLE)).apply(august_rate)
+        send(payment(2, "deposit", "A", 1.0))
+        assert_same_rows(flows_of(warehouse), [("P1", JULY, 1.0, 1, 0.0)])
+        live.LateRateRepricing(warehouse).apply(august_rate)
+        send(payment(3, "deposit", "C", 1.0))
+        send(payment(4, "deposit", "B", 1.0))
+    finally:
+        query.stop()
+    assert_same_rows(flows_of(warehouse), [("P1", JULY, 3.0, 3, 12.0)])
+    live.reconcile_network(warehouse)
+
+
+def test_a_page_that_was_half_handed_over_counts_once(warehouse, messages, monkeypatch):
+    def copy_and_stop(draft: Location, path: str) -> None:
+        shutil.copytree(draft.path, path)
+        raise PlannedStop("stopped between copying and deleting, as an object store may")
+
+    with monkeypatch.context() as patched, pytest.raises(PlannedStop):
+        patched.setattr(Location, "move_to", copy_and_stop)
+        live.FlowUpsert(warehouse).apply(messages([payment(1, "fee", "F", 2.0, link_id="A")]))
+    live.FlowUpsert(warehouse).apply(messages([payment(2, "deposit", "A", 10.0), payment(3, "fee", "F", 9.0, link_id="A")]))
+    assert_same_rows(flows_of(warehouse), [("P1", JULY, 10.0, 1, 2.0)])
+    live.reconcile_network(warehouse)
+
+
 def test_the_journal_dates_each_posting_by_the_later_of_a_fee_and_its_transaction(warehouse, messages):
     def on(day: int, number: int, kind: str, key: str, amount: float, **others) -> dict:
         return payment(number, kind, key, amount, received=f"2025-07-{day} 23:59:59", **others)
