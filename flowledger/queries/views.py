@@ -15,7 +15,7 @@ from flowledger.plans import gold, partial_builds
 from flowledger.plans.drop import Drop
 from flowledger.reports import drill, star_map
 from flowledger.settings import DEFAULT_PERIOD, Period, Settings
-from flowledger.sources.warehouse import Warehouse
+from flowledger.sources.warehouse import Warehouse, new_folder_name
 
 
 def star_map_export(
@@ -28,14 +28,14 @@ def star_map_export(
     year: int | None = None,
     cap: int | None = star_map.COUNTERPART_CAP,
 ) -> DataFrame:
-    """Publish the network, and write one star map's nodes and arrows under `export/star_map` for a drawing tool.
+    """Publish the network, and write one star map for a drawing tool to a new folder under `export/star_map`.
 
     By default it is the map that shows most other groups, over the whole period. Returns one
     row per element of the picture: nodes, arrows, the five leading companies and '+K more'.
     """
     warehouse = partial_builds.curated_layer(Drop(spark, source_dir, settings), Warehouse(spark, warehouse_dir))
     picture = star_map.StarMap.of(gold.read_network(warehouse), focal_group_id, month, year, cap)
-    picture.export(warehouse.path("export.star_map"))
+    picture.export(warehouse.path(f"export.star_map.{new_folder_name()}"))
     return picture.elements()
 
 

@@ -13,8 +13,8 @@ from flowledger.errors import ReconciliationError
 from flowledger.functions.money import sums_agree, totals_agree
 from flowledger.operators.facts import FEED, TRANSACTION_STREAMS, Stream
 from flowledger.operators.flows import MEASURES, sum_measures
-from flowledger.operators.joins import lookup, stack
-from flowledger.operators.network import Network
+from flowledger.operators.joins import stack
+from flowledger.operators.network import Network, describe
 from flowledger.plans import gold, silver
 from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS
 from flowledger.plans.drop import Drop
@@ -139,7 +139,7 @@ def _edge_checks(network: Network) -> list[DataFrame]:
         F.expr("count(*) as node_rows"), F.expr("every(node_shape <=> 'circle') as is_circle")
     )
     endpoints = network.edges.selectExpr("explode(array(source_node_id, target_node_id)) as node_id").distinct()
-    edges = lookup(network.edges, nodes.selectExpr("node_id as counterpart_id", "is_circle"), ["counterpart_id"])
+    edges = describe(network.edges, nodes, "counterpart_id", is_circle="is_circle")
     runs_right = """
         case direction when 'inflow' then source_node_id = counterpart_id and target_node_id = focal_group_id
                        when 'outflow' then source_node_id = focal_group_id and target_node_id = counterpart_id end"""

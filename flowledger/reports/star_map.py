@@ -18,6 +18,7 @@ from flowledger.operators.ranking import rank, top_per_group
 from flowledger.reports.drill import company_totals, largest_companies
 from flowledger.session import for_each, side_by_side
 from flowledger.settings import first_of_month
+from flowledger.sources.files import Location
 from flowledger.sources.scratch import checkpoint, measured_checkpoint
 
 COUNTERPART_CAP = 12
@@ -180,9 +181,12 @@ class StarMap:
         )
 
     def export(self, folder: str) -> None:
-        """Write the folders `nodes`, `arrows` and `companies` as JSON lines, ready for a drawing tool."""
+        """Write the folders `nodes`, `arrows` and `companies` as JSON lines for a drawing tool. Stops if one exists."""
         parts = {"nodes": self.nodes, "arrows": self.arrows, "companies": self.companies}
-        for_each(self.nodes.sparkSession, lambda name: parts[name].write.json(f"{folder}/{name}", "overwrite"), parts)
+        spark = self.nodes.sparkSession
+        if taken := [name for name in parts if Location(spark, f"{folder}/{name}").exists()]:
+            raise UsageError(f"{folder} already holds {', '.join(taken)}; choose a new folder")
+        for_each(spark, lambda name: parts[name].write.json(f"{folder}/{name}"), parts)
 
 
 def _elements(rows: DataFrame, element: str, key: str, label: str = "label", volume: str = "gbp_volume") -> DataFrame:

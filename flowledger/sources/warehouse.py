@@ -31,6 +31,11 @@ MANIFEST = "_manifest.json"
 _publishing = threading.Lock()
 
 
+def new_folder_name() -> str:
+    """A name that no other write has, and that sorts by time."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 @dataclass
 class _Draft:
     """The manifest as a transaction found it, the entries that it has looked at, and those that it has changed."""
@@ -133,7 +138,7 @@ class Warehouse:
 
     def write_aside(self, table: str, frame: DataFrame, layout: Layout = Layout(), **measures: str) -> Stored:
         """Write rows to a new folder that no table includes yet, taking their number and the given aggregates."""
-        folder = f"{table.replace('.', '/')}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        folder = f"{table.replace('.', '/')}/{new_folder_name()}"
         if self.draft is not None:
             self.draft.new_folders.add(folder)
         return Stored.write(frame, self.root, folder, layout, measures)

@@ -6,7 +6,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from flowledger.errors import DataQualityError
+from flowledger.errors import DataQualityError, UsageError
 from flowledger.operators.network import ENDPOINTS, Network
 from flowledger.plans.drop import SHEETS
 from flowledger.queries import network as network_queries
@@ -78,6 +78,8 @@ def test_the_drill_level_ignores_the_cap(network, tmp_path):
         [("node", "G1", "First", 100.0, 2), ("node", "P1", "P1", 100.0, 2), ("more", "G1", "+2 more", 2.0, 2)],
     )
     picture.export(tmp_path)
+    with pytest.raises(UsageError, match="already holds nodes, arrows, companies"):
+        picture.export(tmp_path)
     files = tmp_path.glob("arrows/*.json")
     written = [json.loads(line) for file in files for line in file.read_text("utf-8").splitlines()]
     assert sorted(arrow["label"] for arrow in written) == ["£40 · 1 txns · £0 fee", "£60 · 1 txns · £0 fee"]
