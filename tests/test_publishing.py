@@ -12,6 +12,7 @@ from flowledger.interruptions import StoppingWarehouse
 from flowledger.operators.facts import DEPOSITS
 from flowledger.operators.flows import with_provenance
 from flowledger.plans import gold
+from flowledger.plans.change_log import open_log
 from flowledger.plans.publishing import ROW_GROUP_EDGES, publish_network
 from flowledger.reports.rollups import node_totals
 from flowledger.reports.star_map import StarMap
@@ -78,6 +79,7 @@ def warehouse(spark, built, tmp_path):
 
 @pytest.mark.parametrize("update", UPDATES)
 def test_a_rejected_update_changes_no_table_of_any_layer(spark, built, warehouse, update):
+    open_log(warehouse, "inbox", partners=True)
     before = warehouse.manifest()
     with pytest.raises(ReconciliationError, match="curated.edge: rows is"):
         UPDATES[update](built[0], LossyWarehouse(spark, warehouse.root))
@@ -140,5 +142,5 @@ def test_one_groups_map_skips_most_row_groups(spark, warehouse, tmp_path):
     assert 0 < read - network.nodes.count() < ROW_GROUP_EDGES
     files = [str(Path(file.removeprefix("file:"))).replace("%3D", "=") for file in network.edges.inputFiles()]
     probe = f"select count(*), count_if(bloom_filter_excludes) from parquet_bloom_probe({files}, 'focal_group_id', '{chosen}')"
-    row_groups, excluded = duckdb.sql(probe).fetchone()
+    [(row_groups, excluded)] = duckdb.sql(probe).fetchall()
     assert row_groups >= 8 and excluded > row_groups / 2
