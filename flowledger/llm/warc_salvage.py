@@ -56,15 +56,15 @@ class Gap:
 class _Cursor:
     """Moves forward through chunks of bytes, keeping only what it was asked to look at."""
 
-    def __init__(self, chunks: Iterator[bytes], offset: int, end: int):
-        self._chunks, self._buffer = chunks, bytearray()
+    def __init__(self, chunks: Iterator[bytes], offset: int, end: int, file: pa.NativeFile | None = None):
+        self._chunks, self._buffer, self._file = chunks, bytearray(), file
         self.offset, self.end = offset, end
 
     @classmethod
     def in_file(cls, file: pa.NativeFile, offset: int) -> _Cursor:
         size = file.size()
         chunks = (file.read_at(min(READ_BYTES, size - at), at) for at in range(offset, size, READ_BYTES))
-        return cls(chunks, offset, size)
+        return cls(chunks, offset, size, file)
 
     def _fill(self) -> bool:
         chunk = next(self._chunks, None)
@@ -76,6 +76,14 @@ class _Cursor:
             pass
         return bytes(self._buffer[:count])
 
+    def ends_with(self, ending: bytes, count: int) -> bool:
+        """Whether the next `count` bytes end so. In a file, a distant end is looked up without reading up to it."""
+        if self._file is not None and count > len(self._buffer) + READ_BYTES:
+            return self._file.read_at(len(ending), self.offset + count - len(ending)) == ending
+        while len(self._buffer) < count and self._fill():
+            pass
+        return self._buffer.endswith(ending, 0, count)
+
     def skip(self, count: int) -> None:
         """Pass bytes that were looked at."""
         del self._buffer[:count]
@@ -173,10 +181,9 @@ def _record(cursor: _Cursor) -> Record:
     length = block_start + int(fields["content-length"]) + len(BLANK_LINE)
     if cursor.offset + length > cursor.end:
         raise Damage("truncated")
-    content = cursor.peek(length)
-    if not content.endswith(BLANK_LINE):
+    if not cursor.ends_with(BLANK_LINE, length):
         raise Damage("bad_length")
-    payload = block = content[block_start : -len(BLANK_LINE)]
+    payload = block = cursor.peek(length)[block_start : -len(BLANK_LINE)]
     _check_digest(fields.get("warc-block-digest", ""), block)
     is_response = fields["warc-type"] in ("response", "revisit") and block.startswith(b"HTTP/")
     if is_response or fields.get("content-type", "").lower().startswith("application/http"):

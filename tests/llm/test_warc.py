@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import random
+import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -114,3 +116,17 @@ def test_a_file_that_is_gzipped_whole_is_streamed_and_salvaged(monkeypatch):
     whole = gzip.compress(b"".join(PLAIN))
     assert read(whole) == (PAYLOADS, [])
     assert read(whole[:-100]) == (PAYLOADS[:-1], [Gap(0, len(whole) - 100, "truncated")])
+
+
+def test_a_wrong_length_that_fits_the_file_is_not_read_into_memory():
+    large = warc.page_record(9, None, b"x" * 600_000, None, "2025-01-01T00:00:00Z")
+    damaged = re.sub(rb"Content-Length: \d+", b"Content-Length: 30000000", PLAIN[0], count=1)
+    file = pa.BufferReader(damaged + large * 60)
+    tracemalloc.start()
+    try:
+        found = [entry if isinstance(entry, Gap) else len(entry.payload) for entry in scan(file)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [Gap(0, len(damaged), "bad_length"), *[600_000] * 60]
+    assert peak < 10 * len(large)
