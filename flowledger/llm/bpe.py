@@ -3,7 +3,7 @@
 The results equal those of the `tokenizers` library without added special tokens, truncation or padding: the
 text of a special token becomes its id, and comes back when decoded. Null text, or null ids, count as empty. A
 text of any length passes through in windows of fixed size. Each row is handled by itself, without a shuffle,
-so null or repeated ids are passed on. Other columns are ignored.
+so null or repeated ids are passed on, and an empty table gives an empty one. Other columns are ignored.
 """
 
 from __future__ import annotations

@@ -34,7 +34,7 @@ def find_copies(documents: DataFrame, prefix_characters: int = PREFIX_CHARACTERS
     that still hold several have their whole text folded and hashed. No text is ever shuffled.
 
     Null text counts as empty. A row without an id is left out. A repeated row counts towards its group and is
-    returned each time, with the same verdict. Other columns are ignored.
+    returned each time, with the same verdict. An empty table gives an empty one. Other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.where("doc_id is not null").select(

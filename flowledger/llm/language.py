@@ -91,7 +91,7 @@ class LanguageModel:
         cosine. A text is `rejected` if it lies further away than texts of that language and length do, as one in
         an unknown language does. Null text, or text without a letter, is `und` with score 0 and rejected, and so
         is every text under a model that had nothing to learn from. A text of any length is read whole. Null or
-        repeated ids are passed on, and no other column is read.
+        repeated ids are passed on, and an empty table gives an empty one. No other column is read.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
         schema = "doc_id bigint, lang_pred string, score double, rejected boolean"

@@ -95,7 +95,7 @@ class QualityModel:
 
         Null text, or text without words, has grade 0 for certain. A model that had no ratings to learn from gives
         null for other texts, and keeps them. A text of any length is read whole. Null or repeated ids are passed
-        on, and no other column is read.
+        on, and an empty table gives an empty one. No other column is read.
         """
         least_grade = len(self.thresholds) if least_grade is None else least_grade
         if not 1 <= least_grade <= len(self.thresholds):

@@ -50,8 +50,8 @@ def write_archives(pages: DataFrame, path: str, date: datetime | None = None, co
     them, and the pages themselves only if the revisits are too many to broadcast.
 
     Null html is an empty payload. A page without a URL gets a URN, and characters that a header cannot hold
-    are percent-encoded. A row without an id is left out, and a repeated row is written each time. Other columns
-    are ignored.
+    are percent-encoded. A row without an id is left out, and a repeated row is written each time. An empty
+    table gives no file. Other columns are ignored.
     """
     folder = new_folder(pages.sparkSession, path)
     stamp = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -1,4 +1,7 @@
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +42,46 @@ def test_one_language_may_have_distant_centroids_and_strangers_are_rejected(fram
     assert [row.rejected for row in rows] == [False, False, False, True, True]
 
 
+def plain_counts(text):
+    counts = Counter()
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        points = [0, *map(ord, word), 0]
+        grams = (points[at : at + length] for length in range(1, 5) for at in range(len(points) - length + 1))
+        for gram in filter(any, grams):
+            value = 1
+            for point in gram:
+                value = (value ^ value >> 15 ^ point) * 0x9E3779B1 % 2**32
+            counts[value >> 32 - language.FEATURE_BITS] += 1
+    counts.pop(0, None)
+    return counts
+
+
+def unit(vector):
+    length = math.hypot(*vector.values())
+    return Counter({feature: value / length for feature, value in vector.items()})
+
+
+def test_learning_and_predicting_agree_with_brute_force_and_a_tie_goes_to_the_first_language(frame):
+    tongues = {"north": NORTH, "south": SOUTH, "twin of north": NORTH}
+    rows = [(prose(30, seed, syllables), name) for name, syllables in tongues.items() for seed in range(8)]
+    frequencies = Counter(feature for text, _ in rows for feature in plain_counts(text))
+
+    def embedded(text):
+        rarity = {feature: 1 + math.log((1 + len(rows)) / (1 + frequencies[feature])) for feature in plain_counts(text)}
+        return unit({feature: count**0.5 * rarity[feature] for feature, count in plain_counts(text).items()})
+
+    def nearest(text):
+        cosines = {name: sum(v * centroid[f] for f, v in embedded(text).items()) for name, centroid in centroids.items()}
+        return max(cosines, key=cosines.get), pytest.approx(max(cosines.values()), abs=1e-5)
+
+    centroids = {name: unit(sum((embedded(text) for text, own in rows if own == name), Counter())) for name in tongues}
+    texts = [f"{prose(share, share, NORTH).title()}, 12 {prose(20 - share, share, SOUTH)}!" for share in range(21)]
+    learnt = language.fit_languages(frame(rows, LABELLED), centroids_per_language=1)
+    found = learnt.predict(frame(enumerate(texts), TEXTS)).orderBy("doc_id").collect()
+    assert [(row.lang_pred, row.score) for row in found] == list(map(nearest, texts))
+    assert {row.lang_pred for row in found} == {"north", "south"}
+
+
 def test_odd_rows(frame, model):
     late_north = prose(500, 1, SOUTH) + " " + prose(120_000, 2, NORTH)
     rows = [(1, None), (2, ""), (3, "12 ?! ́ 😀"), (4, late_north), (None, "SKØR"), (5, "mito"), (5, "mito")]

@@ -2,13 +2,16 @@
 
 import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from flowledger.llm import quality, queries
-from flowledger.llm.ordinal import fit_cumulative_link
+from flowledger.llm.ordinal import THRESHOLD_PENALTY, fit_cumulative_link
+from flowledger.llm.words import is_visible, run_hashes, spaced_bytes
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import TEXTS, prose, sample_rows, with_clashing_columns
 
@@ -67,6 +70,43 @@ def test_predictions_follow_the_formula_and_even_odds_are_kept(frame):
     assert_same_rows(found, [(1, 1 / (1 + math.exp(-1)) + 0.5, 0.5, True)])
 
 
+def plain_score(text, weights):
+    def feature(kind, spelling):
+        data, offsets = spaced_bytes(pa.array([spelling]))
+        return (int(run_hashes(data, offsets, is_visible(data))[0][0]) >> kind * quality.FEATURE_BITS) % quality.FEATURES
+
+    words = re.findall("[a-z0-9]+", text.lower())
+    shapes = re.sub("[0-9]+", "0", re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", text))).split()
+    kinds = words, [word[: quality.STEM_BYTES] for word in words], shapes
+    counts = Counter(feature(kind, spelling) for kind, spellings in enumerate(kinds) for spelling in spellings)
+    counts[quality.REPEATED_WORD] += sum(map(str.__eq__, words, words[1:]))
+    return sum(float(weights[number]) * math.sqrt(min(count / len(shapes), 1)) for number, count in counts.items())
+
+
+def test_predictions_agree_with_brute_force(frame):
+    model = quality.QualityModel(np.random.default_rng(1).normal(size=quality.FEATURES), np.array([-1.0, 0.0, 0.5]))
+    texts = [*(text_of(seed % 3, seed, 20) for seed in range(12)), "Go go, GO-go 2x4 (Really)!"]
+    tails = [[1 / (1 + math.exp(cut - plain_score(text, model.weights))) for cut in model.thresholds] for text in texts]
+    expected = [(number, sum(own), own[1], own[1] >= 0.5) for number, own in enumerate(tails)]
+    assert_same_rows(model.predict(frame(enumerate(texts), TEXTS), least_grade=2), expected)
+
+
+def test_no_nearby_parameters_explain_the_ratings_better_than_the_fitted_ones():
+    chance = np.random.default_rng(2)
+    inputs = chance.integers(0, 3, (60, 2)).astype(float)
+    grades = np.searchsorted([-0.5, 1.0], inputs @ [1.0, -1.0] + chance.logistic(size=60))
+
+    def loss(first, second, low, high):
+        total = 0.05 * (first**2 + second**2) + THRESHOLD_PENALTY / 2 * (low**2 + math.log(high - low) ** 2)
+        for (one, other), grade in zip(inputs, grades):
+            tails = [1, *(1 / (1 + math.exp(cut - first * one - second * other)) for cut in (low, high)), 0]
+            total -= math.log(tails[grade] - tails[grade + 1])
+        return total
+
+    fitted = np.concatenate(fit_cumulative_link(*np.divmod(np.arange(120), 2), inputs.ravel(), grades, (2, 3), 0.1))
+    assert all(loss(*fitted) < loss(*fitted + step) for step in chance.choice([-0.02, 0.02], (50, 4)))
+
+
 def test_expected_grades_and_tails(frame, model):
     documents = frame([(grade, text_of(grade, 1000 + grade)) for grade in range(3)], TEXTS)
     strict, lenient = (model.predict(documents, least).orderBy("doc_id").collect() for least in (2, 1))
