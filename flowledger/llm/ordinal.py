@@ -9,6 +9,7 @@ import numpy as np
 
 # Keeps a threshold finite when one side of it has no ratings.
 THRESHOLD_PENALTY = 1e-3
+INPUTS_AT_ONCE = 2**16
 
 
 def logistic(values: np.ndarray) -> np.ndarray:
@@ -31,12 +32,17 @@ def fit_cumulative_link(
     width, levels = shape
     penalties = np.repeat([penalty, THRESHOLD_PENALTY], [width, levels - 1])
 
+    def product(vector: np.ndarray, taken_at: np.ndarray, summed_by: np.ndarray, size: int) -> np.ndarray:
+        parts = (slice(start, start + INPUTS_AT_ONCE) for start in range(0, len(values), INPUTS_AT_ONCE))
+        sums = (np.bincount(summed_by[part], vector.take(taken_at[part]) * values[part], size) for part in parts)
+        return sum(sums, np.zeros(size))
+
     def steps_of(parameters: np.ndarray) -> np.ndarray:
         return np.append(parameters[width], np.exp(np.clip(parameters[width + 1 :], -30, 30)))
 
     def loss_and_slope(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         steps = steps_of(parameters)
-        scores = np.bincount(rows, parameters[features] * values, len(grades))
+        scores = product(parameters, features, rows, len(grades))
         cuts = np.concatenate([[-np.inf], np.cumsum(steps), [np.inf]])
         above, below = scores - cuts[grades], cuts[grades + 1] - scores
         gaps = np.concatenate([[np.inf], steps[1:], [np.inf]])[grades]
@@ -46,7 +52,7 @@ def fit_cumulative_link(
         as_floor, as_ceiling = (np.bincount(grades, pull + too_narrow, levels) for pull in (too_low, too_high))
         by_cut = as_floor[1:] - as_ceiling[:-1]
         by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, steps[1:])
-        by_weight = np.bincount(features, (too_high - too_low)[rows] * values, width)
+        by_weight = product(too_high - too_low, rows, features, width)
         return loss + penalties @ parameters**2 / 2, np.append(by_weight, by_step) + penalties * parameters
 
     best = _minimise(loss_and_slope, np.zeros(len(penalties)))

@@ -19,7 +19,6 @@ from flowledger.llm.ordinal import fit_cumulative_link, logistic
 from flowledger.llm.tasks import Columns, map_pieces
 from flowledger.llm.words import is_visible, run_hashes, spaced_bytes
 from flowledger.operators.ranking import top_per_group
-from flowledger.sources.scratch import small_frame
 
 FEATURE_BITS = 20
 FEATURES = 2**FEATURE_BITS
@@ -38,6 +37,8 @@ POOLS = 1 + FREQUENCY_BANDS * (2 * GREATEST_LEAN + 1)
 
 # A row number and a feature together fit 32 bits.
 _PIECE = {"size": 2**19, "rows": 2 ** (32 - FEATURE_BITS) - 1}
+# One input of the fit: its example, its place among the chosen features and its value. The bytes sort by example.
+_INPUT = np.dtype([("row", ">i4"), ("place", ">i4"), ("value", "<f4")])
 _NON_ASCII = bytes(range(128, 256))
 # Turns a word into its shape: capitals, other letters and digits become A, a and 0.
 _SHAPES = bytes.maketrans(
@@ -150,11 +151,16 @@ def fit_quality(
             return QualityModel(np.zeros(FEATURES, np.float32), np.full(grades - 1, np.nan))
         pools = _pools(_entries(examples), graded, grades)
         pool_sums = partial(_pool_sums, spark.sparkContext.broadcast(pools[:FOLDS]))
-        entries = _entries(examples.union(store(map_pieces(examples, "feature", pool_sums, schema))))
-        scales = dict(_scaled_inputs(entries, np.bincount(graded["grade"]).tolist(), leaders_per_grade))
-        listed = small_frame(spark, ([feature] for feature in scales), "feature int")
-        inputs = entries.join(F.broadcast(listed), "feature").select("example", "feature", "value").toArrow()
-    weights, thresholds = _fit(inputs, graded, scales, grades, penalty)
+        examples = examples.union(store(map_pieces(examples, "feature", pool_sums, schema)))
+        scales = dict(_scaled_inputs(_entries(examples), np.bincount(graded["grade"]).tolist(), leaders_per_grade))
+        features, factors = np.array(list(scales), np.int64), np.array(list(scales.values()))
+        pack = partial(_packed_inputs, graded["example"].to_numpy(), features, factors)
+        inputs = _fetched(store(map_pieces(examples, "feature", pack, "inputs binary")))
+    fitted, thresholds = fit_cumulative_link(
+        inputs["row"], inputs["place"], inputs["value"], graded["grade"].to_numpy(), (len(features), grades), penalty
+    )
+    weights = np.zeros(FEATURES + (grades - 1) * POOLS, np.float32)
+    weights[features] = fitted * factors
     shared = np.take_along_axis(weights[FEATURES:].reshape(-1, POOLS), pools[FOLDS], axis=1)
     return QualityModel(weights[:FEATURES] + shared.sum(axis=0), thresholds)
 
@@ -195,19 +201,24 @@ def _pool_sums(shared: Broadcast, examples: pa.RecordBatch) -> Columns:
     return examples["example"], examples["grade"], *vectors
 
 
-def _fit(
-    inputs: pa.Table, graded: pa.Table, scales: dict[int, float], grades: int, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weights of all features and then of all pools, and the thresholds."""
-    features, factors = np.array(list(scales), np.int64), np.array(list(scales.values()))
-    inputs = inputs.sort_by([("example", "ascending"), ("feature", "ascending")])
-    rows = np.searchsorted(graded["example"].to_numpy(), inputs["example"].to_numpy())
-    places = np.searchsorted(features, inputs["feature"].to_numpy())
-    values, shape = inputs["value"].to_numpy() * factors[places], (len(features), grades)
-    fitted, thresholds = fit_cumulative_link(rows, places, values, graded["grade"].to_numpy(), shape, penalty)
-    weights = np.zeros(FEATURES + (grades - 1) * POOLS, np.float32)
-    weights[features] = fitted * factors
-    return weights, thresholds
+def _packed_inputs(sample: np.ndarray, chosen: np.ndarray, factors: np.ndarray, examples: pa.RecordBatch) -> Columns:
+    """The examples' scaled values of the `chosen` features, all in one string of `_INPUT` records."""
+    (features, offsets), (values, _) = flat_values(examples["feature"]), flat_values(examples["value"])
+    is_chosen = np.isin(features, chosen)
+    inputs = np.empty(np.count_nonzero(is_chosen), _INPUT)
+    inputs["row"] = np.searchsorted(sample, examples["example"].to_numpy())[row_numbers(offsets)[is_chosen]]
+    inputs["place"] = np.searchsorted(chosen, features[is_chosen])
+    inputs["value"] = values[is_chosen] * factors[inputs["place"]]
+    return [[inputs.tobytes()]]
+
+
+def _fetched(packed: DataFrame) -> np.ndarray:
+    """All `_INPUT` records, in order. They come a partition at a time and are sorted in place, so are held once."""
+    content = bytearray()
+    for part in packed.toLocalIterator():
+        content += part.inputs
+    np.frombuffer(content, f"S{_INPUT.itemsize}").sort()
+    return np.frombuffer(content, _INPUT)
 
 
 def _examples(piece: pa.RecordBatch) -> Columns:
