@@ -37,7 +37,7 @@ def archive_round_trip(spark: SparkSession, source_dir: str, output_dir: str | N
 
 
 def source_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's place in a mixture whose sources follow the square roots of their sizes."""
+    """Every document's place in a mixture that cuts large sources to square-root shares and keeps the others whole."""
     documents = read_table(spark, source_dir, "documents")
     return mix_sources(documents, tempered_weights(documents))
 
