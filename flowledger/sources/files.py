@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import fcntl
 import json
-from contextlib import closing
+import time
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from pathlib import Path
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from flowledger.errors import ConflictError
+
 DRAFT_SUFFIX = ".draft"
 # Here the operating system renames in one step, whereas Hadoop would move a file and its checksum apart.
 MOUNTED_SCHEMES = ("file",)
+LOCK_PATIENCE_SECONDS = 60
+LOCK_POLL_SECONDS = 0.2
 
 
 class Location:
@@ -100,14 +108,50 @@ class Location:
     def write_bytes(self, text: bytes) -> None:
         """Write a draft and rename it, so that an interruption leaves the old content or the new."""
         if self.is_mounted():
-            uri = self._files.makeQualified(self._path).toUri()
-            draft = Path(uri.getPath() + DRAFT_SUFFIX)
-            draft.parent.mkdir(parents=True, exist_ok=True)
+            file = self._mounted_file()
+            draft = file.with_name(file.name + DRAFT_SUFFIX)
             draft.write_bytes(text)
-            draft.replace(uri.getPath())
+            draft.replace(file)
         else:
             self._write_through_hadoop(text)
 
+    def _mounted_file(self) -> Path:
+        """This file as the operating system names it, in a folder that exists."""
+        file = Path(self._files.makeQualified(self._path).toUri().getPath())
+        file.parent.mkdir(parents=True, exist_ok=True)
+        return file
+
+    @contextmanager
+    def locked(self) -> Iterator[None]:
+        """Use this file as a lock, which one process at a time holds for a short block.
+
+        On a mounted folder the operating system keeps the lock, and frees it if its holder dies. Elsewhere the
+        holder is whoever created the file. One that stays for too long stops the job, and is left where it is.
+        """
+        if self.is_mounted():
+            with self._mounted_file().open("a") as held:
+                fcntl.flock(held, fcntl.LOCK_EX)
+                yield
+            return
+        deadline = time.monotonic() + LOCK_PATIENCE_SECONDS
+        while not self._create_if_absent():
+            if time.monotonic() > deadline:
+                raise ConflictError(f"another process holds {self.path}; if none is running, remove that file")
+            time.sleep(LOCK_POLL_SECONDS)
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, False)
+
+    def _create_if_absent(self) -> bool:
+        """Whether this call made the file. Hadoop answers the loser of a close race with an error."""
+        try:
+            return self._files.createNewFile(self._path)
+        except Py4JJavaError:
+            if self.exists():
+                return False
+            raise
+
     def _write_through_hadoop(self, text: bytes) -> None:
         draft = self._path.suffix(DRAFT_SUFFIX)
         with closing(self._files.create(draft, True)) as stream:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from copy import copy
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
@@ -27,6 +27,7 @@ from flowledger.sources.stored import Layout, Stored
 
 LAYERS = ("raw", "live", "core", "shape", "data_mart", "curated")
 MANIFEST = "_manifest.json"
+MANIFEST_LOCK = "_manifest.lock"
 
 _publishing = threading.Lock()
 
@@ -83,7 +84,9 @@ class Warehouse:
         self._publish(_Draft({}, changed=entries))
 
     def _publish(self, draft: _Draft) -> None:
-        with _publishing:
+        """Compare and replace the manifest under a lock, so that jobs in other processes lose nothing either."""
+        lock = Location(self.spark, f"{self.root}/{MANIFEST_LOCK}").locked if self.draft is None else nullcontext
+        with lock(), _publishing:
             current = self.manifest()
             if overtaken := sorted(name for name in draft.used if current.get(name) != draft.found.get(name)):
                 raise ConflictError(f"another job has meanwhile changed {', '.join(overtaken)}; run this one again")

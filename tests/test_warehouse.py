@@ -1,3 +1,7 @@
+import subprocess
+import sys
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +13,7 @@ from flowledger.session import checkpoint_folder, side_by_side
 from flowledger.sources.files import Location
 from flowledger.sources.scratch import spool
 from flowledger.sources.stored import Layout
-from flowledger.sources.warehouse import LAYERS, MANIFEST, Warehouse
+from flowledger.sources.warehouse import LAYERS, MANIFEST, MANIFEST_LOCK, Warehouse
 from tests.comparing import assert_same_rows
 
 SCHEMA = "month string, id int"
@@ -33,7 +37,7 @@ def failing(frame):
 def test_layers_are_created_once(warehouse, tmp_path):
     for _ in range(2):
         warehouse.create_layers()
-    assert {path.name for path in tmp_path.iterdir()} == {*LAYERS, MANIFEST}
+    assert {path.name for path in tmp_path.iterdir()} == {*LAYERS, MANIFEST, MANIFEST_LOCK}
     assert warehouse.tables() == ["raw.t"]
 
 
@@ -85,6 +89,44 @@ def test_a_transaction_stops_only_if_a_table_that_it_used_has_changed(warehouse,
     assert_same_rows(warehouse.read("raw.t", ["07"]), [("07", 1), ("07", 4), ("07", 5)])
 
 
+@pytest.mark.parametrize("mounted_schemes", [("file",), ()], ids=["mounted", "through hadoop"])
+@pytest.mark.parametrize("rivals_note", ["theirs", "ours"])
+def test_a_job_waits_for_a_publishing_rival_and_never_overwrites_it(spark, monkeypatch, mounted_schemes, rivals_note):
+    monkeypatch.setattr("flowledger.sources.files.MOUNTED_SCHEMES", mounted_schemes)
+    warehouse = Warehouse(spark)
+    pending = ExitStack()
+    draft = pending.enter_context(warehouse.transaction())
+    draft.enter({"ours": {"runs": draft.entry("ours").get("runs", 0) + 1}})
+    with ThreadPoolExecutor() as pool, Location(spark, f"{warehouse.root}/{MANIFEST_LOCK}").locked():
+        publishing = pool.submit(pending.close)
+        assert wait([publishing], timeout=0.5).not_done
+        Location(spark, f"{warehouse.root}/{MANIFEST}").write_json({rivals_note: {"runs": 7}})
+    assert isinstance(publishing.exception(), ConflictError) == (rivals_note == "ours")
+    assert warehouse.manifest() == {"ours": {"runs": 1}} | {rivals_note: {"runs": 7}}
+
+
+def test_a_process_that_dies_while_publishing_frees_a_mounted_warehouse(warehouse):
+    holds = "import fcntl, sys; fcntl.flock(held := open(sys.argv[1], 'a'), fcntl.LOCK_EX); print(flush=True); input()"
+    command = [sys.executable, "-c", holds, f"{warehouse.root}/{MANIFEST_LOCK}"]
+    with ThreadPoolExecutor() as pool, subprocess.Popen(command, stdin=subprocess.PIPE, stdout=subprocess.PIPE) as rival:
+        rival.stdout.readline()
+        assert wait([pool.submit(warehouse.enter, {"ours": {"runs": 1}})], timeout=0.5).not_done
+        rival.kill()
+    assert warehouse.entry("ours") == {"runs": 1}
+
+
+def test_an_abandoned_lock_file_stops_writers_by_name_and_no_reader(spark, monkeypatch):
+    monkeypatch.setattr("flowledger.sources.files.MOUNTED_SCHEMES", ())
+    monkeypatch.setattr("flowledger.sources.files.LOCK_PATIENCE_SECONDS", 0)
+    warehouse = Warehouse(spark)
+    warehouse.enter({"ours": {"runs": 1}})
+    abandoned = Location(spark, f"{warehouse.root}/{MANIFEST_LOCK}")
+    abandoned.write_bytes(b"")
+    with pytest.raises(ConflictError, match=MANIFEST_LOCK):
+        warehouse.enter({"ours": {"runs": 2}})
+    assert abandoned.exists() and warehouse.entry("ours") == {"runs": 1}
+
+
 def test_tables_answer_sql_under_their_names(spark, warehouse, frame):
     warehouse.write("raw.t", frame(ROWS[:1], SCHEMA), BY_MONTH, ["07"])
     warehouse.write("curated.empty", frame([], SCHEMA), BY_MONTH)
