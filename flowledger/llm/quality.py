@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from flowledger.errors import UsageError
 from flowledger.llm.arrays import flat_values, list_array, offsets_of, row_numbers, run_starts, tally
-from flowledger.llm.frames import ids_and_texts, working_tables
+from flowledger.llm.frames import Store, ids_and_texts, working_tables
 from flowledger.llm.ordinal import fit_cumulative_link, logistic
 from flowledger.llm.tasks import Columns, map_pieces
 from flowledger.llm.words import is_visible, run_hashes, spaced_bytes
-from flowledger.operators.ranking import top_per_group
 
 FEATURE_BITS = 20
 FEATURES = 2**FEATURE_BITS
@@ -152,7 +151,7 @@ def fit_quality(
         pools = _pools(_entries(examples), graded, grades)
         pool_sums = partial(_pool_sums, spark.sparkContext.broadcast(pools[:FOLDS]))
         examples = examples.union(store(map_pieces(examples, "feature", pool_sums, schema)))
-        scales = dict(_scaled_inputs(_entries(examples), np.bincount(graded["grade"]).tolist(), leaders_per_grade))
+        scales = _scaled_inputs(_entries(examples), np.bincount(graded["grade"]).tolist(), leaders_per_grade, store)
         features, factors = np.array(list(scales), np.int64), np.array(list(scales.values()))
         pack = partial(_packed_inputs, graded["example"].to_numpy(), features, factors)
         inputs = _fetched(store(map_pieces(examples, "feature", pack, "inputs binary")))
@@ -228,8 +227,8 @@ def _examples(piece: pa.RecordBatch) -> Columns:
     return piece["example"], piece["grade"], *vectors
 
 
-def _scaled_inputs(entries: DataFrame, sizes: list[int], count: int) -> list:
-    """Rows of (`feature`, `scale`) in order: all pools, and the best `count` features for each grade.
+def _scaled_inputs(entries: DataFrame, sizes: list[int], count: int, store: Store) -> dict[int, float]:
+    """The scale of each input of the fit, in order of feature: all pools, and the best `count` features of each grade.
 
     The evidence is the share of a feature's variance that telling the grade from those above explains. The scale
     standardises the feature and grows faster than the evidence, so the penalty falls hardest on chance correlations.
@@ -251,9 +250,16 @@ def _scaled_inputs(entries: DataFrame, sizes: list[int], count: int) -> list:
                           power2_from{grade} / {texts} - pow({here} / {texts}, 2) as variance)"""
 
     if not (contrasts := [contrast(grade) for grade, size in enumerate(sizes[:-1]) if size]):
-        return []
+        return {}
     rated = sums.where("texts > 1").selectExpr("feature", f"inline(array({', '.join(contrasts)}))")
     rated = rated.where("variance > 1e-12").selectExpr("*", "abs(round(explained / variance, 9)) as evidence")
-    rivals = rated.withColumn("pool", F.greatest("feature", F.lit(FEATURES - 1)))
-    best = top_per_group(rivals, ["grade", "pool"], [F.desc("evidence"), "feature"], count, "place").groupBy("feature")
-    return sorted(best.agg(F.expr("round(max(pow(evidence, 1.5) / sqrt(variance)), 6) as scale")).collect())
+    scale = "round(pow(evidence, 1.5) / sqrt(variance), 6) as scale"
+    rated = store(rated.selectExpr("feature", "grade", "evidence", scale))
+    single = rated.where(f"feature < {FEATURES}")
+    leaders = (
+        single.where(f"grade = {grade}").orderBy(F.desc("evidence"), "feature").limit(count)
+        for grade in range(len(sizes) - 1)
+    )
+    chosen = (row for part in (rated.where(f"feature >= {FEATURES}"), *leaders) for row in part.collect())
+    # A feature that serves several grades keeps its last scale, which is the greatest.
+    return dict(sorted((row.feature, row.scale) for row in chosen))
