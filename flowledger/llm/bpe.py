@@ -13,7 +13,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.llm.arrays import binary_array, flat_values, list_array, strings
 from flowledger.llm.bpe_stream import END_ID, END_OF_TEXT, StreamDecoder, StreamEncoder, Vocabulary
@@ -22,6 +23,8 @@ from flowledger.llm.tasks import Columns, map_pieces
 from flowledger.llm.tokenizing import read_tokenizer
 
 WINDOW = 2**21
+# Rows are taken in pieces of about this size, so that most pieces fit one window.
+PIECE_SIZE = WINDOW * 15 // 16
 # SQL that summarises a row of `round_trip`.
 DIGESTS = (
     "octet_length(packed_ids) div 4 as n_tokens",
@@ -34,7 +37,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per row: `doc_id` and the `token_ids` of its text."""
 
     def encode(vocabulary: Vocabulary, texts: pa.Array) -> Columns:
-        return [list_array(*_encode(vocabulary, texts))]
+        return [list_array(*encode_texts(vocabulary, texts))]
 
     return _apply(ids_and_texts(documents), "text", tokenizer_file, encode, "token_ids array<int>")
 
@@ -56,27 +59,31 @@ def round_trip(documents: DataFrame, tokenizer_file: str, carried: Sequence[str]
     """
 
     def there_and_back(vocabulary: Vocabulary, texts: pa.Array) -> Columns:
-        ids, offsets = _encode(vocabulary, texts)
+        ids, offsets = encode_texts(vocabulary, texts)
         return binary_array(ids.astype("<u4"), offsets), _decode(vocabulary, ids, offsets)
 
     rows = ids_and_texts(documents, carried)
     return _apply(rows, "text", tokenizer_file, there_and_back, "packed_ids binary, decoded string")
 
 
+def shared_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    """The `Vocabulary` of a tokenizer file, for tasks that call `encode_texts` themselves."""
+    return spark.sparkContext.broadcast(Vocabulary(read_tokenizer(spark, tokenizer_file)))
+
+
 def _apply(
     rows: DataFrame, source: str, tokenizer_file: str, function: Callable[[Vocabulary, pa.Array], Columns], schema: str
 ) -> DataFrame:
-    spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(Vocabulary(read_tokenizer(spark, tokenizer_file)))
+    shared = shared_vocabulary(rows.sparkSession, tokenizer_file)
 
     def convert(piece: pa.RecordBatch) -> Columns:
         return *piece.drop_columns([source]).columns, *function(shared.value, piece[source])
 
-    return map_pieces(rows, source, convert, f"{rows.drop(source).schema.toDDL()}, {schema}", size=WINDOW * 15 // 16)
+    return map_pieces(rows, source, convert, f"{rows.drop(source).schema.toDDL()}, {schema}", size=PIECE_SIZE)
 
 
-def _encode(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Feed the texts to one encoder as a single stream, and cut its output where they end."""
+def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the texts, and their offsets. The texts pass through one encoder as a single stream."""
     encoder, stream = StreamEncoder(vocabulary), END_OF_TEXT.join([*strings(texts), ""])
     ids = np.concatenate([encoder.feed(stream[start : start + WINDOW]) for start in range(0, len(stream), WINDOW)])
     ends = np.flatnonzero(ids == END_ID)

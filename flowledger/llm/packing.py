@@ -9,18 +9,21 @@ best-fitted as items, and again only the underfull ones go on. Every level is a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.errors import UsageError
+from flowledger.llm import bpe
 from flowledger.llm.arrays import offsets_of
 from flowledger.llm.best_fit import TOKEN_BYTES, Bin, Piece, best_fit, cut, merge
+from flowledger.llm.frames import ids_and_texts
 from flowledger.llm.tasks import Columns, map_groups, map_partitions, pieces
 from flowledger.operators.joins import stack
 from flowledger.sources.scratch import measured_spool
@@ -38,6 +41,10 @@ _BIN_SCHEMA = (
     " pieces array<struct<doc_id bigint, piece int, start bigint, length bigint, offset bigint>>"
 )
 
+# Turns a task's rows into bounded runs of documents: their ids, all their token ids, and where each one's begin.
+_Runs = Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]
+_TokenReader = Callable[[Iterator[pa.RecordBatch]], _Runs]
+
 
 def pack_sequences(
     encoded: DataFrame,
@@ -60,11 +67,34 @@ def pack_sequences(
     Rows with a null or repeated `doc_id` are packed like any others, and pieces of equal length in the order in
     which they are met. An empty table gives no sequence. Other columns are ignored.
     """
+    rows = encoded.selectExpr("bigint(doc_id) as doc_id", "token_ids")
+    read = partial(_given_tokens, max(window_tokens // 4, capacity))
+    return _pack(rows, read, capacity, end_id, nearly_full, window_tokens)
+
+
+def pack_texts(
+    documents: DataFrame,
+    tokenizer_file: str,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int | None = None,
+    nearly_full: float = NEARLY_FULL,
+    window_tokens: int = WINDOW_TOKENS,
+) -> DataFrame:
+    """`pack_sequences` for rows of (doc_id, text), by a byte-level BPE tokenizer. Null text counts as empty.
+
+    One worker both encodes and packs, so a task needs half the workers and no unpacked id passes through Spark.
+    """
+    read = partial(_encoded_tokens, bpe.shared_vocabulary(documents.sparkSession, tokenizer_file))
+    return _pack(ids_and_texts(documents), read, capacity, end_id, nearly_full, window_tokens)
+
+
+def _pack(
+    rows: DataFrame, read: _TokenReader, capacity: int, end_id: int | None, nearly_full: float, window_tokens: int
+) -> DataFrame:
     if capacity < 1 or not 0 < nearly_full <= 1:
         raise UsageError("a sequence holds at least one token, and is nearly full at a share of it up to 1")
     enough, window_tokens = math.ceil(nearly_full * capacity), max(window_tokens, 4 * capacity)
-    documents = encoded.selectExpr("bigint(doc_id) as doc_id", "token_ids")
-    bins = map_partitions(documents, partial(_pack_partition, capacity, end_id, window_tokens), _BIN_SCHEMA)
+    bins = map_partitions(rows, partial(_pack_partition, read, capacity, end_id, window_tokens), _BIN_SCHEMA)
     finished, first_id, groups, given = [], 0, math.inf, math.inf
     while True:
         level, figures = measured_spool(
@@ -92,12 +122,12 @@ def placed_pieces(sequences: DataFrame) -> DataFrame:
 
 
 def _pack_partition(
-    capacity: int, end_id: int | None, window_tokens: int, batches: Iterator[pa.RecordBatch]
+    read: _TokenReader, capacity: int, end_id: int | None, window_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     window: list[Bin] = []
     held = 0
-    for batch in pieces(batches, "token_ids", size=window_tokens // 4):
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), _documents(batch["token_ids"], end_id)):
+    for doc_ids, tokens, offsets in read(batches):
+        for doc_id, ids in zip(doc_ids.to_pylist(), _documents(tokens, offsets, end_id)):
             window += map(Bin.of, cut(doc_id, ids, capacity))
             held += len(ids) // TOKEN_BYTES
         if held >= window_tokens or len(window) >= WINDOW_DOCUMENTS:
@@ -106,12 +136,23 @@ def _pack_partition(
     yield _as_columns(best_fit(window, capacity))
 
 
-def _documents(token_ids: pa.Array, end_id: int | None) -> Iterator[memoryview]:
+def _given_tokens(run_tokens: int, batches: Iterator[pa.RecordBatch]) -> _Runs:
+    for batch in pieces(batches, "token_ids", size=run_tokens):
+        lists = batch["token_ids"]
+        values, offsets = lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        if values.null_count:
+            values, offsets = values.drop_null(), offsets_of(values.is_valid().to_numpy(zero_copy_only=False))[offsets]
+        yield batch["doc_id"], values.to_numpy(), offsets
+
+
+def _encoded_tokens(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> _Runs:
+    for batch in pieces(batches, "text", size=bpe.PIECE_SIZE):
+        yield batch["doc_id"], *bpe.encode_texts(vocabulary.value, batch["text"])
+
+
+def _documents(tokens: np.ndarray, offsets: np.ndarray, end_id: int | None) -> Iterator[memoryview]:
     """Each document's ids, and its end, as little-endian uint32."""
-    values, offsets = token_ids.flatten(), offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
-    if values.null_count:
-        values, offsets = values.drop_null(), offsets_of(values.is_valid().to_numpy(zero_copy_only=False))[offsets]
-    ids = values.to_numpy().astype("<u4")
+    ids = tokens.astype("<u4")
     if end_id is not None:
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
     packed = memoryview(ids.view(np.uint8))

@@ -11,7 +11,7 @@ from flowledger.llm.exact import find_copies, text_digest
 from flowledger.llm.jaccard import similar_documents
 from flowledger.llm.language import fit_languages
 from flowledger.llm.mixing import mix_sources, tempered_weights
-from flowledger.llm.packing import pack_sequences, placed_pieces
+from flowledger.llm.packing import pack_texts, placed_pieces
 from flowledger.llm.quality import fit_quality, graded_ratings
 from flowledger.llm.resampling import fit_importance, resample
 from flowledger.llm.secrets import KINDS, LITERAL_KIND, PATTERN_KINDS, find_secrets
@@ -121,7 +121,7 @@ def benchmark_like_draw(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack every document into sequences of 2,048 tokens, and give each piece's place and checksum there."""
     documents = read_table(spark, source_dir, "documents")
-    encoded = bpe.encode_documents(documents, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    return placed_pieces(pack_sequences(encoded, end_id=PACKED_END_ID)).selectExpr(
+    sequences = pack_texts(documents, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), end_id=PACKED_END_ID)
+    return placed_pieces(sequences).selectExpr(
         "doc_id", "piece", "start", "length", "crc32(token_ids) as ids_crc32", "sequence_id", "offset"
     )

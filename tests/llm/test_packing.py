@@ -14,10 +14,10 @@ from tokenizers import Tokenizer
 from flowledger.errors import UsageError
 from flowledger.llm import queries
 from flowledger.llm.best_fit import Bin, Piece, best_fit, merge
-from flowledger.llm.packing import pack_sequences, placed_pieces
+from flowledger.llm.packing import pack_sequences, pack_texts, placed_pieces
 from flowledger.llm.tokenizing import tokenizer_file
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import sample_rows, with_clashing_columns
+from tests.llm.corpora import TEXTS, prose, sample_rows, with_clashing_columns
 
 ENCODED = "doc_id bigint, token_ids array<int>"
 
@@ -115,7 +115,18 @@ def test_odd_rows(frame, end):
     assert sequence_count(found, 4) == sequences.where("octet_length(token_ids) = 4 * n_tokens").count()
 
 
+def test_odd_texts_are_encoded_as_they_are_packed(frame):
+    path = tokenizer_file(queries.BYTE_TOKENIZER)
+    rows = [(1, None), (2, ""), (None, "naïve 字 <|endoftext|>"), *[(4, "said twice")] * 2, (5, prose(30_000, 1))]
+    found = placed_pieces(pack_texts(with_clashing_columns(frame(rows, TEXTS)), path, 64, end_id=0)).collect()
+    encoded = Tokenizer.from_file(path).encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    expected = [piece for row, own in zip(rows, encoded) for piece in expected_pieces(row[0], [*own.ids, 0], 64)]
+    assert Counter((*row[:4], bytes(row.token_ids)) for row in found) == Counter(expected)
+    assert sequence_count(found, 64) <= math.ceil(sum(row.length for row in found) / 64) + 1
+
+
 def test_an_empty_table_and_a_bad_capacity(frame):
+    assert pack_texts(frame([], TEXTS), tokenizer_file(queries.BYTE_TOKENIZER), end_id=0).isEmpty()
     assert pack_sequences(frame([], ENCODED), end_id=0).isEmpty()
     with pytest.raises(UsageError):
         pack_sequences(frame([], ENCODED), capacity=0)
