@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flowledger.operators import flows
 from flowledger.operators.flows import FACT_COLUMNS
 from flowledger.operators.joins import footprint, having_key, lacking_key, stack
-from flowledger.plans import gold, month_totals, silver
+from flowledger.plans import gold, month_totals
 from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, reconcile_measures
 from flowledger.plans.change_log import record_changes
 from flowledger.plans.publishing import publish_network
@@ -23,7 +23,7 @@ from flowledger.session import side_by_side
 from flowledger.settings import Settings
 from flowledger.sources.scratch import measure, measured_checkpoint
 from flowledger.sources.warehouse import Warehouse
-from flowledger.streaming.key_ranges import KeyRanges
+from flowledger.streaming.link_index import LINK, facts_near, with_link
 
 FACT_KEY = ("stream", "fact_id")
 
@@ -63,24 +63,20 @@ class Changes:
         return cls(compared.where("not gbp_amount <=> gbp_before"), size)
 
 
+def partner_links(changes: Sequence[Changes]) -> DataFrame:
+    """The links of the facts that the changed ones bear on."""
+    return with_link(stack(_compared(part.facts) for part in changes), of_partners=True).select(*LINK)
+
+
 def related_facts(changes: Sequence[Changes], stored: Sequence[DataFrame]) -> DataFrame:
     """The changed facts, the stored transaction of each changed fee, and the stored fees of each changed transaction.
 
-    One more fee on a bulk payment therefore leaves all its other fees alone. Stored facts are never
-    shuffled, and only the pages near those transactions' ids are read.
+    One more fee on a bulk payment therefore leaves all its other fees alone.
     """
-    changed = stack(_compared(part.facts) for part in changes)
-
-    def keyed(facts: DataFrame, is_fee: str) -> DataFrame:
-        return flows.with_transaction_key(facts).withColumn("is_fee", F.expr(is_fee))
-
-    size, key = sum(part.size for part in changes), [*flows.TRANSACTION_KEY, "is_fee"]
-    wanted = keyed(changed, is_fee="stream != 'fee'").select(*key)
+    changed, size = stack(_compared(part.facts) for part in changes), sum(part.size for part in changes)
     history = stack(_compared(facts, gbp_before="gbp_amount") for facts in stored)
-    ranges, is_fee = KeyRanges.covering(wanted, "txn_id"), F.col("stream") == "fee"
-    history = history.where(is_fee & ranges.hold("link_id") | ~is_fee & ranges.hold("fact_id"))
-    partners = having_key(keyed(history, is_fee="stream = 'fee'"), wanted, size)
-    return stack([changed, lacking_key(partners.drop(*key), changed.select(*FACT_KEY), size)])
+    partners = having_key(with_link(history), partner_links(changes), size)
+    return stack([changed, lacking_key(partners.drop(*LINK), changed.select(*FACT_KEY), size)])
 
 
 def follow_revisions(warehouse: Warehouse, revisions: Sequence[Changes]) -> list[FlowDifferences]:
@@ -102,15 +98,16 @@ def follow_revisions(warehouse: Warehouse, revisions: Sequence[Changes]) -> list
 
 def _reattribute(warehouse: Warehouse, revisions: Sequence[Changes]) -> FlowDifferences:
     """Stops unless the related facts, as they stand now, all reach a flow or the unmatched table."""
-    month, stored = "string(trunc(fact_date, 'month'))", silver.read_promoted(warehouse, silver.priced_streams(warehouse))
-    related, affected = measured_checkpoint(
-        related_facts(revisions, [stored]).hint("rebalance"),
-        size=footprint("fact_id"),
-        fact_months=f"collect_set({month})",
-        flow_months=f"collect_set(if(stream = 'fee', null, {month}))",
-        withdrawn="count_if(stream != 'fee' and gbp_amount is null)",
-        **FACT_TOTALS,
-    )
+    month = "string(trunc(fact_date, 'month'))"
+    with facts_near(warehouse, partner_links(revisions)) as stored:
+        related, affected = measured_checkpoint(
+            related_facts(revisions, [stored]).hint("rebalance"),
+            size=footprint("fact_id"),
+            fact_months=f"collect_set({month})",
+            flow_months=f"collect_set(if(stream = 'fee', null, {month}))",
+            withdrawn="count_if(stream != 'fee' and gbp_amount is null)",
+            **FACT_TOTALS,
+        )
     both_ways = before_and_after(related)
     transactions, fees = both_ways.where("stream != 'fee'"), both_ways.where("stream = 'fee'")
     attribution, _ = side_by_side(
