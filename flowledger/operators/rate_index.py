@@ -16,6 +16,7 @@ from flowledger.functions.instants import DAY_MS
 from flowledger.operators.asof import YEAR_2100_MS, Timelines
 from flowledger.operators.joins import ROW_BYTES, broadcast_if_small
 
+FIRST_MONTH, LAST_MONTH = "1970-01", "2100-01"
 _POINT = "struct(valid_from_ms, valid_till_ms, rate_id, rate)"
 
 
@@ -35,6 +36,11 @@ def lies_between(cell: str, first: str, last: str) -> bool:
     return cell[8:] == first[8:] and first <= cell <= last
 
 
+def spans_month(month: str, first: str, last: str) -> bool:
+    """Whether the cells from one to another take in the instants of a month."""
+    return first[:7] <= min(max(month, FIRST_MONTH), LAST_MONTH) <= last[:7]
+
+
 def with_cells(points: DataFrame) -> DataFrame:
     return points.withColumn("cell", cell_of("currency", F.col("valid_from_ms")))
 

@@ -29,6 +29,7 @@ IN_GAP_LOT = f"lot like '%{GAP}'"
 ONE_FILE_ROWS = 250_000
 
 _CELL_LOT = re.compile(rf"\w+-(\d{{4}}-\d\d-(?:[A-Z]{{3}}|other)){GAP}")
+_MONTH_LOT = re.compile(rf"(?:{BUILT}|{MERGED})(\d{{4}}-\d\d)")
 
 
 def built_lot(stream: Stream) -> Column:
@@ -58,6 +59,12 @@ def cell_of_lot(lot: str) -> str | None:
     return found and found[1]
 
 
+def month_of_lot(lot: str) -> str | None:
+    """The month of all the promoted facts in a lot, if it is such a lot."""
+    found = _MONTH_LOT.fullmatch(lot)
+    return found and found[1]
+
+
 def of_months(lots: Iterable[str], months: Iterable[str]) -> list[str]:
     """Those lots of a transaction stream that hold these landed months."""
     starts = tuple(BUILT + month for month in months)

@@ -62,7 +62,8 @@ def reprice(warehouse: Warehouse, points: NewPoints, only_waiting: bool) -> list
     """After `refresh_rates`, price again the facts that the new points bear on, and move each to where it belongs.
 
     With `only_waiting`, those are facts that fell into a gap, whether or not they have since been released, and only
-    the lots of the points' own cells are opened. Returns the changes of each stream that has any.
+    the lots of the points' own cells are opened. Otherwise so are the promoted facts of the points' months, and
+    all quarantined ones. Returns the changes of each stream that has any.
     """
     streams = silver.priced_streams(warehouse)
     if not points.cells or not streams:
@@ -113,10 +114,10 @@ class _Repricing:
 
     def apply(self, stream: Stream) -> Changes | None:
         opened = self._lots_to_open(stream)
-        if not opened:
+        if not any(opened.values()):
             return None
         changed, found = measured_checkpoint(
-            self._changed(stream, self._stored(stream, opened)),
+            self._changed(stream, stack(self.warehouse.read(table, own) for table, own in opened.items())),
             lots="collect_set(lot)",
             size=footprint(*lots.partner_order(stream)),
         )
@@ -125,13 +126,22 @@ class _Repricing:
         self._rewrite_lots(stream, changed, found)
         return Changes.of(stream.conform(changed), found["size"], gbp_before="previous.gbp_amount")
 
-    def _lots_to_open(self, stream: Stream) -> list[str]:
+    def _lots_to_open(self, stream: Stream) -> dict[str, list[str]]:
+        """By table. A currency's first point bears on quarantined facts of any month."""
+
         def is_reached(lot: str) -> bool:
-            cell = lots.cell_of_lot(lot)
-            return bool(cell) and any(rate_index.lies_between(cell, *ends) for ends in self.extent["cells"])
+            if cell := lots.cell_of_lot(lot):
+                return any(rate_index.lies_between(cell, *ends) for ends in self.extent["cells"])
+            if self.only_waiting:
+                return False
+            month = lots.month_of_lot(lot)
+            return not month or any(rate_index.spans_month(month, *ends) for ends in self.extent["cells"])
 
         promoted, held = (self.warehouse.stored(table) for table in (stream.promoted_table, stream.quarantine_table))
-        return [lot for lot in promoted.slices | held.slices if not self.only_waiting or is_reached(lot)]
+        return {
+            stream.promoted_table: list(filter(is_reached, promoted.slices)),
+            stream.quarantine_table: [lot for lot in held.slices if not self.only_waiting or is_reached(lot)],
+        }
 
     def _stored(self, stream: Stream, opened: Sequence[str]) -> DataFrame:
         return stack(self.warehouse.read(table, opened) for table in (stream.promoted_table, stream.quarantine_table))

@@ -5,12 +5,14 @@ import random
 import pytest
 
 from flowledger import Drop, Warehouse
-from flowledger.operators.facts import STREAMS
+from flowledger.operators.facts import DEPOSITS, STREAMS
+from flowledger.operators.rates import read_messages
 from flowledger.plans import partial_builds, silver
 from flowledger.plans.current_rates import CURRENT_RATE_TABLE, DIRECTORY_TABLE, current_book, upsert_rates
 from flowledger.streaming.live import LateRateRepricing
+from flowledger.streaming.rates import NewPoints, reprice
 from tests.comparing import assert_same_rows
-from tests.drops import documents, fee, ms, rate_document, rate_message, transaction, write_drop
+from tests.drops import DIMENSIONS, documents, fee, ms, rate_document, rate_message, transaction, write_drop
 from tests.watching import replaced_slices, rows_read_by
 
 DAY = 86_400_000
@@ -70,3 +72,22 @@ def test_one_late_point_reads_and_rewrites_only_its_own_cell(spark, waiting, mes
     released = silver.read_promoted(waiting, STREAMS).where("currency != 'GBP'")
     assert_same_rows(released.select("fact_id", "gbp_amount"), [("T", 5.0), ("own", 2.0)])
     assert silver.read_quarantined(waiting, STREAMS).count() == 3000
+
+
+def test_a_revised_point_opens_only_the_promoted_facts_of_its_months(spark, messages, tmp_path, monkeypatch):
+    deposits = [transaction(f"T{month}", 10.0, "EUR", f"2025-{month:02}-15") for month in (7, 9, 10, 11)]
+    drop = Drop(spark, write_drop(tmp_path / "in", **DIMENSIONS, deposits=deposits))
+    warehouse, opened = partial_builds.shape_and_rates(drop, Warehouse(spark, tmp_path / "out")), set()
+
+    def watched(table, slices=None):
+        opened.update(slices if table == DEPOSITS.promoted_table else ())
+        return Warehouse.read(warehouse, table, slices)
+
+    revision = read_messages(messages([rate_message(1, "2025-10-20", "2026-01-01", "2")], "rate_feed"))
+    points = NewPoints(revision, upsert_rates(warehouse, revision))
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "read", watched)
+        reprice(warehouse, points, only_waiting=False)
+    assert opened == {"build-2025-10", "build-2025-11"}
+    priced = warehouse.read(DEPOSITS.promoted_table).select("transaction_id", "gbp_amount")
+    assert_same_rows(priced, [("T7", 5.0), ("T9", 8.0), ("T10", 8.0), ("T11", 20.0)])
