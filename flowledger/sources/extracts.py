@@ -12,7 +12,6 @@ import uuid
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from flowledger.operators.hot_keys import HotKeys
 from flowledger.operators.joins import footprint, lookup
 from flowledger.sources import csv_records
 from flowledger.sources.files import Location
-from flowledger.sources.scratch import measured_checkpoint, spool
+from flowledger.sources.scratch import file_options, measured_checkpoint, spool
 
 # Sheet heading -> column, in the sheet's usual order.
 DEPOSIT_HEADINGS = {
@@ -78,13 +77,13 @@ EXPECTED_HEADINGS = {
 }
 
 _READERS = {"id": plain_id, "date": read_date, "amount": read_amount}
-_FILE_NAME = r"/([^/]+?)-(-?\d+)\.csv$"
+_FILE_NAME = r"/(?:extract=)?+([^/]+?)-(-?\d+)\.csv(?:/part-[^/]+)?$"
 
-# A field is an optional quoted part, then anything up to the next comma or line end.
+# A field is an optional quoted part, then anything up to the next comma or line end. A file may end in half a CRLF.
 # All repeats are possessive, so matching takes linear time and no stack, however long the field.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORDS = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_RECORDS = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 _FIELDS = rf"\G({_FIELD}),"
 
 
@@ -121,35 +120,46 @@ def unpack_extracts(extracts: DataFrame, folder: str) -> None:
     """Save archived extracts (file_id, sheet, csv_text) as the files `<sheet>-<file_id>.csv`.
 
     Each task writes its own rows. A file appears whole, under a name fixed by its row, so a
-    retried or duplicated task does no harm.
+    retried or duplicated task does no harm. A folder that is not mounted is written by Spark itself, with the
+    session's credentials. Spark chooses its own file names, so each then lies in `extract=<sheet>-<file_id>.csv/`.
     """
     target = Location(extracts.sparkSession, folder)
+    if not target.is_mounted():
+        _unpack_through_spark(extracts, target.path)
+        return
     target.make_folder()
-    uri = target.qualified().replace("s3a://", "s3://", 1).removeprefix("file:")
+    root = target.mounted_path()
 
     def save(batches):
-        files, root = FileSystem.from_uri(uri)
-        draft = f"{root}/_draft-{uuid.uuid4().hex}"
+        draft = root / f"_draft-{uuid.uuid4().hex}"
         for batch in batches:
             for extract in batch.to_pylist():
-                with files.open_output_stream(draft) as stream:
-                    # Spark skips files of zero bytes, and an empty extract must be seen to be rejected.
-                    stream.write(extract["csv_text"].encode() or b"\n")
-                files.move(draft, f"{root}/{quote(extract['sheet'], safe='')}-{extract['file_id']}.csv")
+                # Spark skips files of zero bytes, and an empty extract must be seen to be rejected.
+                draft.write_bytes(extract["csv_text"].encode() or b"\n")
+                draft.replace(root / f"{quote(extract['sheet'], safe='')}-{extract['file_id']}.csv")
             yield batch.select(["file_id"])
 
     extracts.mapInArrow(save, "file_id bigint").write.format("noop").mode("append").save()
 
 
+def _unpack_through_spark(extracts: DataFrame, folder: str) -> None:
+    """The text writer ends each file with a line feed, which must not add an empty record."""
+    unended = r"if(endswith(csv_text, '\n'), left(csv_text, length(csv_text) - 1), csv_text) as value"
+    named = extracts.selectExpr("sheet || '-' || file_id || '.csv' as extract", unended)
+    named.write.options(**file_options(extracts.sparkSession)).partitionBy("extract").text(folder, "none", "\n")
+
+
 def _listed_files(spark: SparkSession, folder: str, sheets: tuple[str, ...], form: str, *content: Column) -> DataFrame:
-    reader = spark.read.format(form).options(pathGlobFilter=f"{{{','.join(sheets)}}}-*.csv", lineSep="\n")
+    patterns = ",".join([*(f"{sheet}-*.csv" for sheet in sheets), "part-*.txt"])
+    reader = spark.read.format(form).options(pathGlobFilter=f"{{{patterns}}}", lineSep="\n")
     name = F.try_url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return reader.load(folder).select(
+    files = reader.load(folder).select(
         F.regexp_extract(name, _FILE_NAME, 2).try_cast("bigint").alias("file_id"),
         F.try_url_decode(F.regexp_extract(name, _FILE_NAME, 1)).alias("sheet"),
         F.col("_metadata.file_size").alias("file_bytes"),
         *content,
     )
+    return files.where("sheet != ''" if "*" in sheets else F.col("sheet").isin(*sheets))
 
 
 def read_extract_files(spark: SparkSession, folder: str, sheets: tuple[str, ...] = ("*",)) -> DataFrame:

@@ -108,15 +108,15 @@ class Location:
     def write_bytes(self, text: bytes) -> None:
         """Write a draft and rename it, so that an interruption leaves the old content or the new."""
         if self.is_mounted():
-            file = self._mounted_file()
+            file = self.mounted_path()
             draft = file.with_name(file.name + DRAFT_SUFFIX)
             draft.write_bytes(text)
             draft.replace(file)
         else:
             self._write_through_hadoop(text)
 
-    def _mounted_file(self) -> Path:
-        """This file as the operating system names it, in a folder that exists."""
+    def mounted_path(self) -> Path:
+        """This path as the operating system names it, in a folder that exists."""
         file = Path(self._files.makeQualified(self._path).toUri().getPath())
         file.parent.mkdir(parents=True, exist_ok=True)
         return file
@@ -129,7 +129,7 @@ class Location:
         holder is whoever created the file. One that stays for too long stops the job, and is left where it is.
         """
         if self.is_mounted():
-            with self._mounted_file().open("a") as held:
+            with self.mounted_path().open("a") as held:
                 fcntl.flock(held, fcntl.LOCK_EX)
                 yield
             return

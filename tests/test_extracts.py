@@ -11,13 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowledger.errors import ContractError
+from flowledger.plans.extract_load import load_extracts
 from flowledger.queries import landing, network
 from flowledger.settings import Settings
 from flowledger.sources import extracts
 from flowledger.sources.tables import SCHEMAS, table_path
 from flowledger.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.drops import write_drop
+from tests.drops import arrow_table, write_drop
 
 FEE_HEADER = ",".join(extracts.FEE_HEADINGS)
 LOADS = {
@@ -157,6 +158,25 @@ def test_what_cannot_be_loaded_is_kept_with_a_reason(spark, tmp_path, either_cut
     )
 
 
+def test_extracts_unpacked_through_hadoop_load_like_those_on_a_mounted_folder(spark, tmp_path, monkeypatch, either_cut):
+    endings = ["", "\n", "\r\n", "\r", "\n\n", '\nF2,,,"never closed']
+    files = [("Fees", f'{FEE_HEADER}\nF1,Deposit,2025-07-01,"é\r\n",1,EUR,T{ending}') for ending in endings]
+    files += [("Fees", ""), ("Fees", "FeeId\n"), ("Deposit", FEE_HEADER), ("a/b=c", FEE_HEADER)]
+    archived = spark.createDataFrame(arrow_table("sheet_extracts", archive(*files)))
+
+    def loaded(name: str) -> list:
+        warehouse = Warehouse(spark, tmp_path / f"{name}-out")
+        extracts.unpack_extracts(archived, str(tmp_path / name))
+        table = load_extracts(warehouse, str(tmp_path / name), extracts.FEE_EXTRACT)
+        return [warehouse.read(table + side) for side in ("", "_rejected_record", "_rejected_file")]
+
+    mounted = loaded("mounted")
+    monkeypatch.setattr("flowledger.sources.files.MOUNTED_SCHEMES", ())
+    for found, expected in zip(loaded("remote"), mounted):
+        assert_same_rows(found, expected)
+    assert [table.count() for table in mounted] == [6, 2, 2] and (tmp_path / "remote" / "extract=Fees-0.csv").is_dir()
+
+
 def test_blocks_and_whole_files_give_the_same_records_however_the_quotes_fall(spark, tmp_path, configured):
     chance, pieces = random.Random(6), ['"', '"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "x", "é"]
     for number in range(25):
