@@ -10,65 +10,35 @@ same on any cluster, however the table is partitioned and whichever tasks are re
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.errors import UsageError
-from flowledger.llm.exact import folded
+from flowledger.llm.arrays import offsets_of
 from flowledger.llm.frames import ids_and_texts
+from flowledger.llm.hashed_ngrams import HashedNgrams, Words
 from flowledger.llm.quickselect import compare, key_at
+from flowledger.llm.tasks import Columns, map_partitions, map_pieces, pieces
 from flowledger.operators.joins import stack
 from flowledger.operators.ranking import rank
 from flowledger.session import for_each
 from flowledger.sources.scratch import measured_spool
 
-# Digits, small letters and everything beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 LOG_SCALE = 1000
+# The working arrays of this much text stay in a core's cache.
+PIECE_BYTES = 2**18
 _DRAW_ORDER = ("negated_score", "doc_id")
 
 
-@dataclass(frozen=True)
-class HashedNgrams:
-    """A text's features: every run of `shortest` to `longest` words, hashed by CRC-32 into one of the `buckets`."""
-
-    shortest: int = 1
-    longest: int = 1
-    buckets: int = 10_000
-
-    def __post_init__(self):
-        if not 1 <= self.shortest <= self.longest or self.buckets < 1:
-            raise UsageError("n-grams have at least one word, and need at least one bucket")
-
-    def buckets_of(self, words: str) -> Column:
-        """The bucket of each feature of a list of words, repeats included."""
-
-        def runs(length: int) -> str:
-            joined = f"transform({words}, (word, at) -> array_join(slice({words}, at + 1, {length}), ' '))"
-            return words if length == 1 else f"slice({joined}, 1, greatest(size({words}) - {length - 1}, 0))"
-
-        features = ", ".join(map(runs, range(self.shortest, self.longest + 1)))
-        return F.expr(f"transform(concat({features}), feature -> int(crc32(binary(feature)) % {self.buckets}))")
-
-    def count(self, texts: DataFrame) -> list[int]:
-        """How many features of all the texts fall into each bucket. Each task sends on one count per bucket."""
-        features = texts.select(_words()).select(F.explode(self.buckets_of("words")).alias("bucket"))
-        counts = dict(features.groupBy("bucket").count().collect())
-        return [counts.get(bucket, 0) for bucket in range(self.buckets)]
-
-
-def _words() -> Column:
-    """As a generator, the text is split once, however many expressions use its words."""
-    text = folded(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return F.explode(F.array(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0))).alias("words")
-
-
 @dataclass(frozen=True)
 class ImportanceModel:
     """Per bucket, its `gain`: the logarithm of how much likelier it is in the target than in the corpus."""
@@ -82,18 +52,32 @@ class ImportanceModel:
         A to Z are lower-cased. Null text, or text without features, weighs 0. A text of any length is read whole,
         and none is shuffled. Null or repeated ids are passed on, and no other column is read.
         """
-        gains = F.from_json(F.lit(json.dumps(self.gains)), "array<bigint>")
-        totals = F.aggregate(
-            self.features.buckets_of("words"),
-            F.expr("struct(0L as n_features, 0L as gain)"),
-            lambda so_far, bucket: F.struct(
-                (so_far["n_features"] + 1).alias("n_features"), (so_far["gain"] + F.get(gains, bucket)).alias("gain")
-            ),
-        )
-        split = ids_and_texts(documents).select("doc_id", _words())
-        return split.select("doc_id", F.expr("bigint(size(words)) as n_words"), F.inline(F.array(totals))).selectExpr(
-            "* except (gain)", "if(n_features = 0, 0L, (gain - pmod(gain, n_features)) div n_features) as weight"
-        )
+        gains = documents.sparkSession.sparkContext.broadcast(np.array(self.gains, np.int64))
+        schema = "doc_id bigint, n_words bigint, n_features bigint, weight bigint"
+        return map_pieces(ids_and_texts(documents), "text", partial(_weigh, self.features, gains), schema, size=PIECE_BYTES)
+
+
+def _weigh(features: HashedNgrams, gains: Broadcast, piece: pa.RecordBatch) -> Columns:
+    words, (counts, totals) = Words.of(piece["text"]), np.zeros((2, len(piece)), np.int64)
+    for buckets, offsets in features.buckets_of(words):
+        counts += np.diff(offsets)
+        totals += np.diff(offsets_of(gains.value.take(buckets))[offsets])
+    return piece["doc_id"], np.diff(words.offsets), counts, totals // np.maximum(counts, 1)
+
+
+def count_features(features: HashedNgrams, texts: DataFrame) -> list[int]:
+    """How many features of all the texts fall into each bucket. Each task sends on one count per bucket."""
+    per_task = map_partitions(texts.selectExpr("string(text) as text"), partial(_count, features), "bucket int, n bigint")
+    counts = dict(per_task.groupBy("bucket").sum("n").collect())
+    return [counts.get(bucket, 0) for bucket in range(features.buckets)]
+
+
+def _count(features: HashedNgrams, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    counts = np.zeros(features.buckets, np.int64)
+    for piece in pieces(batches, "text", size=PIECE_BYTES):
+        for buckets, _ in features.buckets_of(Words.of(piece["text"])):
+            np.add.at(counts, buckets, 1)
+    yield np.flatnonzero(counts), counts[counts > 0]
 
 
 def fit_importance(documents: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams()) -> ImportanceModel:
@@ -101,7 +85,7 @@ def fit_importance(documents: DataFrame, target: DataFrame, features: HashedNgra
 
     Null texts add nothing and repeated rows count each time. An empty table counts as evenly spread.
     """
-    in_corpus, in_target = for_each(documents.sparkSession, features.count, [documents, target])
+    in_corpus, in_target = for_each(documents.sparkSession, partial(count_features, features), [documents, target])
     corpus_total, target_total = (float(sum(counts) + features.buckets) for counts in (in_corpus, in_target))
     ratios = ((wanted + 1) * corpus_total / ((held + 1) * target_total) for held, wanted in zip(in_corpus, in_target))
     return ImportanceModel(features, [math.floor(LOG_SCALE * math.log(ratio)) for ratio in ratios])

@@ -6,13 +6,18 @@ import string
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from flowledger.errors import UsageError
 from flowledger.llm import queries
 from flowledger.llm.frames import keep_documents
+from flowledger.llm.hashed_ngrams import HashedNgrams, Words, crc32_of_spans
 from flowledger.llm.quickselect import key_at
-from flowledger.llm.resampling import HashedNgrams, fit_importance, resample
+from flowledger.llm.resampling import fit_importance, resample
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import TEXTS, prose, sample_rows, with_clashing_columns
 
@@ -49,6 +54,23 @@ def brute_force(rows, target, lengths=(1,), buckets=10_000, percent=10, least_wo
     return result
 
 
+def test_spans_of_every_length_have_the_checksums_of_zlib():
+    data = np.random.default_rng(0).integers(0, 256, 400, np.uint8)
+    starts = np.arange(200)[::-1]
+    ends = starts + np.random.default_rng(1).permutation(200)
+    assert crc32_of_spans(data, starts, ends).tolist() == [zlib.crc32(data[start:end]) for start, end in zip(starts, ends)]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.none() | st.text("/09:@AZ[`az{\x7f\x80É😀 \x00", max_size=60), max_size=5), st.integers(1, 4))
+def test_features_equal_those_of_each_text_alone(texts, length):
+    [(buckets, offsets)] = HashedNgrams(length, length, 9973).buckets_of(Words.of(pa.array(texts, pa.string())))
+    for text, start, end in zip(texts, offsets[:-1], offsets[1:], strict=True):
+        words = re.findall("[0-9a-z\x80-\U0010ffff]+", (text or "").translate(LOWER))
+        runs = (" ".join(words[at : at + length]) for at in range(len(words) - length + 1))
+        assert buckets[start:end].tolist() == [zlib.crc32(run.encode()) % 9973 for run in runs]
+
+
 def test_the_query_equals_brute_force(spark, medium_tables):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(medium_tables, "documents")]
     target = [row["text"] for row in sample_rows(medium_tables, "benchmark")]
