@@ -12,7 +12,7 @@ from flowledger.errors import UsageError
 from flowledger.operators import flows
 from flowledger.operators.facts import FEED, FEES, TRANSACTION_STREAMS, Stream, appraise
 from flowledger.operators.hot_keys import HotKeys
-from flowledger.operators.joins import footprint, having_key, lacking_key, stack
+from flowledger.operators.joins import footprint, having_key, lacking_key, lookup, stack
 from flowledger.operators.keys import latest_per_key
 from flowledger.plans import bronze, gold, lots, month_totals, silver
 from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, StageReport, file_reports, reconcile_measures
@@ -22,8 +22,15 @@ from flowledger.plans.current_rates import current_book
 from flowledger.plans.publishing import publish_network
 from flowledger.session import for_each, shared_property, side_by_side
 from flowledger.settings import Settings, first_of_month
-from flowledger.sources.scratch import checkpoint, measure, measured_checkpoint, measured_spool, temporary_spool
+from flowledger.sources.scratch import checkpoint, measure, measured_checkpoint, spool
 from flowledger.sources.warehouse import Warehouse
+from flowledger.streaming.tables import JOURNAL_TABLE
+
+# All that decides what a promoted transaction adds to which flow.
+_PLACING = ("stream", "fact_id", "fact_date", "dc_id", "counterparty_id", "gbp_amount")
+# An account is one company's month in one direction, so no flow spans two. Accounts that share a hash go together.
+_ACCOUNT_OF_FLOW = "xxhash64(focal_company_id, month, direction = 'inflow') as account"
+_ACCOUNT_OF_TRANSACTION = "xxhash64(dc_id, trunc(fact_date, 'month'), stream = 'deposit') as account"
 
 
 def restate_month(
@@ -50,11 +57,27 @@ def _listed(keys: DataFrame) -> tuple[DataFrame, int]:
     return keys, figures["size"]
 
 
+def _net(changes: DataFrame) -> DataFrame:
+    """Signed rows, less those that leave and enter unchanged."""
+    return changes.groupBy(changes.drop("sign").columns).agg(F.expr("sum(sign) as sign")).where("sign != 0")
+
+
+def _links(*transactions: DataFrame) -> DataFrame:
+    return stack(rows.select("fact_id", "stream") for rows in transactions).toDF(*flows.TRANSACTION_KEY)
+
+
+def _sift(rows: DataFrame, listed: tuple[DataFrame, int], how: str, spread_by: str = "fact_id") -> DataFrame:
+    """A semi or anti join with `_listed` keys, any of which may own many of the rows."""
+    keys, size = listed
+    return HotKeys(rows, keys.columns, spread_by=[spread_by]).lookup(rows, keys, keys.columns, size, how)
+
+
 class _MonthUpdate:
     """The steps after the raw layer, each narrowed to the affected months.
 
     Those are the restated month and any other that holds one of its ids, old or new, because a clash
-    may have begun or ended there.
+    may have begun or ended there. Within them, only the accounts in which a transaction has changed are
+    attributed again. All other flows are carried over as they are.
     """
 
     def __init__(self, warehouse: Warehouse, stream: Stream, month: date, settings: Settings):
@@ -111,9 +134,8 @@ class _MonthUpdate:
         rivals = having_key(live.where(~affected), *_listed(live.where(affected).select(stream.layout.key)))
         rows = stack([live.where(affected), rivals])
         reports = silver.write_priced_facts(warehouse, stream, rows, lambda: self.book, self.settings, self.months)
-        self.promoted_changes.extend(
-            self._before_and_after(stream.promoted_table, partial(lots.of_months, months=self.months))
-        )
+        rewritten = self._before_and_after(stream.promoted_table, partial(lots.of_months, months=self.months))
+        self.promoted_changes.append(checkpoint(_net(stack(rewritten).select(*_PLACING, "sign"))))
         return reports
 
     def _exchange_feed_facts(self, restated: tuple[DataFrame, int], held: tuple[DataFrame, int]) -> list[str]:
@@ -152,8 +174,8 @@ class _MonthUpdate:
         for_each(warehouse.spark, lambda table: _exchange_rows(warehouse, table, ids, entering[table]), entering)
         return found["months"]
 
-    def _aggregate(self, first_days: list[str], restated_ids: DataFrame) -> StageReport:
-        """Take the months' transactions of every stream, their fees, and the fees of ids that have gone."""
+    def _promoted(self, first_days: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The months' transactions of every stream, and all fees."""
         warehouse, months = self.warehouse, [day.removesuffix("-01") for day in first_days]
         built = ((stream, warehouse.stored(stream.promoted_table).slices) for stream in TRANSACTION_STREAMS)
         parts = [
@@ -165,12 +187,48 @@ class _MonthUpdate:
             within = (f"{day} >= date'{first}' and {day} < add_months(date'{first}', 1)" for first in first_days)
             parts.append(FEED.conform(fed.where("fact_kind != 'fee'").where(" or ".join(within))))
             fees.append(FEED.conform(fed.where("fact_kind = 'fee'")))
-        transactions, charges = stack(parts), flows.with_transaction_key(stack(fees))
-        links, size = _listed(stack([transactions, restated_ids]).select("fact_id", "stream").toDF(*flows.TRANSACTION_KEY))
-        hot = HotKeys(charges, flows.TRANSACTION_KEY, spread_by=["fact_id"])
-        own_fees = hot.lookup(charges, links, flows.TRANSACTION_KEY, size, "inner")
-        own_fees = own_fees.select("stream", "fact_id", "fact_date", "fee_type", "link_id", "gbp_amount")
-        return _replace_flows(warehouse, transactions, own_fees, first_days, self.settings)
+        return stack(parts).select(*_PLACING), flows.with_transaction_key(stack(fees))
+
+    def _aggregate(self, first_days: list[str], restated_ids: DataFrame) -> StageReport:
+        """Attribute the changed accounts' transactions, their fees, and the fees of transactions that have gone.
+
+        Stops unless the whole months then hold all their transactions, those fees, and the fees carried over.
+        """
+        warehouse, (transactions, charges) = self.warehouse, self._promoted(first_days)
+        changed = stack(facts.select(*_PLACING) for facts in self.promoted_changes)
+        if warehouse.has(FEED.promoted_table) and not warehouse.has(JOURNAL_TABLE):
+            # The feed's facts were priced but never posted, so no stored flow is known to be complete.
+            changed = stack([changed, transactions])
+        else:
+            charges = charges.where(charges.txn_stream == self.stream.name)
+        accounts = _listed(changed.selectExpr(_ACCOUNT_OF_TRANSACTION))
+        redone = spool(_sift(transactions.selectExpr("*", _ACCOUNT_OF_TRANSACTION), accounts, "semi").drop("account"))
+        stored = warehouse.read(gold.FLOW_TABLE, first_days).selectExpr("* except (source)", _ACCOUNT_OF_FLOW)
+        carried = _sift(stored, accounts, "anti", spread_by="counterpart_id").drop("account")
+
+        links = _listed(_links(redone, changed))
+        fees = _sift(charges, links, "semi")
+        fees = spool(fees.select("stream", "fact_id", "fact_date", "fee_type", "link_id", "gbp_amount"))
+        attribution = flows.attribute_facts(redone, fees, gold.read_entities(warehouse))
+        entering, listed = checkpoint(attribution.unmatched), warehouse.read(gold.UNMATCHED_TABLE)
+        leaving, staying = (_sift(listed, links, how) for how in ("semi", "anti"))
+        unmatched = stack([entering, staying])
+        decided = lookup(unmatched, _links(transactions, restated_ids), flows.TRANSACTION_KEY, how="semi")
+        self.settings.stop_if_strict(decided.select(unmatched.columns), "promoted facts have no place in the network")
+
+        unplaced = staying.where((staying.stream != "fee") & staying.month.cast("string").isin(first_days))
+        money_flows = flows.with_provenance(stack([attribution.flows, carried]))
+        placed, set_aside, promoted, kept, _ = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.write(gold.FLOW_TABLE, money_flows, gold.BY_MONTH, first_days, **FLOW_TOTALS),
+            lambda: measure(stack([entering, unplaced]), **FACT_TOTALS),
+            lambda: measure(stack([transactions, fees]), **FACT_TOTALS),
+            lambda: measure(carried, fees=FLOW_TOTALS["gbp_fee_revenue"]),
+            lambda: _replace_unmatched(warehouse, unmatched, stack([signed(leaving, -1), signed(entering, 1)])),
+        )
+        promoted["gbp_fee_revenue"] += kept["fees"]
+        reconcile_measures(f"{gold.FLOW_TABLE} and {gold.UNMATCHED_TABLE}", [placed, set_aside], promoted)
+        return StageReport(f"gold.{gold.FLOW_TABLE}", *(part["txn_count"] for part in (promoted, placed, set_aside)))
 
 
 def _exchange_rows(warehouse: Warehouse, table: str, leaving: tuple[DataFrame, int], entering: DataFrame) -> None:
@@ -181,31 +239,7 @@ def _exchange_rows(warehouse: Warehouse, table: str, leaving: tuple[DataFrame, i
     warehouse.write(table, rows, lots.BY_LOT, holding)
 
 
-def _replace_flows(
-    warehouse: Warehouse, transactions: DataFrame, fees: DataFrame, months: list[str], settings: Settings
-) -> StageReport:
-    """`gold.write_flows` for whole months of transactions, and all fees whose outcome they decide."""
-    fees, listed = measured_spool(fees, size=footprint("fact_id"))
-    attribution = flows.attribute_facts(transactions, fees, gold.read_entities(warehouse))
-    settings.stop_if_strict(attribution.unmatched, "promoted facts have no place in the network")
-    stored = warehouse.read(gold.UNMATCHED_TABLE)
-    elsewhere = stored.where((stored.stream == "fee") | ~stored.month.cast("string").isin(months))
-    unmatched = stack([attribution.unmatched, lacking_key(elsewhere, fees.select("stream", "fact_id"), listed["size"])])
-    money_flows = flows.with_provenance(attribution.flows)
-    placed, set_aside, promoted, _ = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.write(gold.FLOW_TABLE, money_flows, gold.BY_MONTH, months, **FLOW_TOTALS),
-        lambda: measure(attribution.unmatched, **FACT_TOTALS),
-        lambda: measure(stack([transactions, fees]), **FACT_TOTALS),
-        lambda: _replace_months_that_differ(warehouse, gold.UNMATCHED_TABLE, unmatched),
-    )
-    reconcile_measures(f"{gold.FLOW_TABLE} and {gold.UNMATCHED_TABLE}", [placed, set_aside], promoted)
-    return StageReport(f"gold.{gold.FLOW_TABLE}", promoted["txn_count"], placed["txn_count"], set_aside["txn_count"])
-
-
-def _replace_months_that_differ(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
-    stored = warehouse.read(table)
-    with temporary_spool(rows.select(stored.columns)) as revised:
-        differences = stack([revised.exceptAll(stored), stored.exceptAll(revised)])
-        months = measure(differences, months="collect_set(string(month))")["months"]
-        warehouse.write(table, revised.where(revised.month.cast("string").isin(months)), gold.BY_MONTH, months)
+def _replace_unmatched(warehouse: Warehouse, rows: DataFrame, changes: DataFrame) -> None:
+    """Make `rows` the unmatched facts, rewriting only the months in which the signed `changes` do not cancel."""
+    if months := measure(_net(changes), months="collect_set(string(month))")["months"]:
+        warehouse.write(gold.UNMATCHED_TABLE, rows.where(rows.month.cast("string").isin(months)), gold.BY_MONTH, months)
