@@ -16,6 +16,9 @@ from flowledger.sources.scratch import Figures, file_options, observed, small_fr
 
 # Small pages let a search for a few keys skip nearly all of a file that is ordered by them.
 PAGE_ROWS = 4096
+# Every layer keeps its own copy of the facts. Even at its fastest level, this codec packs them tighter than Snappy.
+CODEC = "zstd"
+_PARQUET_OPTIONS = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.compression.codec.zstd.level": 1}
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,8 @@ class Stored:
     def write(cls, frame: DataFrame, root: str, folder: str, layout: Layout, measures: dict[str, str]) -> Stored:
         spark, path, buckets = frame.sparkSession, f"{root}/{folder}", None
         counted, figures = observed(frame, **measures)
-        options = {"parquet.page.row.count.limit": PAGE_ROWS, **file_options(spark), **layout.options}
+        codec = spark.conf.get("spark.sql.parquet.compression.codec", CODEC)
+        options = {"compression": codec, **_PARQUET_OPTIONS, **file_options(spark), **layout.options}
         writer = counted.write.format("parquet").options(**options).partitionBy(*layout.slice_by)
         if layout.bucket_by:
             limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
