@@ -170,6 +170,9 @@ def attribute_facts(
     placed = place(charged, entities, _hot_parties(transactions))
     # Null where a transaction has its place, so that those sum to flows while each broken link keeps its row.
     link = F.when(F.isnotnull("reason"), F.struct("stream", "fact_id")).alias("link")
+    # Of its flow, a broken link needs only the month. The rest stays out of the shuffle.
+    of_flows = [name for name in (*FLOW_GRAIN, "gbp_fee_revenue") if name != "month"]
+    placed = placed.withColumns({name: F.when(F.isnull("reason"), F.col(name)) for name in of_flows})
     totals, broken = measured_checkpoint(
         sum_measures(placed, [*FLOW_GRAIN, *within, "reason", link]),
         size=footprint("link.fact_id", "reason", where="reason is not null"),

@@ -2,7 +2,8 @@
 
 The entity dimension is small beside the facts, and is written anew. Comparing it with the earlier one tells which
 companies and counterparties have another place in the network. Only their transactions, and the fees of those,
-are attributed again. All other flows are carried over as they are.
+are attributed again. All other flows are carried over as they are. Picking out very many transactions takes a
+shuffle of all fees and of all unmatched facts, so if they are also a large share, all facts are attributed instead.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from flowledger.operators import flows
 from flowledger.operators.entities import Entities
 from flowledger.operators.hot_keys import HotKeys
-from flowledger.operators.joins import footprint, having_key, stack
+from flowledger.operators.joins import fits_broadcast, footprint, having_key, stack
 from flowledger.plans import gold, silver
 from flowledger.plans.accounting import StageReport, file_reports
 from flowledger.plans.build import DerivedSteps, amending
@@ -23,11 +24,14 @@ from flowledger.plans.publishing import publish_network
 from flowledger.session import for_each, side_by_side
 from flowledger.settings import Settings
 from flowledger.sources.documents import EntityExport
-from flowledger.sources.scratch import measured_checkpoint, measured_spool, spool
+from flowledger.sources.scratch import measure, measured_checkpoint, spool
 from flowledger.sources.warehouse import Warehouse
 
 Listed = tuple[DataFrame, int]
 
+# Beyond about this share of the transactions, picking them out by shuffles costs more than it saves.
+LARGE_SHARE = 0.25
+
 
 def refresh_hierarchy(
     warehouse: Warehouse, deliveries: Mapping[EntityExport, DataFrame], settings: Settings = Settings()
@@ -85,7 +89,10 @@ def _regroup(warehouse: Warehouse, before: Entities, after: Entities, settings:
     facts = silver.read_promoted(warehouse, silver.priced_streams(warehouse)).select(*flows.FACT_COLUMNS)
     transactions, fees = (flows.with_transaction_key(facts.where(f"stream {test} 'fee'")) for test in ("!=", "="))
     marked = _marked(transactions, ["fact_id"], dc_id=companies, counterparty_id=_listed(members.select("counterparty_id")))
-    moved, found = measured_spool(marked.where("is_affected"), size=footprint("fact_id"))
+    found = measure(marked, moved="count_if(is_affected)", size=footprint("fact_id", where="is_affected"))
+    if not fits_broadcast(found["size"]) and found["moved"] > LARGE_SHARE * found["rows"]:
+        return gold.rebuild_flows(warehouse, settings)
+    moved = spool(marked.where("is_affected"))
 
     def on_moved(rows: DataFrame, how: str) -> DataFrame:
         hot, links = HotKeys(rows, flows.TRANSACTION_KEY, spread_by=["fact_id"]), moved.select(*flows.TRANSACTION_KEY)

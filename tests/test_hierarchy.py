@@ -1,13 +1,14 @@
 """Later company and group exports regroup a built warehouse."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from flowledger import Drop, Warehouse, build_warehouse, refresh_hierarchy
 from flowledger.errors import UnfinishedTableError
 from flowledger.operators.flows import MEASURES
-from flowledger.plans import gold
+from flowledger.plans import gold, hierarchy
 from flowledger.sources.documents import COMPANIES, GROUPS
 from flowledger.streaming.live import FlowUpsert, reconcile_network
 from tests.comparing import assert_same_rows
@@ -73,6 +74,23 @@ def test_flows_follow_the_hierarchy_and_the_feed_goes_on(spark, frame, tmp_path,
     reconcile_network(warehouse)
 
 
+@pytest.mark.parametrize(("arriving", "count", "picks_out"), [("C4", 9, False), ("C5", 1, True)])
+def test_without_broadcasts_moved_facts_are_picked_out_only_if_they_are_a_small_share(
+    spark, frame, tmp_path, nothing_fits_a_broadcast, monkeypatch, arriving, count, picks_out
+):
+    owners = {f"T{number}": owner for number, owner in enumerate(["C1", "C5", *["C4"] * 9])}
+    deposits = [transaction(key, 2.0, company=owner) for key, owner in owners.items()]
+    sources = write_drop(tmp_path / "in", **DIMENSIONS, deposits=deposits, fees=[fee(f"F{key}", key) for key in owners])
+    build_warehouse(Drop(spark, sources), warehouse := Warehouse(spark, tmp_path / "out"))
+    monkeypatch.setattr(hierarchy, "spool", Mock(wraps=hierarchy.spool))
+    refresh_hierarchy(warehouse, {COMPANIES: frame([(2, company_page(company(arriving, "G2", "New")))], PAGES)})
+    expected = [("G1", "One Ltd", "P1", 2.0, 1, 1.0), ("G2", "New", "P1", 2.0 * count, count, 1.0 * count)]
+    assert_same_rows(flows_of(warehouse), expected)
+    waiting = [("unknown_company",), ("transaction_unmatched",)] * (10 - count)
+    assert_same_rows(gold.read_unmatched(warehouse).select("reason"), waiting)
+    assert hierarchy.spool.called == picks_out
+
+
 def test_only_a_built_warehouse_can_be_refreshed(spark):
     with pytest.raises(UnfinishedTableError):
         refresh_hierarchy(Warehouse(spark), {})
