@@ -98,7 +98,8 @@ def counterparty_places(entities: Entities) -> DataFrame:
     )
 
 
-def _hot_parties(transactions: DataFrame) -> HotKeys:
+def hot_parties(transactions: DataFrame) -> HotKeys:
+    """The companies and counterparties that own many of the transactions."""
     return HotKeys(transactions, ["dc_id"], ["counterparty_id"], spread_by=["fact_id"])
 
 
@@ -108,7 +109,7 @@ def place(transactions: DataFrame, entities: Entities, parties: HotKeys | None =
     `reason` names the first broken link, and is null for a transaction that has its place.
     `parties` may be taken of the transactions before a costly step, which then runs only once.
     """
-    parties = parties or _hot_parties(transactions)
+    parties = parties or hot_parties(transactions)
     companies, counterparties = company_places(entities), counterparty_places(entities)
     with_company = parties.lookup(transactions, companies, ["dc_id"], entities.size("company"))
     return parties.lookup(with_company, counterparties, ["counterparty_id"], entities.size("counterparty")).selectExpr(
@@ -140,7 +141,7 @@ def with_provenance(flows: DataFrame) -> DataFrame:
 
 def money_flows(transactions: DataFrame, fees: DataFrame, entities: Entities) -> DataFrame:
     """One row per company, counterpart, direction and month. Facts without a place are left out."""
-    placed = place(with_fee_revenue(transactions, fees), entities, _hot_parties(transactions)).where("reason is null")
+    placed = place(with_fee_revenue(transactions, fees), entities, hot_parties(transactions)).where("reason is null")
     return with_provenance(sum_measures(placed, FLOW_GRAIN))
 
 
@@ -167,7 +168,7 @@ def attribute_facts(
     with their fee totals.
     """
     charged = with_fee_revenue(transactions, fees, "full", within) if charged is None else charged
-    placed = place(charged, entities, _hot_parties(transactions))
+    placed = place(charged, entities, hot_parties(transactions))
     # Null where a transaction has its place, so that those sum to flows while each broken link keeps its row.
     link = F.when(F.isnotnull("reason"), F.struct("stream", "fact_id")).alias("link")
     # Of its flow, a broken link needs only the month. The rest stays out of the shuffle.

@@ -35,7 +35,7 @@ def post(batch: Batch, promoted: DataFrame, remembered: DataFrame) -> FlowDiffer
     warehouse = batch.warehouse
     facts = flows.with_transaction_key(promoted).selectExpr("*", "date(received_at) as received_on")
     accounts, found = measured_checkpoint(
-        flows.place(_accounts(facts, remembered), gold.read_entities(warehouse)),
+        flows.place(_accounts(facts, remembered), gold.read_entities(warehouse), _hot_parties(facts, remembered)),
         size=footprint("txn_id", "dc_id", "counterparty_id", "focal_group_id", "focal_company_id", "counterpart_id"),
         months="collect_set(if(reason is null, string(month), null))",
     )
@@ -58,6 +58,12 @@ def post(batch: Batch, promoted: DataFrame, remembered: DataFrame) -> FlowDiffer
     return FlowDifferences(warehouse.read(JOURNAL_TABLE, [batch.lot]), found["months"], may_end_flows=False)
 
 
+def _hot_parties(facts: DataFrame, remembered: DataFrame) -> HotKeys:
+    """Counted among new and remembered transactions as they come, so that `_accounts` is worked out only once."""
+    known = remembered.where("transaction.is_promoted").select("transaction.*")
+    return flows.hot_parties(stack([facts.where("stream != 'fee'"), known]))
+
+
 def _accounts(facts: DataFrame, remembered: DataFrame) -> DataFrame:
     """One row per promoted transaction that the facts are or name. If it is new, with its `arrival` and earlier fees."""
     arrival = "struct(message_id, received_on, gbp_amount, dc_id, counterparty_id, fact_date)"

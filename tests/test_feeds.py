@@ -367,6 +367,18 @@ def test_the_journal_dates_each_posting_by_the_later_of_a_fee_and_its_transactio
     assert_same_rows(warehouse.read(gold.UNMATCHED_TABLE).select("fact_id", "reason"), unmatched)
 
 
+def test_without_broadcasts_a_batch_works_out_each_account_once(
+    spark, warehouse, messages, monkeypatch, nothing_fits_a_broadcast
+):
+    honest, seen = postings._accounts, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda company: seen.add(1) or company, "string").asNondeterministic()
+    monkeypatch.setattr(postings, "_accounts", lambda *inputs: honest(*inputs).withColumn("dc_id", counted("dc_id")))
+    batch = [payment(1, "deposit", "A", 1.0), payment(2, "deposit", "B", 2.0), payment(3, "fee", "F", 4.0, link_id="A")]
+    live.FlowUpsert(warehouse).apply(messages(batch))
+    assert_same_rows(flows_of(warehouse), [("P1", JULY, 3.0, 2, 4.0)])
+    assert seen.value == 2
+
+
 def test_a_batch_whose_postings_lose_a_fee_is_not_published(warehouse, messages, monkeypatch):
     honest = postings._fee_outcomes
     monkeypatch.setattr(postings, "_fee_outcomes", lambda *inputs: honest(*inputs).where("fact_id != 'F'"))
