@@ -87,11 +87,13 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     node_count = max(sizes["rows"], 1)
     shares = checkpoint(_shares(numbered, links, sizes["with_ids"]))
 
+    # Every broadcast passes through the driver, so what must fit is the scores of all iterations together.
+    scores_size = iterations * sizes["without"]
     received, passed = numbered.selectExpr("number", "0.0D as received"), 0.0
     for _ in range(iterations if sizes["rows"] else 0):
         scores = received.select("number", (F.col("received") + (1 - passed) / node_count).alias("score"))
         received, figures = measured_checkpoint(
-            lookup(shares, scores, ["number"], sizes["without"], "inner")
+            lookup(shares, scores, ["number"], scores_size, "inner")
             .groupBy(F.col("target").alias("number"))
             .agg((damping * F.expr("sum(score * share)")).alias("received")),
             passed="sum(received)",
@@ -106,8 +108,9 @@ def _shares(numbered: DataFrame, links: DataFrame, size: int) -> DataFrame:
     sources = numbered.selectExpr("node_id as source_node_id", "number")
     targets = numbered.selectExpr("node_id as target_node_id", "number as target")
     outgoing = links.groupBy("source_node_id").agg(F.expr("sum(weight) as outgoing"))
-    for dimension, key in ((outgoing, "source_node_id"), (sources, "source_node_id"), (targets, "target_node_id")):
-        links = lookup(links, dimension, [key], size, "inner")
+    senders = outgoing.join(sources.hint("merge"), "source_node_id")
+    for dimension, key in ((senders, "source_node_id"), (targets, "target_node_id")):
+        links = lookup(links, dimension, [key], 2 * size, "inner")
     # An empty link to itself keeps a node that receives nothing in every iteration's result.
     idle = numbered.selectExpr("number", "number as target", "0.0D as share")
     return stack([links.selectExpr("number", "target", "weight / outgoing as share"), idle])

@@ -7,6 +7,7 @@ import pytest
 from flowledger.operators import graph
 from flowledger.queries import network, sql
 from tests.comparing import assert_same_rows, run_sql
+from tests.watching import events_during
 
 LINKS = "source_node_id string, target_node_id string, weight double"
 
@@ -93,6 +94,19 @@ def test_scores_match_plain_iteration(frame, tangle, either_size):
     assert_same_rows(found, scores_of(nodes, links, 7).items())
 
 
+def test_scores_that_fit_one_broadcast_do_not_pass_through_the_driver_in_every_iteration(
+    spark, frame, monkeypatch, tmp_path
+):
+    nodes = [f"N{number}" for number in range(30)]
+    links = [(node, nodes[number // 2], 1.0) for number, node in enumerate(nodes) if number]
+    inputs, found = (node_frame(frame, nodes), frame(links, LINKS)), []
+    monkeypatch.setattr("flowledger.operators.joins.BROADCAST_BYTE_LIMIT", 5000)
+    events = events_during(spark, lambda: found.append(graph.page_rank(*inputs, iterations=4)), tmp_path / "log")
+    assert_same_rows(found[0], scores_of(nodes, links, 4).items())
+    plans = [event["physicalPlanDescription"] for event in events if "physicalPlanDescription" in event]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_nodes_without_links_score_evenly(frame):
     found = graph.page_rank(node_frame(frame, ["a", "b"]), frame([], LINKS), iterations=2)
     assert_same_rows(found, [("a", 0.5), ("b", 0.5)])
