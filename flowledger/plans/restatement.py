@@ -131,7 +131,9 @@ class _MonthUpdate:
     def _price(self) -> list[StageReport]:
         warehouse, stream = self.warehouse, self.stream
         live, affected = warehouse.read(stream.live_table), F.col("month_slice").isin(self.months)
-        rivals = having_key(live.where(~affected), *_listed(live.where(affected).select(stream.layout.key)))
+        # Few ids lie both in and outside these months. Finding them first keeps whole rows out of the shuffle.
+        ids = live.groupBy(stream.layout.key).agg((F.bool_or(affected) & F.bool_or(~affected)).alias("is_shared"))
+        rivals = having_key(live.where(~affected), *_listed(ids.where("is_shared").drop("is_shared")))
         rows = stack([live.where(affected), rivals])
         reports = silver.write_priced_facts(warehouse, stream, rows, lambda: self.book, self.settings, self.months)
         rewritten = self._before_and_after(stream.promoted_table, partial(lots.of_months, months=self.months))

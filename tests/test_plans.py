@@ -2,20 +2,22 @@
 
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from flowledger.operators.asof import Timelines
-from flowledger.operators.facts import FEES, match_rates
+from flowledger.operators.facts import DEPOSITS, FEES, match_rates
 from flowledger.operators.joins import footprint, lookup
-from flowledger.plans import gold, partial_builds
+from flowledger.plans import gold, partial_builds, silver
 from flowledger.plans.build import build_warehouse
 from flowledger.plans.drop import Drop
+from flowledger.plans.restatement import restate_month
 from flowledger.queries import network, profiling, views
 from flowledger.sources.scratch import measured_checkpoint
 from flowledger.sources.warehouse import Warehouse
-from tests.drops import CLEAN_FACTS, DIMENSIONS, write_drop
+from tests.drops import CLEAN_FACTS, DIMENSIONS, transaction, write_drop
 from tests.watching import events_during
 
 
@@ -134,3 +136,16 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
         totals = lookup(rows, dimension, ["key"]).groupBy("key").agg(F.expr("sum(id * weight)"))
         assert len(totals.collect()) == 5000
     assert "skew=true" in plan_of(totals)
+
+
+def test_a_month_with_too_many_ids_to_broadcast_finds_its_rivals_without_shuffling_other_months(
+    spark, tmp_path, monkeypatch
+):
+    restated = [transaction(f"T{number}", day="2025-09-09") for number in range(2, 2000)]
+    drop = Drop(spark, write_drop(tmp_path, **DIMENSIONS, **CLEAN_FACTS, restated_deposits=restated))
+    build_warehouse(drop, warehouse := Warehouse(spark))
+    monkeypatch.setattr("flowledger.operators.joins.BROADCAST_BYTE_LIMIT", 100_000)
+    monkeypatch.setattr(silver, "write_priced_facts", Mock(wraps=silver.write_priced_facts))
+    restate_month(warehouse, DEPOSITS, "2025-09", drop.table("restated_deposits"))
+    assert [row.transaction_id for row in warehouse.read(DEPOSITS.quarantine_table).collect()] == ["T2", "T2"]
+    assert "Exchange hashpartitioning" not in plan_of(silver.write_priced_facts.call_args.args[2])
