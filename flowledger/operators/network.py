@@ -48,9 +48,19 @@ def directed(flows: DataFrame) -> DataFrame:
 
 def edges_of(flows: DataFrame, entities: Entities) -> DataFrame:
     """One directed edge per flow, labelled with the name of its company so that the drill needs no other table."""
+    return as_edges(with_company_name(flows, entities))
+
+
+def with_company_name(flows: DataFrame, entities: Entities) -> DataFrame:
+    """Add `focal_company_name`."""
     names = entities.of_kind("company").selectExpr("entity_id as focal_company_id", "name as focal_company_name")
     hot = HotKeys(flows, ["focal_company_id"], spread_by=["counterpart_id", "month"])
-    return hot.lookup(directed(flows), names, ["focal_company_id"], entities.size("company_name")).select(
+    return hot.lookup(flows, names, ["focal_company_id"], entities.size("company_name"))
+
+
+def as_edges(named_flows: DataFrame) -> DataFrame:
+    """Flows `with_company_name` as rows of the edge table, in the order in which they come."""
+    return directed(named_flows).select(
         "source_node_id",
         "target_node_id",
         "direction",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.operators import network
+from flowledger.operators.flows import with_provenance
 from flowledger.operators.joins import stack
 from flowledger.plans import gold
 from flowledger.plans.accounting import FLOW_TOTALS, reconcile, reconcile_measures
@@ -60,12 +61,17 @@ def _write_nodes(warehouse: Warehouse, new_flows: DataFrame | None) -> None:
 
 
 def _write_edges(warehouse: Warehouse, settings: Settings, months: list[str] | None) -> Figures:
+    """An edge's ends and sources follow from its other columns, so they are added after the shuffle and the sort."""
     money_flows = warehouse.read(FLOW_TABLE, months)
-    edges = network.edges_of(money_flows, gold.read_entities(warehouse))
-    settings.stop_if_strict(edges.where("focal_company_name is null"), "edges have no company name")
+    named = network.with_company_name(money_flows.drop("source"), gold.read_entities(warehouse))
+
+    def edges(rows: DataFrame) -> DataFrame:
+        return network.as_edges(with_provenance(rows))
+
+    settings.stop_if_strict(edges(named.where("focal_company_name is null")), "edges have no company name")
     flows_total = measure(money_flows, **FLOW_TOTALS)
-    ranged = edges.repartitionByRange(*EDGE_ORDER) if flows_total["rows"] > 2 * ROW_GROUP_EDGES else edges
-    warehouse.write(EDGE_TABLE, ranged.sortWithinPartitions(*EDGE_ORDER), EDGE_LAYOUT, months)
+    ranged = named.repartitionByRange(*EDGE_ORDER) if flows_total["rows"] > 2 * ROW_GROUP_EDGES else named
+    warehouse.write(EDGE_TABLE, edges(ranged.sortWithinPartitions(*EDGE_ORDER)), EDGE_LAYOUT, months)
     return flows_total
 
 

@@ -29,7 +29,7 @@ from tests.drops import (
     transaction,
     write_drop,
 )
-from tests.watching import rows_read_by
+from tests.watching import events_during, rows_read_by
 
 BUILT_TOTALS = [
     ("G1", "First group", "circle", 3, 135.0, 4, 6.5),
@@ -144,3 +144,15 @@ def test_one_groups_map_skips_most_row_groups(spark, warehouse, tmp_path):
     probe = f"select count(*), count_if(bloom_filter_excludes) from parquet_bloom_probe({files}, 'focal_group_id', '{chosen}')"
     [(row_groups, excluded)] = duckdb.sql(probe).fetchall()
     assert row_groups >= 8 and excluded > row_groups / 2
+
+
+def test_the_ends_and_sources_of_edges_are_not_shuffled(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, tmp_path / "out")
+    build_warehouse(Drop(spark, write_drop(tmp_path / "in", **DIMENSIONS, **CLEAN_FACTS)), warehouse)
+    unshuffled = warehouse.read(gold.EDGE_TABLE)
+    monkeypatch.setattr("flowledger.plans.publishing.ROW_GROUP_EDGES", 1)
+    events = events_during(spark, lambda: publish_network(warehouse, Settings()), tmp_path / "log")
+    assert_same_rows(warehouse.read(gold.EDGE_TABLE), unshuffled)
+    steps = (step for event in events for step in event.get("physicalPlanDescription", "").split("\n\n"))
+    shuffles = [step for step in steps if "rangepartitioning" in step]
+    assert shuffles and not any("source#" in step or "node_id#" in step for step in shuffles)
