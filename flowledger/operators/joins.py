@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 BROADCAST_BYTE_LIMIT = 128 * 2**20
 # What a narrow row takes in a join's hash table, not counting its text.
 ROW_BYTES = 100
+# A sieve has a 64-bit word for about this many keys, but never more words than make a modest broadcast.
+KEYS_PER_WORD = 6
+MOST_SIEVE_WORDS = 2**21
 
 
 def footprint(*text_columns: str, where: str = "true") -> str:
@@ -90,6 +93,19 @@ def lacking_key(rows: DataFrame, listed: DataFrame, size: int) -> DataFrame:
     return lookup(rows, _ready_to_join(listed, size), listed.columns, size, "left_anti")
 
 
+def sieved(rows: DataFrame, listed: DataFrame, most_keys: int) -> DataFrame:
+    """All rows whose key is listed, and those of some other keys, without shuffling any.
+
+    The keys, of which there are up to `most_keys`, are broadcast as a blocked Bloom filter of bounded size.
+    """
+    key_hash = f"xxhash64({', '.join(listed.columns)})"
+    word = F.expr(f"pmod({key_hash}, {min(most_keys // KEYS_PER_WORD + 1, MOST_SIEVE_WORDS)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {start}) & 63))" for start in (46, 52, 58)))
+    sieve = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def _ready_to_join(listed: DataFrame, size: int) -> DataFrame:
     """Repeats do no harm in a broadcast, but a shuffle would send them all to one task."""
     return listed if fits_broadcast(size) else listed.distinct()

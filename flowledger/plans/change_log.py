@@ -24,7 +24,7 @@ from flowledger.operators.flows import with_transaction_key
 from flowledger.operators.joins import stack
 from flowledger.plans import silver
 from flowledger.sources.files import Location
-from flowledger.sources.scratch import file_options
+from flowledger.sources.scratch import file_options, small_frame
 from flowledger.sources.warehouse import Warehouse, checked
 
 NOTE = "feed:change_log"
@@ -86,13 +86,26 @@ def open_log(warehouse: Warehouse, reader: str, partners: bool) -> ChangeLog:
     log = ChangeLog(f"memory-{uuid.uuid4().hex}", reader, partners)
     log.folder(warehouse).make_folder()
     warehouse.enter({NOTE: asdict(log)})
-    streams = [stream for stream in (*STREAMS, FEED) if warehouse.has(stream.live_table)]
-    live = [signed(stream.conform(warehouse.read(stream.live_table)), 1) for stream in streams]
-    promoted = [signed(silver.read_promoted(warehouse, [stream]), 1) for stream in silver.priced_streams(warehouse)]
-    record_changes(warehouse, live, promoted)
+    record_changes(warehouse, live_facts(warehouse), _promoted_facts(warehouse))
     return ChangeLog.of(warehouse)
 
 
+def live_facts(warehouse: Warehouse) -> list[DataFrame]:
+    """The facts of each live table, conformed and `signed` as coming."""
+    streams = [stream for stream in (*STREAMS, FEED) if warehouse.has(stream.live_table)]
+    return [signed(stream.conform(warehouse.read(stream.live_table)), 1) for stream in streams]
+
+
+def _promoted_facts(warehouse: Warehouse) -> list[DataFrame]:
+    return [signed(silver.read_promoted(warehouse, [stream]), 1) for stream in silver.priced_streams(warehouse)]
+
+
+def stored_entries(warehouse: Warehouse, partners: bool) -> DataFrame:
+    """What the first page of a log that was opened now would hold."""
+    entries = _page(live_facts(warehouse), _promoted_facts(warehouse) if partners else (), 0)
+    return stack([small_frame(warehouse.spark, [], ENTRY_SCHEMA), *entries])
+
+
 def signed(facts: DataFrame, sign: int) -> DataFrame:
     """Mark facts as coming, with 1, or as going, with -1."""
     return facts.withColumn("sign", F.lit(sign))
@@ -105,12 +118,17 @@ def record_changes(warehouse: Warehouse, live: Sequence[DataFrame] = (), promote
     """
     if not (log := ChangeLog.of(warehouse)):
         return
+    for entries in _page(live, promoted if log.partners else (), log.pages):
+        warehouse.enter({NOTE: asdict(log.with_page(warehouse, entries))})
+
+
+def _page(live: Sequence[DataFrame], promoted: Sequence[DataFrame], number: int) -> list[DataFrame]:
+    """The entries for signed facts: one frame, or none if no facts are given."""
     entries = [facts.selectExpr("stream", "fact_id", "bigint(sign) as stored") for facts in live]
-    if log.partners:
-        entries += [_partner_entries(facts, log.pages) for facts in promoted]
-    if entries:
-        keyed = stack(entries).where("stream is not null and fact_id is not null")
-        warehouse.enter({NOTE: asdict(log.with_page(warehouse, keyed.selectExpr("*", f"{log.pages}L as page")))})
+    entries += [_partner_entries(facts, number) for facts in promoted]
+    if not entries:
+        return []
+    return [stack(entries).where("stream is not null and fact_id is not null").selectExpr("*", f"{number}L as page")]
 
 
 def _partner_entries(facts: DataFrame, page: int) -> DataFrame:

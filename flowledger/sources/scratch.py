@@ -23,6 +23,8 @@ from flowledger.sources.files import Location
 Figures = dict[str, Any]
 
 LEAST_ROWS_PER_FILE = 50_000
+# A row group is read by one task. Small ones let all cores read a stretch of a feed that only a few have written.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": LEAST_ROWS_PER_FILE}
 
 
 def measure(frame: DataFrame, **measures: str) -> Figures:
@@ -71,7 +73,7 @@ def temporary_spool(frame: DataFrame, reader: SparkSession | None = None) -> Ite
     spark = reader or frame.sparkSession
     folder = Location(spark, scratch_path(spark, "spool"))
     try:
-        yield _through_parquet(frame, folder.path, spark)
+        yield _through_parquet(frame, folder.path, spark, **SMALL_ROW_GROUPS)
     finally:
         folder.remove()
 
@@ -87,8 +89,8 @@ def file_options(spark: SparkSession, expected_rows: int = 0) -> dict:
     return options
 
 
-def _through_parquet(frame: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    frame.write.options(**file_options(reader)).parquet(path)
+def _through_parquet(frame: DataFrame, path: str, reader: SparkSession, **options: object) -> DataFrame:
+    frame.write.options(**file_options(reader), **options).parquet(path)
     return reader.read.schema(frame.schema).parquet(path)
 
 

@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flowledger.session import session_settings
 from flowledger.sources.files import Location
 from flowledger.sources.scratch import Figures, file_options, observed, small_frame
 
@@ -19,6 +20,9 @@ PAGE_ROWS = 4096
 # Every layer keeps its own copy of the facts. Even at its fastest level, this codec packs them tighter than Snappy.
 CODEC = "zstd"
 _PARQUET_OPTIONS = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.compression.codec.zstd.level": 1}
+# A task keeps a file open for up to this many slices. Only beyond that does Spark sort its rows by slice, and spill.
+OPEN_SLICES = 24
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass(frozen=True)
@@ -52,13 +56,14 @@ class Stored:
         codec = spark.conf.get("spark.sql.parquet.compression.codec", CODEC)
         options = {"compression": codec, **_PARQUET_OPTIONS, **file_options(spark), **layout.options}
         writer = counted.write.format("parquet").options(**options).partitionBy(*layout.slice_by)
-        if layout.bucket_by:
-            limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-            buckets = [layout.bucket_by, min(int(spark.conf.get(limit)) for limit in limits)]
-            with _passing_name(spark) as name:
-                writer.bucketBy(buckets[1], layout.bucket_by).saveAsTable(name, path=Location(spark, path).qualified())
-        else:
-            writer.save(path)
+        with session_settings(spark, {_OPEN_FILES_SETTING: spark.conf.get(_OPEN_FILES_SETTING, str(OPEN_SLICES))}):
+            if layout.bucket_by:
+                limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+                buckets = [layout.bucket_by, min(int(spark.conf.get(limit)) for limit in limits)]
+                with _passing_name(spark) as name:
+                    writer.bucketBy(buckets[1], layout.bucket_by).saveAsTable(name, path=Location(spark, path).qualified())
+            else:
+                writer.save(path)
         taken = figures()
         if layout.slice_by:
             folders = {f"{folder}/{name}": unquote(name.partition("=")[2]) for name in Location(spark, path).folders()}

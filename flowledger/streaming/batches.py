@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import StreamingQueryException
@@ -66,6 +67,8 @@ class Batch:
     # The batch's least message id, if an earlier batch already got that far.
     redelivered_from: int | None
     recalled: Recollection | None
+    # Stores an intermediate result as Parquet until the batch has ended.
+    spool: Callable[[DataFrame], DataFrame]
 
     def earlier(self, *tables: str) -> list[DataFrame]:
         """What earlier batches appended: a frame for each of the tables that they wrote to."""
@@ -153,12 +156,12 @@ class FeedJob(ABC):
         self.wait_for(self.start(stream, "0 seconds", meanwhile, source), until_idle=True)
 
     def apply(self, messages: DataFrame) -> None:
-        """Handle messages as one batch. A job with a memory passes them through an inbox, since that takes a stream."""
+        """Handle messages as one batch. To ask the keyed state they pass through an inbox, since that takes a stream."""
         warehouse, built = self.warehouse, generation(self.warehouse)
-        if self.memory is None:
+        self.position()
+        if self.memory is None or self.memory.prefers_scan(warehouse, messages):
             self._commit(messages, built, None)
             return
-        self.position()
         inbox = warehouse.progress(f"{self.name}-inbox-{built}").path
         messages.write.parquet(f"{inbox}/{uuid.uuid4().hex}")
         stream = warehouse.spark.readStream.schema(messages.schema).option("recursiveFileLookup", True).parquet(inbox)
@@ -176,7 +179,8 @@ class FeedJob(ABC):
 
     def _commit(self, rows: DataFrame, built: str, progress: str | None) -> None:
         """The stream's plan must run exactly once, so its rows are stored before anything is derived from them."""
-        is_message = Memory.IS_MESSAGE if self.memory else "true"
+        has_answers = self.memory is not None and progress is not None
+        is_message = Memory.IS_MESSAGE if has_answers else "true"
         text_columns = (column for column, data_type in rows.dtypes if data_type == "string")
         rows, figures = observed(
             rows,
@@ -184,20 +188,27 @@ class FeedJob(ABC):
             first="min(message_id)",
             last="max(message_id)",
             size=footprint(*text_columns, where=is_message),
-            pages=Memory.PAGES_READ if self.memory else "max(0)",
+            pages=Memory.PAGES_READ if has_answers else "max(0)",
         )
-        with temporary_spool(rows, self.warehouse.spark) as rows, self.warehouse.transaction() as draft:
+        spools = ExitStack()
+
+        def spool(frame: DataFrame) -> DataFrame:
+            return spools.enter_context(temporary_spool(frame))
+
+        with temporary_spool(rows, self.warehouse.spark) as rows, spools, self.warehouse.transaction() as draft:
             span, position = figures(), self.position(draft)
             if generation(draft) != built:
                 raise UsageError("the warehouse has been rebuilt; start the feed job again")
             if position.batches and not span["messages"]:
                 return
-            messages, recalled = Memory.split(draft, rows, span["pages"], progress) if self.memory else (rows, None)
+            messages, recalled = Memory.split(draft, rows, span["pages"], progress) if has_answers else (rows, None)
+            if self.memory and not has_answers:
+                recalled = Recollection(spool(self.memory.scan(draft, messages, span["messages"])))
             lot = f"{self.name}-{position.batches}"
             repeats_from = span["first"] if position.has_passed(span["first"]) else None
-            self.handle(Batch(draft, lot, messages, span["messages"], span["size"], repeats_from, recalled))
+            self.handle(Batch(draft, lot, messages, span["messages"], span["size"], repeats_from, recalled, spool))
             position = position.after(span["last"], [name for name in draft.draft.changed if "." in name])
             draft.enter({FEED_NOTES + self.name: asdict(position)})
-        if self.memory:
+        if has_answers:
             Memory.learn(self.warehouse, progress)
         self._housekeeper.after_batch(position.batches, position.tables, draft.draft.new_folders)

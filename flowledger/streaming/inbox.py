@@ -10,7 +10,7 @@ from flowledger.functions.instants import timestamp_ms
 from flowledger.operators.joins import stack
 from flowledger.session import for_each, scratch_path
 from flowledger.sources.files import Location
-from flowledger.sources.scratch import measure
+from flowledger.sources.scratch import SMALL_ROW_GROUPS, measure
 from flowledger.sources.tables import SCHEMAS, ddl
 from flowledger.streaming.batches import FeedJob
 
@@ -69,7 +69,8 @@ class Replay:
         """Put the next stretch, if any is left, into the inbox."""
         if self._delivered > len(self._cuts):
             return
-        stretch(self._log, self._cuts, self._delivered).write.parquet(f"{self._inbox.path}/delivery-{self._delivered}")
+        messages = stretch(self._log, self._cuts, self._delivered)
+        messages.write.options(**SMALL_ROW_GROUPS).parquet(f"{self._inbox.path}/delivery-{self._delivered}")
         self._delivered += 1
 
 

@@ -13,6 +13,7 @@ from flowledger.plans import gold, month_totals, silver
 from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, reconcile_measures
 from flowledger.session import side_by_side
 from flowledger.sources.scratch import measure
+from flowledger.sources.stored import quoted
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.batches import Batch
 from flowledger.streaming.memory import Memory
@@ -78,7 +79,8 @@ class LiveWarehouse(FlowUpsert):
     def writes(self, batch: Batch, messages: DataFrame) -> list[Callable[[], object]]:
         facts = accepted(messages).select(*FEED.layout.columns)
         closing = closing_writes(batch, facts, self.promoted(messages), self.late_window_days)
-        return [*super().writes(batch, messages), lambda: land(batch), *closing]
+        as_delivered = messages.select(*map(quoted, batch.messages.columns))
+        return [*super().writes(batch, messages), lambda: land(batch, as_delivered), *closing]
 
 
 def combine_feeds(payments: DataFrame, rates: DataFrame) -> DataFrame:

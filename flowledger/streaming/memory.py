@@ -7,6 +7,9 @@ RocksDB. A batch therefore costs the same however long the history is, and whate
 
 Entries are summed before they are shuffled, and a key's state is a few numbers, so a transaction with any number of
 fees is no hot spot. The state only ever holds published changes, and a failed batch leaves nothing to undo.
+
+Filling the state sorts, shuffles and stores every id of the history. Timer runs put that off for as long as they are
+large beside the history: they get the same answers from one pass over the stored facts, which shuffles none of them.
 """
 
 from __future__ import annotations
@@ -18,11 +21,13 @@ from pyspark.sql import functions as F
 
 from flowledger.errors import UsageError
 from flowledger.operators.flows import with_transaction_key
-from flowledger.operators.joins import stack
-from flowledger.plans.change_log import ENTRY_SCHEMA, ChangeLog, open_log
+from flowledger.operators.joins import sieved, stack
+from flowledger.plans.change_log import ENTRY_SCHEMA, ChangeLog, live_facts, open_log, stored_entries
 from flowledger.sources.warehouse import Warehouse
 
 KEY = ("stream", "fact_id")
+# A batch scans at most this many stored facts for each of its messages, so its cost still follows its own size.
+SCANNED_PER_MESSAGE = 100
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -39,13 +44,15 @@ def partner_totals() -> list[Column]:
 
 @dataclass(frozen=True)
 class Recollection:
-    """The state's `answers` for one batch, which take account of so many `pages` of the change log."""
+    """The `answers` for one batch, which take account of so many `pages` of the change log, or for None of all."""
 
     answers: DataFrame
-    pages: int
+    pages: int | None = None
 
     def entries(self, warehouse: Warehouse) -> DataFrame:
         """Entries whose totals are right for the batch's keys: the answers, and any page that came after them."""
+        if self.pages is None:
+            return self.answers
         return stack([self.answers, *ChangeLog.of(warehouse).pages_from(warehouse, self.pages)])
 
 
@@ -58,6 +65,22 @@ class Memory:
     IS_MESSAGE = "answer is null"
     PAGES_READ = "coalesce(max(answer.page) + 1, 0)"
 
+    @staticmethod
+    def prefers_scan(warehouse: Warehouse, messages: DataFrame) -> bool:
+        """Whether the state has yet to be filled with a history, and the messages are many enough to `scan` that."""
+        if ChangeLog.of(warehouse) or not (history := live_facts(warehouse)):
+            return False
+        return 0 < stack(history).count() <= SCANNED_PER_MESSAGE * messages.count()
+
+    def scan(self, warehouse: Warehouse, messages: DataFrame, rows: int) -> DataFrame:
+        """Entries whose totals are right for the keys of so many `rows` of messages, from the stored facts."""
+        return sieved(stored_entries(warehouse, self.partners), self._keys_of(messages), rows * (1 + self.partners))
+
+    def _keys_of(self, messages: DataFrame, *further: str) -> DataFrame:
+        asked = ["stream, fact_id", *further, *["txn_stream, txn_id"] * self.partners]
+        facts = with_transaction_key(messages.withColumnRenamed("fact_kind", "stream"))
+        return facts.selectExpr(f"stack({len(asked)}, {', '.join(asked)}) as (stream, fact_id)")
+
     def attach(self, warehouse: Warehouse, messages: DataFrame, source: str) -> tuple[DataFrame, str]:
         """The stream with further rows that each hold an `answer`, and the name under which its progress belongs."""
         log = open_log(warehouse, source, self.partners)
@@ -65,9 +88,7 @@ class Memory:
         reader = messages.sparkSession.readStream.schema(ENTRY_SCHEMA).option("recursiveFileLookup", True)
         changes = reader.parquet(log.folder(warehouse).path)
         # The key of two nulls is told of every page and asked by every message, so it says how far the state has read.
-        asked = ["stream, fact_id", "null, null", *["txn_stream, txn_id"] * self.partners]
-        facts = with_transaction_key(messages.withColumnRenamed("fact_kind", "stream"))
-        questions = facts.selectExpr(f"stack({len(asked)}, {', '.join(asked)}) as (stream, fact_id)", "true as asked")
+        questions = self._keys_of(messages, "null, null").selectExpr("*", "true as asked")
         totals = F.expr("any(asked) as asked"), F.expr("max(page) as page"), F.expr("sum(stored) as stored")
         entries = stack([questions, changes, changes.select("page")])
         state = entries.groupBy(*KEY).agg(*totals, *partner_totals() if self.partners else ())

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from flowledger.functions.instants import month_label
 from flowledger.operators.facts import FEED, apply_rates
-from flowledger.operators.joins import having_key, lacking_key, lookup, stack
+from flowledger.operators.joins import footprint, having_key, lacking_key, lookup, stack
 from flowledger.plans import lots
 from flowledger.plans.change_log import record_changes, signed
 from flowledger.plans.current_rates import BookShelf
 from flowledger.plans.silver import FEED_SET_ASIDE_TABLE, promoted_rows, quarantined_rows
 from flowledger.session import side_by_side
-from flowledger.sources.scratch import checkpoint
+from flowledger.sources.scratch import measured_checkpoint
+from flowledger.sources.stored import quoted
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.batches import Batch, FeedJob
 from flowledger.streaming.memory import KEY, Memory
@@ -37,19 +38,37 @@ def first_deliveries(batch: Batch, *tables: str) -> DataFrame:
     return lacking_key(messages, having_key(overlap, batch.messages.select("message_id"), batch.size), batch.size)
 
 
+def _contested_keys(batch: Batch) -> DataFrame:
+    """The batch's keys that are stored already, or else have several messages, the first of which is `first_id`.
+
+    They are usually few enough to broadcast, so that the messages are judged where they lie.
+    """
+    claims = batch.messages.where(IS_VALID).selectExpr("fact_kind as stream", "fact_id", "message_id", "0L as stored")
+    known = batch.recalled.entries(batch.warehouse).where("stored != 0").select(*KEY, "stored")
+    totals = ("min(message_id) as first_id", "max(message_id) as last_id", "sum(stored) as stored")
+    per_key = stack([claims, known]).groupBy(*KEY).agg(*map(F.expr, totals))
+    return per_key.where("first_id is not null and (stored != 0 or first_id != last_id)").selectExpr(
+        "stream as fact_kind", "fact_id", "if(stored = 0, first_id, null) as first_id", "true as is_contested"
+    )
+
+
 def accepted(messages: DataFrame) -> DataFrame:
     """Of classified messages, those that bring a new fact."""
     return messages.where("outcome = 'accepted'")
 
 
-def land(batch: Batch) -> None:
-    """Append each message once, unchanged, under its stream and the month in which it occurred."""
+def land(batch: Batch, new_messages: DataFrame | None = None) -> None:
+    """Append each message once, unchanged, under its stream and the month in which it occurred.
+
+    A job that has the batch's `first_deliveries` at hand gives them as `new_messages`.
+    """
+    new_messages = first_deliveries(batch, LANDED_TABLE) if new_messages is None else new_messages
     is_valid, month = F.expr(IS_VALID), F.coalesce(month_label("occurred_at"), F.lit("undated"))
     slices = {
         "stream": F.when(is_valid, F.col("fact_kind")).otherwise("rejected"),
         "month_slice": F.when(is_valid, month).otherwise("all"),
     }
-    batch.append(LANDED_TABLE, first_deliveries(batch, LANDED_TABLE).withColumns(slices), list(slices))
+    batch.append(LANDED_TABLE, new_messages.withColumns(slices), list(slices))
 
 
 class Landing(FeedJob):
@@ -75,18 +94,19 @@ class Intake(FeedJob):
         side_by_side(batch.warehouse.spark, *self.writes(batch, self.classified(batch)))
 
     def classified(self, batch: Batch) -> DataFrame:
-        return checkpoint(self.classify(batch))
+        """Stored by column, because a dozen steps each read a few columns of it."""
+        return batch.spool(self.classify(batch))
 
     def classify(self, batch: Batch) -> DataFrame:
         """The batch's new messages, each with the `outcome` 'accepted', 'resent' or 'rejected'."""
-        claims = batch.messages.where(IS_VALID).selectExpr("fact_kind as stream", "fact_id", "message_id", "0L as stored")
-        per_key = stack([claims, batch.recalled.entries(batch.warehouse).select(*KEY, "stored")]).groupBy(*KEY)
-        per_key = per_key.agg(F.expr("min(message_id) as message_id"), F.expr("sum(stored) as stored"))
-        firsts = per_key.where("stored = 0 and message_id is not null").selectExpr("message_id", "true as is_first")
+        contested, found = measured_checkpoint(_contested_keys(batch), size=footprint("fact_kind", "fact_id"))
         messages = first_deliveries(batch, FEED.live_table, FEED_SET_ASIDE_TABLE)
-        return lookup(messages, firsts, ["message_id"], batch.size).selectExpr(
-            "* except (is_first)",
-            f"case when is_first then 'accepted' when {IS_VALID} then 'resent' else 'rejected' end as outcome",
+        judged = lookup(messages, contested, ["fact_kind", "fact_id"], found["size"], spread_nulls_by=["message_id"])
+        return judged.selectExpr(
+            *map(quoted, messages.columns),
+            f"""case when not ({IS_VALID}) then 'rejected'
+                     when message_id = if(is_contested, first_id, message_id) then 'accepted'
+                     else 'resent' end as outcome""",
         )
 
     def promoted(self, messages: DataFrame) -> list[DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowledger.functions.instants import DAY_MS
 from flowledger.operators import rate_index
 from flowledger.operators.facts import BAD_KEY, PRICE_COLUMNS, Stream, appraise
-from flowledger.operators.joins import footprint, lacking_key, lookup, stack
+from flowledger.operators.joins import fits_broadcast, footprint, lacking_key, lookup, stack
 from flowledger.operators.rates import POINT_KEY, UNKNOWN_CURRENCY, RateBook, read_messages
 from flowledger.plans import lots, silver
 from flowledger.plans.accounting import reconcile
@@ -162,9 +162,9 @@ class _Repricing:
         was_unknown = F.col("quarantine_reason") == UNKNOWN_CURRENCY
         rows = stored.where(f"not quarantine_reason <=> '{BAD_KEY}'").where(was_unknown | self._near(layout.date))
         spans = self.spans.withColumnRenamed("currency", layout.currency)
-        rows = lookup(rows, spans, [layout.currency], self.extent["size"], "inner")
-        has_begun = (layout.instant() >= F.col("from_ms")) | was_unknown & F.col("is_first")
-        rows = rows.where(has_begun & (layout.instant() < F.col("till_ms")))
+        rows = lookup(rows.withColumn("at_ms", layout.instant()), spans, [layout.currency], self.extent["size"], "inner")
+        has_begun = F.expr("at_ms >= from_ms") | was_unknown & F.col("is_first")
+        rows = rows.where(has_begun & F.expr("at_ms < till_ms"))
         repriced = appraise(rows.select(*layout.columns, "lot", outcome.alias("previous")), layout, self.book)
         return repriced.where(outcome != F.col("previous"))
 
@@ -172,16 +172,23 @@ class _Repricing:
         """Replace the lots that hold a changed fact. Stops unless they keep their number of rows.
 
         Built fees share one lot. They are filed by month when it is first rewritten, so it never is again.
+        Feed facts keep their lots. In large ones the unchanged are copied as they lie, and only the changed are sorted.
         """
         key = [column for column in (stream.layout.key, stream.kind_column) if column]
         stored = self._stored(stream, found["lots"])
         count = stored.count()
-        rows = stack([changed.select(stored.columns), lacking_key(stored, changed.select(key), found["size"])])
+        changed, unchanged = changed.select(stored.columns), lacking_key(stored, changed.select(key), found["size"])
+        rows = stack([changed, unchanged])
         rows = rows if stream.kind_column else lots.filed(rows, stream)
+        stay_put = stream.kind_column and count > lots.ONE_FILE_ROWS and fits_broadcast(found["size"])
         parts = {stream.promoted_table: silver.promoted_rows, stream.quarantine_table: silver.quarantined_rows}
 
         def rewrite(table: str) -> int:
-            ordered = lots.clustered(parts[table](rows, stream), ["lot", *lots.partner_order(stream)], count)
+            own, order = parts[table], ["lot", *lots.partner_order(stream)]
+            if stay_put:
+                ordered = stack([own(unchanged, stream), lots.clustered(own(changed, stream), order, found["rows"])])
+            else:
+                ordered = lots.clustered(own(rows, stream), order, count)
             return self.warehouse.write(table, ordered, lots.BY_LOT, found["lots"])["rows"]
 
         written = sum(for_each(self.warehouse.spark, rewrite, parts))

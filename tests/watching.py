@@ -45,3 +45,9 @@ def rows_read_by(spark, job: Callable[[], object], folder: Path) -> int:
     """The input rows of all tasks that run during `job`."""
     events = events_during(spark, job, folder)
     return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
+def rows_shuffled_by(spark, job: Callable[[], object], folder: Path) -> int:
+    """The rows that all tasks send into shuffles during `job`."""
+    tasks = (event["Task Metrics"] for event in events_during(spark, job, folder) if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
