@@ -93,8 +93,8 @@ def lacking_key(rows: DataFrame, listed: DataFrame, size: int) -> DataFrame:
     return lookup(rows, _ready_to_join(listed, size), listed.columns, size, "left_anti")
 
 
-def sieved(rows: DataFrame, listed: DataFrame, most_keys: int) -> DataFrame:
-    """All rows whose key is listed, and those of some other keys, without shuffling any.
+def sieve_apart(rows: DataFrame, listed: DataFrame, most_keys: int) -> tuple[DataFrame, DataFrame]:
+    """All rows whose key is listed with those of some other keys, and the rest, without shuffling any.
 
     The keys, of which there are up to `most_keys`, are broadcast as a blocked Bloom filter of bounded size.
     """
@@ -103,7 +103,12 @@ def sieved(rows: DataFrame, listed: DataFrame, most_keys: int) -> DataFrame:
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {start}) & 63))" for start in (46, 52, 58)))
     sieve = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    return rows.join(F.broadcast(sieve), passes, "left_semi"), rows.join(F.broadcast(sieve), passes, "left_anti")
+
+
+def sieved(rows: DataFrame, listed: DataFrame, most_keys: int) -> DataFrame:
+    """The first part of `sieve_apart`."""
+    return sieve_apart(rows, listed, most_keys)[0]
 
 
 def _ready_to_join(listed: DataFrame, size: int) -> DataFrame:

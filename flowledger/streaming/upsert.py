@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 
 from flowledger.operators import flows
 from flowledger.operators.flows import FACT_COLUMNS
-from flowledger.operators.joins import footprint, having_key, lacking_key, stack
+from flowledger.operators.joins import footprint, having_key, lacking_key, sieve_apart, stack
 from flowledger.plans import gold, month_totals
 from flowledger.plans.accounting import FACT_TOTALS, FLOW_TOTALS, reconcile_measures
 from flowledger.plans.change_log import record_changes
 from flowledger.plans.publishing import publish_network
-from flowledger.session import side_by_side
+from flowledger.session import for_each, side_by_side
 from flowledger.settings import Settings
 from flowledger.sources.scratch import measure, measured_checkpoint
 from flowledger.sources.warehouse import Warehouse
 from flowledger.streaming.link_index import LINK, facts_near, with_link
 
 FACT_KEY = ("stream", "fact_id")
+# Telling the untouched flows apart pays once there are this many stored flows for each difference.
+FLOWS_PER_DIFFERENCE = 2
 
 
 @dataclass(frozen=True)
@@ -131,19 +133,19 @@ def _reattribute(warehouse: Warehouse, revisions: Sequence[Changes]) -> FlowDiff
 def update_network(warehouse: Warehouse, differences: Sequence[FlowDifferences]) -> None:
     """Add differences to the stored flows and publish the network, rewriting only the months that they affect.
 
-    A flow that is left without transactions goes. Stops unless those months then hold what they did, and the
-    differences.
+    Flows that no difference touches are copied as they lie, unless they are too few to be worth telling apart. A flow
+    that is left without transactions goes. Stops unless those months then hold what they did, and the differences.
     """
     if not differences:
         return
     months = sorted({month for part in differences for month in part.months})
     added = stack(part.rows.select(*flows.FLOW_GRAIN, *flows.MEASURES) for part in differences)
-    terms = stack([added, warehouse.read(gold.FLOW_TABLE, months)]) if warehouse.has(gold.FLOW_TABLE) else added
-    summed = flows.with_provenance(flows.sum_measures(terms, flows.FLOW_GRAIN).where("txn_count > 0"))
-    expected, written = side_by_side(
-        warehouse.spark,
-        lambda: measure(terms, **FLOW_TOTALS),
-        lambda: warehouse.write(gold.FLOW_TABLE, summed, gold.BY_MONTH, months, **FLOW_TOTALS),
-    )
-    reconcile_measures(gold.FLOW_TABLE, [written], expected)
+    stored = warehouse.read(gold.FLOW_TABLE, months).drop("source") if warehouse.has(gold.FLOW_TABLE) else added.limit(0)
+    given, held = for_each(warehouse.spark, lambda rows: measure(rows, **FLOW_TOTALS), (added, stored))
+    touched, untouched = stored, []
+    if held["rows"] > FLOWS_PER_DIFFERENCE * given["rows"]:
+        touched, *untouched = sieve_apart(stored, added.select(*flows.FLOW_GRAIN), given["rows"])
+    summed = stack([flows.sum_measures(stack([added, touched]), flows.FLOW_GRAIN), *untouched]).where("txn_count > 0")
+    written = warehouse.write(gold.FLOW_TABLE, flows.with_provenance(summed), gold.BY_MONTH, months, **FLOW_TOTALS)
+    reconcile_measures(gold.FLOW_TABLE, [written], {name: given[name] + held[name] for name in FLOW_TOTALS})
     publish_network(warehouse, Settings(), months, None if any(part.may_end_flows for part in differences) else added)
