@@ -39,13 +39,15 @@ class KeySplit:
 
 
 class KeyCheck:
-    """A table whose keys have been screened."""
+    """A table whose keys have been screened.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    Only the `suspects` are screened if they are given. They must have a row for each row with a null or repeated key.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], suspects: DataFrame | None = None):
         self._keys, self._is_hot = keys, f"_rows > {HOT_KEY_ROWS}"
-        self._doubtful, self._sizes = measured_checkpoint(
-            _doubtful_hashes(rows, keys), all=footprint(), hot=footprint(where=self._is_hot)
-        )
+        doubtful = _doubtful_hashes(rows if suspects is None else suspects, keys)
+        self._doubtful, self._sizes = measured_checkpoint(doubtful, all=footprint(), hot=footprint(where=self._is_hot))
 
     @property
     def shuffles_all(self) -> bool:

@@ -47,11 +47,12 @@ class Step:
 
 
 class DerivedSteps:
-    """The steps that read nothing but the warehouse."""
+    """The steps that read nothing but the warehouse. With `same_facts`, no live fact has changed since it was priced."""
 
-    def __init__(self, warehouse: Warehouse, settings: Settings):
+    def __init__(self, warehouse: Warehouse, settings: Settings, same_facts: bool = False):
         self.warehouse = warehouse
         self.settings = settings
+        self.same_facts = same_facts
 
     def in_order(self) -> list[Step]:
         """Each step comes after those whose tables it needs."""
@@ -81,7 +82,11 @@ class DerivedSteps:
 
     def price(self, stream: Stream) -> list[StageReport]:
         live = self.warehouse.read(stream.live_table)
-        return silver.write_priced_facts(self.warehouse, stream, live, lambda: self.rate_book, self.settings)
+        is_judged = self.same_facts and all(map(self.warehouse.has, (stream.quarantine_table, stream.dropped_table)))
+        suspects = silver.known_suspects(self.warehouse, stream) if is_judged else None
+        return silver.write_priced_facts(
+            self.warehouse, stream, live, lambda: self.rate_book, self.settings, suspects=suspects
+        )
 
     def widen(self, export: EntityExport) -> None:
         silver.write_wide_dimension(self.warehouse, export, self.warehouse.read(export.core_table))

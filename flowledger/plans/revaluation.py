@@ -24,7 +24,7 @@ def revalue(warehouse: Warehouse, rate_messages: DataFrame, settings: Settings =
     Nothing is published unless everything is, so a run that stops is simply run again. Returns the run's id.
     """
     with amending(warehouse) as draft:
-        streams, derived = silver.priced_streams(draft), DerivedSteps(draft, settings)
+        streams, derived = silver.priced_streams(draft), DerivedSteps(draft, settings, same_facts=True)
         changes = [signed(silver.read_promoted(draft, [stream]), -1) for stream in streams]
         silver.revise_rates(draft, rate_messages)
         if draft.has(CURRENT_RATE_TABLE):

@@ -11,6 +11,7 @@ from flowledger.errors import ContractError
 from flowledger.operators import attributes, rates
 from flowledger.operators.entities import current_records, unused_records
 from flowledger.operators.facts import (
+    BAD_KEY,
     FEED,
     MATCH_COLUMNS,
     PRICE_COLUMNS,
@@ -158,6 +159,14 @@ def validate_keys(stream: Stream, live: DataFrame, settings: Settings) -> KeySpl
     return keys
 
 
+def known_suspects(warehouse: Warehouse, stream: Stream) -> DataFrame:
+    """The id of each live fact that the last key check found copied, clashing or null, at least once for each row."""
+    key = stream.layout.key
+    unsound = warehouse.read(stream.quarantine_table).where(f"quarantine_reason = '{BAD_KEY}'")
+    copies = warehouse.read(stream.dropped_table).selectExpr(key, "explode(sequence(0L, dropped_copies))")
+    return stack(rows.select(key) for rows in (unsound, copies))
+
+
 def classify_facts(live: DataFrame, keys: KeyCheck, stream: Stream, book: RateBook) -> DataFrame:
     """Every distinct live row with its `copies`, and either its price or its `quarantine_reason` and `unused_match`.
 
@@ -191,19 +200,22 @@ def write_priced_facts(
     settings: Settings,
     months: list[str] | None = None,
     with_matches: bool = True,
+    suspects: DataFrame | None = None,
 ) -> list[StageReport]:
     """Write a stream's promoted facts, its quarantined facts, its matches, and a tally of the copies dropped.
 
     Each fact is looked up in the rates once and written once, to a lot that belongs to one of the first two tables.
     Transactions that the key check has shuffled by id are stored in those buckets, for the fee join to use. Stops
     unless the tables add up to the live rows. With `months`, only those are replaced; `live` must then hold their
-    rows and any others that share an id with one.
+    rows and any others that share an id with one. Live facts that were priced before may bring their `known_suspects`.
     """
     layout, spark = stream.layout, warehouse.spark
     live, wanted = live.select(*layout.columns), F.lit(True) if months is None else stream.month_slice().isin(months)
     if settings.strict:
         validate_keys(stream, live, settings)
-    keys, book, rows_in = side_by_side(spark, lambda: KeyCheck(live, [layout.key]), load_book, live.where(wanted).count)
+    keys, book, rows_in = side_by_side(
+        spark, lambda: KeyCheck(live, [layout.key], suspects), load_book, live.where(wanted).count
+    )
     bucket_by = layout.key if keys.shuffles_all and stream in TRANSACTION_STREAMS else None
     written = warehouse.write_aside(
         stream.promoted_table,
