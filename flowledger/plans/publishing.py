@@ -25,12 +25,15 @@ ROW_GROUP_EDGES = 2**16
 # Stored in this order, one group's edges lie in a row group or two of each month, and a scan skips all others by
 # their statistics. Bloom filters let it also skip the months in which the group has none.
 EDGE_ORDER = ("month", "focal_group_id", "focal_company_id", "counterpart_id")
+# In that order these columns seldom repeat within a row group, so a dictionary of them would be built for nothing.
+_VARIED_COLUMNS = ("source_node_id", "target_node_id", "counterpart_id", "gbp_volume", "gbp_fee_revenue")
 EDGE_LAYOUT = Layout(
     gold.BY_MONTH.slice_by,
     options={
         "parquet.block.row.count.limit": ROW_GROUP_EDGES,
         "parquet.bloom.filter.enabled#focal_group_id": True,
         "parquet.bloom.filter.expected.ndv#focal_group_id": ROW_GROUP_EDGES // 2,
+        **{f"parquet.enable.dictionary#{column}": False for column in _VARIED_COLUMNS},
     },
 )
 

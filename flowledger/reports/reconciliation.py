@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.errors import ReconciliationError
 from flowledger.functions.instants import month_label
 from flowledger.functions.money import sums_agree
 from flowledger.operators.facts import FEED
+from flowledger.operators.flows import sum_measures
 from flowledger.operators.joins import stack
 from flowledger.plans import gold
 from flowledger.plans.silver import priced_streams
@@ -24,15 +25,17 @@ _CONTROL_COUNTS = ["published_rows", "flow_rows", "flow_count"]
 _CONTROL_AMOUNTS = ["gbp_flow"]
 
 
-def _entries(rows: DataFrame, month: Column, **figures: str) -> DataFrame:
+def _entries(rows: DataFrame, when: str, **figures: str) -> DataFrame:
+    """A table is summed by its own dates first, so that only the sums are labelled and widened to all figures."""
+    sums = rows.groupBy("stream", when).agg(*(F.expr(f"sum({sql})").alias(name) for name, sql in figures.items()))
+    month = F.col(when) if when == "month_slice" else month_label(when)
     month_slice = F.when(F.col("stream") == "fee", "all").otherwise(F.coalesce(month, F.lit("undated")))
-    amounts = (F.expr(sql).alias(name) for name, sql in figures.items())
-    return rows.select("stream", month_slice.alias("month_slice"), *amounts)
+    return sums.select("stream", month_slice.alias("month_slice"), *figures)
 
 
 def _all_entries(warehouse: Warehouse) -> Iterator[DataFrame]:
-    """What each stored row adds to its stream and month. Every figure comes from a table of its own."""
-    read, by_date, by_month = warehouse.read, month_label("fact_date"), month_label("month")
+    """What the stored rows add to their stream and month. Every figure comes from a table of its own."""
+    read, by_date, by_month = warehouse.read, "fact_date", "month"
     for stream in priced_streams(warehouse):
         live, quarantined, promoted = (
             stream.conform(read(table)) for table in (stream.live_table, stream.quarantine_table, stream.promoted_table)
@@ -41,14 +44,15 @@ def _all_entries(warehouse: Warehouse) -> Iterator[DataFrame]:
         yield _entries(quarantined, by_date, quarantined_count="1L")
         yield _entries(promoted, by_date, promoted_count="1L", gbp_promoted="gbp_amount")
         if stream is not FEED:
-            yield _entries(stream.tag(read(stream.dropped_table)), F.col("month_slice"), dropped_count="dropped_copies")
+            yield _entries(stream.tag(read(stream.dropped_table)), "month_slice", dropped_count="dropped_copies")
     yield _entries(gold.read_unmatched(warehouse), by_month, unmatched_count="1L", gbp_unmatched="gbp_amount")
     sides = """
-        stack(2, if(direction = 'inflow', 'deposit', 'withdrawal'), 1L, txn_count, gbp_volume,
+        stack(2, if(direction = 'inflow', 'deposit', 'withdrawal'), row_count, txn_count, gbp_volume,
                  'fee', 0L, 0L, gbp_fee_revenue) as (stream, stored, transactions, gbp)"""
     for name, table in (("flow", gold.FLOW_TABLE), ("published", gold.EDGE_TABLE)):
         figures = {f"{name}_rows": "stored", f"{name}_count": "transactions", f"gbp_{name}": "gbp"}
-        yield _entries(read(table).selectExpr("month", sides), by_month, **figures)
+        totals = sum_measures(read(table), ["direction", "month"], F.expr("count(*) as row_count"))
+        yield _entries(totals.selectExpr("month", sides), by_month, **figures)
 
 
 def reconcile_by_month(warehouse: Warehouse) -> DataFrame:

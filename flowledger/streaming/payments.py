@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowledger.functions.instants import month_label
 from flowledger.operators.facts import FEED, apply_rates
-from flowledger.operators.joins import footprint, having_key, lacking_key, lookup, stack
+from flowledger.operators.joins import footprint, having_key, lacking_key, lookup, sieve_apart, stack
 from flowledger.plans import lots
 from flowledger.plans.change_log import record_changes, signed
 from flowledger.plans.current_rates import BookShelf
@@ -26,11 +26,12 @@ IS_VALID = "(fact_id is not null and fact_kind in ('deposit', 'withdrawal', 'fee
 
 
 def first_deliveries(batch: Batch, *tables: str) -> DataFrame:
-    """Each of the batch's messages once, less any that an earlier batch already put into one of `tables`.
+    """Each of the batch's messages once, less any that an earlier batch already put into one of `tables`."""
+    return _without_redelivered(batch, batch.messages.distinct(), *tables)
 
-    Message ids rise along the log, so history is read only if the batch overlaps it, and only from there on.
-    """
-    messages = batch.messages.distinct()
+
+def _without_redelivered(batch: Batch, messages: DataFrame, *tables: str) -> DataFrame:
+    """Message ids rise along the log, so history is read only if the batch overlaps it, and only from there on."""
     stored = [] if batch.redelivered_from is None else batch.earlier(*tables)
     if not stored:
         return messages
@@ -39,15 +40,15 @@ def first_deliveries(batch: Batch, *tables: str) -> DataFrame:
 
 
 def _contested_keys(batch: Batch) -> DataFrame:
-    """The batch's keys that are stored already, or else have several messages, the first of which is `first_id`.
+    """The batch's keys that are stored already, or else are on several rows, the first message of which is `first_id`.
 
-    They are usually few enough to broadcast, so that the messages are judged where they lie.
+    Copies of a message share its key, so null keys and unknown kinds are counted too.
     """
-    claims = batch.messages.where(IS_VALID).selectExpr("fact_kind as stream", "fact_id", "message_id", "0L as stored")
+    claims = batch.messages.selectExpr("fact_kind as stream", "fact_id", "message_id", "1L as claims", "0L as stored")
     known = batch.recalled.entries(batch.warehouse).where("stored != 0").select(*KEY, "stored")
-    totals = ("min(message_id) as first_id", "max(message_id) as last_id", "sum(stored) as stored")
+    totals = ("min(message_id) as first_id", "sum(claims) as claims", "sum(stored) as stored")
     per_key = stack([claims, known]).groupBy(*KEY).agg(*map(F.expr, totals))
-    return per_key.where("first_id is not null and (stored != 0 or first_id != last_id)").selectExpr(
+    return per_key.where("claims > 1 or (claims = 1 and stored != 0)").selectExpr(
         "stream as fact_kind", "fact_id", "if(stored = 0, first_id, null) as first_id", "true as is_contested"
     )
 
@@ -98,12 +99,16 @@ class Intake(FeedJob):
         return batch.spool(self.classify(batch))
 
     def classify(self, batch: Batch) -> DataFrame:
-        """The batch's new messages, each with the `outcome` 'accepted', 'resent' or 'rejected'."""
-        contested, found = measured_checkpoint(_contested_keys(batch), size=footprint("fact_kind", "fact_id"))
-        messages = first_deliveries(batch, FEED.live_table, FEED_SET_ASIDE_TABLE)
-        judged = lookup(messages, contested, ["fact_kind", "fact_id"], found["size"], spread_nulls_by=["message_id"])
-        return judged.selectExpr(
-            *map(quoted, messages.columns),
+        """The batch's `first_deliveries`, each with the `outcome` 'accepted', 'resent' or 'rejected'.
+
+        A message whose key is not contested has neither a copy nor a rival, and passes where it lies.
+        """
+        key = ["fact_kind", "fact_id"]
+        contested, found = measured_checkpoint(_contested_keys(batch), size=footprint(*key))
+        doubtful, single = sieve_apart(batch.messages, contested.select(key), found["rows"])
+        judged = lookup(doubtful.distinct(), contested, key, found["size"], spread_nulls_by=["message_id"])
+        return _without_redelivered(batch, stack([judged, single]), FEED.live_table, FEED_SET_ASIDE_TABLE).selectExpr(
+            *map(quoted, batch.messages.columns),
             f"""case when not ({IS_VALID}) then 'rejected'
                      when message_id = if(is_contested, first_id, message_id) then 'accepted'
                      else 'resent' end as outcome""",

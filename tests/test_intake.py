@@ -30,3 +30,20 @@ def test_a_batch_too_large_to_broadcast_is_judged_without_a_shuffled_join(spark,
     assert_same_rows(outcomes, [*((number, "accepted") for number in range(1000)), *expected])
     assert shuffled[0] < 2100
     assert set(scratch.glob("spool-*")) == spools
+
+
+def test_only_contested_messages_are_shuffled_to_drop_their_copies(spark, messages, tmp_path):
+    plain = [payment(number, "deposit", f"T{number}") for number in range(1000)]
+    odd = [payment(1000, "deposit", "T1"), payment(1001, "heartbeat", "T1"), payment(1002, None, None)]
+    odd += [payment(1003, "fee", None), payment(None, "fee", "F")]
+    outcomes, shuffled = [], []
+
+    class Watched(Intake):
+        def handle(self, batch):
+            judged = self.classify(batch).select("message_id", "outcome")
+            shuffled.append(rows_shuffled_by(spark, lambda: outcomes.extend(judged.collect()), tmp_path / "log"))
+
+    Watched(Warehouse(spark, tmp_path / "out")).apply(messages([*plain, plain[0], *odd, *odd]))
+    expected = [(1000, "resent"), (1001, "rejected"), (1002, "rejected"), (1003, "rejected"), (None, "resent")]
+    assert_same_rows(outcomes, [*((number, "accepted") for number in range(1000)), *expected])
+    assert shuffled[0] < 200
