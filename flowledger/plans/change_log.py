@@ -28,6 +28,8 @@ from flowledger.sources.scratch import file_options, small_frame
 from flowledger.sources.warehouse import Warehouse, checked
 
 NOTE = "feed:change_log"
+# Spark cannot go on from a keyed state with other columns, so this rises whenever they change.
+STATE_FORMAT = 2
 ENTRY_SCHEMA = (
     "stream string, fact_id string, page bigint, stored bigint, fee_count bigint, fee_total double,"
     " transaction struct<page bigint, is_promoted boolean, dc_id string, counterparty_id string, fact_date date>"
@@ -44,6 +46,7 @@ class ChangeLog:
     pages: int = 0
     # Where the last pages were written aside, back to the first that may not have been delivered.
     drafts: list[str] = field(default_factory=list)
+    state_format: int = 1
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> ChangeLog | None:
@@ -79,11 +82,11 @@ class ChangeLog:
 
 @checked
 def open_log(warehouse: Warehouse, reader: str, partners: bool) -> ChangeLog:
-    """The reader's log. Another reader's is replaced by a new one, which starts from what is stored."""
+    """The reader's log. Another reader's, or one of an older format, gives way to one that starts from what is stored."""
     log = ChangeLog.of(warehouse)
-    if log and (log.reader, log.partners) == (reader, partners):
+    if log and (log.reader, log.partners, log.state_format) == (reader, partners, STATE_FORMAT):
         return log
-    log = ChangeLog(f"memory-{uuid.uuid4().hex}", reader, partners)
+    log = ChangeLog(f"memory-{uuid.uuid4().hex}", reader, partners, state_format=STATE_FORMAT)
     log.folder(warehouse).make_folder()
     warehouse.enter({NOTE: asdict(log)})
     record_changes(warehouse, live_facts(warehouse), _promoted_facts(warehouse))

@@ -3,7 +3,8 @@
 The state is a streaming aggregation of the warehouse's change log by stream and id. It has no watermark, so nothing
 is ever forgotten. Each message joins the aggregation as an empty entry under its own id, and a fee also under its
 transaction's. In update mode Spark then hands the batch the state of just those keys, found by point look-ups in
-RocksDB. A batch therefore costs the same however long the history is, and whatever the ids look like.
+RocksDB. A batch therefore costs the same however long the history is, and whatever the ids look like. Keys of which
+nothing is known, and keys that only an earlier batch asked about, are not handed on.
 
 Entries are summed before they are shuffled, and a key's state is a few numbers, so a transaction with any number of
 fees is no hot spot. The state only ever holds published changes, and a failed batch leaves nothing to undo.
@@ -88,11 +89,14 @@ class Memory:
         reader = messages.sparkSession.readStream.schema(ENTRY_SCHEMA).option("recursiveFileLookup", True)
         changes = reader.parquet(log.folder(warehouse).path)
         # The key of two nulls is told of every page and asked by every message, so it says how far the state has read.
-        questions = self._keys_of(messages, "null, null").selectExpr("*", "true as asked")
-        totals = F.expr("any(asked) as asked"), F.expr("max(page) as page"), F.expr("sum(stored) as stored")
+        questions = self._keys_of(messages, "null, null").selectExpr("*", "current_timestamp() as asked_at")
+        totals = F.expr("max(asked_at) as asked_at"), F.expr("max(page) as page"), F.expr("sum(stored) as stored")
         entries = stack([questions, changes, changes.select("page")])
-        state = entries.groupBy(*KEY).agg(*totals, *partner_totals() if self.partners else ())
-        return stack([messages, state.where("asked").selectExpr("struct(* except (asked)) as answer")]), log.name
+        # Spark sorts by the key at every step, and most comparisons end at the id if that comes first.
+        state = entries.groupBy(*reversed(KEY)).agg(*totals, *partner_totals() if self.partners else ())
+        # In a stream the current time is the batch's own, also when it is run again. A key without a page is unknown.
+        answers = state.where("asked_at >= current_timestamp() and page is not null")
+        return stack([messages, answers.selectExpr("struct(* except (asked_at)) as answer")]), log.name
 
     @classmethod
     def split(cls, warehouse: Warehouse, rows: DataFrame, pages: int, log_name: str) -> tuple[DataFrame, Recollection]:

@@ -71,7 +71,8 @@ def _accounts(facts: DataFrame, remembered: DataFrame) -> DataFrame:
         f"if(stream = 'fee', null, {arrival}) as arrival", "txn_stream as stream", "txn_id as fact_id", "true as named"
     )
     totals = F.expr("any(named) as named"), F.expr("max(arrival) as arrival"), *memory.partner_totals()
-    accounts = stack([mentions, remembered]).groupBy(*memory.KEY).agg(*totals)
+    # These aggregates are taken by sorting, which is much cheaper with the key's hash in front.
+    accounts = stack([mentions, remembered]).groupBy(F.xxhash64(*memory.KEY), *memory.KEY).agg(*totals)
     parties = ("dc_id", "counterparty_id", "fact_date")
     return accounts.where("named and (arrival is not null or transaction.is_promoted)").selectExpr(
         *memory.KEY,
